@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from touchline.functions.text import quoted
+from touchline.functions.text import literal, quoted
 
 # Spark's own casts are more forgiving than wanted: they read '2021-06' as a day and '1995d' as a number.
 ISO_DAY = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
@@ -15,7 +15,7 @@ def parse_date(column: str, fmt: str | None = None) -> Column:
     """The day written as exactly yyyy-MM-dd, or in the given format. Null if there is no such day."""
     if fmt:
         return F.to_date(F.try_to_timestamp(column, F.lit(fmt)))
-    return F.when(F.regexp_like(column, F.lit(ISO_DAY)), F.col(column).try_cast("date"))
+    return _cast_if_written_as(column, ISO_DAY, "DATE")
 
 
 def parse_date_year(column: str, fmt: str | None = None) -> Column:
@@ -25,7 +25,7 @@ def parse_date_year(column: str, fmt: str | None = None) -> Column:
 
 def parse_number(column: str) -> Column:
     """Digits with an optional sign, fraction and outer spaces as a double. Other text is null."""
-    return F.when(F.regexp_like(column, F.lit(PLAIN_NUMBER)), F.col(column).try_cast("double"))
+    return _cast_if_written_as(column, PLAIN_NUMBER, "DOUBLE")
 
 
 def season_label(column: str) -> Column:
@@ -47,3 +47,7 @@ def present_sql(field: T.StructField) -> str:
     """SQL for a column with NaN as null. Profiles of wide tables are far cheaper to build as text."""
     name = quoted(field.name)
     return f"nanvl({name}, NULL)" if is_float(field) else name
+
+
+def _cast_if_written_as(column: str, pattern: str, kind: str) -> Column:
+    return F.expr(f"IF({quoted(column)} RLIKE {literal(pattern)}, try_cast({quoted(column)} AS {kind}), NULL)")

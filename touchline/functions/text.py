@@ -1,6 +1,6 @@
 """Building, cleaning and displaying text."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 import pandas as pd
 from pyspark.sql import Column
@@ -23,6 +23,16 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def literal(text: str) -> str:
+    """A text as a constant inside a SQL expression."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def text_array(texts: Iterable[str]) -> Column:
+    """A constant array of texts."""
+    return F.expr(f"CAST(array({', '.join(map(literal, texts))}) AS ARRAY<STRING>)")
+
+
 def strip_space(text: Column | str) -> Column:
     """Remove outer white space of any kind, tabs and no-break spaces included."""
     return F.btrim(text, F.lit(WHITE_SPACE))
@@ -65,12 +75,11 @@ def row_label(name: Column | str, season: Column | str) -> Column:
     return F.concat(name, F.lit(" ("), season, F.lit(")"))
 
 
-def display_text(value: Column, data_type: T.DataType) -> Column:
-    """A value as a report shows it: floats in their shortest decimal form, such as 24.0 or 0.00001."""
+def display_sql(value: str, data_type: T.DataType) -> str:
+    """SQL for a value as a report shows it: doubles in their shortest decimal form, such as 24.0 or 0.00001."""
     if isinstance(data_type, T.DoubleType):
-        decimal = F.call_function("format_number", value, F.lit(PLAIN_DECIMAL))
-        return F.replace(decimal, F.lit("∞"), F.lit("inf"))
-    return value.cast("string")
+        return f"replace(format_number({value}, '{PLAIN_DECIMAL}'), '∞', 'inf')"
+    return f"string({value})"
 
 
 @F.pandas_udf(T.StringType())

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from touchline.functions.casts import parse_date_year, parse_number, present_sql
-from touchline.functions.text import quoted
+from touchline.functions.text import literal, quoted
 
 
 def project_columns(df: DataFrame, keep: Sequence[str] | None = None, drop: Collection[str] = ()) -> DataFrame:
@@ -58,10 +58,10 @@ def filter_min_year(df: DataFrame, date: str, year: int) -> DataFrame:
     return recent.where(parse_date_year(date) >= year) if is_text else recent
 
 
-def recode(column: Column | str, mapping: Mapping) -> Column:
-    """What a short hand-kept mapping gives for a value, or null."""
-    entries = [F.lit(item) for pair in mapping.items() for item in pair]
-    return F.try_element_at(F.create_map(*entries), column) if entries else F.lit(None)
+def recode(column: str, mapping: Mapping[str, str]) -> Column:
+    """What a short hand-kept mapping gives for a text, or null."""
+    entries = ", ".join(literal(text) for pair in mapping.items() for text in pair)
+    return F.expr(f"try_element_at(CAST(map({entries}) AS MAP<STRING, STRING>), {quoted(column)})")
 
 
 def recode_allowlist(df: DataFrame, column: str, mapping: Mapping[str, str]) -> DataFrame:

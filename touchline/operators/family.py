@@ -3,10 +3,12 @@
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from touchline.functions.text import quoted
+from touchline.functions.text import literal, quoted, text_array
+from touchline.runtime import materialize
 
 Family = Mapping[str, DataFrame]
 
@@ -15,24 +17,49 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def stack(tables: Family, columns: Sequence[Column | str] | Callable[[DataFrame], Sequence[Column | str]]) -> DataFrame:
+def stack(tables: Family, columns: Sequence[str] | Callable[[DataFrame], Sequence[str]]) -> DataFrame:
     """The same `columns` of every table in one DataFrame, led by `table_name` and `table_no`.
 
-    One aggregation over the stack takes one shuffle, however many tables there are. `columns` may
-    be a function of the table.
+    One aggregation over the stack takes one shuffle, however many tables there are. The columns are
+    SQL expressions, or a function that gives them for a table.
     """
     return union_all(
-        df.select(
-            F.lit(name).alias("table_name"),
-            F.expr(f"{number} AS table_no"),
-            *(columns(df) if callable(columns) else columns),
+        df.selectExpr(
+            f"{literal(name)} AS table_name", f"{number} AS table_no", *(columns(df) if callable(columns) else columns)
         )
         for number, (name, df) in enumerate(tables.items())
     )
 
 
+def transform_together(tables: Family, shared: Sequence[str], step: Callable[[DataFrame], DataFrame]) -> Family:
+    """Apply `step` to all tables at once and materialize them, so that its joins and shuffles run only once.
+
+    The step sees `table_no` and the `shared` columns. Each table's own columns ride along, and
+    columns that the step adds come first in every table.
+    """
+    own = {name: f"_own_{number}" for number, name in enumerate(tables)}
+    packs = {name: T.StructType([f for f in df.schema if f.name not in shared]) for name, df in tables.items()}
+
+    def packed(name: str) -> DataFrame:
+        structs = [
+            f"struct({', '.join(map(quoted, pack.names))})" if other == name else f"CAST(NULL AS {_struct_sql(pack)})"
+            for other, pack in packs.items()
+        ]
+        return tables[name].selectExpr(*map(quoted, shared), *[f"{s} AS {o}" for s, o in zip(structs, own.values())])
+
+    stacked = stack({name: packed(name) for name in tables}, ["*"]).drop("table_name")
+    rows = materialize(step(stacked))
+    added = [quoted(name) for name in rows.columns if name not in stacked.columns]
+
+    def unpacked(number: int, name: str) -> DataFrame:
+        columns = [quoted(c) if c in shared else f"{own[name]}.{quoted(c)}" for c in tables[name].columns]
+        return rows.where(f"table_no = {number}").selectExpr(*added, *columns)
+
+    return {name: unpacked(number, name) for number, name in enumerate(tables)}
+
+
 def table_names(spark: SparkSession, names: Iterable[str]) -> DataFrame:
-    return spark.range(0, 1, 1, 1).select(F.explode(F.lit(list(names)).cast("array<string>")).alias("table_name"))
+    return spark.range(0, 1, 1, 1).select(F.explode(text_array(names)).alias("table_name"))
 
 
 def for_every_table(report: DataFrame, names: Iterable[str], counts: list[str] | None = None) -> DataFrame:
@@ -61,5 +88,9 @@ def union_distinct_lookup(tables: Family, columns: Sequence[str], order_by: str)
 def union_entities(tables: Family, name_columns: Sequence[str]) -> DataFrame:
     """Every distinct non-null name in any table. Each table gives the first of `name_columns` that it has."""
     name = name_columns[0]
-    names = stack(tables, lambda df: [F.col(next(c for c in name_columns if c in df.columns)).alias(name)])
+    names = stack(tables, lambda df: [f"{next(c for c in name_columns if c in df.columns)} AS {name}"])
     return names.select(name).where(F.isnotnull(name)).distinct()
+
+
+def _struct_sql(fields: T.StructType) -> str:
+    return f"STRUCT<{', '.join(f'{quoted(field.name)}: {field.dataType.simpleString()}' for field in fields)}>"

@@ -26,7 +26,7 @@ def coalesce_fill(df: DataFrame, rules: Rules) -> DataFrame:
 
 def impute_age(df: DataFrame, age: str = "age", season: str = "season", born: str = "born") -> DataFrame:
     """Fill a missing age with the season minus the year of birth."""
-    return coalesce_fill(df.withColumn("_age", F.col(season) - F.col(born)), {age: ["_age"]}).drop("_age")
+    return df.withColumn(age, F.expr(f"coalesce({present_sql(df.schema[age])}, {quoted(season)} - {quoted(born)})"))
 
 
 def impute_from_reference(df: DataFrame, lookup: DataFrame, on: Sequence[str], rules: Rules) -> DataFrame:

@@ -49,12 +49,12 @@ def lookup_join(df: DataFrame, lookup: DataFrame, on: Sequence[str], how: str =
 
 def semi_join_keys(df: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
     """Keep the rows whose key is in `keys`."""
-    return lookup_join(df, keys.select(*on), on, "left_semi")
+    return df.join(keys, list(on), "left_semi").selectExpr(*map(quoted, df.columns))
 
 
 def anti_join_keys(df: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
     """Keep the rows whose key is not in `keys`."""
-    return lookup_join(df, keys.select(*on), on, "left_anti")
+    return df.join(keys, list(on), "left_anti").selectExpr(*map(quoted, df.columns))
 
 
 def enrich_dimensions(facts: DataFrame, dimensions: Iterable[Dimension], how: str = "left") -> DataFrame:

@@ -8,17 +8,17 @@ from pyspark.sql import functions as F
 from touchline.runtime import measure, task_rows
 
 
-def signature_join(left: DataFrame, right: DataFrame, right_id: str) -> DataFrame:
+def signature_join(left: DataFrame, right: DataFrame, right_id: str, right_names: int) -> DataFrame:
     """Join two tables on `signature`, spreading a crowded signature over many tasks.
 
     Adaptive execution splits a partition by the bytes that it reads, but a block of a few megabytes
     can hold billions of pairs. So a crowded block's right rows are dealt out over tiles, and its
-    left rows visit every tile. Neither side is broadcast, since Spark underestimates exploded tables.
+    left rows visit every tile. No block can be larger than `right_names`, the number of names on the
+    right. Neither side is broadcast, since Spark underestimates exploded tables.
     """
     tile_rows = isqrt(task_rows(left.sparkSession))
     sizes = right.groupBy("signature").agg(F.expr(f"int(ceil(count(1) / {tile_rows})) AS _tiles"))
-    crowded = measure(sizes.where("_tiles > 1"))
-    if not crowded.rows:
+    if right_names <= tile_rows or not (crowded := measure(sizes.where("_tiles > 1"))).rows:
         return left.join(right.hint("merge"), "signature")
 
     def tiled(side: DataFrame, tile: str) -> DataFrame:

@@ -12,20 +12,20 @@ from touchline.operators.joins import lookup_join
 from touchline.operators.matching.blocks import signature_join
 from touchline.operators.ranking import dedup_keep_first
 from touchline.operators.sets import distinct_values
-from touchline.runtime import materialize
+from touchline.runtime import Measured, measure
 
 
-def cleaned_choices(choices: DataFrame, name: str, order_by: str, terms: Sequence[str]) -> DataFrame:
+def cleaned_choices(choices: DataFrame, name: str, order_by: str, terms: Sequence[str]) -> Measured:
     """Each distinct cleaned name as `choice`, with the `first_seen` place and `spelling` of its first row.
 
     The rows are reduced to their distinct spellings first, so the pattern runs once per spelling.
     """
     spellings = choices.groupBy(F.col(name).alias("spelling")).agg(F.min(order_by).alias("first_seen"))
     cleaned = spellings.withColumn("choice", strip_terms("spelling", terms))
-    return materialize(dedup_keep_first(cleaned, ["choice"], ["first_seen"]))
+    return measure(dedup_keep_first(cleaned, ["choice"], ["first_seen"]))
 
 
-def weighted_matches(names: DataFrame, name: str, choices: DataFrame, threshold: float) -> DataFrame:
+def weighted_matches(names: DataFrame, name: str, choices: Measured, threshold: float) -> DataFrame:
     """Every distinct cleaned `name` and `choice` whose `weighted_score` is strictly above `threshold`.
 
     To pass, two names need a common subsequence that few edits interrupt, so part of it is unbroken:
@@ -34,20 +34,20 @@ def weighted_matches(names: DataFrame, name: str, choices: DataFrame, threshold:
     """
     run = 3 if threshold >= 80 else 2 if threshold >= 67 else 1
     left = _runs(distinct_values(names, [name]), name, run, own_mark="<", other_mark=">")
-    right = _runs(choices, "choice", run, own_mark=">", other_mark="<")
-    candidates = signature_join(left, right, "choice").select(name, "choice").distinct()
+    right = _runs(choices.table, "choice", run, own_mark=">", other_mark="<")
+    candidates = signature_join(left, right, "choice", choices.rows).select(name, "choice").distinct()
     return candidates.withColumn("score", weighted_score(name, "choice", threshold)).where("score IS NOT NULL")
 
 
-def fuzzy_best_match(names: DataFrame, name: str, choices: DataFrame, threshold: float) -> DataFrame:
+def fuzzy_best_match(names: DataFrame, name: str, choices: Measured, threshold: float) -> DataFrame:
     """Each distinct name's best row of `cleaned_choices` above `threshold`. Ties go to the one seen first."""
-    matches = weighted_matches(names, name, choices, threshold).join(choices, "choice")
+    matches = weighted_matches(names, name, choices, threshold).join(choices.for_join(), "choice")
     best = dedup_keep_first(matches.withColumn("_worse", -F.col("score")), [name], ["_worse", "first_seen"])
     return best.select(name, "choice", "spelling", "score")
 
 
 def resolve_names(
-    df: DataFrame, name: str, choices: DataFrame, aliases: Mapping[str, str], terms: Sequence[str], threshold: float
+    df: DataFrame, name: str, choices: Measured, aliases: Mapping[str, str], terms: Sequence[str], threshold: float
 ) -> DataFrame:
     """Clean each name of `terms`, then resolve it by an alias, else by its best match, else to itself.
 

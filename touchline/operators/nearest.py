@@ -55,7 +55,9 @@ def _neighbours_by_bucket(points: DataFrame, by: Sequence[str], value: str) -> D
     cell = [*by, "_bucket"]
     points = points.withColumn("_bucket", value_bucket(value))
     offered = F.col("_offer")[value]
-    ends = points.groupBy(*cell).agg(F.max_by("_offer", offered).alias("_top"), F.min_by("_offer", offered).alias("_bottom"))
+    ends = points.groupBy(*cell).agg(
+        F.max_by("_offer", offered).alias("_top"), F.min_by("_offer", offered).alias("_bottom")
+    )
     around = ends.withColumns(_neighbours(by, "_bucket", "_top", "_bottom", reach=-1))
     around = around.select(*cell, F.col("_below").alias("_earlier"), F.col("_above").alias("_later"))
     inside = points.withColumns(_neighbours(cell, value, "_offer", "_offer", reach=0))

@@ -1,22 +1,22 @@
 """Missing-value profiles. Missing means null or NaN, empty text is present, and a table is scanned once."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from touchline.functions.arithmetic import percent
 from touchline.functions.casts import present_sql
-from touchline.functions.text import display_text, quoted
-from touchline.operators.family import Family, for_every_table, stack, union_all
+from touchline.functions.text import display_sql, literal, quoted
+from touchline.operators.family import Family, for_every_table, stack
 from touchline.operators.ranking import top_rows, with_rank
 
 
-def row_null_count(df: DataFrame, exclude: Collection[str] = ()) -> Column:
-    """The number of missing cells in a row of `df`."""
+def row_null_count(df: DataFrame, exclude: Collection[str] = ()) -> str:
+    """SQL for `null_count`, the number of missing cells in a row of `df`."""
     flags = [f"int({present_sql(field)} IS NULL)" for field in df.schema if field.name not in exclude]
-    return F.expr(f"{' + '.join(flags) or '0'} AS null_count")
+    return f"{' + '.join(flags) or '0'} AS null_count"
 
 
 def key_null_score(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -32,11 +32,11 @@ def key_null_score(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def first_non_null(field: T.StructField, order_by: str) -> Column:
-    """An aggregate: the column's first present value as text, or empty text if there is none."""
+def first_non_null(field: T.StructField, order_by: str) -> str:
+    """SQL for an aggregate: the column's first present value as text, or empty text if there is none."""
     value = present_sql(field)
-    first = F.expr(f"min_by({value}, IF({value} IS NULL, NULL, {quoted(order_by)}))")
-    return F.coalesce(display_text(first, field.dataType), F.lit(""))
+    first = f"min_by({value}, IF({value} IS NULL, NULL, {quoted(order_by)}))"
+    return f"coalesce({display_sql(first, field.dataType)}, '')"
 
 
 def missing_counts(tables: Family, example_order: str | None = None) -> DataFrame:
@@ -45,23 +45,16 @@ def missing_counts(tables: Family, example_order: str | None = None) -> DataFram
     With `example_order`, also the `example_non_null` that comes first in that column's order.
     """
 
-    def summary(name: str, df: DataFrame) -> DataFrame:
-        present = ", ".join(f"count({present_sql(field)})" for field in df.schema)
-        examples = [first_non_null(field, example_order) for field in df.schema] if example_order else []
-        return df.agg(
-            F.lit(name).alias("table_name"),
-            F.lit(df.columns).alias("column_name"),
-            F.expr("count(1) AS total_rows"),
-            F.expr(f"array({present}) AS present"),
-            F.array(*examples).alias("example_non_null"),
-        )
-
-    counts = (
-        union_all(summary(name, df) for name, df in tables.items())
-        .selectExpr("table_name", "total_rows", "inline(arrays_zip(column_name, present, example_non_null))")
-        .selectExpr("table_name", "column_name", "total_rows", "total_rows - present AS missing", "example_non_null")
-    )
-    return counts if example_order else counts.drop("example_non_null")
+    def column(field: T.StructField) -> str:
+        facts = [f"{literal(field.name)} AS column_name", f"count(1) - count({present_sql(field)}) AS missing"]
+        if example_order:
+            facts.append(f"{first_non_null(field, example_order)} AS example_non_null")
+        return f"struct({', '.join(facts)})"
+
+    def summary(df: DataFrame) -> list[str]:
+        return ["count(1) AS total_rows", f"array({', '.join(map(column, df.schema))}) AS columns"]
+
+    return stack(tables, summary).selectExpr("table_name", "total_rows", "inline(columns)")
 
 
 def incomplete_columns(counts: DataFrame) -> DataFrame:
@@ -84,15 +77,11 @@ def column_completeness(counts: DataFrame) -> DataFrame:
     return with_rank(used, "missing_rank", [], ["missing", "column_name"], ["missing"])
 
 
-def missing_cell_totals(tables: Family) -> DataFrame:
-    """Each table's `total_rows`, its `missing_cells` over all columns and its `complete_rows`."""
-    totals = (
-        stack(tables, lambda df: [row_null_count(df)])
-        .groupBy("table_name")
-        .agg(
-            F.count("*").alias("total_rows"),
-            F.sum("null_count").alias("missing_cells"),
-            F.expr("count_if(null_count = 0) AS complete_rows"),
-        )
+def missing_cell_totals(rows: DataFrame, names: Iterable[str]) -> DataFrame:
+    """From the `null_count` of a stacked family, each table's `total_rows`, `missing_cells` and `complete_rows`."""
+    totals = rows.groupBy("table_name").agg(
+        F.count("*").alias("total_rows"),
+        F.sum("null_count").alias("missing_cells"),
+        F.expr("count_if(null_count = 0) AS complete_rows"),
     )
-    return for_every_table(totals, tables)
+    return for_every_table(totals, names)

@@ -49,7 +49,8 @@ def quantile_bins(
         ranked = _with_ranks(measure(value_counts(df, column, by)), by, shares)
         edges = ranked.groupBy(*by).agg(F.array(*[_value_at(_rank(share)) for share in shares]).alias("_edges"))
     else:
-        edges = df.groupBy(*by).agg(F.percentile_approx(column, list(map(float, shares)), SKETCH_ACCURACY).alias("_edges"))
+        estimates = F.percentile_approx(column, [float(share) for share in shares], SKETCH_ACCURACY)
+        edges = df.groupBy(*by).agg(estimates.alias("_edges"))
     below = sum((F.col(column) > F.col("_edges")[step]).cast("int") for step in range(q - 1))
     return join_groups(df, lookup_table(edges), by, "left").withColumn(bin_column, below).drop("_edges")
 

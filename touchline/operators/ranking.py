@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -14,21 +14,21 @@ FIXED_WIDTH = (T.NumericType, T.BooleanType, T.DateType)
 def dedup_keep_first(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """Each key's first row, whole, nulls included. Rows that tie in `order_by` must be copies.
 
-    This is an aggregation, so a hot key leaves each input partition as a single row.
+    Every partition is cut to one row per key before the shuffle, so a hot key costs nothing extra.
     """
-    return _one_row_per_key(df, keys, order_by, "min_by")
+    return _one_row_per_key(df, keys, order_by, last=False)
 
 
 def dedup_keep_last(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """Each key's last row, as `dedup_keep_first` gives its first."""
-    return _one_row_per_key(df, keys, order_by, "max_by")
+    return _one_row_per_key(df, keys, order_by, last=True)
 
 
 def sort_limit(
     df: DataFrame, order_by: Sequence[str], n: int | None = None, descending: Sequence[str] = ()
 ) -> DataFrame:
     """Sort with nulls last in either direction. With `n`, each partition keeps only its leading rows."""
-    ordered = df.orderBy(*_sort_order(order_by, descending))
+    ordered = df.orderBy(*[(F.desc_nulls_last if name in descending else F.asc_nulls_last)(name) for name in order_by])
     return ordered if n is None else ordered.limit(n)
 
 
@@ -36,8 +36,9 @@ def with_rank(
     df: DataFrame, rank: str, by: Sequence[str], order_by: Sequence[str], descending: Sequence[str] = ()
 ) -> DataFrame:
     """Number each group's rows from 1, nulls last. A group is sorted in one task, so rank only summaries."""
-    window = Window.partitionBy(*by).orderBy(*_sort_order(order_by, descending))
-    return df.withColumn(rank, F.row_number().over(window))
+    groups = f"PARTITION BY {', '.join(map(quoted, by))}" if by else ""
+    order = ", ".join(f"{quoted(name)} {'DESC' if name in descending else 'ASC'} NULLS LAST" for name in order_by)
+    return df.withColumn(rank, F.expr(f"row_number() OVER ({groups} ORDER BY {order})"))
 
 
 def top_rows(
@@ -48,7 +49,7 @@ def top_rows(
     Up to `spark.sql.optimizer.windowGroupLimitThreshold` (1000), Spark cuts every partition to `n`
     rows per group before it shuffles, so groups of any size are safe.
     """
-    return with_rank(df, rank, by, order_by, descending).where(F.col(rank) <= n)
+    return with_rank(df, rank, by, order_by, descending).where(f"{quoted(rank)} <= {n}")
 
 
 def top_complete_keys(scores: DataFrame, keys: Sequence[str], n: int, rank: str = "rank") -> DataFrame:
@@ -76,18 +77,11 @@ def residual_extremes(
     return over.unionByName(under)
 
 
-def _sort_order(order_by: Sequence[str], descending: Sequence[str]) -> list[Column]:
-    return [F.desc_nulls_last(name) if name in descending else F.asc_nulls_last(name) for name in order_by]
-
-
-def _one_row_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str], pick: str) -> DataFrame:
-    order = quoted(order_by[0]) if len(order_by) == 1 else f"struct({', '.join(map(quoted, order_by))})"
+def _one_row_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str], last: bool) -> DataFrame:
     others = [field for field in df.schema if field.name not in keys]
-    names = [quoted(field.name) for field in others]
-    if all(isinstance(field.dataType, FIXED_WIDTH) for field in others):
-        # Fixed-width values can be picked one by one in a hash aggregation, which needs no sort.
-        picked = df.groupBy(*keys).agg(*[F.expr(f"{pick}({name}, {order}) AS {name}") for name in names])
-    else:
-        row = F.expr(f"{pick}(struct({', '.join(names)}), {order}) AS _row")
-        picked = df.groupBy(*keys).agg(row).select(*keys, "_row.*")
-    return picked.selectExpr(*map(quoted, df.columns))
+    if len(order_by) > 1 or not all(isinstance(field.dataType, FIXED_WIDTH) for field in others):
+        return top_rows(df, 1, "_rank", keys, order_by, order_by if last else ()).drop("_rank")
+    # Fixed-width values can be picked one by one in a hash aggregation, which saves the sorts.
+    pick, order = "max_by" if last else "min_by", quoted(order_by[0])
+    values = [F.expr(f"{pick}({quoted(field.name)}, {order}) AS {quoted(field.name)}") for field in others]
+    return df.groupBy(*keys).agg(*values).selectExpr(*map(quoted, df.columns))

@@ -14,6 +14,7 @@ from touchline.operators.regression.least_squares import ols_simple
 from touchline.runtime import measure
 
 RESAMPLE_SUMS = ("weight", "sum_x", "sum_y", "sum_xx", "sum_xy")
+DRAWS = ", ".join(["resample long", *[f"{name} double" for name in (*RESAMPLE_SUMS, "low", "high")], "_group string"])
 
 # Bounds are rounded so that the order in which tasks finish cannot show in their last digits.
 BAND_DECIMALS = 9
@@ -56,9 +57,8 @@ def bootstrap_band(
             for group, rows in batch.groupby("_group"):
                 yield _resample_sums(rows, resamples).assign(_group=group)
 
-    schema = f"resample long, {', '.join(f'{name} double' for name in RESAMPLE_SUMS)}, low double, high double, _group string"
     refits = (
-        cells.mapInPandas(draw, schema)
+        cells.mapInPandas(draw, DRAWS)
         .groupBy("_group", "resample")
         .agg(*[F.sum(name).alias(name) for name in RESAMPLE_SUMS], F.expr("min(low) < max(high) AS varies"))
         .where("varies")
@@ -93,8 +93,8 @@ def _resample_sums(cells: pd.DataFrame, resamples: int) -> pd.DataFrame:
     for start in range(0, len(cells), 500):
         part = cells.iloc[start : start + 500]
         x, y = part["x"].to_numpy(), part["y"].to_numpy()
-        draws = [np.random.default_rng(seed).poisson(rows, resamples) for seed, rows in zip(part["seed"], part["count"])]
-        weights = np.array(draws, dtype=float)
+        generators = map(np.random.default_rng, part["seed"])
+        weights = np.array([rng.poisson(rows, resamples) for rng, rows in zip(generators, part["count"])], dtype=float)
         sums += np.array([np.ones_like(x), x, y, x * x, x * y]) @ weights
         low = np.minimum(low, np.where(weights > 0, x[:, None], np.inf).min(axis=0))
         high = np.maximum(high, np.where(weights > 0, x[:, None], -np.inf).max(axis=0))

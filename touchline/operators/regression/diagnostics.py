@@ -38,13 +38,14 @@ def ols_residual_diagnostics(
             *[F.expr(f"sum({' * '.join(['_e'] * power)}) AS _sum_{power}") for power in powers],
         )
         .withColumn("_before", F.lag("_last").over(Window.partitionBy(*by).orderBy("_range")))
+        .selectExpr("*", "coalesce(_first - _before, 0) AS _cut")
     )
     # Residuals average 0, so their central moments can be had from plain powers without loss.
     shape = (
         summed.groupBy(*by)
         .agg(
             F.expr("sum(n) AS n"),
-            F.expr("try_divide(sum(_steps + pow(_first - coalesce(_before, _first), 2)), sum(_sum_2)) AS durbin_watson"),
+            F.expr("try_divide(sum(_steps + _cut * _cut), sum(_sum_2)) AS durbin_watson"),
             *[F.expr(f"sum(_sum_{power}) / sum(n) AS a{power}") for power in powers],
         )
         .selectExpr(

@@ -78,9 +78,9 @@ def _best_trial(rows: DataFrame, state: Measured, y: str, xs: Sequence[str], by:
     def sums(weight: str, values: Sequence[str]) -> str:
         return f"array({', '.join(f'sum({weight} * {value})' for value in values)})"
 
-    open_groups = state.for_join().where("NOT done").select(*by, "threshold", F.posexplode("trials").alias("_trial", "_at"))
+    trials = state.for_join().where("NOT done").select(*by, "threshold", F.posexplode("trials").alias("_trial", "_at"))
     scored = (
-        join_groups(rows, open_groups, by)
+        join_groups(rows, trials, by)
         .withColumn("_r", F.col(y) - linear_prediction("_at", xs))
         .selectExpr(
             "*",

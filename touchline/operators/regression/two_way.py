@@ -36,7 +36,9 @@ def two_way_fixed_effects(
     rows = drop_null_rows(df, [y, x, unit, host]).select(
         *by, F.col(unit).alias("unit"), F.col(host).alias("host"), F.col(x).alias("x"), F.col(y).alias("y")
     )
-    units = rows.groupBy(*by, "unit").agg(F.expr("count(1) AS unit_rows"), F.expr("avg(x) AS ux"), F.expr("avg(y) AS uy"))
+    units = rows.groupBy(*by, "unit").agg(
+        F.expr("count(1) AS unit_rows"), *[F.expr(f"avg({v}) AS u{v}") for v in "xy"]
+    )
     spells = materialize(
         join_groups(rows, units, [*by, "unit"])
         .groupBy(*by, "unit", "host", "unit_rows")
@@ -50,7 +52,7 @@ def two_way_fixed_effects(
     moves = spells.where("spell_rows < unit_rows")
     hosts = materialize(
         moves.groupBy(*by, "host").agg(
-            F.expr("sum(spell_rows * (1 - spell_rows / unit_rows)) AS degree"), F.expr("sum(x) AS x"), F.expr("sum(y) AS y")
+            F.expr("sum(spell_rows * (1 - spell_rows / unit_rows)) AS degree"), *[F.sum(v).alias(v) for v in "xy"]
         )
     )
     links = (
@@ -122,7 +124,8 @@ def _conjugate_gradients(
             .groupBy(*system, "host")
             .agg(F.expr("sum(weight * direction) AS pull"))
         )
-        pushed = materialize(join_groups(aimed, pulls, [*system, "host"]).selectExpr("*", "degree * direction - pull AS push"))
+        pulled = join_groups(aimed, pulls, [*system, "host"])
+        pushed = materialize(pulled.selectExpr("*", "degree * direction - pull AS push"))
         strides = pushed.groupBy(*system).agg(
             F.expr("coalesce(try_divide(max(unexplained), sum(direction * push)), 0) AS stride")
         )

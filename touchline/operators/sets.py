@@ -9,6 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from touchline.functions.text import text_array
 from touchline.operators.columns import drop_null_rows
 from touchline.operators.family import Family, stack
 from touchline.operators.ranking import with_rank
@@ -45,7 +46,7 @@ def compare_keysets(expected: DataFrame, tables: Family, keys: Sequence[str], si
         .agg(*[F.expr(f"bool_or(table_no = {n}) AS _in_{n}") for n in (0, *numbers)])
     )
     tallies = ", ".join(f"struct(count_if(_in_{n}) AS held, count_if(_in_{n} AND _in_0) AS common)" for n in numbers)
-    per_table = F.map_from_arrays(F.lit(list(tables)), "_tallies")
+    per_table = F.map_from_arrays(text_array(tables), "_tallies")
     return (
         holders.agg(F.expr("count_if(_in_0) AS reference_pairs"), F.expr(f"array({tallies}) AS _tallies"))
         .select("reference_pairs", F.explode(per_table).alias("table_name", "tally"))
@@ -64,7 +65,7 @@ def compare_keysets(expected: DataFrame, tables: Family, keys: Sequence[str], si
 
 def catalog_columns(spark: SparkSession, headers: Mapping[str, Sequence[str]]) -> DataFrame:
     """Each distinct `column_name` of the headers, with its sorted `line_no` and the `table_count` that have it."""
-    names = F.lit([name for header in headers.values() for name in set(header)]).cast("array<string>")
+    names = text_array(name for header in headers.values() for name in set(header))
     uses = spark.range(0, 1, 1, 1).select(F.explode(names).alias("column_name"))
     counted = uses.groupBy("column_name").agg(F.count("*").cast("int").alias("table_count"))
     return with_rank(counted, "line_no", [], ["column_name"]).select("column_name", "line_no", "table_count")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.casts import present_sql
-from touchline.functions.text import quoted
+from touchline.functions.text import quoted, text_array
 from touchline.operators.columns import drop_overlapping_columns, rename_columns
 from touchline.operators.family import Family, stack
 from touchline.operators.joins import join_groups
@@ -41,19 +41,17 @@ def wide_outer_merge(tables: Family, keys: Sequence[str]) -> tuple[DataFrame, in
         stack(tables, keys)
         .groupBy(*keys)
         .agg(*[F.expr(f"count_if(table_no = {n}) AS _rows_{n}") for n in numbers])
-        .select(*keys, F.expr(f"{_combinations(numbers)} AS _rows"), F.array([f"_rows_{n}" for n in numbers]).alias("_each"))
+        .withColumns({"_rows": F.expr(_combinations(numbers)), "_each": F.array([f"_rows_{n}" for n in numbers])})
         .select(*keys, "_rows", F.expr("array_position(_each, array_max(_each)) - 1 AS _largest"))
     )
     rows, most = spine.agg(F.sum("_rows"), F.max("_rows")).first()
     limit = task_rows(spine.sparkSession)
-    parts, on = list(tables.values()), list(keys)
     if (most or 0) > limit:
-        spine, parts = _slice_crowded_keys(spine, parts, keys, limit)
-        on.append("_slice")
-    merged = spine.select(*on)
-    for part in parts:
-        merged = join_groups(merged, part, on, "left")
-    return merged.drop("_slice"), rows or 0
+        return _merge_in_slices(spine, tables, keys, limit), rows
+    merged = spine.select(*keys)
+    for table in tables.values():
+        merged = join_groups(merged, table, keys, "left")
+    return merged, rows or 0
 
 
 def merged_missing_counts(tables: Family, keys: Sequence[str]) -> DataFrame:
@@ -66,9 +64,10 @@ def merged_missing_counts(tables: Family, keys: Sequence[str]) -> DataFrame:
     values = [[field for field in df.schema if field.name not in keys] for df in tables.values()]
     width = max(map(len, values))
 
-    def presence(df: DataFrame) -> list:
+    def presence(df: DataFrame) -> list[str]:
         flags = [f"{present_sql(field)} IS NOT NULL" for field in df.schema if field.name not in keys]
-        return [*keys, *[F.expr(f"{flag} AS _has_{i}") for i, flag in enumerate((flags + ["false"] * width)[:width])]]
+        flags += ["false"] * (width - len(flags))
+        return [*keys, *[f"{flag} AS _has_{i}" for i, flag in enumerate(flags)]]
 
     cells = [(n, i, field.name) for n in numbers for i, field in enumerate(values[n])]
     per_key = (
@@ -82,7 +81,7 @@ def merged_missing_counts(tables: Family, keys: Sequence[str]) -> DataFrame:
     )
     present = [f"sum(IF({quoted(key)} IS NULL, 0, _rows))" for key in keys]
     present += [f"sum(_rows DIV greatest(_rows_{n}, 1) * _present_{n}_{i})" for n, i, _ in cells]
-    names = F.lit([*keys, *[name for _, _, name in cells]])
+    names = text_array([*keys, *[name for _, _, name in cells]])
     return (
         per_key.agg(F.expr("sum(_rows) AS total_rows"), F.expr(f"array({', '.join(present)}) AS _present"))
         .select("total_rows", F.explode(F.map_from_arrays(names, "_present")).alias("column_name", "present"))
@@ -95,17 +94,19 @@ def _combinations(numbers: range) -> str:
     return " * ".join(f"greatest(_rows_{n}, 1)" for n in numbers)
 
 
-def _slice_crowded_keys(
-    spine: DataFrame, parts: list[DataFrame], keys: Sequence[str], limit: int
-) -> tuple[DataFrame, list[DataFrame]]:
+def _merge_in_slices(spine: DataFrame, tables: Family, keys: Sequence[str], limit: int) -> DataFrame:
     """Deal out the rows of a crowded key's largest table over slices, and copy its other rows to each."""
     spine = spine.withColumn("_slices", F.expr(f"int(ceil(_rows / {limit}))"))
     crowded = lookup_table(spine.where("_slices > 1").select(*keys, "_slices", "_largest"))
-    sliced = []
-    for number, part in enumerate(parts):
+    merged = spine.selectExpr(*keys, "_largest", "explode(sequence(0, _slices - 1)) AS _slice")
+    for number, table in enumerate(tables.values()):
         # Sorted, so that a task that runs again numbers its rows, copies included, as it did before.
-        numbered = part.sortWithinPartitions(*part.columns).withColumn("_row", F.monotonically_increasing_id())
+        columns = list(map(quoted, table.columns))
+        numbered = table.sortWithinPartitions(*columns).withColumn("_row", F.monotonically_increasing_id())
         slices = f"IF(_largest = {number}, array(pmod(hash(_row), _slices)), sequence(0, coalesce(_slices, 1) - 1))"
         marked = join_groups(numbered, crowded, keys, "left")
-        sliced.append(marked.select(*part.columns, F.expr(f"explode({slices}) AS _slice")))
-    return spine.withColumn("_slice", F.expr("explode(sequence(0, _slices - 1))")), [df.hint("merge") for df in sliced]
+        sliced = marked.selectExpr(*columns, "_row", f"explode({slices}) AS _slice")
+        # A slice that was dealt no row stands for no combination.
+        merged = join_groups(merged, sliced.hint("merge"), [*keys, "_slice"], "left")
+        merged = merged.where(f"_row IS NOT NULL OR _largest <> {number}").drop("_row")
+    return merged.drop("_largest", "_slice")

@@ -33,32 +33,33 @@ OFFERED_STATISTICS = (*STATISTICS_TABLES, "player_keeper", "player_keeper_adv",
 ONLY_EMPTY = ("",)
 
 
-def read_players(spark: SparkSession, path: str) -> DataFrame:
+def read_players(spark: SparkSession, source_dir: str) -> DataFrame:
     """Read the players from CSV with their declared schema, and with missing-value tokens as null."""
-    return csv_scan(spark, path, SCHEMAS["players"]).select(*PLAYER_COLUMNS)
+    return csv_scan(spark, source_dir, SCHEMAS["players"]).select(*PLAYER_COLUMNS)
 
 
-def infer_folder_types(spark: SparkSession, folder: str) -> DataFrame:
+def infer_folder_types(spark: SparkSession, source_dir: str) -> DataFrame:
     """Work out the column types of every CSV table in a folder from its text alone."""
-    paths = find_tables(spark, folder, suffix=".csv")
+    paths = find_tables(spark, source_dir, suffix=".csv")
     if not paths:
-        raise FileNotFoundError(f"{folder} holds no tables")
+        raise FileNotFoundError(f"{source_dir} holds no tables")
     return infer_column_types(for_each(spark, paths, lambda name: csv_reader(spark).csv(paths[name])))
 
 
-def first_lines(spark: SparkSession, path: str) -> DataFrame:
+def first_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Keep each player-season's first line of standard statistics files in which only position tells the order."""
-    lines = csv_scan_numbered(spark, path, columns_of("player_standard_stats", *PLAYER_SEASON, "squad", "min"), ONLY_EMPTY)
+    columns = columns_of("player_standard_stats", *PLAYER_SEASON, "squad", "min")
+    lines = csv_scan_numbered(spark, source_dir, columns, ONLY_EMPTY)
     first = F.expr("min_by(struct(squad, min AS minutes, line_no), line_no) AS first")
     counted = lines.groupBy(*PLAYER_SEASON).agg(first, F.count("*").alias("line_count"))
     return counted.select(*PLAYER_SEASON, "first.*", "line_count")
 
 
 def scan_family(
-    spark: SparkSession, folder: str, prefix: str = "player_", expected: Sequence[str] = OFFERED_STATISTICS
+    spark: SparkSession, source_dir: str, prefix: str = "player_", expected: Sequence[str] = OFFERED_STATISTICS
 ) -> DataFrame:
     """Summarize the keys of the CSV statistics tables in a folder, and list the expected ones that are absent."""
-    paths = find_tables(spark, folder, suffix=".csv")
+    paths = find_tables(spark, source_dir, suffix=".csv")
     names = sorted({*expected, *[name for name in paths if name.startswith(prefix)]})
     keys = columns_of("player_standard_stats", *PLAYER_SEASON, "squad")
     tables = table_family_scan(spark, names, paths, lambda name: csv_scan_columns(spark, paths[name], keys, ONLY_EMPTY))

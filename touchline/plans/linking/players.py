@@ -36,7 +36,7 @@ def player_name_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     sources = Sources.at(spark, source_dir)
     market = named_players(sources["players"]).where("player <> ''")
     names = (
-        stack({"players": market, **sources.statistics()}, [F.col("player").alias("player_name")])
+        stack({"players": market, **sources.statistics()}, ["player AS player_name"])
         .groupBy("player_name")
         .agg(
             F.expr("count_if(table_no = 0) AS market_players"),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from touchline.football import SPELL
 from touchline.functions.casts import parse_date_year
 from touchline.operators.columns import coerce_numeric, drop_null_rows
-from touchline.operators.family import Family, stack, table_names
+from touchline.operators.family import stack, table_names
 from touchline.operators.imputation import (
     fill_audit,
     impute_age,
@@ -18,7 +18,7 @@ from touchline.operators.imputation import (
     last_wins_map,
     mark_missing,
 )
-from touchline.operators.ranking import dedup_keep_first
+from touchline.operators.ranking import dedup_keep_first, dedup_keep_last
 from touchline.plans.market import named_players
 from touchline.runtime import concurrently, for_each, lookup_table, materialize, output_folder
 from touchline.sources.catalog import Sources
@@ -62,19 +62,21 @@ class Cleaner(NamedTuple):
     continents: DataFrame
 
     @classmethod
-    def learn(cls, statistics: Family, players: DataFrame) -> "Cleaner":
+    def learn(cls, sources: Sources) -> "Cleaner":
         """Learn each country's continent from the last row that has both, once countries are filled."""
-        # Only a row without a country needs its player, so the others shrink to a few before any join.
-        sightings = (
-            drop_null_rows(stack(statistics, ["player", "country", "continent", "row_order"]), ["continent"])
-            .groupBy("table_no", "country", "continent", F.expr("IF(country IS NULL, player, NULL) AS player"))
-            .agg(F.max("row_order").alias("row_order"))
-        )
-        profiles, sightings = concurrently(
-            players.sparkSession, lambda: player_profiles(players), lambda: materialize(sightings)
-        )
+
+        def last_sightings() -> DataFrame:
+            rows = stack(sources.statistics(), ["player", "country", "continent", "row_order"])
+            # Only a row without a country needs its player, so the others shrink to a few before any join.
+            return materialize(
+                drop_null_rows(rows, ["continent"])
+                .groupBy("table_no", "country", "continent", F.expr("IF(country IS NULL, player, NULL) AS player"))
+                .agg(F.max("row_order").alias("row_order"))
+            )
+
+        profiles, sightings = concurrently(sources.spark, lambda: player_profiles(sources["players"]), last_sightings)
         placed = impute_from_reference(sightings, profiles, ["player"], {"country": PROFILE_RULES["country"]})
-        continents = last_wins_map(placed, "country", "continent", ["table_no", "row_order"])
+        continents = dedup_keep_last(placed, ["country"], ["table_no", "row_order"])
         return cls(profiles, lookup_table(continents.select("country", "continent")))
 
     def fill(self, rows: DataFrame) -> DataFrame:
@@ -97,8 +99,7 @@ class Cleaner(NamedTuple):
 def clean_stats(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clean every statistics table that is present and store it as CSV. Returns the keys and details of all."""
     sources, folder = Sources.at(spark, source_dir), output_folder(spark, "clean_stats", output_dir)
-    tables = sources.statistics(full_width=True)
-    cleaner = Cleaner.learn(tables, sources["players"])
+    tables, cleaner = concurrently(spark, lambda: sources.statistics(full_width=True), lambda: Cleaner.learn(sources))
     for_each(spark, tables, lambda name: cleaner.write(tables[name], CsvTable(spark, folder, CLEANED_PREFIX + name)))
     return cleaner.clean(stack(tables, ["row_order", *SPELL, *DETAILS])).drop("table_no")
 
@@ -108,7 +109,7 @@ def imputation_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     sources = Sources.at(spark, source_dir)
     tables = sources.statistics()
     rows = mark_missing(stack(tables, ["player", "season", *DETAILS]), DETAILS)
-    filled = Cleaner.learn(tables, sources["players"]).fill(rows)
+    filled = Cleaner.learn(sources).fill(rows)
     return (
         table_names(spark, tables)
         .join(filled.groupBy("table_name").agg(*fill_audit(DETAILS, REQUIRED)), "table_name", "left")

@@ -1,6 +1,7 @@
 """Selecting the valued player-seasons whose statistics are most complete."""
 
 import logging
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,13 +11,13 @@ from touchline.football import COHORT_SIZE, PLAYER_SEASON
 from touchline.functions.arithmetic import percent
 from touchline.functions.casts import season_label
 from touchline.operators.columns import drop_null_rows, unpivot_values
-from touchline.operators.family import Family, stack
+from touchline.operators.family import Family, stack, transform_together
 from touchline.operators.joins import lookup_join, semi_join_keys
 from touchline.operators.profiling import key_null_score, row_null_count
 from touchline.operators.ranking import dedup_keep_first, top_complete_keys
 from touchline.operators.sets import distinct_values
 from touchline.plans.linking.clubs import season_squads
-from touchline.plans.load.cleaning import CLEANED_PREFIX, DETAILS, Cleaner
+from touchline.plans.load.cleaning import CLEANED_PREFIX, DETAILS, REQUIRED, Cleaner
 from touchline.plans.load.valuations import conform, resolved_clubs
 from touchline.plans.market import counting_valuations
 from touchline.plans.mart.build import source_mart
@@ -40,9 +41,14 @@ def most_complete(scores: DataFrame, size: int) -> DataFrame:
     return top_complete_keys(scores, PLAYER_SEASON, size, "cohort_rank")
 
 
-def first_statistics(cleaned: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Cut a cleaned table to `pairs`, keeping each one's first row even if a later one has more minutes."""
-    return dedup_keep_first(semi_join_keys(cleaned, pairs, PLAYER_SEASON), PLAYER_SEASON, ["row_order"])
+def first_statistics(cleaned: DataFrame) -> DataFrame:
+    """Of stacked tables, each one's first row for a player-season, even if a later one has more minutes."""
+    return dedup_keep_first(cleaned, [*PLAYER_SEASON, "table_no"], ["row_order"])
+
+
+def within(tables: Family, pairs: DataFrame) -> Family:
+    """Each table cut to the player-seasons in `pairs`, right at its scan."""
+    return {name: semi_join_keys(df, pairs, PLAYER_SEASON) for name, df in tables.items()}
 
 
 def first_conformed(conformed: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -52,6 +58,16 @@ def first_conformed(conformed: DataFrame, pairs: DataFrame) -> DataFrame:
     return dedup_keep_first(inside, key, ["row_order", "first_seen"]).drop("first_seen")
 
 
+def cleaned_null_counts(statistics: Family, cleaner: Cleaner) -> DataFrame:
+    """The keys, details and `null_count` of every cleaned row, without building the cleaned tables.
+
+    Cleaning touches only the personal details. The other cells are counted at the scan, so joins
+    and shuffles carry narrow rows however wide the tables are.
+    """
+    rows = cleaner.clean(stack(statistics, lambda df: [*PLAYER_SEASON, *DETAILS, row_null_count(df, DETAILS)]))
+    return rows.selectExpr("* EXCEPT (null_count)", f"null_count + {row_null_count(rows.select(*DETAILS), REQUIRED)}")
+
+
 class Cohort(NamedTuple):
     """The selection made from one set of sources, and what it was made from."""
 
@@ -63,28 +79,29 @@ class Cohort(NamedTuple):
 
     @classmethod
     def select(cls, sources: Sources, size: int = COHORT_SIZE) -> "Cohort":
-        """Score and select without building the cleaned tables.
-
-        Cleaning touches only the personal details. The other cells are counted at the scan, so the
-        joins and the shuffle carry narrow rows however wide the tables are.
-        """
-        statistics = sources.statistics(full_width=True)
-        cleaner = Cleaner.learn(statistics, sources["players"])
-        rows = cleaner.clean(stack(statistics, lambda df: [*PLAYER_SEASON, *DETAILS, row_null_count(df, DETAILS)]))
-        missing_details = row_null_count(rows.select(*DETAILS))
-        rows = rows.withColumn("null_count", F.col("null_count") + missing_details)
-        scores = measure(completeness_scores(rows, counting_valuations(sources)))
+        statistics, cleaner, valued = concurrently(
+            sources.spark,
+            lambda: sources.statistics(full_width=True),
+            lambda: Cleaner.learn(sources),
+            lambda: counting_valuations(sources),
+        )
+        scores = measure(completeness_scores(cleaned_null_counts(statistics, cleaner), valued))
         return cls(sources, statistics, cleaner, scores, measure(most_complete(scores.table, size)))
 
-    def selected_statistics(self) -> dict[str, DataFrame]:
-        pairs = self.pairs.for_join()
-        return {name: first_statistics(self.cleaner.clean(df), pairs) for name, df in self.statistics.items()}
+    def selected_statistics(self, then: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> Family:
+        """The cleaned statistics tables cut to the cohort, and `then` put through one more step together."""
+        return transform_together(
+            within(self.statistics, self.pairs.for_join()),
+            ["row_order", *PLAYER_SEASON, *DETAILS],
+            lambda rows: then(first_statistics(self.cleaner.clean(rows))),
+        )
 
     def selected_valuations(self, clubs: DataFrame) -> DataFrame:
         """One conformed valuation per pair. `clubs` is from `resolved_clubs`."""
         pairs = self.pairs.for_join()
-        squads = lookup_table(semi_join_keys(season_squads(self.statistics), pairs, PLAYER_SEASON))
-        return first_conformed(conform(self.sources["player_valuations"], self.sources, clubs, squads), pairs)
+        squads = dedup_keep_first(season_squads(within(self.statistics, pairs)), PLAYER_SEASON, ["first_seen"])
+        conformed = conform(self.sources["player_valuations"], self.sources, clubs, lookup_table(squads))
+        return first_conformed(conformed, pairs)
 
 
 def select_tables(sources: Sources, size: int = COHORT_SIZE) -> tuple[Cohort, dict[str, DataFrame]]:

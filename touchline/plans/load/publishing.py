@@ -1,7 +1,6 @@
 """Publishing the cohort for the warehouse: player ids attached, working columns gone, names conformed."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from touchline.football import COHORT_SIZE, PLAYER_SEASON
 from touchline.operators.columns import key_column_first, nan_as_null, project_columns, rename_columns
@@ -10,7 +9,7 @@ from touchline.operators.joins import entity_ids, lookup_join, semi_join_keys
 from touchline.plans.load.cleaning import DETAILS
 from touchline.plans.load.cohort import SELECTED_PREFIX, SELECTED_VALUATIONS, Cohort, select_tables, write_csv_tables
 from touchline.plans.market import named_players
-from touchline.runtime import concurrently, for_each, lookup_table, materialize, output_folder
+from touchline.runtime import for_each, lookup_table, output_folder
 from touchline.sources.catalog import Sources, find_tables, table_family_scan
 from touchline.sources.schemas import STATISTICS_TABLES
 from touchline.sources.stored import CsvTable, ParquetTable, table_rewrite
@@ -37,22 +36,18 @@ def conform_names(table: DataFrame) -> DataFrame:
     return key_column_first(rename_columns(table, CONFORMED_NAMES), "player_id")
 
 
-def with_player_id(selected: DataFrame, ids: DataFrame) -> DataFrame:
-    """A selected table with conformed names, NaN as null and `player_id` first."""
-    table = nan_as_null(conform_names(selected)).drop("player_id")
-    return key_column_first(lookup_join(table, ids, ["player"]), "player_id")
-
-
 def published(selected: DataFrame, ids: DataFrame) -> DataFrame:
     """A selected table as the warehouse gets it. Publishing a published table changes nothing."""
-    return project_columns(with_player_id(selected, ids), drop=WORKING_COLUMNS)
+    table = conform_names(project_columns(selected, drop=["player_id", *WORKING_COLUMNS]))
+    return key_column_first(lookup_join(nan_as_null(table), ids, ["player"]), "player_id")
 
 
 def published_tables(selected: Family, players: DataFrame, names: DataFrame) -> dict[str, DataFrame]:
     """All selected tables in their published form, and the reduced dimension of the players in `names`."""
     members = cohort_players(players, names)
     ids = published_ids(members)
-    return {**{name: published(df, ids) for name, df in selected.items()}, SELECTED_PLAYERS: members.drop("player")}
+    tables = for_each(players.sparkSession, selected, lambda name: published(selected[name], ids))
+    return {**tables, SELECTED_PLAYERS: members.drop("player")}
 
 
 def publish_folder(spark: SparkSession, folder: str, players: DataFrame) -> None:
@@ -101,26 +96,22 @@ def publish_tables(
     return CsvTable(spark, folder, SELECTED_VALUATIONS).read()
 
 
-def identified_statistics(cohort: Cohort) -> dict[str, DataFrame]:
+def identified_statistics(cohort: Cohort) -> Family:
     """The published statistics, still with the working columns that tell each row's origin."""
-    selected, ids = concurrently(
-        cohort.sources.spark,
-        cohort.selected_statistics,
-        lambda: published_ids(cohort_players(cohort.sources["players"], cohort.pairs.for_join())),
-    )
-    return {name: with_player_id(df, ids) for name, df in selected.items()}
+    ids = published_ids(cohort_players(cohort.sources["players"], cohort.pairs.for_join()))
+    tables = cohort.selected_statistics(then=lambda rows: lookup_join(rows, ids, ["player"]))
+    return {name: nan_as_null(df) for name, df in tables.items()}
 
 
 def publish_stats(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, size: int = COHORT_SIZE
 ) -> DataFrame:
     """Publish the statistics tables cut to the cohort. Returns each row's keys, origin and personal details."""
-    planned = identified_statistics(Cohort.select(Sources.at(spark, source_dir), size))
-    tables = for_each(spark, planned, lambda name: materialize(planned[name]))
+    tables = identified_statistics(Cohort.select(Sources.at(spark, source_dir), size))
     stored = {SELECTED_PREFIX + name: project_columns(df, drop=WORKING_COLUMNS) for name, df in tables.items()}
     write_csv_tables(spark, output_folder(spark, "publish_stats", output_dir), stored)
-    origin = F.col("row_order").alias("source_row")
-    return stack(tables, ["player_id", *PLAYER_SEASON, origin, "squad", "comp", *DETAILS]).drop("table_no")
+    shown = ["player_id", *PLAYER_SEASON, "row_order AS source_row", "squad", "comp", *DETAILS]
+    return stack(tables, shown).drop("table_no")
 
 
 def publish_players(

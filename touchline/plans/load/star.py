@@ -54,12 +54,13 @@ def star_tables(statistics: Family, valuations: DataFrame, players: DataFrame) -
     latest = spells.groupBy("player_id").agg(F.expr("max_by(struct(nation, continent, born), season) AS details"))
     named = valuations.select("player_id", F.col("player").alias("player_name")).distinct()
     clubs = [spells.select("squad"), valuations.select("club_name"), valuations.select("club_in_season")]
+    leagues = [spells.select("comp"), valuations.select("competition_name")]
     return {
         "dim_player": named.join(players, "player_id", "left").join(
             latest.select("player_id", "details.*"), "player_id", "left"
         ),
         "dim_club": _members(clubs, "club_key", "club_name"),
-        "dim_league": _members([spells.select("comp"), valuations.select("competition_name")], "league_key", "league_name"),
+        "dim_league": _members(leagues, "league_key", "league_name"),
         "dim_season": valuations.select("season", season_label("season").alias("season_label")).distinct(),
         "fact_valuation": valuations.select(
             *FACT_KEY,
@@ -97,7 +98,7 @@ def warehouse_star_load(spark: SparkSession, source_dir: str, output_dir: str |
     for name in ("dim_player", "dim_club", "dim_league", "dim_season"):
         facts = facts.join(star[name], TABLE_KEYS[name])
     return facts.select(
-        "player_id", "season", "club_key", "league_key", "player_name", "club_name", "league_name", "market_value_in_eur"
+        *FACT_KEY, "club_key", "league_key", "player_name", "club_name", "league_name", "market_value_in_eur"
     )
 
 

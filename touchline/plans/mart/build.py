@@ -13,7 +13,7 @@ from touchline.operators.family import Family
 from touchline.operators.joins import anti_join_keys
 from touchline.operators.ranking import dedup_keep_first
 from touchline.plans.market import first_valuations
-from touchline.runtime import materialize, output_folder
+from touchline.runtime import for_each, materialize, output_folder
 from touchline.sources.catalog import Sources
 from touchline.sources.stored import SeasonTable
 
@@ -39,15 +39,17 @@ def build_mart(statistics: Family | Sources, values: DataFrame) -> DataFrame:
     find their inputs partitioned alike, and Spark drops a table whose figures nobody reads.
     """
     key = list(PLAYER_SEASON)
+    standard, *others = FIGURE_SOURCES
 
-    def first_rows(name: str, *more: str) -> DataFrame:
-        table = statistics[name].select(*key, "row_order", *more, *FIGURE_SOURCES[name])
+    def first_rows(name: str) -> DataFrame:
+        columns = [*(PROFILE if name == standard else ()), *FIGURE_SOURCES[name]]
+        table = statistics[name].selectExpr(*key, "row_order", *columns)
         return dedup_keep_first(table, key, ["row_order"]).drop("row_order").hint("merge")
 
-    standard, *others = FIGURE_SOURCES
-    mart = first_rows(standard, *PROFILE).join(values.select(*key, "market_value_in_eur"), key)
+    parts = for_each(values.sparkSession, FIGURE_SOURCES, first_rows)
+    mart = parts[standard].join(values.select(*key, "market_value_in_eur"), key)
     for name in others:
-        mart = mart.join(first_rows(name), key, "left")
+        mart = mart.join(parts[name], key, "left")
     mart = mart.withColumns({field.name: finite(field.name) for field in mart.schema if is_float(field)})
     return rename_columns(mart, PROFILE).select(
         *key,

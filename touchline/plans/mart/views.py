@@ -19,7 +19,9 @@ from touchline.sources.catalog import Sources
 RoleMetrics = Mapping[str, Sequence[str]]
 
 VALUE = "market_value_m"
-SCORE_DECIMALS = 6
+
+# Scores are rounded to six decimals. Counted in whole points, equal distances compare as equal.
+POINTS_PER_SCORE = 1_000_000
 
 METRIC_FORMULAS = {
     "goals_per_90": "goals_per_90",
@@ -69,11 +71,12 @@ def with_slots(metrics: DataFrame, by_role: RoleMetrics = ROLE_METRICS) -> DataF
 
 def slot_names(by_role: RoleMetrics = ROLE_METRICS) -> Column:
     """The names of the metrics in a row's slots."""
-    return recode("role", {role: list(names) for role, names in by_role.items()})
+    return F.split(recode("role", {role: ",".join(names) for role, names in by_role.items()}), ",")
 
 
-def source_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
-    return role_metrics(source_mart(Sources.at(spark, source_dir)))
+def read_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """The role metrics of the raw sources in `folder`."""
+    return role_metrics(source_mart(Sources.at(spark, folder)))
 
 
 def complete_rows(metrics: DataFrame, *keep: str, by_role: RoleMetrics = ROLE_METRICS) -> DataFrame:
@@ -82,11 +85,12 @@ def complete_rows(metrics: DataFrame, *keep: str, by_role: RoleMetrics = ROLE_ME
 
 
 def with_score(metrics: DataFrame) -> DataFrame:
-    """Replace the metrics by `perf_score`, the sum of the z-scores of the role's five."""
+    """Replace the metrics by `perf_score`, the sum of the z-scores of the role's five, and its `points`."""
     z_scores = [f"{slot}_z" for slot in SLOTS]
     standardized = zscore(materialize(with_slots(metrics).drop(*METRIC_FORMULAS)), SLOTS, ["role"])
-    score = F.round(composite_score(z_scores), SCORE_DECIMALS)
-    return standardized.withColumn("perf_score", score).drop(*SLOTS, *z_scores)
+    points = F.rint(composite_score(z_scores) * POINTS_PER_SCORE).cast("bigint")
+    scores = standardized.withColumn("points", points).drop(*SLOTS, *z_scores)
+    return scores.selectExpr("*", f"points / {POINTS_PER_SCORE} AS perf_score")
 
 
 def scored(metrics: DataFrame, exact: bool = True) -> DataFrame:
@@ -96,11 +100,9 @@ def scored(metrics: DataFrame, exact: bool = True) -> DataFrame:
 
 def age_pairs(scores: DataFrame, young_max: float = YOUNG_MAX_AGE, older_min: float = OLDER_MIN_AGE) -> DataFrame:
     """Pair each young player with the older one of the same role, season and quintile who scores most alike."""
-    unit = 10**SCORE_DECIMALS
     block = ["role", "season", "perf_q"]
-    # Whole units of the last decimal make equal distances compare as equal.
     players = drop_null_rows(scores, ["age", "market_value_in_eur"]).selectExpr(
-        *block, "player", "age", "market_value_in_eur AS mv", f"bigint(rint(perf_score * {unit})) AS points"
+        *block, "player", "age", "market_value_in_eur AS mv", "points"
     )
     young, older = players.where(F.col("age") <= young_max), players.where(F.col("age") >= older_min)
     return nearest_join(young, older, "points", block, tie_break="player").selectExpr(
@@ -113,28 +115,28 @@ def age_pairs(scores: DataFrame, young_max: float = YOUNG_MAX_AGE, older_min: fl
         "nearest.age AS older_age",
         "mv AS young_mv",
         "nearest.mv AS older_mv",
-        f"abs(points - nearest.points) / {unit} AS score_gap",
+        f"abs(points - nearest.points) / {POINTS_PER_SCORE} AS score_gap",
     )
 
 
 def role_metric_view(spark: SparkSession, source_dir: str) -> DataFrame:
     """Derive the metrics by which forwards, midfielders and defenders are judged."""
     complete = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in (VALUE, *SLOTS)))
-    metrics = with_slots(source_metrics(spark, source_dir)).withColumn("is_complete", complete)
+    metrics = with_slots(read_metrics(spark, source_dir)).withColumn("is_complete", complete)
     return metrics.drop("market_value_in_eur", *SLOTS)
 
 
 def performance_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Give every outfield player-season a standardized score and its exact quintile within the role."""
-    scores = scored(source_metrics(spark, source_dir))
+    scores = scored(read_metrics(spark, source_dir))
     return scores.select(*PLAYER_SEASON, "role", "competition", VALUE, "perf_score", "perf_q")
 
 
 def approx_performance_quintiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Assign performance quintiles from sketched edges, which saves ranking the scores."""
-    return scored(source_metrics(spark, source_dir), exact=False).select(*PLAYER_SEASON, "role", "perf_score", "perf_q")
+    return scored(read_metrics(spark, source_dir), exact=False).select(*PLAYER_SEASON, "role", "perf_score", "perf_q")
 
 
 def age_pair_view(spark: SparkSession, source_dir: str) -> DataFrame:
     """Pair young and older players who perform alike, so that what differs between them is age."""
-    return age_pairs(scored(source_metrics(spark, source_dir)))
+    return age_pairs(scored(read_metrics(spark, source_dir)))

@@ -15,7 +15,7 @@ from touchline.operators.columns import drop_null_rows, filter_values
 from touchline.operators.joins import join_groups
 from touchline.operators.quantiles import MEDIAN, exact_quantiles, value_counts
 from touchline.plans.mart.build import FIGURES, source_mart
-from touchline.plans.mart.views import SLOTS, VALUE, source_metrics, with_slots
+from touchline.plans.mart.views import SLOTS, VALUE, read_metrics, with_slots
 from touchline.runtime import concurrently, lookup_table, materialize, output_folder
 from touchline.sources.catalog import Sources
 
@@ -64,12 +64,13 @@ def value_forecast(spark: SparkSession, source_dir: str, output_dir: str | None
     The model is a ridge regression of log value, which takes one pass and aims at the median, the
     best guess under absolute error. Its error is reported beside that of guessing the role's median.
     """
-    slotted = with_slots(source_metrics(spark, source_dir))
+    slotted = with_slots(read_metrics(spark, source_dir))
     rows, inputs = value_inputs(
         materialize(slotted.select(*PLAYER_SEASON, "role", "age", "competition", "club_name", VALUE, *SLOTS))
     )
     latest = _latest_season(rows)
-    training, test = drop_null_rows(rows.where(F.col("season") < latest), [VALUE]), rows.where(F.col("season") == latest)
+    training = drop_null_rows(rows.where(F.col("season") < latest), [VALUE])
+    test = rows.where(F.col("season") == latest)
     shown = [*PLAYER_SEASON, "role", VALUE]
     ceiling = training.agg(F.max(VALUE)).first()[0]
     if ceiling is None:

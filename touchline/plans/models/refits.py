@@ -8,7 +8,7 @@ from touchline.operators.regression.least_squares import ols_multi
 from touchline.operators.regression.robust import huber_regression
 from touchline.operators.regression.two_way import two_way_fixed_effects
 from touchline.operators.regression.validation import cross_validate
-from touchline.plans.mart.views import SLOTS, VALUE, complete_rows, slot_names, source_metrics, with_score
+from touchline.plans.mart.views import SLOTS, VALUE, complete_rows, read_metrics, slot_names, with_score
 from touchline.runtime import materialize
 
 TERMS = len(SLOTS) + 1
@@ -19,7 +19,7 @@ def club_role_models(spark: SparkSession, source_dir: str) -> DataFrame:
 
     Coefficients follow the order of the role's metrics, and are null where those are collinear.
     """
-    rows = drop_null_rows(complete_rows(source_metrics(spark, source_dir), "club_name"), ["club_name"])
+    rows = drop_null_rows(complete_rows(read_metrics(spark, source_dir), "club_name"), ["club_name"])
     models = ols_multi(rows, VALUE, SLOTS, ["club_name", "role"]).where(F.col("n") >= TERMS)
     names = ["intercept", *[f"coef_{place}" for place in range(1, TERMS)]]
     terms = [f"IF(rank = {TERMS}, coefficients[{place}], NULL) AS {name}" for place, name in enumerate(names)]
@@ -28,13 +28,13 @@ def club_role_models(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def role_model_cross_validation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Test each role's value model on seasons that it has not seen, one held-out season at a time."""
-    rows = materialize(complete_rows(source_metrics(spark, source_dir), "season"))
+    rows = materialize(complete_rows(read_metrics(spark, source_dir), "season"))
     return cross_validate(rows, VALUE, SLOTS, "season", ["role"])
 
 
 def robust_value_regression(spark: SparkSession, source_dir: str) -> DataFrame:
     """Refit each role's value model so that a few superstars and freak rates do not dominate it."""
-    fits = huber_regression(materialize(complete_rows(source_metrics(spark, source_dir))), VALUE, SLOTS, ["role"])
+    fits = huber_regression(materialize(complete_rows(read_metrics(spark, source_dir))), VALUE, SLOTS, ["role"])
     terms = F.map_from_arrays(F.array_prepend(slot_names(), "intercept"), "coefficients")
     return fits.select("*", F.explode(terms).alias("term", "estimate")).selectExpr(
         "role", "term", "n", "threshold", "estimate", "loss", "iterations AS rounds"
@@ -43,6 +43,6 @@ def robust_value_regression(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def player_club_fixed_effects(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimate what a point of performance is worth once lasting differences of players and clubs are removed."""
-    scores = with_score(source_metrics(spark, source_dir))
+    scores = with_score(read_metrics(spark, source_dir))
     fits = two_way_fixed_effects(scores, VALUE, "perf_score", unit="player", host="club_name", by=["role"])
     return fits.withColumnsRenamed({"unit_count": "player_count", "host_count": "club_count", "iterations": "rounds"})

@@ -6,55 +6,85 @@ from pyspark.sql import types as T
 
 from touchline.football import PLAYER_SEASON, SPELL
 from touchline.functions.casts import is_float, present_sql
-from touchline.operators.family import for_every_table, stack
+from touchline.functions.text import text_array
+from touchline.operators.family import stack
+from touchline.operators.joins import join_groups
 from touchline.operators.ranking import dedup_keep_first
-from touchline.runtime import materialize
+from touchline.runtime import for_each, materialize
 from touchline.sources.catalog import Sources
 
 SHARED_COLUMNS = ("nation", "country", "continent", "born", "age", "assists", "passes_attempted", "xg")
 
 
 def duplicate_key_audit(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Count each statistics table's repeated, conflicting and absent keys, and its mid-season transfers."""
+    """Count each statistics table's repeated, conflicting and absent keys, and its mid-season transfers.
+
+    The tables meet in one row per key, which notes by one bit per table where the key is held,
+    repeated or in conflict. Everything after that works on an eighth of the rows.
+    """
     statistics = Sources.at(spark, source_dir).statistics(full_width=True)
+    numbers = range(len(statistics))
+
+    def by_key(df: DataFrame) -> DataFrame:
+        rows = df.selectExpr(*SPELL, f"{_content_hash(df)} AS content")
+        return rows.groupBy(*SPELL).agg(F.expr("count(1) AS copies"), F.expr("min(content) < max(content) AS differ"))
+
+    def tables_where(condition: str) -> Column:
+        return F.expr(f"bit_or(shiftleft(int({condition}), table_no))")
+
+    def per_table(total: str) -> Column:
+        return F.expr(f"array({', '.join(f'coalesce(sum({total.format(n=n)}), 0)' for n in numbers)})")
+
     keys = materialize(
-        stack(statistics, lambda df: [*SPELL, _content_hash(df).alias("content")])
-        .groupBy("table_name", *SPELL)
-        .agg(F.count("*").alias("copies"), F.expr("min(content) < max(content) AS conflicting"))
+        stack(for_each(spark, statistics, lambda name: by_key(statistics[name])), ["*"])
+        .groupBy(*SPELL)
+        .agg(
+            per_table("IF(table_no = {n}, copies, 0)").alias("copies"),
+            tables_where("true").alias("held"),
+            tables_where("copies > 1").alias("repeated"),
+            tables_where("differ").alias("conflicting"),
+        )
     )
-    pairs = keys.groupBy("table_name", *PLAYER_SEASON).agg(
-        F.sum("copies").alias("row_count"),
-        F.count("*").alias("key_count"),
-        F.expr("count_if(copies > 1) AS repeated_keys"),
-        F.count_if("conflicting").alias("conflicting_keys"),
-        F.expr("min(squad) < max(squad) AS moved"),
+    key_totals = keys.agg(
+        F.count("*").alias("all_keys"),
+        per_table("copies[{n}]").alias("row_count"),
+        per_table("getbit(held, {n})").alias("key_count"),
+        per_table("getbit(repeated, {n})").alias("repeated_keys"),
+        per_table("getbit(conflicting, {n})").alias("conflicting_keys"),
     )
-    summed = ["row_count", "key_count", "repeated_keys", "conflicting_keys"]
-    tables = pairs.groupBy("table_name").agg(
-        *[F.sum(name).alias(name) for name in summed],
-        F.count("*").alias("pair_count"),
-        F.count_if("moved").alias("multi_squad_pairs"),
+    pair_totals = (
+        keys.groupBy(*PLAYER_SEASON, "squad")
+        .agg(F.bit_or("held").alias("held"))
+        .groupBy(*PLAYER_SEASON)
+        .agg(F.bit_or("held").alias("held"), per_table("IF(squad IS NULL, 0, getbit(held, {n}))").alias("squads"))
+        .agg(per_table("getbit(held, {n})").alias("pair_count"), per_table("int(squads[{n}] > 1)").alias("transfers"))
     )
-    absent = keys.select(*SPELL).distinct().agg(F.count("*")).scalar() - F.col("key_count")
-    return for_every_table(tables, statistics).select(
-        "table_name", *summed, absent.alias("absent_keys"), "pair_count", "multi_squad_pairs"
+    counts = ["row_count", "key_count", "repeated_keys", "conflicting_keys"]
+    return (
+        join_groups(key_totals, pair_totals, [])
+        .withColumn("table_name", text_array(statistics))
+        .select("all_keys", F.inline(F.arrays_zip("table_name", *counts, "pair_count", "transfers")))
+        .selectExpr(
+            "table_name", *counts, "all_keys - key_count AS absent_keys", "pair_count", "transfers AS multi_squad_pairs"
+        )
     )
 
 
 def cross_table_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Find the keys on which the statistics tables' first rows disagree about a column that they share."""
+    statistics = Sources.at(spark, source_dir).statistics()
 
-    def opinions(df: DataFrame) -> list:
+    def opinion(df: DataFrame) -> list[str]:
         values = {name: present_sql(df.schema[name]) if name in df.columns else "NULL" for name in SHARED_COLUMNS}
-        return [*SPELL, "row_order", *[F.expr(f"{value} AS {name}") for name, value in values.items()]]
+        return [*SPELL, f"struct({', '.join(f'{value} AS {name}' for name, value in values.items())}) AS opinion"]
 
-    rows = stack(Sources.at(spark, source_dir).statistics(), opinions).drop("table_name")
-    # After the first step a key has one row per table, so each list holds at most eight values.
+    # Each table is cut to one row per key first, so a list holds at most eight opinions.
     votes = (
-        dedup_keep_first(rows, [*SPELL, "table_no"], ["row_order"])
+        stack({name: dedup_keep_first(df, SPELL, ["row_order"]) for name, df in statistics.items()}, opinion)
         .groupBy(*SPELL)
-        .agg(*[F.collect_list(name).alias(name) for name in SHARED_COLUMNS])
-        .where(" OR ".join(f"array_min({name}) < array_max({name})" for name in SHARED_COLUMNS))
+        .agg(F.collect_list("opinion").alias("opinions"))
+        .where(" OR ".join(f"array_min(opinions.{name}) < array_max(opinions.{name})" for name in SHARED_COLUMNS))
+        .selectExpr(*SPELL, *[f"array_compact(opinions.{name}) AS {name}" for name in SHARED_COLUMNS])
     )
     tallies = ", ".join(
         f"""struct(
@@ -67,8 +97,8 @@ def cross_table_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
     return votes.selectExpr(*SPELL, f"inline(array({tallies}))").where("majority_tables < tables_with_value")
 
 
-def _content_hash(df: DataFrame) -> Column:
-    """64 bits that stand for a row's other cells, so that comparing copies shuffles no wide rows.
+def _content_hash(df: DataFrame) -> str:
+    """SQL for 64 bits that stand for a row's other cells, so that comparing copies shuffles no wide rows.
 
     Spark's hash skips nulls, so each cell is preceded by whether it is missing.
     """
@@ -78,4 +108,4 @@ def _content_hash(df: DataFrame) -> Column:
         return f"{value} IS NULL, {value}"
 
     cells = [cell(field) for field in df.schema if field.name not in ("row_order", *SPELL)]
-    return F.expr(f"xxhash64({', '.join(cells)})")
+    return f"xxhash64({', '.join(cells)})"

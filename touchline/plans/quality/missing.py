@@ -16,10 +16,10 @@ from touchline.operators.profiling import (
     row_null_count,
 )
 from touchline.plans.load.cleaning import CLEANED_PREFIX, Cleaner
-from touchline.plans.load.cohort import Cohort
+from touchline.plans.load.cohort import Cohort, cleaned_null_counts
 from touchline.plans.load.publishing import WORKING_COLUMNS, identified_statistics
 from touchline.plans.load.valuations import CONFORMED_TABLE, conformed_valuations
-from touchline.runtime import concurrently, materialize, output_folder
+from touchline.runtime import concurrently, for_each, materialize, output_folder
 from touchline.sources.catalog import Sources
 from touchline.sources.stored import CsvTable
 
@@ -42,8 +42,9 @@ def null_profile(spark: SparkSession, source_dir: str, top_n: int = 10) -> DataF
     tables = sources.statistics(full_width=True)
 
     def profile_statistics() -> DataFrame:
-        cleaner = Cleaner.learn(tables, sources["players"])
-        return materialize(missing_counts({CLEANED_PREFIX + name: cleaner.clean(df) for name, df in tables.items()}))
+        cleaner = Cleaner.learn(sources)
+        cleaned = for_each(spark, tables, lambda name: cleaner.clean(tables[name]))
+        return materialize(missing_counts({CLEANED_PREFIX + name: df for name, df in cleaned.items()}))
 
     def profile_valuations() -> DataFrame:
         return materialize(missing_counts({CONFORMED_TABLE: conformed_valuations(sources).drop("first_seen")}))
@@ -79,13 +80,15 @@ def missing_value_report(spark: SparkSession, source_dir: str, output_dir: str |
 def missing_cells_total(spark: SparkSession, source_dir: str) -> DataFrame:
     """Total the missing cells of each statistics table before cleaning, after cleaning and as published."""
     cohort = Cohort.select(Sources.at(spark, source_dir))
+    published = {name: df.drop(*WORKING_COLUMNS) for name, df in identified_statistics(cohort).items()}
     stages = {
-        "raw": cohort.statistics,
-        "cleaned": {name: cohort.cleaner.clean(df) for name, df in cohort.statistics.items()},
-        "published": {name: df.drop(*WORKING_COLUMNS) for name, df in identified_statistics(cohort).items()},
+        "raw": stack(cohort.statistics, lambda df: [row_null_count(df)]),
+        "cleaned": cleaned_null_counts(cohort.statistics, cohort.cleaner),
+        "published": stack(published, lambda df: [row_null_count(df)]),
     }
     return union_all(
-        missing_cell_totals(tables).select(F.lit(stage).alias("stage"), "*") for stage, tables in stages.items()
+        missing_cell_totals(rows, cohort.statistics).select(F.lit(stage).alias("stage"), "*")
+        for stage, rows in stages.items()
     )
 
 

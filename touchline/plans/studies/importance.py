@@ -7,7 +7,7 @@ from touchline.operators.ranking import with_rank
 from touchline.operators.regression.inference import INFERENCE, with_inference
 from touchline.operators.regression.least_squares import ols_simple
 from touchline.operators.summaries import pairwise_correlations
-from touchline.plans.mart.views import SLOTS, VALUE, complete_rows, slot_names, source_metrics, with_slots
+from touchline.plans.mart.views import SLOTS, VALUE, complete_rows, read_metrics, slot_names, with_slots
 from touchline.plans.studies.findings import Findings, model_list
 from touchline.runtime import materialize
 
@@ -38,12 +38,12 @@ def importance_analysis(metrics: DataFrame) -> Findings:
 
 def metric_importance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rank each role's five metrics by how much of the market value each explains alone."""
-    return rank_metrics(source_metrics(spark, source_dir))
+    return rank_metrics(read_metrics(spark, source_dir))
 
 
 def metric_correlations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Correlate each role's metrics with one another and with market value, each pair on all rows that have it."""
-    pairs = pairwise_correlations(with_slots(source_metrics(spark, source_dir)), [*SLOTS, VALUE], ["role"])
+    pairs = pairwise_correlations(with_slots(read_metrics(spark, source_dir)), [*SLOTS, VALUE], ["role"])
     names = F.array_append(slot_names(), VALUE)
     both = names[F.col("first")], names[F.col("second")]
     return pairs.select(

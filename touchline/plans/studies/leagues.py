@@ -7,7 +7,7 @@ from touchline.operators.joins import join_groups
 from touchline.operators.ranking import top_categories
 from touchline.operators.regression.factors import ols_fixed_effects
 from touchline.operators.regression.inference import INFERENCE, with_inference
-from touchline.plans.mart.views import SLOTS, VALUE, complete_rows, scored, source_metrics
+from touchline.plans.mart.views import SLOTS, VALUE, complete_rows, read_metrics, scored
 from touchline.plans.studies.boxes import BOX, value_boxes
 from touchline.plans.studies.findings import Findings, model_list
 from touchline.runtime import concurrently, materialize
@@ -38,17 +38,17 @@ def league_bias(scores: DataFrame) -> Findings:
 
 def league_bias_study(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Estimate, per role, each league's premium in millions over the baseline league at equal performance."""
-    return league_bias(scored(source_metrics(spark, source_dir))).store(spark, output_dir)
+    return league_bias(scored(read_metrics(spark, source_dir))).store(spark, output_dir)
 
 
 def league_value_by_quintile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Compare the values in the five most frequent leagues within each role and performance quintile."""
-    return quintile_boxes(scored(source_metrics(spark, source_dir)))
+    return quintile_boxes(scored(read_metrics(spark, source_dir)))
 
 
 def league_premium_by_season(spark: SparkSession, source_dir: str) -> DataFrame:
     """Track each league's premium season by season, holding all five metrics of the role equal."""
-    rows = complete_rows(source_metrics(spark, source_dir), "season", "competition")
+    rows = complete_rows(read_metrics(spark, source_dir), "season", "competition")
     effects = ols_fixed_effects(rows, VALUE, SLOTS, "competition", ["role", "season"])
     return with_inference(effects.where("level IS NOT NULL AND n > rank")).selectExpr(
         "role",

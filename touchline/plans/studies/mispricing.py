@@ -11,7 +11,7 @@ from touchline.operators.columns import drop_null_rows
 from touchline.operators.joins import join_groups
 from touchline.operators.ranking import residual_extremes, with_rank
 from touchline.operators.regression.least_squares import ols_multi, ols_residuals
-from touchline.plans.mart.views import SLOTS, VALUE, complete_rows, source_metrics
+from touchline.plans.mart.views import SLOTS, VALUE, complete_rows, read_metrics
 from touchline.plans.studies.findings import Findings, model_list
 from touchline.runtime import lookup_table, materialize
 
@@ -53,18 +53,18 @@ def mispriced_entities(metrics: DataFrame, top_n: int = 10) -> Findings:
 
 def mispriced_players(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Find each role's ten most over-valued and ten most under-valued player-seasons."""
-    return mispriced_entities(source_metrics(spark, source_dir)).store(spark, output_dir)
+    return mispriced_entities(read_metrics(spark, source_dir)).store(spark, output_dir)
 
 
 def value_predictions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Give every complete player-season the value that its metrics predict, and the gap to its actual value."""
-    predictions, _ = predict_values(source_metrics(spark, source_dir))
+    predictions, _ = predict_values(read_metrics(spark, source_dir))
     return join_groups(predictions, lookup_table(prediction_ranges(predictions)), ["role"])
 
 
 def club_mispricing(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rank the clubs of each season by how far their players' values exceed what their play predicts."""
-    predictions, _ = predict_values(source_metrics(spark, source_dir))
+    predictions, _ = predict_values(read_metrics(spark, source_dir))
     clubs = (
         drop_null_rows(predictions, ["club_name"])
         .groupBy("club_name", "season")

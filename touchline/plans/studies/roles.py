@@ -9,7 +9,7 @@ from touchline.football import COMPARISON_METRICS, PLAYER_SEASON
 from touchline.operators.regression.diagnostics import ols_residual_diagnostics
 from touchline.operators.regression.inference import INFERENCE, ols_coefficient_table, ols_fit_statistics
 from touchline.operators.regression.least_squares import ols_multi, ols_residuals
-from touchline.plans.mart.views import SLOTS, VALUE, complete_rows, slot_names, source_metrics
+from touchline.plans.mart.views import SLOTS, VALUE, complete_rows, read_metrics, slot_names
 from touchline.plans.studies.findings import Findings, model_list
 from touchline.runtime import materialize
 
@@ -58,22 +58,22 @@ def compare_roles(metrics: DataFrame) -> Findings:
 
 def role_model_comparison(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Compare the baseline value and the quality of fit of the three roles' value models."""
-    return compare_roles(source_metrics(spark, source_dir)).store(spark, output_dir)
+    return compare_roles(read_metrics(spark, source_dir)).store(spark, output_dir)
 
 
 def role_model_coefficients(spark: SparkSession, source_dir: str) -> DataFrame:
     """Give each role model's coefficients, in millions per unit of the metric, with their tests."""
-    return coefficient_table(role_models(comparison_rows(source_metrics(spark, source_dir))))
+    return coefficient_table(role_models(comparison_rows(read_metrics(spark, source_dir))))
 
 
 def role_model_fit_statistics(spark: SparkSession, source_dir: str) -> DataFrame:
     """Summarize each role model: explained variance, F test, information criteria and conditioning."""
-    return fit_table(role_models(comparison_rows(source_metrics(spark, source_dir))))
+    return fit_table(role_models(comparison_rows(read_metrics(spark, source_dir))))
 
 
 def residual_diagnostics(spark: SparkSession, source_dir: str) -> DataFrame:
     """Check each role model's residuals for skew, heavy tails and serial correlation."""
-    rows = materialize(comparison_rows(source_metrics(spark, source_dir)))
+    rows = materialize(comparison_rows(read_metrics(spark, source_dir)))
     return diagnostics_table(rows, role_models(rows))
 
 

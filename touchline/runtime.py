@@ -1,5 +1,6 @@
 """What every job needs from the cluster: a shared folder, checked broadcasts and concurrent actions."""
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable
@@ -19,6 +20,7 @@ Result = TypeVar("Result")
 BROADCAST_BYTES = "spark.touchline.broadcastBytes"
 TASK_ROWS = "spark.touchline.taskRows"
 MAX_CONCURRENT_ACTIONS = 12
+TASKS_PER_CORE = 4
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -72,6 +74,15 @@ class Measured(NamedTuple):
     def fits_one_task(self) -> bool:
         return self.rows <= task_rows(self.table.sparkSession)
 
+    def spread(self, fan_out: int) -> DataFrame:
+        """The table in enough partitions for a step that turns each row into `fan_out` rows' worth of work.
+
+        Spark sizes partitions by the bytes that go in, and so would leave such a step to a few tasks.
+        """
+        tasks = math.ceil(self.rows * fan_out / task_rows(self.table.sparkSession))
+        cores = self.table.sparkSession.sparkContext.defaultParallelism
+        return self.table.repartition(min(tasks, TASKS_PER_CORE * cores)) if tasks > 1 else self.table
+
 
 def measure(df: DataFrame) -> Measured:
     """Materialize `df`, counting its rows and bytes in the same pass."""

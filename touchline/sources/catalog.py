@@ -38,6 +38,7 @@ class Sources:
         self.spark = spark
         self._paths = paths
         self._schemas = schemas
+        self._opened: dict[str, DataFrame] = {}
 
     @classmethod
     def at(cls, spark: SparkSession, folder: str) -> "Sources":
@@ -48,7 +49,9 @@ class Sources:
         """A table with its declared columns. Declaring them saves a job that reads file footers."""
         if name not in self._paths:
             raise FileNotFoundError(f"The source table {name} is absent")
-        return self.spark.read.schema(self._schemas[name]).parquet(self._paths[name])
+        if name not in self._opened:
+            self._opened[name] = self.spark.read.schema(self._schemas[name]).parquet(self._paths[name])
+        return self._opened[name]
 
     def statistics(self, full_width: bool = False) -> dict[str, DataFrame]:
         """The statistics tables that are present. At `full_width`, undeclared columns come along."""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from touchline.functions.text import quoted
+from touchline.functions.text import literal, quoted
 from touchline.runtime import lookup_table, materialize
 
 # The spellings of "no value" that spreadsheets, databases and pandas put in CSV files.
@@ -86,9 +86,8 @@ def csv_scan_numbered(
     # The path comes percent-encoded, which would disturb the order of names.
     piece = "struct(url_decode(replace(_metadata.file_path, '+', '%2B')) AS file, _metadata.file_block_start AS start)"
     text = csv_reader(spark, multiline).csv(path)
-    records = materialize(
-        text.selectExpr(*typed_fields(columns, null_values), f"{piece} AS _piece", "monotonically_increasing_id() AS _id")
-    )
+    fields = typed_fields(columns, null_values)
+    records = materialize(text.selectExpr(*fields, f"{piece} AS _piece", "monotonically_increasing_id() AS _id"))
     pieces = records.groupBy("_piece").agg(F.count("*").alias("size"), F.max("_id").alias("last"))
     shifts = pieces.select("_piece", (F.sum("size").over(Window.orderBy("_piece")) - F.col("last")).alias("_shift"))
     return records.join(lookup_table(shifts), "_piece").select(F.expr("_id + _shift").alias(number), *columns.names)
@@ -96,7 +95,7 @@ def csv_scan_numbered(
 
 def typed_fields(schema: T.StructType, null_values: Sequence[str] = ()) -> list[str]:
     """SQL that turns text columns into those of `schema`."""
-    tokens = ", ".join("'" + token.replace("\\", "\\\\").replace("'", "\\'") + "'" for token in null_values)
+    tokens = ", ".join(map(literal, null_values))
     fields = []
     for field in schema:
         name = quoted(field.name)

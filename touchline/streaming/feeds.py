@@ -63,7 +63,7 @@ class Output(NamedTuple):
     def replace(self, totals: DataFrame, name: str) -> FeedJob:
         """Replace a small table by the whole of an aggregate after each batch."""
         table = ParquetTable(totals.sparkSession, self.folder, name)
-        writer = totals.writeStream.outputMode("complete").foreachBatch(lambda batch, _: table.write(batch.repartition(1)))
+        writer = totals.writeStream.outputMode("complete").foreachBatch(lambda batch, _: table.write(batch))
         return FeedJob([self._start(totals, writer, name)], lambda: _read_or_empty(table, totals))
 
     def upsert(self, totals: DataFrame, name: str, keys: Sequence[str]) -> FeedJob:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from touchline.football import PLAYER_SEASON
 from touchline.functions.arithmetic import percent
 from touchline.functions.casts import present_sql
+from touchline.functions.text import text_array
 from touchline.operators.family import Family, stack
 from touchline.plans.load.cleaning import fill_from_profiles, player_profiles
 from touchline.plans.market import dated, with_player
@@ -20,17 +21,17 @@ def start_null_profile(feeds: Family, output: Output) -> FeedJob:
     watched = [[name for name in feed.columns if name not in NEVER_MISSING] for feed in feeds.values()]
     width = max(map(len, watched))
 
-    def gaps(feed: DataFrame) -> list:
+    def gaps(feed: DataFrame) -> list[str]:
         flags = [f"{present_sql(field)} IS NULL" for field in feed.schema if field.name not in NEVER_MISSING]
         flags += ["false"] * (width - len(flags))
-        return ["season", *[F.expr(f"{flag} AS gap_{place}") for place, flag in enumerate(flags)]]
+        return ["season", *[f"{flag} AS gap_{place}" for place, flag in enumerate(flags)]]
 
     counts = ", ".join(f"count_if(gap_{place})" for place in range(width))
     profile = (
         stack(feeds, gaps)
         .groupBy("table_name", "table_no", "season")
         .agg(F.count("*").alias("total_rows"), F.expr(f"array({counts}) AS gaps"))
-        .select("*", F.posexplode(F.get(F.lit(watched), "table_no")).alias("place", "column_name"))
+        .select("*", F.posexplode(F.get(F.array(*map(text_array, watched)), "table_no")).alias("place", "column_name"))
         .selectExpr("table_name", "season", "column_name", "total_rows", "gaps[place] AS missing")
         .withColumn("missing_pct", percent("missing", "total_rows"))
     )

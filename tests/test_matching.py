@@ -112,11 +112,11 @@ def test_an_alias_beats_an_exact_match_and_a_tie_goes_to_the_choice_seen_first(s
 
 
 def test_components_follow_long_chains_and_hubs_but_never_cross_blocks(spark):
-    order = random.Random(5).sample(range(40), 40)
+    order = random.Random(5).sample(range(300), 300)
     links = [("chain", a, b) for a, b in zip(order, order[1:])]
     links += [("hub", 99, leaf) for leaf in range(10, 30)] + [("hub", 1, 2), ("hub", 2, 1), ("hub", 3, 3)]
     roots = connected_components(spark.createDataFrame(links, "block string, a int, b int"), "a", "b", ["block"])
-    expected = [("chain", node, 0) for node in range(1, 40)] + [("hub", node, 10) for node in [*range(11, 30), 99]]
+    expected = [("chain", node, 0) for node in range(1, 300)] + [("hub", node, 10) for node in [*range(11, 30), 99]]
     assert_same_rows(roots, [*expected, ("hub", 2, 1)])
 
 
@@ -159,6 +159,7 @@ def test_learned_linkage_separates_namesakes_and_sees_through_spelling(spark, sm
     key = 1 << 42
     older, younger = ({"date_of_birth": f"{year}-05-01", "country_of_citizenship": "Aldoria"} for year in (1988, 2001))
     people = [("Tomas", "Brandvik", older), ("Tomas", "Brandvik", younger), ("Émile", "Okonkwo-Hart", older)]
+    people += [("Jon", "Smed", {**older, "date_of_birth": f"{year}-05-01"}) for year in range(1940, 2000)]
     truth = [
         (spell(key, "Tomas Brandvik", 2020, born="1988", squad="Westvale"), key),
         (spell(key + 1, "Tomas Brandvik", 2020, born="2001.0", squad="Eastmoor"), key + 1),
@@ -167,6 +168,7 @@ def test_learned_linkage_separates_namesakes_and_sees_through_spelling(spark, sm
         (spell(key + 4, "OKONKWO HART  Emile", 2020, born="1988"), key + 2),
         (spell(key + 5, "Tomas Brandvikk", 2020, born="1970", country="Borea", squad="Quiburg"), None),
         (spell(key + 6, "Nobody Known", 2020), None),
+        (spell(key + 7, "Jon Smed", 2020, born="1990"), key + 53),
     ]
     rows = {
         "players": [player(key + place, first, last, **more) for place, (first, last, more) in enumerate(people)],

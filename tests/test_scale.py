@@ -27,9 +27,10 @@ def largest_share(df):
     return max(sizes) / sum(sizes)
 
 
-def test_the_mart_shuffles_each_table_once_and_filters_at_the_scan(spark, small_dir):
+def test_the_mart_joins_without_shuffling_again_and_filters_at_the_scan(spark, small_dir):
     plan = final_plan(source_mart(Sources.at(spark, small_dir)))
-    assert plan.count("Exchange hashpartitioning") == 6
+    assert plan.count("Exchange hashpartitioning(player#") == 6, "once for each of the six sides"
+    assert plan.count("Exchange hashpartitioning") == 7, "and once to reduce the valuations by id"
     assert "GreaterThanOrEqual(date,2018-01-01)" in plan
 
 

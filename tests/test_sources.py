@@ -15,7 +15,6 @@ from touchline.plans.ingest.files import first_lines, infer_folder_types, read_p
 from touchline.runtime import materialize, output_folder, shared_folder
 from touchline.sources.catalog import Sources
 from touchline.sources.csv_files import MISSING_TOKENS, csv_scan, csv_scan_numbered, csv_sink
-from touchline.sources.csv_types import infer_schema
 from touchline.sources.stored import CsvTable, KeyedTable, ParquetTable, SeasonTable, TextTable, table_rewrite
 
 TEXTS = ["", None, " NA", "none", "a,b", '"', '\\"', "a\r\nb", "a\nb", "\r", "\t x ", "#x", "é𝒜", "x" * 50_000, "\\"]
@@ -75,7 +74,7 @@ def test_types_are_inferred_from_every_present_field(spark, tmp_path):
     write_csv(tmp_path / "bare.csv", ["only"])
     expected = [("t", name, place, *columns[name][1:]) for place, name in enumerate(columns, 1)]
     assert_same_rows(infer_folder_types(spark, str(tmp_path)), [*expected, ("bare", "only", 1, 0, "empty")])
-    assert csv_scan(spark, path, infer_schema(spark, path)).first()[:6] == (None, True, 7, 1.0, 1.0, "1995")
+    assert csv_scan(spark, path).first()[:6] == (None, True, 7, 1.0, 1.0, "1995")
 
 
 def test_first_lines_follow_file_names_and_not_file_sizes(spark, tmp_path):

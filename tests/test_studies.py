@@ -19,11 +19,11 @@ class Expected:
     """The rows that each study should give for a source folder."""
 
     def __init__(self, folder):
-        self.mart = stated_frame(folder, "player_season_mart")
+        self.mart = stated_frame(folder, "player_season_mart").sort_values(["player", "season"])
         self.metrics = stated_frame(folder, "role_metric_view").sort_values(["player", "season"])
         self.complete = self.metrics[self.metrics.is_complete]
         self.scores = stated_frame(folder, "performance_scores")
-        self.pairs = stated_frame(folder, "age_pair_view")
+        self.pairs = stated_frame(folder, "age_pair_view").sort_values(["young_player", "season"])
 
     def age_fits(self):
         groups = self.pairs.groupby("role")
@@ -59,6 +59,12 @@ class Expected:
                 line, reach = fit.coefficients @ [1, gap], t_quantile(fit.df_resid) * fit.std_error([1, gap])
                 yield role, point, gap, line, line - reach, line + reach
 
+    def age_gap_model_summary(self):
+        return [(role, *fit.statistics()[:-1], *fit.diagnostics()[1:]) for role, fit in self.age_fits().items()]
+
+    def season_model_summary(self):
+        return [(label, *fit.statistics()[:-1], *fit.diagnostics()[1:]) for label, _, fit in self.season_fits()]
+
     def metric_importance(self):
         fits = self.single_fits()
         for (role, metric), fit in fits.items():
@@ -137,10 +143,12 @@ def value_fit(role, rows, *more):
     [
         age.age_value_study,
         age.age_gap_regression_band,
+        age.age_gap_model_summary,
         importance.metric_importance,
         leagues.league_bias_study,
         leagues.league_premium_by_season,
         evolution.season_effects,
+        evolution.season_model_summary,
         roles.role_model_comparison,
         roles.role_model_coefficients,
         roles.role_model_fit_statistics,

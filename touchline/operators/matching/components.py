@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.operators.joins import join_groups
-from touchline.runtime import measure
+from touchline.runtime import carry_over
 
 
 def connected_components(links: DataFrame, one_end: str, other_end: str, block: Sequence[str] = ()) -> DataFrame:
@@ -18,17 +18,17 @@ def connected_components(links: DataFrame, one_end: str, other_end: str, block:
     """
     node = [*block, "node"]
     ends = F.greatest(one_end, other_end).alias("node"), F.least(one_end, other_end).alias("root")
-    edges = measure(links.select(*block, *ends).where("node <> root").distinct())
-    while not _only_stars(edges.table, block):
-        around = _both_ways(edges.table, block)
+    edges = carry_over(links.select(*block, *ends).where("node <> root").distinct())
+    while not _only_stars(edges, block):
+        around = _both_ways(edges, block)
         lowest = around.groupBy(*node).agg(F.least("node", F.min("root")).alias("lowest"))
-        large = join_groups(around.where("root > node"), lowest.hint(edges.join_strategy()), node)
+        large = join_groups(around.where("root > node"), lowest, node)
         large = large.selectExpr(*block, "root AS node", "lowest AS root")
 
-        lowest = large.groupBy(*node).agg(F.min("root").alias("lowest"))
-        small = join_groups(large, lowest.hint(edges.join_strategy()), node)
-        edges = measure(small.selectExpr(*block, "IF(root = lowest, node, root) AS node", "lowest AS root").distinct())
-    return edges.table
+        small = join_groups(large, large.groupBy(*node).agg(F.min("root").alias("lowest")), node)
+        small = small.selectExpr(*block, "IF(root = lowest, node, root) AS node", "lowest AS root")
+        edges = carry_over(small.distinct())
+    return edges
 
 
 def _both_ways(edges: DataFrame, block: Sequence[str]) -> DataFrame:

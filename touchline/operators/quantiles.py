@@ -65,7 +65,7 @@ def box_summary(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
     reach = f"{WHISKER_REACH}D * (q3 - q1)"
     within = f"value BETWEEN q1 - {reach} AND q3 + {reach}"
     return (
-        join_groups(counts.table, _quantiles(counts, QUARTILES, by).hint(counts.join_strategy()), by)
+        join_groups(counts.table, lookup_table(_quantiles(counts, QUARTILES, by)), by)
         .groupBy(*by, "n", *QUARTILES)
         .agg(
             F.expr(f"min(IF({within}, value, NULL)) AS whisker_low"),

@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.distributions import reported_p
+from touchline.operators.joins import join_groups
+from touchline.operators.regression.inference import ols_fit_statistics
 
 # The skewness test is not defined for fewer residuals.
 OMNIBUS_MIN_ROWS = 8
@@ -68,6 +70,12 @@ def ols_residual_diagnostics(
     )
 
 
+def model_summary(model: DataFrame, residuals: DataFrame, order_by: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """One row per model: its fit statistics, and the diagnostics of the column `residual`."""
+    checks = ols_residual_diagnostics(residuals, "residual", order_by, by)
+    return join_groups(ols_fit_statistics(model, by), checks.drop("n"), by)
+
+
 def _chi_squared_tail(statistic: str) -> Column:
     """The upper tail at two degrees of freedom."""
     return reported_p(F.exp(-F.col(statistic) / 2))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from touchline.operators.columns import drop_null_rows
 from touchline.operators.joins import join_groups
 from touchline.operators.regression.least_squares import R_SQUARED
-from touchline.runtime import lookup_table, materialize, task_rows
+from touchline.runtime import carry_over, lookup_table, materialize, task_rows
 
 # A regressor is absorbed when the effects leave less than this share of its variance.
 ABSORBED_SHARE = 1e-10
@@ -125,7 +125,7 @@ def _conjugate_gradients(
             .agg(F.expr("sum(weight * direction) AS pull"))
         )
         pulled = join_groups(aimed, pulls, [*system, "host"])
-        pushed = materialize(pulled.selectExpr("*", "degree * direction - pull AS push"))
+        pushed = carry_over(pulled.selectExpr("*", "degree * direction - pull AS push"))
         strides = pushed.groupBy(*system).agg(
             F.expr("coalesce(try_divide(max(unexplained), sum(direction * push)), 0) AS stride")
         )

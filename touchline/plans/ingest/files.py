@@ -9,7 +9,7 @@ from touchline.football import PLAYER_SEASON
 from touchline.operators.family import for_every_table, stack, table_names
 from touchline.runtime import for_each
 from touchline.sources.catalog import find_tables, table_family_scan
-from touchline.sources.csv_files import csv_reader, csv_scan, csv_scan_columns, csv_scan_numbered
+from touchline.sources.csv_files import MISSING_TOKENS, csv_reader, csv_scan, csv_scan_columns, csv_scan_numbered
 from touchline.sources.csv_types import infer_column_types
 from touchline.sources.schemas import SCHEMAS, STATISTICS_TABLES, columns_of
 
@@ -43,7 +43,7 @@ def infer_folder_types(spark: SparkSession, source_dir: str) -> DataFrame:
     paths = find_tables(spark, source_dir, suffix=".csv")
     if not paths:
         raise FileNotFoundError(f"{source_dir} holds no tables")
-    return infer_column_types(for_each(spark, paths, lambda name: csv_reader(spark).csv(paths[name])))
+    return infer_column_types(for_each(spark, paths, lambda name: csv_reader(spark).csv(paths[name])), MISSING_TOKENS)
 
 
 def first_lines(spark: SparkSession, source_dir: str) -> DataFrame:

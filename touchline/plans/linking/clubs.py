@@ -12,7 +12,7 @@ from touchline.operators.joins import lookup_join
 from touchline.operators.matching.resolution import cleaned_choices, resolve_names, weighted_matches
 from touchline.operators.ranking import with_rank
 from touchline.operators.sets import distinct_values, value_differences, value_overlap
-from touchline.plans.market import counting_valuations, league_valuations
+from touchline.plans.market import league_valuations, valued_seasons
 from touchline.runtime import materialize
 from touchline.sources.catalog import Sources
 
@@ -82,7 +82,7 @@ def club_match_evidence(spark: SparkSession, source_dir: str) -> DataFrame:
     A club that disagrees is a false match or lacks an alias.
     """
     sources = Sources.at(spark, source_dir)
-    valued = distinct_values(counting_valuations(sources), [*PLAYER_SEASON, "current_club_id"])
+    valued = valued_seasons(sources, "current_club_id")
     appearances = distinct_values(sources["player_possession"], [*PLAYER_SEASON, "squad"])
     votes = lookup_join(valued, appearances, PLAYER_SEASON, "inner").groupBy("current_club_id", "squad").count()
     winners = votes.groupBy(F.col("current_club_id").alias("club_id")).agg(

@@ -12,7 +12,7 @@ from touchline.operators.family import stack
 from touchline.operators.joins import attach_entity_id, key_overlap_join
 from touchline.operators.ranking import dedup_keep_first, sort_limit
 from touchline.operators.sets import distinct_values
-from touchline.plans.market import counting_valuations, dated, named_players, with_player
+from touchline.plans.market import counting_valuations, dated, named_players, valued_seasons, with_player
 from touchline.runtime import materialize
 from touchline.sources.catalog import Sources
 
@@ -80,7 +80,7 @@ def link_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     """Show, per league and season, how many player-seasons each step of linking to valuations loses."""
     sources = Sources.at(spark, source_dir)
     rows = sources["player_standard_stats"].select(*PLAYER_SEASON, "comp", "row_order")
-    valued = distinct_values(counting_valuations(sources), PLAYER_SEASON).withColumn("is_valued", F.lit(True))
+    valued = valued_seasons(sources).withColumn("is_valued", F.lit(True))
     pairs = dedup_keep_first(rows, PLAYER_SEASON, ["row_order"]).join(valued, list(PLAYER_SEASON), "left")
     return (
         attach_entity_id(pairs, named_players(sources["players"]), "player", "player_id")
@@ -109,9 +109,10 @@ def player_season_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def approx_source_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Estimate how many player names each source has and how many they share, shuffling only sketches."""
+    """Estimate how many player names each source has and how many they share, from sketches of the names."""
     sources = Sources.at(spark, source_dir)
-    market = with_player(dated(sources["player_valuations"]), sources["players"])
+    years = distinct_values(dated(sources["player_valuations"]), ["player_id", "season"])
+    market = with_player(years, sources["players"])
     # Names are hashed first, because the sketch would ignore an empty one.
     sketches = (
         stack({"market": market, **sources.statistics()}, PLAYER_SEASON)

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,11 +16,10 @@ from touchline.operators.family import Family, stack, transform_together
 from touchline.operators.joins import lookup_join, semi_join_keys
 from touchline.operators.profiling import key_null_score, row_null_count
 from touchline.operators.ranking import dedup_keep_first, top_complete_keys
-from touchline.operators.sets import distinct_values
 from touchline.plans.linking.clubs import season_squads
 from touchline.plans.load.cleaning import CLEANED_PREFIX, DETAILS, REQUIRED, Cleaner
 from touchline.plans.load.valuations import conform, resolved_clubs
-from touchline.plans.market import counting_valuations
+from touchline.plans.market import named_players, valued_seasons
 from touchline.plans.mart.build import source_mart
 from touchline.runtime import Measured, concurrently, lookup_table, measure, output_folder
 from touchline.sources.catalog import Sources
@@ -32,9 +32,9 @@ SELECTED_VALUATIONS = "selected_valuations"
 
 
 def completeness_scores(cleaned_rows: DataFrame, valued: DataFrame) -> DataFrame:
-    """Score the player-seasons in `valued` by the `null_count` of their rows that have a country and a continent."""
+    """Score the distinct pairs in `valued` by the `null_count` of their rows that have a country and a continent."""
     scores = key_null_score(drop_null_rows(cleaned_rows, ["country", "continent"]), PLAYER_SEASON)
-    return scores.join(distinct_values(valued, PLAYER_SEASON), list(PLAYER_SEASON))
+    return scores.join(valued, list(PLAYER_SEASON))
 
 
 def most_complete(scores: DataFrame, size: int) -> DataFrame:
@@ -83,7 +83,7 @@ class Cohort(NamedTuple):
             sources.spark,
             lambda: sources.statistics(full_width=True),
             lambda: Cleaner.learn(sources),
-            lambda: counting_valuations(sources),
+            lambda: valued_seasons(sources),
         )
         scores = measure(completeness_scores(cleaned_null_counts(statistics, cleaner), valued))
         return cls(sources, statistics, cleaner, scores, measure(most_complete(scores.table, size)))
@@ -100,8 +100,10 @@ class Cohort(NamedTuple):
         """One conformed valuation per pair. `clubs` is from `resolved_clubs`."""
         pairs = self.pairs.for_join()
         squads = dedup_keep_first(season_squads(within(self.statistics, pairs)), PLAYER_SEASON, ["first_seen"])
-        conformed = conform(self.sources["player_valuations"], self.sources, clubs, lookup_table(squads))
-        return first_conformed(conformed, pairs)
+        ids = semi_join_keys(named_players(self.sources["players"]), pairs, ["player"]).select("player_id")
+        squads, ids = concurrently(self.sources.spark, partial(lookup_table, squads), partial(lookup_table, ids))
+        theirs = semi_join_keys(self.sources["player_valuations"], ids, ["player_id"])
+        return first_conformed(conform(theirs, self.sources, clubs, squads), pairs)
 
 
 def select_tables(sources: Sources, size: int = COHORT_SIZE) -> tuple[Cohort, dict[str, DataFrame]]:

@@ -1,5 +1,7 @@
 """Publishing the cohort for the warehouse: player ids attached, working columns gone, names conformed."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.football import COHORT_SIZE, PLAYER_SEASON
@@ -15,6 +17,7 @@ from touchline.sources.schemas import STATISTICS_TABLES
 from touchline.sources.stored import CsvTable, ParquetTable, table_rewrite
 
 SELECTED_PLAYERS = "selected_players"
+PUBLISHED_STATISTICS = tuple(SELECTED_PREFIX + name for name in STATISTICS_TABLES)
 
 # The valuations' own column names, and those of the statistics that replace them.
 CONFORMED_NAMES = {"player_name": "player", "year": "season", "club_in_year": "club_in_season"}
@@ -52,8 +55,8 @@ def published_tables(selected: Family, players: DataFrame, names: DataFrame) ->
 
 def publish_folder(spark: SparkSession, folder: str, players: DataFrame) -> None:
     """Replace the selected tables that lie in `folder` by their published form."""
-    names = [*find_tables(spark, folder, prefix=SELECTED_PREFIX), SELECTED_VALUATIONS]
-    selected = for_each(spark, names, lambda name: CsvTable(spark, folder, name).read())
+    tables = stored_tables(spark, folder, [*find_tables(spark, folder, prefix=SELECTED_PREFIX), SELECTED_VALUATIONS])
+    selected = for_each(spark, tables, lambda name: tables[name].read())
     everyone = lookup_table(union_entities(selected, ["player", "player_name"]))
     write_csv_tables(spark, folder, published_tables(selected, players, everyone))
 
@@ -64,16 +67,17 @@ def publish_sources(sources: Sources, folder: str, size: int = COHORT_SIZE) -> N
     write_csv_tables(sources.spark, folder, published_tables(selected, sources["players"], cohort.pairs.for_join()))
 
 
-def stored_statistics(spark: SparkSession, folder: str) -> dict[str, CsvTable]:
-    """The statistics tables published in `folder`, by the name of their source. Absent ones are reported."""
-    tables = {name: CsvTable(spark, folder, SELECTED_PREFIX + name) for name in STATISTICS_TABLES}
-    return table_family_scan(spark, tables, [name for name, table in tables.items() if table.exists()], tables.get)
+def stored_tables(spark: SparkSession, folder: str, names: Sequence[str]) -> dict[str, CsvTable]:
+    """Those of the named tables that are published in `folder`. Absent ones are reported."""
+    tables = {name: CsvTable(spark, folder, name) for name in names}
+    return table_family_scan(spark, names, [name for name in names if tables[name].exists()], tables.get)
 
 
-def read_published(spark: SparkSession, folder: str) -> tuple[dict[str, DataFrame], DataFrame]:
-    """The statistics tables and the valuations that are published in `folder`."""
-    tables = stored_statistics(spark, folder)
-    statistics = for_each(spark, tables, lambda name: tables[name].read())
+def read_published(spark: SparkSession, folder: str) -> tuple[Family, DataFrame]:
+    """The statistics tables, by the name of their source, and the valuations that are published in `folder`."""
+    tables = stored_tables(spark, folder, PUBLISHED_STATISTICS)
+    stored = for_each(spark, tables, lambda name: tables[name].read())
+    statistics = {name.removeprefix(SELECTED_PREFIX): df for name, df in stored.items()}
     return statistics, CsvTable(spark, folder, SELECTED_VALUATIONS).read()
 
 

@@ -9,6 +9,7 @@ from touchline.functions.text import full_name
 from touchline.operators.columns import filter_min_year, recode_allowlist
 from touchline.operators.joins import Dimension, enrich_dimensions
 from touchline.operators.ranking import dedup_keep_first
+from touchline.operators.sets import distinct_values
 from touchline.sources.catalog import Sources
 
 
@@ -54,7 +55,21 @@ def counting_valuations(sources: Sources, valuations: DataFrame | None = None) -
     return with_player(league_valuations(valuations, sources["competitions"]), sources["players"])
 
 
+def valued_seasons(sources: Sources, *more: str) -> DataFrame:
+    """The distinct `player`, `season` and `more` columns of the counting valuations.
+
+    Valuations are reduced by id before they are named, which shrinks the join and removes hot ids.
+    """
+    kept = league_valuations(sources["player_valuations"], sources["competitions"])
+    by_id = distinct_values(kept, ["player_id", "season", *more])
+    return distinct_values(with_player(by_id, sources["players"]), [*PLAYER_SEASON, *more])
+
+
 def first_valuations(sources: Sources, valuations: DataFrame | None = None) -> DataFrame:
     """Each valued player-season with the value that was delivered first, whatever its date, even if null."""
-    counting = counting_valuations(sources, valuations).select(*PLAYER_SEASON, "market_value_in_eur", "row_order")
-    return dedup_keep_first(counting, PLAYER_SEASON, ["row_order"]).drop("row_order")
+    valuations = sources["player_valuations"] if valuations is None else valuations
+    line = ["season", "market_value_in_eur", "row_order"]
+    kept = league_valuations(valuations, sources["competitions"]).selectExpr("player_id", *line)
+    by_id = dedup_keep_first(kept, ["player_id", "season"], ["row_order"])
+    named = with_player(by_id, sources["players"]).selectExpr("player", *line)
+    return dedup_keep_first(named, PLAYER_SEASON, ["row_order"]).drop("row_order")

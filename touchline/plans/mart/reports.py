@@ -48,12 +48,20 @@ def value_cube(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def with_next_season(mart: DataFrame) -> DataFrame:
+    """The valued rows, with the `change` in euros to the very next season and that season's `next_competition`."""
+    # The mart has one row per player and season, so a career is a handful of rows even for a common name.
+    following = Window.partitionBy("player").orderBy("season").rangeBetween(1, 1)
+    return drop_null_rows(mart, [EUROS]).select(
+        "*",
+        (F.max(EUROS).over(following) - F.col(EUROS)).alias("change"),
+        F.max("competition").over(following).alias("next_competition"),
+    )
+
+
 def age_value_curve(spark: SparkSession, source_dir: str) -> DataFrame:
     """Trace market value over a career: its level at each age, and its change into the very next season."""
-    # The mart has one row per player and season, so a career is a handful of rows even for a common name.
-    next_season = Window.partitionBy("player").orderBy("season").rangeBetween(1, 1)
-    valued = drop_null_rows(source_mart(Sources.at(spark, source_dir)), [EUROS])
-    careers = valued.withColumn("change", F.max(EUROS).over(next_season) - F.col(EUROS))
+    careers = with_next_season(source_mart(Sources.at(spark, source_dir)))
     return (
         drop_null_rows(filter_values(careers, "role", ROLE_METRICS), ["age"])
         .groupBy("role", F.floor("age").alias("age_years"))
@@ -67,6 +75,25 @@ def age_value_curve(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def league_move_effects(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Check league premiums on the same players: how value changes from one season's league to the next one's.
+
+    `excess_change_m` sets the movers against those who stayed in the league that they left.
+    """
+    careers = with_next_season(source_mart(Sources.at(spark, source_dir)))
+    routes = (
+        drop_null_rows(careers, ["competition", "next_competition"])
+        .groupBy(F.col("competition").alias("from_league"), F.col("next_competition").alias("to_league"))
+        .agg(
+            F.count("*").alias("n"),
+            F.expr("count_if(change > 0) AS risers"),
+            in_millions(F.avg("change")).alias("mean_change_m"),
+        )
+    )
+    stayers = F.expr("max(IF(from_league = to_league, mean_change_m, NULL))").over(Window.partitionBy("from_league"))
+    return routes.withColumn("excess_change_m", F.col("mean_change_m") - stayers)
+
+
 def approx_value_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimate the quartiles and upper tail of all valuations per competition and year, in one pass."""
     shares = {"q1_eur": 0.25, "median_eur": 0.5, "q3_eur": 0.75, "p99_eur": 0.99}

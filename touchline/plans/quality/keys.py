@@ -1,15 +1,17 @@
-"""Repeated, absent and conflicting keys in the raw statistics, which merging or cutting them would hide."""
+"""Repeated, absent and conflicting keys in the raw tables, which merging or cutting them would hide."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from touchline.football import PLAYER_SEASON, SPELL
+from touchline.functions.arithmetic import in_millions
 from touchline.functions.casts import is_float, present_sql
 from touchline.functions.text import text_array
 from touchline.operators.family import stack
 from touchline.operators.joins import join_groups
 from touchline.operators.ranking import dedup_keep_first
+from touchline.plans.market import counting_valuations
 from touchline.runtime import for_each, materialize
 from touchline.sources.catalog import Sources
 
@@ -97,6 +99,35 @@ def cross_table_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
     return votes.selectExpr(*SPELL, f"inline(array({tallies}))").where("majority_tables < tables_with_value")
 
 
+def valuation_choice_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Show, per season, what it costs to let a player-season's first delivered valuation stand for all of them.
+
+    It counts the pairs whose first valuation is not the earliest by date, has no value although
+    another has, or competes with a namesake's. The gaps are from the first value to the year's last.
+    """
+    euros = "market_value_in_eur"
+    pairs = (
+        counting_valuations(Sources.at(spark, source_dir))
+        .groupBy(*PLAYER_SEASON)
+        .agg(
+            F.expr("min(row_order) < max(row_order) AS several"),
+            F.expr("min_by(day, row_order) > min(day) AS not_earliest"),
+            F.expr("min(player_id) < max(player_id) AS namesakes"),
+            F.expr(f"min_by({euros}, row_order) AS chosen"),
+            F.expr(f"max_by({euros}, IF({euros} IS NULL, NULL, struct(day, row_order))) AS closing"),
+        )
+    )
+    return pairs.groupBy("season").agg(
+        F.count("*").alias("player_seasons"),
+        F.count_if("several").alias("with_several"),
+        F.count_if("not_earliest").alias("first_not_earliest"),
+        F.expr("count_if(chosen IS NULL AND closing IS NOT NULL) AS value_lost"),
+        F.count_if("namesakes").alias("with_namesakes"),
+        in_millions(F.expr("avg(closing - chosen)")).alias("mean_gap_m"),
+        in_millions(F.expr("avg(abs(closing - chosen))")).alias("mean_abs_gap_m"),
+    )
+
+
 def _content_hash(df: DataFrame) -> str:
     """SQL for 64 bits that stand for a row's other cells, so that comparing copies shuffles no wide rows.
 

@@ -49,7 +49,11 @@ def null_profile(spark: SparkSession, source_dir: str, top_n: int = 10) -> DataF
     def profile_valuations() -> DataFrame:
         return materialize(missing_counts({CONFORMED_TABLE: conformed_valuations(sources).drop("first_seen")}))
 
-    counts = union_all(concurrently(spark, profile_statistics, profile_valuations))
+    if all(name in sources for name in ("player_valuations", "clubs", "competitions", "player_possession")):
+        counts = union_all(concurrently(spark, profile_statistics, profile_valuations))
+    else:
+        log.warning("%s is skipped, because a table that it is made from is absent", CONFORMED_TABLE)
+        counts = profile_statistics()
     complete = counts.groupBy("table_name").agg(F.sum("missing").alias("missing")).where("missing = 0")
     for table in complete.take(len(tables) + 1):
         log.info("%s has no missing values", table.table_name)

@@ -5,10 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from touchline.football import COHORT_SIZE, PLAYER_SEASON
 from touchline.operators.sets import catalog_columns, compare_keysets
 from touchline.plans.load.cohort import SELECTED_VALUATIONS
-from touchline.plans.load.publishing import publish_sources, read_published, stored_statistics
+from touchline.plans.load.publishing import PUBLISHED_STATISTICS, publish_sources, read_published, stored_tables
 from touchline.runtime import for_each, output_folder
 from touchline.sources.catalog import Sources
-from touchline.sources.stored import CsvTable, TextTable
+from touchline.sources.stored import TextTable
 
 CATALOG_TABLE = "all_unique_columns"
 
@@ -21,7 +21,7 @@ def check_keysets(spark: SparkSession, folder: str, size: int = COHORT_SIZE) ->
 
 def write_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """List the columns of the tables published in `folder` from their headers, and store the names as text."""
-    tables = {**stored_statistics(spark, folder), SELECTED_VALUATIONS: CsvTable(spark, folder, SELECTED_VALUATIONS)}
+    tables = stored_tables(spark, folder, [*PUBLISHED_STATISTICS, SELECTED_VALUATIONS])
     catalog = catalog_columns(spark, for_each(spark, tables, lambda name: tables[name].header()))
     TextTable(spark, folder, CATALOG_TABLE).write(catalog.select("column_name"))
     return catalog

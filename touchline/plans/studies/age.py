@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from touchline.functions.arithmetic import in_millions
 from touchline.operators.columns import unpivot_values
 from touchline.operators.regression.bands import bootstrap_band, regression_band
+from touchline.operators.regression.diagnostics import model_summary
 from touchline.operators.regression.inference import INFERENCE, ols_coefficient_table
-from touchline.operators.regression.least_squares import ols_simple
+from touchline.operators.regression.least_squares import ols_residuals, ols_simple
 from touchline.plans.mart.views import age_pair_view
 from touchline.plans.studies.boxes import BOX, value_boxes
 from touchline.plans.studies.findings import Findings, model_list
@@ -60,6 +61,14 @@ def age_gap_regression_band(spark: SparkSession, source_dir: str) -> DataFrame:
     return regression_band(gap_lines(age_pair_view(spark, source_dir)), "age_gap", ["role"])
 
 
+def age_gap_model_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Judge each role's age-gap line as a whole: its fit statistics, and its residuals in order of young player."""
+    gaps = materialize(scale_and_gaps(age_pair_view(spark, source_dir)))
+    lines = materialize(gap_lines(gaps))
+    residuals = ols_residuals(gaps, lines, "value_gap", ["age_gap"], ["role"])
+    return model_summary(lines, residuals, ["young_player", "season"], ["role"])
+
+
 def age_gap_bootstrap_band(spark: SparkSession, source_dir: str) -> DataFrame:
     """Give each role's age-gap line a 95% bootstrap band, which assumes no normal errors."""
     gaps = materialize(scale_and_gaps(age_pair_view(spark, source_dir)).select("role", "age_gap", "value_gap"))

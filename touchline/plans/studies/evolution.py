@@ -3,16 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.football import ALL_PLAYERS, ROLE_METRICS
+from touchline.football import ALL_PLAYERS, PLAYER_SEASON, ROLE_METRICS
 from touchline.operators.columns import drop_null_rows
 from touchline.operators.joins import join_groups
+from touchline.operators.regression.diagnostics import model_summary
 from touchline.operators.regression.factors import ols_one_way
 from touchline.operators.regression.inference import INFERENCE, with_inference
 from touchline.plans.mart.build import source_mart
 from touchline.plans.mart.views import VALUE
 from touchline.plans.studies.boxes import BOX, value_boxes
 from touchline.plans.studies.findings import Findings, model_list
-from touchline.runtime import concurrently, materialize
+from touchline.runtime import concurrently, materialize, measure
 from touchline.sources.catalog import Sources
 
 
@@ -56,3 +57,13 @@ def value_evolution_study(spark: SparkSession, source_dir: str, output_dir: str
 def season_effects(spark: SparkSession, source_dir: str) -> DataFrame:
     """Test how far each season's mean value differs from the first season's, overall and per role."""
     return effect_table(season_fits(by_role_label(source_mart(Sources.at(spark, source_dir)))))
+
+
+def season_model_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Test whether seasons matter at all, overall and per role: each season model's fit and its residuals."""
+    mart = source_mart(Sources.at(spark, source_dir))
+    labelled = by_role_label(materialize(mart.select(*PLAYER_SEASON, "role", VALUE)))
+    fits = measure(season_fits(labelled))
+    fitted = join_groups(labelled, fits.for_join(), ["role_label", "season"])
+    residuals = fitted.withColumn("residual", F.expr(f"IF(sse = 0, 0, {VALUE} - mean)"))
+    return model_summary(fits.table.where("is_baseline"), residuals, PLAYER_SEASON, ["role_label"])

@@ -30,7 +30,7 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 def task_rows(spark: SparkSession) -> int:
     """The most rows that one task is given on purpose. Beyond it, operators split a group."""
-    return int(spark.conf.get(TASK_ROWS, "1000000"))
+    return int(spark.conf.get(TASK_ROWS, "100000"))
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -57,6 +57,17 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def carry_over(df: DataFrame) -> DataFrame:
+    """Materialize the state of an iteration, as a table written to the shared folder.
+
+    A checkpoint inherits its plan's size estimate. Joins multiply that in every iteration, until
+    the arithmetic alone stalls the planner, whereas files have their true size.
+    """
+    path = output_folder(df.sparkSession, "iteration")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 class Measured(NamedTuple):
     """A materialized table with its row count and its size in bytes."""
 

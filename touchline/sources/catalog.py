@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from touchline.runtime import for_each
+from touchline.runtime import Result, for_each
 from touchline.sources.folders import Folder
 from touchline.sources.schemas import SCHEMAS, STATISTICS_TABLES
 
@@ -21,8 +21,8 @@ def find_tables(spark: SparkSession, folder: str, prefix: str = "", suffix: str
 
 
 def table_family_scan(
-    spark: SparkSession, expected: Iterable[str], found: Iterable[str], read: Callable[[str], DataFrame]
-) -> dict[str, DataFrame]:
+    spark: SparkSession, expected: Iterable[str], found: Iterable[str], read: Callable[[str], Result]
+) -> dict[str, Result]:
     """Open the `expected` tables that were `found`. An absent one is reported; any other error is raised."""
     expected, found = list(expected), set(found)
     for name in expected:
@@ -45,9 +45,12 @@ class Sources:
         """The tables that lie in `folder` as NAME.parquet."""
         return cls(spark, find_tables(spark, folder, suffix=".parquet"))
 
+    def __contains__(self, name: str) -> bool:
+        return name in self._paths
+
     def __getitem__(self, name: str) -> DataFrame:
         """A table with its declared columns. Declaring them saves a job that reads file footers."""
-        if name not in self._paths:
+        if name not in self:
             raise FileNotFoundError(f"The source table {name} is absent")
         if name not in self._opened:
             self._opened[name] = self.spark.read.schema(self._schemas[name]).parquet(self._paths[name])

@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from touchline.functions.text import literal, quoted
 from touchline.runtime import lookup_table, materialize
+from touchline.sources.csv_types import infer_schema
 
 # The spellings of "no value" that spreadsheets, databases and pandas put in CSV files.
 MISSING_TOKENS = (
@@ -47,7 +48,7 @@ def csv_scan(
     null_values: Sequence[str] = MISSING_TOKENS,
     multiline: bool = True,
 ) -> DataFrame:
-    """Read CSV with the fields in `null_values` as null. Without a `schema` every column is text.
+    """Read CSV with the fields in `null_values` as null. Without a `schema`, one more scan infers it.
 
     Nulls are settled on the text first, because Spark knows a single null marker and would reject
     'N/A' in a number column.
@@ -56,7 +57,7 @@ def csv_scan(
     if schema is not None:
         reader = reader.schema(T.StructType([T.StructField(name, T.StringType()) for name in schema.names]))
     text = reader.csv(path)
-    return text.selectExpr(*typed_fields(schema or text.schema, null_values))
+    return text.selectExpr(*typed_fields(schema or infer_schema(text, null_values), null_values))
 
 
 def csv_scan_columns(

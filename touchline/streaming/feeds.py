@@ -1,6 +1,6 @@
 """Opening feeds, and running streaming queries into stored tables."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
 
@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from touchline.sources.schemas import SCHEMAS
 from touchline.sources.stored import KeyedTable, ParquetTable
 
+# These apply unless the session sets them itself.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -49,10 +50,13 @@ class Output(NamedTuple):
     """Where a job stores its tables, and how it runs.
 
     Without an `interval`, such as '1 minute', it works off what has arrived and then ends.
+    `state_partitions` is fixed for good at the first start, so size it for the state to come. By
+    default it is the session's number of shuffle partitions.
     """
 
     folder: str
     interval: str | None = None
+    state_partitions: int | None = None
 
     def append(self, rows: DataFrame, name: str) -> FeedJob:
         """Add each batch's rows to a Parquet table, exactly once."""
@@ -74,21 +78,28 @@ class Output(NamedTuple):
 
     def _start(self, stream: DataFrame, writer: DataStreamWriter, name: str) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        with _state_settings(stream.sparkSession):
+        spark = stream.sparkSession
+        settings = {key: value for key, value in STATE_SETTINGS.items() if spark.conf.get(key, None) is None}
+        if self.state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
+        with _settings_at_start(spark, settings):
             return writer.trigger(**trigger).option("checkpointLocation", f"{self.folder}/_progress/{name}").start()
 
 
 @contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
-    """Apply the settings that the session leaves open. A query copies them as it starts, and keeps them."""
-    unset = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, STATE_SETTINGS[key])
+def _settings_at_start(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings only while a query starts. The query copies them then, and keeps them."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def _read_or_empty(table: ParquetTable, stream: DataFrame) -> DataFrame:

@@ -32,6 +32,8 @@ def stated_frame(folder, name):
 
 
 def rows_of(df):
+    if isinstance(df, pd.DataFrame):
+        df = df.astype(object).where(df.notna(), None).to_numpy().tolist()
     return [tuple(row) for row in (df.collect() if isinstance(df, DataFrame) else df)]
 
 

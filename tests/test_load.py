@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import assert_same_rows, database, rows_of, stated_rows
+from tests.compare import assert_same_rows, rows_of, stated_rows
 from tests.tables import read_table, write_sources
 from touchline.cli import jobs, main
 from touchline.plans.load import warehouse
@@ -167,10 +167,9 @@ def test_deliveries_merge_in_any_order_and_resume_after_a_stop(spark, awkward_di
 
     untouched = table.season_paths()[2019]
     merge_delivery(table, "again", rows.where("season = 2020"))
-    latest = """
-        SELECT DISTINCT ON (player, season, squad, comp) row_order, goals
-        FROM player_standard_stats ORDER BY row_order DESC"""
-    assert_same_rows(table.read().select("row_order", "goals"), database(awkward_dir).execute(latest).fetchall())
+    delivered = read_table(awkward_dir, "player_standard_stats").to_pandas().sort_values("row_order")
+    latest = delivered.drop_duplicates(["player", "season", "squad", "comp"], keep="last")
+    assert_same_rows(table.read().select("row_order", "squad", "xg"), latest[["row_order", "squad", "xg"]])
     assert (table.read().columns, table.season_paths()[2019]) == (rows.columns, untouched)
 
 

@@ -17,6 +17,7 @@ from touchline.operators.nearest import nearest_join
 from touchline.operators.quantiles import box_summary, exact_quantiles, quantile_bins, value_counts
 from touchline.operators.summaries import group_mean_trend, pairwise_correlations, zscore
 from touchline.operators.wide_merge import merged_missing_counts, wide_outer_merge
+from touchline.runtime import measure
 
 
 @pytest.fixture
@@ -69,7 +70,7 @@ def test_overlap_counts_joined_rows(frame):
     assert rows_of(overlap) == [(1, 6)]
 
 
-def test_filling_never_changes_a_present_value_and_is_accounted_for(frame):
+def test_filling_never_changes_a_present_value_and_is_accounted_for(frame, at_any_size):
     df = frame(
         "name string, season int, born double, age double",
         ("Lee", 2020, None, nan),
@@ -78,7 +79,7 @@ def test_filling_never_changes_a_present_value_and_is_accounted_for(frame):
     )
     lookup = frame("name string, exact int, guess int", ("Lee", None, 1995))
     marked = imputation.mark_missing(df, ["born", "age"])
-    borrowed = imputation.impute_from_reference(marked, lookup, ["name"], {"born": ["exact", "guess"]})
+    borrowed = imputation.impute_from_reference(marked, measure(lookup), ["name"], {"born": ["exact", "guess"]})
     filled = imputation.impute_age(borrowed)
     assert_same_rows(filled.select("born", "age"), [(1995.0, 25.0), (1990.0, 24.0), (None, None)])
     audit = filled.agg(*imputation.fill_audit(["born", "age"], ["born"])).first()
@@ -90,7 +91,7 @@ def test_the_last_row_teaches_the_map_even_against_a_majority(frame):
     df = frame("country string, continent string, file int, line int", *rows)
     learned = imputation.last_wins_map(df, "country", "continent", ["file", "line"])
     assert rows_of(learned) == [("X", "Europe", 3, 1, 2)]
-    filled = imputation.impute_from_learned_map(df, learned, "country", "continent")
+    filled = imputation.impute_from_learned_map(df, measure(learned), "country", "continent")
     assert_same_rows(filled.select("continent"), [("Asia",), ("Asia",), ("Europe",), ("Europe",), (None,)])
 
 
@@ -133,10 +134,8 @@ def test_profiles(frame):
 
 def test_unions_of_a_family(frame):
     tables = {"one": frame("k string, line int", ("a", 9), (None, 3)), "two": frame("k string, line int", ("a", 1))}
-    assert_same_rows(union_distinct_lookup(tables, ["k"], "line").select("k", "table_count", "first_seen.*"), [
-        ("a", 2, 0, 9),
-        (None, 1, 0, 3),
-    ])
+    lookup = union_distinct_lookup(tables, ["k"], "line")
+    assert_same_rows(lookup.select("k", "table_count", "first_seen.*"), [("a", 2, 0, 9), (None, 1, 0, 3)])
     assert_same_rows(union_entities({**tables, "three": frame("other string", "b")}, ["k", "other"]), [("a",), ("b",)])
 
 

@@ -1,9 +1,14 @@
 """The shape of the plans: what is pushed down, what is broadcast, and what happens to a hot key."""
 
+import subprocess
+import sys
+
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from tests.compare import final_plan
+from touchline.functions.similarity import weighted_ratio
 from touchline.operators.joins import attach_entity_id, lookup_join
 from touchline.operators.matching.blocks import signature_join
 from touchline.operators.ranking import dedup_keep_first, residual_extremes
@@ -40,7 +45,7 @@ def test_a_study_that_needs_no_figures_does_not_read_their_tables(spark, small_d
 
 
 def test_a_lookup_is_broadcast_only_if_it_measures_small(hot, configured):
-    few_but_long = hot.limit(3).selectExpr("name", "repeat(text, 100) AS note")
+    few_but_long = hot.limit(3).selectExpr("name", "repeat('x', 5000) AS note")
     for limit, broadcast in (("20000", True), ("10000", False)):
         with configured({BROADCAST_BYTES: limit}):
             plan = final_plan(lookup_join(hot, lookup_table(few_but_long), ["name"]))
@@ -66,6 +71,13 @@ def test_a_hot_name_is_split_even_when_the_lookup_was_just_aggregated(spark, hot
         assert "skew=true" in final_plan(attach_entity_id(hot, people, "name", "id"))
 
 
+def test_python_kernels_run_where_the_package_is_not_installed(tmp_path):
+    script = "import pickle, sys; print(pickle.load(sys.stdin.buffer)('Northbrigde', 'Northbridge'))"
+    payload = cloudpickle.dumps(weighted_ratio)
+    worker = subprocess.run([sys.executable, "-I", "-c", script], input=payload, cwd=tmp_path, capture_output=True)
+    assert float(worker.stdout) == 2000 / 22
+
+
 def test_a_crowded_signature_or_merge_key_is_spread_over_tasks(spark, hot, as_if_large, configured):
     with configured({TASK_ROWS: "400", "spark.sql.shuffle.partitions": "16"}):
         block = spark.range(1000).selectExpr("0 AS signature", "id")

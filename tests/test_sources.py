@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from tests.compare import assert_same_rows, rows_of
 from tests.tables import write_sources
 from touchline.plans.ingest.database import read_value_evolution
-from touchline.plans.ingest.files import first_lines, infer_folder_types, read_players, scan_family
+from touchline.plans.ingest.files import first_lines, import_csv_sources, infer_folder_types, read_players, scan_family
 from touchline.runtime import materialize, output_folder, shared_folder
 from touchline.sources.catalog import Sources
 from touchline.sources.csv_files import MISSING_TOKENS, csv_scan, csv_scan_numbered, csv_sink
@@ -93,6 +93,18 @@ def test_records_are_numbered_across_the_splits_of_a_file(spark, tmp_path, confi
         assert_same_rows(lines, [(n, n) for n in range(1, 2001)])
 
 
+def test_csv_exports_become_sources_with_their_extra_columns_and_an_order(spark, tmp_path):
+    records = [["Lee", 2020, "1.5", 1995, "3.0"], ["Kim", 2021, "N/A", "", ""]]
+    write_csv(tmp_path / "csv" / "player_misc.csv", ["player", "season", "own.goals", "born", "fouls"], *records)
+    write_csv(tmp_path / "csv" / "clubs.csv", ["name", "club_id"], ["Vale", 7])
+    report = import_csv_sources(spark, f"{tmp_path}/csv", f"{tmp_path}/raw").drop("path")
+    assert_same_rows(report, [("clubs", 1, 0), ("player_misc", 2, 1)])
+    sources = Sources.at(spark, f"{tmp_path}/raw")
+    assert rows_of(sources["clubs"]) == [(7, "Vale")]
+    expected = [(1, "Lee", 2020, 1.5, "1995", 3), (2, "Kim", 2021, None, None, None)]
+    assert_same_rows(sources.statistics(full_width=True)["player_misc"], expected)
+
+
 def test_a_family_scan_reports_absent_tables_but_fails_on_broken_ones(spark, tmp_path, reports):
     write_csv(tmp_path / "player_a.csv", ["squad", "x", "season", "player"], ["", 1, 2019, "Lee"], ["", 2, 2019, "Lee"])
     write_csv(tmp_path / "player_extra" / "part.csv", ["player", "season", "squad"])

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tests.compare import assert_same_rows, stated_frame, stated_rows
+from tests.compare import assert_same_rows, stated_frame
 from tests.tables import read_table
 from touchline.sources.catalog import Sources
 from touchline.sources.schemas import SCHEMAS, STATISTICS_TABLES
@@ -16,6 +16,7 @@ from touchline.streaming import statistics, valuations
 from touchline.streaming.feeds import STATE_SETTINGS, Output, read_feed
 
 VALUATIONS, STANDARD = "player_valuations", "player_standard_stats"
+EUROS = "market_value_in_eur"
 
 
 class Feeds:
@@ -40,8 +41,10 @@ class Feeds:
         """Start the job anew for each half, and return what it has stored in the end."""
         return [start(*[self.deliver(name, half) for name in names]).finish() for half in (0, 1)][-1]
 
-    def stated(self, name, select):
-        return stated_rows(self.source_dir, name, select)
+    def stated(self, name):
+        """The distinct rows of a batch statement, with integer columns that can hold nulls."""
+        rows = stated_frame(self.source_dir, name).drop_duplicates()
+        return rows.astype({column: "Int64" for column in ("season", EUROS) if column in rows})
 
 
 @pytest.fixture
@@ -51,8 +54,7 @@ def feeds(spark, awkward_dir, tmp_path):
 
 def test_each_line_is_conformed_once(feeds):
     result = feeds.run(lambda feed: valuations.start_conforming(feed, feeds.sources, feeds.output), VALUATIONS)
-    select = "SELECT * EXCLUDE squad_no FROM (SELECT DISTINCT * FROM result)"
-    assert_same_rows(result, feeds.stated("valuations_by_squad", select))
+    assert_same_rows(result, feeds.stated("valuations_by_squad").drop(columns="squad_no"))
 
 
 def test_first_and_latest_values_survive_a_crash_between_writing_and_committing(feeds, monkeypatch):
@@ -67,21 +69,19 @@ def test_first_and_latest_values_survive_a_crash_between_writing_and_committing(
     with pytest.raises(Exception, match="InterruptedError"):
         valuations.start_first_valuations(feeds.deliver(VALUATIONS, 0), feeds.output).finish()
     result = valuations.start_first_valuations(feeds.deliver(VALUATIONS, 1), feeds.output).finish()
-    select = """
-        SELECT player_id, season, min(row_order), first(market_value_in_eur ORDER BY row_order),
-            max(day), last(market_value_in_eur ORDER BY day, row_order)
-        FROM result WHERE season >= 2018 GROUP BY ALL"""
-    assert_same_rows(result, feeds.stated("dated_valuations", select))
+    lines, keys = feeds.stated("dated_valuations").dropna(subset="day"), ["player_id", "season"]
+    first = lines[lines.season >= 2018].sort_values("row_order").drop_duplicates(keys)
+    latest = lines.sort_values(["day", "row_order"]).drop_duplicates(keys, keep="last")
+    assert_same_rows(result, first[[*keys, "row_order", EUROS]].merge(latest[[*keys, "day", EUROS]], on=keys))
 
 
 def test_late_lines_count_in_their_own_month(feeds):
     competitions = feeds.sources["competitions"]
     result = feeds.run(lambda feed: valuations.start_value_trend(feed, competitions, feeds.output), VALUATIONS)
-    select = """
-        SELECT competition_name, date_trunc('month', day)::DATE, count(*), count(euros), sum(euros), max(euros),
-            avg(euros) / 1e6
-        FROM (SELECT DISTINCT *, market_value_in_eur AS euros FROM result) GROUP BY ALL"""
-    assert_same_rows(result, feeds.stated("league_valuations", select))
+    lines = feeds.stated("league_valuations")
+    months = lines.groupby(["competition_name", lines.day.map(lambda day: day.replace(day=1))])[EUROS]
+    expected = months.agg(["size", "count", "sum", "max"])
+    assert_same_rows(result, expected.assign(sum=months.sum(min_count=1), mean=months.mean() / 1e6).reset_index())
     assert "RocksDB" in (feeds.folder / "output/_progress/value_trend/offsets/0").read_text()
     assert not any(feeds.spark.conf.get(key, None) for key in STATE_SETTINGS)
 
@@ -105,31 +105,31 @@ def test_the_null_profile_counts_every_row_of_every_feed(feeds):
     def start(*streams):
         return statistics.start_null_profile(dict(zip(STATISTICS_TABLES, streams)), feeds.output)
 
-    select = """
-        SELECT table_name, s.value::INT, c.column_name, count(*) AS n, n - count(c.value) AS gaps, 100 * gaps / n
-        FROM result c JOIN result s USING (table_name, row_id)
-        WHERE s.column_name = 'season' AND c.column_name NOT IN ('row_order', 'player', 'season') GROUP BY 1, 2, 3"""
-    assert_same_rows(feeds.run(start, *STATISTICS_TABLES), feeds.stated("statistics_cells", select))
+    expected = []
+    for name in STATISTICS_TABLES:
+        for season, rows in read_table(feeds.source_dir, name).to_pandas().groupby("season"):
+            gaps = rows.drop(columns=["row_order", "player", "season"]).isna().sum()
+            expected += [(name, season, column, len(rows), n, 100 * n / len(rows)) for column, n in gaps.items()]
+    assert_same_rows(feeds.run(start, *STATISTICS_TABLES), expected)
 
 
 def test_rows_without_a_birth_year_are_quarantined(feeds):
     result = feeds.run(lambda feed: statistics.start_imputing(feed, feeds.sources["players"], feeds.output), STANDARD)
     assert result.columns == [*SCHEMAS[STANDARD].names, "status"]
-    select = f"""
-        SELECT row_order, nation, country, born, age, if(born IS NULL, 'quarantined', 'cleaned')
-        FROM result WHERE table_name = '{STANDARD}'"""
-    shown = result.select("row_order", "nation", "country", "born", "age", "status")
-    assert_same_rows(shown, feeds.stated("filled_statistics", select))
+    rows = feeds.stated("filled_statistics").query("table_name == @STANDARD")
+    expected = rows.assign(status=np.where(rows.born.isna(), "quarantined", "cleaned"))
+    shown = ["row_order", "nation", "country", "born", "age", "status"]
+    assert_same_rows(result.select(shown), expected[shown])
 
 
 def test_two_feeds_meet_whichever_comes_first(feeds):
     def start(played, valued):
         return statistics.start_linking(played, valued, feeds.sources["players"], feeds.output)
 
-    select = """
-        SELECT DISTINCT s.row_order, v.row_order, player, season, squad, day, market_value_in_eur
-        FROM result v JOIN player_standard_stats s USING (player, season)"""
-    assert_same_rows(feeds.run(start, STANDARD, VALUATIONS), feeds.stated("dated_valuations", select))
+    played = read_table(feeds.source_dir, STANDARD).to_pandas()
+    matches = played.merge(feeds.stated("dated_valuations"), on=["player", "season"])
+    shown = ["row_order_x", "row_order_y", "player", "season", "squad", "day", EUROS]
+    assert_same_rows(feeds.run(start, STANDARD, VALUATIONS), matches[shown])
 
 
 def test_a_feed_on_which_nothing_has_arrived_gives_an_empty_table(spark, tmp_path):

@@ -25,6 +25,7 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the job that the command line names, print its result and, given an output folder, store it."""
     known = jobs()
     listing = "\n".join(f"  {name}\n      {inspect.getdoc(job).splitlines()[0]}" for name, job in known.items())
     parser = argparse.ArgumentParser(

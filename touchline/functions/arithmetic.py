@@ -12,6 +12,7 @@ BUCKETS_PER_LOG_UNIT = 512
 
 
 def in_millions(euros: Column | str) -> Column:
+    """An amount of euros in millions."""
     return F.try_divide(euros, F.lit(float(MILLION)))
 
 

@@ -40,6 +40,7 @@ def finite(column: str) -> Column:
 
 
 def is_float(field: T.StructField) -> bool:
+    """Whether a column can hold NaN."""
     return isinstance(field.dataType, (T.DoubleType, T.FloatType))
 
 

@@ -40,6 +40,7 @@ def common_length(left: str, right: str) -> int:
 
 
 def ratio(left: str, right: str, part_weight: int = 100, word_weight: int = 100) -> float:
+    """The share of two texts that their longest common subsequence covers, scaled by two weights in percent."""
     return 2 * part_weight * word_weight * common_length(left, right) / (100 * max(len(left) + len(right), 1))
 
 

@@ -14,6 +14,7 @@ Family = Mapping[str, DataFrame]
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
+    """All rows of the parts, with columns matched by name."""
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -23,6 +24,8 @@ def stack(tables: Family, columns: Sequence[str] | Callable[[DataFrame], Sequenc
     One aggregation over the stack takes one shuffle, however many tables there are. The columns are
     SQL expressions, or a function that gives them for a table.
     """
+    if not tables:
+        raise ValueError("There is no table to stack")
     return union_all(
         df.selectExpr(
             f"{literal(name)} AS table_name", f"{number} AS table_no", *(columns(df) if callable(columns) else columns)
@@ -59,6 +62,7 @@ def transform_together(tables: Family, shared: Sequence[str], step: Callable[[Da
 
 
 def table_names(spark: SparkSession, names: Iterable[str]) -> DataFrame:
+    """One row per `table_name`, to start a report in which no table may be missing."""
     return spark.range(0, 1, 1, 1).select(F.explode(text_array(names)).alias("table_name"))
 
 

@@ -9,6 +9,7 @@ from touchline.functions.casts import present_sql
 from touchline.functions.text import quoted
 from touchline.operators.columns import drop_null_rows
 from touchline.operators.joins import lookup_join
+from touchline.runtime import Measured
 
 Rules = Mapping[str, Sequence[str]]
 
@@ -29,15 +30,27 @@ def impute_age(df: DataFrame, age: str = "age", season: str = "season", born: st
     return df.withColumn(age, F.expr(f"coalesce({present_sql(df.schema[age])}, {quoted(season)} - {quoted(born)})"))
 
 
-def impute_from_reference(df: DataFrame, lookup: DataFrame, on: Sequence[str], rules: Rules) -> DataFrame:
-    """Fill columns by `rules` from the matching row of `lookup`, which must have one row per key."""
-    borrowed = [name for name in lookup.columns if name not in on]
-    return coalesce_fill(lookup_join(df, lookup, on), rules).drop(*borrowed)
+def impute_from_reference(df: DataFrame, lookup: Measured, on: Sequence[str], rules: Rules) -> DataFrame:
+    """Fill columns by `rules` from the matching row of `lookup`, which must have one row per key.
+
+    Few rows miss anything. So where the lookup is too large to broadcast, only those are shuffled,
+    and the others pass by on a second scan.
+    """
+    borrowed = [name for name in lookup.table.columns if name not in on]
+
+    def filled(rows: DataFrame) -> DataFrame:
+        return coalesce_fill(lookup_join(rows, lookup.for_join(), on), rules).drop(*borrowed)
+
+    if lookup.fits_broadcast():
+        return filled(df)
+    wanting = df.where(" OR ".join(f"{present_sql(df.schema[target])} IS NULL" for target in rules))
+    return filled(wanting).unionByName(drop_null_rows(df, list(rules)))
 
 
-def impute_from_learned_map(df: DataFrame, mapping: DataFrame, key: str, target: str) -> DataFrame:
+def impute_from_learned_map(df: DataFrame, mapping: Measured, key: str, target: str) -> DataFrame:
     """Fill `target` from a table of `key` and `target`. Unknown keys leave it null."""
-    return impute_from_reference(df, mapping.select(key, F.col(target).alias("_mapped")), [key], {target: ["_mapped"]})
+    lookup = mapping._replace(table=mapping.table.select(key, target).toDF(key, "_mapped"))
+    return impute_from_reference(df, lookup, [key], {target: ["_mapped"]})
 
 
 def last_wins_map(df: DataFrame, key: str, value: str, order_by: Sequence[str]) -> DataFrame:

@@ -73,7 +73,7 @@ def entity_ids(entities: DataFrame, name: str, id_column: str) -> DataFrame:
 def attach_entity_id(df: DataFrame, entities: DataFrame, name: str, id_column: str) -> DataFrame:
     """Lead each row with the id that its name stands for. Namesakes are counted and never add rows."""
     linked = lookup_join(df, entity_ids(entities, name, id_column), [name])
-    return linked.select(id_column, *df.columns, F.coalesce("candidates", F.lit(0)).alias("candidates"))
+    return linked.selectExpr(*map(quoted, [id_column, *df.columns]), "coalesce(candidates, 0) AS candidates")
 
 
 def key_overlap_join(left: DataFrame, right: DataFrame, left_on: Sequence[str], right_on: Sequence[str]) -> DataFrame:

@@ -16,6 +16,9 @@ from touchline.runtime import measure
 RESAMPLE_SUMS = ("weight", "sum_x", "sum_y", "sum_xx", "sum_xy")
 DRAWS = ", ".join(["resample long", *[f"{name} double" for name in (*RESAMPLE_SUMS, "low", "high")], "_group string"])
 
+# This many random draws cost about as much as passing one row on.
+DRAWS_PER_ROW = 50
+
 # Bounds are rounded so that the order in which tasks finish cannot show in their last digits.
 BAND_DECIMALS = 9
 
@@ -45,7 +48,7 @@ def bootstrap_band(
     """
     group_id = F.to_json(F.struct(F.lit(seed), *by)).alias("_group")
     lines = measure(_bandable(ols_simple(df, y, x, by)).select("*", group_id))
-    cells = (
+    cells = measure(
         join_groups(drop_null_rows(df, [x, y]), lines.for_join(), by)
         .groupBy("_group", F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y"), "x_min")
         .count()
@@ -58,7 +61,8 @@ def bootstrap_band(
                 yield _resample_sums(rows, resamples).assign(_group=group)
 
     refits = (
-        cells.mapInPandas(draw, DRAWS)
+        cells.spread(resamples // DRAWS_PER_ROW)
+        .mapInPandas(draw, DRAWS)
         .groupBy("_group", "resample")
         .agg(*[F.sum(name).alias(name) for name in RESAMPLE_SUMS], F.expr("min(low) < max(high) AS varies"))
         .where("varies")

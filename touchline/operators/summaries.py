@@ -24,7 +24,7 @@ def zscore(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> Dat
         statistics += [F.expr(f"avg({value}) AS _mean_{number}"), F.expr(f"{spread} AS _spread_{number}")]
         scores[f"{column}_z"] = F.expr(f"try_divide({value} - _mean_{number}, _spread_{number})")
     scales = lookup_table(df.groupBy(*by).agg(*statistics))
-    return join_groups(df, scales, by).withColumns(scores).select(*df.columns, *scores)
+    return join_groups(df, scales, by).withColumns(scores).selectExpr(*map(quoted, [*df.columns, *scores]))
 
 
 def group_mean_trend(df: DataFrame, period: str, value: str, by: Sequence[str] = ()) -> DataFrame:

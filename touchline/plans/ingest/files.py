@@ -4,13 +4,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from touchline.football import PLAYER_SEASON
+from touchline.operators.columns import project_columns
 from touchline.operators.family import for_every_table, stack, table_names
-from touchline.runtime import for_each
+from touchline.runtime import for_each, output_folder
 from touchline.sources.catalog import find_tables, table_family_scan
 from touchline.sources.csv_files import MISSING_TOKENS, csv_reader, csv_scan, csv_scan_columns, csv_scan_numbered
-from touchline.sources.csv_types import infer_column_types
+from touchline.sources.csv_types import infer_column_types, infer_schema
 from touchline.sources.schemas import SCHEMAS, STATISTICS_TABLES, columns_of
 
 PLAYER_COLUMNS = (
@@ -33,6 +35,33 @@ OFFERED_STATISTICS = (*STATISTICS_TABLES, "player_keeper", "player_keeper_adv",
 ONLY_EMPTY = ("",)
 
 
+def import_csv_sources(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Turn CSV exports of the raw tables into the Parquet folder that the other jobs read.
+
+    Columns may come in any order. Those that are not declared keep their place and get an inferred
+    type, and a table without `row_order` gets it from the position of its records. Returns what
+    was written where. A table that is already in `output_dir` is an error, not overwritten.
+    """
+    paths, folder = find_tables(spark, source_dir, suffix=".csv"), output_folder(spark, "sources", output_dir)
+
+    def convert(name: str) -> DataFrame:
+        declared, text = SCHEMAS[name], csv_reader(spark).csv(paths[name])
+        extra = [column for column in text.columns if column not in declared.names]
+        inferred = infer_schema(project_columns(text, extra), MISSING_TOKENS) if extra else {}
+        columns = T.StructType([(inferred if column in extra else declared)[column] for column in text.columns])
+        if "row_order" in declared.names and "row_order" not in text.columns:
+            rows = csv_scan_numbered(spark, paths[name], columns, number="row_order")
+        else:
+            rows = csv_scan(spark, paths[name], columns)
+        path = f"{folder}/{name}.parquet"
+        rows.write.parquet(path)
+        return spark.read.parquet(path).agg(
+            F.count("*").alias("row_count"), F.lit(len(extra)).alias("undeclared_columns"), F.lit(path).alias("path")
+        )
+
+    return stack(table_family_scan(spark, SCHEMAS, paths, convert), ["*"]).drop("table_no")
+
+
 def read_players(spark: SparkSession, source_dir: str) -> DataFrame:
     """Read the players from CSV with their declared schema, and with missing-value tokens as null."""
     return csv_scan(spark, source_dir, SCHEMAS["players"]).select(*PLAYER_COLUMNS)

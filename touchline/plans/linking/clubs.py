@@ -13,11 +13,12 @@ from touchline.operators.matching.resolution import cleaned_choices, resolve_nam
 from touchline.operators.ranking import with_rank
 from touchline.operators.sets import distinct_values, value_differences, value_overlap
 from touchline.plans.market import league_valuations, valued_seasons
-from touchline.runtime import materialize
+from touchline.runtime import Measured, materialize
 from touchline.sources.catalog import Sources
 
 
-def squad_choices(sources: Sources, terms: Sequence[str] = CLUB_FILLER_WORDS) -> DataFrame:
+def squad_choices(sources: Sources, terms: Sequence[str] = CLUB_FILLER_WORDS) -> Measured:
+    """The cleaned squad names that a club can resolve to."""
     return cleaned_choices(sources["player_possession"], "squad", "row_order", terms)
 
 

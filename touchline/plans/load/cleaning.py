@@ -20,9 +20,9 @@ from touchline.operators.imputation import (
 )
 from touchline.operators.ranking import dedup_keep_first, dedup_keep_last
 from touchline.plans.market import named_players
-from touchline.runtime import concurrently, for_each, lookup_table, materialize, output_folder
+from touchline.runtime import Measured, concurrently, for_each, materialize, measure, output_folder
 from touchline.sources.catalog import Sources
-from touchline.sources.stored import CsvTable, ParquetTable
+from touchline.sources.stored import CsvTable, StoredTable
 
 log = logging.getLogger(__name__)
 
@@ -38,7 +38,7 @@ PROFILE_RULES = {
 }
 
 
-def player_profiles(players: DataFrame) -> DataFrame:
+def player_profiles(players: DataFrame) -> Measured:
     """What each name lends to the statistics. Among namesakes the lowest id speaks, so rows never multiply."""
     profiles = named_players(players).select(
         "player",
@@ -47,10 +47,10 @@ def player_profiles(players: DataFrame) -> DataFrame:
         "country_of_birth",
         parse_date_year("date_of_birth").alias("year_of_birth"),
     )
-    return lookup_table(dedup_keep_first(profiles, ["player"], ["player_id"]).drop("player_id"))
+    return measure(dedup_keep_first(profiles, ["player"], ["player_id"]).drop("player_id"))
 
 
-def fill_from_profiles(rows: DataFrame, profiles: DataFrame) -> DataFrame:
+def fill_from_profiles(rows: DataFrame, profiles: Measured) -> DataFrame:
     """Fill nation, country, birth year and age, and make the birth year a number. `rows` may be a stream."""
     return impute_age(coerce_numeric(impute_from_reference(rows, profiles, ["player"], PROFILE_RULES), ["born"]))
 
@@ -58,8 +58,8 @@ def fill_from_profiles(rows: DataFrame, profiles: DataFrame) -> DataFrame:
 class Cleaner(NamedTuple):
     """The two lookups that cleaning needs, computed once for all eight tables."""
 
-    profiles: DataFrame
-    continents: DataFrame
+    profiles: Measured
+    continents: Measured
 
     @classmethod
     def learn(cls, sources: Sources) -> "Cleaner":
@@ -77,16 +77,17 @@ class Cleaner(NamedTuple):
         profiles, sightings = concurrently(sources.spark, lambda: player_profiles(sources["players"]), last_sightings)
         placed = impute_from_reference(sightings, profiles, ["player"], {"country": PROFILE_RULES["country"]})
         continents = dedup_keep_last(placed, ["country"], ["table_no", "row_order"])
-        return cls(profiles, lookup_table(continents.select("country", "continent")))
+        return cls(profiles, measure(continents.select("country", "continent")))
 
     def fill(self, rows: DataFrame) -> DataFrame:
+        """Fill all five personal details, keeping every row."""
         return impute_from_learned_map(fill_from_profiles(rows, self.profiles), self.continents, "country", "continent")
 
     def clean(self, rows: DataFrame) -> DataFrame:
         """Fill what can be filled, and drop the rows that still lack a birth year."""
         return drop_null_rows(self.fill(rows), REQUIRED)
 
-    def write(self, rows: DataFrame, table: ParquetTable, label: str = "") -> None:
+    def write(self, rows: DataFrame, table: StoredTable, label: str = "") -> None:
         """Write `rows` cleaned, and report from the same pass what was filled and dropped."""
         seen = Observation()
         filled = self.fill(mark_missing(rows, DETAILS)).observe(seen, *fill_audit(DETAILS, REQUIRED))

@@ -38,6 +38,7 @@ def completeness_scores(cleaned_rows: DataFrame, valued: DataFrame) -> DataFrame
 
 
 def most_complete(scores: DataFrame, size: int) -> DataFrame:
+    """The `size` player-seasons with the fewest missing cells, numbered by `cohort_rank`."""
     return top_complete_keys(scores, PLAYER_SEASON, size, "cohort_rank")
 
 
@@ -79,6 +80,7 @@ class Cohort(NamedTuple):
 
     @classmethod
     def select(cls, sources: Sources, size: int = COHORT_SIZE) -> "Cohort":
+        """Clean and score the statistics, and pick the `size` most complete valued player-seasons."""
         statistics, cleaner, valued = concurrently(
             sources.spark,
             lambda: sources.statistics(full_width=True),
@@ -117,6 +119,7 @@ def select_tables(sources: Sources, size: int = COHORT_SIZE) -> tuple[Cohort, di
 
 
 def write_csv_tables(spark: SparkSession, folder: str, tables: Family) -> None:
+    """Write the tables as CSV side by side, and report their rows."""
     for name, version in write_tables(spark, folder, tables, CsvTable).items():
         log.info("%s: %d rows written", name, version.rows)
 

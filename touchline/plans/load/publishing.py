@@ -14,7 +14,7 @@ from touchline.plans.market import named_players
 from touchline.runtime import for_each, lookup_table, output_folder
 from touchline.sources.catalog import Sources, find_tables, table_family_scan
 from touchline.sources.schemas import STATISTICS_TABLES
-from touchline.sources.stored import CsvTable, ParquetTable, table_rewrite
+from touchline.sources.stored import CsvTable, StoredTable, table_rewrite
 
 SELECTED_PLAYERS = "selected_players"
 PUBLISHED_STATISTICS = tuple(SELECTED_PREFIX + name for name in STATISTICS_TABLES)
@@ -36,6 +36,7 @@ def published_ids(players: DataFrame) -> DataFrame:
 
 
 def conform_names(table: DataFrame) -> DataFrame:
+    """Give a table the statistics' column names, with `player_id` first."""
     return key_column_first(rename_columns(table, CONFORMED_NAMES), "player_id")
 
 
@@ -81,7 +82,7 @@ def read_published(spark: SparkSession, folder: str) -> tuple[Family, DataFrame]
     return statistics, CsvTable(spark, folder, SELECTED_VALUATIONS).read()
 
 
-def conform_stored_valuations(table: ParquetTable) -> DataFrame:
+def conform_stored_valuations(table: StoredTable) -> DataFrame:
     """Conform the column names and order of a stored valuations table where it lies, with empty text as null.
 
     A table that is already conformed stays as it is, and a stop leaves the old or the new table whole.

@@ -12,7 +12,7 @@ from touchline.plans.linking.clubs import club_crosswalk, season_squads
 from touchline.plans.market import club_dimension, competition_dimension, league_valuations, player_dimension
 from touchline.runtime import concurrently, lookup_table, output_folder
 from touchline.sources.catalog import Sources
-from touchline.sources.stored import CsvTable, ParquetTable
+from touchline.sources.stored import CsvTable, ParquetTable, StoredTable
 
 log = logging.getLogger(__name__)
 
@@ -37,6 +37,7 @@ def named_valuations(sources: Sources) -> DataFrame:
 
 
 def resolved_clubs(sources: Sources) -> DataFrame:
+    """Each club's `resolved_name`, ready to be joined."""
     return lookup_table(club_crosswalk(sources).select("club_id", "resolved_name"))
 
 
@@ -62,10 +63,11 @@ def conform(valuations: DataFrame, sources: Sources, clubs: DataFrame, squads: D
 
 
 def conformed_valuations(sources: Sources) -> DataFrame:
+    """All valuations of the sources, conformed."""
     return conform(sources["player_valuations"], sources, resolved_clubs(sources), season_squads(sources.statistics()))
 
 
-def store_conformed(conformed: DataFrame, table: ParquetTable, label: str = "") -> DataFrame:
+def store_conformed(conformed: DataFrame, table: StoredTable, label: str = "") -> DataFrame:
     """Write conformed valuations, and report from the same pass how many have a club for their year."""
     seen = Observation()
     counted = conformed.observe(seen, F.count("club_in_year").alias("placed"), F.count("*").alias("rows"))

@@ -24,10 +24,12 @@ def player_dimension(players: DataFrame, label: str = "player") -> Dimension:
 
 
 def club_dimension(clubs: DataFrame, name: str = "name") -> Dimension:
+    """A valuation's club, by its official `name` or by another column of `clubs`."""
     return Dimension(clubs, "club_id", "current_club_id", F.col(name).alias("club_name"))
 
 
 def competition_dimension(competitions: DataFrame) -> Dimension:
+    """A valuation's competition."""
     label = F.col("name").alias("competition_name")
     return Dimension(competitions, "competition_id", "player_club_domestic_competition_id", label)
 

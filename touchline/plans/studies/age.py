@@ -28,11 +28,13 @@ def gap_lines(pairs: DataFrame) -> DataFrame:
 
 
 def young_and_old_values(pairs: DataFrame) -> DataFrame:
+    """Each role's distribution of value among the young players and among their partners."""
     values = unpivot_values(pairs, ["role"], {"young_mv": "Young", "older_mv": "Old"}, "player_type", "euros")
     return value_boxes(values, "euros", ["role", "player_type"]).select("role", "player_type", "n", *BOX)
 
 
 def age_value_analysis(pairs: DataFrame) -> Findings:
+    """Regress the value gap of the pairs on their age gap, and compare the values of the two sides."""
     pairs = materialize(pairs)
     lines, boxes = concurrently(
         pairs.sparkSession, lambda: materialize(gap_lines(pairs)), lambda: young_and_old_values(pairs)

@@ -25,15 +25,18 @@ def by_role_label(mart: DataFrame) -> DataFrame:
 
 
 def season_fits(labelled: DataFrame) -> DataFrame:
+    """Fit value on the season alone, with each label's earliest season as its baseline."""
     fits = ols_one_way(labelled, VALUE, "season", ["role_label"])
     return fits.withColumn("is_baseline", F.expr("level = baseline")).withColumnRenamed("level", "season")
 
 
 def effect_table(fits: DataFrame) -> DataFrame:
+    """The season effects with their tests."""
     return with_inference(fits).select("role_label", "season", "is_baseline", "n", *INFERENCE)
 
 
 def value_evolution(mart: DataFrame) -> Findings:
+    """Describe each season's values, and measure each season against the first."""
     cell = ["role_label", "season"]
     labelled = by_role_label(materialize(mart.select("role", "season", "market_value_in_eur", VALUE)))
     fits, boxes = concurrently(

@@ -32,6 +32,7 @@ def rank_metrics(metrics: DataFrame) -> DataFrame:
 
 
 def importance_analysis(metrics: DataFrame) -> Findings:
+    """The ranking of metrics as one of the suite's studies."""
     ranked = materialize(rank_metrics(metrics))
     return Findings("metric_importance", {"metric_importance": ranked}, model_list(ranked, model=F.col("metric")))
 

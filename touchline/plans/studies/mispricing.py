@@ -27,12 +27,14 @@ def predict_values(metrics: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def prediction_ranges(predictions: DataFrame) -> DataFrame:
+    """Each role's lowest and highest prediction."""
     return predictions.groupBy("role").agg(
         F.min("predicted").alias("predicted_min"), F.max("predicted").alias("predicted_max")
     )
 
 
 def mispriced_entities(metrics: DataFrame, top_n: int = 10) -> Findings:
+    """Predict every complete row's value, and list each role's `top_n` misses in either direction."""
     predictions, models = predict_values(metrics)
     ranges = lookup_table(prediction_ranges(predictions))
     for role, lowest, highest in ranges.take(len(ROLE_METRICS)):

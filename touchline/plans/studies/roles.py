@@ -17,6 +17,7 @@ log = logging.getLogger(__name__)
 
 
 def comparison_rows(metrics: DataFrame) -> DataFrame:
+    """The rows that have a value and all the metrics on which their role is compared."""
     return complete_rows(metrics, *PLAYER_SEASON, by_role=COMPARISON_METRICS)
 
 
@@ -26,20 +27,24 @@ def role_models(rows: DataFrame) -> DataFrame:
 
 
 def coefficient_table(models: DataFrame) -> DataFrame:
+    """The tested coefficients of the fitted `role_models`."""
     terms = ols_coefficient_table(models.where("fitted"), slot_names(COMPARISON_METRICS))
     return terms.select("role", "term", "df_resid", *INFERENCE)
 
 
 def fit_table(models: DataFrame) -> DataFrame:
+    """The fit statistics of the fitted `role_models`."""
     return ols_fit_statistics(models.where("fitted"), ["role"])
 
 
 def diagnostics_table(rows: DataFrame, models: DataFrame) -> DataFrame:
+    """The residual checks of the fitted `role_models`, with the rows in order of player and season."""
     residuals = ols_residuals(rows, models.where("fitted"), VALUE, SLOTS, ["role"])
     return ols_residual_diagnostics(residuals, "residual", PLAYER_SEASON, ["role"])
 
 
 def compare_roles(metrics: DataFrame) -> Findings:
+    """Fit one model per role, reporting the roles that have too few rows for it."""
     rows = materialize(comparison_rows(metrics))
     models = materialize(role_models(rows))
     row_counts = dict(models.select("role", "n").take(len(COMPARISON_METRICS)))

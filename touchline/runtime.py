@@ -75,14 +75,20 @@ class Measured(NamedTuple):
     rows: int
     size: int
 
+    def fits_broadcast(self) -> bool:
+        """Whether the table is small enough to send to every executor."""
+        return self.size <= broadcast_limit(self.table.sparkSession)
+
     def join_strategy(self) -> str:
         """The join hint for this table or a summary of it: broadcast if it is small, else shuffle."""
-        return "broadcast" if self.size <= broadcast_limit(self.table.sparkSession) else "merge"
+        return "broadcast" if self.fits_broadcast() else "merge"
 
     def for_join(self) -> DataFrame:
+        """The table with its join hint."""
         return self.table.hint(self.join_strategy())
 
     def fits_one_task(self) -> bool:
+        """Whether even all of the rows would be no burden on a single task."""
         return self.rows <= task_rows(self.table.sparkSession)
 
     def spread(self, fan_out: int) -> DataFrame:

@@ -84,14 +84,15 @@ def csv_scan_numbered(
     A task numbers its own records as it reads them. Only one row per piece of a file is sorted to
     find where the piece starts, so the records themselves are not.
     """
+    text, fields = csv_reader(spark, multiline).csv(path), typed_fields(columns, null_values)
+    piece = "struct(_metadata.file_path, _metadata.file_block_start) AS _piece"
+    records = materialize(text.selectExpr(*fields, piece, "monotonically_increasing_id() AS _id"))
     # The path comes percent-encoded, which would disturb the order of names.
-    piece = "struct(url_decode(replace(_metadata.file_path, '+', '%2B')) AS file, _metadata.file_block_start AS start)"
-    text = csv_reader(spark, multiline).csv(path)
-    fields = typed_fields(columns, null_values)
-    records = materialize(text.selectExpr(*fields, f"{piece} AS _piece", "monotonically_increasing_id() AS _id"))
+    in_order = Window.orderBy(F.expr("url_decode(replace(_piece.file_path, '+', '%2B'))"), "_piece.file_block_start")
     pieces = records.groupBy("_piece").agg(F.count("*").alias("size"), F.max("_id").alias("last"))
-    shifts = pieces.select("_piece", (F.sum("size").over(Window.orderBy("_piece")) - F.col("last")).alias("_shift"))
-    return records.join(lookup_table(shifts), "_piece").select(F.expr("_id + _shift").alias(number), *columns.names)
+    shifts = pieces.select("_piece", (F.sum("size").over(in_order) - F.col("last")).alias("_shift"))
+    numbered = records.join(lookup_table(shifts), "_piece")
+    return numbered.selectExpr(f"_id + _shift AS {quoted(number)}", *map(quoted, columns.names))
 
 
 def typed_fields(schema: T.StructType, null_values: Sequence[str] = ()) -> list[str]:

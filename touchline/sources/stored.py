@@ -6,6 +6,7 @@ version that it is about to replace, and nothing is ever deleted. A table has on
 """
 
 import json
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
@@ -32,8 +33,8 @@ class Version(NamedTuple):
     schema: T.StructType
 
 
-class ParquetTable:
-    """A stored table that every write replaces as a whole."""
+class StoredTable(ABC):
+    """A table under `folder` that every write replaces as a whole."""
 
     def __init__(self, spark: SparkSession, folder: str, name: str):
         self.spark = spark
@@ -50,9 +51,11 @@ class ParquetTable:
                 yield Version(number, self._path(number), facts["rows"], facts["label"], schema)
 
     def exists(self) -> bool:
+        """Whether any write has finished."""
         return any(self.history())
 
     def current(self) -> Version:
+        """The newest finished version."""
         for version in self.history():
             return version
         raise FileNotFoundError(f"{self._folder.path} holds no finished table")
@@ -62,6 +65,7 @@ class ParquetTable:
         return self._load(self.current())
 
     def write(self, df: DataFrame, label: str = "") -> Version:
+        """Write `df` as the next version, counting its rows in the same pass."""
         number = max(self._started(), default=0) + 1
         written = Observation()
         self._save(df.observe(written, F.expr("count(1) AS rows")), self._path(number))
@@ -72,13 +76,16 @@ class ParquetTable:
 
     def store(self, df: DataFrame, label: str = "") -> DataFrame:
         """Write `df` and go on from its files, so that what follows does not compute it again."""
-        return self._load(self.write(df, label))
+        self.write(df, label)
+        return self.read()
 
+    @abstractmethod
     def _save(self, df: DataFrame, path: str) -> None:
-        df.write.parquet(path)
+        """Write the files of a new version."""
 
+    @abstractmethod
     def _load(self, version: Version) -> DataFrame:
-        return self.spark.read.schema(version.schema).parquet(version.path)
+        """Read the files of one version."""
 
     def _started(self) -> list[int]:
         return [int(name[1:]) for name in self._folder.names() if name[0] == "v" and name[1:].isdecimal()]
@@ -87,7 +94,17 @@ class ParquetTable:
         return f"{self._folder.path}/{_version_name(number)}"
 
 
-class CsvTable(ParquetTable):
+class ParquetTable(StoredTable):
+    """A stored table in Parquet."""
+
+    def _save(self, df: DataFrame, path: str) -> None:
+        df.write.parquet(path)
+
+    def _load(self, version: Version) -> DataFrame:
+        return self.spark.read.schema(version.schema).parquet(version.path)
+
+
+class CsvTable(StoredTable):
     """A stored table in headed CSV. It reads back with its types, and with empty text apart from null."""
 
     def header(self) -> list[str]:
@@ -101,7 +118,7 @@ class CsvTable(ParquetTable):
         return csv_reader(self.spark).schema(version.schema).csv(version.path)
 
 
-class TextTable(ParquetTable):
+class TextTable(StoredTable):
     """A stored list: one text column, as sorted UTF-8 lines."""
 
     def write(self, df: DataFrame, label: str = "") -> Version:
@@ -141,10 +158,6 @@ class SeasonTable(ParquetTable):
         # Rebalancing gives a small season one file and a large one many, however the rows arrive.
         return super().write(df.hint("rebalance", "season"), label)
 
-    def store(self, df: DataFrame, label: str = "") -> DataFrame:
-        self.write(df, label)
-        return self.read()
-
     def _save(self, df: DataFrame, path: str) -> None:
         df.write.partitionBy("season").parquet(path)
 
@@ -170,6 +183,7 @@ class KeyedTable(ParquetTable):
             self.write(self.read())
 
     def read(self) -> DataFrame:
+        """The newest row of each key."""
         parts = [self._load(version).withColumn("_version", F.lit(version.number)) for version in self._live()]
         return dedup_keep_last(union_all(parts), self.keys, ["_version"]).drop("_version")
 
@@ -183,13 +197,13 @@ class KeyedTable(ParquetTable):
         return live or [self.current()]
 
 
-def table_rewrite(table: ParquetTable, transform: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def table_rewrite(table: StoredTable, transform: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Replace a stored table by a transformation of itself, and return the replacement."""
     return table.store(transform(table.read()))
 
 
 def write_tables(
-    spark: SparkSession, folder: str, tables: Mapping[str, DataFrame], kind: type[ParquetTable] = ParquetTable
+    spark: SparkSession, folder: str, tables: Mapping[str, DataFrame], kind: type[StoredTable] = ParquetTable
 ) -> dict[str, Version]:
     """Write several tables to one folder side by side."""
     return for_each(spark, tables, lambda name: kind(spark, folder, name).write(tables[name]))

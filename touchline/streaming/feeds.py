@@ -42,6 +42,7 @@ class FeedJob(NamedTuple):
         return self.read()
 
     def stop(self) -> None:
+        """Stop the queries. Started again on the same output, they resume."""
         for query in self.queries:
             query.stop()
 

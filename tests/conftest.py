@@ -1,5 +1,6 @@
 import logging
 import os
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 import pytest
@@ -44,6 +45,23 @@ def empty_dir(tmp_path_factory):
     return write_sources(tmp_path_factory.mktemp("empty"), {})
 
 
+@pytest.fixture(scope="module")
+def awkward_results(request, spark, awkward_dir):
+    """A future of the columns and rows of each `job` that the module's selected tests ask for.
+
+    On so few rows a job is mostly planning, which uses one core, so they run side by side.
+    """
+    tests = [item for item in request.session.items if item.module is request.module]
+    jobs = [item.callspec.params["job"] for item in tests if request.fixturename in item.fixturenames]
+
+    def run(job):
+        result = job(spark, awkward_dir)
+        return result.columns, result.collect()
+
+    with ThreadPoolExecutor(5) as pool:
+        return {job: pool.submit(run, job) for job in jobs}
+
+
 @pytest.fixture
 def configured(spark):
     """A context manager that changes session settings for a while."""

@@ -154,7 +154,8 @@ def test_fixed_effects_skip_a_group_whose_predictor_varies_only_between_levels(s
     assert_same_rows(terms.select("g", F.coalesce("predictor", "level"), "r_squared", *INFERENCE), expected)
 
 
-def test_two_way_effects_agree_with_indicator_columns(spark, at_any_size):
+@pytest.mark.parametrize("max_direct_hosts", [1000, 2], ids=["direct", "iterative"])
+def test_two_way_effects_agree_with_indicator_columns(spark, max_direct_hosts):
     rng = np.random.default_rng(5)
     # Players 0 to 7 move among three clubs, 8 and 9 between two others, and 10 never moves.
     players = [*rng.integers(8, size=30).tolist(), 8, 8, 9, 9, 9, 10]
@@ -166,7 +167,7 @@ def test_two_way_effects_agree_with_indicator_columns(spark, at_any_size):
     effects = [*indicators(players)[1], *indicators(clubs)[1]]
     free, absorbed = Fit(y, x, *effects), Fit(y, *effects)
     expected = [("free", free.coefficients[1], free.r_squared), ("absorbed", None, absorbed.r_squared)]
-    fits = two_way_fixed_effects(df, "y", "x", "p", "c", ["g"])
+    fits = two_way_fixed_effects(df, "y", "x", "p", "c", ["g"], max_direct_hosts)
     assert_same_rows(fits.select("g", "slope", "r_squared"), [*expected, ("one row", None, None)])
 
 

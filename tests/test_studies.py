@@ -7,10 +7,11 @@ import pytest
 
 from tests.brute_force import Fit, huber_loss, huber_minimum, indicators, t_quantile
 from tests.compare import assert_same_rows, stated_frame, stated_rows
-from tests.tables import AWKWARD_ROWS, write_sources
+from tests.tables import AWKWARD_ROWS, read_table, write_sources
 from touchline.football import COMPARISON_METRICS, ROLE_METRICS
 from touchline.plans.models import refits
 from touchline.plans.studies import age, evolution, importance, leagues, roles, suite
+from touchline.sources.schemas import SCHEMAS
 from touchline.sources.stored import ParquetTable
 
 
@@ -159,10 +160,11 @@ def value_fit(role, rows, *more):
     ],
     ids=lambda job: job.__name__,
 )
-def test_job_agrees_with_dense_least_squares(spark, awkward_dir, job):
+def test_job_agrees_with_dense_least_squares(awkward_results, awkward_dir, job):
     expected = list(getattr(Expected(awkward_dir), job.__name__)())
     assert expected
-    assert_same_rows(job(spark, awkward_dir), expected, tolerance=1e-7)
+    _, rows = awkward_results[job].result()
+    assert_same_rows(rows, expected, tolerance=1e-7)
 
 
 def test_suite_stores_each_study_and_a_second_run_adds_no_rows(spark, awkward_dir, tmp_path, reports):
@@ -184,17 +186,14 @@ def test_suite_skips_and_reports_roles_with_too_few_rows(spark, tmp_path, report
     assert "Forward is skipped: 0 complete rows" in reports.text
 
 
-def test_studies_of_the_published_cohort_read_the_published_tables(spark, awkward_dir, tmp_path):
-    models = suite.published_cohort_studies(spark, awkward_dir, str(tmp_path)).collect()
-    standard = stated_frame(awkward_dir, "publish_stats").query("table_name == 'player_standard_stats'")
-    expected = standard.merge(stated_frame(awkward_dir, "publish_tables"), on=["player", "season"])
-    mart = suite.published_mart(spark, f"{tmp_path}/published").select("player", "season", "club_name", "age")
-    assert_same_rows(mart, [(row.player, row.season, row.squad or None, row.age) for row in expected.itertuples()])
-
-    valued = expected.dropna(subset="market_value_in_eur")
-    fit = Fit(valued.market_value_in_eur, *indicators(valued.season)[1])
-    assert len(models) == 31
-    assert_same_rows([m[3:] for m in models if m.role_label == "All Players"], [(fit.n, fit.r_squared)])
+def test_studies_of_the_published_cohort_equal_those_of_sources_that_hold_nothing_else(spark, awkward_dir, tmp_path):
+    rows = {name: read_table(awkward_dir, name).to_pylist() for name in SCHEMAS}
+    for name, published in stated_frame(awkward_dir, "publish_stats").groupby("table_name"):
+        ages = dict(zip(published.source_row, published.age))
+        rows[name] = [{**row, "age": ages[row["row_order"]]} for row in rows[name] if row["row_order"] in ages]
+    expected = Expected(write_sources(tmp_path / "cut", rows)).study_suite()
+    assert_same_rows(suite.published_cohort_studies(spark, awkward_dir, str(tmp_path)), expected)
+    assert len(list(tmp_path.glob("published/*"))) == 10 and (tmp_path / "studies" / "league_bias_study").exists()
 
 
 def test_robust_fit_reaches_the_least_huber_loss(spark, awkward_dir):

@@ -16,22 +16,32 @@ from pyspark.sql import functions as F
 from touchline.operators.columns import drop_null_rows
 from touchline.operators.joins import join_groups
 from touchline.operators.regression.least_squares import R_SQUARED
-from touchline.runtime import carry_over, lookup_table, materialize, task_rows
+from touchline.runtime import carry_over, lookup_table, materialize, measure
 
 # A regressor is absorbed when the effects leave less than this share of its variance.
 ABSORBED_SHARE = 1e-10
 
+# A system needs more iterations while its squared residual is more than rounding, relative or absolute.
+UNSOLVED = "unexplained > 1e-16 * so_far + 1e-24"
+
 PRODUCTS = {"xx": ("x", "x"), "xy": ("x", "y"), "yy": ("y", "y")}
 
 
 def two_way_fixed_effects(
-    df: DataFrame, y: str, x: str, unit: str, host: str, by: Sequence[str], max_iterations: int = 1000
+    df: DataFrame,
+    y: str,
+    x: str,
+    unit: str,
+    host: str,
+    by: Sequence[str],
+    max_direct_hosts: int = 1000,
+    max_iterations: int = 1000,
 ) -> DataFrame:
     """Per group: `n`, `unit_count`, `host_count`, the `slope` of `y` on `x`, `r_squared` and `iterations`.
 
     The slope is null where the effects explain `x` entirely. A unit should have few hosts, as a
-    player has at most one club per season. The host system is solved directly where it fits one
-    task, and by distributed conjugate gradients where it does not.
+    player has at most one club per season. The host system is solved directly, inside a task, up
+    to `max_direct_hosts` hosts per group, and by distributed conjugate gradients beyond.
     """
     rows = drop_null_rows(df, [y, x, unit, host]).select(
         *by, F.col(unit).alias("unit"), F.col(host).alias("host"), F.col(x).alias("x"), F.col(y).alias("y")
@@ -62,7 +72,7 @@ def two_way_fixed_effects(
         .agg(F.expr("sum(spell_rows * other_rows / unit_rows) AS weight"))
     )
     most_hosts = hosts.groupBy(*by).count().agg(F.max("count")).first()[0] or 0
-    if most_hosts**2 <= task_rows(df.sparkSession):
+    if most_hosts <= max_direct_hosts:
         absorbed, iterations = _solve_directly(hosts, links, by), 1
     else:
         absorbed, iterations = _conjugate_gradients(hosts, materialize(links), by, max_iterations)
@@ -113,10 +123,10 @@ def _conjugate_gradients(
         progress = state.groupBy(*system).agg(
             F.expr("sum(residual * residual / degree) AS unexplained"), F.expr("max(explained) AS so_far")
         )
-        progress = lookup_table(progress.selectExpr("*", "unexplained > 1e-16 * so_far + 1e-24 AS open"))
-        if progress.where("open").isEmpty():
+        progress = measure(progress.selectExpr("*", f"{UNSOLVED} AS open"))
+        if progress.table.where("open").isEmpty():
             break
-        aimed = join_groups(state, progress, system).withColumn(
+        aimed = join_groups(state, progress.for_join(), system).withColumn(
             "direction", F.expr("IF(open, residual / degree + unexplained / earlier * direction, 0)")
         )
         pulls = (

@@ -120,11 +120,16 @@ def approx_source_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
         .agg(F.hll_sketch_agg(F.xxhash64("player"), SKETCH_BITS).alias("names"))
         .withColumn("season_label", F.explode(F.array(season_label("season"), F.lit(ALL_SEASONS))))
     )
-    estimates = sketches.groupBy("season_label").agg(
-        F.expr("hll_sketch_estimate(hll_union_agg(IF(in_market, NULL, names))) AS stats_names"),
-        F.expr("hll_sketch_estimate(hll_union_agg(IF(in_market, names, NULL))) AS market_names"),
-        F.expr("hll_sketch_estimate(hll_union_agg(names)) AS union_names"),
-    )
+    # The overall row is there even when no name is.
     overall = spark.range(0, 1, 1, 1).select(F.lit(ALL_SEASONS).alias("season_label"))
     common = "greatest(0, least(stats_names + market_names - union_names, stats_names, market_names))"
-    return estimates.join(overall, "season_label", "full").fillna(0).withColumn("common_names", F.expr(common))
+    return (
+        sketches.unionByName(overall, allowMissingColumns=True)
+        .groupBy("season_label")
+        .agg(
+            F.expr("hll_sketch_estimate(hll_union_agg(IF(in_market, NULL, names))) AS stats_names"),
+            F.expr("hll_sketch_estimate(hll_union_agg(IF(in_market, names, NULL))) AS market_names"),
+            F.expr("hll_sketch_estimate(hll_union_agg(names)) AS union_names"),
+        )
+        .withColumn("common_names", F.expr(common))
+    )

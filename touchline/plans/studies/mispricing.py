@@ -13,7 +13,7 @@ from touchline.operators.ranking import residual_extremes, with_rank
 from touchline.operators.regression.least_squares import ols_multi, ols_residuals
 from touchline.plans.mart.views import SLOTS, VALUE, complete_rows, read_metrics
 from touchline.plans.studies.findings import Findings, model_list
-from touchline.runtime import lookup_table, materialize
+from touchline.runtime import lookup_table, materialize, measure
 
 log = logging.getLogger(__name__)
 
@@ -36,8 +36,8 @@ def prediction_ranges(predictions: DataFrame) -> DataFrame:
 def mispriced_entities(metrics: DataFrame, top_n: int = 10) -> Findings:
     """Predict every complete row's value, and list each role's `top_n` misses in either direction."""
     predictions, models = predict_values(metrics)
-    ranges = lookup_table(prediction_ranges(predictions))
-    for role, lowest, highest in ranges.take(len(ROLE_METRICS)):
+    ranges = measure(prediction_ranges(predictions))
+    for role, lowest, highest in ranges.table.take(len(ROLE_METRICS)):
         log.info("%s: predictions run from %s to %s million", role, lowest, highest)
     extremes = residual_extremes(predictions, "residual", PLAYER_SEASON, top_n, ["role"]).select(
         "role",
@@ -49,7 +49,8 @@ def mispriced_entities(metrics: DataFrame, top_n: int = 10) -> Findings:
         "predicted",
         "residual",
     )
-    tables = {"mispriced_players": extremes, "value_predictions": join_groups(predictions, ranges, ["role"])}
+    fitted_rows = join_groups(predictions, ranges.for_join(), ["role"])
+    tables = {"mispriced_players": extremes, "value_predictions": fitted_rows}
     return Findings("mispriced_players", tables, model_list(models))
 
 

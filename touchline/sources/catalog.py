@@ -16,8 +16,9 @@ log = logging.getLogger(__name__)
 def find_tables(spark: SparkSession, folder: str, prefix: str = "", suffix: str = "") -> dict[str, str]:
     """The path of each table in a folder, by name. A table is a file or folder, with or without `suffix`."""
     listing = Folder(spark, folder)
-    tables = {entry.removesuffix(suffix): f"{listing.path}/{entry}" for entry in listing.names()}
-    return {name: path for name, path in tables.items() if name.startswith(prefix) and "." not in name}
+    entries = [entry for entry in listing.names() if entry.startswith(prefix) and not entry.startswith("_")]
+    tables = {entry.removesuffix(suffix): f"{listing.path}/{entry}" for entry in entries}
+    return {name: path for name, path in tables.items() if "." not in name}
 
 
 def table_family_scan(

@@ -173,7 +173,7 @@ def test_deliveries_merge_in_any_order_and_resume_after_a_stop(spark, awkward_di
     assert (table.read().columns, table.season_paths()[2019]) == (rows.columns, untouched)
 
 
-def test_a_refresh_replaces_only_the_seasons_that_gain_rows(spark, awkward_dir, tmp_path):
+def test_a_refresh_replaces_only_the_seasons_that_gain_rows(spark, awkward_dir, tmp_path, at_any_size):
     sources, table = Sources.at(spark, awkward_dir), SeasonTable(spark, str(tmp_path), "mart")
     valuations = sources["player_valuations"]
     early = F.col("row_order") <= valuations.approxQuantile("row_order", [0.9], 0)[0]

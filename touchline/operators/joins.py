@@ -1,8 +1,8 @@
 """Equi-joins that enrich, filter and count.
 
-None carries a broadcast hint. Spark broadcasts a side whose files or shuffle output it finds small,
-`runtime.lookup_table` does so for a side that it has measured, and every other join is shuffled in
-a shape in which adaptive execution can split a hot key over many tasks.
+Nothing is broadcast on trust. Spark broadcasts a side whose files or shuffle output it finds small,
+a `Measured` table is broadcast if it measured small, and every other join is shuffled in a shape in
+which adaptive execution can split a hot key over many tasks.
 """
 
 from collections.abc import Iterable, Sequence
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions.text import quoted
 from touchline.operators.columns import drop_null_rows
+from touchline.runtime import Measured
 
 
 class Dimension(NamedTuple):
@@ -57,6 +58,11 @@ def anti_join_keys(df: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFra
     return df.join(keys, list(on), "left_anti").selectExpr(*map(quoted, df.columns))
 
 
+def prefilter(df: DataFrame, keys: Measured, on: Sequence[str]) -> DataFrame:
+    """Ahead of a shuffled join with `keys`, drop the rows that it cannot match, if that takes only a broadcast."""
+    return semi_join_keys(df, keys.for_join(), on) if keys.fits_broadcast() else df
+
+
 def enrich_dimensions(facts: DataFrame, dimensions: Iterable[Dimension], how: str = "left") -> DataFrame:
     """Add each dimension's label to the facts. An unknown id gets a null label, or with "inner" no row."""
     for table, key, foreign_key, label in dimensions:

@@ -10,10 +10,10 @@ from touchline.functions.arithmetic import in_millions
 from touchline.functions.casts import finite, is_float
 from touchline.operators.columns import filter_values, rename_columns
 from touchline.operators.family import Family
-from touchline.operators.joins import anti_join_keys
+from touchline.operators.joins import anti_join_keys, prefilter
 from touchline.operators.ranking import dedup_keep_first
 from touchline.plans.market import first_valuations
-from touchline.runtime import for_each, materialize, output_folder
+from touchline.runtime import for_each, materialize, measure, output_folder
 from touchline.sources.catalog import Sources
 from touchline.sources.stored import SeasonTable
 
@@ -74,12 +74,15 @@ def player_season_mart(spark: SparkSession, source_dir: str, output_dir: str | N
 def refresh_mart(table: SeasonTable, sources: Sources, late_valuations: DataFrame) -> DataFrame:
     """Add the player-seasons that a later delivery values for the first time, and flag them as `added`.
 
-    A stored pair keeps its value, because the first delivered valuation wins. Only the seasons that
-    gain rows are rewritten, in one commit, so a stopped or repeated refresh does no harm.
+    A stored pair keeps its value, because the first delivered valuation wins. Only the statistics of
+    the delivery's pairs are shuffled. Only the seasons that gain rows are rewritten, in one commit,
+    so a stopped or repeated refresh does no harm.
     """
     before = table.read()
-    newly_valued = anti_join_keys(first_valuations(sources, late_valuations), before, PLAYER_SEASON)
-    additions = materialize(build_mart(sources, newly_valued))
+    late = measure(first_valuations(sources, late_valuations))
+    newly_valued = anti_join_keys(late.table, prefilter(before, late, PLAYER_SEASON), PLAYER_SEASON)
+    statistics = {name: prefilter(sources[name], late, PLAYER_SEASON) for name in FIGURE_SOURCES}
+    additions = materialize(build_mart(statistics, newly_valued))
     seasons = additions.agg(F.sort_array(F.collect_set("season"))).first()[0]
     if seasons:
         table.write(filter_values(before, "season", seasons).unionByName(additions))

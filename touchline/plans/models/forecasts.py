@@ -15,7 +15,7 @@ from touchline.operators.columns import drop_null_rows, filter_values
 from touchline.operators.joins import join_groups
 from touchline.operators.quantiles import MEDIAN, exact_quantiles, value_counts
 from touchline.plans.mart.build import FIGURES, source_mart
-from touchline.plans.mart.views import SLOTS, VALUE, read_metrics, with_slots
+from touchline.plans.mart.views import METRIC_FORMULAS, VALUE, read_metrics
 from touchline.runtime import concurrently, lookup_table, materialize, output_folder
 from touchline.sources.catalog import Sources
 
@@ -27,24 +27,25 @@ VALUE_OFFSET = 0.1
 # Clubs and leagues are hashed to this many inputs, so the model's size does not depend on the data.
 HASHED_INPUTS = 1024
 
+AGE_STEPS = range(18, 38)
 SEASON_COUNTS = ("goals", "shots", "progressive_passes", "tackles", "interceptions", "clearances", "blocks")
 
 
-def value_inputs(slotted: DataFrame) -> tuple[DataFrame, list[str]]:
-    """Add the value model's inputs to rows with metric slots, and name them all.
+def value_inputs(metrics: DataFrame) -> tuple[DataFrame, list[str]]:
+    """Add the value model's numeric inputs to rows of role metrics, and name them.
 
-    Age counts year by year, since value first rises and then falls with it. Each role weighs its
-    metrics for itself, and a rate of exactly 0, the mark of a few minutes' play, is its own signal.
+    Age counts year by year, since value first rises and then falls with it. A rate of exactly 0,
+    the mark of a few minutes' play, is a signal of its own, and so is a missing one.
     """
-    inputs = {"age_year": "string(IF(age IS NULL, NULL, int(least(greatest(age, 17), 37))))"}
-    for role in ROLE_METRICS:
-        for slot in SLOTS:
-            own = f"role = '{role}' AND {slot}"
-            inputs[f"{role}_{slot}"] = f"IF({own} > 0, log1p({slot}), 0D)"
-            inputs[f"{role}_{slot}_zero"] = f"IF({own} <= 0, 1D, 0D)"
-            inputs[f"{role}_{slot}_missing"] = f"IF({own} IS NULL, 1D, 0D)"
-    rows = slotted.selectExpr("*", *[f"{formula} AS {name}" for name, formula in inputs.items()])
-    return rows, ["role", "season", "competition", "club_name", *inputs]
+    inputs = {"age_missing": "double(age IS NULL)"}
+    inputs |= {f"age_{age}": f"IF(age >= {age}, 1D, 0D)" for age in AGE_STEPS}
+    inputs |= {f"is_{role}": f"double(role = '{role}')" for role in ROLE_METRICS}
+    for metric in METRIC_FORMULAS:
+        inputs[f"{metric}_log"] = f"IF({metric} > 0, log1p({metric}), 0D)"
+        inputs[f"{metric}_zero"] = f"IF({metric} <= 0, 1D, 0D)"
+        inputs[f"{metric}_missing"] = f"double({metric} IS NULL)"
+    rows = metrics.selectExpr("*", *[f"{formula} AS {name}" for name, formula in inputs.items()])
+    return rows, ["season", *inputs]
 
 
 def role_inputs(mart: DataFrame) -> tuple[DataFrame, list[str]]:
@@ -64,10 +65,7 @@ def value_forecast(spark: SparkSession, source_dir: str, output_dir: str | None
     The model is a ridge regression of log value, which takes one pass and aims at the median, the
     best guess under absolute error. Its error is reported beside that of guessing the role's median.
     """
-    slotted = with_slots(read_metrics(spark, source_dir))
-    rows, inputs = value_inputs(
-        materialize(slotted.select(*PLAYER_SEASON, "role", "age", "competition", "club_name", VALUE, *SLOTS))
-    )
+    rows, inputs = value_inputs(materialize(read_metrics(spark, source_dir)))
     latest = _latest_season(rows)
     training = drop_null_rows(rows.where(F.col("season") < latest), [VALUE])
     test = rows.where(F.col("season") == latest)
@@ -79,7 +77,8 @@ def value_forecast(spark: SparkSession, source_dir: str, output_dir: str | None
 
     pipeline = Pipeline(
         stages=[
-            FeatureHasher(inputCols=inputs, outputCol="features", numFeatures=HASHED_INPUTS),
+            FeatureHasher(inputCols=["competition", "club_name"], outputCol="hashed", numFeatures=HASHED_INPUTS),
+            VectorAssembler(inputCols=[*inputs, "hashed"], outputCol="features"),
             LinearRegression(solver="normal", regParam=1e-4),
         ]
     )

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from threading import Lock
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_STARTING = Lock()
+
 
 def read_feed(spark: SparkSession, table: str, folder: str, files_per_batch: int = 1000) -> DataFrame:
     """A raw table, with its declared schema, as the stream of Parquet files that arrive in `folder`."""
@@ -80,10 +83,10 @@ class Output(NamedTuple):
     def _start(self, stream: DataFrame, writer: DataStreamWriter, name: str) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         spark = stream.sparkSession
-        settings = {key: value for key, value in STATE_SETTINGS.items() if spark.conf.get(key, None) is None}
+        settings = {key: spark.conf.get(key, None) or value for key, value in STATE_SETTINGS.items()}
         if self.state_partitions:
             settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
-        with _settings_at_start(spark, settings):
+        with _STARTING, _settings_at_start(spark, settings):
             return writer.trigger(**trigger).option("checkpointLocation", f"{self.folder}/_progress/{name}").start()
 
 

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from tests.compare import assert_same_rows, rows_of, stated_frame
+from tests.compare import assert_same_rows, final_plan, rows_of, stated_frame
 from tests.tables import AWKWARD_ROWS, player, read_table, spell, valuation, write_sources
 from touchline.football import ROLES
 from touchline.plans.linking.players import approx_source_overlap
@@ -45,6 +45,7 @@ def test_sketched_name_counts_are_close(spark, awkward_dir, empty_dir):
         stats, market = (set((side if label == "All" else side[side.season == int(label)]).player) for side in sides)
         assert estimates == pytest.approx([len(stats), len(market), len(stats | market), len(stats & market)], rel=0.02)
     assert rows_of(approx_source_overlap(spark, empty_dir)) == [("All", 0, 0, 0, 0)]
+    assert "NestedLoop" not in final_plan(approx_source_overlap(spark, awkward_dir))
 
 
 def test_the_value_forecast_clearly_beats_the_median(spark, medium_dir, tmp_path, reports):

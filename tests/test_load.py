@@ -9,18 +9,20 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, rows_of, stated_rows
-from tests.tables import read_table, write_sources
+from tests.tables import read_table, spell, write_sources
 from touchline.cli import jobs, main
 from touchline.plans.load import warehouse
 from touchline.plans.load.cleaning import clean_stats
 from touchline.plans.load.deliveries import merge_deliveries, merge_delivery
 from touchline.plans.load.publishing import conform_stored_valuations, publish_folder, publish_tables
 from touchline.plans.load.star import TABLE_KEYS, load_star
+from touchline.plans.load.valuations import conform_valuations
 from touchline.plans.mart.build import refresh_mart, source_mart
+from touchline.plans.quality.missing import missing_value_report, null_profile
 from touchline.plans.quality.published import check_keysets, write_catalog
 from touchline.sources.catalog import Sources
 from touchline.sources.csv_files import MISSING_TOKENS
-from touchline.sources.schemas import SCHEMAS
+from touchline.sources.schemas import SCHEMAS, STATISTICS_TABLES
 from touchline.sources.stored import CsvTable, ParquetTable, SeasonTable, TextTable
 
 SIZE = 300
@@ -55,6 +57,28 @@ def published_dir(spark, irregular_dir, tmp_path_factory):
     return folder
 
 
+def test_conforming_stores_the_valuations_before_and_after_its_filter(spark, awkward_dir, tmp_path, reports):
+    conform_valuations(spark, awkward_dir, str(tmp_path))
+    conformed = stated_rows(awkward_dir, "conform_valuations")
+    stored = {table.name: CsvTable(spark, str(tmp_path), table.name).current().rows for table in tmp_path.iterdir()}
+    delivered = len(read_table(awkward_dir, "player_valuations"))
+    assert stored == {"player_valuations_processed": delivered, "valuations_with_season_club": len(conformed)}
+    assert f"{sum(row[-1] is not None for row in conformed)} of {len(conformed)} rows have" in reports.text
+
+
+def test_audits_say_so_when_nothing_is_missing(spark, tmp_path, reports):
+    whole = spell(1, "Ana Lee", 2020, fouls=1, yellow_cards=0, aerials_won=1, aerials_lost=1, aerials_won_pct=50.0)
+    absent = [name for name in STATISTICS_TABLES if name != "player_misc"]
+    folder = write_sources(tmp_path / "raw", {"player_misc": [whole]}, without=absent)
+    assert null_profile(spark, folder).isEmpty()
+    assert "cleaned_player_misc has no missing values" in reports.text
+    assert "valuations_with_season_club is skipped" in reports.text
+
+    assert missing_value_report(spark, folder, str(tmp_path)).isEmpty()
+    written = [file.read_text() for file in tmp_path.glob("missing_value_report_*/*/*.csv")]
+    assert written == ["file,column,rows,missing,%missing,example_non_null\n"] * 2
+
+
 def test_cleaning_skips_an_absent_table_and_keeps_every_column(spark, irregular_dir, tmp_path, reports):
     result = clean_stats(spark, irregular_dir, str(tmp_path))
     stored = CsvTable(spark, str(tmp_path), "cleaned_player_gca").read()

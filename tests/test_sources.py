@@ -59,6 +59,14 @@ def test_a_declared_schema_takes_tokens_as_null_but_not_a_wrong_header_or_a_shor
         csv_scan(spark, write_csv(tmp_path / "short.csv", ["a", "b"], [1]), schema).collect()
 
 
+def test_a_spreadsheet_export_with_a_byte_order_mark_is_read(spark, tmp_path):
+    (tmp_path / "t.csv").write_bytes("a,b\r\n1,é\r\n".encode("utf-8-sig"))
+    schema = T.StructType().add("a", "long").add("b", "string")
+    for declared in (schema, None):
+        table = csv_scan(spark, f"{tmp_path}/t.csv", declared)
+        assert (table.columns, rows_of(table)) == (["a", "b"], [(1, "é")])
+
+
 def test_types_are_inferred_from_every_present_field(spark, tmp_path):
     columns = {
         "nothing": (["", "NA", "null"], 0, "empty"),

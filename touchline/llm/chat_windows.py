@@ -14,8 +14,8 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from touchline.llm.batches import Batches, slices, text_or_empty
-from touchline.llm.frames import with_prefix_sums
 from touchline.llm.vocabularies import TokenizerFile
+from touchline.operators.prefix_sums import with_prefix_sums
 
 SYSTEM, ASSISTANT = "system", "assistant"
 
@@ -102,7 +102,7 @@ def format_chats(
     tokenizer = TokenizerFile.read(tokenizer_path)
     turns = conversations.select("conv_id", "turn", text_or_empty("role"), text_or_empty())
     order = [F.asc_nulls_last("turn"), "role", "text"]
-    turns = with_prefix_sums(turns, "conv_id", F.floor(F.col("turn") / segment_turns), order, {"turns": F.lit(1)})
+    turns = with_prefix_sums(turns, ["conv_id"], F.floor(F.col("turn") / segment_turns), order, {"turns": F.lit(1)})
 
     # Besides its own segment, the system turn goes to all others, and a segment's last turns to the next.
     needed_until = F.expr(

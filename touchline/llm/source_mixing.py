@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.text import quoted
-from touchline.llm.frames import uniform, with_prefix_sums
+from touchline.llm.frames import uniform
 from touchline.llm.words import word_count
 from touchline.operators.joins import join_groups
+from touchline.operators.prefix_sums import with_prefix_sums
 from touchline.runtime import carry_over, lookup_table, measure
 
 # A document of this many words is half as likely to be drawn as a very long one.
@@ -81,7 +82,7 @@ class SourceMix:
         # The ranking values are spread about evenly, so a source of n rows gets √n buckets of about √n rows.
         bucket = F.floor(F.col("ranking") * F.sqrt("documents"))
         amounts = {"rows": F.lit(1), "words": F.col("size"), "expected": _exactly(_inclusion(F.col("size")))}
-        rows = with_prefix_sums(rows, "source", bucket, ["ranking", "size"], amounts)
+        rows = with_prefix_sums(rows, ["source"], bucket, ["ranking", "size"], amounts)
         excess = F.expr("words_before + size / 2 - fraction * source_size")
         allowed = tolerance * F.col("target")
         chosen = (excess <= -allowed) | (F.col("rows_before") < F.round("expected_total")) & (excess <= allowed)

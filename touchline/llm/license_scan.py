@@ -11,8 +11,8 @@ from touchline.operators.joins import lookup_join
 from touchline.runtime import carry_over, lookup_table, measure
 
 LICENSE_FILE_NAME = r"(?i)(^|/)(un)?(licen[cs]e|copying)([._-][^/]*)?$"
-# Every licence statement holds one of these, in lower case.
-CUES = ("licen", "rights reserved", "permission", "redistribut", "public domain", "released under", "creative commons")
+# Every licence statement holds one of these, in lower case. None has a space, where a line might be broken.
+CUES = ("licen", "reserved", "permission", "redistribut", "released", "commons")
 
 _PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*\n"
 _SENTENCE_BREAK = r"\n|(?<=[.!?])\s+(?=\p{L})"

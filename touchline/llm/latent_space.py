@@ -98,7 +98,7 @@ def sample_passages(texts: DataFrame, terms: CorpusTerms, size: int) -> DataFram
 
 
 class LatentSpace(NamedTuple):
-    """For each slot its row of `loadings`, which hold IDF times the right singular vectors. Row 0 is zero."""
+    """For each slot its row of `loadings`, which hold IDF times the latent axes. Row 0 is zero."""
 
     row_of_slot: np.ndarray
     loadings: np.ndarray
@@ -121,6 +121,9 @@ def fit_latent_space(
     The matrix's columns are the terms of the sought passages and the `corpus_terms` most frequent others. The
     sought passages together weigh as much as the sample, so that the space can tell them apart. The matrix
     stays distributed: each step sends out a basis of terms by rank, and sums the tasks' products of that size.
+
+    The space is then shrunk along the axes on which the sample spreads most. Those are a language's function
+    words, which would otherwise put any two of its passages close together.
     """
     common = np.argsort(-terms.frequencies, kind="stable")[:corpus_terms]
     slots = np.append(BLANK, np.setdiff1d(np.union1d(sought, common[terms.frequencies[common] > 0]), BLANK))
@@ -129,18 +132,18 @@ def fit_latent_space(
     idf = terms.idf
 
     spark, sampled = sample.sparkSession, sample.count()
-    weighted = spark.createDataFrame(pa.table({"slots": _as_rows(sought)}))
-    weighted = weighted.withColumn("weight", F.lit(max(1.0, sampled / len(sought))))
-    passages = sample.withColumn("weight", F.lit(1.0)).unionByName(weighted)
+    passages = spark.createDataFrame(pa.table({"slots": _as_rows(sought)})).withColumn("is_sought", F.lit(True))
+    passages = passages.unionByName(sample.withColumn("is_sought", F.lit(False)))
     passages = passages.repartition(1 + (sampled + len(sought)) // _PASSAGES_PER_TASK).rdd
 
-    def times_gram(basis: np.ndarray) -> np.ndarray:
+    def times_gram(basis: np.ndarray, sought_weight: float = max(1.0, sampled / len(sought))) -> np.ndarray:
         def multiply(rows: Iterator[Row]) -> Iterator[np.ndarray]:
             rows = list(rows)
             grid = np.frombuffer(b"".join(row.slots for row in rows), np.int32).reshape(-1, PASSAGE_WORDS)
             repeats = (grid[:, :, None] == grid[:, None, :]).sum(axis=2)
             squared_lengths = (repeats * idf[grid] ** 2).sum(axis=1)
-            cells = idf[grid] * np.sqrt(np.array([row.weight for row in rows]) / squared_lengths)[:, None]
+            weights = np.where([row.is_sought for row in rows], sought_weight, 1.0)
+            cells = idf[grid] * np.sqrt(weights / squared_lengths)[:, None]
             columns, product = row_of_slot[grid].astype(np.intp), np.empty_like(basis)
             for number, direction in enumerate(basis):
                 along = (cells * direction[columns]).sum(axis=1, keepdims=True)
@@ -153,7 +156,11 @@ def fit_latent_space(
     for _ in range(_POWER_STEPS):
         basis = np.ascontiguousarray(np.linalg.qr(times_gram(basis).T).Q.T)
     _, rotation = np.linalg.eigh(times_gram(basis) @ basis.T)
-    return LatentSpace(row_of_slot, idf[slots, None] * (basis.T @ rotation[:, ::-1][:, :rank]))
+    leading = rotation[:, -rank:].T @ basis
+
+    spreads, axes = np.linalg.eigh(times_gram(leading, sought_weight=0) @ leading.T)
+    scaled = leading.T @ (axes / np.sqrt(spreads + np.median(spreads) + 1))
+    return LatentSpace(row_of_slot, idf[slots, None] * scaled)
 
 
 def _as_rows(grid: np.ndarray) -> pa.Array:

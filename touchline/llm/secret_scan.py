@@ -80,12 +80,11 @@ class SecretScanner(NamedTuple):
         resumes = F.array_prepend(F.col(name)["stop"], 0)
         breaks = F.array_append(F.col(name)["start"], F.length("text"))
         clean_parts = F.zip_with(resumes, breaks, lambda start, stop: F.substring("text", start + 1, stop - start))
-        untouched = F.size(name) == 0
-        changes = {"text": F.when(untouched, F.col("text")).otherwise(F.array_join(clean_parts, REDACTION))}
+        redacted = F.when(F.size(name) > 0, F.array_join(clean_parts, REDACTION)).otherwise(F.col("text"))
+        found = found.withColumn(name, redacted)
         if "n_chars" in documents.columns:
-            growth = F.when(untouched, 0).otherwise(F.length(changes["text"]) - F.length("text"))
-            changes["n_chars"] = F.col("n_chars") + growth
-        return found.withColumns(changes).drop(name)
+            found = found.withColumn("n_chars", F.col("n_chars") + F.zeroifnull(F.length(name) - F.length("text")))
+        return found.withColumn("text", F.col(name)).drop(name)
 
     def _findings(self, path: str | None) -> Column:
         arrow_type = to_arrow_type(T.ArrayType(_JUDGED))
@@ -105,9 +104,9 @@ class SecretScanner(NamedTuple):
         candidates = list(find_candidates(text))
         if not candidates:
             return []
-        described = np.array([features(found.kind, found.value, found.before, found.after, path) for found in candidates])
+        described = np.array([features(one.kind, one.value, one.before, one.after, path) for one in candidates])
         return [
-            {**candidate._asdict(), "path": path, "is_secret": probability >= self.threshold, "probability": probability}
+            dict(candidate._asdict(), path=path, is_secret=probability >= self.threshold, probability=probability)
             for candidate, probability in zip(candidates, self.forest.probabilities(described).tolist())
         ]
 

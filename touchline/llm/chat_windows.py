@@ -106,7 +106,8 @@ def format_chats(
 
     # Besides its own segment, the system turn goes to all others, and a segment's last turns to the next.
     needed_until = F.expr(
-        f"least(turns_total - 1, IF(turns_before = 0 AND role = '{SYSTEM}', NULL, turns_before + {budget.history_turns}))"
+        f"""IF(turns_before = 0 AND role = '{SYSTEM}', turns_total - 1,
+            least(turns_before + {budget.history_turns}, turns_total - 1))"""
     )
     segments = F.sequence(F.floor(F.col("turns_before") / segment_turns), F.floor(needed_until / segment_turns))
     turns = turns.select("conv_id", F.explode(segments).alias("segment"), "turns_before", "role", "text")

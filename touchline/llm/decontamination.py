@@ -30,7 +30,9 @@ CLOSING_WORDS = 4
 
 _STRIDE = PASSAGE_WORDS // 2
 _SCORES_AT_ONCE = 1 << 18
-_EVIDENCE = "item_id long, overlap double, lcs_words int, run_words int, answer_found boolean, cosine double, position long"
+_EVIDENCE = (
+    "item_id long, overlap double, lcs_words int, run_words int, answer_found boolean, cosine double, position long"
+)
 
 
 class Criteria(NamedTuple):
@@ -89,10 +91,13 @@ def decontaminate(
     index: Index = Index(),
 ) -> DataFrame:
     """The rows in which `find_contamination` finds nothing, with all their columns."""
-    return match_rows(documents, _check(documents, benchmark, answer, criteria, index).where("contaminated"), "left_anti")
+    contaminated = _check(documents, benchmark, answer, criteria, index).where("contaminated")
+    return match_rows(documents, contaminated, "left_anti")
 
 
-def _check(documents: DataFrame, benchmark: DataFrame, answer: str | None, criteria: Criteria, index: Index) -> DataFrame:
+def _check(
+    documents: DataFrame, benchmark: DataFrame, answer: str | None, criteria: Criteria, index: Index
+) -> DataFrame:
     texts = documents.select("doc_id", text_digest().alias("digest"), text_or_empty())
     terms = CorpusTerms.of(texts)
     sample = sample_passages(texts, terms, index.sample_passages)
@@ -162,7 +167,9 @@ class Items:
                 confirmed[text, item] = {**evidence, "cosine": cosine}
         return ((text, evidence) for (text, _), evidence in confirmed.items())
 
-    def _candidates(self, words: Words, space: LatentSpace, sought: np.ndarray) -> Iterator[tuple[int, int, int, int, float]]:
+    def _candidates(
+        self, words: Words, space: LatentSpace, sought: np.ndarray
+    ) -> Iterator[tuple[int, int, int, int, float]]:
         """Text, item, first and last word, and cosine of each window that lies near a passage of an item."""
         # A blank half-window after each text keeps windows from spanning two texts.
         halves_per_text = -(-words.counts // _STRIDE) + 1

@@ -68,7 +68,8 @@ def score_documents(
         "base_score": F.log10((F.col("counted") + 1) / base_total),
     }
     carried = ["doc_id", held_out.alias("held_out")]
-    sums = sum_over_units(documents, carried, split_words, lexicon.withColumns(per_word), [*per_word, "score"], frequent)
+    lexicon = lexicon.withColumns(per_word)
+    sums = sum_over_units(documents, carried, split_words, lexicon, [*per_word, "score"], frequent)
     return sums.select(
         "doc_id",
         "held_out",

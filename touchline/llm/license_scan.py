@@ -82,7 +82,7 @@ def _term_frequencies(texts: DataFrame, key: Sequence[str], column: str) -> Data
 def _template_vectors(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> DataFrame:
     """Each `term` of the templates, with its `idf` over the licences and its unit-length weight in each template."""
     rows = ", ".join(f"({number}, {literal(name)}, {literal(text)})" for number, (name, text) in enumerate(templates))
-    wordings = spark.sql(f"SELECT template, license, lower(text) AS text FROM VALUES {rows} AS t(template, license, text)")
+    wordings = spark.sql(f"VALUES {rows} AS t(template, license, text)").withColumn("text", F.lower("text"))
     terms = _term_frequencies(wordings.coalesce(1), ["template", "license"], "text")
     bearers = F.size(F.collect_set("license").over(Window.partitionBy("term")))
     terms = terms.withColumn("idf", _idf(bearers, templates))

@@ -104,7 +104,9 @@ def _sign(rows: DataFrame, similarity: Similarity) -> DataFrame:
             keys = band_keys(signatures(shingles, sizes, similarity.bands * similarity.band_rows), similarity.bands)
             offsets = np.append(0, np.cumsum(sizes > 0)).astype(np.int32) * similarity.bands
             buckets = pa.ListArray.from_arrays(offsets, keys[sizes > 0].ravel())
-            yield batch.drop_columns("text").append_column("n_shingles", pa.array(sizes)).append_column("buckets", buckets)
+            yield pa.record_batch(
+                {"doc_id": batch["doc_id"], "digest": batch["digest"], "n_shingles": sizes, "buckets": buckets}
+            )
 
     signed = rows.mapInArrow(sign, "doc_id long, digest binary, n_shingles long, buckets array<long>")
     least = F.min(F.struct("digest", "n_shingles", "buckets")).alias("least")

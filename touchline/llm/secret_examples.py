@@ -29,7 +29,8 @@ _OTHER_PATHS = ("", "", "", "src/main.py", "forum/thread.html", "crawl")
 def labelled_example(random: Random, prose: Sequence[str]) -> Iterator[tuple[Candidate, str, bool]]:
     """The candidates of one made-up line amid words of `prose`, each with a path and whether it is a secret."""
     is_secret = random.random() < 0.45
-    path = random.choice(_OTHER_PATHS * 2 + _LIVE_PATHS + _EXAMPLE_PATHS + (_LIVE_PATHS if is_secret else _EXAMPLE_PATHS))
+    likelier = _LIVE_PATHS if is_secret else _EXAMPLE_PATHS
+    path = random.choice(_OTHER_PATHS * 2 + _LIVE_PATHS + _EXAMPLE_PATHS + likelier)
     snippet, value = _secret(random) if is_secret else _look_alike(random, prose)
     lead = " ".join(random.choices(prose, k=random.randrange(4))) + " "
     noise = random.choice(["", "", "", "", ".", ",", random.choice("!#$%*") * random.randint(1, 3)])
@@ -93,7 +94,8 @@ def _placeholder(random: Random, word: str) -> str:
     masked = random.choice("xX*0") * random.randint(8, 40)
     references = [f"<{phrase}>", f"${{{name.upper()}}}", f"[{phrase.upper()}]", f"os.environ[{name}]", f"self.{name}"]
     counting = random.choice([string.digits * 3, string.ascii_lowercase])[: random.randint(8, 26)]
-    return random.choice([phrase, phrase.upper(), masked, random.choice(ISSUER_PREFIXES) + masked, counting, word, *references])
+    masked_key = random.choice(ISSUER_PREFIXES) + masked
+    return random.choice([phrase, phrase.upper(), masked, masked_key, counting, word, *references])
 
 
 def _random_token(random: Random) -> str:

@@ -119,7 +119,8 @@ def _targets(sizes: DataFrame, weights: DataFrame, share: float, max_copies: int
     open_weight = F.sum("weight").over(everything) - F.zeroifnull(
         F.sum("weight").over(filling.rowsBetween(Window.unboundedPreceding, -1))
     )
-    sources = sources.withColumn("level", F.try_divide(share * F.sum("source_size").over(everything) - full, open_weight))
+    words_left = share * F.sum("source_size").over(everything) - full
+    sources = sources.withColumn("level", F.try_divide(words_left, open_weight))
     sources = sources.withColumn("target", F.least("cap", F.col("weight") * F.max("level").over(everything)))
     rate = F.zeroifnull(F.try_divide("target", "source_size"))
     return sources.select(

@@ -67,7 +67,8 @@ def signatures(elements: np.ndarray, sizes: np.ndarray, slots: int) -> np.ndarra
         unfinished = least.reshape(-1, slots)[sets].max(axis=1) == _EMPTY
         if not unfinished.all():
             going_on = np.repeat(unfinished, sizes[sets])
-            sets, set_at, shuffle_at, states = sets[unfinished], set_at[going_on], shuffle_at[going_on], states[going_on]
+            sets = sets[unfinished]
+            set_at, shuffle_at, states = set_at[going_on], shuffle_at[going_on], states[going_on]
     return least.reshape(-1, slots)
 
 

@@ -9,11 +9,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# What a comparison counts, in percent: by words, by a part of the longer name, and by a part of a
-# name that is more than FAR_LONGER times as long.
+# What a comparison counts, in percent: by words, by a part of a name that is at least LONGER times as
+# long, and by a part of one that is more than FAR_LONGER times as long.
 WORD_WEIGHT = 95
 PART_WEIGHT = 90
 FAR_PART_WEIGHT = 60
+LONGER = 1.5
 FAR_LONGER = 8
 
 
@@ -51,7 +52,7 @@ def weighted_ratio(left: str, right: str, above: float = 0) -> float | None:
     in_order = [" ".join(side) for side in words]
     shared = sorted(set(words[0]) & set(words[1]))
     scores = [ratio(short, long)]
-    if len(long) < 1.5 * len(short):
+    if len(long) < LONGER * len(short):
         core = " ".join(shared)
         first, second = (" ".join(shared + sorted(set(side) - set(shared))) for side in words)
         pairs = (in_order, (core, first), (core, second), (first, second))

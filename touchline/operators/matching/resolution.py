@@ -5,11 +5,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.functions.similarity import FAR_LONGER, weighted_score
-from touchline.functions.text import sorted_words, strip_terms
+from touchline.functions.similarity import weighted_score
+from touchline.functions.text import strip_terms
 from touchline.operators.columns import recode
 from touchline.operators.joins import lookup_join
-from touchline.operators.matching.blocks import signature_join
+from touchline.operators.matching.weighted_candidates import close_candidates, sharing_a_word
 from touchline.operators.ranking import dedup_keep_first
 from touchline.operators.sets import distinct_values
 from touchline.runtime import Measured, measure
@@ -25,23 +25,30 @@ def cleaned_choices(choices: DataFrame, name: str, order_by: str, terms: Sequenc
     return measure(dedup_keep_first(cleaned, ["choice"], ["first_seen"]))
 
 
-def weighted_matches(names: DataFrame, name: str, choices: Measured, threshold: float) -> DataFrame:
+def weighted_candidates(
+    names: DataFrame, name: str, choices: Measured, threshold: float, best_only: bool = False
+) -> DataFrame:
+    """The distinct pairs of `name` and `choice` that must be scored to find all matches, or each name's best."""
+    distinct = distinct_values(names, [name])
+    close = close_candidates(distinct, choices.table.select("choice"), threshold, choices.rows)
+    by_word = sharing_a_word(distinct, choices.table, threshold, choices.rows, best_only)
+    return close.union(by_word).distinct().toDF(name, "choice")
+
+
+def weighted_matches(
+    names: DataFrame, name: str, choices: Measured, threshold: float, best_only: bool = False
+) -> DataFrame:
     """Every distinct cleaned `name` and `choice` whose `weighted_score` is strictly above `threshold`.
 
-    To pass, two names need a common subsequence that few edits interrupt, so part of it is unbroken:
-    at least three characters from a score of 80, and two from 67. Only pairs that share such a run,
-    as written or with their words sorted, are scored.
+    With `best_only`, pairs that cannot be a name's best may be left out.
     """
-    run = 3 if threshold >= 80 else 2 if threshold >= 67 else 1
-    left = _runs(distinct_values(names, [name]), name, run, own_mark="<", other_mark=">")
-    right = _runs(choices.table, "choice", run, own_mark=">", other_mark="<")
-    candidates = signature_join(left, right, "choice", choices.rows).select(name, "choice").distinct()
+    candidates = weighted_candidates(names, name, choices, threshold, best_only)
     return candidates.withColumn("score", weighted_score(name, "choice", threshold)).where("score IS NOT NULL")
 
 
 def fuzzy_best_match(names: DataFrame, name: str, choices: Measured, threshold: float) -> DataFrame:
     """Each distinct name's best row of `cleaned_choices` above `threshold`. Ties go to the one seen first."""
-    matches = weighted_matches(names, name, choices, threshold).join(choices.for_join(), "choice")
+    matches = weighted_matches(names, name, choices, threshold, best_only=True).join(choices.for_join(), "choice")
     best = dedup_keep_first(matches.withColumn("_worse", -F.col("score")), [name], ["_worse", "first_seen"])
     return best.select(name, "choice", "spelling", "score")
 
@@ -63,26 +70,3 @@ def resolve_names(
         .withColumns({"resolved_name": F.coalesce("_alias", "choice", "cleaned_name"), "method": F.expr(method)})
         .drop("_alias", "choice")
     )
-
-
-def _runs(names: DataFrame, name: str, run: int, own_mark: str, other_mark: str) -> DataFrame:
-    """One row for each name and distinct `signature`: a run of characters in any of its compared forms."""
-    # The ends of a name count as characters, which keeps the bound true for very short names.
-    edge = F.lit(" " if run > 1 else "")
-    forms = [F.concat(edge, form, edge) for form in (F.col(name), sorted_words(name), sorted_words(name, True))]
-
-    def pieces(text: str, size: int, mark: str) -> str:
-        starts = f"sequence(1, greatest(length({text}) - {size - 1}, 1))"
-        return f"transform({starts}, start -> xxhash64('{mark}', substring({text}, start, {size})))"
-
-    kinds = [f"flatten(transform(_forms, form -> {pieces('form', run, '=')}))"]
-    # A name shorter than a run can still lie whole inside a name of the other side.
-    for size in range(1, run):
-        kinds.append(f"IF(length(_name) = {size}, array(xxhash64('{own_mark}', _name)), array())")
-        kinds.append(f"IF(length(_name) <= {FAR_LONGER * size}, {pieces('_name', size, other_mark)}, array())")
-    signatures = F.expr(f"explode(array_distinct(concat({', '.join(kinds)}))) AS signature")
-    return (
-        names.where(F.length(name) > 0)
-        .select(F.col(name).alias("_name"), F.array_distinct(F.array(*forms)).alias("_forms"))
-        .select(F.col("_name").alias(name), signatures)
-    )

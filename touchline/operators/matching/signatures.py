@@ -1,0 +1,134 @@
+"""Signatures of which any two similar names share one, and unlike names hardly any (after Pagh, 2016).
+
+Two names that pass a threshold are at most d insertions and deletions apart, where d follows from
+their lengths. Give every character a vector of d + 1 digits modulo a prime. A direction keeps the
+characters whose vectors are not orthogonal to it, and a signature is what is left of the name. Any d
+vectors have a direction orthogonal to them all, which strikes out every edited character, so there
+the two names read the same. Modulo 2 a signature keeps half of a name, modulo 3 two thirds.
+
+The directions for d edits are among those for more, so a name signs once, for its largest budget.
+Beyond a few edits the directions are too many. The characters are then dealt into parts, of which
+one must hold few of the edits, and each part is signed on its own.
+"""
+
+import math
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+# Characters share a vector by the low byte of their code point, which bounds the frequency table.
+SLOTS = 256
+
+# From so many names on: the most edits that are covered modulo 3, and modulo 2. More names repay more signatures.
+STRENGTHS = ((0, 0, 7), (100_000, 0, 9), (2_000_000, 5, 11))
+
+# The usual odd constant of multiplicative hashing, 2^64 over the golden ratio.
+MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+SIGNED = T.StructType().add("sketch", T.LongType()).add("signatures", T.ArrayType(T.LongType()))
+
+_TRIAL_VECTORS = 48
+_OCCURRENCES = 16
+
+
+class Covering:
+    """Vectors and directions modulo `prime` that cover up to `edits` edits.
+
+    Given how often each slot occurs in a name, the vectors are chosen, most frequent slot first, so that no
+    direction is left with only rare characters.
+    """
+
+    def __init__(self, prime: int, edits: int, rates: np.ndarray):
+        self.prime, self.edits, random = prime, edits, np.random.default_rng(0)
+        self.direction_counts = np.cumsum(prime ** np.arange(edits + 1))
+        numbers = np.concatenate([np.arange(prime**digit, 2 * prime**digit) for digit in range(edits + 1)])
+        self._directions = (numbers // prime ** np.arange(edits + 1)[:, None] % prime).astype(np.float32)
+        self.vectors = random.integers(prime, size=(_OCCURRENCES, SLOTS, edits + 1)).astype(np.float32)
+
+        collisions = np.repeat(1 / self.direction_counts, prime ** np.arange(edits + 1))
+        for slot in np.argsort(-rates, kind="stable")[: np.count_nonzero(rates)]:
+            trials = random.integers(prime, size=(_TRIAL_VECTORS, edits + 1)).astype(np.float32)
+            outcomes = collisions * np.where(self._keeps(trials, edits), 1 / (1 + 4 * rates[slot]), 1)
+            best = outcomes.sum(axis=1).argmin()
+            self.vectors[0, slot], collisions = trials[best], outcomes[best]
+
+    def readings(self, codes: np.ndarray, vectors: np.ndarray, edits: int, seed: int) -> np.ndarray:
+        """A hash of what each direction for so many `edits` keeps of each row of `codes`."""
+        first = (4 * seed + self.prime) << 32
+        hashes = np.arange(first, first + self.direction_counts[edits], dtype=np.uint64) * MULTIPLIER
+        hashes = np.tile(hashes, (len(codes), 1))
+        for code, vector in zip(codes.T, vectors.swapaxes(0, 1)):
+            mixed = (hashes ^ (hashes >> np.uint64(29)) ^ code[:, None]) * MULTIPLIER
+            np.copyto(hashes, mixed, where=self._keeps(vector, edits))
+        return hashes
+
+    def _keeps(self, vectors: np.ndarray, edits: int) -> np.ndarray:
+        return (vectors @ self._directions[:, : self.direction_counts[edits]]).astype(np.uint8) % self.prime > 0
+
+
+class SignatureScheme:
+    """The signatures of names, given a threshold, the number of `names` sought and how often each slot occurs."""
+
+    def __init__(self, threshold: float, names: int, frequencies: np.ndarray | None = None):
+        self.threshold = threshold
+        rates = np.zeros(SLOTS) if frequencies is None else frequencies / max(names, 1)
+        _, few, many = max(strength for strength in STRENGTHS if strength[0] <= names)
+        self._coverings = [Covering(prime, edits, rates) for prime, edits in ((3, few), (2, many)) if edits]
+
+    def signature_count(self, length: int) -> int:
+        """How many signatures a name of this length has."""
+        budgets = self._budgets(length).items()
+        return int(sum(parts * covering.direction_counts[edits] for (covering, parts), edits in budgets))
+
+    def column(self, name: Column | str, ordered: bool = True) -> Column:
+        """`sign` as a struct column."""
+
+        def sign(names: pd.Series) -> pd.DataFrame:
+            return self.sign(names, ordered)
+
+        return F.pandas_udf(sign, SIGNED).asNondeterministic()(name)
+
+    def sign(self, names: pd.Series, ordered: bool = True) -> pd.DataFrame:
+        """Each name's `signatures`, and a `sketch` of 64 bits in which an edit changes exactly one.
+
+        Unless `ordered`, the signatures also hold if the characters of either name are rearranged.
+        """
+        parts = [self._sign(same, int(length), ordered) for length, same in names.groupby(names.str.len())]
+        return pd.concat(parts).sort_index() if parts else pd.DataFrame(columns=SIGNED.names)
+
+    def _sign(self, names: pd.Series, length: int, ordered: bool) -> pd.DataFrame:
+        text = "".join(names).encode("utf-32-le")
+        codes = np.frombuffer(text, dtype="<u4").astype(np.uint64).reshape(len(names), length)
+        # Regardless of order, a name is a set: its first "a", its second "a", and so on.
+        characters, places = np.sort(codes, axis=1), np.arange(length)
+        firsts = np.where(np.diff(characters, axis=1, prepend=characters[:, :1]) > 0, places, 0)
+        occurrences = places - np.maximum.accumulate(firsts, axis=1)
+        members = (characters + (occurrences.astype(np.uint64) << np.uint64(21))) * MULTIPLIER
+
+        signatures = []
+        for (covering, parts), edits in self._budgets(length).items():
+            if ordered and parts == 1:
+                signatures.append(covering.readings(codes, covering.vectors[0, codes % SLOTS], edits, 0))
+                continue
+            # So many edits could touch every letter of a long name, but not most of its members.
+            vectors = covering.vectors[occurrences % _OCCURRENCES, characters % SLOTS]
+            part_of = (characters.astype(np.int64) + occurrences)[..., None] % parts
+            for part in range(parts):
+                signatures.append(covering.readings(members, vectors * (part_of == part), edits, parts + part))
+        sketches = np.bitwise_xor.reduce(np.uint64(1) << (members >> np.uint64(58)), axis=1)
+        columns = {"sketch": sketches.view(np.int64), "signatures": list(np.hstack(signatures).view(np.int64))}
+        return pd.DataFrame(columns, index=names.index)
+
+    def _budgets(self, length: int) -> dict[tuple[Covering, int], int]:
+        """Each covering and number of parts that a name of this length may need, with the most edits in a part."""
+        budgets: dict[tuple[Covering, int], int] = {}
+        for other in range(1, math.ceil(length * 200 / self.threshold)):
+            common = int(self.threshold * (length + other) // 200) + 1
+            if common <= min(length, other):
+                edits = length + other - 2 * common
+                covering = next((each for each in self._coverings if edits <= each.edits), self._coverings[-1])
+                parts = 1 << (edits // (covering.edits + 1)).bit_length()
+                budgets[covering, parts] = max(budgets.get((covering, parts), 0), edits // parts)
+        return budgets

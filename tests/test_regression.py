@@ -154,8 +154,8 @@ def test_fixed_effects_skip_a_group_whose_predictor_varies_only_between_levels(s
     assert_same_rows(terms.select("g", F.coalesce("predictor", "level"), "r_squared", *INFERENCE), expected)
 
 
-@pytest.mark.parametrize("max_direct_hosts", [1000, 2], ids=["direct", "iterative"])
-def test_two_way_effects_agree_with_indicator_columns(spark, max_direct_hosts):
+@pytest.mark.parametrize("tile_hosts", [512, 2], ids=["one tile", "several"])
+def test_two_way_effects_agree_with_indicator_columns(spark, tile_hosts):
     rng = np.random.default_rng(5)
     # Players 0 to 7 move among three clubs, 8 and 9 between two others, and 10 never moves.
     players = [*rng.integers(8, size=30).tolist(), 8, 8, 9, 9, 9, 10]
@@ -167,10 +167,27 @@ def test_two_way_effects_agree_with_indicator_columns(spark, max_direct_hosts):
     effects = [*indicators(players)[1], *indicators(clubs)[1]]
     free, absorbed = Fit(y, x, *effects), Fit(y, *effects)
     expected = [("free", free.coefficients[1], free.r_squared), ("absorbed", None, absorbed.r_squared)]
-    fits = two_way_fixed_effects(df, "y", "x", "p", "c", ["g"], max_direct_hosts)
+    fits = two_way_fixed_effects(df, "y", "x", "p", "c", ["g"], tile_hosts)
     assert_same_rows(fits.select("g", "slope", "r_squared"), [*expected, ("one row", None, None)])
 
 
+def test_two_way_effects_are_exact_on_long_thin_chains_of_clubs(spark):
+    rng = np.random.default_rng(6)
+    # One player links each club to the next, in two chains. A few others close long loops.
+    moves = [(club, club + 1) for club in range(1100) if club != 700] + rng.integers(700, size=(40, 2)).tolist()
+    x, y = rng.normal(size=(2, len(moves), 2))
+    rows = [("g", p, clubs[i], float(x[p, i]), float(y[p, i])) for p, clubs in enumerate(moves) for i in (0, 1)]
+    df = spark.createDataFrame(rows, "g string, p int, c int, x double, y double")
+    (fit,) = two_way_fixed_effects(df, "y", "x", "p", "c", ["g"]).collect()
+
+    # With two rows each, taking differences removes the players' effects.
+    old, new = np.eye(1101)[np.transpose(moves)]
+    design, change = np.column_stack([x[:, 1] - x[:, 0], new - old]), y[:, 1] - y[:, 0]
+    solution = np.linalg.lstsq(design, change)[0]
+    r_squared = 1 - np.sum((change - design @ solution) ** 2) / 2 / (y.size * y.var())
+    assert (fit.host_count, fit.slope, fit.r_squared) == pytest.approx((1101, solution[0], r_squared), rel=1e-7)
+
+
 def test_huber_fit_survives_leverage_points_and_skips_degenerate_groups(spark):
     rng = np.random.default_rng(7)
     x = np.append(rng.normal(size=60), [90.0, -45.0])

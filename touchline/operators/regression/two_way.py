@@ -3,45 +3,40 @@
 The finer factor, the unit, is removed exactly by subtracting its means. That leaves a linear system
 in the effects of the coarser one, the host, whose matrix is the Laplacian of the graph in which
 units that move link their hosts (Abowd, Creecy and Kramarz, 2002). The graph has at most one edge
-per two hosts, whatever the number of rows.
+per two hosts, whatever the number of rows. The system is solved by block elimination over tiles,
+which is exact after a known number of rounds however thinly the hosts are linked.
 """
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.operators.columns import drop_null_rows
 from touchline.operators.joins import join_groups
 from touchline.operators.regression.least_squares import R_SQUARED
-from touchline.runtime import carry_over, lookup_table, materialize, measure
+from touchline.runtime import materialize
 
 # A regressor is absorbed when the effects leave less than this share of its variance.
 ABSORBED_SHARE = 1e-10
 
-# A system needs more iterations while its squared residual is more than rounding, relative or absolute.
-UNSOLVED = "unexplained > 1e-16 * so_far + 1e-24"
+# In a Laplacian scaled to a unit diagonal, a direction this weak is one that the effects leave free.
+FREE_DIRECTION = 1e-11
 
 PRODUCTS = {"xx": ("x", "x"), "xy": ("x", "y"), "yy": ("y", "y")}
 
 
 def two_way_fixed_effects(
-    df: DataFrame,
-    y: str,
-    x: str,
-    unit: str,
-    host: str,
-    by: Sequence[str],
-    max_direct_hosts: int = 1000,
-    max_iterations: int = 1000,
+    df: DataFrame, y: str, x: str, unit: str, host: str, by: Sequence[str], tile_hosts: int = 512
 ) -> DataFrame:
     """Per group: `n`, `unit_count`, `host_count`, the `slope` of `y` on `x`, `r_squared` and `iterations`.
 
     The slope is null where the effects explain `x` entirely. A unit should have few hosts, as a
-    player has at most one club per season. The host system is solved directly, inside a task, up
-    to `max_direct_hosts` hosts per group, and by distributed conjugate gradients beyond.
+    player has at most one club per season. Each iteration eliminates about `tile_hosts` hosts of
+    every group, and a task holds at most four tiles of that side.
     """
     rows = drop_null_rows(df, [y, x, unit, host]).select(
         *by, F.col(unit).alias("unit"), F.col(host).alias("host"), F.col(x).alias("x"), F.col(y).alias("y")
@@ -71,11 +66,7 @@ def two_way_fixed_effects(
         .groupBy(*by, "host", "other")
         .agg(F.expr("sum(spell_rows * other_rows / unit_rows) AS weight"))
     )
-    most_hosts = hosts.groupBy(*by).count().agg(F.max("count")).first()[0] or 0
-    if most_hosts <= max_direct_hosts:
-        absorbed, iterations = _solve_directly(hosts, links, by), 1
-    else:
-        absorbed, iterations = _conjugate_gradients(hosts, materialize(links), by, max_iterations)
+    absorbed, iterations = _eliminate_hosts(hosts, links, by, tile_hosts)
 
     totals = rows.groupBy(*by).agg(
         F.expr("count(1) AS n"),
@@ -96,60 +87,67 @@ def two_way_fixed_effects(
     )
 
 
-def _solve_directly(hosts: DataFrame, links: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The parts `host_xx`, `host_xy` and `host_yy` of the within-unit products that the hosts explain."""
-
-    def solve(edges: pd.DataFrame) -> pd.DataFrame:
-        nodes = edges.drop_duplicates("host")
-        place = pd.Index(nodes["host"])
-        laplacian = np.diag(nodes["degree"])
-        laplacian[place.get_indexer(edges["host"]), place.get_indexer(edges["other"])] = -edges["weight"]
-        sums = nodes[["x", "y"]].to_numpy()
-        explained = sums.T @ np.linalg.pinv(laplacian, rtol=1e-12, hermitian=True) @ sums
-        return edges.head(1)[list(by)].assign(host_xx=explained[0, 0], host_xy=explained[0, 1], host_yy=explained[1, 1])
-
-    schema = hosts.select(*by, *[F.col("x").alias(f"host_{name}") for name in PRODUCTS]).schema
-    return join_groups(links, hosts, [*by, "host"]).groupBy(*by).applyInPandas(solve, schema)
-
-
-def _conjugate_gradients(
-    hosts: DataFrame, links: DataFrame, by: Sequence[str], max_iterations: int
-) -> tuple[DataFrame, int]:
-    """As `_solve_directly`, with every vector a table: one system per group and variable, Jacobi-scaled."""
-    system = [*by, "variable"]
-    sums = hosts.unpivot([*by, "host", "degree"], ["x", "y"], "variable", "residual")
-    state = materialize(sums.selectExpr("*", "0D AS effect", "0D AS direction", "1D AS earlier", "0D AS explained"))
-    for iteration in range(1, max_iterations + 1):
-        progress = state.groupBy(*system).agg(
-            F.expr("sum(residual * residual / degree) AS unexplained"), F.expr("max(explained) AS so_far")
-        )
-        progress = measure(progress.selectExpr("*", f"{UNSOLVED} AS open"))
-        if progress.table.where("open").isEmpty():
-            break
-        aimed = join_groups(state, progress.for_join(), system).withColumn(
-            "direction", F.expr("IF(open, residual / degree + unexplained / earlier * direction, 0)")
-        )
-        pulls = (
-            join_groups(links, aimed.selectExpr(*system, "host AS other", "direction"), [*by, "other"])
-            .groupBy(*system, "host")
-            .agg(F.expr("sum(weight * direction) AS pull"))
-        )
-        pulled = join_groups(aimed, pulls, [*system, "host"])
-        pushed = carry_over(pulled.selectExpr("*", "degree * direction - pull AS push"))
-        strides = pushed.groupBy(*system).agg(
-            F.expr("coalesce(try_divide(max(unexplained), sum(direction * push)), 0) AS stride")
-        )
-        state = join_groups(pushed, lookup_table(strides), system).selectExpr(
-            *system,
-            "host",
-            "degree",
-            "residual - stride * push AS residual",
-            "effect + stride * direction AS effect",
-            "direction",
-            "unexplained AS earlier",
-            "explained + stride * unexplained AS explained",
-        )
-    else:
-        raise RuntimeError(f"The host effects did not converge in {max_iterations} iterations")
-    parts = [F.expr(f"sum(IF(variable = '{a}', effect * {b}, 0)) AS host_{name}") for name, (a, b) in PRODUCTS.items()]
-    return join_groups(state.drop("degree"), hosts, [*by, "host"]).groupBy(*by).agg(*parts), iteration
+def _eliminate_hosts(hosts: DataFrame, links: DataFrame, by: Sequence[str], tile_hosts: int) -> tuple[DataFrame, int]:
+    """The parts `host_xx`, `host_xy` and `host_yy` of the within-unit products that the hosts explain.
+
+    The sums of x and y border the Laplacian as a last block. Once all blocks of hosts are eliminated,
+    the corner holds minus those parts. Also returns the number of blocks.
+    """
+    blocks = max(1, math.ceil((hosts.groupBy(*by).count().agg(F.max("count")).first()[0] or 0) / tile_hosts))
+    tiles = _tiles(hosts, links, by, blocks)
+
+    def eliminate(key: tuple, parts: pd.DataFrame) -> pd.DataFrame:
+        """Take from one tile what the pivot block passes on to it."""
+        *_, row, column, pivot = key
+        held = {(part.row, part.col): np.frombuffer(part.cells).reshape(part.height, -1) for part in parts.itertuples()}
+        tile = held.get((row, column))
+        if (pivot, row) in held and (pivot, column) in held:
+            strengths, directions = np.linalg.eigh(held[pivot, pivot])
+            root = (directions[:, strengths > FREE_DIRECTION] / np.sqrt(strengths[strengths > FREE_DIRECTION])).T
+            tile = (0 if tile is None else tile) - (root @ held[pivot, row]).T @ (root @ held[pivot, column])
+        return pd.DataFrame([] if tile is None else [(*key[:-1], len(tile), tile.tobytes())])
+
+    for pivot in range(blocks):
+        # A tile of the pivot's row goes to all in its own row and column, and the pivot tile to all that remain.
+        later = f"sequence({pivot + 1}, {blocks})"
+        sent = tiles.selectExpr("*", f"explode(IF(row = {pivot}, {later}, array(row))) AS one")
+        sent = sent.selectExpr("*", f"explode(IF(col = {pivot}, sequence(one, {blocks}), array(col))) AS other")
+        sent = sent.selectExpr("*", "least(one, other) AS to_row", "greatest(one, other) AS to_col", f"{pivot} AS step")
+        tiles = materialize(sent.groupBy(*by, "to_row", "to_col", "step").applyInPandas(eliminate, tiles.schema))
+
+    @F.pandas_udf("host_xx double, host_xy double, host_yy double")
+    def explained(corners: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([-np.frombuffer(cells)[[0, 1, 3]] for cells in corners])
+
+    return tiles.select(*by, explained("cells").alias("parts")).select(*by, "parts.*"), blocks
+
+
+def _tiles(hosts: DataFrame, links: DataFrame, by: Sequence[str], blocks: int) -> DataFrame:
+    """The bordered Laplacian, scaled to a unit diagonal, as dense `cells` for each `row` and `col` on or above it."""
+    block = Window.partitionBy(*by, "block")
+    hosts = hosts.withColumn("block", F.pmod(F.xxhash64("host"), F.lit(blocks)).cast("int"))
+    place, size = F.row_number().over(block.orderBy("host")) - 1, F.count("*").over(block).cast("int")
+    hosts = hosts.withColumn("seat", F.struct("block", place.alias("place"), size.alias("size"), "degree"))
+
+    others = hosts.selectExpr(*by, "host AS other", "seat AS other_seat")
+    edges = join_groups(join_groups(links, hosts, [*by, "host"]), others, [*by, "other"])
+    border = [f"struct({blocks} AS block, {place} AS place, 2 AS size, 1D AS degree)" for place in (0, 1)]
+    entries = edges.where("seat.block <= other_seat.block").selectExpr(*by, "seat", "other_seat", "-weight AS entry")
+    own_entries = f"inline(arrays_zip(array(seat, {', '.join(border)}), array(degree, x, y)))"
+    entries = entries.union(hosts.selectExpr(*by, "seat", own_entries))
+    entries = entries.selectExpr(
+        *by,
+        "seat.block AS row",
+        "other_seat.block AS col",
+        "seat.size AS height",
+        "other_seat.size AS width",
+        "seat.place * other_seat.size + other_seat.place AS cell",
+        "entry / sqrt(seat.degree * other_seat.degree) AS entry",
+    )
+
+    def assemble(key: tuple, cells: pd.DataFrame) -> pd.DataFrame:
+        *tile, height, width = key
+        return pd.DataFrame([(*tile, height, np.bincount(cells["cell"], cells["entry"], height * width).tobytes())])
+
+    schema = entries.selectExpr(*by, "row", "col", "height", "binary(NULL) AS cells").schema
+    return entries.groupBy(*by, "row", "col", "height", "width").applyInPandas(assemble, schema)

@@ -1,18 +1,21 @@
 """Models that learn from past seasons and are judged on the latest one: market value and role."""
 
 import logging
+import sys
+from collections.abc import Mapping
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.football import PLAYER_SEASON, ROLE_METRICS, ROLES
+from touchline.functions.text import literal
 from touchline.operators.columns import drop_null_rows, filter_values
-from touchline.operators.joins import join_groups
+from touchline.operators.joins import join_groups, lookup_join
 from touchline.operators.quantiles import MEDIAN, exact_quantiles, value_counts
 from touchline.plans.mart.build import FIGURES, source_mart
 from touchline.plans.mart.views import METRIC_FORMULAS, VALUE, read_metrics
@@ -24,72 +27,117 @@ log = logging.getLogger(__name__)
 # Values are modelled on a log scale, from this many millions below zero so that 0 has a logarithm.
 VALUE_OFFSET = 0.1
 
-# Clubs and leagues are hashed to this many inputs, so the model's size does not depend on the data.
-HASHED_INPUTS = 1024
+# Every league, and then every club, has an effect of its own. It is drawn towards 0 as if by so many more rows.
+EFFECTS = ("competition", "club_name")
+SHRINKING_ROWS = 5
+
+# The role model is fitted until its loss changes by less than this share. The limit only guards against a runaway.
+ROLE_TOLERANCE = 1e-5
+ROLE_ITERATION_LIMIT = 2000
 
 AGE_STEPS = range(18, 38)
 SEASON_COUNTS = ("goals", "shots", "progressive_passes", "tackles", "interceptions", "clearances", "blocks")
 
 
-def value_inputs(metrics: DataFrame) -> tuple[DataFrame, list[str]]:
-    """Add the value model's numeric inputs to rows of role metrics, and name them.
+def value_inputs() -> dict[str, str]:
+    """The value model's numeric inputs, as SQL over rows of role metrics.
 
     Age counts year by year, since value first rises and then falls with it. A rate of exactly 0,
     the mark of a few minutes' play, is a signal of its own, and so is a missing one.
     """
-    inputs = {"age_missing": "double(age IS NULL)"}
+    inputs = {"year": "double(season)", "age_missing": "double(age IS NULL)"}
     inputs |= {f"age_{age}": f"IF(age >= {age}, 1D, 0D)" for age in AGE_STEPS}
     inputs |= {f"is_{role}": f"double(role = '{role}')" for role in ROLE_METRICS}
     for metric in METRIC_FORMULAS:
         inputs[f"{metric}_log"] = f"IF({metric} > 0, log1p({metric}), 0D)"
         inputs[f"{metric}_zero"] = f"IF({metric} <= 0, 1D, 0D)"
         inputs[f"{metric}_missing"] = f"double({metric} IS NULL)"
-    rows = metrics.selectExpr("*", *[f"{formula} AS {name}" for name, formula in inputs.items()])
-    return rows, ["season", *inputs]
+    return inputs
 
 
-def role_inputs(mart: DataFrame) -> tuple[DataFrame, list[str]]:
-    """Add the role model's inputs to mart rows, and name them: the roots of rates, and marks for missing ones."""
+def role_inputs() -> dict[str, str]:
+    """The role model's inputs, as SQL over mart rows: the roots of rates, and marks for missing ones."""
     inputs = {}
     for figure in FIGURES:
         # Half a match is added to the playing time, so that a few minutes give no freak rate.
         rate = f"try_divide({figure}, ninety_mins_played + 0.5)" if figure in SEASON_COUNTS else figure
         inputs[f"{figure}_root"] = f"sqrt(greatest({rate}, 0D))"
         inputs[f"{figure}_missing"] = f"double({rate} IS NULL)"
-    return mart.selectExpr("*", *[f"{formula} AS {name}" for name, formula in inputs.items()]), list(inputs)
+    return inputs
+
+
+def train_value_model(training: DataFrame, folder: str) -> str:
+    """Fit the value model to valued rows of role metrics, store it in `folder`, and return its path.
+
+    It is a ridge regression of log value, which takes one pass and aims at the median, the best guess
+    under absolute error. What that leaves unexplained gives the effects of the leagues and clubs.
+    """
+    labelled = training.withColumn("label", F.expr(f"ln(greatest({VALUE}, 0) + {VALUE_OFFSET})"))
+    ridge = LinearRegression(solver="normal", regParam=1e-4)
+    linear = Pipeline(stages=[*_features(value_inputs()), ridge]).fit(labelled)
+    in_millions = f"least(greatest(exp(prediction + effects) - {VALUE_OFFSET}, 0), {sys.float_info.max}D)"
+    path = _store([*linear.stages, _adding({"predicted": in_millions})], folder)
+
+    fitted = PipelineModel.load(path).transform(labelled.withColumn("effects", F.lit(0.0)))
+    left = materialize(fitted.groupBy(*EFFECTS).agg(F.expr("sum(label - prediction) AS miss"), F.expr("count(1) AS n")))
+    for name in EFFECTS:
+        effect = F.expr(f"sum(miss) / (sum(n) + {SHRINKING_ROWS}) AS effect")
+        drop_null_rows(left, [name]).groupBy(name).agg(effect).write.parquet(f"{path}/effects/{name}")
+        left = _with_effect(left, path, name).withColumn("miss", F.expr("miss - n * effect")).drop("effect")
+    return path
+
+
+def predict_value(metrics: DataFrame, model_path: str) -> DataFrame:
+    """Add the value in millions that a stored model has `predicted`. A club or league that is new has no effect."""
+    rows = metrics.withColumn("effects", F.lit(0.0))
+    for name in EFFECTS:
+        rows = _with_effect(rows, model_path, name).withColumn("effects", F.expr("effects + effect")).drop("effect")
+    return PipelineModel.load(model_path).transform(rows).select(*metrics.columns, "predicted")
+
+
+def train_role_model(training: DataFrame, folder: str) -> str:
+    """Fit a multinomial logistic regression to mart rows with a role, store it in `folder`, and return its path."""
+    roles = training.agg(F.sort_array(F.collect_set("role"))).first()[0]
+    classifier = LogisticRegression(
+        family="multinomial", regParam=1e-3, tol=ROLE_TOLERANCE, maxIter=ROLE_ITERATION_LIMIT
+    )
+    labelled = training.withColumn("label", F.array_position(F.lit(roles), F.col("role")) - 1.0)
+    stages = Pipeline(stages=[*_features(role_inputs()), classifier]).fit(labelled).stages
+    iterations = stages[-1].summary.totalIterations
+    if iterations < ROLE_ITERATION_LIMIT:
+        log.info("The role model met its tolerance after %d iterations", iterations)
+    else:
+        log.warning("The role model did not meet its tolerance in %d iterations", iterations)
+    naming = _adding({"predicted_role": f"array({', '.join(map(literal, roles))})[int(prediction)]"})
+    return _store([*stages, naming], folder)
+
+
+def predict_role(mart: DataFrame, model_path: str) -> DataFrame:
+    """Add a stored model's `predicted_role`, and its probability as `confidence`."""
+    confidence = F.array_max(vector_to_array(F.col("probability"))).alias("confidence")
+    return PipelineModel.load(model_path).transform(mart).select(*mart.columns, "predicted_role", confidence)
 
 
 def value_forecast(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Learn market value from role, age, club, league and metrics on past seasons, and predict the latest.
 
-    The model is a ridge regression of log value, which takes one pass and aims at the median, the
-    best guess under absolute error. Its error is reported beside that of guessing the role's median.
+    The error is reported beside that of guessing the role's median.
     """
-    rows, inputs = value_inputs(materialize(read_metrics(spark, source_dir)))
+    rows = materialize(read_metrics(spark, source_dir))
     latest = _latest_season(rows)
     training = drop_null_rows(rows.where(F.col("season") < latest), [VALUE])
     test = rows.where(F.col("season") == latest)
     shown = [*PLAYER_SEASON, "role", VALUE]
-    ceiling = training.agg(F.max(VALUE)).first()[0]
-    if ceiling is None:
+    if training.isEmpty():
         log.warning("There are no earlier valued seasons to learn from")
         return test.select(*shown, F.lit(None).cast("double").alias("predicted"))
 
-    pipeline = Pipeline(
-        stages=[
-            FeatureHasher(inputCols=["competition", "club_name"], outputCol="hashed", numFeatures=HASHED_INPUTS),
-            VectorAssembler(inputCols=[*inputs, "hashed"], outputCol="features"),
-            LinearRegression(solver="normal", regParam=1e-4),
-        ]
-    )
-    labelled = training.withColumn("label", F.expr(f"ln(greatest({VALUE}, 0) + {VALUE_OFFSET})"))
-    model, medians = concurrently(
+    path, medians = concurrently(
         spark,
-        lambda: _stored(pipeline.fit(labelled), f"{output_folder(spark, 'value_forecast', output_dir)}/value_model"),
+        lambda: train_value_model(training, f"{output_folder(spark, 'value_forecast', output_dir)}/value_model"),
         lambda: lookup_table(exact_quantiles(value_counts(training, VALUE, ["role"]), {"median": MEDIAN}, ["role"])),
     )
-    predicted = F.greatest(F.least(F.exp("prediction") - VALUE_OFFSET, F.lit(ceiling)), F.lit(0.0))
-    forecast = materialize(model.transform(test).select(*shown, predicted.alias("predicted")))
+    forecast = materialize(predict_value(test, path).select(*shown, "predicted"))
 
     errors = [F.avg(F.abs(F.col(VALUE) - F.col(guess))) for guess in ("predicted", "median")]
     error, baseline = join_groups(forecast, medians, ["role"], "left").agg(*errors).first()
@@ -100,35 +148,20 @@ def value_forecast(spark: SparkSession, source_dir: str, output_dir: str | None
 def role_imputation_model(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Learn a player's role from playing figures, so that rows without one need not drop out of the studies.
 
-    The model is a multinomial logistic regression. It predicts every row without a role, and the
-    whole latest season, which it has not seen and on which its accuracy is reported.
+    It predicts every row without a role, and the whole latest season, which it has not seen and on
+    which its accuracy is reported.
     """
-    mart = source_mart(Sources.at(spark, source_dir))
-    rows, inputs = role_inputs(materialize(mart.select(*PLAYER_SEASON, "role", *FIGURES)))
+    rows = materialize(source_mart(Sources.at(spark, source_dir)).select(*PLAYER_SEASON, "role", *FIGURES))
     latest = _latest_season(rows)
     training = filter_values(rows.where(F.col("season") < latest), "role", ROLES)
     wanted = rows.where((F.col("season") == latest) | F.isnull("role"))
     shown = [*PLAYER_SEASON, "role"]
-    roles = training.agg(F.sort_array(F.collect_set("role"))).first()[0]
-    if not roles:
+    if training.isEmpty():
         log.warning("There are no earlier seasons with a role to learn from")
         return wanted.selectExpr(*shown, "string(NULL) AS predicted_role", "double(NULL) AS confidence")
 
-    pipeline = Pipeline(
-        stages=[
-            VectorAssembler(inputCols=inputs, outputCol="features"),
-            LogisticRegression(family="multinomial", regParam=1e-4, maxIter=20),
-        ]
-    )
-    fitted = pipeline.fit(training.withColumn("label", F.array_position(F.lit(roles), F.col("role")) - 1.0))
-    model = _stored(fitted, f"{output_folder(spark, 'role_imputation_model', output_dir)}/role_model")
-    predictions = materialize(
-        model.transform(wanted).select(
-            *shown,
-            F.get(F.lit(roles), F.col("prediction").cast("int")).alias("predicted_role"),
-            F.array_max(vector_to_array(F.col("probability"))).alias("confidence"),
-        )
-    )
+    path = train_role_model(training, f"{output_folder(spark, 'role_imputation_model', output_dir)}/role_model")
+    predictions = materialize(predict_role(wanted, path).select(*shown, "predicted_role", "confidence"))
     accuracy = filter_values(predictions, "role", ROLES).agg(F.expr("avg(double(role = predicted_role))")).first()[0]
     log.info("Season %d: the predicted role is right for a share of %s", latest, accuracy)
     return predictions
@@ -138,9 +171,24 @@ def _latest_season(rows: DataFrame) -> int:
     return rows.agg(F.max("season")).first()[0] or 0
 
 
-def _stored(model: PipelineModel, folder: str) -> PipelineModel:
-    """Save a model beside those of earlier runs and load it back, so that what predicts is what is stored."""
+def _adding(columns: Mapping[str, str]) -> Transformer:
+    added = ", ".join(f"{formula} AS {name}" for name, formula in columns.items())
+    return SQLTransformer(statement=f"SELECT *, {added} FROM __THIS__")
+
+
+def _features(inputs: Mapping[str, str]) -> list[Transformer]:
+    return [_adding(inputs), VectorAssembler(inputCols=list(inputs), outputCol="features")]
+
+
+def _with_effect(rows: DataFrame, model_path: str, name: str) -> DataFrame:
+    effects = rows.sparkSession.read.schema(f"{name} string, effect double").parquet(f"{model_path}/effects/{name}")
+    return lookup_join(rows, effects, [name]).fillna({"effect": 0.0})
+
+
+def _store(stages: list[Transformer], folder: str) -> str:
+    """Save a model, from raw columns to the final prediction, beside those of earlier runs."""
+    model = PipelineModel(stages)
     path = f"{folder}/{model.uid}"
     model.save(path)
     log.info("The model is stored at %s", path)
-    return PipelineModel.load(path)
+    return path

@@ -2,6 +2,7 @@
 
 import subprocess
 import sys
+from collections import Counter
 
 import pytest
 from pyspark import cloudpickle
@@ -32,6 +33,12 @@ def largest_share(df):
     return max(sizes) / sum(sizes)
 
 
+def output_rows(plan, node_name):
+    """The rows that all nodes of one kind have put out in an executed plan."""
+    own = plan.metrics().apply("numOutputRows").value() if plan.nodeName() == node_name else 0
+    return own + sum(output_rows(plan.children().apply(n), node_name) for n in range(plan.children().size()))
+
+
 def test_the_mart_joins_without_shuffling_again_and_filters_at_the_scan(spark, small_dir):
     plan = final_plan(source_mart(Sources.at(spark, small_dir)))
     assert plan.count("Exchange hashpartitioning(player#") == 6, "once for each of the six sides"
@@ -88,3 +95,15 @@ def test_a_crowded_signature_or_merge_key_is_spread_over_tasks(spark, hot, as_if
         merged, rows = wide_outer_merge(tables, ["name"])
         assert merged.count() == rows == ROWS + ROWS // 3
         assert largest_share(merged) < 0.2
+
+
+def test_a_key_that_repeats_in_every_table_is_merged_in_bounded_slices(spark, as_if_large, configured):
+    sizes = [4] * 7 + [5]
+    tables = {f"t{n}": spark.range(0, sizes[n], 1, 1).selectExpr("'hot' AS k", f"id AS c{n}") for n in range(8)}
+    with configured({TASK_ROWS: "1000", "spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.enabled": "false"}):
+        merged, rows = wide_outer_merge(tables, ["k"])
+        placed = merged.withColumn("task", F.spark_partition_id())
+        result = placed.collect()
+    assert len({row[:-1] for row in result}) == len(result) == rows == 81_920
+    assert max(Counter(row.task for row in result).values()) < 0.1 * rows
+    assert output_rows(placed._jdf.queryExecution().executedPlan(), "SortMergeJoin") < 2 * rows

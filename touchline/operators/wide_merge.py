@@ -11,7 +11,8 @@ from touchline.functions.text import quoted, text_array
 from touchline.operators.columns import drop_overlapping_columns, rename_columns
 from touchline.operators.family import Family, stack
 from touchline.operators.joins import join_groups
-from touchline.runtime import lookup_table, materialize, task_rows
+from touchline.operators.prefix_sums import with_prefix_sums
+from touchline.runtime import materialize, measure, task_rows
 
 
 def separate_columns(tables: Family, keys: Sequence[str]) -> Family:
@@ -37,15 +38,15 @@ def wide_outer_merge(tables: Family, keys: Sequence[str]) -> tuple[DataFrame, in
     """
     tables = separate_columns(tables, keys)
     numbers = range(len(tables))
+    all_keys = stack(tables, keys)
+    limit = task_rows(all_keys.sparkSession)
     spine = materialize(
-        stack(tables, keys)
-        .groupBy(*keys)
+        all_keys.groupBy(*keys)
         .agg(*[F.expr(f"count_if(table_no = {n}) AS _rows_{n}") for n in numbers])
         .withColumns({"_rows": F.expr(_combinations(numbers)), "_each": F.array([f"_rows_{n}" for n in numbers])})
-        .select(*keys, "_rows", F.expr("array_position(_each, array_max(_each)) - 1 AS _largest"))
+        .select(*keys, "_rows", F.expr(f"IF(_rows > {limit}, _each, NULL) AS _each"))
     )
     rows, most = spine.agg(F.sum("_rows"), F.max("_rows")).first()
-    limit = task_rows(spine.sparkSession)
     if (most or 0) > limit:
         return _merge_in_slices(spine, tables, keys, limit), rows
     merged = spine.select(*keys)
@@ -95,18 +96,34 @@ def _combinations(numbers: range) -> str:
 
 
 def _merge_in_slices(spine: DataFrame, tables: Family, keys: Sequence[str], limit: int) -> DataFrame:
-    """Deal out the rows of a crowded key's largest table over slices, and copy its other rows to each."""
-    spine = spine.withColumn("_slices", F.expr(f"int(ceil(_rows / {limit}))"))
-    crowded = lookup_table(spine.where("_slices > 1").select(*keys, "_slices", "_largest"))
-    merged = spine.selectExpr(*keys, "_largest", "explode(sequence(0, _slices - 1)) AS _slice")
+    """Cut a crowded key's rows in each table into parts. A slice is one part of every table, so none is empty."""
+    crowded = measure(_grid(spine.where("_each IS NOT NULL"), len(tables), limit))
+    merged = spine.where("_each IS NULL").selectExpr(*keys, "0L AS _slice")
+    merged = merged.union(crowded.table.selectExpr(*keys, "explode(sequence(0, _slices - 1))"))
     for number, table in enumerate(tables.values()):
-        # Sorted, so that a task that runs again numbers its rows, copies included, as it did before.
         columns = list(map(quoted, table.columns))
-        numbered = table.sortWithinPartitions(*columns).withColumn("_row", F.monotonically_increasing_id())
-        slices = f"IF(_largest = {number}, array(pmod(hash(_row), _slices)), sequence(0, coalesce(_slices, 1) - 1))"
-        marked = join_groups(numbered, crowded, keys, "left")
-        sliced = marked.selectExpr(*columns, "_row", f"explode({slices}) AS _slice")
-        # A slice that was dealt no row stands for no combination.
+        marked = join_groups(table, crowded.for_join(), keys, "left")
+        bucket = F.pmod(F.xxhash64(*columns), F.ceil(F.col("_each")[number] / limit))
+        numbered = with_prefix_sums(marked.where("_each IS NOT NULL"), keys, bucket, columns, {"_lines": F.lit(1)})
+        # The slice numbers have one digit per table. A row goes to all that have its part as this table's digit.
+        parts, stride = f"_parts_{number}", f"_stride_{number}"
+        copies = numbered.selectExpr("*", f"explode(sequence(0, _slices DIV {parts} - 1)) AS _copy")
+        own_slice = f"((_copy DIV {stride}) * {parts} + _lines_before % {parts}) * {stride} + _copy % {stride}"
+        sliced = marked.where("_each IS NULL").selectExpr(*columns, "0L AS _slice")
+        sliced = sliced.union(copies.selectExpr(*columns, own_slice))
         merged = join_groups(merged, sliced.hint("merge"), [*keys, "_slice"], "left")
-        merged = merged.where(f"_row IS NOT NULL OR _largest <> {number}").drop("_row")
-    return merged.drop("_largest", "_slice")
+    return merged.drop("_slice")
+
+
+def _grid(crowded: DataFrame, table_count: int, limit: int) -> DataFrame:
+    """Add each table's number of parts, such that a slice has at most `limit` combinations.
+
+    The tables that are joined last stay whole where they can, so the rows multiply as late as possible.
+    """
+    grid = crowded.selectExpr("*", f"{limit}L AS _room", "1L AS _slices")
+    for number in reversed(range(table_count)):
+        rows, parts = f"greatest(_each[{number}], 1)", f"_parts_{number}"
+        grid = grid.selectExpr("*", f"ceil({rows} / _room) AS {parts}", f"_slices AS _stride_{number}")
+        room_left = F.expr(f"_room DIV ceil({rows} / {parts})")
+        grid = grid.withColumns({"_room": room_left, "_slices": F.expr(f"_slices * {parts}")})
+    return grid.drop("_room")

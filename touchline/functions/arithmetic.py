@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 MILLION = 1_000_000
 BUCKETS_PER_LOG_UNIT = 512
+FINEST_LEVEL = 2
 
 
 def in_millions(euros: Column | str) -> Column:
@@ -38,10 +39,11 @@ def percent(part: str, whole: str, scale: int | None = None) -> Column:
     return F.bround(exact, scale).cast("double")
 
 
-def value_bucket(value: Column | str) -> Column:
+def value_bucket(value: Column | str, level: int = 0) -> Column:
     """A bucket number that never falls as the value rises.
 
     Buckets are about 0.2% of the value wide, so their number is bounded whatever the row count, and
-    no sampling pass is needed to place them. Ordered work on a huge group is cut along them.
+    no sampling pass is needed to place them. Ordered work on a huge group is cut along them. Each
+    further `level` cuts a bucket into 65,536, and at FINEST_LEVEL a double has few digits left.
     """
-    return F.floor(F.signum(value) * F.log1p(F.abs(value)) * BUCKETS_PER_LOG_UNIT)
+    return F.floor(F.signum(value) * F.log1p(F.abs(value)) * (BUCKETS_PER_LOG_UNIT << 16 * level))

@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchline.functions.arithmetic import value_bucket
+from touchline.functions.arithmetic import FINEST_LEVEL, value_bucket
 from touchline.operators.joins import join_groups
-from touchline.runtime import measure
+from touchline.runtime import measure, task_rows
 
 
 def nearest_join(left: DataFrame, right: DataFrame, value: str, by: Sequence[str], tie_break: str) -> DataFrame:
@@ -50,17 +50,24 @@ def _neighbours(by: Sequence[str], order: str, low: str, high: str, reach: int)
     }
 
 
-def _neighbours_by_bucket(points: DataFrame, by: Sequence[str], value: str) -> DataFrame:
-    """Search within narrow buckets, falling back on the outermost offers of the buckets around."""
-    cell = [*by, "_bucket"]
-    points = points.withColumn("_bucket", value_bucket(value))
-    offered = F.col("_offer")[value]
+def _neighbours_by_bucket(points: DataFrame, by: Sequence[str], value: str, level: int = 0) -> DataFrame:
+    """Search within narrow buckets, falling back on the outermost offers of the buckets around.
+
+    If a bucket is still too full for one task, the search within buckets is cut in the same way.
+    """
+    bucket, offered = f"_bucket_{level}", F.col("_offer")[value]
+    cell = [*by, bucket]
+    points = points.withColumn(bucket, value_bucket(value, level))
     ends = points.groupBy(*cell).agg(
-        F.max_by("_offer", offered).alias("_top"), F.min_by("_offer", offered).alias("_bottom")
-    )
-    around = ends.withColumns(_neighbours(by, "_bucket", "_top", "_bottom", reach=-1))
-    around = around.select(*cell, F.col("_below").alias("_earlier"), F.col("_above").alias("_later"))
-    inside = points.withColumns(_neighbours(cell, value, "_offer", "_offer", reach=0))
-    return join_groups(inside, around, cell).withColumns(
-        {"_below": F.coalesce("_below", "_earlier"), "_above": F.coalesce("_above", "_later")}
+        F.max_by("_offer", offered).alias("_top"),
+        F.min_by("_offer", offered).alias("_bottom"),
+        F.count("*").alias("_values"),
     )
+    around = measure(ends.withColumns(_neighbours(by, bucket, "_top", "_bottom", reach=-1)).drop("_top", "_bottom"))
+    if level == FINEST_LEVEL or around.table.where(F.col("_values") > task_rows(points.sparkSession)).isEmpty():
+        inside = points.withColumns(_neighbours(cell, value, "_offer", "_offer", reach=0))
+    else:
+        inside = _neighbours_by_bucket(points, cell, value, level + 1)
+    outside = around.for_join().selectExpr(*cell, "_below AS _earlier", "_above AS _later")
+    nearest = {"_below": F.coalesce("_below", "_earlier"), "_above": F.coalesce("_above", "_later")}
+    return join_groups(inside, outside, cell).withColumns(nearest).drop("_earlier", "_later")

@@ -2,7 +2,7 @@
 
 Spark's `percentile` keeps a whole group in the memory of one task. Here rows are reduced to counts
 of distinct values, and those are ranked bucket by bucket, so a task holds either one narrow bucket
-or one row per bucket.
+or one row per bucket. A bucket that is still too full is cut again.
 """
 
 from collections.abc import Mapping, Sequence
@@ -11,10 +11,10 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchline.functions.arithmetic import value_bucket
+from touchline.functions.arithmetic import FINEST_LEVEL, value_bucket
 from touchline.operators.columns import drop_null_rows
 from touchline.operators.joins import join_groups
-from touchline.runtime import Measured, lookup_table, measure
+from touchline.runtime import Measured, lookup_table, measure, task_rows
 
 MEDIAN = Fraction(1, 2)
 QUARTILES = {"q1": Fraction(1, 4), "median": MEDIAN, "q3": Fraction(3, 4)}
@@ -99,22 +99,23 @@ def _value_at(rank: str) -> Column:
 
 def _with_ranks(counts: Measured, by: Sequence[str], shares: Sequence[Fraction]) -> DataFrame:
     """Add the group's size `_n` and the rows `_up_to` each value, at least around the wanted quantiles."""
-
-    def running(df: DataFrame, groups: Sequence[str], order: str) -> DataFrame:
-        so_far = Window.partitionBy(*groups).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-        return df.withColumn("_up_to", F.sum("frequency").over(so_far))
-
-    size = F.sum("frequency").over(Window.partitionBy(*by))
-    if counts.fits_one_task():
-        return running(counts.table, by, "value").withColumn("_n", size)
-
-    cell = [*by, "_bucket"]
-    bucketed = counts.table.withColumn("_bucket", value_bucket("value"))
-    buckets = running(bucketed.groupBy(*cell).agg(F.sum("frequency").alias("frequency")), by, "_bucket")
-    wanted = (
-        buckets.select(*cell, "_up_to", size.alias("_n"), F.expr("_up_to - frequency AS _before"))
-        .where(" OR ".join(f"{_rank(share)} BETWEEN _before - 1 AND _up_to - 1" for share in shares))
-        .drop("_up_to")
-    )
-    inside = running(join_groups(bucketed, lookup_table(wanted), cell), cell, "value")
-    return inside.withColumn("_up_to", F.expr("_before + _up_to"))
+    values, is_crowded = counts.table.withColumn("_before", F.lit(0)), not counts.fits_one_task()
+    cell, size = list(by), F.sum("frequency").over(Window.partitionBy(*by))
+
+    def running(df: DataFrame, order: str) -> DataFrame:
+        so_far = Window.partitionBy(*cell).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+        return df.withColumns({"_up_to": F.col("_before") + F.sum("frequency").over(so_far), "_n": size})
+
+    for level in range(FINEST_LEVEL + 1):
+        if not is_crowded:
+            break
+        bucket = f"_bucket_{level}"
+        values = values.withColumn(bucket, value_bucket("value", level))
+        buckets = values.groupBy(*values.drop("value", "frequency").columns)
+        buckets = running(buckets.agg(F.sum("frequency").alias("frequency"), F.count("*").alias("_values")), bucket)
+        wanted = buckets.where(" OR ".join(f"{_rank(s)} BETWEEN _up_to - frequency - 1 AND _up_to - 1" for s in shares))
+        cell, size = [*cell, bucket], F.col("_n")
+        wanted = measure(wanted.selectExpr(*cell, "_n", "_values", "_up_to - frequency AS _before"))
+        values = join_groups(values.drop("_before", "_n"), wanted.for_join().drop("_values"), cell)
+        is_crowded = not wanted.table.where(F.col("_values") > task_rows(values.sparkSession)).isEmpty()
+    return running(values, "value")

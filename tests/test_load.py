@@ -4,20 +4,24 @@ import csv
 from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, rows_of, stated_rows
-from tests.tables import read_table, spell, write_sources
+from tests.tables import arrow_table, read_table, spell, valuation, write_sources
 from touchline.cli import jobs, main
 from touchline.plans.load import warehouse
 from touchline.plans.load.cleaning import clean_stats
+from touchline.plans.load.club_history import ClubHistory
 from touchline.plans.load.deliveries import merge_deliveries, merge_delivery
-from touchline.plans.load.publishing import conform_stored_valuations, publish_folder, publish_tables
-from touchline.plans.load.star import TABLE_KEYS, load_star
+from touchline.plans.load.export import published_csv_export
+from touchline.plans.load.publishing import conform_stored_valuations, publish_folder, publish_sources, publish_tables
+from touchline.plans.load.star import TABLE_KEYS, load_star, warehouse_star_load
 from touchline.plans.load.valuations import conform_valuations
-from touchline.plans.mart.build import refresh_mart, source_mart
+from touchline.plans.mart.build import player_season_mart, refresh_mart, source_mart
+from touchline.plans.quality.audit import audit_warehouse
 from touchline.plans.quality.missing import missing_value_report, null_profile
 from touchline.plans.quality.published import check_keysets, write_catalog
 from touchline.sources.catalog import Sources
@@ -31,9 +35,10 @@ SIZE = 300
 def stored_lines(spark, folder):
     """The header and the sorted records of every CSV table in a folder, read without Spark."""
     tables = {}
-    for table in Path(folder).glob("selected_*"):
+    stored = [CsvTable(spark, str(folder), path.name) for path in Path(folder).glob("selected_*")]
+    for table in filter(CsvTable.exists, stored):
         records = []
-        for file in Path(CsvTable(spark, str(folder), table.name).current().path).glob("*.csv"):
+        for file in Path(table.current().path).glob("*.csv"):
             with open(file, newline="", encoding="utf-8") as lines:
                 header, *rest = csv.reader(lines)
             records += rest
@@ -125,6 +130,92 @@ def test_the_star_is_consistent_and_loading_again_writes_only_what_changed(spark
     assert [path.parent.name for path in tmp_path.glob("*/v000002")] == ["fact_valuation"]
 
 
+def test_the_star_gives_back_the_published_valuations(spark, awkward_dir):
+    facts = warehouse_star_load(spark, awkward_dir).drop("club_key", "league_key")
+    shown = "player_id, season, player, club_in_season, competition_name, market_value_in_eur"
+    assert_same_rows(facts, stated_rows(awkward_dir, "publish_tables", f"SELECT {shown} FROM result"))
+
+
+def test_publishing_fewer_tables_over_more_equals_publishing_into_a_new_folder(
+    spark, awkward_dir, irregular_dir, published_dir, tmp_path
+):
+    publish_sources(Sources.at(spark, awkward_dir), str(tmp_path))
+    publish_tables(spark, irregular_dir, str(tmp_path), SIZE)
+    assert stored_lines(spark, tmp_path) == stored_lines(spark, published_dir)
+
+
+def test_a_rebuilt_mart_loses_the_seasons_that_its_source_has_lost(spark, small_dir, tmp_path):
+    folder = write_sources(tmp_path / "raw", {}, base=small_dir)
+    standard = read_table(small_dir, "player_standard_stats")
+    pq.write_table(standard.filter(pc.field("season") != 2020), f"{folder}/player_standard_stats.parquet")
+    player_season_mart(spark, small_dir, str(tmp_path))
+    assert_same_rows(player_season_mart(spark, folder, str(tmp_path)), stated_rows(folder, "player_season_mart"))
+
+
+def test_the_export_replaces_ten_plain_files_that_keep_source_order(spark, awkward_dir, tmp_path):
+    (tmp_path / "selected_players.csv").write_text("an earlier export")
+    listed, files = published_csv_export(spark, awkward_dir, str(tmp_path)), {}
+    for path in tmp_path.iterdir():
+        with open(path, newline="", encoding="utf-8") as lines:
+            files[path.name] = list(csv.DictReader(lines))
+    expected = [
+        (name, number, int(row["player_id"]), row.get("player") or None, len(row), list(row.values()).count(""))
+        for name, rows in files.items()
+        for number, row in enumerate(rows, 1)
+    ]
+    assert len(files) == 10
+    assert_same_rows(listed.drop("season"), expected)
+    shown = "player, season::TEXT, coalesce(squad, '')"
+    in_order = f"SELECT {shown} FROM result WHERE table_name = 'player_gca' ORDER BY source_row"
+    gca = [(row["player"], row["season"], row["squad"]) for row in files["selected_cleaned_player_gca.csv"]]
+    assert gca == stated_rows(awkward_dir, "publish_stats", in_order)
+    ids = [int(row["player_id"]) for row in files["selected_players.csv"]]
+    assert ids == sorted(row[0] for row in stated_rows(awkward_dir, "publish_players"))
+
+
+def test_exports_load_by_header_name_and_position_with_their_undeclared_columns(spark, tmp_path):
+    details = "ALD,Aldoria,Norra,1995,25"
+    exports = {
+        "players": "last_name,first_name,player_id,date_of_birth,country_of_birth,country_of_citizenship\n"
+        "Lee,Ana,1,,,\nKim,Bo,2,,,\n",
+        "clubs": "name,club_id,stadium\nVale FC,7,Park\n",
+        "competitions": "competition_id,name\nT1,serie-a\n",
+        "player_valuations": "player_id,date,market_value_in_eur,current_club_id,player_club_domestic_competition_id\n"
+        "2,2020-12-01,9,7,T1\n2,2020-01-01,5,7,T1\n1,2020-01-01,3,7,T1\n",
+        "player_possession": "own.code,player,season,squad,nation,country,continent,born,age\n"
+        f',Ana Lee,2020,Vale,{details}\n007,Bo Kim,2020,"Two\nLines",{details}\n008,Bo Kim,2020,Vale,{details}\n',
+    }
+    for name, text in exports.items():
+        (tmp_path / f"{name}.csv").write_text(text)
+    warehouse.load_exports(spark, str(tmp_path), f"{tmp_path}/out", size=1)
+    published = stored_lines(spark, f"{tmp_path}/out/published")
+    header, (record,) = published["selected_cleaned_player_possession"]
+    assert (header[:2], record[:5]) == (["player_id", "own.code"], ["2", "007", "Bo Kim", "2020", "Two\nLines"])
+    assert published["selected_valuations"][1] == [["2", "9", "Bo Kim", "Vale", "Serie A", "2020", "Two\nLines"]]
+
+    (tmp_path / "clubs.csv").write_text("club_id\n7\n")
+    with pytest.raises(ValueError, match="clubs lacks the needed columns: name"):
+        warehouse.load_exports(spark, str(tmp_path), f"{tmp_path}/out")
+
+
+def test_late_valuations_split_and_corrections_join_stored_spells(spark, tmp_path):
+    history, clubs = ClubHistory(spark, str(tmp_path)), spark.createDataFrame([(7, "Vale")], SCHEMAS["clubs"])
+
+    def after(*lines):
+        history.apply(spark.createDataFrame(arrow_table("player_valuations", lines)))
+        spells = history.spells(clubs).orderBy("valid_from")
+        return rows_of(spells.selectExpr("club_name", "year(valid_from)", "year(valid_to)", *spells.columns[-3:]))
+
+    first = valuation(1, 1, "2019-06-01", None, 7), valuation(2, 1, "2021-06-01", 30, 7)
+    unusable = valuation(3, 1, "2020-02-30", 5, 8), valuation(4, 1, "2020-06-01", 5)
+    assert after(*first, *unusable) == [("Vale", 2019, None, 2, None, 30)]
+    split = [("Vale", 2019, 2020, 1, None, None), (None, 2020, 2021, 1, 20, 20), ("Vale", 2021, None, 1, 30, 30)]
+    assert after(valuation(5, 1, "2020-06-01", 20, 8)) == split
+    assert after(valuation(6, 1, "2020-06-01", 25, 7)) == [("Vale", 2019, None, 3, None, 30)]
+    assert after(*first, valuation(5, 1, "2020-06-01", 20, 8)) == [("Vale", 2019, None, 3, None, 30)]
+    assert history.table.current().number == 3
+
+
 def test_stored_valuations_are_conformed_in_place_once(spark, tmp_path):
     table = CsvTable(spark, str(tmp_path), "valuations")
     schema = "market_value_in_eur long, player_name string, year int, club_in_year string, player_id long"
@@ -176,6 +267,20 @@ def test_the_warehouse_build_restarts_where_it_stopped_and_notices_new_input(
         empty_cells = sum(record.count("") for record in records)
         assert summary[name][1:] == (len(records), pairs, len({record[0] for record in records}), empty_cells)
 
+    audit = {row[:2]: row.amount for row in audit_warehouse(spark, str(source), output).collect()}
+    assert len(audit) == 80 and "The published player-seasons do not agree" in reports.text
+    assert all((audit[name, "total_rows"], audit[name, "missing_cells"]) == row[1::3] for name, row in summary.items())
+    stated = {
+        "keyset_consistency": "SELECT 'selected_cleaned_' || table_name, 'missing_pairs', missing_pairs FROM result",
+        "player_season_overlap": "SELECT 'all', 'joined_rows', joined_rows FROM result WHERE season_label = 'All'",
+        "club_overlap_audit": "SELECT 'all', 'clubs_' || side, count(nullif(club_name, '')) FROM result GROUP BY side",
+        "column_catalog": "SELECT 'all', 'column_names', count(*) FROM result",
+        "null_profile": "SELECT table_name, 'affected_columns', affected_columns FROM result",
+    }
+    for statement, select in stated.items():
+        expected = {row[:2]: row[2] for row in stated_rows(equivalent, statement, select)}
+        assert {key: audit[key] for key in expected} == expected
+
     (source / "player_valuations.csv").write_text(",".join(SCHEMAS["player_valuations"].names) + "\n")
     assert [row.row_count for row in warehouse.build_warehouse(spark, str(source), output).collect()] == [0] * 10
 

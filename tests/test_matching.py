@@ -12,13 +12,23 @@ from hypothesis import strategies as st
 
 from tests import brute_force
 from tests.compare import assert_same_rows, final_plan, stated_rows
-from tests.tables import player, spell, valuation, write_sources
+from tests.tables import player, read_table, spell, valuation, write_sources
 from touchline.functions.similarity import ratio, weighted_ratio
+from touchline.operators.matching.agreement import Field, count_agreements
 from touchline.operators.matching.components import connected_components
-from touchline.operators.matching.resolution import cleaned_choices, resolve_names, weighted_matches
-from touchline.operators.matching.similar_names import SignatureScheme, similar_names
+from touchline.operators.matching.resolution import (
+    cleaned_choices,
+    fuzzy_best_match,
+    resolve_names,
+    weighted_candidates,
+    weighted_matches,
+)
+from touchline.operators.matching.signatures import SignatureScheme
+from touchline.operators.matching.similar_names import similar_name_candidates, similar_names
+from touchline.plans.linking.clubs import resolve_club_names
 from touchline.plans.linking.learned import learned_player_linkage
 from touchline.plans.linking.spellings import approx_player_name_match, player_name_clusters, player_name_match
+from touchline.plans.load.valuations import conform_valuations
 
 LETTERS = "abcdeABéš𝒜 "
 names = st.lists(st.text("abcé𝒜", min_size=1, max_size=9), min_size=1, max_size=4).map(" ".join)
@@ -39,6 +49,10 @@ def families(seed, lengths):
     return sorted(variants - {""})
 
 
+def invented_word(rng):
+    return "".join(rng.choice("bcdfghklmnprstvz") + rng.choice("aeiou") for _ in range(rng.randint(3, 5))).title()
+
+
 def name_frame(spark, values):
     return spark.createDataFrame(list(enumerate(values)), "place int, name string")
 
@@ -58,15 +72,37 @@ def test_a_score_of_exactly_the_threshold_does_not_pass():
     assert weighted_ratio("a" * 17 + "xyz", "a" * 17 + "uvw", 85) is None
 
 
-@pytest.mark.parametrize("characters", [1e3, 1e8, 1e10])
-def test_matching_names_share_a_signature_however_many_classes_are_kept(characters):
-    scheme = SignatureScheme(np.random.default_rng(0).dirichlet(np.ones(256)) * characters, 85)
-    spellings = families(1, [3, 7, 12, 16, 20, 30, 45])
-    signed = (scheme.sign(pd.Series(spellings), partners).signatures for partners in ("any", "own"))
-    seeks, offers = (dict(zip(spellings, map(set, signatures))) for signatures in signed)
+@pytest.mark.parametrize("sought", [1000, 10**6, 10**9])
+@pytest.mark.parametrize("ordered", [True, False])
+def test_matching_names_share_a_signature_however_many_are_sought(sought, ordered):
+    scheme = SignatureScheme(85, sought, np.random.default_rng(0).dirichlet(np.ones(256)) * 15 * sought)
+    spellings = families(1, [3, 7, 12, 16, 20, 24, 30, 45, 70])
+    signed = dict(zip(spellings, map(set, scheme.sign(pd.Series(spellings), ordered).signatures)))
     matches = [(a, b) for a, b in product(spellings, repeat=2) if ratio(a, b) > 85]
     assert len(matches) > 2 * len(spellings)
-    assert all(seeks[a] & offers[b] for a, b in matches)
+    assert all(signed[a] & signed[b] for a, b in matches)
+
+
+def test_signatures_bring_few_names_together(medium_dir):
+    players = read_table(medium_dir, "players").to_pandas()
+    everyone = (players.first_name + " " + players.last_name).dropna().drop_duplicates().reset_index(drop=True)
+    slots = np.bincount([ord(letter) % 256 for letter in "".join(everyone) if letter != " "], minlength=256)
+    signatures = np.concatenate(SignatureScheme(85, len(everyone), slots).sign(everyone).signatures)
+    bearers = np.unique(signatures, return_counts=True)[1]
+    assert bearers @ (bearers - 1) < 2 * len(everyone) < len(everyone) ** 2 / 800
+
+
+@pytest.mark.parametrize("count", [300, 3000])
+def test_the_pairs_to_score_keep_in_proportion_to_names_and_matches(spark, count):
+    rng = random.Random(count)
+    people = [" ".join(invented_word(rng) for _ in range(rng.choice([2] * 9 + [7]))) for _ in range(count)]
+    left, right = name_frame(spark, [misspelt(rng, name, 1) for name in people]), name_frame(spark, people)
+    assert 0.9 * count < similar_name_candidates(left, right, "name", 85).count() < 1.1 * count
+
+    clubs = [f"{invented_word(rng)} {rng.choice(['United', 'City', 'Athletic', 'Rovers'])}" for _ in range(count)]
+    official = name_frame(spark, [f"{misspelt(rng, club, 1)}{rng.choice(['', ' Football 1900'])}" for club in clubs])
+    choices = cleaned_choices(name_frame(spark, clubs), "name", "place", ())
+    assert 0.9 * count < weighted_candidates(official, "name", choices, 85, best_only=True).count() < 5 * count
 
 
 @pytest.mark.parametrize("threshold", [85, 70.5])
@@ -96,6 +132,35 @@ def test_weighted_matches_are_exactly_the_passing_pairs(spark, threshold):
     assert_same_rows(matches, [(*pair, float(score)) for pair, score in scores.items() if score > threshold])
 
 
+@pytest.mark.parametrize("threshold", [85, 55])
+def test_names_made_of_common_words_get_every_match_and_their_best(spark, threshold):
+    rng = random.Random(6)
+    words = ["United", "City", "Real", "1900", "SV", "Wanderers", *[invented_word(rng) for _ in range(8)]]
+    drawn = (" ".join(rng.choices(words, k=rng.randint(1, 5))) for _ in range(160))
+    spellings = {" ".join(misspelt(rng, name, rng.randrange(3)).split()) for name in drawn}
+    spellings = rng.sample(sorted(spellings - {""}), len(spellings - {""}))
+    official, squads = name_frame(spark, spellings[::2]), spellings[1::2]
+    choices = cleaned_choices(name_frame(spark, squads), "name", "place", ())
+    scored = [(a, b, float(brute_force.weighted_ratio(a, b))) for a, b in product(spellings[::2], squads)]
+    passing = [row for row in scored if row[2] > threshold]
+    assert_same_rows(weighted_matches(official, "name", choices, threshold), passing)
+    best = {row[0]: row for row in reversed(sorted(passing, key=lambda row: -row[2]))}
+    assert_same_rows(fuzzy_best_match(official, "name", choices, threshold).drop("spelling"), best.values())
+
+
+def test_only_five_aliases_apply_unless_the_load_is_given_others(spark, tmp_path):
+    rows = {
+        "players": [player(1, "Ana", "Lee")],
+        "clubs": [{"club_id": 1, "name": "FC Bayern München"}],
+        "competitions": [{"competition_id": "T1", "name": "bundesliga"}],
+        "player_valuations": [valuation(1, 1, "2020-06-01", 5, club=1)],
+        "player_possession": [spell(1, "Bo Kim", 2020, squad="Bayern München")],
+    }
+    folder = write_sources(tmp_path, rows)
+    assert_same_rows(resolve_club_names(spark, folder), [(1, "Bayern München", "Bayern München", "fuzzy", 100.0)])
+    assert conform_valuations(spark, folder, aliases={"Bayern München": "Munich"}).first().club_name == "Munich"
+
+
 def test_an_alias_beats_an_exact_match_and_a_tie_goes_to_the_choice_seen_first(spark):
     squads = name_frame(spark, ["Westvale", "FC Eastmoor Z", "Eastmoor A", None])
     choices = cleaned_choices(squads, "name", "place", ["FC"])
@@ -184,4 +249,48 @@ def test_learned_linkage_separates_namesakes_and_sees_through_spelling(spark, sm
     exact = stated_rows(folder, "attach_player_ids", "SELECT row_order, player_id, candidates FROM result")
     assert len(links) == len(exact)
     assert np.mean([ids[row] == wanted for row, wanted, candidates in exact if candidates == 1]) > 0.99
-    assert all(0 < link.match_probability <= 1 for link in links if link.player_id is not None)
+    assert all(0.5 < link.match_probability <= 1 for link in links if link.player_id is not None)
+
+
+def test_agreements_are_counted_as_pairing_everyone_would(spark):
+    rng = random.Random(7)
+    seekers = [(number, rng.choice("pq"), *rng.choices(["x", "y", "z", None], k=2)) for number in range(30)]
+    bearers = [(-n, rng.choice("pq"), *[rng.sample("xyz", rng.randrange(3)) for _ in "ab"]) for n in range(40)]
+    held = "transform({}s, value -> struct(value AS value))"
+    fields = [Field(f"{name}_level", 3, name, held.format(name), f"1 + int({name} = 'x')") for name in "ab"]
+    counted = count_agreements(
+        spark.createDataFrame(seekers, "seeker int, block string, a string, b string"),
+        spark.createDataFrame(bearers, "id long, block string, `as` array<string>, bs array<string>"),
+        "block",
+        "id",
+        [],
+        fields,
+    )
+    ids = {}
+    for (seeker, block, *sought), (bearer, own_block, *values) in product(seekers, bearers):
+        if block == own_block:
+            levels = [(one in many) * (1 + (one == "x")) if one and many else None for one, many in zip(sought, values)]
+            ids.setdefault((seeker, *levels), []).append(bearer)
+    expected = [(*key, len(found), found[0] if len(found) == 1 else None) for key, found in ids.items()]
+    assert_same_rows(counted.select("seeker", "a_level", "b_level", "bearers", "id"), expected)
+
+
+def test_a_link_survives_any_number_of_namesakes_and_clubs_tell_lookalikes_apart(spark, small_dir, tmp_path):
+    key, clubs = 1 << 42, ["Westvale", "Eastmoor", "Quiburg"]
+    emigrant = {"date_of_birth": "1994-05-01", "country_of_birth": "Aldoria", "country_of_citizenship": "Borea"}
+    crowds = {"Smedhaug": 50, "Ravnkilde": 51, "Oblomovich": 5000}
+    people = [player(key + place, "Jon", last, **emigrant) for place, last in enumerate([*crowds, *["Trillingen"] * 3])]
+    stays = [valuation(key + place, key + place, "2020-06-01", 1, key + place % 3) for place in range(6)]
+    for last, count in crowds.items():
+        for number in range(count - 1):
+            unrelated = {"date_of_birth": f"{1900 + number % 80}-01-01", "country_of_citizenship": "Cedria"}
+            people.append(player(key + len(people), "Jon", last, **unrelated))
+    played = [spell(key + n, f"Jon {who['last_name']}", 2020, squad=clubs[n % 3]) for n, who in enumerate(people[:6])]
+    rows = {
+        "players": people,
+        "clubs": [{"club_id": key + place, "name": name} for place, name in enumerate(clubs)],
+        "player_valuations": stays,
+        "player_standard_stats": [*played, spell(key + 6, "Jon Trillingen", 2021, squad="Elsewhere")],
+    }
+    links = learned_player_linkage(spark, write_sources(tmp_path, rows, base=small_dir)).where(f"row_order >= {key}")
+    assert [link.player_id for link in links.orderBy("row_order").collect()] == [*range(key, key + 6), None]

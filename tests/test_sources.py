@@ -4,17 +4,18 @@ import csv
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tests.compare import assert_same_rows, rows_of
-from tests.tables import write_sources
+from tests.tables import read_table, write_sources
 from touchline.plans.ingest.database import read_value_evolution
 from touchline.plans.ingest.files import first_lines, import_csv_sources, infer_folder_types, read_players, scan_family
 from touchline.runtime import materialize, output_folder, shared_folder
 from touchline.sources.catalog import Sources
-from touchline.sources.csv_files import MISSING_TOKENS, csv_scan, csv_scan_numbered, csv_sink
+from touchline.sources.csv_files import MISSING_TOKENS, csv_file_sink, csv_scan, csv_scan_numbered, csv_sink
 from touchline.sources.stored import CsvTable, KeyedTable, ParquetTable, SeasonTable, TextTable, table_rewrite
 
 TEXTS = ["", None, " NA", "none", "a,b", '"', '\\"', "a\r\nb", "a\nb", "\r", "\t x ", "#x", "é𝒜", "x" * 50_000, "\\"]
@@ -97,10 +98,44 @@ def test_first_lines_follow_file_names_and_not_file_sizes(spark, tmp_path):
 def test_records_are_numbered_across_the_splits_of_a_file(spark, tmp_path, configured):
     path = write_csv(tmp_path / "t.csv", ["n"], *[[n] for n in range(1, 2001)])
     with configured({"spark.sql.files.maxPartitionBytes": "1000"}):
-        lines = csv_scan_numbered(spark, path, T.StructType().add("n", "long"), multiline=False)
+        lines = csv_scan_numbered(spark, path, T.StructType().add("n", "long"))
         assert_same_rows(lines, [(n, n) for n in range(1, 2001)])
 
 
+@pytest.mark.parametrize("last, is_split", [('say "hi", then go', True), ("two\nlines", False), ("two\rlines", False)])
+def test_a_large_file_is_read_by_many_tasks_unless_a_field_spans_lines(spark, tmp_path, configured, last, is_split):
+    records = [(n, "a,b") for n in range(1000)] + [(1000, last)]
+    path = write_csv(tmp_path / "t.csv", ["n", "text"], *records)
+    with configured({"spark.sql.files.maxPartitionBytes": "1000"}):
+        table = csv_scan(spark, path, T.StructType().add("n", "long").add("text", "string"))
+        assert (table.rdd.getNumPartitions() > 10) == is_split
+        assert_same_rows(table, records)
+
+
+def test_a_source_that_lacks_a_declared_column_is_refused(spark, small_dir, tmp_path):
+    renamed = read_table(small_dir, "player_defense").rename_columns({"tackles": "tkl"})
+    (tmp_path / "a b").mkdir()
+    pq.write_table(renamed, tmp_path / "a b" / "player_defense.parquet")
+    with pytest.raises(ValueError, match="player_defense lacks the needed columns: tackles$"):
+        Sources.at(spark, f"{tmp_path}/a b")["player_defense"]
+
+
+def test_a_csv_file_is_standard_sorted_and_replaced_only_by_a_whole_one(spark, tmp_path):
+    def records():
+        with open(tmp_path / "new" / "t.csv", newline="", encoding="utf-8") as lines:
+            return list(csv.reader(lines))
+
+    rows = spark.createDataFrame([(-n, text, n) for n, text in enumerate(TEXTS)], "place int, `a,b` string, n int")
+    expected = [["a,b", "n"], *[[text or "", str(n)] for n, text in enumerate(TEXTS)][::-1]]
+    csv_file_sink(rows, "place", f"{tmp_path}/new", "t.csv")
+    assert records() == expected and [entry.name for entry in (tmp_path / "new").iterdir()] == ["t.csv"]
+    with pytest.raises(Exception, match="stopped"):
+        csv_file_sink(failing(rows), "place", f"{tmp_path}/new", "t.csv")
+    assert records() == expected
+    csv_file_sink(rows.limit(0), "place", f"{tmp_path}/new", "t.csv")
+    assert records() == expected[:1]
+
+
 def test_csv_exports_become_sources_with_their_extra_columns_and_an_order(spark, tmp_path):
     records = [["Lee", 2020, "1.5", 1995, "3.0"], ["Kim", 2021, "N/A", "", ""]]
     write_csv(tmp_path / "csv" / "player_misc.csv", ["player", "season", "own.goals", "born", "fouls"], *records)

@@ -8,12 +8,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.compare import assert_same_rows, stated_frame
-from tests.tables import read_table
+from tests.tables import read_table, write_sources
+from touchline.runtime import BROADCAST_BYTES, measure
 from touchline.sources.catalog import Sources
 from touchline.sources.schemas import SCHEMAS, STATISTICS_TABLES
 from touchline.sources.stored import KeyedTable, ParquetTable
 from touchline.streaming import statistics, valuations
 from touchline.streaming.feeds import STATE_SETTINGS, Output, read_feed
+from touchline.streaming.hot_keys import SpreadFeed
 
 VALUATIONS, STANDARD = "player_valuations", "player_standard_stats"
 EUROS = "market_value_in_eur"
@@ -124,7 +126,7 @@ def test_rows_without_a_birth_year_are_quarantined(feeds):
 
 def test_two_feeds_meet_whichever_comes_first(feeds):
     def start(played, valued):
-        return statistics.start_linking(played, valued, feeds.sources["players"], feeds.output)
+        return statistics.start_linking(played, valued, feeds.sources, feeds.output)
 
     played = read_table(feeds.source_dir, STANDARD).to_pandas()
     matches = played.merge(feeds.stated("dated_valuations"), on=["player", "season"])
@@ -137,3 +139,35 @@ def test_a_feed_on_which_nothing_has_arrived_gives_an_empty_table(spark, tmp_pat
     feed, output = read_feed(spark, VALUATIONS, str(tmp_path / "feed")), Output(str(tmp_path / "output"))
     assert valuations.start_first_valuations(feed, output).finish().isEmpty()
     assert output.append(feed, "lines").finish().isEmpty()
+
+
+@pytest.mark.parametrize("job", ["conforming", "alerts", "linking"])
+def test_a_player_with_a_third_of_the_feed_is_spread_over_tasks(spark, small_dir, tmp_path, configured, job):
+    lines = read_table(small_dir, VALUATIONS).to_pylist()
+    predicted = stated_frame(small_dir, "league_valuations").merge(stated_frame(small_dir, "value_predictions"))
+    line = next(line for line in lines if line["row_order"] == predicted.row_order.min())
+    flood = [{**line, "row_order": -1 - number, EUROS: 10**9} for number in range(len(lines) // 2)]
+    feeds = Feeds(spark, write_sources(tmp_path / "raw", {VALUATIONS: flood}, base=small_dir), tmp_path)
+    output = feeds.output._replace(state_partitions=8)
+    start, names, order = {
+        "conforming": (valuations.start_conforming, [VALUATIONS], "row_order"),
+        "alerts": (valuations.start_mispricing_alerts, [VALUATIONS], "row_order"),
+        "linking": (statistics.start_linking, [STANDARD, VALUATIONS], "valuation_row"),
+    }[job]
+    with configured({BROADCAST_BYTES: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        result = feeds.run(lambda *streams: start(*streams, feeds.sources, output), *names)
+
+    rows = result.selectExpr("*", "substr(_metadata.file_name, 1, 10) AS task").toPandas()
+    copies = rows[order][rows[order] < 0].value_counts()
+    assert len(copies) == len(flood) and copies.nunique() == 1
+    assert rows.task.value_counts(normalize=True).max() < 0.3
+
+
+def test_hot_and_null_keys_of_a_lookup_reach_many_tasks(spark, as_if_large, configured):
+    lines = spark.range(9000).selectExpr("id AS row_order", "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS k")
+    table = measure(spark.range(5000).selectExpr("id AS k", "-id AS v"))
+    with configured({"spark.sql.shuffle.partitions": "32"}):
+        joined = SpreadFeed(lines, lines, 32).look_up(table, ["k"]).lines
+        rows = joined.selectExpr("*", "spark_partition_id() AS task").collect()
+    assert_same_rows([row[:-1] for row in rows], lines.join(table.table, "k", "left").select(joined.columns))
+    assert np.bincount([row.task for row in rows]).max() < 0.08 * len(rows)

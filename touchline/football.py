@@ -21,28 +21,13 @@ MATCH_THRESHOLD = 85
 # Legal and filler words that official club names carry and squad names leave out.
 CLUB_FILLER_WORDS = ("Club", "FC", "SC", "Associazione", "Sportiva", "De", "Royal")
 
-# Cleaned official names that similarity alone gets wrong, and the squad that each one means.
+# Cleaned official names that similarity alone gets wrong, and the squad that each one means. The load takes others.
 CLUB_ALIASES = {
     "Harrowmere Wanderers Football": "Hares",
     "Quenvarese 1911": "Qenvara",
     "Athletic Zubrena": "Zubrena Club",
     "1. Dornwelk": "Dörnwalk",
     "Velbrook United Football": "Velbrook Utd",
-    "Stade Rennais Football": "Rennes",
-    "Manchester United Football": "Manchester Utd",
-    "Stade brestois 29": "Brest",
-    "Manchester City Football": "Manchester City",
-    "Olympique Gymnaste Nice Côte d'Azur": "Nice",
-    "Wolverhampton Wanderers Football": "Wolves",
-    "Athletic Bilbao": "Athletic Club",
-    "Reial Deportiu Espanyol Barcelona S.A.D.": "Espanyol",
-    "Verein für Leibesübungen Bochum 1848 Fußballgemeinschaft": "Bochum",
-    "Newcastle United Football": "Newcastle Utd",
-    "1. Nuremberg": "Nürnberg",
-    "Bayern München": "Bayern Munich",
-    "Borussia Verein für Leibesübungen 1900 Mönchengladbach": "Gladbach",
-    "Le Havre Athletic": "Le Havre",
-    "Association la Jeunesse auxerroise": "Auxerre",
 }
 
 ROLES = ("Goalkeeper", "Defender", "Midfielder", "Forward")
@@ -60,5 +45,12 @@ COMPARISON_METRICS = {
     role: tuple(metric for metric in metrics if metric != "conv_rate") for role, metrics in ROLE_METRICS.items()
 }
 
+# Another view of the roles: forwards by their finishing and passing, the others by more than their own job.
+ALL_ROUND_METRICS = {
+    "Forward": ("goals_per_90", "npxg_per90", "pass_accuracy"),
+    "Midfielder": (*ROLE_METRICS["Midfielder"], "goals_per_90", "interceptions_per90"),
+    "Defender": (*ROLE_METRICS["Defender"], "progressive_passes_per90"),
+}
+
 YOUNG_MAX_AGE = 23
 OLDER_MIN_AGE = 30

@@ -1,6 +1,6 @@
 """Filling missing values. A value that is present is never changed, and no row is added or lost."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,20 +31,9 @@ def impute_age(df: DataFrame, age: str = "age", season: str = "season", born: st
 
 
 def impute_from_reference(df: DataFrame, lookup: Measured, on: Sequence[str], rules: Rules) -> DataFrame:
-    """Fill columns by `rules` from the matching row of `lookup`, which must have one row per key.
-
-    Few rows miss anything. So where the lookup is too large to broadcast, only those are shuffled,
-    and the others pass by on a second scan.
-    """
+    """Fill columns by `rules` from the matching row of `lookup`, which must have one row per key."""
     borrowed = [name for name in lookup.table.columns if name not in on]
-
-    def filled(rows: DataFrame) -> DataFrame:
-        return coalesce_fill(lookup_join(rows, lookup.for_join(), on), rules).drop(*borrowed)
-
-    if lookup.fits_broadcast():
-        return filled(df)
-    wanting = df.where(" OR ".join(f"{present_sql(df.schema[target])} IS NULL" for target in rules))
-    return filled(wanting).unionByName(drop_null_rows(df, list(rules)))
+    return coalesce_fill(lookup_join(df, lookup.for_join(), on), rules).drop(*borrowed)
 
 
 def impute_from_learned_map(df: DataFrame, mapping: Measured, key: str, target: str) -> DataFrame:
@@ -53,6 +42,20 @@ def impute_from_learned_map(df: DataFrame, mapping: Measured, key: str, target:
     return impute_from_reference(df, lookup, [key], {target: ["_mapped"]})
 
 
+def fill_incomplete_rows(
+    df: DataFrame, targets: Sequence[str], lookups: Sequence[Measured], fill: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Apply `fill`, which fills `targets` from `lookups` and changes nothing else.
+
+    Few rows miss anything. So where a lookup is too large to broadcast, only those are shuffled,
+    and the others pass by on a second scan.
+    """
+    if all(lookup.fits_broadcast() for lookup in lookups):
+        return fill(df)
+    wanting = df.where(" OR ".join(f"{present_sql(df.schema[target])} IS NULL" for target in targets))
+    return fill(wanting).unionByName(drop_null_rows(df, targets))
+
+
 def last_wins_map(df: DataFrame, key: str, value: str, order_by: Sequence[str]) -> DataFrame:
     """For each key, the value of its last row that has both, even against a majority.
 

@@ -11,7 +11,7 @@ from touchline.operators.columns import project_columns
 from touchline.operators.family import for_every_table, stack, table_names
 from touchline.runtime import for_each, output_folder
 from touchline.sources.catalog import find_tables, table_family_scan
-from touchline.sources.csv_files import MISSING_TOKENS, csv_reader, csv_scan, csv_scan_columns, csv_scan_numbered
+from touchline.sources.csv_files import MISSING_TOKENS, csv_scan, csv_scan_columns, csv_scan_numbered, csv_text
 from touchline.sources.csv_types import infer_column_types, infer_schema
 from touchline.sources.schemas import SCHEMAS, STATISTICS_TABLES, columns_of
 
@@ -45,7 +45,7 @@ def import_csv_sources(spark: SparkSession, source_dir: str, output_dir: str | N
     paths, folder = find_tables(spark, source_dir, suffix=".csv"), output_folder(spark, "sources", output_dir)
 
     def convert(name: str) -> DataFrame:
-        declared, text = SCHEMAS[name], csv_reader(spark).csv(paths[name])
+        declared, text = SCHEMAS[name], csv_text(spark, paths[name])
         extra = [column for column in text.columns if column not in declared.names]
         inferred = infer_schema(project_columns(text, extra), MISSING_TOKENS) if extra else {}
         columns = T.StructType([(inferred if column in extra else declared)[column] for column in text.columns])
@@ -72,7 +72,7 @@ def infer_folder_types(spark: SparkSession, source_dir: str) -> DataFrame:
     paths = find_tables(spark, source_dir, suffix=".csv")
     if not paths:
         raise FileNotFoundError(f"{source_dir} holds no tables")
-    return infer_column_types(for_each(spark, paths, lambda name: csv_reader(spark).csv(paths[name])), MISSING_TOKENS)
+    return infer_column_types(for_each(spark, paths, lambda name: csv_text(spark, paths[name])), MISSING_TOKENS)
 
 
 def first_lines(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from touchline.operators.columns import coerce_numeric, drop_null_rows
 from touchline.operators.family import stack, table_names
 from touchline.operators.imputation import (
     fill_audit,
+    fill_incomplete_rows,
     impute_age,
     impute_from_learned_map,
     impute_from_reference,
@@ -22,7 +23,7 @@ from touchline.operators.ranking import dedup_keep_first, dedup_keep_last
 from touchline.plans.market import named_players
 from touchline.runtime import Measured, concurrently, for_each, materialize, measure, output_folder
 from touchline.sources.catalog import Sources
-from touchline.sources.stored import CsvTable, StoredTable
+from touchline.sources.stored import CsvTable, StoredTable, withdraw_others
 
 log = logging.getLogger(__name__)
 
@@ -50,9 +51,15 @@ def player_profiles(players: DataFrame) -> Measured:
     return measure(dedup_keep_first(profiles, ["player"], ["player_id"]).drop("player_id"))
 
 
-def fill_from_profiles(rows: DataFrame, profiles: Measured) -> DataFrame:
-    """Fill nation, country, birth year and age, and make the birth year a number. `rows` may be a stream."""
-    return impute_age(coerce_numeric(impute_from_reference(rows, profiles, ["player"], PROFILE_RULES), ["born"]))
+def fill_details(rows: DataFrame, profiles: Measured, continents: Measured | None = None) -> DataFrame:
+    """Fill the personal details, and make the birth year a number. `rows` may be a stream."""
+
+    def borrow(wanting: DataFrame) -> DataFrame:
+        filled = impute_from_reference(wanting, profiles, ["player"], PROFILE_RULES)
+        return impute_from_learned_map(filled, continents, "country", "continent") if continents else filled
+
+    filled = fill_incomplete_rows(rows, [*PROFILE_RULES, "continent"], [profiles, continents or profiles], borrow)
+    return impute_age(coerce_numeric(filled, ["born"]))
 
 
 class Cleaner(NamedTuple):
@@ -81,7 +88,7 @@ class Cleaner(NamedTuple):
 
     def fill(self, rows: DataFrame) -> DataFrame:
         """Fill all five personal details, keeping every row."""
-        return impute_from_learned_map(fill_from_profiles(rows, self.profiles), self.continents, "country", "continent")
+        return fill_details(rows, self.profiles, self.continents)
 
     def clean(self, rows: DataFrame) -> DataFrame:
         """Fill what can be filled, and drop the rows that still lack a birth year."""
@@ -101,8 +108,14 @@ def clean_stats(spark: SparkSession, source_dir: str, output_dir: str | None = N
     """Clean every statistics table that is present and store it as CSV. Returns the keys and details of all."""
     sources, folder = Sources.at(spark, source_dir), output_folder(spark, "clean_stats", output_dir)
     tables, cleaner = concurrently(spark, lambda: sources.statistics(full_width=True), lambda: Cleaner.learn(sources))
-    for_each(spark, tables, lambda name: cleaner.write(tables[name], CsvTable(spark, folder, CLEANED_PREFIX + name)))
-    return cleaner.clean(stack(tables, ["row_order", *SPELL, *DETAILS])).drop("table_no")
+    withdraw_others(spark, folder, CLEANED_PREFIX, [CLEANED_PREFIX + name for name in tables])
+
+    def store(name: str) -> DataFrame:
+        table = CsvTable(spark, folder, CLEANED_PREFIX + name)
+        cleaner.write(tables[name], table)
+        return table.read()
+
+    return stack(for_each(spark, tables, store), ["row_order", *SPELL, *DETAILS]).drop("table_no")
 
 
 def imputation_audit(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,14 +1,13 @@
 """Selecting the valued player-seasons whose statistics are most complete."""
 
 import logging
-from collections.abc import Callable
-from functools import partial
+from collections.abc import Callable, Mapping
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from touchline.football import COHORT_SIZE, PLAYER_SEASON
+from touchline.football import CLUB_ALIASES, COHORT_SIZE, PLAYER_SEASON
 from touchline.functions.arithmetic import percent
 from touchline.functions.casts import season_label
 from touchline.operators.columns import drop_null_rows, unpivot_values
@@ -16,14 +15,13 @@ from touchline.operators.family import Family, stack, transform_together
 from touchline.operators.joins import lookup_join, semi_join_keys
 from touchline.operators.profiling import key_null_score, row_null_count
 from touchline.operators.ranking import dedup_keep_first, top_complete_keys
-from touchline.plans.linking.clubs import season_squads
 from touchline.plans.load.cleaning import CLEANED_PREFIX, DETAILS, REQUIRED, Cleaner
-from touchline.plans.load.valuations import conform, resolved_clubs
+from touchline.plans.load.valuations import conform, resolved_clubs, with_player_names
 from touchline.plans.market import named_players, valued_seasons
 from touchline.plans.mart.build import source_mart
 from touchline.runtime import Measured, concurrently, lookup_table, measure, output_folder
 from touchline.sources.catalog import Sources
-from touchline.sources.stored import CsvTable, write_tables
+from touchline.sources.stored import CsvTable, withdraw_others, write_tables
 
 log = logging.getLogger(__name__)
 
@@ -98,37 +96,63 @@ class Cohort(NamedTuple):
             lambda rows: then(first_statistics(self.cleaner.clean(rows))),
         )
 
-    def selected_valuations(self, clubs: DataFrame) -> DataFrame:
-        """One conformed valuation per pair. `clubs` is from `resolved_clubs`."""
-        pairs = self.pairs.for_join()
-        squads = dedup_keep_first(season_squads(within(self.statistics, pairs)), PLAYER_SEASON, ["first_seen"])
-        ids = semi_join_keys(named_players(self.sources["players"]), pairs, ["player"]).select("player_id")
-        squads, ids = concurrently(self.sources.spark, partial(lookup_table, squads), partial(lookup_table, ids))
-        theirs = semi_join_keys(self.sources["player_valuations"], ids, ["player_id"])
-        return first_conformed(conform(theirs, self.sources, clubs, squads), pairs)
-
-
-def select_tables(sources: Sources, size: int = COHORT_SIZE) -> tuple[Cohort, dict[str, DataFrame]]:
+    def selected_tables(self, clubs: Measured) -> dict[str, DataFrame]:
+        """The statistics, and one conformed valuation per pair, under the names by which they are stored.
+
+        One cut of the statistics gives both their first rows and each pair's first squad. `clubs` is from
+        `resolved_clubs`.
+        """
+        pairs, shared = self.pairs.for_join(), ["row_order", *PLAYER_SEASON, "squad", *DETAILS]
+        members = semi_join_keys(named_players(self.sources["players"]), pairs, ["player"])
+        statistics, ids = concurrently(
+            self.sources.spark,
+            lambda: transform_together(within(self.statistics, pairs), shared, self._first_rows_and_squads),
+            lambda: lookup_table(members.select("player_id")),
+        )
+        squads = stack(statistics, [*PLAYER_SEASON, "first_squad.*"]).drop("table_name", "table_no").distinct()
+        theirs = with_player_names(semi_join_keys(self.sources["player_valuations"], ids, ["player_id"]), self.sources)
+        conformed = conform(theirs, self.sources, clubs, squads)
+        tables = {SELECTED_PREFIX + name: df.drop("first_squad") for name, df in statistics.items()}
+        return {**tables, SELECTED_VALUATIONS: first_conformed(conformed, pairs)}
+
+    def _first_rows_and_squads(self, rows: DataFrame) -> DataFrame:
+        # A row that cleaning drops may still name the first squad. So a table keeps its first row of either
+        # kind, which leaves the window at most two rows per table.
+        usable = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in REQUIRED))
+        filled = self.cleaner.fill(rows).withColumn("_usable", usable)
+        firsts = dedup_keep_first(filled, [*PLAYER_SEASON, "table_no", "_usable"], ["row_order"])
+        earliest = F.expr("min(struct(struct(table_no, row_order) AS first_seen, squad))")
+        firsts = firsts.withColumn("first_squad", earliest.over(Window.partitionBy(*PLAYER_SEASON)))
+        return firsts.where("_usable").drop("_usable")
+
+
+def select_tables(
+    sources: Sources, size: int = COHORT_SIZE, aliases: Mapping[str, str] = CLUB_ALIASES
+) -> tuple[Cohort, dict[str, DataFrame]]:
     """The cohort, and the statistics and valuations cut to it under the names by which they are stored."""
-    cohort, clubs = concurrently(sources.spark, lambda: Cohort.select(sources, size), lambda: resolved_clubs(sources))
-    log.info("Cohort: %d player-seasons considered, %d selected", cohort.scores.rows, cohort.pairs.rows)
-    statistics, valuations = concurrently(
-        sources.spark, cohort.selected_statistics, lambda: cohort.selected_valuations(clubs)
+    cohort, clubs = concurrently(
+        sources.spark, lambda: Cohort.select(sources, size), lambda: resolved_clubs(sources, aliases)
     )
-    return cohort, {**{SELECTED_PREFIX + name: df for name, df in statistics.items()}, SELECTED_VALUATIONS: valuations}
+    log.info("Cohort: %d player-seasons considered, %d selected", cohort.scores.rows, cohort.pairs.rows)
+    return cohort, cohort.selected_tables(clubs)
 
 
 def write_csv_tables(spark: SparkSession, folder: str, tables: Family) -> None:
-    """Write the tables as CSV side by side, and report their rows."""
+    """Write a selection's tables as CSV side by side, in place of any earlier selection, and report their rows."""
+    withdraw_others(spark, folder, SELECTED_PREFIX, tables)
     for name, version in write_tables(spark, folder, tables, CsvTable).items():
         log.info("%s: %d rows written", name, version.rows)
 
 
 def select_cohort(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, size: int = COHORT_SIZE
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    size: int = COHORT_SIZE,
+    aliases: Mapping[str, str] = CLUB_ALIASES,
 ) -> DataFrame:
     """Pick the valued player-seasons with the fewest missing cells, and store every table cut to them."""
-    cohort, tables = select_tables(Sources.at(spark, source_dir), size)
+    cohort, tables = select_tables(Sources.at(spark, source_dir), size, aliases)
     write_csv_tables(spark, output_folder(spark, "select_cohort", output_dir), tables)
     return cohort.pairs.table
 

@@ -1,10 +1,10 @@
 """Publishing the cohort for the warehouse: player ids attached, working columns gone, names conformed."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.football import COHORT_SIZE, PLAYER_SEASON
+from touchline.football import CLUB_ALIASES, COHORT_SIZE, PLAYER_SEASON
 from touchline.operators.columns import key_column_first, nan_as_null, project_columns, rename_columns
 from touchline.operators.family import Family, stack, union_entities
 from touchline.operators.joins import entity_ids, lookup_join, semi_join_keys
@@ -40,17 +40,19 @@ def conform_names(table: DataFrame) -> DataFrame:
     return key_column_first(rename_columns(table, CONFORMED_NAMES), "player_id")
 
 
-def published(selected: DataFrame, ids: DataFrame) -> DataFrame:
+def published(selected: DataFrame, ids: DataFrame, dropped: Collection[str] = WORKING_COLUMNS) -> DataFrame:
     """A selected table as the warehouse gets it. Publishing a published table changes nothing."""
-    table = conform_names(project_columns(selected, drop=["player_id", *WORKING_COLUMNS]))
+    table = conform_names(project_columns(selected, drop=["player_id", *dropped]))
     return key_column_first(lookup_join(nan_as_null(table), ids, ["player"]), "player_id")
 
 
-def published_tables(selected: Family, players: DataFrame, names: DataFrame) -> dict[str, DataFrame]:
+def published_tables(
+    selected: Family, players: DataFrame, names: DataFrame, dropped: Collection[str] = WORKING_COLUMNS
+) -> dict[str, DataFrame]:
     """All selected tables in their published form, and the reduced dimension of the players in `names`."""
     members = cohort_players(players, names)
     ids = published_ids(members)
-    tables = for_each(players.sparkSession, selected, lambda name: published(selected[name], ids))
+    tables = for_each(players.sparkSession, selected, lambda name: published(selected[name], ids, dropped))
     return {**tables, SELECTED_PLAYERS: members.drop("player")}
 
 
@@ -62,9 +64,11 @@ def publish_folder(spark: SparkSession, folder: str, players: DataFrame) -> None
     write_csv_tables(spark, folder, published_tables(selected, players, everyone))
 
 
-def publish_sources(sources: Sources, folder: str, size: int = COHORT_SIZE) -> None:
+def publish_sources(
+    sources: Sources, folder: str, size: int = COHORT_SIZE, aliases: Mapping[str, str] = CLUB_ALIASES
+) -> None:
     """Select and publish in one go, writing each table only once."""
-    cohort, selected = select_tables(sources, size)
+    cohort, selected = select_tables(sources, size, aliases)
     write_csv_tables(sources.spark, folder, published_tables(selected, sources["players"], cohort.pairs.for_join()))
 
 
@@ -91,11 +95,15 @@ def conform_stored_valuations(table: StoredTable) -> DataFrame:
 
 
 def publish_tables(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, size: int = COHORT_SIZE
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    size: int = COHORT_SIZE,
+    aliases: Mapping[str, str] = CLUB_ALIASES,
 ) -> DataFrame:
     """Select the cohort, publish all ten tables, and return the published valuations."""
     sources, folder = Sources.at(spark, source_dir), output_folder(spark, "publish_tables", output_dir)
-    _, selected = select_tables(sources, size)
+    _, selected = select_tables(sources, size, aliases)
     write_csv_tables(spark, folder, selected)
     publish_folder(spark, folder, sources["players"])
     return CsvTable(spark, folder, SELECTED_VALUATIONS).read()

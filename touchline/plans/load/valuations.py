@@ -1,16 +1,17 @@
 """Turning raw valuations, which know ids, into valuations that can meet the statistics, which know names."""
 
 import logging
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.football import FIRST_SEASON, MAJOR_LEAGUES, PLAYER_SEASON
+from touchline.football import CLUB_ALIASES, FIRST_SEASON, MAJOR_LEAGUES, PLAYER_SEASON
 from touchline.functions.casts import parse_date_year
 from touchline.operators.joins import Dimension, enrich_dimensions, lookup_join
 from touchline.plans.linking.clubs import club_crosswalk, season_squads
 from touchline.plans.market import club_dimension, competition_dimension, league_valuations, player_dimension
-from touchline.runtime import concurrently, lookup_table, output_folder
+from touchline.runtime import Measured, concurrently, lookup_table, materialize, measure, output_folder
 from touchline.sources.catalog import Sources
 from touchline.sources.stored import CsvTable, ParquetTable, StoredTable
 
@@ -20,51 +21,63 @@ NAMED_TABLE = "player_valuations_processed"
 CONFORMED_TABLE = "valuations_with_season_club"
 QUARANTINE_TABLE = "valuation_quarantine"
 
+CONFORMED_COLUMNS = (
+    "row_order",
+    "market_value_in_eur",
+    "player AS player_name",
+    "club_name",
+    "competition_name",
+    "season AS year",
+    "coalesce(squad, club_name) AS club_in_year",
+)
+
 # The defects for which the load drops a valuation. With any other, it keeps it.
 DROPPING_DEFECTS = ("unknown_competition", "other_league", "bad_date", f"before_{FIRST_SEASON}")
 
 
-def named_valuations(sources: Sources) -> DataFrame:
-    """Every valuation with names in place of its three ids."""
-    dimensions = [
-        player_dimension(sources["players"], "player_name"),
-        club_dimension(sources["clubs"]),
-        competition_dimension(sources["competitions"]),
-    ]
-    return enrich_dimensions(sources["player_valuations"], dimensions).selectExpr(
-        "row_order", "date AS date_text", "market_value_in_eur", "player_name", "club_name", "competition_name"
-    )
-
-
-def resolved_clubs(sources: Sources) -> DataFrame:
-    """Each club's `resolved_name`, ready to be joined."""
-    return lookup_table(club_crosswalk(sources).select("club_id", "resolved_name"))
+def with_player_names(valuations: DataFrame, sources: Sources) -> DataFrame:
+    """Every valuation with its `player`, which is null if it names nobody."""
+    return enrich_dimensions(valuations, [player_dimension(sources["players"])])
 
 
-def conform(valuations: DataFrame, sources: Sources, clubs: DataFrame, squads: DataFrame) -> DataFrame:
-    """Keep the major leagues' valuations since 2018, name them, and add the club of their year.
-
-    `clubs` is from `resolved_clubs` and `squads` from `season_squads`. A transfer gives one row per
-    squad, which `first_seen` orders; without a squad, the valuation's own club stands in. The
-    valuations may be a stream.
-    """
-    kept = league_valuations(valuations, sources["competitions"])
-    named = enrich_dimensions(kept, [player_dimension(sources["players"]), club_dimension(clubs, "resolved_name")])
-    return lookup_join(named, squads, PLAYER_SEASON).selectExpr(
+def named_valuations(named: DataFrame, sources: Sources) -> DataFrame:
+    """The rows of `with_player_names` with names in place of all three ids."""
+    dimensions = [club_dimension(sources["clubs"]), competition_dimension(sources["competitions"])]
+    return enrich_dimensions(named, dimensions).selectExpr(
         "row_order",
+        "date AS date_text",
         "market_value_in_eur",
         "player AS player_name",
         "club_name",
         "competition_name",
-        "season AS year",
-        "coalesce(squad, club_name) AS club_in_year",
-        "first_seen",
     )
 
 
-def conformed_valuations(sources: Sources) -> DataFrame:
+def resolved_clubs(sources: Sources, aliases: Mapping[str, str] = CLUB_ALIASES) -> Measured:
+    """Each `current_club_id` with its resolved `club_name`."""
+    clubs = club_crosswalk(sources, aliases=aliases)
+    return measure(clubs.selectExpr("club_id AS current_club_id", "resolved_name AS club_name"))
+
+
+def valued_squads(sources: Sources) -> DataFrame:
+    """The `season_squads` of those seasons in which a valuation can count."""
+    return season_squads({name: df.where(F.col("season") >= FIRST_SEASON) for name, df in sources.statistics().items()})
+
+
+def conform(named: DataFrame, sources: Sources, clubs: Measured, squads: DataFrame) -> DataFrame:
+    """Keep the major leagues' rows of `with_player_names` since 2018, and add the club of their year.
+
+    `clubs` is from `resolved_clubs` and `squads` from `season_squads`. A transfer gives one row per
+    squad, which `first_seen` orders; without a squad, the valuation's own club stands in.
+    """
+    kept = lookup_join(league_valuations(named, sources["competitions"]), clubs.for_join(), ["current_club_id"])
+    return lookup_join(kept, squads, PLAYER_SEASON).selectExpr(*CONFORMED_COLUMNS, "first_seen")
+
+
+def conformed_valuations(sources: Sources, aliases: Mapping[str, str] = CLUB_ALIASES) -> DataFrame:
     """All valuations of the sources, conformed."""
-    return conform(sources["player_valuations"], sources, resolved_clubs(sources), season_squads(sources.statistics()))
+    named = with_player_names(sources["player_valuations"], sources)
+    return conform(named, sources, resolved_clubs(sources, aliases), valued_squads(sources))
 
 
 def store_conformed(conformed: DataFrame, table: StoredTable, label: str = "") -> DataFrame:
@@ -79,19 +92,25 @@ def store_conformed(conformed: DataFrame, table: StoredTable, label: str = "") -
 def denormalize_valuations(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replace the player, club and competition ids of every valuation with names, and store them as CSV."""
     table = CsvTable(spark, output_folder(spark, "denormalize_valuations", output_dir), NAMED_TABLE)
-    return table.store(named_valuations(Sources.at(spark, source_dir)))
+    sources = Sources.at(spark, source_dir)
+    return table.store(named_valuations(with_player_names(sources["player_valuations"], sources), sources))
 
 
-def conform_valuations(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def conform_valuations(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, aliases: Mapping[str, str] = CLUB_ALIASES
+) -> DataFrame:
     """Store the named valuations, and those of the major leagues since 2018 with their resolved clubs."""
     sources, folder = Sources.at(spark, source_dir), output_folder(spark, "conform_valuations", output_dir)
-    _, clubs, squads = concurrently(
-        spark,
-        lambda: CsvTable(spark, folder, NAMED_TABLE).write(named_valuations(sources)),
-        lambda: resolved_clubs(sources),
-        lambda: lookup_table(season_squads(sources.statistics())),
+
+    def name_and_store() -> DataFrame:
+        named = materialize(with_player_names(sources["player_valuations"], sources))
+        CsvTable(spark, folder, NAMED_TABLE).write(named_valuations(named, sources))
+        return named
+
+    named, clubs, squads = concurrently(
+        spark, name_and_store, lambda: resolved_clubs(sources, aliases), lambda: lookup_table(valued_squads(sources))
     )
-    conformed = conform(sources["player_valuations"], sources, clubs, squads).drop("first_seen")
+    conformed = conform(named, sources, clubs, squads).drop("first_seen")
     return store_conformed(conformed, CsvTable(spark, folder, CONFORMED_TABLE))
 
 

@@ -1,6 +1,7 @@
 """The mart behind all studies: one row per valued player-season."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,9 +51,14 @@ def build_mart(statistics: Family | Sources, values: DataFrame) -> DataFrame:
     mart = parts[standard].join(values.select(*key, "market_value_in_eur"), key)
     for name in others:
         mart = mart.join(parts[name], key, "left")
-    mart = mart.withColumns({field.name: finite(field.name) for field in mart.schema if is_float(field)})
+    return mart_columns(mart, key)
+
+
+def mart_columns(joined: DataFrame, leading: Sequence[str]) -> DataFrame:
+    """The `leading` columns of joined statistics and values, and then the mart's own, with only finite numbers."""
+    mart = joined.withColumns({field.name: finite(field.name) for field in joined.schema if is_float(field)})
     return rename_columns(mart, PROFILE).select(
-        *key,
+        *leading,
         *PROFILE.values(),
         "market_value_in_eur",
         in_millions("market_value_in_eur").alias("market_value_m"),
@@ -68,7 +74,7 @@ def source_mart(sources: Sources, valuations: DataFrame | None = None) -> DataFr
 def player_season_mart(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the mart and store it so that its seasons can be read and replaced singly."""
     table = SeasonTable(spark, output_folder(spark, MART_TABLE, output_dir), MART_TABLE)
-    return table.store(source_mart(Sources.at(spark, source_dir)))
+    return table.store(source_mart(Sources.at(spark, source_dir)), SeasonTable.WHOLE)
 
 
 def refresh_mart(table: SeasonTable, sources: Sources, late_valuations: DataFrame) -> DataFrame:

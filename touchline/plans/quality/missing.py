@@ -62,16 +62,21 @@ def null_profile(spark: SparkSession, source_dir: str, top_n: int = 10) -> DataF
     )
 
 
+def write_missing_report(counts: DataFrame, table: CsvTable) -> DataFrame:
+    """Store and return the incomplete columns among `missing_counts` that have examples."""
+    rows = materialize(incomplete_columns(counts).select(*REPORT_HEADINGS))
+    # One line per table and column, so a single sorted file is what a reader wants.
+    table.write(rows.coalesce(1).sortWithinPartitions("table_name", "column_name").toDF(*REPORT_HEADINGS.values()))
+    return rows
+
+
 def missing_value_report(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write a CSV report of every incomplete statistics column, with an example value, raw and published."""
     sources, folder = Sources.at(spark, source_dir), output_folder(spark, "missing_value_report", output_dir)
 
     def report(stage: str, tables: Family) -> DataFrame:
         counts = missing_counts(tables, example_order="row_order")
-        rows = materialize(incomplete_columns(counts).select(*REPORT_HEADINGS))
-        # One line per table and column, so a single sorted file is what a reader wants.
-        lines = rows.coalesce(1).sortWithinPartitions("table_name", "column_name").toDF(*REPORT_HEADINGS.values())
-        CsvTable(spark, folder, f"missing_value_report_{stage}").write(lines)
+        rows = write_missing_report(counts, CsvTable(spark, folder, f"missing_value_report_{stage}"))
         return rows.select(F.lit(stage).alias("stage"), "*")
 
     def report_published() -> DataFrame:

@@ -19,11 +19,11 @@ def check_keysets(spark: SparkSession, folder: str, size: int = COHORT_SIZE) ->
     return compare_keysets(valuations, statistics, PLAYER_SEASON, size)
 
 
-def write_catalog(spark: SparkSession, folder: str) -> DataFrame:
+def write_catalog(spark: SparkSession, folder: str, report_dir: str | None = None) -> DataFrame:
     """List the columns of the tables published in `folder` from their headers, and store the names as text."""
     tables = stored_tables(spark, folder, [*PUBLISHED_STATISTICS, SELECTED_VALUATIONS])
     catalog = catalog_columns(spark, for_each(spark, tables, lambda name: tables[name].header()))
-    TextTable(spark, folder, CATALOG_TABLE).write(catalog.select("column_name"))
+    TextTable(spark, report_dir or folder, CATALOG_TABLE).write(catalog.select("column_name"))
     return catalog
 
 

@@ -1,13 +1,13 @@
 """The raw tables of the two sources, as they lie in one folder."""
 
 import logging
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from touchline.runtime import Result, for_each
-from touchline.sources.folders import Folder
+from touchline.sources.folders import Folder, columns_lacking
 from touchline.sources.schemas import SCHEMAS, STATISTICS_TABLES
 
 log = logging.getLogger(__name__)
@@ -32,6 +32,12 @@ def table_family_scan(
     return for_each(spark, [name for name in expected if name in found], read)
 
 
+def require_columns(table: str, lacking: Sequence[str]) -> None:
+    """Raise an error that names the columns that a table is `lacking`, if there are any."""
+    if lacking:
+        raise ValueError(f"The table {table} lacks the needed columns: {', '.join(lacking)}")
+
+
 class Sources:
     """The twelve raw tables as Parquet, each at its own path."""
 
@@ -50,11 +56,13 @@ class Sources:
         return name in self._paths
 
     def __getitem__(self, name: str) -> DataFrame:
-        """A table with its declared columns. Declaring them saves a job that reads file footers."""
+        """A table with its declared columns, which it must have. Declaring them saves a job that infers them."""
         if name not in self:
             raise FileNotFoundError(f"The source table {name} is absent")
         if name not in self._opened:
-            self._opened[name] = self.spark.read.schema(self._schemas[name]).parquet(self._paths[name])
+            table = self.spark.read.schema(self._schemas[name]).parquet(self._paths[name])
+            require_columns(name, columns_lacking(table))
+            self._opened[name] = table
         return self._opened[name]
 
     def statistics(self, full_width: bool = False) -> dict[str, DataFrame]:

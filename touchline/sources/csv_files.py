@@ -2,13 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from touchline.functions.text import literal, quoted
 from touchline.runtime import lookup_table, materialize
 from touchline.sources.csv_types import infer_schema
+from touchline.sources.folders import Folder
 
 # The spellings of "no value" that spreadsheets, databases and pandas put in CSV files.
 MISSING_TOKENS = (
@@ -25,6 +26,25 @@ def csv_sink(df: DataFrame, path: str) -> None:
     df.write.csv(path, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
 
 
+def csv_file_sink(df: DataFrame, order_by: str, folder: str, name: str) -> None:
+    """Replace one headed CSV file by the other columns of `df`, sorted by `order_by`. Null is an empty field.
+
+    One task writes the file, so this is for tables of bounded size.
+    """
+
+    def line(values: Sequence[Column]) -> Column:
+        wrapped = [F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"')) for value in values]
+        fields = [F.when(value.rlike('[",\r\n]'), safe).otherwise(value) for value, safe in zip(values, wrapped)]
+        return F.array_join(F.array(*fields), ",", "").alias("line")
+
+    names = [column for column in df.columns if column != order_by]
+    fields = [F.col(quoted(column)).cast("string") for column in names]
+    records = df.select(F.lit(1).alias("section"), F.col(order_by).alias("place"), line(fields))
+    header = df.sparkSession.range(0, 1, 1, 1).select(F.lit(0), F.lit(None), line([F.lit(column) for column in names]))
+    lines = records.union(header).repartition(1).sortWithinPartitions("section", "place").select("line")
+    Folder(df.sparkSession, folder).replace_file(name, lambda path: text_sink(lines, path))
+
+
 def text_sink(df: DataFrame, path: str) -> None:
     """Write a new folder of UTF-8 lines from one text column. Taken in name order, the files keep its order."""
     df.write.text(path, lineSep="\n")
@@ -33,42 +53,41 @@ def text_sink(df: DataFrame, path: str) -> None:
 def csv_reader(spark: SparkSession, multiline: bool = True) -> DataFrameReader:
     """A reader that checks every file's header against the schema and stops at a malformed record.
 
-    Quoted line breaks make a file unsplittable, so a large table should come as many files. Where
-    no field holds a line break, `multiline=False` lets Spark split the files too.
+    Allowing for quoted line breaks makes each file one task, which suits the many files that Spark writes.
     """
     return spark.read.options(
         header=True, escape='"', multiLine=multiline, enforceSchema=False, mode="FAILFAST", nullValue=NOT_A_VALUE
     )
 
 
+def csv_text(spark: SparkSession, path: str, names: Sequence[str] | None = None) -> DataFrame:
+    """Every field as text, with large files split over many tasks unless a quoted field spans lines.
+
+    One scan of the plain lines tells: such a field leaves a line with an odd number of quotes.
+    """
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    reader = csv_reader(spark, multiline=bool(spark.read.text(path).agg(F.max(quotes % 2)).first()[0]))
+    names = names or csv_reader(spark).csv(path).columns
+    return reader.schema(T.StructType([T.StructField(name, T.StringType()) for name in names])).csv(path)
+
+
 def csv_scan(
-    spark: SparkSession,
-    path: str,
-    schema: T.StructType | None = None,
-    null_values: Sequence[str] = MISSING_TOKENS,
-    multiline: bool = True,
+    spark: SparkSession, path: str, schema: T.StructType | None = None, null_values: Sequence[str] = MISSING_TOKENS
 ) -> DataFrame:
     """Read CSV with the fields in `null_values` as null. Without a `schema`, one more scan infers it.
 
     Nulls are settled on the text first, because Spark knows a single null marker and would reject
     'N/A' in a number column.
     """
-    reader = csv_reader(spark, multiline)
-    if schema is not None:
-        reader = reader.schema(T.StructType([T.StructField(name, T.StringType()) for name in schema.names]))
-    text = reader.csv(path)
+    text = csv_text(spark, path, schema and schema.names)
     return text.selectExpr(*typed_fields(schema or infer_schema(text, null_values), null_values))
 
 
 def csv_scan_columns(
-    spark: SparkSession,
-    path: str,
-    columns: T.StructType,
-    null_values: Sequence[str] = MISSING_TOKENS,
-    multiline: bool = True,
+    spark: SparkSession, path: str, columns: T.StructType, null_values: Sequence[str] = MISSING_TOKENS
 ) -> DataFrame:
     """Read only some columns, found by their header names wherever they stand."""
-    return csv_reader(spark, multiline).csv(path).selectExpr(*typed_fields(columns, null_values))
+    return csv_text(spark, path).selectExpr(*typed_fields(columns, null_values))
 
 
 def csv_scan_numbered(
@@ -76,7 +95,6 @@ def csv_scan_numbered(
     path: str,
     columns: T.StructType,
     null_values: Sequence[str] = MISSING_TOKENS,
-    multiline: bool = True,
     number: str = "line_no",
 ) -> DataFrame:
     """As `csv_scan_columns`, with each record's `number` from 1, taking the files in name order.
@@ -84,7 +102,7 @@ def csv_scan_numbered(
     A task numbers its own records as it reads them. Only one row per piece of a file is sorted to
     find where the piece starts, so the records themselves are not.
     """
-    text, fields = csv_reader(spark, multiline).csv(path), typed_fields(columns, null_values)
+    text, fields = csv_text(spark, path), typed_fields(columns, null_values)
     piece = "struct(_metadata.file_path, _metadata.file_block_start) AS _piece"
     records = materialize(text.selectExpr(*fields, piece, "monotonically_increasing_id() AS _id"))
     # The path comes percent-encoded, which would disturb the order of names.

@@ -1,6 +1,10 @@
 """Listing folders and keeping small notes in them, on any file system that Spark can read."""
 
-from pyspark.sql import SparkSession
+import uuid
+from collections.abc import Callable
+
+from pyspark import SparkContext
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Folder:
@@ -8,8 +12,9 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
-        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._files = self._locate("").getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._jvm, self._settings = spark._jvm, spark._jsparkSession.sessionState().newHadoopConf()
+        self._hadoop_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._files = self._locate("").getFileSystem(self._settings)
 
     def has(self, name: str) -> bool:
         return self._files.exists(self._locate(name))
@@ -38,5 +43,36 @@ class Folder:
         if not self._files.rename(draft, self._locate(name)):
             raise OSError(f"Could not create {self.path}/{name}")
 
+    def replace_file(self, name: str, write: Callable[[str], None]) -> None:
+        """Put a file in place, so that `name` is at all times the old or the new one, whole.
+
+        `write` is given the path of a new hidden folder, and must leave one part file in it.
+        """
+        draft = f"_draft-{uuid.uuid4().hex}"
+        write(f"{self.path}/{draft}")
+        (part,) = [entry for entry in self.names(draft) if entry.startswith("part-")]
+        source, target = self._locate(f"{draft}/{part}"), self._locate(name)
+        # A local rename replaces its target in one step, if no checksum file has to follow. HDFS must be told to.
+        files = self._files.getRawFileSystem() if self._files.getScheme() == "file" else self._files
+        if not files.rename(source, target):
+            rename = getattr(self._jvm, "org.apache.hadoop.fs.Options$Rename")
+            options = SparkContext._gateway.new_array(rename, 1)
+            options[0] = rename.OVERWRITE
+            context = getattr(self._jvm, "org.apache.hadoop.fs.FileContext")
+            context.getFileContext(files.getUri(), self._settings).rename(source, target, options)
+        self._files.delete(self._locate(draft), True)
+
     def _locate(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
+
+
+def columns_lacking(parquet: DataFrame) -> list[str]:
+    """The columns that a Parquet scan declares and its first file lacks. Spark would read them as null."""
+    spark, files = parquet.sparkSession, parquet._jdf.inputFiles()
+    if not len(files):
+        return []
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(getattr(spark._jvm, "java.net.URI")(files[0]))
+    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    footer = reader.readFooter(spark._jsparkSession.sessionState().newHadoopConf(), path)
+    held = footer.getFileMetaData().getSchema()
+    return [name for name in parquet.columns if not held.containsField(name)]

@@ -42,11 +42,13 @@ class StoredTable(ABC):
         self._folder = Folder(spark, f"{folder.rstrip('/')}/{name}")
 
     def history(self) -> Iterator[Version]:
-        """The finished versions, newest first."""
+        """The finished versions, newest first, since the table was last withdrawn."""
         for number in sorted(self._started(), reverse=True):
             note = f"{_version_name(number)}/{COMMIT_NOTE}"
             if self._folder.has(note):
                 facts = json.loads(self._folder.read_note(note))
+                if facts.get("withdrawn"):
+                    return
                 schema = T.StructType.fromJson(facts["schema"])
                 yield Version(number, self._path(number), facts["rows"], facts["label"], schema)
 
@@ -79,6 +81,12 @@ class StoredTable(ABC):
         self.write(df, label)
         return self.read()
 
+    def withdraw(self) -> None:
+        """Let the table count as absent until it is written again."""
+        if self.exists():
+            note = f"{_version_name(max(self._started()) + 1)}/{COMMIT_NOTE}"
+            self._folder.write_note(note, json.dumps({"withdrawn": True}))
+
     @abstractmethod
     def _save(self, df: DataFrame, path: str) -> None:
         """Write the files of a new version."""
@@ -132,7 +140,12 @@ class TextTable(StoredTable):
 
 
 class SeasonTable(ParquetTable):
-    """A Parquet table in which a write replaces just the seasons that it has rows for, all at once."""
+    """A Parquet table in which a write replaces just the seasons that it has rows for, all at once.
+
+    A write that is labelled WHOLE also ends the seasons that it has no rows for.
+    """
+
+    WHOLE = "whole"
 
     def read(self, seasons: Collection[int] | None = None) -> DataFrame:
         """The table as it is now, or only some of its seasons."""
@@ -152,6 +165,8 @@ class SeasonTable(ParquetTable):
             for entry in self._folder.names(_version_name(version.number)):
                 if entry.startswith("season="):
                     paths.setdefault(int(entry.removeprefix("season=")), version.path)
+            if version.label == self.WHOLE:
+                break
         return paths
 
     def write(self, df: DataFrame, label: str = "") -> Version:
@@ -182,10 +197,10 @@ class KeyedTable(ParquetTable):
         if len(self._live()) > self.max_versions:
             self.write(self.read())
 
-    def read(self) -> DataFrame:
-        """The newest row of each key."""
+    def read(self, some_keys: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The newest row of each key, or of those that `some_keys` keeps before the versions are merged."""
         parts = [self._load(version).withColumn("_version", F.lit(version.number)) for version in self._live()]
-        return dedup_keep_last(union_all(parts), self.keys, ["_version"]).drop("_version")
+        return dedup_keep_last(some_keys(union_all(parts)), self.keys, ["_version"]).drop("_version")
 
     def _live(self) -> list[Version]:
         """The last whole version and the upserts since."""
@@ -209,5 +224,12 @@ def write_tables(
     return for_each(spark, tables, lambda name: kind(spark, folder, name).write(tables[name]))
 
 
+def withdraw_others(spark: SparkSession, folder: str, prefix: str, kept: Collection[str]) -> None:
+    """Withdraw the tables of a family that an earlier run has left in `folder` and this one does not write."""
+    for name in Folder(spark, folder).names():
+        if name.startswith(prefix) and name not in kept:
+            ParquetTable(spark, folder, name).withdraw()
+
+
 def _version_name(number: int) -> str:
     return f"v{number:06d}"

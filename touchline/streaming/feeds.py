@@ -62,6 +62,10 @@ class Output(NamedTuple):
     interval: str | None = None
     state_partitions: int | None = None
 
+    def tasks(self, spark: SparkSession) -> int:
+        """The number of tasks in each shuffle of the job."""
+        return self.state_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+
     def append(self, rows: DataFrame, name: str) -> FeedJob:
         """Add each batch's rows to a Parquet table, exactly once."""
         path = f"{self.folder}/{name}"

@@ -8,10 +8,13 @@ from touchline.functions.arithmetic import percent
 from touchline.functions.casts import present_sql
 from touchline.functions.text import text_array
 from touchline.operators.family import Family, stack
-from touchline.plans.load.cleaning import fill_from_profiles, player_profiles
-from touchline.plans.market import dated, with_player
+from touchline.plans.load.cleaning import fill_details, player_profiles
+from touchline.plans.market import dated
+from touchline.sources.catalog import Sources
+from touchline.sources.stored import ParquetTable
 from touchline.streaming.feeds import FeedJob, Output
-from touchline.streaming.valuations import distinct_lines
+from touchline.streaming.hot_keys import SpreadFeed, hot_keys, with_every_salt, with_one_salt
+from touchline.streaming.valuations import distinct_lines, with_names
 
 NEVER_MISSING = ("row_order", *PLAYER_SEASON)
 
@@ -44,7 +47,7 @@ def start_imputing(feed: DataFrame, players: DataFrame, output: Output) -> FeedJ
     The continent is not filled, since that depends on rows yet to come. The job reads back both
     tables together, with a `status` of 'cleaned' or 'quarantined'.
     """
-    filled = fill_from_profiles(feed, player_profiles(players))
+    filled = fill_details(feed, player_profiles(players))
     jobs = {
         "cleaned": output.append(filled.where("born IS NOT NULL"), "cleaned_statistics"),
         "quarantined": output.append(filled.where("born IS NULL"), "quarantined_statistics"),
@@ -57,26 +60,24 @@ def start_imputing(feed: DataFrame, players: DataFrame, output: Output) -> FeedJ
     return FeedJob([query for job in jobs.values() for query in job.queries], read)
 
 
-def start_linking(
-    statistics: DataFrame, valuations: DataFrame, players: DataFrame, output: Output, salts: int = 4
-) -> FeedJob:
+def start_linking(statistics: DataFrame, valuations: DataFrame, sources: Sources, output: Output) -> FeedJob:
     """Match statistics rows and valuations by player name and year, whichever side arrives first.
 
-    Adaptive execution cannot split a hot key of a stateful join, so the key is salted: a valuation
-    takes one of `salts` values and a statistics row takes them all. Keep `salts` the same on restart.
+    The names that are hot among the valuations of `sources` are split over tasks, in all seasons. The state
+    depends on them, so they are stored before the first start, and a restart keeps them.
     """
-    lines = distinct_lines(dated(valuations).select("row_order", "player_id", "season", "day", "market_value_in_eur"))
-    valued = with_player(lines, players).selectExpr(
-        "row_order AS valuation_row",
-        *PLAYER_SEASON,
-        "day AS valuation_date",
-        "market_value_in_eur",
-        f"pmod(hash(row_order), {salts}) AS salt",
-    )
-    played = statistics.selectExpr(
-        "row_order AS stats_row", *PLAYER_SEASON, "squad", f"explode(sequence(0, {salts - 1})) AS salt"
-    )
-    matches = played.join(valued, [*PLAYER_SEASON, "salt"]).select(
-        "stats_row", "valuation_row", *PLAYER_SEASON, "squad", "valuation_date", "market_value_in_eur"
+    lines = SpreadFeed(valuations, sources["player_valuations"], output.tasks(sources.spark))
+    line = ["row_order", "player_id", "season", "day", "market_value_in_eur"]
+    lines = lines.transform(lambda rows: dated(rows).select(*line))
+    named = with_names(lines._replace(lines=distinct_lines(lines.lines)), sources, "inner")
+    hot_names = ParquetTable(sources.spark, output.folder, "hot_names")
+    if not hot_names.exists():
+        hot_names.write(hot_keys(named.traffic, ["player"], named.tasks))
+    hot = F.broadcast(hot_names.read())
+
+    valued = with_one_salt(named.lines, hot, ["player"]).withColumnRenamed("row_order", "valuation_row")
+    played = with_every_salt(statistics.selectExpr("row_order AS stats_row", *PLAYER_SEASON, "squad"), hot, ["player"])
+    matches = played.join(valued, [*PLAYER_SEASON, "_salt"]).selectExpr(
+        "stats_row", "valuation_row", *PLAYER_SEASON, "squad", "day AS valuation_date", "market_value_in_eur"
     )
     return output.append(matches, "linked_valuations")

@@ -1,21 +1,24 @@
 """Jobs on the valuation feed. Each takes the feed as a streaming DataFrame and starts its queries."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.football import FIRST_SEASON, PLAYER_SEASON
+from touchline.football import CLUB_ALIASES, FIRST_SEASON, MAJOR_LEAGUES, PLAYER_SEASON
 from touchline.functions.arithmetic import in_millions
+from touchline.operators.columns import recode_allowlist
 from touchline.operators.joins import join_groups
-from touchline.plans.linking.clubs import season_squads
-from touchline.plans.load.valuations import CONFORMED_TABLE, conform, resolved_clubs
-from touchline.plans.market import counting_valuations, dated, league_valuations
+from touchline.plans.load.valuations import CONFORMED_COLUMNS, CONFORMED_TABLE, resolved_clubs, valued_squads
+from touchline.plans.market import dated, league_valuations, player_dimension
 from touchline.plans.mart.build import source_mart
 from touchline.plans.mart.views import role_metrics
 from touchline.plans.studies.mispricing import predict_values
-from touchline.runtime import concurrently, lookup_table
+from touchline.runtime import concurrently, lookup_table, measure
 from touchline.sources.catalog import Sources
 from touchline.sources.stored import ParquetTable
 from touchline.streaming.feeds import FeedJob, Output
+from touchline.streaming.hot_keys import SpreadFeed
 
 
 def distinct_lines(feed: DataFrame) -> DataFrame:
@@ -23,14 +26,33 @@ def distinct_lines(feed: DataFrame) -> DataFrame:
     return feed.dropDuplicates(["row_order"])
 
 
-def start_conforming(feed: DataFrame, sources: Sources, output: Output) -> FeedJob:
+def with_names(feed: SpreadFeed, sources: Sources, how: str) -> SpreadFeed:
+    """Join each line's `player`."""
+    players = player_dimension(sources["players"].where("last_name IS NOT NULL"))
+    return feed.look_up(measure(players.table.select(players.key, players.label)), [players.key], how)
+
+
+def _in_major_leagues(feed: DataFrame, sources: Sources, output: Output) -> SpreadFeed:
+    """The lines of `league_valuations`. The valuations among the sources tell which keys will be hot."""
+    key = "player_club_domestic_competition_id"
+    leagues = recode_allowlist(sources["competitions"], "name", MAJOR_LEAGUES)
+    leagues = measure(leagues.selectExpr(f"competition_id AS {key}", "name AS competition_name"))
+    spread = SpreadFeed(feed, sources["player_valuations"], output.tasks(sources.spark))
+    return spread.transform(lambda lines: dated(lines, FIRST_SEASON)).look_up(leagues, [key], "inner")
+
+
+def start_conforming(
+    feed: DataFrame, sources: Sources, output: Output, aliases: Mapping[str, str] = CLUB_ALIASES
+) -> FeedJob:
     """Conform valuations as they arrive. Club names and squads are resolved once, before the first batch."""
     clubs, squads = concurrently(
-        sources.spark, lambda: resolved_clubs(sources), lambda: lookup_table(season_squads(sources.statistics()))
+        sources.spark, lambda: resolved_clubs(sources, aliases), lambda: measure(valued_squads(sources))
     )
     # Lines that conforming would drop are dropped first, so that no state is kept for them.
-    lines = distinct_lines(league_valuations(feed, sources["competitions"]).select(*feed.columns))
-    return output.append(conform(lines, sources, clubs, squads).drop("first_seen"), CONFORMED_TABLE)
+    kept = _in_major_leagues(feed, sources, output)
+    named = with_names(kept._replace(lines=distinct_lines(kept.lines)), sources, "left")
+    placed = named.look_up(clubs, ["current_club_id"]).look_up(squads, PLAYER_SEASON)
+    return output.append(placed.lines.selectExpr(*CONFORMED_COLUMNS), CONFORMED_TABLE)
 
 
 def start_first_valuations(feed: DataFrame, output: Output) -> FeedJob:
@@ -75,12 +97,12 @@ def start_mispricing_alerts(feed: DataFrame, sources: Sources, output: Output, s
         predictions, _ = predict_values(role_metrics(source_mart(sources)))
         typical = predictions.groupBy("role").agg(F.expr("sqrt(avg(residual * residual)) AS spread"))
         fitted.write(join_groups(predictions, lookup_table(typical), ["role"]))
-    expected = fitted.read().select(*PLAYER_SEASON, "role", "predicted", "spread")
+    expected = measure(fitted.read().select(*PLAYER_SEASON, "role", "predicted", "spread"))
 
+    named = with_names(_in_major_leagues(feed, sources, output), sources, "inner")
     alerts = (
-        counting_valuations(sources, feed)
-        .join(expected, list(PLAYER_SEASON))
-        .withColumn("market_value_m", in_millions("market_value_in_eur"))
+        named.look_up(expected, PLAYER_SEASON, "inner")
+        .lines.withColumn("market_value_m", in_millions("market_value_in_eur"))
         .withColumn("residual", F.expr("market_value_m - predicted"))
         .where(F.abs("residual") > spreads * F.col("spread"))
         .withColumn("verdict", F.expr("IF(residual > 0, 'Over-valued', 'Under-valued')"))

@@ -1,15 +1,19 @@
 """Sketches stay within their error bounds, and learned models hold up on a season that they have not seen."""
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from tests.compare import assert_same_rows, final_plan, rows_of, stated_frame
 from tests.tables import AWKWARD_ROWS, player, read_table, spell, valuation, write_sources
 from touchline.football import ROLES
 from touchline.plans.linking.players import approx_source_overlap
+from touchline.plans.mart.build import source_mart
+from touchline.plans.mart.linked import linked_player_season_mart
 from touchline.plans.mart.reports import approx_value_distribution
-from touchline.plans.mart.views import approx_performance_quintiles
-from touchline.plans.models.forecasts import role_imputation_model, value_forecast
+from touchline.plans.mart.views import approx_performance_quintiles, read_metrics
+from touchline.plans.models.forecasts import predict_role, predict_value, role_imputation_model, value_forecast
+from touchline.sources.catalog import Sources
 from touchline.sources.schemas import SCHEMAS
 
 
@@ -57,7 +61,13 @@ def test_the_value_forecast_clearly_beats_the_median(spark, medium_dir, tmp_path
     assert len(forecast) == (rows.season == rows.season.max()).sum()
     assert np.isfinite(forecast.predicted).all() and (forecast.predicted >= 0).all()
     assert error < 0.7 * baseline
-    assert list(tmp_path.glob("value_model/*/metadata")) and "mean absolute error" in reports.text
+    assert "mean absolute error" in reports.text
+
+    (stored,) = tmp_path.glob("value_model/*")
+    latest = read_metrics(spark, medium_dir).where(f"season = {rows.season.max()}")
+    assert_same_rows(predict_value(latest, str(stored)).select(*forecast.columns), forecast)
+    trained = rows[(rows.season < rows.season.max()) & rows.market_value_m.notna()]
+    assert pd.read_parquet(stored / "effects" / "club_name").effect.nunique() == trained.club_name.nunique()
 
 
 def test_the_role_model_is_right_nine_times_in_ten(spark, medium_dir, tmp_path, reports):
@@ -66,7 +76,11 @@ def test_the_role_model_is_right_nine_times_in_ten(spark, medium_dir, tmp_path,
     assert len(roles) == ((mart.season == mart.season.max()) | mart.role.isna()).sum()
     assert roles.predicted_role.isin(ROLES).all() and roles.confidence.between(0, 1).all()
     assert (roles.role == roles.predicted_role)[roles.role.notna()].mean() > 0.9
-    assert list(tmp_path.glob("role_model/*/metadata")) and "the predicted role is right" in reports.text
+    assert "the predicted role is right" in reports.text and "met its tolerance" in reports.text
+
+    (stored,) = tmp_path.glob("role_model/*")
+    wanted = source_mart(Sources.at(spark, medium_dir)).where(f"season = {mart.season.max()} OR role IS NULL")
+    assert_same_rows(predict_role(wanted, str(stored)).select(*roles.columns), roles)
 
 
 @pytest.mark.parametrize(
@@ -98,3 +112,20 @@ def test_the_models_cope_with_one_training_row_or_none(spark, tmp_path, seasons,
     assert_same_rows(value_forecast(spark, folder).select("predicted"), [(value,)])
     roles = role_imputation_model(spark, folder).select("predicted_role", "confidence")
     assert_same_rows(roles, [(role, role and 1.0)])
+
+
+def test_the_linked_mart_keeps_misspelt_players_and_agrees_with_the_plain_one(spark, medium_dir, tmp_path, reports):
+    mart = linked_player_season_mart(spark, medium_dir, str(tmp_path)).toPandas()
+    assert mart.stats_row.is_unique and not mart.duplicated(["player_id", "season"]).any()
+    assert "statistics rows have no player id" in reports.text
+
+    players = stated_frame(medium_dir, "named_players").set_index("player_id")
+    rows = read_table(medium_dir, "player_standard_stats").to_pandas().set_index("row_order")
+    born = pd.to_numeric(rows.born[mart.stats_row], errors="coerce").to_numpy()
+    years = pd.to_datetime(players.date_of_birth[mart.player_id], format="%Y-%m-%d", errors="coerce").dt.year
+    assert np.mean(abs(born - years) > 0) < 0.01
+    assert 0.02 < np.mean(players.player[mart.player_id].to_numpy() != mart.player) < 0.1
+
+    plain = stated_frame(medium_dir, "player_season_mart")
+    plain = plain[plain.player.isin(players.player.drop_duplicates(keep=False))]
+    assert len(plain.merge(mart)) > 0.98 * len(plain)

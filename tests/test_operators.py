@@ -3,17 +3,18 @@
 from datetime import date
 from fractions import Fraction
 from itertools import product
-from math import nan
+from math import dist, nan
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import assert_same_rows, rows_of
+from tests.compare import assert_same_rows, final_plan, rows_of
 from touchline.operators import columns, imputation, joins, profiling, ranking, sets
 from touchline.operators.family import stack, transform_together, union_distinct_lookup, union_entities
 from touchline.operators.nearest import nearest_join
+from touchline.operators.neighbours import nearest_neighbours
 from touchline.operators.quantiles import box_summary, exact_quantiles, quantile_bins, value_counts
 from touchline.operators.summaries import group_mean_trend, pairwise_correlations, zscore
 from touchline.operators.wide_merge import merged_missing_counts, wide_outer_merge
@@ -212,3 +213,28 @@ def test_nearest_join_equals_trying_every_pair(frame, at_any_size):
     matches = nearest_join(frame(schema, *left), frame(schema, *right), "v", ["g"], "name")
     expected = [(name, min((abs(v - w), other) for h, w, other in right if h == g)[1]) for g, v, name in rows]
     assert_same_rows(matches.select("name", "nearest.name"), expected)
+
+
+def test_nearest_neighbours_are_exact_across_cells_with_a_third_of_the_rows_at_one_point(spark):
+    points = np.random.default_rng(0).exponential(size=(240, 3)).round(1)
+    points[::3] = 0
+    rows = [(None, f"n{number:03}", *point) for number, point in enumerate(points.tolist())]
+    rows += [("pair", "a", 0.0, 0.0, -0.0), ("pair", "b", 3.0, 4.0, 0.0), ("alone", "c", 0.0, 0.0, 0.0)]
+    df = spark.createDataFrame(rows, "g string, name string, x double, y double, z double")
+    expected = []
+    for group, name, *point in rows:
+        others = [(dist(point, there), other) for own, other, *there in rows if own == group and other != name]
+        nearest = sorted(others, key=lambda pair: (round(pair[0], 6), pair[1]))[:4]
+        expected += [(name, rank, other, distance) for rank, (distance, other) in enumerate(nearest, 1)]
+    found = nearest_neighbours(df, "name", ["x", "y", "z"], ["g"], 4, cell_points=12)
+    assert_same_rows(found.select("name", "peer_rank", "peer.name", "distance"), expected)
+
+
+def test_values_that_crowd_one_bucket_are_cut_again(spark, as_if_large):
+    values = (1000 + np.random.default_rng(1).random(60) ** 9).tolist()
+    df = spark.createDataFrame([("g", n, value) for n, value in enumerate(values)], "g string, n int, v double")
+    quantiles = exact_quantiles(value_counts(df, "v", ["g"]), {"q": Fraction(1, 8), "r": Fraction(3, 4)}, ["g"])
+    assert_same_rows(quantiles, [("g", 60, *np.quantile(values, [1 / 8, 3 / 4]))], tolerance=1e-15)
+    assert "_bucket_2" in final_plan(quantiles)
+    nearest = nearest_join(df.where("n < 40"), df.where("n >= 40"), "v", ["g"], "n").select("n", "nearest.n")
+    assert_same_rows(nearest, [(n, 40 + int(np.abs(np.array(values[40:]) - values[n]).argmin())) for n in range(40)])

@@ -8,9 +8,10 @@ import pytest
 from tests.brute_force import Fit, huber_loss, huber_minimum, indicators, t_quantile
 from tests.compare import assert_same_rows, stated_frame, stated_rows
 from tests.tables import AWKWARD_ROWS, read_table, write_sources
-from touchline.football import COMPARISON_METRICS, ROLE_METRICS
+from touchline.football import ALL_ROUND_METRICS, COMPARISON_METRICS, ROLE_METRICS
+from touchline.plans.mart.views import read_metrics
 from touchline.plans.models import refits
-from touchline.plans.studies import age, evolution, importance, leagues, roles, suite
+from touchline.plans.studies import age, backtest, comparables, custom, evolution, importance, leagues, roles, suite
 from touchline.sources.schemas import SCHEMAS
 from touchline.sources.stored import ParquetTable
 
@@ -123,6 +124,51 @@ class Expected:
             fit = Fit(g.market_value_m, g.perf_score, *indicators(g.player)[1], *indicators(g.club_name)[1])
             yield role, fit.n, g.player.nunique(), g.club_name.nunique(), fit.coefficients[1], fit.r_squared, 1
 
+    def custom_metric_studies(self):
+        for role, names in ALL_ROUND_METRICS.items():
+            names, own = list(names), self.metrics[self.metrics.role == role]
+            g = own.dropna(subset=["market_value_m", *names])
+            whole = Fit(g.market_value_m, g[names])
+            misses = sorted(zip(whole.residuals, g.player + " (" + g.season.astype(str) + ")"))
+            scores = own.assign(score=((own[names] - own[names].mean()) / own[names].std(ddof=0)).sum(axis=1).round(6))
+            scores = scores.dropna(subset=["market_value_m", "competition"])
+            levels, columns = indicators(scores.competition)
+            premiums = Fit(scores.market_value_m, scores.score, *columns)
+            terms = ["intercept", "perf_score", *[f"league:{name}" for name in levels[1:]]]
+            singles = {name: Fit(g.market_value_m, g[name]) for name in names}
+            for study, fit, items in [
+                *[("metric_importance", fit, [(name, fit.coefficients[1])]) for name, fit in singles.items()],
+                ("league_bias_study", premiums, zip(terms, premiums.coefficients)),
+                ("role_model_comparison", whole, zip(["intercept", *names], whole.coefficients)),
+                ("mispriced_players", whole, [(f"Under-valued:{label}", miss) for miss, label in misses[:10]]),
+                ("mispriced_players", whole, [(f"Over-valued:{label}", miss) for miss, label in misses[-10:]]),
+            ]:
+                yield from ((study, role, item, fit.n, fit.r_squared, estimate) for item, estimate in items)
+
+    def mispricing_backtest(self):
+        values = self.mart.set_index(["player", "season"]).market_value_m
+        for (role, season), g in self.complete.groupby(["role", "season"]):
+            fit = value_fit(role, self.complete[(self.complete.role == role) & (self.complete.season <= season)])
+            if fit.n > 6 and fit.full_rank:
+                misses = (g.market_value_m - value_fit(role, g).design @ fit.coefficients).round(6)
+                change = values.reindex(list(zip(g.player, g.season + 1))).to_numpy() - g.market_value_m
+                bins = np.searchsorted(np.quantile(misses, [0.2, 0.4, 0.6, 0.8]) + 1e-9, misses)
+                for number, part in g.assign(miss=misses, change=change).groupby(bins):
+                    moved = part.change.dropna()
+                    mean = moved.mean() if len(moved) else None
+                    later = len(moved), int((moved > 0).sum()), mean
+                    yield role, int(season), number, len(part), part.miss.mean(), *later
+
+    def comparable_players(self):
+        for (role, season), g in self.complete.groupby(["role", "season"]):
+            names = list(ROLE_METRICS[role])
+            points = (g[names] / self.complete[self.complete.role == role][names].std(ddof=0)).to_numpy()
+            for point, name, value in zip(points, g.player, g.market_value_m):
+                distances = np.linalg.norm(points - point, axis=1)
+                everyone = zip(distances.round(6), g.player, g.market_value_m, distances)
+                others = sorted(row for row in everyone if row[1] != name)
+                yield from ((name, int(season), role, value, n, *peer[1:]) for n, peer in enumerate(others[:5], 1))
+
     def study_suite(self):
         fits = {
             "age_value_study": [(role, "main", fit) for role, fit in self.age_fits().items()],
@@ -157,6 +203,9 @@ def value_fit(role, rows, *more):
         refits.club_role_models,
         refits.role_model_cross_validation,
         refits.player_club_fixed_effects,
+        custom.custom_metric_studies,
+        backtest.mispricing_backtest,
+        comparables.comparable_players,
     ],
     ids=lambda job: job.__name__,
 )
@@ -167,6 +216,11 @@ def test_job_agrees_with_dense_least_squares(awkward_results, awkward_dir, job):
     assert_same_rows(rows, expected, tolerance=1e-7)
 
 
+def test_a_metric_that_the_input_lacks_is_named(spark, small_dir):
+    with pytest.raises(ValueError, match="lacks the metrics: dribbles$"):
+        importance.rank_metrics(read_metrics(spark, small_dir), {"Forward": ["goals_per_90", "dribbles"]})
+
+
 def test_suite_stores_each_study_and_a_second_run_adds_no_rows(spark, awkward_dir, tmp_path, reports):
     expected = Expected(awkward_dir)
     for _ in range(2):

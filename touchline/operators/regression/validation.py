@@ -1,9 +1,9 @@
-"""Leave-one-fold-out cross-validation of least squares, in two scans however many folds there are."""
+"""Least squares on some of the folds, for cross-validation and backtests, from one scan however many there are."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import combinations_with_replacement
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.operators.columns import drop_null_rows
@@ -20,7 +20,7 @@ def cross_validate(df: DataFrame, y: str, xs: Sequence[str], fold: str, by: Sequ
     mean. A fold is skipped if the other folds do not determine all coefficients.
     """
     cell = [*by, fold]
-    models = fit_moments(_other_folds(moments(df, [*xs, y], cell), len(xs) + 1, fold, by), F.lit(len(xs)))
+    models = _fit_on_folds(df, y, xs, fold, by, lambda other, own: ~other.eqNullSafe(own))
     trained = models.where(F.col("rank") == len(xs) + 1).select(
         *cell, F.col("n").alias("n_train"), "coefficients", F.col("means")[len(xs)].alias("_mean")
     )
@@ -37,13 +37,21 @@ def cross_validate(df: DataFrame, y: str, xs: Sequence[str], fold: str, by: Sequ
     )
 
 
-def _other_folds(folds: DataFrame, width: int, fold: str, by: Sequence[str]) -> DataFrame:
-    """For each fold, the pooled moments of the others.
+def ols_expanding(df: DataFrame, y: str, xs: Sequence[str], period: str, by: Sequence[str] = ()) -> DataFrame:
+    """For each group and `period`, the model of `ols_multi` on that period and all earlier ones."""
+    return _fit_on_folds(df, y, xs, period, by, lambda other, own: other <= own)
 
-    They are added up, not subtracted from a total, so a fold's own values cannot leak in by rounding.
+
+def _fit_on_folds(
+    df: DataFrame, y: str, xs: Sequence[str], fold: str, by: Sequence[str], trains: Callable[[Column, Column], Column]
+) -> DataFrame:
+    """For each fold, a fit on the pooled moments of every fold that `trains` it.
+
+    They are added up, not subtracted from a total, so no other fold's values can leak in by rounding.
     """
+    folds, width = moments(df, [*xs, y], [*by, fold]), len(xs) + 1
     parts = F.collect_list(F.struct(F.col(fold).alias("fold"), "n", "means", "products")).over(Window.partitionBy(*by))
-    others = folds.select(*by, fold, F.filter(parts, lambda part: ~part["fold"].eqNullSafe(F.col(fold))).alias("parts"))
+    others = folds.select(*by, fold, F.filter(parts, lambda part: trains(part["fold"], F.col(fold))).alias("parts"))
 
     def summed(term: str) -> str:
         return f"aggregate(parts, 0D, (total, part) -> total + {term})"
@@ -53,10 +61,11 @@ def _other_folds(folds: DataFrame, width: int, fold: str, by: Sequence[str]) ->
         summed(f"part.products[{place}] + part.n * (part.means[{i}] - means[{i}]) * (part.means[{j}] - means[{j}])")
         for place, (i, j) in enumerate(combinations_with_replacement(range(width), 2))
     )
-    return (
+    pooled = (
         others.where("size(parts) > 0")
         .selectExpr("*", f"bigint({summed('part.n')}) AS n")
         .selectExpr("*", f"array({means}) AS means")
         .selectExpr("*", f"array({products}) AS products")
         .drop("parts")
     )
+    return fit_moments(pooled, F.lit(len(xs)))

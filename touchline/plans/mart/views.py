@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from touchline.football import OLDER_MIN_AGE, PLAYER_SEASON, ROLE_METRICS, YOUNG_MAX_AGE
 from touchline.functions.arithmetic import composite_score
-from touchline.functions.text import quoted
-from touchline.operators.columns import drop_null_rows, filter_values, recode
+from touchline.functions.text import literal, quoted
+from touchline.operators.columns import drop_null_rows, filter_values
 from touchline.operators.nearest import nearest_join
 from touchline.operators.quantiles import quantile_bins
 from touchline.operators.summaries import zscore
@@ -37,8 +37,13 @@ METRIC_FORMULAS = {
     "blocks_per90": "try_divide(blocks, ninety_mins_played)",
 }
 
-# Columns that hold, in each row, the first to fifth metric of that row's role.
-SLOTS = ("metric_1", "metric_2", "metric_3", "metric_4", "metric_5")
+
+def slots(by_role: RoleMetrics = ROLE_METRICS) -> list[str]:
+    """The columns that hold, in each row, the first, second and further metrics of that row's role."""
+    return [f"metric_{place}" for place in range(1, max(map(len, by_role.values())) + 1)]
+
+
+SLOTS = slots()
 
 
 def role_metrics(mart: DataFrame, formulas: Mapping[str, str] = METRIC_FORMULAS) -> DataFrame:
@@ -56,22 +61,29 @@ def role_metrics(mart: DataFrame, formulas: Mapping[str, str] = METRIC_FORMULAS)
 
 
 def with_slots(metrics: DataFrame, by_role: RoleMetrics = ROLE_METRICS) -> DataFrame:
-    """Copy each row's own metrics into `SLOTS`, so that one aggregation serves all roles.
+    """Copy each row's own metrics into its `slots`, so that one aggregation serves all roles.
 
-    A role with fewer metrics has 0 in its last slots.
+    A role with fewer metrics has 0 in its last slots, and one that is not listed is left out.
     """
+    if not by_role or not all(by_role.values()):
+        raise ValueError("There must be a role, and each needs a metric")
+    if lacking := sorted({name for names in by_role.values() for name in names} - set(metrics.columns)):
+        raise ValueError(f"The input lacks the metrics: {', '.join(lacking)}")
 
     def slot(place: int) -> Column:
-        sources = {role: quoted(names[place]) if place < len(names) else "0D" for role, names in by_role.items()}
-        cases = " ".join(f"WHEN '{role}' THEN {source}" for role, source in sources.items())
-        return F.expr(f"CASE role {cases} END")
+        return _by_role({role: quoted(names[place]) if place < len(names) else "0D" for role, names in by_role.items()})
 
-    return metrics.withColumns({name: slot(place) for place, name in enumerate(SLOTS)})
+    listed = filter_values(metrics, "role", by_role)
+    return listed.withColumns({name: slot(place) for place, name in enumerate(slots(by_role))})
 
 
 def slot_names(by_role: RoleMetrics = ROLE_METRICS) -> Column:
     """The names of the metrics in a row's slots."""
-    return F.split(recode("role", {role: ",".join(names) for role, names in by_role.items()}), ",")
+    return _by_role({role: f"array({', '.join(map(literal, names))})" for role, names in by_role.items()})
+
+
+def _by_role(values: Mapping[str, str]) -> Column:
+    return F.expr(f"CASE role {' '.join(f'WHEN {literal(role)} THEN {value}' for role, value in values.items())} END")
 
 
 def read_metrics(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,21 +93,23 @@ def read_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 def complete_rows(metrics: DataFrame, *keep: str, by_role: RoleMetrics = ROLE_METRICS) -> DataFrame:
     """The rows that a role's value model can use: role, value and slots, and the columns to `keep`."""
-    return drop_null_rows(with_slots(metrics, by_role).select(*keep, "role", VALUE, *SLOTS), [VALUE, *SLOTS])
+    needed = [VALUE, *slots(by_role)]
+    return drop_null_rows(with_slots(metrics, by_role).select(*keep, "role", *needed), needed)
 
 
-def with_score(metrics: DataFrame) -> DataFrame:
-    """Replace the metrics by `perf_score`, the sum of the z-scores of the role's five, and its `points`."""
-    z_scores = [f"{slot}_z" for slot in SLOTS]
-    standardized = zscore(materialize(with_slots(metrics).drop(*METRIC_FORMULAS)), SLOTS, ["role"])
+def with_score(metrics: DataFrame, by_role: RoleMetrics = ROLE_METRICS) -> DataFrame:
+    """Replace the metrics by `perf_score`, the sum of the z-scores of the role's own, and its `points`."""
+    own = slots(by_role)
+    z_scores = [f"{slot}_z" for slot in own]
+    standardized = zscore(materialize(with_slots(metrics, by_role).drop(*METRIC_FORMULAS)), own, ["role"])
     points = F.rint(composite_score(z_scores) * POINTS_PER_SCORE).cast("bigint")
-    scores = standardized.withColumn("points", points).drop(*SLOTS, *z_scores)
+    scores = standardized.withColumn("points", points).drop(*own, *z_scores)
     return scores.selectExpr("*", f"points / {POINTS_PER_SCORE} AS perf_score")
 
 
-def scored(metrics: DataFrame, exact: bool = True) -> DataFrame:
+def scored(metrics: DataFrame, exact: bool = True, by_role: RoleMetrics = ROLE_METRICS) -> DataFrame:
     """Replace the metrics by `perf_score` and its quintile `perf_q` within the role."""
-    return quantile_bins(with_score(metrics), "perf_score", "perf_q", 5, ["role"], exact)
+    return quantile_bins(with_score(metrics, by_role), "perf_score", "perf_q", 5, ["role"], exact)
 
 
 def age_pairs(scores: DataFrame, young_max: float = YOUNG_MAX_AGE, older_min: float = OLDER_MIN_AGE) -> DataFrame:

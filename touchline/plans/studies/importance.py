@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from touchline.football import ROLE_METRICS
 from touchline.operators.ranking import with_rank
 from touchline.operators.regression.inference import INFERENCE, with_inference
 from touchline.operators.regression.least_squares import ols_simple
 from touchline.operators.summaries import pairwise_correlations
-from touchline.plans.mart.views import SLOTS, VALUE, complete_rows, read_metrics, slot_names, with_slots
+from touchline.plans.mart.views import VALUE, RoleMetrics, complete_rows, read_metrics, slot_names, slots, with_slots
 from touchline.plans.studies.findings import Findings, model_list
 from touchline.runtime import materialize
 
@@ -15,25 +16,27 @@ from touchline.runtime import materialize
 RANKED_DECIMALS = 12
 
 
-def rank_metrics(metrics: DataFrame) -> DataFrame:
+def rank_metrics(metrics: DataFrame, by_role: RoleMetrics = ROLE_METRICS) -> DataFrame:
     """Fit value on each of a role's metrics alone, all on the same complete rows and from one scan."""
-    long = complete_rows(metrics).select("role", VALUE, F.posexplode(F.array(*SLOTS)).alias("slot", "x"))
+    values = F.posexplode(F.array(*slots(by_role))).alias("slot", "x")
+    long = complete_rows(metrics, by_role=by_role).select("role", VALUE, values)
     slopes = ols_simple(long, VALUE, "x", ["role", "slot"]).withColumns(
         {
-            "metric": slot_names()[F.col("slot")],
+            "metric": F.get(slot_names(by_role), "slot"),
             "intercept": F.expr("coefficients[0]"),
             "estimate": F.expr("coefficients[1]"),
             "variance_factor": F.expr("variance_factors[1]"),
             "strength": F.round("r_squared", RANKED_DECIMALS),
         }
     )
+    slopes = slopes.where("metric IS NOT NULL")
     ranked = with_rank(slopes, "importance_rank", ["role"], ["strength", "metric"], descending=["strength"])
     return with_inference(ranked).select("role", "metric", "n", "intercept", "r_squared", *INFERENCE, "importance_rank")
 
 
-def importance_analysis(metrics: DataFrame) -> Findings:
+def importance_analysis(metrics: DataFrame, by_role: RoleMetrics = ROLE_METRICS) -> Findings:
     """The ranking of metrics as one of the suite's studies."""
-    ranked = materialize(rank_metrics(metrics))
+    ranked = materialize(rank_metrics(metrics, by_role))
     return Findings("metric_importance", {"metric_importance": ranked}, model_list(ranked, model=F.col("metric")))
 
 
@@ -44,7 +47,7 @@ def metric_importance(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def metric_correlations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Correlate each role's metrics with one another and with market value, each pair on all rows that have it."""
-    pairs = pairwise_correlations(with_slots(read_metrics(spark, source_dir)), [*SLOTS, VALUE], ["role"])
+    pairs = pairwise_correlations(with_slots(read_metrics(spark, source_dir)), [*slots(), VALUE], ["role"])
     names = F.array_append(slot_names(), VALUE)
     both = names[F.col("first")], names[F.col("second")]
     return pairs.select(

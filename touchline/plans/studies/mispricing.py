@@ -11,18 +11,18 @@ from touchline.operators.columns import drop_null_rows
 from touchline.operators.joins import join_groups
 from touchline.operators.ranking import residual_extremes, with_rank
 from touchline.operators.regression.least_squares import ols_multi, ols_residuals
-from touchline.plans.mart.views import SLOTS, VALUE, complete_rows, read_metrics
+from touchline.plans.mart.views import VALUE, RoleMetrics, complete_rows, read_metrics, slots
 from touchline.plans.studies.findings import Findings, model_list
 from touchline.runtime import lookup_table, materialize, measure
 
 log = logging.getLogger(__name__)
 
 
-def predict_values(metrics: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Fit each role's value on its five metrics. Returns the complete rows with their residuals, and the models."""
-    rows = materialize(complete_rows(metrics, *PLAYER_SEASON, "club_name"))
-    models = ols_multi(rows, VALUE, SLOTS, ["role"])
-    predictions = ols_residuals(rows, models, VALUE, SLOTS, ["role"])
+def predict_values(metrics: DataFrame, by_role: RoleMetrics = ROLE_METRICS) -> tuple[DataFrame, DataFrame]:
+    """Fit each role's value on its metrics. Returns the complete rows with their residuals, and the models."""
+    rows = materialize(complete_rows(metrics, *PLAYER_SEASON, "club_name", by_role=by_role))
+    models = ols_multi(rows, VALUE, slots(by_role), ["role"])
+    predictions = ols_residuals(rows, models, VALUE, slots(by_role), ["role"])
     return predictions.select(*PLAYER_SEASON, "role", "club_name", VALUE, "predicted", "residual"), models
 
 
@@ -33,11 +33,11 @@ def prediction_ranges(predictions: DataFrame) -> DataFrame:
     )
 
 
-def mispriced_entities(metrics: DataFrame, top_n: int = 10) -> Findings:
+def mispriced_entities(metrics: DataFrame, top_n: int = 10, by_role: RoleMetrics = ROLE_METRICS) -> Findings:
     """Predict every complete row's value, and list each role's `top_n` misses in either direction."""
-    predictions, models = predict_values(metrics)
+    predictions, models = predict_values(metrics, by_role)
     ranges = measure(prediction_ranges(predictions))
-    for role, lowest, highest in ranges.table.take(len(ROLE_METRICS)):
+    for role, lowest, highest in ranges.table.take(len(by_role)):
         log.info("%s: predictions run from %s to %s million", role, lowest, highest)
     extremes = residual_extremes(predictions, "residual", PLAYER_SEASON, top_n, ["role"]).select(
         "role",

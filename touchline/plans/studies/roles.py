@@ -2,33 +2,34 @@
 
 import logging
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.football import COMPARISON_METRICS, PLAYER_SEASON
 from touchline.operators.regression.diagnostics import ols_residual_diagnostics
 from touchline.operators.regression.inference import INFERENCE, ols_coefficient_table, ols_fit_statistics
 from touchline.operators.regression.least_squares import ols_multi, ols_residuals
-from touchline.plans.mart.views import SLOTS, VALUE, complete_rows, read_metrics, slot_names
+from touchline.plans.mart.views import VALUE, RoleMetrics, complete_rows, read_metrics, slot_names, slots
 from touchline.plans.studies.findings import Findings, model_list
 from touchline.runtime import materialize
 
 log = logging.getLogger(__name__)
 
 
-def comparison_rows(metrics: DataFrame) -> DataFrame:
+def comparison_rows(metrics: DataFrame, by_role: RoleMetrics = COMPARISON_METRICS) -> DataFrame:
     """The rows that have a value and all the metrics on which their role is compared."""
-    return complete_rows(metrics, *PLAYER_SEASON, by_role=COMPARISON_METRICS)
+    return complete_rows(metrics, *PLAYER_SEASON, by_role=by_role)
 
 
-def role_models(rows: DataFrame) -> DataFrame:
+def role_models(rows: DataFrame, by_role: RoleMetrics = COMPARISON_METRICS) -> DataFrame:
     """One model per role that has rows. It counts as `fitted` if it has at least as many rows as terms."""
-    return ols_multi(rows, VALUE, SLOTS, ["role"], _metric_count()).withColumn("fitted", F.col("n") > _metric_count())
+    width = F.size(slot_names(by_role))
+    return ols_multi(rows, VALUE, slots(by_role), ["role"], width).withColumn("fitted", F.col("n") > width)
 
 
-def coefficient_table(models: DataFrame) -> DataFrame:
+def coefficient_table(models: DataFrame, by_role: RoleMetrics = COMPARISON_METRICS) -> DataFrame:
     """The tested coefficients of the fitted `role_models`."""
-    terms = ols_coefficient_table(models.where("fitted"), slot_names(COMPARISON_METRICS))
+    terms = ols_coefficient_table(models.where("fitted"), slot_names(by_role))
     return terms.select("role", "term", "df_resid", *INFERENCE)
 
 
@@ -37,26 +38,26 @@ def fit_table(models: DataFrame) -> DataFrame:
     return ols_fit_statistics(models.where("fitted"), ["role"])
 
 
-def diagnostics_table(rows: DataFrame, models: DataFrame) -> DataFrame:
+def diagnostics_table(rows: DataFrame, models: DataFrame, by_role: RoleMetrics = COMPARISON_METRICS) -> DataFrame:
     """The residual checks of the fitted `role_models`, with the rows in order of player and season."""
-    residuals = ols_residuals(rows, models.where("fitted"), VALUE, SLOTS, ["role"])
+    residuals = ols_residuals(rows, models.where("fitted"), VALUE, slots(by_role), ["role"])
     return ols_residual_diagnostics(residuals, "residual", PLAYER_SEASON, ["role"])
 
 
-def compare_roles(metrics: DataFrame) -> Findings:
+def compare_roles(metrics: DataFrame, by_role: RoleMetrics = COMPARISON_METRICS) -> Findings:
     """Fit one model per role, reporting the roles that have too few rows for it."""
-    rows = materialize(comparison_rows(metrics))
-    models = materialize(role_models(rows))
-    row_counts = dict(models.select("role", "n").take(len(COMPARISON_METRICS)))
-    for role, names in COMPARISON_METRICS.items():
+    rows = materialize(comparison_rows(metrics, by_role))
+    models = materialize(role_models(rows, by_role))
+    row_counts = dict(models.select("role", "n").take(len(by_role)))
+    for role, names in by_role.items():
         if row_counts.get(role, 0) <= len(names):
             log.warning("%s is skipped: %d complete rows are too few", role, row_counts.get(role, 0))
     fitted = models.where("fitted")
     tables = {
         "role_model_comparison": fitted.selectExpr("role", "n", "coefficients[0] AS intercept", "r_squared"),
-        "role_model_coefficients": coefficient_table(models),
+        "role_model_coefficients": coefficient_table(models, by_role),
         "role_model_fit_statistics": fit_table(models),
-        "residual_diagnostics": diagnostics_table(rows, models),
+        "residual_diagnostics": diagnostics_table(rows, models, by_role),
     }
     return Findings("role_model_comparison", tables, model_list(fitted))
 
@@ -80,7 +81,3 @@ def residual_diagnostics(spark: SparkSession, source_dir: str) -> DataFrame:
     """Check each role model's residuals for skew, heavy tails and serial correlation."""
     rows = materialize(comparison_rows(read_metrics(spark, source_dir)))
     return diagnostics_table(rows, role_models(rows))
-
-
-def _metric_count() -> Column:
-    return F.size(slot_names(COMPARISON_METRICS))

@@ -2,26 +2,28 @@
 
 import re
 from bisect import bisect_left, bisect_right
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import accumulate, groupby, islice
 from operator import itemgetter
 from typing import Any, NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from touchline.llm.batches import Batches, slices, text_or_empty
 from touchline.llm.vocabularies import TokenizerFile
+from touchline.operators.joins import join_groups
 from touchline.operators.prefix_sums import with_prefix_sums
+from touchline.runtime import measure
 
 SYSTEM, ASSISTANT = "system", "assistant"
 
 _WINDOW_COLUMNS = (
     "first_turn long, new_turns int, repeated_turns int, n_tokens long, over_budget boolean, "
-    "text string, loss_spans array<struct<start: long, stop: long>>"
+    "text string, loss_spans array<struct<start: long, stop: long>>, n_segments long"
 )
 _WINDOWS_PER_BATCH = 256
 
@@ -89,9 +91,9 @@ def format_chats(
     its role and text, and one for each marker.
 
     Returns `conv_id`, `first_turn` (the position of the first turn that is no repeat), `new_turns`,
-    `repeated_turns`, `n_tokens`, `over_budget`, `text` and `loss_spans`. A turn is never cut: one that cannot
-    fit gets a window that is `over_budget`. A new window begins at least every `segment_turns` turns, which
-    lets many tasks share a long conversation.
+    `repeated_turns`, `n_tokens`, `over_budget`, `text`, `loss_spans` and `n_segments`. A turn is never cut: one
+    that cannot fit gets a window that is `over_budget`. Many tasks share a long conversation, in segments of
+    `segment_turns` turns. A segment begins a new window, and its windows come out together and in order.
 
     Null text or role is empty. Null turn numbers come last, ties go by role and text, repeated rows are
     repeated turns, and all null ids are one conversation. An empty table gives no rows, and other columns
@@ -102,15 +104,7 @@ def format_chats(
     tokenizer = TokenizerFile.read(tokenizer_path)
     turns = conversations.select("conv_id", "turn", text_or_empty("role"), text_or_empty())
     order = [F.asc_nulls_last("turn"), "role", "text"]
-    turns = with_prefix_sums(turns, ["conv_id"], F.floor(F.col("turn") / segment_turns), order, {"turns": F.lit(1)})
-
-    # Besides its own segment, the system turn goes to all others, and a segment's last turns to the next.
-    needed_until = F.expr(
-        f"""IF(turns_before = 0 AND role = '{SYSTEM}', turns_total - 1,
-            least(turns_before + {budget.history_turns}, turns_total - 1))"""
-    )
-    segments = F.sequence(F.floor(F.col("turns_before") / segment_turns), F.floor(needed_until / segment_turns))
-    turns = turns.select("conv_id", F.explode(segments).alias("segment"), "turns_before", "role", "text")
+    turns = _into_segments(turns, order, segment_turns, budget.history_turns)
     schema = T.StructType([turns.schema["conv_id"], *T.StructType.fromDDL(_WINDOW_COLUMNS)])
     arrow_schema = to_arrow_schema(schema)
 
@@ -118,23 +112,40 @@ def format_chats(
         count = tokenizer.counter()
         rows = (row for batch in slices(batches) for row in batch.to_pylist())
         windows = (
-            {"conv_id": conv_id, **window}
-            for (conv_id, segment), group in groupby(rows, itemgetter("conv_id", "segment"))
-            for window in _windows(
-                [_render(row, template, count) for row in group], segment * segment_turns, budget, template
-            )
+            {"conv_id": conv_id, "n_segments": n_segments, **window}
+            for (conv_id, segment, n_segments), group in groupby(rows, itemgetter("conv_id", "segment", "n_segments"))
+            for window in _windows(list(_render(group, template, count)), segment * segment_turns, budget, template)
         )
         while some := list(islice(windows, _WINDOWS_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(some, arrow_schema)
 
-    in_order = turns.repartition("conv_id", "segment").sortWithinPartitions("conv_id", "segment", "turns_before")
+    in_order = turns.repartition("conv_id", "segment").sortWithinPartitions("conv_id", "segment", "position", *order)
     return in_order.mapInArrow(format_segments, schema)
 
 
-def _render(row: dict[str, Any], template: ChatTemplate, count: Callable[[list[str]], list[int]]) -> _Turn:
-    heading, body = template.heading(row["role"]), template.escape(row["text"])
-    (tokens,) = count([heading.removeprefix(template.begin) + body])
-    return _Turn(row["turns_before"], row["role"], heading, body, tokens + 2)
+def _into_segments(turns: DataFrame, order: Sequence[Column | str], size: int, history_turns: int) -> DataFrame:
+    """Each turn once for every `segment` that needs it. Only a long conversation's turns need a `position` first."""
+    long = measure(turns.groupBy("conv_id").count().where(F.col("count") > size).drop("count"))
+    whole = join_groups(turns, long.for_join(), ["conv_id"], "left_anti")
+    whole = whole.selectExpr("*", "bigint(NULL) AS position", "0L AS segment", "1L AS n_segments")
+    if not long.rows:
+        return whole
+
+    cut = join_groups(turns, long.for_join(), ["conv_id"], "left_semi")
+    cut = with_prefix_sums(cut, ["conv_id"], F.floor(F.col("turn") / size), order, {"turns": F.lit(1)})
+    # Besides its own segment, the system turn goes to all others, and a segment's last turns to the next.
+    needed_until = f"IF(turns_before = 0 AND role = '{SYSTEM}', turns_total, turns_before + {history_turns})"
+    segments = f"explode(sequence(turns_before DIV {size}, least({needed_until}, turns_total - 1) DIV {size}))"
+    return whole.union(cut.selectExpr(*turns.columns, "turns_before", segments, f"ceil(turns_total / {size})"))
+
+
+def _render(
+    rows: Iterable[dict[str, Any]], template: ChatTemplate, count: Callable[[list[str]], list[int]]
+) -> Iterator[_Turn]:
+    for place, row in enumerate(rows):
+        heading, body = template.heading(row["role"]), template.escape(row["text"])
+        (tokens,) = count([heading.removeprefix(template.begin) + body])
+        yield _Turn(place if row["position"] is None else row["position"], row["role"], heading, body, tokens + 2)
 
 
 def _windows(turns: list[_Turn], first_new: int, budget: Budget, template: ChatTemplate) -> Iterator[dict[str, Any]]:

@@ -30,6 +30,8 @@ def slices(
         for start, stop in pairwise([0, *cuts.tolist(), batch.num_rows]):
             if stop > start:
                 yield batch.slice(start, stop - start)
+        # Arrow would keep its freed memory, also while the worker waits for another task.
+        pa.default_memory_pool().release_unused()
 
 
 def raw_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -22,7 +22,7 @@ Splitter = Callable[[pa.Array], tuple[pa.Array, np.ndarray]]
 
 FREQUENT_UNITS = 400_000
 FREQUENT_UNIT_BYTES = 48
-_SLICE_BYTES = 8 << 20
+_SLICE_BYTES = 4 << 20
 
 
 def count_units(documents: DataFrame, split: Splitter, counted: Column | None = None) -> DataFrame:

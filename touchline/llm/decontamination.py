@@ -44,7 +44,7 @@ class Criteria(NamedTuple):
     by `min_overlap_with_answer` if the answer is there too, or by `excerpt_words` consecutive words of the item.
     """
 
-    min_cosine: float = 0.4
+    min_cosine: float = 0.25
     min_reach: float = 0.3
     min_overlap: float = 0.55
     min_overlap_with_answer: float = 0.4
@@ -141,9 +141,9 @@ class Items:
     """One block of benchmark items, cut into passages of about equal length."""
 
     def __init__(self, table: pa.Table, idf: np.ndarray, criteria: Criteria):
-        self._ids, self._idf, self._criteria = table["item_id"].to_pylist(), idf, criteria
+        self._ids, self._criteria = table["item_id"].to_pylist(), criteria
         self._words, self._answers = (Words.of(table[name].combine_chunks()) for name in ("text", "answer"))
-        counts = self._words.counts
+        self._weights, counts = idf[self._words.slots], self._words.counts
         pieces = np.where(counts >= max(criteria.min_item_words, 1), -(-counts // PASSAGE_WORDS), 0)
         self._item_of = np.repeat(np.arange(len(counts)), pieces)
         self.passages = np.full((len(self._item_of), PASSAGE_WORDS), BLANK, np.int32)
@@ -197,7 +197,7 @@ class Items:
     def align(self, text: np.ndarray, item: int, start: int, stop: int) -> dict[str, Any] | None:
         """The evidence that `item` stands around words `start` to `stop` of a text, if it meets the criteria."""
         criteria, span = self._criteria, self._words.span(item)
-        wanted, weights = self._words.hashes[span], self._idf[self._words.slots[span]].astype(np.float64)
+        wanted, weights = self._words.hashes[span], self._weights[span].astype(np.float64)
         weights /= weights.sum()
         first = max(0, start - len(wanted))
         equal = wanted[:, None] == text[first : stop + len(wanted)]

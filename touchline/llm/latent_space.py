@@ -1,6 +1,7 @@
 """Passages as hashed TF-IDF vectors, and their latent space by distributed randomised SVD (Halko et al., 2011)."""
 
 from collections.abc import Iterator
+from functools import cached_property
 from operator import add
 from typing import NamedTuple
 
@@ -97,11 +98,16 @@ def sample_passages(texts: DataFrame, terms: CorpusTerms, size: int) -> DataFram
     return materialize(drawn.mapInArrow(cut, "slots binary").distinct().orderBy(F.xxhash64("slots")).limit(size))
 
 
-class LatentSpace(NamedTuple):
-    """For each slot its row of `loadings`, which hold IDF times the latent axes. Row 0 is zero."""
+class LatentSpace:
+    """The `loadings` of some `slots`, which are IDF times the latent axes. The first slot is BLANK, and loads 0."""
 
-    row_of_slot: np.ndarray
-    loadings: np.ndarray
+    def __init__(self, slots: np.ndarray, loadings: np.ndarray):
+        self.slots, self.loadings = slots, loadings
+
+    @cached_property
+    def row_of_slot(self) -> np.ndarray:
+        """Every slot's row of the loadings. It is large, and so is built in the task that needs it."""
+        return _places(self.slots)
 
     def project(self, grid: np.ndarray) -> np.ndarray:
         """The latent vector of each row of slots."""
@@ -127,30 +133,28 @@ def fit_latent_space(
     """
     common = np.argsort(-terms.frequencies, kind="stable")[:corpus_terms]
     slots = np.append(BLANK, np.setdiff1d(np.union1d(sought, common[terms.frequencies[common] > 0]), BLANK))
-    row_of_slot = np.zeros(BLANK + 1, np.int32)
-    row_of_slot[slots] = np.arange(len(slots))
-    idf = terms.idf
-
-    spark, sampled = sample.sparkSession, sample.count()
-    passages = spark.createDataFrame(pa.table({"slots": _as_rows(sought)})).withColumn("is_sought", F.lit(True))
-    passages = passages.unionByName(sample.withColumn("is_sought", F.lit(False)))
-    passages = passages.repartition(1 + (sampled + len(sought)) // _PASSAGES_PER_TASK).rdd
+    sampled = sample.count()
+    passages = sample.sparkSession.createDataFrame(pa.table({"slots": _as_rows(sought)})).select("slots", F.lit(True))
+    passages = sample.withColumn("is_sought", F.lit(False)).union(passages)
+    tasks = 1 + (sampled + len(sought)) // _PASSAGES_PER_TASK
+    matrix = _tfidf_rows(passages, slots, terms.idf).repartition(tasks).rdd
 
     def times_gram(basis: np.ndarray, sought_weight: float = max(1.0, sampled / len(sought))) -> np.ndarray:
+        # Half precision is ample for a randomised method, and halves what every executor is sent.
+        sent = basis.astype(np.float16)
+
         def multiply(rows: Iterator[Row]) -> Iterator[np.ndarray]:
             rows = list(rows)
-            grid = np.frombuffer(b"".join(row.slots for row in rows), np.int32).reshape(-1, PASSAGE_WORDS)
-            repeats = (grid[:, :, None] == grid[:, None, :]).sum(axis=2)
-            squared_lengths = (repeats * idf[grid] ** 2).sum(axis=1)
+            columns = _as_grid([row.columns for row in rows], np.int32).astype(np.intp)
             weights = np.where([row.is_sought for row in rows], sought_weight, 1.0)
-            cells = idf[grid] * np.sqrt(weights / squared_lengths)[:, None]
-            columns, product = row_of_slot[grid].astype(np.intp), np.empty_like(basis)
-            for number, direction in enumerate(basis):
+            cells = _as_grid([row.cells for row in rows], np.float32) * np.sqrt(weights)[:, None]
+            product = np.empty(sent.shape, np.float32)
+            for number, direction in enumerate(sent.astype(np.float32)):
                 along = (cells * direction[columns]).sum(axis=1, keepdims=True)
                 product[number] = np.bincount(columns.ravel(), (cells * along).ravel(), len(direction))
             yield product
 
-        return passages.mapPartitions(multiply).treeReduce(add)
+        return matrix.mapPartitions(multiply).treeReduce(add)
 
     basis = np.random.default_rng(seed).standard_normal((min(rank + _OVERSAMPLING, len(slots)), len(slots)), np.float32)
     for _ in range(_POWER_STEPS):
@@ -159,9 +163,36 @@ def fit_latent_space(
     leading = rotation[:, -rank:].T @ basis
 
     spreads, axes = np.linalg.eigh(times_gram(leading, sought_weight=0) @ leading.T)
-    scaled = leading.T @ (axes / np.sqrt(spreads + np.median(spreads) + 1))
-    return LatentSpace(row_of_slot, idf[slots, None] * scaled)
+    scaled = leading.T @ (axes / np.sqrt(spreads.clip(0) + np.median(spreads).clip(0) + 1))
+    return LatentSpace(slots, terms.idf[slots, None] * scaled)
+
+
+def _tfidf_rows(passages: DataFrame, slots: np.ndarray, idf: np.ndarray) -> DataFrame:
+    """Each passage as a sparse row of unit length: for every word its column, 0 if it has none, and its cell."""
+    coarse_idf = idf.astype(np.float16)
+
+    def weigh(batches: Batches) -> Batches:
+        column_of_slot = _places(slots)
+        for batch in slices(batches, "slots"):
+            grid = _as_grid(batch["slots"].to_pylist(), np.int32)
+            weights, repeats = coarse_idf[grid].astype(np.float32), (grid[:, :, None] == grid[:, None, :]).sum(axis=2)
+            weights /= np.sqrt((repeats * weights**2).sum(axis=1, keepdims=True))
+            columns = column_of_slot[grid]
+            row = {"columns": _as_rows(columns), "cells": _as_rows(weights * (columns > 0))}
+            yield pa.record_batch({"is_sought": batch["is_sought"], **row})
+
+    return passages.mapInArrow(weigh, "is_sought boolean, columns binary, cells binary")
+
+
+def _places(slots: np.ndarray) -> np.ndarray:
+    places = np.zeros(BLANK + 1, np.int32)
+    places[slots] = np.arange(len(slots))
+    return places
 
 
 def _as_rows(grid: np.ndarray) -> pa.Array:
     return pa.array([row.tobytes() for row in grid], pa.binary())
+
+
+def _as_grid(rows: list[bytes], kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(rows), kind).reshape(-1, PASSAGE_WORDS)

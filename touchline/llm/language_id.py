@@ -3,21 +3,25 @@
 import math
 import sys
 import unicodedata
+import zlib
 from collections import defaultdict
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm.batches import Batches, slices, text_or_empty
 from touchline.llm.frames import sum_by_slot
-from touchline.runtime import concurrently, lookup_table
+from touchline.runtime import lookup_table, materialize
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 500
 TEXTS_PER_CENTROID = 25
+# An n-gram in fewer than this share of the texts gains little more weight.
+RARE_SHARE = 0.001
 _CLUSTERING_STEPS = 50
 _SEPARATOR, _MARK, _LETTER = range(3)
 _PREDICTION = pa.struct({"lang_pred": pa.string(), "score": pa.float64(), "rejected": pa.bool_()})
@@ -30,7 +34,13 @@ class Ngrams:
         self.bits, self.slots = bits, 1 << bits
         categories = "".join(unicodedata.category(chr(code))[0] for code in range(sys.maxunicode + 1))
         categories = np.frombuffer(categories.encode(), "S1")
-        self._kinds = np.select([categories == b"L", categories == b"M"], [_LETTER, _MARK]).astype(np.uint8)
+        kinds = np.select([categories == b"L", categories == b"M"], [_LETTER, _MARK]).astype(np.uint8)
+        self._packed_kinds = zlib.compress(kinds)
+
+    @cached_property
+    def _kinds(self) -> np.ndarray:
+        """The kind of every code point: a megabyte, and so unpacked only in the task that needs it."""
+        return np.frombuffer(zlib.decompress(self._packed_kinds), np.uint8)
 
     def count(self, text: str) -> tuple[np.ndarray, np.ndarray, int]:
         """The slots in use, their counts, and the number of letters."""
@@ -106,9 +116,8 @@ def fit_language_model(
     ngrams = Ngrams(bits)
     rows = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     rows = rows.select(F.col("lang").cast("string"), text_or_empty())
-    idf, sample = concurrently(
-        labelled.sparkSession, lambda: _inverse_frequencies(rows, ngrams), lambda: _sample(rows, sample_per_language)
-    )
+    sample = _sample(rows, sample_per_language)
+    idf = _inverse_frequencies(rows, ngrams)
     languages, centroids = _cluster(sample, ngrams, idf, centroids_per_language)
     model = LanguageModel(ngrams, idf, centroids, languages, {})
     return model._replace(usual=_usual_cosines(rows, model))
@@ -120,27 +129,36 @@ def drop_rejected(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def _inverse_frequencies(rows: DataFrame, ngrams: Ngrams) -> np.ndarray:
+    """Every language counts alike. Else the n-grams of the largest would weigh least, and it would lose mixed texts."""
+
     def count(batches: Batches) -> Batches:
         # One slot more counts the texts themselves.
-        frequencies = np.zeros(ngrams.slots + 1, np.int64)
+        frequencies = defaultdict(lambda: np.zeros(ngrams.slots + 1, np.int64))
         for batch in slices(batches):
-            frequencies[-1] += len(batch)
-            for text in batch["text"].to_pylist():
-                frequencies[ngrams.count(text)[0]] += 1
-        used = np.flatnonzero(frequencies)
-        yield pa.record_batch({"slot": used, "count": frequencies[used]})
+            for language, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist()):
+                frequencies[language][np.append(ngrams.count(text)[0], -1)] += 1
+        for language, counts in frequencies.items():
+            used = np.flatnonzero(counts)
+            yield pa.record_batch({"lang": pa.repeat(language, len(used)), "slot": used, "count": counts[used]})
 
-    totals = sum_by_slot(rows.select("text").mapInArrow(count, "slot long, count long"), ngrams.slots + 1)
-    return (1 + np.log((1 + totals[-1]) / (1 + totals[:-1]))).astype(np.float32)
+    counts = rows.mapInArrow(count, "lang string, slot long, count long").groupBy("lang", "slot")
+    counts = materialize(counts.agg(F.sum("count").alias("texts")))
+    sizes = lookup_table(counts.where(F.col("slot") == ngrams.slots).selectExpr("lang", "texts AS size"))
+    billionths = counts.join(sizes, "lang").selectExpr("slot", "floor(1e9 * texts / size) AS count")
+    shares = sum_by_slot(billionths, ngrams.slots + 1)
+    return (1 - np.log(shares[:-1] / max(shares[-1], 1) + RARE_SHARE)).astype(np.float32)
 
 
 def _sample(rows: DataFrame, per_language: int) -> DataFrame:
-    """The rows that bear one of their language's lowest text hashes. Only the hashes are sorted."""
+    """The rows that bear one of so many low text hashes of their language.
+
+    Each of twice as many lots puts up its lowest hash, so that only those are ranked.
+    """
     rows = rows.withColumn("draw", F.xxhash64("text"))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    drawn = rows.select("lang", "draw").distinct().withColumn("place", place).where(F.col("place") <= per_language)
-    drawn = lookup_table(drawn)
-    if drawn.where("place = 1").count() > MAX_LANGUAGES:
+    lots = rows.groupBy("lang", F.pmod("draw", F.lit(2 * per_language))).agg(F.min("draw").alias("draw"))
+    lowest = F.slice(F.sort_array(F.collect_list("draw")), 1, per_language)
+    drawn = lookup_table(lots.groupBy("lang").agg(F.explode(lowest).alias("draw")))
+    if drawn.select("lang").distinct().count() > MAX_LANGUAGES:
         raise ValueError(f"A model holds at most {MAX_LANGUAGES} languages")
     return rows.join(drawn, ["lang", "draw"], "left_semi")
 

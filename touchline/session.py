@@ -12,6 +12,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A load compiles the same few stages for eight tables, more than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Spark describes a plan to its listeners after every adaptive step, and the long form is slow to write out.
+    "spark.sql.ui.explainMode": "simple",
     # Recording the Python call site of every column expression costs more than building it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -24,6 +24,8 @@ BLANK = 1 << SLOT_BITS
 _OVERSAMPLING = 16
 _POWER_STEPS = 2
 _PASSAGES_PER_TASK = 4096
+# An axis that only about so many passages share is a repeated text rather than a language, and is hardly shrunk.
+_FEW_PASSAGES = 12
 _LOADING_ROWS = 512
 # Scripts without spaces count each character as a word, and punctuation beyond ASCII separates words too.
 _WIDE_BREAKS = r"([\p{Han}\p{Hiragana}\p{Katakana}])|[^\x00-\x7F\pL\pN\pM]"
@@ -163,7 +165,7 @@ def fit_latent_space(
     leading = rotation[:, -rank:].T @ basis
 
     spreads, axes = np.linalg.eigh(times_gram(leading, sought_weight=0) @ leading.T)
-    scaled = leading.T @ (axes / np.sqrt(spreads.clip(0) + np.median(spreads).clip(0) + 1))
+    scaled = leading.T @ (axes / np.sqrt(spreads + np.median(spreads).clip(_FEW_PASSAGES)))
     return LatentSpace(slots, terms.idf[slots, None] * scaled)
 
 

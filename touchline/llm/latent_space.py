@@ -1,14 +1,12 @@
 """Passages as hashed TF-IDF vectors, and their latent space by distributed randomised SVD (Halko et al., 2011)."""
 
-from collections.abc import Iterator
-from functools import cached_property
-from operator import add
+from functools import cached_property, partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm.batches import Batches, ranges, slices, starts_of
@@ -139,24 +137,8 @@ def fit_latent_space(
     passages = sample.sparkSession.createDataFrame(pa.table({"slots": _as_rows(sought)})).select("slots", F.lit(True))
     passages = sample.withColumn("is_sought", F.lit(False)).union(passages)
     tasks = 1 + (sampled + len(sought)) // _PASSAGES_PER_TASK
-    matrix = _tfidf_rows(passages, slots, terms.idf).repartition(tasks).rdd
-
-    def times_gram(basis: np.ndarray, sought_weight: float = max(1.0, sampled / len(sought))) -> np.ndarray:
-        # Half precision is ample for a randomised method, and halves what every executor is sent.
-        sent = basis.astype(np.float16)
-
-        def multiply(rows: Iterator[Row]) -> Iterator[np.ndarray]:
-            rows = list(rows)
-            columns = _as_grid([row.columns for row in rows], np.int32).astype(np.intp)
-            weights = np.where([row.is_sought for row in rows], sought_weight, 1.0)
-            cells = _as_grid([row.cells for row in rows], np.float32) * np.sqrt(weights)[:, None]
-            product = np.empty(sent.shape, np.float32)
-            for number, direction in enumerate(sent.astype(np.float32)):
-                along = (cells * direction[columns]).sum(axis=1, keepdims=True)
-                product[number] = np.bincount(columns.ravel(), (cells * along).ravel(), len(direction))
-            yield product
-
-        return matrix.mapPartitions(multiply).treeReduce(add)
+    matrix = materialize(_tfidf_rows(passages.repartition(tasks), slots, terms.idf))
+    times_gram = partial(_times_gram, matrix, sought_weight=max(1.0, sampled / len(sought)))
 
     basis = np.random.default_rng(seed).standard_normal((min(rank + _OVERSAMPLING, len(slots)), len(slots)), np.float32)
     for _ in range(_POWER_STEPS):
@@ -169,6 +151,30 @@ def fit_latent_space(
     return LatentSpace(slots, terms.idf[slots, None] * scaled)
 
 
+def _times_gram(matrix: DataFrame, basis: np.ndarray, sought_weight: float) -> np.ndarray:
+    """Each direction of `basis` times the Gram matrix of the `_tfidf_rows`. The tasks' shares meet by direction."""
+    # Half precision is ample for a randomised method, and halves what every executor is sent.
+    sent = basis.astype(np.float16)
+
+    def multiply(batches: Batches) -> Batches:
+        for batch in batches:
+            columns = _as_grid(batch["columns"].to_pylist(), np.int32).astype(np.intp)
+            weights = np.where(batch["is_sought"].to_numpy(zero_copy_only=False), sought_weight, 1.0)
+            cells = _as_grid(batch["cells"].to_pylist(), np.float32) * np.sqrt(weights)[:, None]
+            for number, direction in enumerate(sent):
+                along = (cells * direction.astype(np.float32)[columns]).sum(axis=1, keepdims=True)
+                share = np.bincount(columns.ravel(), (cells * along).ravel(), len(direction))
+                yield pa.record_batch({"number": [number], "product": [share.astype(np.float32).tobytes()]})
+
+    def add_up(shares: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(share, np.float32).astype(np.float64) for share in shares["product"].to_pylist())
+        return pa.table({"number": shares["number"][:1], "product": [total.astype(np.float32).tobytes()]})
+
+    shares = matrix.mapInArrow(multiply, "number long, product binary")
+    products = shares.groupBy("number").applyInArrow(add_up, shares.schema).collect()
+    return np.stack([np.frombuffer(product, np.float32) for _, product in sorted(products)])
+
+
 def _tfidf_rows(passages: DataFrame, slots: np.ndarray, idf: np.ndarray) -> DataFrame:
     """Each passage as a sparse row of unit length: for every word its column, 0 if it has none, and its cell."""
     coarse_idf = idf.astype(np.float16)

@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 
 from tests.llm.corpus import ODD_TEXTS, documents, odd_documents, prose, reworded, sample_rows
 from touchline.llm.decontamination import (
+    SECTION_WORDS,
     Criteria,
     Index,
     Items,
@@ -100,6 +101,18 @@ def test_an_answer_confirms_a_loose_rewording_but_shuffled_words_do_not(spark):
     assert found == [(0, 20, True), (3, 14, False)]
 
 
+def test_a_very_long_item_is_found_whole_and_by_any_reworded_stretch(spark):
+    random = Random(9)
+    words = prose(random, 20_000).split()
+    # Every fourth word is changed, so that no excerpt gives these away.
+    changed = [word if place % 4 else "other" for place, word in enumerate(words)]
+    stretches = [" ".join(changed[start : start + 700]) for start in (0, 9_900, 19_300)]
+    texts = [" ".join(words), *stretches, " ".join(words[500:530]), *[prose(random, 300) for _ in range(40)]]
+    rows = sorted(find_contamination(documents(spark, texts), benchmark(spark, texts[:1])).collect())
+    assert [row.doc_id for row in rows if row.contaminated] == [0, 1, 2, 3, 4]
+    assert (rows[0].n_items, rows[0].overlap, rows[0].lcs_words) == (1, 1, SECTION_WORDS)
+
+
 def test_odd_rows_and_items(spark):
     table, ending = odd_documents(spark), " ".join(ODD_TEXTS[-1].split()[-20:])
     items = benchmark(spark, [None, "", "word", ending, "日本語のテキスト"])

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from touchline.llm.batches import Batches, slices, starts_of, text_or_empty
+from touchline.llm.batches import Batches, ranges, slices, starts_of, text_or_empty
 from touchline.llm.frames import match_rows, text_digest
 from touchline.llm.latent_space import (
     BLANK,
@@ -27,6 +27,8 @@ from touchline.runtime import measure
 
 # Where an item has no answer of its own, this many closing words stand for it.
 CLOSING_WORDS = 4
+# Aligning costs the square of the length. So a longer item is aligned by sections, which overlap by half.
+SECTION_WORDS = 512
 
 _STRIDE = PASSAGE_WORDS // 2
 _SCORES_AT_ONCE = 1 << 18
@@ -77,7 +79,8 @@ def find_contamination(
     Returns, for each distinct pair of id and text, `doc_id`, `contaminated`, `n_items` (how many it holds), and for
     the item of highest overlap, ties going to the lowest id: `item_id`, `overlap`, `lcs_words`, `run_words`,
     `answer_found`, `cosine` and the word `position`. Null and empty texts are clean, and null ids stay. Items of
-    under `min_item_words` words identify nothing and are skipped, and repeated items count once. An empty
+    under `min_item_words` words identify nothing and are skipped, and repeated items count once. An item of over
+    SECTION_WORDS words is held if any section of it is, and the evidence is that of its best section. An empty
     benchmark leaves all clean, an empty table gives no rows, and other columns are ignored.
     """
     return _check(documents, benchmark, answer, criteria, index).drop("digest")
@@ -155,22 +158,31 @@ class Items:
         for passage, part in zip(self.passages, parts):
             passage[: len(part)] = part
 
+        # Each passage is aligned within the section whose middle is nearest to its own.
+        lengths, step = counts[self._item_of], SECTION_WORDS // 2
+        middles = (ranges(0 * pieces, pieces) + 0.5) * lengths / pieces[self._item_of]
+        nearest = step * (np.rint(middles / step).astype(np.int64) - 1)
+        self._section_of = nearest.clip(0, np.maximum(lengths - SECTION_WORDS, 0))
+
     def __len__(self) -> int:
         return len(self.passages)
 
     def find(self, words: Words, space: LatentSpace, sought: np.ndarray) -> Iterator[tuple[int, dict[str, Any]]]:
         """Each text and item that are confirmed, in that order, with the evidence at the best place."""
         confirmed: dict[tuple[int, int], dict[str, Any]] = {}
-        for text, item, start, stop, cosine in self._candidates(words, space, sought):
-            evidence = self.align(words.hashes[words.span(text)], item, start, stop)
-            if evidence and evidence["overlap"] > confirmed.get((text, item), {"overlap": -1})["overlap"]:
+        for text, item, start, section, cosine in self._candidates(words, space, sought):
+            best = confirmed.get((text, item), {"overlap": -1})["overlap"]
+            if best == 1:
+                continue
+            evidence = self.align(words.hashes[words.span(text)], item, start, start + PASSAGE_WORDS, section)
+            if evidence and evidence["overlap"] > best:
                 confirmed[text, item] = {**evidence, "cosine": cosine}
         return ((text, evidence) for (text, _), evidence in confirmed.items())
 
     def _candidates(
         self, words: Words, space: LatentSpace, sought: np.ndarray
     ) -> Iterator[tuple[int, int, int, int, float]]:
-        """Text, item, first and last word, and cosine of each window that lies near a passage of an item."""
+        """Text, item, first word, section and cosine of each window that lies near a passage of an item."""
         # A blank half-window after each text keeps windows from spanning two texts.
         halves_per_text = -(-words.counts // _STRIDE) + 1
         halves = space.project(words.grid(_STRIDE, halves_per_text))
@@ -189,15 +201,18 @@ class Items:
             cosines = along[window, passage] / np.maximum(np.linalg.norm(windows[window], axis=1), 1e-6)
             window += first
             near = (cosines >= self._criteria.min_cosine) & (word_at[window] < words.counts[text_at[window]])
-            columns = text_at[window], self._item_of[passage], word_at[window], np.minimum(cosines, 1)
-            hits.extend(zip(*[column[near].tolist() for column in columns]))
-        for (text, item, start), cosine in {hit[:3]: hit[3] for hit in sorted(hits)}.items():
-            yield text, item, start, start + PASSAGE_WORDS, round(cosine, 4)
-
-    def align(self, text: np.ndarray, item: int, start: int, stop: int) -> dict[str, Any] | None:
-        """The evidence that `item` stands around words `start` to `stop` of a text, if it meets the criteria."""
-        criteria, span = self._criteria, self._words.span(item)
-        wanted, weights = self._words.hashes[span], self._weights[span].astype(np.float64)
+            places = text_at[window], self._item_of[passage], word_at[window], self._section_of[passage]
+            hits.extend(zip(*[column[near].tolist() for column in (*places, np.minimum(cosines, 1))]))
+        for place, cosine in {hit[:-1]: hit[-1] for hit in sorted(hits)}.items():
+            yield *place, round(cosine, 4)
+
+    def align(self, text: np.ndarray, item: int, start: int, stop: int, section: int = 0) -> dict[str, Any] | None:
+        """The evidence that `item` stands around words `start` to `stop` of a text, if it meets the criteria.
+
+        `section` is the word of the item at which the section to align begins.
+        """
+        criteria, span, part = self._criteria, self._words.span(item), slice(section, section + SECTION_WORDS)
+        wanted, weights = self._words.hashes[span][part], self._weights[span][part].astype(np.float64)
         weights /= weights.sum()
         first = max(0, start - len(wanted))
         equal = wanted[:, None] == text[first : stop + len(wanted)]
@@ -213,7 +228,7 @@ class Items:
         run_words = _longest_run(equal)
 
         answer = self._answers.hashes[self._answers.span(item)]
-        answer = answer if len(answer) else wanted[-CLOSING_WORDS:]
+        answer = answer if len(answer) else self._words.hashes[span][-CLOSING_WORDS:]
         answer_found = answer.tobytes() in text[first : first + end + len(answer) + PASSAGE_WORDS].tobytes()
         needed = criteria.min_overlap_with_answer if answer_found else criteria.min_overlap
         if (overlap < needed or lcs_words < criteria.min_item_words) and run_words < criteria.excerpt_words:

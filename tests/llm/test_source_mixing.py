@@ -57,6 +57,15 @@ def test_capped_empty_null_and_hot_sources_however_they_are_partitioned(spark, a
     assert_meets_targets(one)
 
 
+def test_many_sources_are_weighed_and_capped_across_tasks(spark, as_if_large):
+    random = Random(3)
+    rows = [(f"host{number}", int(random.paretovariate(1) * 10)) for number in range(600) for _ in range(3)]
+    sizes = sizes_of(spark, [*rows, (None, 70)])
+    weights = cyclic_weights(sizes, (5, 2, 1))
+    assert max(Counter(row[0] for row in weights.selectExpr("spark_partition_id()", "weight").collect()).values()) < 600
+    assert_meets_targets(SourceMix(sizes, weights).allocation().collect())
+
+
 def test_the_sample_has_a_fixed_size_and_unequal_probabilities(spark):
     sizes = sizes_of(spark, [("web", 25), ("web", 400)] * 2000)
     rows = SourceMix(sizes, cyclic_weights(sizes, [1]), share=1.3, tolerance=1).allocation().collect()

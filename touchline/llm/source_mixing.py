@@ -1,8 +1,8 @@
 """Mixing sources to target weights by whole copies and Pareto order sampling (Rosén, 1997)."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.text import quoted
@@ -10,7 +10,7 @@ from touchline.llm.frames import uniform
 from touchline.llm.words import word_count
 from touchline.operators.joins import join_groups
 from touchline.operators.prefix_sums import with_prefix_sums
-from touchline.runtime import carry_over, lookup_table, measure
+from touchline.runtime import carry_over, lookup_table, materialize, measure
 
 # A document of this many words is half as likely to be drawn as a very long one.
 STUB_WORDS = 100
@@ -23,9 +23,9 @@ def document_sizes(documents: DataFrame) -> DataFrame:
 
 def cyclic_weights(sizes: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """Give the sources, in code point order with null last, the weights of `cycle` over and over."""
-    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
+    sources = _running_sums(sizes.select("source").distinct(), [F.asc_nulls_last("source")], {"sources": F.lit(1)})
     weights = F.array(*[F.lit(float(weight)) for weight in cycle])
-    return sizes.select("source").distinct().select("source", weights[place % len(cycle)].alias("weight"))
+    return sources.select("source", weights[F.col("sources_before") % len(cycle)].alias("weight"))
 
 
 class SourceMix:
@@ -113,15 +113,10 @@ def _targets(sizes: DataFrame, weights: DataFrame, share: float, max_copies: int
 
     # Sources fill up in this order. Supposing that just the earlier ones are full gives a lower bound on the
     # words per unit of weight, and the right supposition gives the figure itself.
-    filling = Window.orderBy(F.expr("try_divide(cap, weight)"), "source")
-    everything = filling.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    full = F.zeroifnull(F.sum("cap").over(filling.rowsBetween(Window.unboundedPreceding, -1)))
-    open_weight = F.sum("weight").over(everything) - F.zeroifnull(
-        F.sum("weight").over(filling.rowsBetween(Window.unboundedPreceding, -1))
-    )
-    words_left = share * F.sum("source_size").over(everything) - full
-    sources = sources.withColumn("level", F.try_divide(words_left, open_weight))
-    sources = sources.withColumn("target", F.least("cap", F.col("weight") * F.max("level").over(everything)))
+    amounts = {"caps": F.col("cap"), "weights": F.col("weight"), "words": F.col("source_size")}
+    sources = _running_sums(sources, [F.try_divide("cap", "weight"), "source"], amounts)
+    level = F.try_divide(share * F.col("words_total") - F.col("caps_before"), F.expr("weights_total - weights_before"))
+    sources = sources.withColumn("target", F.least("cap", F.col("weight") * sources.agg(F.max(level)).scalar()))
     rate = F.zeroifnull(F.try_divide("target", "source_size"))
     return sources.select(
         "source",
@@ -134,6 +129,12 @@ def _targets(sizes: DataFrame, weights: DataFrame, share: float, max_copies: int
     )
 
 
+def _running_sums(sources: DataFrame, order: Sequence[Column | str], amounts: Mapping[str, Column]) -> DataFrame:
+    """Prefix sums over all sources. They may be as many as there are web hosts, so each task takes a range of them."""
+    ranges = materialize(sources.repartitionByRange(*order).withColumn("range", F.spark_partition_id()))
+    return with_prefix_sums(ranges, [], F.col("range"), order, amounts)
+
+
 def _preference(size: Column) -> Column:
     return size / (size + STUB_WORDS)
 

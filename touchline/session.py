@@ -14,6 +14,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Spark describes a plan to its listeners after every adaptive step, and the long form is slow to write out.
     "spark.sql.ui.explainMode": "simple",
+    # No job adds classes to its session. An isolated session's tasks would ask over the network for every
+    # name that generated code fails to resolve at first.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column expression costs more than building it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -74,9 +74,10 @@ def test_composite_score_skips_missing_parts(check):
     check("a double, b double", composite_score(["a", "b"]), {(1.0, None): 1.0, (None, None): 0.0})
 
 
-def test_value_buckets_never_fall(spark):
+@pytest.mark.parametrize("level", [0, 1, 2])
+def test_value_buckets_never_fall(spark, level):
     values = [-1e300, -1e9, -2.5, -1e-9, 0.0, 1e-300, 0.001, 0.002, 1.0, 1e9, 1e9 + 1, 1e300]
-    buckets = spark.range(1).select(F.transform(F.lit(values), value_bucket)).first()[0]
+    buckets = spark.range(1).select(F.transform(F.lit(values), lambda value: value_bucket(value, level))).first()[0]
     assert buckets == sorted(buckets)
 
 

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from tests.compare import final_plan
 from touchline.functions.similarity import weighted_ratio
-from touchline.operators.joins import attach_entity_id, lookup_join
+from touchline.operators.joins import attach_entity_id, lookup_join, skewed_lookup
 from touchline.operators.matching.blocks import signature_join
+from touchline.operators.prefix_sums import with_ordinals
 from touchline.operators.ranking import dedup_keep_first, residual_extremes
 from touchline.operators.wide_merge import wide_outer_merge
 from touchline.plans.mart.build import source_mart
@@ -107,3 +108,19 @@ def test_a_key_that_repeats_in_every_table_is_merged_in_bounded_slices(spark, as
     assert len({row[:-1] for row in result}) == len(result) == rows == 81_920
     assert max(Counter(row.task for row in result).values()) < 0.1 * rows
     assert output_rows(placed._jdf.queryExecution().executedPlan(), "SortMergeJoin") < 2 * rows
+
+
+@pytest.mark.parametrize("how", ["left", "inner"])
+def test_a_skewed_lookup_leaves_hot_keys_where_they_are(spark, hot, as_if_large, how):
+    rows = hot.union(hot.selectExpr("IF(line % 2 = 0, 'unknown', NULL)", "line", "text"))
+    lookup = hot.where("line % 5 = 0").groupBy("name").agg(F.max("line").alias("last"))
+    joined = skewed_lookup(rows, lookup, ["name"], how)
+    assert Counter(joined.collect()) == Counter(rows.join(lookup, "name", how).collect())
+    assert largest_share(joined) < 0.15
+
+
+def test_a_hot_group_is_numbered_by_many_tasks(spark, hot, as_if_large):
+    numbered = with_ordinals(hot.selectExpr("line % 7 = 0 AS rare", "line DIV 2 AS pair"), "place", ["pair"], ["rare"])
+    groups = {rare: [line // 2 for line in range(ROWS) if (line % 7 == 0) == rare] for rare in (False, True)}
+    expected = [(rare, pair, place) for rare, pairs in groups.items() for place, pair in enumerate(pairs, 1)]
+    assert sorted(numbered.collect()) == expected and "SinglePartition" not in final_plan(numbered)

@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 
 from touchline.functions.text import quoted
 from touchline.operators.columns import drop_null_rows
-from touchline.runtime import Measured
+from touchline.runtime import Measured, lookup_table, measure, task_rows
+
+# No key outside the so many most frequent ones can hold more than one in as many rows.
+MOST_HOT_KEYS = 10_000
 
 
 class Dimension(NamedTuple):
@@ -48,6 +51,22 @@ def lookup_join(df: DataFrame, lookup: DataFrame, on: Sequence[str], how: str =
     return join_groups(df, drop_null_rows(lookup, on), on, how)
 
 
+def skewed_lookup(df: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+    """As `lookup_join`, for unique keys of which a few may hold most rows of `df`, whatever step comes next.
+
+    A lookup that measures small is broadcast. Otherwise the keys of `df` are counted, and the rows of hot keys
+    stay where they are and meet just their own part of the lookup, while the others are shuffled.
+    """
+    whole = measure(lookup)
+    if whole.fits_broadcast():
+        return lookup_join(df, whole.for_join(), on, how)
+    counts = df.groupBy(*on).agg(F.count("*").alias("_rows")).where(F.col("_rows") > task_rows(df.sparkSession))
+    hottest = counts.orderBy(F.desc("_rows")).limit(MOST_HOT_KEYS)
+    hot = lookup_table(lookup_join(hottest, whole.table.withColumn("_found", F.lit(True)), on))
+    in_place = join_groups(df, hot if how == "left" else hot.where("_found"), on).drop("_rows", "_found")
+    return in_place.unionByName(lookup_join(join_groups(df, hot, on, "left_anti"), whole.for_join(), on, how))
+
+
 def semi_join_keys(df: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
     """Keep the rows whose key is in `keys`."""
     return df.join(keys, list(on), "left_semi").selectExpr(*map(quoted, df.columns))

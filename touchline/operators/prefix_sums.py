@@ -1,11 +1,13 @@
-"""Running totals within groups of any size."""
+"""Running totals and row numbers within groups of any size."""
 
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from touchline.functions.text import quoted
 from touchline.operators.joins import join_groups
+from touchline.runtime import lookup_table, materialize
 
 
 def with_prefix_sums(
@@ -33,3 +35,23 @@ def with_prefix_sums(
         for name, amount in amounts.items()
     }
     return join_groups(df, offsets, cell).withColumns(sums).drop("_bucket")
+
+
+def with_ordinals(df: DataFrame, name: str, order: Sequence[Column | str], by: Sequence[str] = ()) -> DataFrame:
+    """Number each group's rows from 1 in the given `order`, with a group of any size shared among tasks.
+
+    The rows are sorted into ranges, and every task numbers its own. One row per group and range then tells how
+    far those numbers must be shifted. Rows that tie must be alike. `df` is read twice, once to place the ranges.
+    """
+    # Sorting by origin as well lets a range end inside a run of equal rows.
+    keys = [*by, *order, "_origin"]
+    ranges = df.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*keys).sortWithinPartitions(*keys)
+    marks = {"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
+    placed = materialize(ranges.drop("_origin").withColumns(marks))
+
+    piece = [*by, "_range"]
+    pieces = placed.groupBy(*piece).agg(F.count("*").alias("_rows"), F.max("_id").alias("_last"))
+    rows_so_far = F.sum("_rows").over(Window.partitionBy(*by).orderBy("_range"))
+    shifts = pieces.select(*piece, (rows_so_far - F.col("_last")).alias("_shift"))
+    numbered = join_groups(placed, lookup_table(shifts), piece)
+    return numbered.selectExpr(*map(quoted, df.columns), f"_id + _shift AS {quoted(name)}")

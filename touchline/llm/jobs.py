@@ -7,15 +7,24 @@ from touchline.llm.decontamination import find_contamination
 from touchline.llm.language_id import fit_language_model
 from touchline.llm.lattice_scoring import score_documents
 from touchline.llm.near_duplicates import Similarity, near_duplicate_groups
+from touchline.llm.prefix_trie import build_trie, turn_sequences
 from touchline.llm.secret_scan import SecretScanner, corpus_dictionary, fit_scanner, starter_findings
 from touchline.llm.source_mixing import SourceMix, cyclic_weights, document_sizes
 from touchline.llm.token_counts import count_tokens
+from touchline.llm.url_filter import ALLOW, BLOCK, judge_urls, rule_table
 from touchline.llm.vector_search import top_inner_products
+from touchline.llm.whitening import whitening_report
+from touchline.operators.joins import skewed_lookup
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 PIECE_TOKENIZER = "piece_bpe_32k.model"
 CONTEXT_TOKENS = 2048
 SOURCE_WEIGHTS = (5, 2, 1)
+URL_RULES = {"com/": ALLOW, "example.com/en/": BLOCK, "www.example.com/en/": ALLOW, "net/es/": BLOCK, "net/fr/": BLOCK}
+
+# An opening line of fewer characters is too common to tell which page a document came from.
+TELLING_LINE = 20
+HTML_ENTITIES = {"&lt;": "<", "&gt;": ">", "&quot;": '"', "&#x27;": "'", "&amp;": "&"}
 
 NEAREST_EMBEDDINGS_SQL = """
 WITH vectors AS (
@@ -56,6 +65,22 @@ def weighted_mix(documents: DataFrame) -> SourceMix:
     return SourceMix(sizes, cyclic_weights(sizes, SOURCE_WEIGHTS))
 
 
+def page_outcomes(pages: DataFrame, documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """Hand the documents' labels back to their pages: a `url` `is_bad` if its text is toxic or of low quality.
+
+    The tables share no id, so a page is matched to the documents that open as its first paragraph does, and their
+    majority decides.
+    """
+    opening = F.regexp_extract("html", r"<p(?: [^>]*)?>(?:<[^>]*>)*+([^<\n]*)", 1)
+    for entity, character in HTML_ENTITIES.items():
+        opening = F.replace(opening, F.lit(entity), F.lit(character))
+    lines = documents.select("doc_id", F.substring_index("text", "\n", 1).alias("line"))
+    lines = lines.where(F.length("line") >= TELLING_LINE).select("doc_id", F.xxhash64("line").alias("opening"))
+    judged = lines.join(labels.selectExpr("doc_id", "int(toxic = 1 OR quality = 0) AS bad"), "doc_id")
+    verdicts = judged.groupBy("opening").agg((F.avg("bad") > 0.5).alias("is_bad"))
+    return skewed_lookup(pages.select("url", F.xxhash64(opening).alias("opening")), verdicts, ["opening"], "inner")
+
+
 def token_counts(spark: SparkSession, corpus_dir: str, tokenizer_path: str = WORD_TOKENIZER) -> DataFrame:
     """Count every document's tokens, and flag those that exceed the context."""
     counts = count_tokens(read_table(spark, corpus_dir, "documents"), tokenizer_path)
@@ -100,3 +125,19 @@ def near_duplicates(spark: SparkSession, corpus_dir: str) -> DataFrame:
 def benchmark_contamination(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Say for every document whether it holds an item of the benchmark, and which."""
     return find_contamination(read_table(spark, corpus_dir, "documents"), read_table(spark, corpus_dir, "benchmark"))
+
+
+def url_verdicts(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Allow or block every page's url, by the URL_RULES or else by the labels of its host's pages."""
+    pages, documents, labels = (read_table(spark, corpus_dir, name) for name in ("pages", "documents", "labels"))
+    return judge_urls(pages, rule_table(spark, URL_RULES), page_outcomes(pages, documents, labels))
+
+
+def whitened_embeddings(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Give every embedding's sixteen leading whitened coordinates, with the figures that certify them."""
+    return whitening_report(read_table(spark, corpus_dir, "embeddings"))
+
+
+def conversation_trie(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Describe every distinct conversation prefix, with the words that sharing it would save."""
+    return build_trie(turn_sequences(read_table(spark, corpus_dir, "conversations"))).nodes

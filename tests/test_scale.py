@@ -111,10 +111,11 @@ def test_a_key_that_repeats_in_every_table_is_merged_in_bounded_slices(spark, as
 
 
 @pytest.mark.parametrize("how", ["left", "inner"])
-def test_a_skewed_lookup_leaves_hot_keys_where_they_are(spark, hot, as_if_large, how):
+def test_a_skewed_lookup_leaves_hot_keys_where_they_are(spark, hot, as_if_large, configured, how):
     rows = hot.union(hot.selectExpr("IF(line % 2 = 0, 'unknown', NULL)", "line", "text"))
     lookup = hot.where("line % 5 = 0").groupBy("name").agg(F.max("line").alias("last"))
-    joined = skewed_lookup(rows, lookup, ["name"], how)
+    with configured({BROADCAST_BYTES: "1000"}):
+        joined = skewed_lookup(rows, lookup, ["name"], how)
     assert Counter(joined.collect()) == Counter(rows.join(lookup, "name", how).collect())
     assert largest_share(joined) < 0.15
 

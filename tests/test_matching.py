@@ -5,7 +5,6 @@ from collections import Counter
 from itertools import combinations, product
 
 import numpy as np
-import pandas as pd
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -13,7 +12,7 @@ from hypothesis import strategies as st
 from tests import brute_force
 from tests.compare import assert_same_rows, final_plan, stated_rows
 from tests.tables import player, read_table, spell, valuation, write_sources
-from touchline.functions.similarity import ratio, weighted_ratio
+from touchline.functions.similarity import name_score, ratio, weighted_ratio, weighted_score
 from touchline.operators.matching.agreement import Field, count_agreements
 from touchline.operators.matching.components import connected_components
 from touchline.operators.matching.resolution import (
@@ -23,12 +22,19 @@ from touchline.operators.matching.resolution import (
     weighted_candidates,
     weighted_matches,
 )
-from touchline.operators.matching.signatures import SignatureScheme
-from touchline.operators.matching.similar_names import similar_name_candidates, similar_names
+from touchline.operators.matching.segments import Gap, cuts
+from touchline.operators.matching.similar_names import (
+    name_meetings,
+    numbered_names,
+    similar_name_candidates,
+    similar_names,
+)
+from touchline.operators.matching.weighted_candidates import form_meetings
 from touchline.plans.linking.clubs import resolve_club_names
 from touchline.plans.linking.learned import learned_player_linkage
 from touchline.plans.linking.spellings import approx_player_name_match, player_name_clusters, player_name_match
 from touchline.plans.load.valuations import conform_valuations
+from touchline.runtime import TASK_ROWS
 
 LETTERS = "abcdeABéš𝒜 "
 names = st.lists(st.text("abcé𝒜", min_size=1, max_size=9), min_size=1, max_size=4).map(" ".join)
@@ -72,24 +78,62 @@ def test_a_score_of_exactly_the_threshold_does_not_pass():
     assert weighted_ratio("a" * 17 + "xyz", "a" * 17 + "uvw", 85) is None
 
 
-@pytest.mark.parametrize("sought", [1000, 10**6, 10**9])
-@pytest.mark.parametrize("ordered", [True, False])
-def test_matching_names_share_a_signature_however_many_are_sought(sought, ordered):
-    scheme = SignatureScheme(85, sought, np.random.default_rng(0).dirichlet(np.ones(256)) * 15 * sought)
-    spellings = families(1, [3, 7, 12, 16, 20, 24, 30, 45, 70])
-    signed = dict(zip(spellings, map(set, scheme.sign(pd.Series(spellings), ordered).signatures)))
-    matches = [(a, b) for a, b in product(spellings, repeat=2) if ratio(a, b) > 85]
-    assert len(matches) > 2 * len(spellings)
-    assert all(signed[a] & signed[b] for a, b in matches)
+@settings(max_examples=300, deadline=None)
+@given(st.text("ab", min_size=1, max_size=9), st.text("ab", min_size=1, max_size=9), st.integers(0, 1))
+def test_cuts_lead_to_a_whole_alignment_exactly_if_enough_is_common(a, b, extra):
+    def aligns(gaps):
+        shared = (cut for cut in cuts(gaps) if a[cut.left :][: cut.width] == b[cut.right :][: cut.width])
+        return any(not cut.gaps or aligns(cut.gaps) for cut in shared)
+
+    longest = int(brute_force.ratio(a, b) * (len(a) + len(b)) / 200)
+    for common in {max(longest - 1, 1), min(max(longest + extra, 1), len(a), len(b))}:
+        assert aligns((Gap(0, 0, len(a) - common, len(b) - common, common),)) == (common <= longest)
+
+
+def test_ten_times_the_names_give_at_most_twenty_times_the_idle_meetings(spark, medium_dir):
+    players = read_table(medium_dir, "players").to_pandas().dropna(subset=["first_name", "last_name"])
+    firsts, lasts, rng = list(players.first_name), list(players.last_name), random.Random(7)
+
+    def surname():
+        head, tail = rng.choices(lasts, k=2)
+        return head[: len(head) // 2] + tail[len(tail) // 2 :]
+
+    def idle_meetings(count):
+        people = [" ".join([rng.choice(firsts), *(surname() for _ in range(1 if n % 50 else 4))]) for n in range(count)]
+        names = numbered_names(name_frame(spark, people), None, "name")
+        left, right = (names.table.selectExpr(f"_id AS {side}_id", f"name AS {side}") for side in ("left", "right"))
+        met = name_meetings(names, "name", 85, alone=True)
+        possible = met.where("may_match").groupBy("left_id", "right_id").count().join(left, "left_id")
+        matches = possible.join(right, "right_id").where(name_score("left", "right") > 85)
+        return met.count() - (matches.groupBy().sum("count").first()[0] or 0)
+
+    few, more, many = map(idle_meetings, (1_000, 10_000, 100_000))
+    assert few < 50 * 1_000 and more < 20 * few and many < 20 * more
+
+
+def test_ten_times_the_clubs_give_at_most_twenty_times_the_idle_meetings(spark):
+    def idle_meetings(count):
+        rng = random.Random(count)
+        clubs = {f"{invented_word(rng)} {rng.choice(['United', 'City', 'Athletic', 'Rovers'])}" for _ in range(count)}
+        official = {f"{misspelt(rng, club, 1)}{rng.choice(['', ' Football 1900'])}" for club in sorted(clubs)}
+        met = form_meetings(*[name_frame(spark, side).drop("place") for side in (official, clubs)], 85)
+        matches = met.where("may_match").where(weighted_score("name", "choice", 85).isNotNull())
+        return met.count() - matches.count()
+
+    assert idle_meetings(10_000) < 20 * idle_meetings(1_000)
 
 
-def test_signatures_bring_few_names_together(medium_dir):
-    players = read_table(medium_dir, "players").to_pandas()
-    everyone = (players.first_name + " " + players.last_name).dropna().drop_duplicates().reset_index(drop=True)
-    slots = np.bincount([ord(letter) % 256 for letter in "".join(everyone) if letter != " "], minlength=256)
-    signatures = np.concatenate(SignatureScheme(85, len(everyone), slots).sign(everyone).signatures)
-    bearers = np.unique(signatures, return_counts=True)[1]
-    assert bearers @ (bearers - 1) < 2 * len(everyone) < len(everyone) ** 2 / 800
+@pytest.mark.parametrize("capacity", [40, 100_000])
+def test_crowds_of_nearly_equal_names_lose_no_pair_and_do_not_multiply(spark, configured, capacity):
+    rng = random.Random(8)
+    long_name = " ".join(invented_word(rng) for _ in range(6))
+    people = {f"Maximilian {invented_word(rng)[:5]}" for _ in range(400)}
+    people = sorted(people | {f"{long_name} {number:03d}" for number in range(300)})
+    with configured({TASK_ROWS: str(capacity)}):
+        pairs = similar_names(name_frame(spark, people), None, "name", 85).collect()
+        met = name_meetings(numbered_names(name_frame(spark, people), None, "name"), "name", 85, alone=True).count()
+    expected = [pair for pair in combinations(people, 2) if ratio(*pair) > 85]
+    assert sorted(tuple(sorted(pair[:2])) for pair in pairs) == expected and met < 10 * len(expected)
 
 
 @pytest.mark.parametrize("count", [300, 3000])
@@ -137,6 +181,7 @@ def test_names_made_of_common_words_get_every_match_and_their_best(spark, thresh
     rng = random.Random(6)
     words = ["United", "City", "Real", "1900", "SV", "Wanderers", *[invented_word(rng) for _ in range(8)]]
     drawn = (" ".join(rng.choices(words, k=rng.randint(1, 5))) for _ in range(160))
+    drawn = [*drawn, *(" ".join(rng.sample(words[:11], rng.randint(8, 10))) for _ in range(12))]
     spellings = {" ".join(misspelt(rng, name, rng.randrange(3)).split()) for name in drawn}
     spellings = rng.sample(sorted(spellings - {""}), len(spellings - {""}))
     official, squads = name_frame(spark, spellings[::2]), spellings[1::2]

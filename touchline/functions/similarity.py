@@ -28,6 +28,13 @@ def weighted_score(left: Column | str, right: Column | str, above: float = 0) ->
     return _weighted_scores(left, right, F.lit(above))
 
 
+def require_threshold(threshold: float) -> float:
+    """The threshold of a similarity join, which must let some pairs pass and not all."""
+    if not 0 < threshold < 100:
+        raise ValueError(f"The threshold must lie between 0 and 100, not {threshold}")
+    return float(threshold)
+
+
 def common_length(left: str, right: str) -> int:
     """The length of the longest common subsequence, by the bit-vector method of Crochemore et al. (2001)."""
     places: dict[str, int] = {}

@@ -30,7 +30,7 @@ def weighted_candidates(
 ) -> DataFrame:
     """The distinct pairs of `name` and `choice` that must be scored to find all matches, or each name's best."""
     distinct = distinct_values(names, [name])
-    close = close_candidates(distinct, choices.table.select("choice"), threshold, choices.rows)
+    close = close_candidates(distinct, choices.table.select("choice"), threshold)
     by_word = sharing_a_word(distinct, choices.table, threshold, choices.rows, best_only)
     return close.union(by_word).distinct().toDF(name, "choice")
 

@@ -1,50 +1,117 @@
 """The pairs of names that can pass a threshold of `weighted_score`, found without comparing all pairs.
 
-A pair passes in one of three ways, and each has tokens of which such a pair must share one:
-
-- WHOLE: the names are few edits apart, perhaps once their words are rearranged. They share a signature.
-- PART: the shorter name lies nearly unchanged in the longer, which thus holds most of its runs of characters.
-- WORDS: nearly all words of one name are in the other.
-
-For the last two, a name has a slack: how much of its tokens its partner may lack. It seeks with just
-its rarest tokens, enough to exceed that slack, so a word such as "United" brings no names together.
-A fourth way needs only one shared word and unlike lengths, and `sharing_a_word` lists those pairs.
+That score is the best of several plain comparisons, each of one form of the first name with one form of the second:
+the names as they are, their sorted words, their shared words first, or a window of the longer name. Every name lists
+the forms that it could be compared by, and the segment index joins those. One more way to pass needs only a shared
+word and unlike lengths, and `sharing_a_word` lists those pairs.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Collection, Iterator
+from itertools import combinations, islice
+
+import pandas as pd
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from touchline.functions.similarity import FAR_LONGER, FAR_PART_WEIGHT, LONGER, PART_WEIGHT, WORD_WEIGHT
-from touchline.functions.text import sorted_words
-from touchline.operators.joins import join_groups
+from touchline.functions.similarity import (
+    FAR_LONGER,
+    FAR_PART_WEIGHT,
+    LONGER,
+    PART_WEIGHT,
+    WORD_WEIGHT,
+    require_threshold,
+)
 from touchline.operators.matching.blocks import signature_join
-from touchline.operators.matching.signatures import SignatureScheme
-from touchline.runtime import materialize, measure
+from touchline.operators.matching.segment_index import segment_join
+from touchline.runtime import measure
+
+# A name of more words has too many sets of them, and meets every name that shares any one.
+MOST_WORDS = 8
+TYPICAL_FORMS = 100
+FORMS_AT_ONCE = 20_000
+
+FORM_COLUMNS = {"way": "string", "text": "string", "threshold": "double", "same_length": "boolean"}
+Form = tuple[str, str, float, bool]
+
 
-# The widths of the runs. Those under three characters serve only names that are too short for any other.
-RUN_WIDTHS = (1, 2, 3, 4, 6)
-TYPICAL_TOKENS = 300
+def close_candidates(names: DataFrame, choices: DataFrame, threshold: float) -> DataFrame:
+    """Each `name` and `choice`, of two one-column tables of distinct names, whose forms are close enough to pass."""
+    return form_meetings(names, choices, threshold).where("may_match").drop("may_match")
 
-_SEEKER = ("text", "is_choice", "form", "way", "edits", "sketch")
 
+def form_meetings(names: DataFrame, choices: DataFrame, threshold: float) -> DataFrame:
+    """Every meeting of a `name` and a `choice` in the index, and whether they `may_match`."""
+    require_threshold(threshold)
+    sides = names.toDF("name").withColumn("is_right", F.lit(False)).union(choices.select("*", F.lit(True)))
+    seen, numbered = Observation(), sides.where("name <> ''").withColumn("id", F.monotonically_increasing_id())
+    by_side = [F.expr(f"collect_set(IF(is_right = {side}, length(name), NULL))") for side in ("false", "true")]
+    sides = measure(numbered.observe(seen, F.array(*by_side).alias("lengths")))
+    lengths = seen.get["lengths"]
 
-def close_candidates(names: DataFrame, choices: DataFrame, threshold: float, choice_count: int) -> DataFrame:
-    """Each `name` and `choice`, of two one-column tables of distinct names, that may pass in one of the three ways."""
-    if not 0 < threshold < 100:
-        raise ValueError(f"The threshold must lie between 0 and 100, not {threshold}")
-    sides = names.toDF("text").withColumn("is_choice", F.lit(False)).union(choices.select("*", F.lit(True)))
-    sides = measure(sides.where("text <> ''")).spread(TYPICAL_TOKENS)
-    tokens = _tokens(sides, threshold, SignatureScheme(threshold, choice_count))
+    def list_forms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = (
+            (number, is_right, *form)
+            for batch in batches
+            for name, is_right, number in batch.itertuples(index=False)
+            for form in forms(name, is_right, lengths[not is_right], threshold)
+        )
+        while some := list(islice(rows, FORMS_AT_ONCE)):
+            yield pd.DataFrame(some, columns=["id", "is_right", *FORM_COLUMNS])
 
-    seekers = _rarest(tokens).selectExpr("xxhash64(signature, NOT is_choice) AS signature", *_SEEKER)
-    offered = tokens.selectExpr(
-        "xxhash64(signature, is_choice) AS signature", "text AS other", "form AS other_form", "sketch AS other_sketch"
-    )
-    meetings = signature_join(seekers, offered, "other", choice_count).where(_sizes_allow(threshold))
-    # A pair meets on many tokens. Its costlier bounds wait until these are merged.
-    pairs = meetings.groupBy("text", "is_choice", "form", "way", "other", "other_form").agg(F.expr("max(edits) edits"))
-    pairs = pairs.where(_spellings_allow(threshold))
-    return pairs.selectExpr("IF(is_choice, other, text) AS name", "IF(is_choice, text, other) AS choice")
+    schema = ", ".join(["id long", "is_right boolean", *map(" ".join, FORM_COLUMNS.items())])
+    listed = sides.spread(TYPICAL_FORMS).mapInPandas(list_forms, schema)
+    met = segment_join(listed.withColumn("block", F.xxhash64("way", "threshold")).drop("way"))
+    left, right = (sides.for_join().selectExpr(f"id AS {side}_id", f"name AS {side}") for side in ("left", "right"))
+    return met.join(left, "left_id").join(right, "right_id").selectExpr("left AS name", "right AS choice", "may_match")
+
+
+def forms(name: str, is_right: bool, other_lengths: Collection[int], threshold: float) -> Iterator[Form]:
+    """The forms of a name: each with the way in which it is compared, and the plain score that it must exceed.
+
+    A way that treats the two names differently is told apart by which side plays the first part.
+    """
+    words = sorted(name.split())
+    yield "whole", name, threshold, False
+    if (needed := _needed(threshold, WORD_WEIGHT)) < 100:
+        yield "sorted", " ".join(words), needed, False
+        yield from ((way, text, needed, False) for way, text in _by_words(sorted(set(words)), is_right))
+
+    near = [length for length in other_lengths if LONGER * length <= len(name) <= FAR_LONGER * length]
+    far = [length for length in other_lengths if FAR_LONGER * length < len(name)]
+    for way, text, word_weight in (("plain", name, 100), ("sorted", " ".join(words), WORD_WEIGHT)):
+        for weight, widths in ((PART_WEIGHT, near), (FAR_PART_WEIGHT, far)):
+            if (needed := _needed(threshold, weight * word_weight / 100)) < 100:
+                yield from _by_parts(way, text, needed, widths, is_right)
+
+
+def _by_words(words: list[str], is_right: bool) -> Iterator[tuple[str, str]]:
+    """For each set of words that a partner might share: those words alone, and followed by the others."""
+    for count in range(len(words) + 1 if len(words) <= MOST_WORDS else 2):
+        for shared in combinations(words, count):
+            core = " ".join(shared)
+            led = " ".join([*shared, *(word for word in words if word not in shared)])
+            if not shared or len(words) <= MOST_WORDS:
+                yield f"led by {core}", led
+            if shared:
+                yield f"{is_right} core {core}", core
+                yield f"{not is_right} core {core}", led if len(words) <= MOST_WORDS else core
+
+
+def _by_parts(way: str, text: str, needed: float, widths: Collection[int], is_right: bool) -> Iterator[Form]:
+    """A text as the shorter name, and as the longer one its windows of these widths and its overhung ends."""
+    yield f"{is_right} inside {way}", text, needed, True
+    yield f"{is_right} at an end {way}", text, needed, False
+    for width in widths:
+        for window in {text[start : start + width] for start in range(len(text) - width + 1)}:
+            yield f"{not is_right} inside {way}", window, needed, True
+    for size in {size for width in widths for size in range(int(width * needed / (200 - needed)) + 1, width)}:
+        for end in {text[:size], text[-size:]}:
+            yield f"{not is_right} at an end {way}", end, needed, False
+
+
+def _needed(threshold: float, weight: float) -> float:
+    """The plain score that a comparison of this weight must exceed, erring low by more than rounding can."""
+    return threshold * 100 / weight - 1e-9
 
 
 def sharing_a_word(
@@ -73,69 +140,3 @@ def _part_weight(shorter: str, longer: str) -> str:
     """SQL for what a comparison by parts counts for two lengths, which is nothing if they are alike."""
     return f"""CASE WHEN {longer} > {FAR_LONGER} * {shorter} THEN {FAR_PART_WEIGHT}
         WHEN {longer} >= {LONGER} * {shorter} THEN {PART_WEIGHT} ELSE 0 END"""
-
-
-def _tokens(sides: DataFrame, threshold: float, scheme: SignatureScheme) -> DataFrame:
-    """Every token of every compared `form` of each name, with the `slack` of those that the name may seek with."""
-    forms = F.array_distinct(F.array("text", sorted_words("text"), sorted_words("text", distinct=True)))
-    # The most edits between a form and a part that is no longer, and the most characters in unshared words.
-    edits = f"int(2 * size * {max(0.0, 1 - threshold / PART_WEIGHT)}D + 1e-9)"
-    unshared = f"int(size * {max(0.0, 1 - threshold / (2 * WORD_WEIGHT - threshold))}D + 1e-9)"
-    rows = sides.withColumn("form", F.explode(forms)).withColumn("size", F.length("form"))
-    rows = rows.select("*", scheme.column("form", ordered=False).alias("signed"), F.expr(f"{edits} AS edits"))
-
-    def tokens(way: str, values: str, width: str, weight: str, slack: str) -> str:
-        fields = f"xxhash64('{way}', value) AS signature, {width} AS width, {weight} AS weight, int({slack}) AS slack"
-        return f"transform(array_distinct({values}), value -> struct('{way}' AS way, {fields}))"
-
-    runs = "transform(sequence(1, size - run + 1), start -> substring(form, start, run))"
-    widest = "greatest(size DIV (edits + 1), 1)"
-    parts = tokens("PART", runs, "run", "1", f"IF(run BETWEEN least({widest}, 3) AND {widest}, run * edits, NULL)")
-    signatures = "IF(form = text OR size < length(text), signed.signatures, array())"
-    every_token = [
-        tokens("WHOLE", signatures, "0", "0", "IF(is_choice, NULL, 0)"),
-        f"flatten(transform(filter(array{RUN_WIDTHS}, run -> run <= size), run -> {parts}))",
-        tokens("WORDS", "IF(form = text, split(text, ' '), array())", "0", "length(value) + 1", unshared),
-    ]
-    described = ["text", "is_choice", "form", "edits", "signed.sketch"]
-    return materialize(rows.selectExpr(*described, f"inline(concat({', '.join(every_token)}))"))
-
-
-def _rarest(tokens: DataFrame) -> DataFrame:
-    """The tokens that each form seeks with: for each way, those of the `width` that the fewest rivals offer."""
-    offers = tokens.groupBy("signature").agg(F.expr("array(count_if(is_choice), count_if(NOT is_choice)) AS offers"))
-    way = ["text", "is_choice", "form", "way"]
-    of_width = Window.partitionBy(*way, "width")
-    return (
-        join_groups(tokens.where("slack IS NOT NULL"), offers, ["signature"])
-        .repartition(*way)
-        .withColumn("rivals", F.expr("offers[int(is_choice)]"))
-        .withColumn("rarer", F.sum("weight").over(of_width.orderBy("rivals", "signature")) - F.col("weight"))
-        .where("rarer <= slack")
-        .withColumn("cost", F.sum("rivals").over(of_width))
-        .withColumn("cheapest", F.min(F.struct("cost", "width")).over(Window.partitionBy(*way)))
-        .where("width = cheapest.width AND rivals > 0")
-    )
-
-
-def _most_edits(threshold: float) -> str:
-    return f"{100 - threshold}D / 100 * (length(text) + length(other)) + 1e-9"
-
-
-def _sizes_allow(threshold: float) -> str:
-    """SQL for whether lengths and sketches leave it possible that a pair passes in its `way`."""
-    return f"""CASE way
-        WHEN 'WHOLE' THEN bit_count(sketch ^ other_sketch) <= {_most_edits(threshold)}
-        WHEN 'PART' THEN {_part_weight("length(text)", "length(other)")} > {threshold}
-        ELSE greatest(length(text), length(other)) < {LONGER} * least(length(text), length(other)) END"""
-
-
-def _spellings_allow(threshold: float) -> Column:
-    """Whether edit distances, or the runs of three characters that the longer name lacks, leave it possible."""
-    words = [F.split(name, " ") for name in ("text", "other")]
-    unshared = [F.array_join(F.sort_array(F.array_except(*sides)), " ") for sides in (words, words[::-1])]
-    compared = [("text", "other"), (sorted_words("text"), sorted_words("other")), unshared]
-    whole = F.least(*[F.levenshtein(*pair) for pair in compared]) <= F.expr(_most_edits(threshold))
-    lost_runs = "filter(sequence(1, length(form)), start -> NOT contains(other_form, substring(form, start, 3)))"
-    part = F.expr(f"size({lost_runs}) <= 3 * edits")
-    return F.when(F.col("way") == "WHOLE", whole).when(F.col("way") == "PART", part).otherwise(True)

@@ -102,13 +102,13 @@ def test_records_are_numbered_across_the_splits_of_a_file(spark, tmp_path, confi
         assert_same_rows(lines, [(n, n) for n in range(1, 2001)])
 
 
-@pytest.mark.parametrize("last, is_split", [('say "hi", then go', True), ("two\nlines", False), ("two\rlines", False)])
-def test_a_large_file_is_read_by_many_tasks_unless_a_field_spans_lines(spark, tmp_path, configured, last, is_split):
+@pytest.mark.parametrize("last", ['say "hi", then go', "two\nlines", "two\rlines"])
+def test_a_large_file_is_read_by_many_tasks(spark, tmp_path, configured, last):
     records = [(n, "a,b") for n in range(1000)] + [(1000, last)]
     path = write_csv(tmp_path / "t.csv", ["n", "text"], *records)
     with configured({"spark.sql.files.maxPartitionBytes": "1000"}):
         table = csv_scan(spark, path, T.StructType().add("n", "long").add("text", "string"))
-        assert (table.rdd.getNumPartitions() > 10) == is_split
+        assert table.rdd.getNumPartitions() > 10
         assert_same_rows(table, records)
 
 

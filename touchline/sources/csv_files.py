@@ -1,6 +1,8 @@
 """Headed UTF-8 CSV as RFC 4180 has it, and plain text, written and read without altering a value."""
 
+import re
 from collections.abc import Sequence
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
@@ -8,6 +10,7 @@ from pyspark.sql import types as T
 
 from touchline.functions.text import literal, quoted
 from touchline.runtime import lookup_table, materialize
+from touchline.sources.csv_records import ENDS_IN_QUOTES, FILE_NAME, PIECE, csv_records
 from touchline.sources.csv_types import infer_schema
 from touchline.sources.folders import Folder
 
@@ -18,7 +21,7 @@ MISSING_TOKENS = (
 )
 
 # With a Unicode non-character as its null marker, Spark tells a bare empty field from a quoted one.
-NOT_A_VALUE = "\uffff"
+FIELD_OPTIONS = {"escape": '"', "nullValue": "\uffff"}
 
 
 def csv_sink(df: DataFrame, path: str) -> None:
@@ -31,20 +34,21 @@ def csv_file_sink(df: DataFrame, order_by: str, folder: str, name: str) -> None:
 
     One task writes the file, so this is for tables of bounded size.
     """
-
-    def line(values: Sequence[Column]) -> Column:
-        wrapped = [F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"')) for value in values]
-        fields = [F.when(value.rlike('[",\r\n]'), safe).otherwise(value) for value, safe in zip(values, wrapped)]
-        return F.array_join(F.array(*fields), ",", "").alias("line")
-
     names = [column for column in df.columns if column != order_by]
     fields = [F.col(quoted(column)).cast("string") for column in names]
-    records = df.select(F.lit(1).alias("section"), F.col(order_by).alias("place"), line(fields))
-    header = df.sparkSession.range(0, 1, 1, 1).select(F.lit(0), F.lit(None), line([F.lit(column) for column in names]))
+    records = df.select(F.lit(1).alias("section"), F.col(order_by).alias("place"), csv_line(fields))
+    header = df.sparkSession.range(0, 1, 1, 1).select(F.lit(0), F.lit(None), csv_line(list(map(F.lit, names))))
     lines = records.union(header).repartition(1).sortWithinPartitions("section", "place").select("line")
     Folder(df.sparkSession, folder).replace_file(name, lambda path: text_sink(lines, path))
 
 
+def csv_line(values: Sequence[Column]) -> Column:
+    """Texts as one record called `line`, quoted where they need it. Null is an empty field."""
+    wrapped = [F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"')) for value in values]
+    fields = [F.when(value.rlike('[",\r\n]'), safe).otherwise(value) for value, safe in zip(values, wrapped)]
+    return F.array_join(F.array(*fields), ",", "").alias("line")
+
+
 def text_sink(df: DataFrame, path: str) -> None:
     """Write a new folder of UTF-8 lines from one text column. Taken in name order, the files keep its order."""
     df.write.text(path, lineSep="\n")
@@ -55,20 +59,37 @@ def csv_reader(spark: SparkSession, multiline: bool = True) -> DataFrameReader:
 
     Allowing for quoted line breaks makes each file one task, which suits the many files that Spark writes.
     """
-    return spark.read.options(
-        header=True, escape='"', multiLine=multiline, enforceSchema=False, mode="FAILFAST", nullValue=NOT_A_VALUE
-    )
+    return spark.read.options(header=True, multiLine=multiline, enforceSchema=False, mode="FAILFAST", **FIELD_OPTIONS)
 
 
 def csv_text(spark: SparkSession, path: str, names: Sequence[str] | None = None) -> DataFrame:
-    """Every field as text, with large files split over many tasks unless a quoted field spans lines.
+    """Every field as text, with large files split over many tasks even where quoted fields span lines."""
+    return _text_by_piece(spark, path, names).drop("_piece", "_id")
+
+
+def data_records(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame:
+    """The `csv_records` without their headers, each of which must give these `names`."""
+
+    def spelled(place: int, name: str) -> str:
+        bare, doubled = (re.escape(text) for text in (name, name.replace('"', '""')))
+        # Spark calls a column without a name by its place.
+        return f'(?:{bare}|"{doubled}"' + ('|""|)' if name == f"_c{place}" else ")")
+
+    conforms = F.col("record").rlike(rf"(?iu)\A{','.join(starmap(spelled, enumerate(names)))}\z")
+    refusal = F.raise_error(F.concat(F.lit("CSV header does not conform to the schema in "), "file"))
+    is_data = F.when(~F.col("is_header"), True).when(conforms, False).otherwise(refusal)
+    return csv_records(spark, path).where(is_data).drop("is_header")
 
-    One scan of the plain lines tells: such a field leaves a line with an odd number of quotes.
+
+def parse_fields(width: int, corrupt: str | None = None) -> Column:
+    """A `record` as a struct of the texts _c0, _c1 and so on.
+
+    Another number of fields is an error, unless `corrupt` names a further field for Spark to capture the record in.
     """
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    reader = csv_reader(spark, multiline=bool(spark.read.text(path).agg(F.max(quotes % 2)).first()[0]))
-    names = names or csv_reader(spark).csv(path).columns
-    return reader.schema(T.StructType([T.StructField(name, T.StringType()) for name in names])).csv(path)
+    schema, options = _text_schema(width), {**FIELD_OPTIONS, "mode": "FAILFAST"}
+    if corrupt:
+        schema, options = schema.add(corrupt, "string"), {**FIELD_OPTIONS, "columnNameOfCorruptRecord": corrupt}
+    return F.from_csv("record", schema.simpleString(), options)
 
 
 def csv_scan(
@@ -102,11 +123,8 @@ def csv_scan_numbered(
     A task numbers its own records as it reads them. Only one row per piece of a file is sorted to
     find where the piece starts, so the records themselves are not.
     """
-    text, fields = csv_text(spark, path), typed_fields(columns, null_values)
-    piece = "struct(_metadata.file_path, _metadata.file_block_start) AS _piece"
-    records = materialize(text.selectExpr(*fields, piece, "monotonically_increasing_id() AS _id"))
-    # The path comes percent-encoded, which would disturb the order of names.
-    in_order = Window.orderBy(F.expr("url_decode(replace(_piece.file_path, '+', '%2B'))"), "_piece.file_block_start")
+    records = materialize(_text_by_piece(spark, path).selectExpr(*typed_fields(columns, null_values), "_piece", "_id"))
+    in_order = Window.orderBy(F.expr(FILE_NAME), "_piece.file_block_start")
     pieces = records.groupBy("_piece").agg(F.count("*").alias("size"), F.max("_id").alias("last"))
     shifts = pieces.select("_piece", (F.sum("size").over(in_order) - F.col("last")).alias("_shift"))
     numbered = records.join(lookup_table(shifts), "_piece")
@@ -126,3 +144,21 @@ def typed_fields(schema: T.StructType, null_values: Sequence[str] = ()) -> list[
             value = f"IF({name} IN ({tokens}), NULL, {value})"
         fields.append(f"CAST({value} AS {field.dataType.simpleString()}) AS {name}")
     return fields
+
+
+def _text_by_piece(spark: SparkSession, path: str, names: Sequence[str] | None = None) -> DataFrame:
+    """Every field as text, with the `_piece` of the file and an `_id` that counts the records within it.
+
+    One scan of the plain lines tells whether any of them ends inside quotes. If none does, Spark can split the files.
+    """
+    names, line = names or csv_reader(spark).csv(path).columns, F.col("value")
+    if not spark.read.text(path).agg(F.max(line.contains('"') & line.rlike(ENDS_IN_QUOTES))).first()[0]:
+        schema = T.StructType([T.StructField(name, T.StringType()) for name in names])
+        text = csv_reader(spark, multiline=False).schema(schema).csv(path)
+        return text.selectExpr("*", PIECE, "monotonically_increasing_id() AS _id")
+    records = data_records(spark, path, names).select(parse_fields(len(names)).alias("fields"), "_piece", "_id")
+    return records.select("fields.*", "_piece", "_id").toDF(*names, "_piece", "_id")
+
+
+def _text_schema(width: int) -> T.StructType:
+    return T.StructType([T.StructField(f"_c{place}", T.StringType()) for place in range(width)])

@@ -25,6 +25,10 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._locate(inside)))
 
+    def qualified(self, path: str) -> str:
+        """A path on this file system in full, as a catalog needs it."""
+        return self._files.makeQualified(self._hadoop_path(path)).toString()
+
     def read_note(self, name: str) -> str:
         stream = self._files.open(self._locate(name))
         try:
@@ -68,11 +72,30 @@ class Folder:
 
 def columns_lacking(parquet: DataFrame) -> list[str]:
     """The columns that a Parquet scan declares and its first file lacks. Spark would read them as null."""
-    spark, files = parquet.sparkSession, parquet._jdf.inputFiles()
-    if not len(files):
+    path, settings = _first_file(parquet)
+    if path is None:
         return []
-    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(getattr(spark._jvm, "java.net.URI")(files[0]))
-    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
-    footer = reader.readFooter(spark._jsparkSession.sessionState().newHadoopConf(), path)
-    held = footer.getFileMetaData().getSchema()
+    reader = getattr(parquet.sparkSession._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    held = reader.readFooter(settings, path).getFileMetaData().getSchema()
     return [name for name in parquet.columns if not held.containsField(name)]
+
+
+def first_bytes(scan: DataFrame, count: int) -> bytes:
+    """The beginning of a scan's first file, unpacked if it is compressed."""
+    path, settings = _first_file(scan)
+    if path is None:
+        return b""
+    codecs = getattr(scan.sparkSession._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")(settings)
+    stream, codec = path.getFileSystem(settings).open(path), codecs.getCodec(path)
+    try:
+        return bytes((codec.createInputStream(stream) if codec else stream).readNBytes(count))
+    finally:
+        stream.close()
+
+
+def _first_file(scan: DataFrame) -> tuple:
+    """The Hadoop path of a scan's first file, or None, and the settings with which to open it."""
+    spark, files = scan.sparkSession, scan._jdf.inputFiles()
+    address = getattr(spark._jvm, "java.net.URI")(files[0]) if len(files) else None
+    path = address and getattr(spark._jvm, "org.apache.hadoop.fs.Path")(address)
+    return path, spark._jsparkSession.sessionState().newHadoopConf()

@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 
 from tests.compare import final_plan
 from touchline.functions.similarity import weighted_ratio
-from touchline.operators.joins import attach_entity_id, lookup_join, skewed_lookup
+from touchline.operators.bloom import BLOOM_BYTES
+from touchline.operators.joins import KeySet, attach_entity_id, lookup_join, semi_join_keys, skewed_lookup
 from touchline.operators.matching.blocks import signature_join
 from touchline.operators.prefix_sums import with_ordinals
-from touchline.operators.ranking import dedup_keep_first, residual_extremes
+from touchline.operators.ranking import dedup_keep_first, lowest_rows, residual_extremes, top_complete_keys
 from touchline.operators.wide_merge import wide_outer_merge
 from touchline.plans.mart.build import source_mart
-from touchline.runtime import BROADCAST_BYTES, TASK_ROWS, lookup_table
+from touchline.runtime import BROADCAST_BYTES, TASK_ROWS, lookup_table, measure
 from touchline.sources.catalog import Sources
 
 ROWS = 60_000
@@ -125,3 +126,33 @@ def test_a_hot_group_is_numbered_by_many_tasks(spark, hot, as_if_large):
     groups = {rare: [line // 2 for line in range(ROWS) if (line % 7 == 0) == rare] for rare in (False, True)}
     expected = [(rare, pair, place) for rare, pairs in groups.items() for place, pair in enumerate(pairs, 1)]
     assert sorted(numbered.collect()) == expected and "SinglePartition" not in final_plan(numbered)
+
+
+@pytest.mark.parametrize("size, strangers", [(1 << 20, 0.01), (2048, 0.15), (8, 1)])
+def test_keys_too_large_to_broadcast_drop_most_rows_before_any_shuffle(hot, as_if_large, configured, size, strangers):
+    rows = hot.selectExpr("nullif(name, '20') AS name", "line % 2 AS side", "line")
+    keys = measure(rows.where("line % 10 = 0").selectExpr("name", "int(side) AS side").distinct())
+    with configured({BLOOM_BYTES: str(size)}):
+        thinned = KeySet(keys, ["name", "side"]).prefilter(rows)
+        kept = semi_join_keys(rows, keys, ["name", "side"])
+    wanted = {line for line in range(ROWS) if (line % 10 == 0 or line % 6 == 0) and line != 20}
+    assert sorted(row.line for row in kept.collect()) == sorted(wanted)
+    passed = {row.line for row in thinned.collect()}
+    assert wanted <= passed and len(passed - wanted) <= strangers * (ROWS - len(wanted))
+    assert "Exchange hashpartitioning" not in final_plan(thinned)
+
+
+@pytest.mark.parametrize("n", [5, 57, 1000])
+def test_a_long_list_of_lowest_rows_equals_a_sort(spark, as_if_large, n):
+    scores = [None, float("nan"), float("inf"), -float("inf"), 1e308, -0.5, 1e-9, *[float(k % 4) for k in range(90)]]
+    rows = spark.createDataFrame([(f"k{place}", score) for place, score in enumerate(scores)], "key string, x double")
+    expected = [(row.key, rank) for rank, row in enumerate(rows.orderBy(F.asc_nulls_last("x"), "key").take(n), 1)]
+    assert sorted(lowest_rows(rows, "x", ["key"], n, "rank").select("key", "rank").collect()) == sorted(expected)
+
+
+def test_a_cohort_of_millions_is_ranked_by_many_tasks(spark):
+    scores = spark.range(0, 4_000_000, 1, 8).selectExpr("id", "id % 4 AS null_score")
+    cohort = top_complete_keys(scores, ["id"], 1_500_000)
+    right = F.count_if(F.expr("rank = null_score * 1000000 + id DIV 4 + 1"))
+    assert cohort.agg(F.count("*"), right, F.max("rank")).first() == (1_500_000,) * 3
+    assert "SinglePartition" not in final_plan(cohort) and largest_share(cohort) < 0.7

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 MILLION = 1_000_000
 BUCKETS_PER_LOG_UNIT = 512
 FINEST_LEVEL = 2
+# No double has a logarithm above 710.
+MOST_BUCKETS = 2 * 710 * BUCKETS_PER_LOG_UNIT
 
 
 def in_millions(euros: Column | str) -> Column:

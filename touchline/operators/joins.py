@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.text import quoted
+from touchline.operators.bloom import BloomFilter
 from touchline.operators.columns import drop_null_rows
 from touchline.runtime import Measured, lookup_table, measure, task_rows
 
@@ -67,8 +68,10 @@ def skewed_lookup(df: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     return in_place.unionByName(lookup_join(join_groups(df, hot, on, "left_anti"), whole.for_join(), on, how))
 
 
-def semi_join_keys(df: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Keep the rows whose key is in `keys`."""
+def semi_join_keys(df: DataFrame, keys: DataFrame | Measured, on: Sequence[str]) -> DataFrame:
+    """Keep the rows whose key is in `keys`. Measured keys cut `df` before any shuffle, as a `KeySet` does."""
+    if isinstance(keys, Measured):
+        return KeySet(keys, on).keep(df)
     return df.join(keys, list(on), "left_semi").selectExpr(*map(quoted, df.columns))
 
 
@@ -77,9 +80,29 @@ def anti_join_keys(df: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFra
     return df.join(keys, list(on), "left_anti").selectExpr(*map(quoted, df.columns))
 
 
-def prefilter(df: DataFrame, keys: Measured, on: Sequence[str]) -> DataFrame:
-    """Ahead of a shuffled join with `keys`, drop the rows that it cannot match, if that takes only a broadcast."""
-    return semi_join_keys(df, keys.for_join(), on) if keys.fits_broadcast() else df
+class KeySet:
+    """Measured `keys` by which tables are cut, at their scans, however many keys there are.
+
+    Keys that fit a broadcast are sent whole. Otherwise a Bloom filter of bounded size is sent in their place, and
+    only the rows that pass it are shuffled.
+    """
+
+    def __init__(self, keys: Measured, on: Sequence[str]):
+        self.keys = keys
+        self.on = on
+        self._bloom = None if keys.fits_broadcast() else BloomFilter.of(keys.table.select(*on), keys.rows)
+
+    def keep(self, df: DataFrame, on: Sequence[str] | None = None) -> DataFrame:
+        """Exactly the rows whose key is in the set. `on` gives the key's names in `df`, if they are others."""
+        on = on or self.on
+        thinned = self._bloom.thin(df, on) if self._bloom else df
+        return semi_join_keys(thinned, self.keys.for_join().select(*self.on).toDF(*on), on)
+
+    def prefilter(self, df: DataFrame) -> DataFrame:
+        """Ahead of a shuffled join with the keys, drop most rows that it cannot match, by a broadcast alone."""
+        if self._bloom:
+            return self._bloom.thin(df, self.on)
+        return self.keep(df) if self.keys.fits_broadcast() else df
 
 
 def enrich_dimensions(facts: DataFrame, dimensions: Iterable[Dimension], how: str = "left") -> DataFrame:

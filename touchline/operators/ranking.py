@@ -1,12 +1,17 @@
 """First rows, top rows and most frequent categories. Every tie is broken, so results are repeatable."""
 
+import sys
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from touchline.functions.arithmetic import MOST_BUCKETS, value_bucket
 from touchline.functions.text import quoted
+from touchline.operators.prefix_sums import with_ordinals
+from touchline.runtime import materialize, task_rows
 
 FIXED_WIDTH = (T.NumericType, T.BooleanType, T.DateType)
 
@@ -53,9 +58,26 @@ def top_rows(
 
 
 def top_complete_keys(scores: DataFrame, keys: Sequence[str], n: int, rank: str = "rank") -> DataFrame:
-    """The `n` keys with the lowest `null_score`, ties going to the lower key. Only those `n` are ranked."""
-    order = ["null_score", *keys]
-    return with_rank(sort_limit(scores.select(*keys, "null_score"), order, n), rank, [], order)
+    """The `n` keys with the lowest `null_score`, ties going to the lower key, with their `rank`."""
+    return lowest_rows(scores.select(*keys, "null_score"), "null_score", keys, n, rank)
+
+
+def lowest_rows(df: DataFrame, score: str, tie_break: Sequence[str], n: int, rank: str) -> DataFrame:
+    """The `n` rows with the lowest numeric `score`, nulls last, with their `rank` from 1.
+
+    A list that one task can hold is cut from every partition and ranked there. For a longer one, a histogram of the
+    scores shows where the cut falls, and only the rows up to that bucket are sorted and numbered, by many tasks.
+    """
+    order = [score, *tie_break]
+    if n <= task_rows(df.sparkSession):
+        return with_rank(sort_limit(df, order, n), rank, [], order)
+    rows, bucket = materialize(df), value_bucket(F.least(score, F.lit(sys.float_info.max)))
+    histogram = sorted(rows.groupBy(bucket).count().take(MOST_BUCKETS))
+    filled = zip(histogram, accumulate(count for _, count in histogram))
+    cut = next((edge for (edge, _), total in filled if total >= n), None)
+    reached = rows if cut is None else rows.where(bucket <= cut)
+    ranked = with_ordinals(reached, rank, [F.asc_nulls_last(name) for name in order]).where(F.col(rank) <= n)
+    return ranked.withColumn(rank, F.col(rank).cast("int" if n < 2**31 else "long"))
 
 
 def top_categories(df: DataFrame, category: str, by: Sequence[str], n: int = 5) -> DataFrame:

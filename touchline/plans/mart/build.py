@@ -11,7 +11,7 @@ from touchline.functions.arithmetic import in_millions
 from touchline.functions.casts import finite, is_float
 from touchline.operators.columns import filter_values, rename_columns
 from touchline.operators.family import Family
-from touchline.operators.joins import anti_join_keys, prefilter
+from touchline.operators.joins import KeySet, anti_join_keys
 from touchline.operators.ranking import dedup_keep_first
 from touchline.plans.market import first_valuations
 from touchline.runtime import for_each, materialize, measure, output_folder
@@ -85,9 +85,9 @@ def refresh_mart(table: SeasonTable, sources: Sources, late_valuations: DataFram
     so a stopped or repeated refresh does no harm.
     """
     before = table.read()
-    late = measure(first_valuations(sources, late_valuations))
-    newly_valued = anti_join_keys(late.table, prefilter(before, late, PLAYER_SEASON), PLAYER_SEASON)
-    statistics = {name: prefilter(sources[name], late, PLAYER_SEASON) for name in FIGURE_SOURCES}
+    late = KeySet(measure(first_valuations(sources, late_valuations)), PLAYER_SEASON)
+    newly_valued = anti_join_keys(late.keys.table, late.prefilter(before), PLAYER_SEASON)
+    statistics = {name: late.prefilter(sources[name]) for name in FIGURE_SOURCES}
     additions = materialize(build_mart(statistics, newly_valued))
     seasons = additions.agg(F.sort_array(F.collect_set("season"))).first()[0]
     if seasons:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_rows, rows_of, stated_rows
 from tests.tables import arrow_table, read_table, spell, valuation, write_sources
 from touchline.cli import jobs, main
-from touchline.plans.load import warehouse
+from touchline.plans.load import stages, warehouse
 from touchline.plans.load.cleaning import clean_stats
 from touchline.plans.load.club_history import ClubHistory
 from touchline.plans.load.deliveries import merge_deliveries, merge_delivery
@@ -241,7 +241,7 @@ def test_the_warehouse_build_restarts_where_it_stopped_and_notices_new_input(
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(warehouse, "published_tables", stop)
+        patch.setattr(stages, "published_tables", stop)
         warehouse.build_warehouse(spark, str(source), output)
     # What a write that was cut off leaves behind.
     leftover = Path(output, "published", "selected_valuations", "v000001")

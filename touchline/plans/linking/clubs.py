@@ -83,6 +83,11 @@ def club_match_evidence(spark: SparkSession, source_dir: str) -> DataFrame:
     A club that disagrees is a false match or lacks an alias.
     """
     sources = Sources.at(spark, source_dir)
+    return match_evidence(sources, club_crosswalk(sources))
+
+
+def match_evidence(sources: Sources, crosswalk: DataFrame) -> DataFrame:
+    """For each club of a crosswalk: the squad that most of its valued players appear for, and whether it `agrees`."""
     valued = valued_seasons(sources, "current_club_id")
     appearances = distinct_values(sources["player_possession"], [*PLAYER_SEASON, "squad"])
     votes = lookup_join(valued, appearances, PLAYER_SEASON, "inner").groupBy("current_club_id", "squad").count()
@@ -92,7 +97,7 @@ def club_match_evidence(spark: SparkSession, source_dir: str) -> DataFrame:
         F.sum("count").alias("total_votes"),
     )
     agrees = F.col("resolved_name").isin(F.col("top_squad"), strip_terms("top_squad", CLUB_FILLER_WORDS))
-    return winners.join(club_crosswalk(sources), "club_id").select(
+    return winners.join(crosswalk, "club_id").select(
         "club_id",
         "resolved_name",
         "method",

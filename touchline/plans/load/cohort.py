@@ -12,14 +12,14 @@ from touchline.functions.arithmetic import percent
 from touchline.functions.casts import season_label
 from touchline.operators.columns import drop_null_rows, unpivot_values
 from touchline.operators.family import Family, stack, transform_together
-from touchline.operators.joins import lookup_join, semi_join_keys
+from touchline.operators.joins import KeySet, lookup_join, semi_join_keys
 from touchline.operators.profiling import key_null_score, row_null_count
 from touchline.operators.ranking import dedup_keep_first, top_complete_keys
 from touchline.plans.load.cleaning import CLEANED_PREFIX, DETAILS, REQUIRED, Cleaner
 from touchline.plans.load.valuations import conform, resolved_clubs, with_player_names
 from touchline.plans.market import named_players, valued_seasons
 from touchline.plans.mart.build import source_mart
-from touchline.runtime import Measured, concurrently, lookup_table, measure, output_folder
+from touchline.runtime import Measured, concurrently, measure, output_folder
 from touchline.sources.catalog import Sources
 from touchline.sources.stored import CsvTable, withdraw_others, write_tables
 
@@ -45,16 +45,15 @@ def first_statistics(cleaned: DataFrame) -> DataFrame:
     return dedup_keep_first(cleaned, [*PLAYER_SEASON, "table_no"], ["row_order"])
 
 
-def within(tables: Family, pairs: DataFrame) -> Family:
+def within(tables: Family, pairs: KeySet) -> Family:
     """Each table cut to the player-seasons in `pairs`, right at its scan."""
-    return {name: semi_join_keys(df, pairs, PLAYER_SEASON) for name, df in tables.items()}
+    return {name: pairs.keep(df) for name, df in tables.items()}
 
 
-def first_conformed(conformed: DataFrame, pairs: DataFrame) -> DataFrame:
+def first_conformed(conformed: DataFrame, pairs: KeySet) -> DataFrame:
     """Cut conformed valuations to `pairs`, keeping each one's first valuation and, of that, the first squad."""
     key = ["player_name", "year"]
-    inside = semi_join_keys(conformed, pairs.select(*PLAYER_SEASON).toDF(*key), key)
-    return dedup_keep_first(inside, key, ["row_order", "first_seen"]).drop("first_seen")
+    return dedup_keep_first(pairs.keep(conformed, key), key, ["row_order", "first_seen"]).drop("first_seen")
 
 
 def cleaned_null_counts(statistics: Family, cleaner: Cleaner) -> DataFrame:
@@ -91,7 +90,7 @@ class Cohort(NamedTuple):
     def selected_statistics(self, then: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> Family:
         """The cleaned statistics tables cut to the cohort, and `then` put through one more step together."""
         return transform_together(
-            within(self.statistics, self.pairs.for_join()),
+            within(self.statistics, KeySet(self.pairs, PLAYER_SEASON)),
             ["row_order", *PLAYER_SEASON, *DETAILS],
             lambda rows: then(first_statistics(self.cleaner.clean(rows))),
         )
@@ -102,12 +101,12 @@ class Cohort(NamedTuple):
         One cut of the statistics gives both their first rows and each pair's first squad. `clubs` is from
         `resolved_clubs`.
         """
-        pairs, shared = self.pairs.for_join(), ["row_order", *PLAYER_SEASON, "squad", *DETAILS]
-        members = semi_join_keys(named_players(self.sources["players"]), pairs, ["player"])
+        pairs, shared = KeySet(self.pairs, PLAYER_SEASON), ["row_order", *PLAYER_SEASON, "squad", *DETAILS]
+        members = semi_join_keys(named_players(self.sources["players"]), self.pairs, ["player"])
         statistics, ids = concurrently(
             self.sources.spark,
             lambda: transform_together(within(self.statistics, pairs), shared, self._first_rows_and_squads),
-            lambda: lookup_table(members.select("player_id")),
+            lambda: measure(members.select("player_id")),
         )
         squads = stack(statistics, [*PLAYER_SEASON, "first_squad.*"]).drop("table_name", "table_no").distinct()
         theirs = with_player_names(semi_join_keys(self.sources["player_valuations"], ids, ["player_id"]), self.sources)
@@ -127,11 +126,14 @@ class Cohort(NamedTuple):
 
 
 def select_tables(
-    sources: Sources, size: int = COHORT_SIZE, aliases: Mapping[str, str] = CLUB_ALIASES
+    sources: Sources,
+    size: int = COHORT_SIZE,
+    aliases: Mapping[str, str] = CLUB_ALIASES,
+    crosswalk: DataFrame | None = None,
 ) -> tuple[Cohort, dict[str, DataFrame]]:
     """The cohort, and the statistics and valuations cut to it under the names by which they are stored."""
     cohort, clubs = concurrently(
-        sources.spark, lambda: Cohort.select(sources, size), lambda: resolved_clubs(sources, aliases)
+        sources.spark, lambda: Cohort.select(sources, size), lambda: resolved_clubs(sources, aliases, crosswalk)
     )
     log.info("Cohort: %d player-seasons considered, %d selected", cohort.scores.rows, cohort.pairs.rows)
     return cohort, cohort.selected_tables(clubs)
@@ -150,9 +152,10 @@ def select_cohort(
     output_dir: str | None = None,
     size: int = COHORT_SIZE,
     aliases: Mapping[str, str] = CLUB_ALIASES,
+    crosswalk: DataFrame | None = None,
 ) -> DataFrame:
     """Pick the valued player-seasons with the fewest missing cells, and store every table cut to them."""
-    cohort, tables = select_tables(Sources.at(spark, source_dir), size, aliases)
+    cohort, tables = select_tables(Sources.at(spark, source_dir), size, aliases, crosswalk)
     write_csv_tables(spark, output_folder(spark, "select_cohort", output_dir), tables)
     return cohort.pairs.table
 

@@ -100,10 +100,11 @@ def publish_tables(
     output_dir: str | None = None,
     size: int = COHORT_SIZE,
     aliases: Mapping[str, str] = CLUB_ALIASES,
+    crosswalk: DataFrame | None = None,
 ) -> DataFrame:
     """Select the cohort, publish all ten tables, and return the published valuations."""
     sources, folder = Sources.at(spark, source_dir), output_folder(spark, "publish_tables", output_dir)
-    _, selected = select_tables(sources, size, aliases)
+    _, selected = select_tables(sources, size, aliases, crosswalk)
     write_csv_tables(spark, folder, selected)
     publish_folder(spark, folder, sources["players"])
     return CsvTable(spark, folder, SELECTED_VALUATIONS).read()

@@ -11,7 +11,7 @@ from touchline.functions.casts import parse_date_year
 from touchline.operators.joins import Dimension, enrich_dimensions, lookup_join
 from touchline.plans.linking.clubs import club_crosswalk, season_squads
 from touchline.plans.market import club_dimension, competition_dimension, league_valuations, player_dimension
-from touchline.runtime import Measured, concurrently, lookup_table, materialize, measure, output_folder
+from touchline.runtime import Measured, concurrently, materialize, measure, output_folder
 from touchline.sources.catalog import Sources
 from touchline.sources.stored import CsvTable, ParquetTable, StoredTable
 
@@ -53,9 +53,11 @@ def named_valuations(named: DataFrame, sources: Sources) -> DataFrame:
     )
 
 
-def resolved_clubs(sources: Sources, aliases: Mapping[str, str] = CLUB_ALIASES) -> Measured:
-    """Each `current_club_id` with its resolved `club_name`."""
-    clubs = club_crosswalk(sources, aliases=aliases)
+def resolved_clubs(
+    sources: Sources, aliases: Mapping[str, str] = CLUB_ALIASES, crosswalk: DataFrame | None = None
+) -> Measured:
+    """Each `current_club_id` with its resolved `club_name`. Given a stored `crosswalk`, no name is matched again."""
+    clubs = club_crosswalk(sources, aliases=aliases) if crosswalk is None else crosswalk
     return measure(clubs.selectExpr("club_id AS current_club_id", "resolved_name AS club_name"))
 
 
@@ -74,10 +76,12 @@ def conform(named: DataFrame, sources: Sources, clubs: Measured, squads: DataFra
     return lookup_join(kept, squads, PLAYER_SEASON).selectExpr(*CONFORMED_COLUMNS, "first_seen")
 
 
-def conformed_valuations(sources: Sources, aliases: Mapping[str, str] = CLUB_ALIASES) -> DataFrame:
+def conformed_valuations(
+    sources: Sources, aliases: Mapping[str, str] = CLUB_ALIASES, crosswalk: DataFrame | None = None
+) -> DataFrame:
     """All valuations of the sources, conformed."""
     named = with_player_names(sources["player_valuations"], sources)
-    return conform(named, sources, resolved_clubs(sources, aliases), valued_squads(sources))
+    return conform(named, sources, resolved_clubs(sources, aliases, crosswalk), valued_squads(sources))
 
 
 def store_conformed(conformed: DataFrame, table: StoredTable, label: str = "") -> DataFrame:
@@ -97,7 +101,11 @@ def denormalize_valuations(spark: SparkSession, source_dir: str, output_dir: str
 
 
 def conform_valuations(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, aliases: Mapping[str, str] = CLUB_ALIASES
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    aliases: Mapping[str, str] = CLUB_ALIASES,
+    crosswalk: DataFrame | None = None,
 ) -> DataFrame:
     """Store the named valuations, and those of the major leagues since 2018 with their resolved clubs."""
     sources, folder = Sources.at(spark, source_dir), output_folder(spark, "conform_valuations", output_dir)
@@ -107,10 +115,8 @@ def conform_valuations(
         CsvTable(spark, folder, NAMED_TABLE).write(named_valuations(named, sources))
         return named
 
-    named, clubs, squads = concurrently(
-        spark, name_and_store, lambda: resolved_clubs(sources, aliases), lambda: lookup_table(valued_squads(sources))
-    )
-    conformed = conform(named, sources, clubs, squads).drop("first_seen")
+    named, clubs = concurrently(spark, name_and_store, lambda: resolved_clubs(sources, aliases, crosswalk))
+    conformed = conform(named, sources, clubs, valued_squads(sources)).drop("first_seen")
     return store_conformed(conformed, CsvTable(spark, folder, CONFORMED_TABLE))
 
 

@@ -4,8 +4,10 @@ import logging
 from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from touchline.operators.family import stack
 from touchline.runtime import Result, for_each
 from touchline.sources.folders import Folder, columns_lacking
 from touchline.sources.schemas import SCHEMAS, STATISTICS_TABLES
@@ -32,6 +34,13 @@ def table_family_scan(
     return for_each(spark, [name for name in expected if name in found], read)
 
 
+def fingerprints(spark: SparkSession, paths: Mapping[str, str]) -> dict[str, int]:
+    """For each table, a digest of its files' names, sizes and times. No content is read."""
+    files = for_each(spark, paths, lambda name: spark.read.format("binaryFile").load(paths[name]))
+    marks = stack(files, ["xxhash64(path, length, modificationTime) AS mark"])
+    return dict.fromkeys(paths, 0) | dict(marks.groupBy("table_name").agg(F.bit_xor("mark")).take(len(paths)))
+
+
 def require_columns(table: str, lacking: Sequence[str]) -> None:
     """Raise an error that names the columns that a table is `lacking`, if there are any."""
     if lacking:
@@ -65,6 +74,10 @@ class Sources:
             self._opened[name] = table
         return self._opened[name]
 
+    def fingerprints(self) -> dict[str, int]:
+        """For each table that is present, a number that changes whenever its files do."""
+        return fingerprints(self.spark, {name: path for name, path in self._paths.items() if name in self._schemas})
+
     def statistics(self, full_width: bool = False) -> dict[str, DataFrame]:
         """The statistics tables that are present. At `full_width`, undeclared columns come along."""
 

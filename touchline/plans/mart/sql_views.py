@@ -1,33 +1,108 @@
-"""The studies' inputs as named views, for analysts who would rather write SQL."""
+"""The studies' inputs as sixteen named views, for analysts who would rather write SQL.
 
-from pyspark.sql import DataFrame
+The views are plain selections from three tables. Published, those are stored tables with lasting names, so a new
+publication moves three pointers and changes no view's definition.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from touchline.football import COMPARISON_METRICS, ROLE_METRICS
-from touchline.functions.casts import season_label
+from touchline.functions.text import literal, quoted
+from touchline.operators.family import Family, stack
+from touchline.plans.mart.build import MART_TABLE, source_mart
 from touchline.plans.mart.views import VALUE, age_pairs, role_metrics, scored
+from touchline.runtime import for_each, output_folder
+from touchline.sources.catalog import Sources
+from touchline.sources.named import NamedTable, define_view
+from touchline.sources.stored import ParquetTable, write_tables
 
+SCHEMA = "football"
+METRICS_TABLE, PAIRS_TABLE = "role_metrics", "age_pairs"
+VIEW_TABLES = (MART_TABLE, METRICS_TABLE, PAIRS_TABLE)
 
-def warehouse_views(mart: DataFrame) -> dict[str, DataFrame]:
-    """Sixteen views by name: value by role and season, and for each outfield role the input of five studies."""
-    metrics = role_metrics(mart)
-    pairs = age_pairs(scored(metrics))
-    labels = F.col("player").alias("player_name"), season_label("season").alias("season_text")
 
-    views = {"vw_market_value_evolution": mart.select("role", F.col("season").alias("season_year"), VALUE)}
-    for role, names in ROLE_METRICS.items():
-        own, name = metrics.where(F.col("role") == role), role.lower()
-        views[f"vw_age_value_comparison_{name}"] = pairs.where(F.col("role") == role).drop("role")
-        views[f"vw_{name}_metric_importance"] = own.select(*names, VALUE)
-        views[f"vw_{name}_perf_league_bias"] = own.select(*labels, "club_name", "competition", VALUE, *names)
-        views[f"vw_{name}_multivar"] = own.select(*labels, *names, VALUE)
-        views[f"vw_{name}_position_model"] = own.select(*COMPARISON_METRICS[role], VALUE)
-    return views
+def view_queries(schema: str | None = None) -> dict[str, str]:
+    """The SQL of each view: value by role and season, and for each outfield role the input of five studies."""
+    mart, metrics, pairs = (f"{quoted(schema)}.{name}" if schema else name for name in VIEW_TABLES)
+    labels = f"player AS player_name, string(season) AS season_text, club_name, competition, {VALUE}"
+    queries = {"vw_market_value_evolution": f"SELECT role, season AS season_year, {VALUE} FROM {mart}"}
+    for role, own in ROLE_METRICS.items():
+        name, only = role.lower(), f"WHERE role = {literal(role)}"
+        queries[f"vw_age_value_comparison_{name}"] = f"SELECT * FROM {pairs} {only}"
+        studies = dict.fromkeys(["metric_importance", "perf_league_bias", "multivar"], own)
+        for study, shown in {**studies, "position_model": COMPARISON_METRICS[role]}.items():
+            queries[f"vw_{name}_{study}"] = f"SELECT {labels}, {', '.join(shown)} FROM {metrics} {only}"
+    return queries
 
 
 def create_views(mart: DataFrame) -> list[str]:
-    """Make `warehouse_views` available to `spark.sql` in the mart's session, and return their names."""
-    views = warehouse_views(mart)
-    for name, view in views.items():
-        view.createOrReplaceTempView(name)
-    return list(views)
+    """Make the views available to `spark.sql` in the mart's own session, storing nothing. Returns their names."""
+    for name, table in {MART_TABLE: mart, **_derived_tables(mart)}.items():
+        table.createOrReplaceTempView(name)
+    for name, query in view_queries().items():
+        mart.sparkSession.sql(query).createOrReplaceTempView(name)
+    return list(view_queries())
+
+
+def publish_views(mart: DataFrame, folder: str, schema: str = SCHEMA) -> list[str]:
+    """Store the views' tables in `folder`, and give the views lasting names in `schema`. Returns those names.
+
+    No name is moved before all three tables are written, so a publication that fails leaves the last one in place.
+    """
+    spark, tables = mart.sparkSession, f"{folder.rstrip('/')}/views"
+    write_tables(spark, tables, _derived_tables(ParquetTable(spark, tables, MART_TABLE).store(mart)))
+    return register_views(spark, folder, schema)
+
+
+def register_views(spark: SparkSession, folder: str, schema: str = SCHEMA) -> list[str]:
+    """Enter the views that are published in `folder` in the session's catalog, reading no rows.
+
+    A metastore keeps them for good. Spark's built-in catalog ends with its process, and a new one calls this once.
+    """
+    for name in VIEW_TABLES:
+        NamedTable(spark, f"{folder.rstrip('/')}/views", name, schema).register()
+    queries = view_queries(schema)
+    return list(for_each(spark, queries, lambda name: define_view(spark, schema, name, queries[name])))
+
+
+def warehouse_views(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, schema: str = SCHEMA
+) -> DataFrame:
+    """Publish the sixteen views under lasting names, and describe their columns as another session finds them."""
+    folder = output_folder(spark, "warehouse_views", output_dir)
+    names, reader = publish_views(source_mart(Sources.at(spark, source_dir)), folder, schema), spark.newSession()
+    views = for_each(reader, names, lambda name: reader.table(f"{quoted(schema)}.{name}"))
+    ParquetTable(reader, folder, "view_columns").write(describe_views(views))
+    return ParquetTable(spark, folder, "view_columns").read()
+
+
+def describe_views(views: Family) -> DataFrame:
+    """Per view and column: its rows and present cells, and its distinct texts or its numbers' total."""
+
+    def cells(view: DataFrame) -> list[str]:
+        structs = []
+        for field in view.schema:
+            name, is_text = quoted(field.name), isinstance(field.dataType, T.StringType)
+            text, number = (name, "NULL") if is_text else ("NULL", name)
+            parts = f"{is_text} AS is_text, string({text}) AS text, double({number}) AS number"
+            structs.append(f"struct({literal(field.name)} AS column_name, {parts})")
+        return [f"inline(array({', '.join(structs)}))"]
+
+    # A row of nulls that is not counted gives even an empty view its lines.
+    one_row = next(iter(views.values())).sparkSession.range(0, 1, 1, 1).select()
+    blank = {name: one_row.to(view.schema.toNullable()) for name, view in views.items()}
+    rows = stack(views, cells).withColumn("rows", F.lit(1)).union(stack(blank, cells).withColumn("rows", F.lit(0)))
+    summary = rows.groupBy(F.col("table_name").alias("view_name"), "column_name", "is_text").agg(
+        F.sum("rows").alias("row_count"),
+        (F.count("text") + F.count("number")).alias("present"),
+        F.when(F.col("is_text"), F.count_distinct("text")).alias("distinct_texts"),
+        F.sum("number").alias("total"),
+    )
+    return summary.drop("is_text")
+
+
+def _derived_tables(mart: DataFrame) -> Family:
+    metrics = role_metrics(mart)
+    return {METRICS_TABLE: metrics, PAIRS_TABLE: age_pairs(scored(metrics))}

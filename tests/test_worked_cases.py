@@ -7,6 +7,7 @@ from tests.tables import player, spell, valuation, write_sources
 from touchline.plans.linking.clubs import club_match_evidence
 from touchline.plans.load.cohort import cohort_bias_audit
 from touchline.plans.mart.reports import league_move_effects, value_cube
+from touchline.plans.mart.squads import squad_value_snapshots
 from touchline.plans.quality.keys import valuation_choice_audit
 
 M = 1_000_000
@@ -80,3 +81,12 @@ def test_the_cube_tells_a_null_role_from_a_subtotal(spark, folder):
 def test_votes_confirm_one_club_and_a_tie_exposes_the_other(spark, folder):
     expected = [(1, "Northbridge", "fuzzy", "Northbridge", 3, 4, True), (2, "Quiburg", "none", "Eastmoor", 1, 2, False)]
     assert_same_rows(club_match_evidence(spark, folder), expected)
+
+
+def test_a_valuation_stands_for_as_many_months_as_asked(spark, tmp_path):
+    moves = [(1, "2020-01-31", 10, 7), (1, "2020-03-01", 14, 7), (1, "2020-06-09", 20, 7), (2, "2020-06-01", None, 8)]
+    rows = {"player_valuations": [valuation(line, *move) for line, move in enumerate(moves)]}
+    snapshots = squad_value_snapshots(spark, write_sources(tmp_path, rows), months=2)
+    expected = [(7, 1, 1, 10, 10, 0, 0), (7, 2, 1, 10, 0, 0, 0), (7, 3, 1, 14, 0, 0, 4), (7, 4, 1, 14, 0, 0, 0)]
+    expected += [(7, 5, 0, 0, 0, 14, 0), (7, 6, 1, 20, 20, 0, 0), (8, 6, 1, 0, 0, 0, 0)]
+    assert_same_rows([(row.club_id, row.month_end.month, *row[3:]) for row in snapshots.collect()], expected)

@@ -142,3 +142,18 @@ def lowest_in_component(nodes, links):
         for a, b in links:
             lowest[a] = lowest[b] = min(lowest[a], lowest[b])
     return lowest
+
+
+def greedy_terms(y, candidates, steps):
+    """Each step's number, term and R², by fitting every remaining candidate beside those chosen."""
+    chosen, reached, centred = [], 0.0, {name: values - np.mean(values) for name, values in candidates.items()}
+    for step in range(1, steps + 1):
+        fits = {}
+        for name in centred.keys() - set(chosen):
+            design = np.column_stack([np.ones(len(y)), *[centred[term] for term in (*chosen, name)]])
+            fits[name] = 1 - np.var(y - design @ np.linalg.lstsq(design, y, rcond=1e-9)[0]) / np.var(y)
+        if max(fits.values()) - reached <= 1e-6:
+            return
+        chosen.append(min(name for name, fit in fits.items() if fit >= max(fits.values()) - 1e-9))
+        reached = float(fits[chosen[-1]])
+        yield step, chosen[-1], reached

@@ -7,7 +7,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
 from tests import brute_force
-from tests.brute_force import Fit, indicators
+from tests.brute_force import Fit, greedy_terms, indicators
 from tests.compare import assert_same_rows, rows_of
 from touchline.functions.distributions import f_tail, t_quantile
 from touchline.operators.regression.bands import bootstrap_band
@@ -20,7 +20,9 @@ from touchline.operators.regression.inference import (
     with_inference,
 )
 from touchline.operators.regression.least_squares import ols_multi, ols_residuals, ols_simple
+from touchline.operators.regression.minimum_degree import Graph, thin_out
 from touchline.operators.regression.robust import huber_regression
+from touchline.operators.regression.selection import forward_selection
 from touchline.operators.regression.two_way import two_way_fixed_effects
 from touchline.operators.regression.validation import cross_validate
 
@@ -188,6 +190,30 @@ def test_two_way_effects_are_exact_on_long_thin_chains_of_clubs(spark):
     assert (fit.host_count, fit.slope, fit.r_squared) == pytest.approx((1101, solution[0], r_squared), rel=1e-7)
 
 
+@pytest.mark.parametrize("clubs", [500, 4000])
+def test_a_thinly_linked_graph_leaves_few_tiles_however_long_it_is(spark, clubs):
+    hosts = spark.range(clubs).selectExpr("'g' AS g", "id AS host", "4D AS degree", "0D AS x", "0D AS y")
+    steps = hosts.selectExpr("g", "host", "explode(array(-2, -1, 1, 2)) AS step")
+    links = steps.selectExpr("g", "host", f"pmod(host + step, {clubs}) AS other", "1D AS weight")
+    core, rounds = thin_out(Graph(hosts, links, ["g"]), 256)
+    assert core.size() <= 2 * 256 and len(rounds) <= 2 * np.log2(clubs)
+
+
+def test_forward_selection_agrees_with_refitting_every_candidate(spark):
+    rng = np.random.default_rng(8)
+    x = dict(zip("abcd", rng.normal(size=(4, 200)) + 1e6))
+    x |= {"A copy": x["c"], "constant": np.full(200, 0.1), "sum": x["a"] + x["b"]}
+    y = 3 * x["c"] + x["a"] + rng.normal(size=200)
+    rows = [("g", *map(float, row)) for row in zip(*x.values(), y)]
+    rows += [("few", *row[1:]) for row in rows[:7]] + [("flat", *row[1:-1], 0.3) for row in rows]
+    rows += [("g", bad, *rows[0][2:]) for bad in (None, float("nan"), float("inf"))]
+    df = spark.createDataFrame(rows, ["g", *x, "y"]).repartition(5)
+    baseline = Fit(y, x["a"] - 1e6).r_squared
+    expected = [("g", step, term, 200, fit, baseline) for step, term, fit in greedy_terms(y, x, 6)]
+    assert [row[2] for row in expected[:2]] == ["A copy", "a"] and len(expected) == 4
+    assert_same_rows(forward_selection(df, "y", list(x), "g", 6, ["a"]), expected)
+
+
 def test_huber_fit_survives_leverage_points_and_skips_degenerate_groups(spark):
     rng = np.random.default_rng(7)
     x = np.append(rng.normal(size=60), [90.0, -45.0])

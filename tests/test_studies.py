@@ -5,14 +5,15 @@ from functools import cache
 import numpy as np
 import pytest
 
-from tests.brute_force import Fit, huber_loss, huber_minimum, indicators, t_quantile
+from tests.brute_force import Fit, greedy_terms, huber_loss, huber_minimum, indicators, t_quantile
 from tests.compare import assert_same_rows, stated_frame, stated_rows
 from tests.tables import AWKWARD_ROWS, read_table, write_sources
 from touchline.football import ALL_ROUND_METRICS, COMPARISON_METRICS, ROLE_METRICS
 from touchline.plans.mart.views import read_metrics
 from touchline.plans.models import refits
 from touchline.plans.studies import age, backtest, comparables, custom, evolution, importance, leagues, roles, suite
-from touchline.sources.schemas import SCHEMAS
+from touchline.plans.studies.selection import measures, metric_selection
+from touchline.sources.schemas import SCHEMAS, STATISTICS_TABLES
 from touchline.sources.stored import ParquetTable
 
 
@@ -271,3 +272,24 @@ def test_bootstrap_band_is_close_to_that_of_many_more_resamples(spark, medium_di
         low, high = np.percentile(lines, [2.5, 97.5], axis=1)
         assert band.fitted.to_numpy() == pytest.approx(fit.coefficients[0] + fit.coefficients[1] * band.age_gap)
         assert np.all(np.maximum(abs(band.band_low - low), abs(band.band_high - high)) <= 0.1 * (high - low))
+
+
+def test_metrics_are_selected_as_by_refitting_every_candidate(spark, awkward_dir):
+    key, candidates = ["player", "season"], []
+    rows = stated_frame(awkward_dir, "own_metrics").query("is_complete")[[*key, "role", "market_value_m", "own"]]
+    rows = rows.merge(stated_frame(awkward_dir, "player_season_mart")[[*key, "ninety_mins_played"]])
+    for table in STATISTICS_TABLES:
+        first = read_table(awkward_dir, table).to_pandas().sort_values("row_order").drop_duplicates(key)
+        rows = rows.merge(first[[*key, *measures(table)]].rename(columns=measures(table)), on=key)
+        candidates += measures(table).values()
+    assert sorted(candidates) == sorted(stated_frame(awkward_dir, "wide_stats_merge").columns[-43:])
+    totals = [name for name in candidates if not any(mark in name for mark in ("_pct", "_per_", "avg_"))]
+    rows[totals] = rows[totals].div(rows.ninety_mins_played, axis=0)
+
+    expected = []
+    for role, own in rows[np.isfinite(rows[candidates]).all(axis=1)].groupby("role"):
+        by_hand = Fit(own.market_value_m, *zip(*own.own)).r_squared
+        chosen = greedy_terms(own.market_value_m.to_numpy(), {name: own[name].to_numpy() for name in candidates}, 5)
+        expected += [(role, step, name, len(own), fit, by_hand) for step, name, fit in chosen]
+    assert len(expected) == 15
+    assert_same_rows(metric_selection(spark, awkward_dir), expected)

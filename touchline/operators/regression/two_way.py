@@ -3,8 +3,8 @@
 The finer factor, the unit, is removed exactly by subtracting its means. That leaves a linear system
 in the effects of the coarser one, the host, whose matrix is the Laplacian of the graph in which
 units that move link their hosts (Abowd, Creecy and Kramarz, 2002). The graph has at most one edge
-per two hosts, whatever the number of rows. The system is solved by block elimination over tiles,
-which is exact after a known number of rounds however thinly the hosts are linked.
+per two hosts, whatever the number of rows. The system is solved exactly, by elimination: of the thinly
+linked hosts in an order that keeps the graph sparse, and of the dense core that they leave by tiles.
 """
 
 import math
@@ -16,8 +16,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.operators.columns import drop_null_rows
+from touchline.operators.family import union_all
 from touchline.operators.joins import join_groups
 from touchline.operators.regression.least_squares import R_SQUARED
+from touchline.operators.regression.minimum_degree import Graph, thin_out
 from touchline.runtime import materialize
 
 # A regressor is absorbed when the effects leave less than this share of its variance.
@@ -35,8 +37,8 @@ def two_way_fixed_effects(
     """Per group: `n`, `unit_count`, `host_count`, the `slope` of `y` on `x`, `r_squared` and `iterations`.
 
     The slope is null where the effects explain `x` entirely. A unit should have few hosts, as a
-    player has at most one club per season. Each iteration eliminates about `tile_hosts` hosts of
-    every group, and a task holds at most four tiles of that side.
+    player has at most one club per season. An iteration eliminates a share of the thinly linked hosts,
+    or about `tile_hosts` of the core, and a task holds at most four tiles of that side.
     """
     rows = drop_null_rows(df, [y, x, unit, host]).select(
         *by, F.col(unit).alias("unit"), F.col(host).alias("host"), F.col(x).alias("x"), F.col(y).alias("y")
@@ -66,7 +68,12 @@ def two_way_fixed_effects(
         .groupBy(*by, "host", "other")
         .agg(F.expr("sum(spell_rows * other_rows / unit_rows) AS weight"))
     )
-    absorbed, iterations = _eliminate_hosts(hosts, links, by, tile_hosts)
+    core, rounds = thin_out(Graph(hosts, links, by), tile_hosts)
+    by_tiles, blocks = _eliminate_hosts(core, tile_hosts)
+    explained = [f"{a} * {b} / degree AS host_{name}" for name, (a, b) in PRODUCTS.items()]
+    parts = union_all([by_tiles, *[gone.selectExpr(*by, *explained) for gone in rounds]])
+    absorbed = parts.groupBy(*by).agg(*[F.sum(f"host_{name}").alias(f"host_{name}") for name in PRODUCTS])
+    iterations = len(rounds) + blocks
 
     totals = rows.groupBy(*by).agg(
         F.expr("count(1) AS n"),
@@ -87,14 +94,14 @@ def two_way_fixed_effects(
     )
 
 
-def _eliminate_hosts(hosts: DataFrame, links: DataFrame, by: Sequence[str], tile_hosts: int) -> tuple[DataFrame, int]:
+def _eliminate_hosts(core: Graph, tile_hosts: int) -> tuple[DataFrame, int]:
     """The parts `host_xx`, `host_xy` and `host_yy` of the within-unit products that the hosts explain.
 
     The sums of x and y border the Laplacian as a last block. Once all blocks of hosts are eliminated,
     the corner holds minus those parts. Also returns the number of blocks.
     """
-    blocks = max(1, math.ceil((hosts.groupBy(*by).count().agg(F.max("count")).first()[0] or 0) / tile_hosts))
-    tiles = _tiles(hosts, links, by, blocks)
+    by, blocks = core.by, max(1, math.ceil(core.size() / tile_hosts))
+    tiles = _tiles(core.hosts, core.links, by, blocks)
 
     def eliminate(key: tuple, parts: pd.DataFrame) -> pd.DataFrame:
         """Take from one tile what the pivot block passes on to it."""

@@ -13,8 +13,11 @@ from typing import NamedTuple
 
 import numpy as np
 
-# A group is cut once it has so many pairs for each entry that the cut would make. The allowance halves with each cut.
+# A group is cut once it has so many pairs for each entry that the cut would make. Its cases share that allowance,
+# about four to a cut, which keeps the meetings per name level. Groups of a handful of names are never cut.
 ALLOWANCE = 1.0
+TYPICAL_CASES = 4
+FEWEST_PAIRS_PER_NAME = 0.8
 # Names that are nearly all alike stay together in many cases. Cuts may make their pairs meet this often on average.
 MOST_REPEATS = 8
 PAIRS_AT_ONCE = 1 << 20
@@ -134,7 +137,7 @@ def _descend(
     groups: Groups, gaps: tuple[Gap, ...], allowance: float, repeats: np.ndarray
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     sizes = np.bincount(np.concatenate([groups.left.groups, groups.right.groups]), minlength=len(repeats))
-    crowded = (groups.pairs > max(allowance * gaps[0].fan_out(), 1) * sizes) if gaps else sizes < 0
+    crowded = groups.pairs > max(allowance * gaps[0].fan_out(), FEWEST_PAIRS_PER_NAME) * sizes if gaps else sizes < 0
     if crowded.any():
         left, right = groups.left.within(crowded), groups.right.within(crowded)
         cases = [(Groups.after(cut, left, right), cut.gaps) for cut in cuts(gaps)]
@@ -144,7 +147,7 @@ def _descend(
         for case, remaining in cases:
             taken = crowded[case.parents]
             case = case._replace(left=case.left.within(taken), right=case.right.within(taken), pairs=case.pairs * taken)
-            yield from _descend(case, remaining, allowance / 2, repeats[case.parents])
+            yield from _descend(case, remaining, allowance / TYPICAL_CASES, repeats[case.parents])
     yield from _pairs(groups.left.within(~crowded), groups.right.within(~crowded), len(repeats))
 
 

@@ -2,6 +2,7 @@ import math
 
 import duckdb
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import with_clashes
@@ -53,8 +54,15 @@ def test_scores_beyond_the_precision_of_doubles_stay_exact(spark):
     assert search(spark, rows, k=3, leaf_size=2) == brute_force(rows, 3)
 
 
+def test_very_large_vectors_take_part_unless_a_returned_score_overflows(spark):
+    rows = [(0, [1.0, 0.0]), (1, [3e6, 0.0]), (2, [2.0, 1e300]), (3, [-1e30, 0.0]), (4, [0.5, 0.0])]
+    assert search(spark, rows, k=3, leaf_size=1) == brute_force(rows, 3) and brute_force(rows, 3)[0][2] == 1
+    with pytest.raises(Exception, match="0 and 3 does not fit 64 bits"):
+        search(spark, rows, k=4)
+
+
 def test_odd_rows(spark):
     usable = [(0, [1.0, -0.0001]), (1, [0.5]), (2, []), (5, [0.0, 0.0, 0.0]), (6, [0.5, 0.0])]
-    unusable = [(10, None), (15, [None, 1.0]), (20, [math.nan, 1.0]), (21, [-math.inf]), (22, [1e30]), (None, [1.0])]
+    unusable = [(10, None), (15, [None, 1.0]), (20, [math.nan, 1.0]), (21, [-math.inf]), (None, [1.0])]
     assert search(spark, [*usable, *unusable, usable[0], (1, [0.9])]) == brute_force(usable)
     assert search(spark, usable[:1]) == search(spark, []) == []

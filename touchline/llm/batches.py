@@ -57,3 +57,23 @@ def starts_of(lengths: np.ndarray) -> np.ndarray:
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The integers from each start on, as many as its length says, end to end."""
     return np.repeat(starts - starts_of(lengths), lengths) + np.arange(lengths.sum())
+
+
+def as_matrix(vectors: pa.Array, width: int, dtype: type = np.float64) -> np.ndarray:
+    """The vectors as rows of this width, cut or padded with zeros. A null vector is all zeros."""
+    lengths = pc.list_value_length(vectors).fill_null(0).to_numpy()
+    entries = pc.list_flatten(vectors).to_numpy().astype(dtype, copy=False)
+    if (lengths == width).all():
+        return entries.reshape(len(vectors), width)
+    matrix = np.zeros((len(vectors), max(width, lengths.max())), dtype)
+    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = entries
+    return matrix[:, :width]
+
+
+def runs(batches: Iterable[pa.RecordBatch], *keys: str) -> Iterator[tuple[tuple, pa.RecordBatch]]:
+    """The batches cut wherever one of the non-null `keys` changes, each piece with its values of them."""
+    for batch in filter(len, batches):
+        values = [batch[key].to_numpy(zero_copy_only=False) for key in keys]
+        changes = np.flatnonzero(np.any([column[1:] != column[:-1] for column in values], axis=0)) + 1
+        for start, stop in pairwise([0, *changes.tolist(), len(batch)]):
+            yield tuple(column[start] for column in values), batch.slice(start, stop - start)

@@ -6,6 +6,7 @@ from typing import NamedTuple
 import numpy as np
 
 LOWEST_SCORE, HIGHEST_ID = np.iinfo(np.int64).min, np.iinfo(np.int64).max
+SATURATED = (LOWEST_SCORE + 1, HIGHEST_ID)
 
 
 class _Node(NamedTuple):
@@ -18,7 +19,10 @@ class _Node(NamedTuple):
 
 
 class KDTree:
-    """Points split at the median of their widest dimension until at most `leaf_size` remain."""
+    """Points split at the median of their widest dimension until at most `leaf_size` remain.
+
+    Components are whole numbers of any size. A score beyond 64 bits becomes the nearer one of the SATURATED.
+    """
 
     def __init__(self, ids: np.ndarray, points: np.ndarray, leaf_size: int):
         self.ids, self.points = ids.copy(), points.copy()
@@ -49,13 +53,12 @@ class KDTree:
         toward_corners = np.hstack([np.maximum(as_floats, 0), np.minimum(as_floats, 0)])
         largest_sums = np.abs(as_floats) @ np.abs(self.root.box).reshape(2, -1).max(axis=0)
         # Doubles multiply fastest, and are exact below 2 ** 53. Beyond it the bounds allow for rounding.
-        exact = largest_sums.max() < 2**52
-        factors, slack = (as_floats, 0 * largest_sums) if exact else (queries, 1e-9 * largest_sums)
+        slack = np.where(largest_sums < 2**52, 0, 1e-9 * largest_sums)
 
         frontier = []
 
         def offer(node: _Node, rows: np.ndarray) -> None:
-            bounds = toward_corners[rows] @ node.box + slack[rows]
+            bounds = np.nan_to_num(toward_corners[rows] @ node.box + slack[rows], nan=np.inf).clip(LOWEST_SCORE)
             heapq.heappush(frontier, (-bounds.max(), node.start, node, rows, bounds))
 
         offer(self.root, np.arange(len(queries)))
@@ -67,7 +70,7 @@ class KDTree:
             for child in node.children:
                 offer(child, rows)
             if not node.children:
-                self._scan(node, rows, query_ids[rows], factors[rows], scores, ids)
+                self._scan(node, rows, query_ids[rows], as_floats[rows], scores, ids)
 
         found = (scores != floor_scores[:, None]) | (ids != floor_ids[:, None])
         return np.broadcast_to(query_ids[:, None], found.shape)[found], ids[found], scores[found]
@@ -77,7 +80,7 @@ class KDTree:
     ) -> None:
         """Merge a leaf's points into the sorted best `scores` and `ids` of the queries in `rows`."""
         leaf_ids = self.ids[leaf.start : leaf.stop]
-        products = (queries @ self.points[leaf.start : leaf.stop].astype(queries.dtype).T).astype(np.int64)
+        products = _exact_products(queries, self.points[leaf.start : leaf.stop])
         self.scored += products.size
         last_score, last_id = scores[rows, -1:], ids[rows, -1:]
         better = (products > last_score) | (products == last_score) & (leaf_ids < last_id)
@@ -90,3 +93,14 @@ class KDTree:
         order = np.lexsort((all_ids, ~all_scores, all_rows))
         best = order[np.searchsorted(all_rows[order], improved)[:, None] + np.arange(k)]
         scores[improved], ids[improved] = all_scores[best], all_ids[best]
+
+
+def _exact_products(queries: np.ndarray, points: np.ndarray) -> np.ndarray:
+    """All inner products, in the fastest arithmetic that is exact for components of this size."""
+    largest = np.abs(queries).sum(axis=1).max() * np.abs(points).max()
+    if largest < 2**52:
+        return (queries @ points.T).astype(np.int64)
+    if largest < 2**62:
+        return queries.astype(np.int64) @ points.astype(np.int64).T
+    unbounded = np.frompyfunc(int, 1, 1)
+    return (unbounded(queries) @ unbounded(points).T).clip(*SATURATED).astype(np.int64)

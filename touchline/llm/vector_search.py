@@ -1,14 +1,17 @@
 """Exact top-k search by inner product, with a KD-tree per shard."""
 
 import math
+import sys
+from itertools import groupby
+from operator import itemgetter
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchline.llm.kd_tree import HIGHEST_ID, LOWEST_SCORE, KDTree
+from touchline.llm.batches import Batches, as_matrix, runs
+from touchline.llm.frames import is_usable
+from touchline.llm.kd_tree import HIGHEST_ID, LOWEST_SCORE, SATURATED, KDTree
 from touchline.runtime import carry_over
 
 
@@ -23,64 +26,65 @@ def top_inner_products(
     """Find, for each row of `vec_id` and `embedding` that `is_query`, the `k` other rows that score highest.
 
     A component x becomes floor(scale * x), and the score is the integer inner product, so it is the same on
-    every machine. Rows are dealt to shards and queries to blocks of about `shard_values` components each. A
-    query first searches its own shard. Its kth score there is carried to all other shards, whose trees skip
-    every box that cannot beat it and return only what does. Nothing is broadcast.
+    every machine. Rows are dealt to shards of about `shard_values` components. A query first searches its own
+    shard. Its kth score there is carried to all other shards, whose trees skip every box that cannot beat it and
+    return only what does. In both steps a shard is shuffled and built once, and any number of queries then stream
+    through its tree. Nothing is broadcast.
 
     Returns `query_id`, `rank` (from 1), `vec_id` and `score`, with ties going to the smaller id. A row takes
-    no part if its id or vector is null, if a component is null or not finite, or if its score with itself would
-    not fit 64 bits. A shorter vector is padded with zeros. A repeated id counts once, with its least vector.
-    An empty table gives no rows, and other columns are ignored.
+    no part if its id or vector is null, or if a component is null or not finite. Finite vectors take part however
+    large they are, and it is an error only if a score to be returned does not fit 64 bits. A shorter vector is
+    padded with zeros. A repeated id counts once, with its least vector. An empty table gives no rows, and other
+    columns are ignored.
     """
     vectors = carry_over(_quantized(embeddings, is_query, scale))
-    n_rows, n_queries, width = vectors.selectExpr("count(1)", "count_if(is_query)", "max(size(vector))").first()
+    n_rows, width = vectors.selectExpr("count(1)", "max(size(vector))").first()
     width = max(width or 0, 1)
-    shards, blocks = (max(1, math.ceil(count * width / shard_values)) for count in (n_rows, n_queries))
+    shards = max(1, math.ceil(n_rows * width / shard_values))
     points = vectors.select("vec_id", "vector", "is_query", F.pmod(F.xxhash64("vec_id"), F.lit(shards)).alias("shard"))
-    queries = points.where("is_query").select("vec_id", "vector", "shard")
-
-    def search_shard(shard: pa.Table, block: pa.Table) -> pa.Table:
-        found = [np.empty(0, np.int64)] * 3
-        if len(shard) and len(block):
-            tree = KDTree(shard["vec_id"].to_numpy(), _matrix(shard["vector"], width), leaf_size)
-            floors = block["floor_score"].fill_null(LOWEST_SCORE), block["floor_id"].fill_null(HIGHEST_ID)
-            asked = block["vec_id"].to_numpy(), _matrix(block["vector"], width)
-            found = tree.search(*asked, k, *[floor.to_numpy() for floor in floors])
-        return pa.table(list(found), names=["query_id", "vec_id", "score"])
-
-    def search(visits: DataFrame, n_blocks: int) -> DataFrame:
-        every_block = F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))).alias("block")
-        hosts = points.select("shard", every_block, "vec_id", "vector").groupBy("shard", "block")
-        visits = visits.withColumn("block", F.pmod(F.hash("vec_id"), F.lit(n_blocks)))
-        tiles = hosts.cogroup(visits.toDF(*visits.columns).groupBy("shard", "block"))
-        return tiles.applyInArrow(search_shard, "query_id long, vec_id long, score long")
-
-    unknown = F.lit(None).cast("long")
-    at_home = carry_over(search(queries.withColumns({"floor_score": unknown, "floor_id": unknown}), 1))
+
+    def search_shards(batches: Batches) -> Batches:
+        tree = None
+        for (_, is_visit), parts in groupby(runs(batches, "shard", "is_visit"), itemgetter(0)):
+            if not is_visit:
+                shard = pa.concat_batches([part for _, part in parts])
+                tree = KDTree(shard["vec_id"].to_numpy(), as_matrix(shard["vector"], width), leaf_size)
+                continue
+            for _, block in parts:
+                floors = block["floor_score"].fill_null(LOWEST_SCORE), block["floor_id"].fill_null(HIGHEST_ID)
+                asked = block["vec_id"].to_numpy(), as_matrix(block["vector"], width)
+                found = tree.search(*asked, k, *[floor.to_numpy() for floor in floors])
+                yield pa.record_batch(list(found), names=["query_id", "vec_id", "score"])
+
+    def search(visits: DataFrame) -> DataFrame:
+        residents = points.withColumn("is_visit", F.lit(False))
+        rows = residents.unionByName(visits.withColumn("is_visit", F.lit(True)), allowMissingColumns=True)
+        in_order = rows.repartition(shards, "shard").sortWithinPartitions("shard", "is_visit")
+        return in_order.mapInArrow(search_shards, "query_id long, vec_id long, score long")
+
+    queries, unknown = points.where("is_query"), F.lit(None).cast("long")
+    at_home = carry_over(search(queries.withColumns({"floor_score": unknown, "floor_id": unknown})))
     kth = _ranked(at_home).where(F.col("rank") == k)
     floors = kth.selectExpr("query_id AS vec_id", "score AS floor_score", "vec_id AS floor_id")
-    other_shards = F.expr(f"explode(array_remove(sequence(0L, {shards - 1}L), shard))")
-    elsewhere = search(queries.join(floors, "vec_id", "left").withColumn("shard", other_shards), blocks)
-    return _ranked(at_home.unionByName(elsewhere)).where(F.col("rank") <= k)
+    other_shards = F.explode(F.array_remove(points.agg(F.collect_set("shard")).scalar(), F.col("shard")))
+    elsewhere = search(queries.join(floors, "vec_id", "left").withColumn("shard", other_shards))
+    overflow = F.raise_error(F.format_string("The score of %d and %d does not fit 64 bits", "query_id", "vec_id"))
+    best = _ranked(at_home.unionByName(elsewhere)).where(F.col("rank") <= k)
+    return best.withColumn("score", F.when(F.col("score").isin(*SATURATED), overflow).otherwise(F.col("score")))
 
 
 def _quantized(embeddings: DataFrame, is_query: Column, scale: int) -> DataFrame:
-    scaled = F.transform("embedding", lambda x: x.cast("double") * scale).alias("scaled")
-    rows = embeddings.select(F.col("vec_id").cast("long"), scaled, is_query.eqNullSafe(True).alias("is_query"))
-    # A null component makes this sum null, and NaN or infinity makes it too large.
-    square = F.aggregate("scaled", F.lit(0.0), lambda total, x: total + F.pow(F.abs(x) + 1, 2))
-    rows = rows.where(F.col("vec_id").isNotNull() & (square < float(2**63)))
-    vector = F.transform("scaled", lambda x: F.floor(x))
-    return rows.groupBy("vec_id").agg(F.min(vector).alias("vector"), F.max("is_query").alias("is_query"))
+    """Whole numbers as doubles, which hold any of them exactly. From 2 ** 52 on, a double is whole already."""
+
+    def floored(component: Column) -> Column:
+        scaled, largest = component.cast("double") * scale, F.lit(sys.float_info.max)
+        return F.when(F.abs(scaled) < 2**52, F.floor(scaled)).otherwise(F.greatest(F.least(scaled, largest), -largest))
+
+    rows = embeddings.where(F.isnotnull("vec_id") & is_usable()).groupBy(F.col("vec_id").cast("long").alias("vec_id"))
+    vector = F.min(F.transform("embedding", floored)).alias("vector")
+    return rows.agg(vector, F.max(is_query.eqNullSafe(True)).alias("is_query"))
 
 
 def _ranked(found: DataFrame) -> DataFrame:
     best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.select("query_id", F.row_number().over(best_first).alias("rank"), "vec_id", "score")
-
-
-def _matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
-    lengths = pc.list_value_length(vectors).to_numpy()
-    matrix = np.zeros((len(vectors), width), np.int64)
-    matrix[np.arange(width) < lengths[:, None]] = pc.list_flatten(vectors).to_numpy()
-    return matrix

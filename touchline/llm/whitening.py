@@ -1,19 +1,18 @@
 """Whitening embeddings on their leading principal components, without ever forming the covariance matrix."""
 
 import logging
-import math
 from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from touchline.llm.batches import Batches
+from touchline.llm.batches import Batches, as_matrix
 from touchline.llm.eigenpairs import leading_eigenpairs
+from touchline.llm.frames import is_usable
 from touchline.runtime import carry_over
 
 log = logging.getLogger(__name__)
@@ -52,18 +51,13 @@ class Whitening(NamedTuple):
         """A vector's whitened coordinates, or null unless it `is_usable`. It is cut or padded to the fitted length."""
 
         def whiten(vectors: pa.Array) -> pa.Array:
-            whitened = self.project(_matrix(vectors, len(self.origin)))
+            whitened = self.project(as_matrix(vectors, len(self.origin)))
             offsets = np.arange(len(vectors) + 1, dtype=np.int32) * whitened.shape[1]
             return pa.ListArray.from_arrays(offsets, whitened.ravel(), mask=vectors.is_null())
 
         return F.arrow_udf(whiten, T.ArrayType(T.DoubleType()))(F.when(is_usable(vector), F.col(vector)))
 
 
-def is_usable(vector: str = "embedding") -> Column:
-    """Whether a vector is there and all its entries are finite numbers."""
-    return F.forall(vector, lambda entry: F.abs(entry.cast("double")) < math.inf).eqNullSafe(True)
-
-
 def distinct_vectors(embeddings: DataFrame, vector: str = "embedding") -> "VectorTable":
     """Each usable vector of the column once, padded with zeros to the longest, written out for repeated passes."""
     usable = embeddings.select(F.col(vector).alias("vector")).where(is_usable("vector"))
@@ -95,7 +89,7 @@ class VectorTable(NamedTuple):
 
         def sum_task(batches: Batches) -> Batches:
             pieces = (batch["vector"].slice(start, step) for batch in batches for start in range(0, len(batch), step))
-            total = np.ravel(sum(summarize(_matrix(piece, width)) for piece in pieces)).astype(float)
+            total = np.ravel(sum(summarize(as_matrix(piece, width)) for piece in pieces)).astype(float)
             yield pa.record_batch([np.arange(len(total)), total], names=["slot", "value"])
 
         sums = self.table.mapInArrow(sum_task, "slot long, value double").groupBy("slot").agg(F.sum("value"))
@@ -185,19 +179,8 @@ def _deviation(vectors: VectorTable) -> Column:
     quotients, remainders = (np.array([divmod(total, n)[part] for total in sums], np.int64) for part in (0, 1))
 
     def deviation(embeddings: pa.Array) -> pa.Array:
-        steps = _matrix(embeddings, len(sums), np.int64) - quotients
+        steps = as_matrix(embeddings, len(sums), np.int64) - quotients
         too_large = np.square(steps * float(n) - remainders).sum(axis=1) >= 2.0**63 * (1 - 1e-9)
         return pa.array(np.square(steps * n - remainders).sum(axis=1), mask=too_large)
 
     return F.arrow_udf(deviation, T.LongType())("embedding")
-
-
-def _matrix(vectors: pa.Array, width: int, dtype: type = np.float64) -> np.ndarray:
-    """The vectors as rows of this width, cut or padded with zeros. A null vector is all zeros."""
-    lengths = pc.list_value_length(vectors).fill_null(0).to_numpy()
-    entries = pc.list_flatten(vectors).to_numpy().astype(dtype, copy=False)
-    if (lengths == width).all():
-        return entries.reshape(len(vectors), width)
-    matrix = np.zeros((len(vectors), max(width, lengths.max())), dtype)
-    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = entries
-    return matrix[:, :width]

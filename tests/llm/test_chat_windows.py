@@ -54,10 +54,39 @@ def test_a_long_conversation_fits_the_budget_and_teaches_each_answer_once(spark,
         assert turns == [said[0], *said[window.first_turn - history : window.first_turn + window.new_turns]]
         assert window.n_tokens == sum(tokens) <= 150
         assert history <= 2 and sum(tokens[1 : 1 + history]) <= 50
-    assert all(window.repeated_turns > 1 for window in windows if window.first_turn in (64, 128))
     assert sum(TEMPLATE.parse(window.text)[-1][0] == "assistant" for window in windows) >= len(windows) - 5
 
 
+def plain_spans(roles, tokens, budget):
+    """Each window's positions, by trying every history and every end."""
+    system = [0] * (roles[0] == "system")
+    start = len(system)
+
+    def cost(positions):
+        return sum(tokens[position] for position in positions)
+
+    while start < len(roles):
+        histories = range(max(len(system), start - budget.history_turns), start)
+        short = [first for first in histories if cost(range(first, start)) <= budget.history_tokens]
+        first = min([first for first in short if cost([*system, *range(first, start + 1)]) <= budget.tokens] or [start])
+        ends = [end for end in range(start + 1, len(roles) + 1) if cost([*system, *range(first, end)]) <= budget.tokens]
+        start = max([end for end in ends if end == len(roles) or roles[end - 1] == "assistant"] or ends or [start + 1])
+        yield [*system, *range(first, start)]
+
+
+@pytest.mark.parametrize("budget", [Budget(), Budget(90, 3, 40), Budget(5, 0, 0)])
+def test_the_spans_are_the_longest_that_fit_however_a_conversation_is_shared(spark, budget):
+    random, count = Random(2), TokenizerFile.read(PIECE_TOKENIZER).counter()
+    roles = ["system", *random.choices(["user", "assistant", "tool"], k=299)]
+    said = [(role, prose(random, random.choice([0, 1, 1, 4, 30]))) for role in roles]
+    tokens = [2 + number for number in count([f"{role}\n{text}" for role, text in said])]
+    expected = [[said[position] for position in span] for span in plain_spans(roles, tokens, budget)]
+    rows = [(None, place, *turn) for place, turn in enumerate(said)]
+    for size in (3, 1000):
+        windows = windows_of(spark, rows, budget=budget, segment_turns=size)
+        assert [TEMPLATE.parse(window.text) for window in windows] == expected
+
+
 def test_a_turn_beyond_the_budget_is_flagged_and_kept_whole(spark):
     long = "so " * 50_000
     windows = windows_of(spark, [(1, 0, "user", "hi"), (1, 1, "assistant", long), (1, 2, "user", "bye")])
@@ -77,4 +106,4 @@ def test_nulls_ties_and_repeats(spark):
 def test_an_empty_table_and_an_impossible_history(spark):
     assert windows_of(spark, []) == []
     with pytest.raises(ValueError, match="history_turns"):
-        windows_of(spark, [], segment_turns=2)
+        windows_of(spark, [], budget=Budget(history_turns=-1))

@@ -2,28 +2,30 @@
 
 import re
 from bisect import bisect_left, bisect_right
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from itertools import accumulate, groupby, islice
 from operator import itemgetter
 from typing import Any, NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from touchline.llm.batches import Batches, slices, text_or_empty
 from touchline.llm.vocabularies import TokenizerFile
-from touchline.operators.joins import join_groups
-from touchline.operators.prefix_sums import with_prefix_sums
-from touchline.runtime import measure
+from touchline.operators.joins import join_groups, skewed_lookup
+from touchline.operators.prefix_sums import with_ordinals
+from touchline.runtime import carry_over, measure
+
+Rows = Iterator[dict[str, Any]]
 
 SYSTEM, ASSISTANT = "system", "assistant"
 
 _WINDOW_COLUMNS = (
     "first_turn long, new_turns int, repeated_turns int, n_tokens long, over_budget boolean, "
-    "text string, loss_spans array<struct<start: long, stop: long>>, n_segments long"
+    "text string, loss_spans array<struct<start: long, stop: long>>, is_shared boolean"
 )
 _WINDOWS_PER_BATCH = 256
 
@@ -71,9 +73,9 @@ class Budget(NamedTuple):
 class _Turn(NamedTuple):
     position: int
     role: str
-    heading: str
-    body: str
     tokens: int
+    heading: str = ""
+    body: str = ""
 
 
 def format_chats(
@@ -91,80 +93,109 @@ def format_chats(
     its role and text, and one for each marker.
 
     Returns `conv_id`, `first_turn` (the position of the first turn that is no repeat), `new_turns`,
-    `repeated_turns`, `n_tokens`, `over_budget`, `text`, `loss_spans` and `n_segments`. A turn is never cut: one
-    that cannot fit gets a window that is `over_budget`. Many tasks share a long conversation, in segments of
-    `segment_turns` turns. A segment begins a new window, and its windows come out together and in order.
+    `repeated_turns`, `n_tokens`, `over_budget`, `text`, `loss_spans` and `is_shared`. A turn is never cut: one
+    that cannot fit gets a window that is `over_budget`. A conversation's windows come out together and in order,
+    unless it has over `segment_turns` turns and so `is_shared` among tasks. Its borders are then chosen from the
+    token counts alone, and whole windows are dealt out. The windows are the same for any `segment_turns`.
 
     Null text or role is empty. Null turn numbers come last, ties go by role and text, repeated rows are
     repeated turns, and all null ids are one conversation. An empty table gives no rows, and other columns
     are ignored.
     """
-    if not 0 <= budget.history_turns < segment_turns:
-        raise ValueError("history_turns must be at least 0 and less than segment_turns")
+    if budget.history_turns < 0:
+        raise ValueError("history_turns must be at least 0")
     tokenizer = TokenizerFile.read(tokenizer_path)
     turns = conversations.select("conv_id", "turn", text_or_empty("role"), text_or_empty())
     order = [F.asc_nulls_last("turn"), "role", "text"]
-    turns = _into_segments(turns, order, segment_turns, budget.history_turns)
     schema = T.StructType([turns.schema["conv_id"], *T.StructType.fromDDL(_WINDOW_COLUMNS)])
-    arrow_schema = to_arrow_schema(schema)
 
-    def format_segments(batches: Batches) -> Batches:
+    def count_tokens(batches: Batches) -> Batches:
         count = tokenizer.counter()
-        rows = (row for batch in slices(batches) for row in batch.to_pylist())
-        windows = (
-            {"conv_id": conv_id, "n_segments": n_segments, **window}
-            for (conv_id, segment, n_segments), group in groupby(rows, itemgetter("conv_id", "segment", "n_segments"))
-            for window in _windows(list(_render(group, template, count)), segment * segment_turns, budget, template)
-        )
-        while some := list(islice(windows, _WINDOWS_PER_BATCH)):
+        for batch in slices(batches):
+            roles = (template.heading(role).removeprefix(template.begin) for role in batch["role"].to_pylist())
+            texts = [role + template.escape(text) for role, text in zip(roles, batch["text"].to_pylist())]
+            yield batch.append_column("tokens", pa.array([tokens + 2 for tokens in count(texts)], pa.int64()))
+
+    def format_windows(rows: Rows) -> Rows:
+        for (conv_id, first_turn), group in groupby(rows, itemgetter("conv_id", "first_turn")):
+            own = [_rendered(row, place, template) for place, row in enumerate(group)]
+            for first_new, span in _spans(iter(own), budget) if first_turn is None else [(first_turn, own)]:
+                window = _assemble(span, first_new, budget, template)
+                yield {"conv_id": conv_id, "is_shared": first_turn is not None, **window}
+
+    assemble = _over_rows(format_windows, schema)
+    long = measure(turns.groupBy("conv_id").count().where(F.col("count") > segment_turns).drop("count"))
+    whole = join_groups(turns, long.for_join(), ["conv_id"], "left_anti").selectExpr("*", "bigint(NULL) AS first_turn")
+    whole = whole.repartition("conv_id").sortWithinPartitions("conv_id", *order)
+    windows = whole.mapInArrow(lambda batches: assemble(count_tokens(batches)), schema)
+    if not long.rows:
+        return windows
+    shared = with_ordinals(join_groups(turns, long.for_join(), ["conv_id"], "left_semi"), "number", order, ["conv_id"])
+    shared = shared.selectExpr("conv_id", "number - 1 AS position", "role", "text")
+    shared = carry_over(shared.mapInArrow(count_tokens, shared.withColumn("tokens", F.col("position")).schema))
+    return windows.union(_dealt_by_window(shared, budget).mapInArrow(assemble, schema))
+
+
+def _dealt_by_window(turns: DataFrame, budget: Budget) -> DataFrame:
+    """Each counted turn once for every window that holds it, with that window's `first_turn`, in order.
+
+    One border follows from the last, so the counts of a conversation, but none of its texts, stream through one task.
+    """
+
+    def choose(rows: Rows) -> Rows:
+        for conv_id, group in groupby(rows, itemgetter("conv_id")):
+            counted = (_Turn(row["position"], row["role"], row["tokens"]) for row in group)
+            for first_new, span in _spans(counted, budget):
+                yield {"conv_id": conv_id, "first_turn": first_new, "positions": [turn.position for turn in span]}
+
+    role = F.when(F.col("role").isin(SYSTEM, ASSISTANT), F.col("role")).alias("role")
+    counts = turns.select("conv_id", "position", role, "tokens").repartition("conv_id")
+    schema = T.StructType([turns.schema["conv_id"], *T.StructType.fromDDL("first_turn long, positions array<long>")])
+    spans = counts.sortWithinPartitions("conv_id", "position").mapInArrow(_over_rows(choose, schema), schema)
+    seats = carry_over(spans).select("conv_id", "first_turn", F.explode("positions").alias("position"))
+    # Every window of a conversation asks for its system turn. As a struct, a null id is a key like any other.
+    key = F.struct("conv_id", "position").alias("key")
+    seated = skewed_lookup(seats.select("*", key), turns.select(key, "role", "text", "tokens"), ["key"]).drop("key")
+    return seated.repartition("conv_id", "first_turn").sortWithinPartitions("conv_id", "first_turn", "position")
+
+
+def _over_rows(step: Callable[[Rows], Rows], schema: T.StructType) -> Callable[[Batches], Batches]:
+    arrow_schema = to_arrow_schema(schema)
+
+    def run(batches: Batches) -> Batches:
+        results = step(row for batch in batches for row in batch.to_pylist())
+        while some := list(islice(results, _WINDOWS_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(some, arrow_schema)
 
-    in_order = turns.repartition("conv_id", "segment").sortWithinPartitions("conv_id", "segment", "position", *order)
-    return in_order.mapInArrow(format_segments, schema)
+    return run
 
 
-def _into_segments(turns: DataFrame, order: Sequence[Column | str], size: int, history_turns: int) -> DataFrame:
-    """Each turn once for every `segment` that needs it. Only a long conversation's turns need a `position` first."""
-    long = measure(turns.groupBy("conv_id").count().where(F.col("count") > size).drop("count"))
-    whole = join_groups(turns, long.for_join(), ["conv_id"], "left_anti")
-    whole = whole.selectExpr("*", "bigint(NULL) AS position", "0L AS segment", "1L AS n_segments")
-    if not long.rows:
-        return whole
-
-    cut = join_groups(turns, long.for_join(), ["conv_id"], "left_semi")
-    cut = with_prefix_sums(cut, ["conv_id"], F.floor(F.col("turn") / size), order, {"turns": F.lit(1)})
-    # Besides its own segment, the system turn goes to all others, and a segment's last turns to the next.
-    needed_until = f"IF(turns_before = 0 AND role = '{SYSTEM}', turns_total, turns_before + {history_turns})"
-    segments = f"explode(sequence(turns_before DIV {size}, least({needed_until}, turns_total - 1) DIV {size}))"
-    return whole.union(cut.selectExpr(*turns.columns, "turns_before", segments, f"ceil(turns_total / {size})"))
-
-
-def _render(
-    rows: Iterable[dict[str, Any]], template: ChatTemplate, count: Callable[[list[str]], list[int]]
-) -> Iterator[_Turn]:
-    for place, row in enumerate(rows):
-        heading, body = template.heading(row["role"]), template.escape(row["text"])
-        (tokens,) = count([heading.removeprefix(template.begin) + body])
-        yield _Turn(place if row["position"] is None else row["position"], row["role"], heading, body, tokens + 2)
-
-
-def _windows(turns: list[_Turn], first_new: int, budget: Budget, template: ChatTemplate) -> Iterator[dict[str, Any]]:
-    """The windows of one segment. Turns before position `first_new` are there only to be repeated."""
-    system = [turn for turn in turns[:1] if turn.position == 0 and turn.role == SYSTEM]
-    dialogue = turns[len(system) :]
-    if not dialogue:
-        yield _assemble(system, first_new, budget, template)
+def _rendered(row: dict[str, Any], place: int, template: ChatTemplate) -> _Turn:
+    parts = template.heading(row["role"]), template.escape(row["text"])
+    return _Turn(row.get("position", place), row["role"], row["tokens"], *parts)
+
+
+def _spans(turns: Iterator[_Turn], budget: Budget) -> Iterator[tuple[int, list[_Turn]]]:
+    """Each window of one conversation: its first new position, and all its turns. Reads just one window ahead."""
+    dialogue, start, first_new = [next(turns)], 0, 0
+    system = [dialogue.pop()] if dialogue[0].role == SYSTEM else []
     room = budget.tokens - sum(turn.tokens for turn in system)
-    before = [0, *accumulate(turn.tokens for turn in dialogue)]
-    start = sum(turn.position < first_new for turn in dialogue)
-    while start < len(dialogue):
+    while True:
+        before = [0, *accumulate(turn.tokens for turn in dialogue)]
+        while (len(dialogue) < start + 2 or before[-1] - before[start] <= room) and (turn := next(turns, None)):
+            dialogue.append(turn)
+            before.append(before[-1] + turn.tokens)
+        if start == len(dialogue):
+            yield from [] if first_new else [(0, system)]
+            return
         spare = max(0, min(budget.history_tokens, room - dialogue[start].tokens))
         history = max(start - budget.history_turns, bisect_left(before, before[start] - spare))
         stop = max(start + 1, bisect_right(before, before[history] + room) - 1)
         if stop < len(dialogue):
             stop = next((end for end in range(stop, start, -1) if dialogue[end - 1].role == ASSISTANT), stop)
-        yield _assemble(system + dialogue[history:stop], first_new, budget, template)
-        start, first_new = stop, dialogue[stop - 1].position + 1
+        yield first_new, system + dialogue[history:stop]
+        first_new, start = dialogue[stop - 1].position + 1, min(stop, budget.history_turns)
+        del dialogue[: stop - start]
 
 
 def _assemble(turns: Sequence[_Turn], first_new: int, budget: Budget, template: ChatTemplate) -> dict[str, Any]:

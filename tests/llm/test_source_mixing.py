@@ -1,10 +1,13 @@
 from collections import Counter, defaultdict
+from math import floor, log2
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import CLASHING_COLUMNS, documents, odd_documents, plain_words, sample_rows
-from touchline.llm.jobs import source_mix, weighted_mix
+from touchline.llm.frames import uniform
+from touchline.llm.jobs import read_table, source_mix, weighted_mix
 from touchline.llm.source_mixing import STUB_WORDS, SourceMix, cyclic_weights
 
 
@@ -68,14 +71,34 @@ def test_many_sources_are_weighed_and_capped_across_tasks(spark, as_if_large):
 
 def test_the_sample_has_a_fixed_size_and_unequal_probabilities(spark):
     sizes = sizes_of(spark, [("web", 25), ("web", 400)] * 2000)
-    rows = SourceMix(sizes, cyclic_weights(sizes, [1]), share=1.3, tolerance=1).allocation().collect()
+    rows = SourceMix(sizes, cyclic_weights(sizes, [1]), share=1.3).allocation().collect()
     preference = {size: size / (size + STUB_WORDS) for size in (25, 400)}
     scale = 0.3 * 425 / sum(size * liking for size, liking in preference.items())
     drawn = Counter(row.size for row in rows if row.copies == 2)
-    assert drawn.total() == round(2000 * scale * sum(preference.values()))
+    assert drawn[400] == round(2000 * scale * preference[400])
+    assert drawn[25] == round((0.3 * 2000 * 425 - 400 * drawn[400]) / 25)
     assert all(drawn[size] / 2000 == pytest.approx(scale * liking, abs=0.02) for size, liking in preference.items())
 
 
+def test_every_class_draws_its_fixed_number_as_a_plain_pareto_sample(spark, medium_dir):
+    mix = weighted_mix(read_table(spark, medium_dir, "documents"))
+    rows = mix.allocation().withColumn("drawn", uniform(F.lit(0), "doc_id", "source", "size")).collect()
+    fixed = mix.sample_sizes().collect()
+    assert sum(0 < quota < count for *_, count, quota in fixed) > 100
+    for source, size_class, count, quota in fixed:
+        own = [row for row in rows if row.source == source]
+        certain, fraction = divmod(own[0].target / own[0].source_size, 1)
+        mean = sum(row.size**2 / (row.size + STUB_WORDS) for row in own) / own[0].source_size
+
+        def odds_ratio(row):
+            liking = row.size / (row.size + STUB_WORDS)
+            chance = fraction * liking / mean if fraction <= mean else 1 - (1 - fraction) * (1 - liking) / (1 - mean)
+            return chance and row.drawn / (1 - row.drawn) * (1 - chance) / chance
+
+        members = sorted((row for row in own if floor(4 * log2(row.size + 0.5)) == size_class), key=odds_ratio)
+        assert [row.copies - certain for row in members] == [1] * quota + [0] * (count - quota)
+
+
 def test_a_source_without_weight_gets_nothing(spark):
     weights = spark.createDataFrame([("a", 1.0), ("b", 0.0), ("gone", 9.0)], "source string, weight double")
     rows = SourceMix(sizes_of(spark, [("a", 10), ("b", 50), ("c", 50)]), weights).allocation().collect()
@@ -88,8 +111,8 @@ def test_odd_rows_are_mixed_as_allocated(spark):
     allocation, mixed = mix.allocation().collect(), mix.apply(table)
     assert len(allocation) == table.count() and {row.copies for row in allocation if row.size == 0} == {0}
     planned = Counter((row.doc_id, copy + 1) for row in allocation for copy in range(row.copies))
-    assert Counter(map(tuple, mixed.select("doc_id", "copy").collect())) == planned and planned[None, 3] == 1
-    assert sorted(mixed.columns) == sorted(table.columns) and "copy" in CLASHING_COLUMNS
+    assert Counter(map(tuple, mixed.select("doc_id", "copy_").collect())) == planned and planned[None, 3] == 1
+    assert mixed.columns == [*table.columns, "copy_"] and "copy" in CLASHING_COLUMNS
 
 
 def test_an_empty_table(spark):

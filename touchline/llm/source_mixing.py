@@ -1,9 +1,12 @@
 """Mixing sources to target weights by whole copies and Pareto order sampling (Rosén, 1997)."""
 
 from collections.abc import Mapping, Sequence
+from math import ceil, floor
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from touchline.functions.text import quoted
 from touchline.llm.frames import uniform
@@ -14,6 +17,10 @@ from touchline.runtime import carry_over, lookup_table, materialize, measure
 
 # A document of this many words is half as likely to be drawn as a very long one.
 STUB_WORDS = 100
+# The sizes within a class differ by less than a fifth.
+CLASSES_PER_DOUBLING = 4
+
+_CLASS = ("source", "size_class")
 
 
 def document_sizes(documents: DataFrame) -> DataFrame:
@@ -36,62 +43,58 @@ class SourceMix:
 
     Every document first gets the whole copies that its source's target makes certain. For the rest, each has an
     inclusion probability that favours full documents over stubs, scaled so that the expected words meet the
-    target. The sample size is the sum of these probabilities, and the sample is that many documents with the
-    lowest ratio of random odds to inclusion odds. Where their words miss the target by more than `tolerance` of
-    it, as happens in small sources, the cut moves along the same ranking until they are as near as they get.
+    target. Documents of like size form a class, and the number to draw from each class is fixed before any draw,
+    by `quotas`. A class's sample is exactly that many documents, those with the lowest ratio of random odds to
+    inclusion odds. Since they are of like size, their words come near the target whichever they are.
 
-    A null source is a source like any other. A document without words is never taken. Rows that agree in
-    `doc_id`, `source` and size, null ids included, are drawn together. The draw depends only on those and `seed`.
+    A null source is a source like any other. A document without words is never taken, and a very long one only
+    whole. Rows that agree in `doc_id`, `source` and size, null ids included, tie and are drawn together. The draw
+    depends only on those and `seed`. An empty table gives no rows.
     """
 
-    def __init__(
-        self,
-        sizes: DataFrame,
-        weights: DataFrame,
-        share: float = 1.0,
-        max_copies: int = 3,
-        tolerance: float = 0.005,
-        seed: int = 0,
-    ):
-        self._sizes, self._seed = sizes, seed
+    def __init__(self, sizes: DataFrame, weights: DataFrame, share: float = 1.0, max_copies: int = 3, seed: int = 0):
+        self._sizes, self._seed = sizes.withColumn("size_class", _size_class(F.col("size"))), seed
         sources = measure(_targets(sizes, weights, share, max_copies))
-        cuts = self._cuts(join_groups(sizes.where("size > 0"), sources.for_join(), ["source"]), tolerance)
-        self._plan = lookup_table(join_groups(sources.table, cuts, ["source"], "left"))
+        classes = lookup_table(_classes(self._sizes, sources.for_join()))
+        cuts = self._cuts(join_groups(self._sizes, classes, _CLASS))
+        self._plan = lookup_table(join_groups(classes, cuts, _CLASS, "left"))
+
+    def sample_sizes(self) -> DataFrame:
+        """The `quota` that is drawn from the `documents` of each `source` and `size_class`."""
+        return self._plan.select(*_CLASS, "documents", "quota")
 
     def allocation(self) -> DataFrame:
         """Every row's `doc_id`, `size`, `source_size`, `target`, words `taken`, `source` and `copies`."""
-        rows = join_groups(self._sizes, self._plan, ["source"]).withColumn("copies", self._copies(F.col("size")))
+        rows = join_groups(self._sizes, self._plan, _CLASS).withColumn("copies", self._copies(F.col("size")))
         return rows.selectExpr("doc_id", "size", "source_size", "target", "size * copies AS taken", "source", "copies")
 
     def apply(self, documents: DataFrame) -> DataFrame:
-        """The mix itself: each of the planned `documents` once per `copy`, a column that replaces any of that name.
+        """The mix itself: each of the planned `documents`, with all its columns, once per `copy`.
 
-        A source's sample is all that ranks up to its cut, so the texts meet nothing but the table of sources.
+        If that name is taken, underscores are added to it. A class's sample is all that ranks up to its cut, so the
+        texts meet nothing but the table of classes.
         """
-        prefix = "plan" + "_" * max(map(len, documents.columns))
-        plan = self._plan.toDF(*[prefix + name for name in self._plan.columns])
-        rows = documents.withColumn(f"{prefix}size", word_count())
-        rows = rows.join(plan, F.col("source").eqNullSafe(F.col(f"{prefix}source")))
-        copies = self._copies(F.col(f"{prefix}size"), prefix)
-        kept = [quoted(name) for name in documents.columns if name.lower() != "copy"]
-        return rows.select(*kept, F.explode(F.array_remove(F.sequence(F.lit(0), copies), 0)).alias("copy"))
-
-    def _cuts(self, rows: DataFrame, tolerance: float) -> DataFrame:
-        """Each source's `cut`, the highest ranking value in its sample."""
-        rows = rows.where("fraction > 0").withColumn("ranking", self._ranking(F.col("size")))
-        # The ranking values are spread about evenly, so a source of n rows gets √n buckets of about √n rows.
+        prefix, copy = "plan" + "_" * max(map(len, documents.columns)), "copy"
+        while copy in map(str.lower, documents.columns):
+            copy += "_"
+        plan, size = self._plan.toDF(*[prefix + name for name in self._plan.columns]), F.col(f"{prefix}size")
+        same = [own.eqNullSafe(F.col(prefix + name)) for name, own in zip(_CLASS, (F.col("source"), _size_class(size)))]
+        rows = documents.withColumn(f"{prefix}size", word_count()).join(plan, same)
+        numbers = F.array_remove(F.sequence(F.lit(0), self._copies(size, prefix)), 0)
+        return rows.select(*map(quoted, documents.columns), F.explode(numbers).alias(copy))
+
+    def _cuts(self, rows: DataFrame) -> DataFrame:
+        """Each class's `cut`, the highest ranking value in its sample."""
+        rows = rows.where("quota > 0").withColumn("ranking", self._ranking(F.col("size")))
+        # The ranking values are spread about evenly, so a class of n rows gets √n buckets of about √n rows.
         bucket = F.floor(F.col("ranking") * F.sqrt("documents"))
-        amounts = {"rows": F.lit(1), "words": F.col("size"), "expected": _exactly(_inclusion(F.col("size")))}
-        rows = with_prefix_sums(rows, ["source"], bucket, ["ranking", "size"], amounts)
-        excess = F.expr("words_before + size / 2 - fraction * source_size")
-        allowed = tolerance * F.col("target")
-        chosen = (excess <= -allowed) | (F.col("rows_before") < F.round("expected_total")) & (excess <= allowed)
-        return rows.where(chosen).groupBy("source").agg(F.max("ranking").alias("cut"))
+        rows = with_prefix_sums(rows, _CLASS, bucket, ["ranking"], {"rows": F.lit(1)})
+        return rows.where("rows_before < quota").groupBy(*_CLASS).agg(F.max("ranking").alias("cut"))
 
     def _ranking(self, size: Column, prefix: str = "") -> Column:
-        """Random odds over inclusion odds, mapped to between 0 and 1 in a way that keeps a source's order."""
+        """Random odds over inclusion odds, mapped to between 0 and 1 in a way that keeps a class's order."""
         drawn = uniform(F.lit(self._seed), "doc_id", "source", size)
-        ratio = _odds(drawn) / _odds(_inclusion(size, prefix)) * _odds(F.col(f"{prefix}fraction"))
+        ratio = _odds(drawn) / _odds(_inclusion(size, prefix)) * _odds(F.col(f"{prefix}rate"))
         return 1 - 1 / (1 + ratio)
 
     def _copies(self, size: Column, prefix: str = "") -> Column:
@@ -100,10 +103,49 @@ class SourceMix:
         return F.when(size > 0, F.col(f"{prefix}certain") + sampled).otherwise(0)
 
 
+def quotas(classes: Sequence[Mapping[str, float]]) -> list[int]:
+    """How many to draw from each class of a source, longest first, given its `documents`, `words` and `expected` words.
+
+    Each number is the expected one, rounded. What that gains or loses in words is handed on to the shorter classes,
+    and the rounding goes the other way where they could not make up for it.
+    """
+    wanted, shorter = (sum(each[name] for each in classes) for name in ("expected", "words"))
+    numbers, due = [], 0.0
+    for each in classes:
+        size, due, shorter = each["words"] / each["documents"], due + each["expected"], shorter - each["words"]
+        exact = min(max(due / size, 0), each["documents"]) if size else 0
+        misses = {n: max(n * size - wanted, wanted - n * size - shorter, 0) for n in (floor(exact), ceil(exact))}
+        numbers.append(min(misses, key=lambda n: (misses[n], abs(n - exact))))
+        due, wanted = due - numbers[-1] * size, wanted - numbers[-1] * size
+    return numbers
+
+
+def _classes(sizes: DataFrame, sources: DataFrame) -> DataFrame:
+    """Each class with its source's columns, its `documents`, the `rate` at which they are included and its `quota`."""
+
+    @F.pandas_udf(T.ArrayType(T.LongType()))
+    def source_quotas(listed: pd.Series) -> pd.Series:
+        return listed.map(quotas)
+
+    size = F.col("size")
+    expected = F.sum(_exactly(F.when(size > 0, size * _inclusion(size)).otherwise(0))).cast("double")
+    totals = F.count("*").alias("documents"), F.sum(size).alias("words"), expected.alias("expected")
+    classes = join_groups(sizes, sources, ["source"]).groupBy(*_CLASS).agg(*totals)
+    longest_first = F.sort_array(F.collect_list(F.struct("size_class", "documents", "words", "expected")), asc=False)
+    listed = classes.groupBy("source").agg(longest_first.alias("class")).withColumn("quota", source_quotas("class"))
+    planned = listed.select("source", F.inline(F.arrays_zip("class", "quota"))).selectExpr(
+        "source", "class.size_class", "class.documents", "try_divide(class.expected, class.words) AS rate", "quota"
+    )
+    return join_groups(planned, sources, ["source"])
+
+
+def _size_class(size: Column) -> Column:
+    return F.floor(CLASSES_PER_DOUBLING * F.log2(size + 0.5))
+
+
 def _targets(sizes: DataFrame, weights: DataFrame, share: float, max_copies: int) -> DataFrame:
     """Each source's `target`, as `certain` whole copies and the `fraction` of its words that is left to sample."""
     sources = sizes.groupBy("source").agg(
-        F.count("*").alias("documents"),
         F.sum("size").alias("source_size"),
         F.sum(_exactly(F.col("size") * _preference(F.col("size")))).cast("double").alias("preferred_size"),
     )
@@ -120,7 +162,6 @@ def _targets(sizes: DataFrame, weights: DataFrame, share: float, max_copies: int
     rate = F.zeroifnull(F.try_divide("target", "source_size"))
     return sources.select(
         "source",
-        "documents",
         "source_size",
         "target",
         F.floor(rate).cast("int").alias("certain"),

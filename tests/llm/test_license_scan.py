@@ -4,14 +4,17 @@ import math
 import re
 import textwrap
 from collections import Counter
+from functools import cache
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import odd_documents
-from touchline.llm.license_scan import CUES, scan_licenses
-from touchline.llm.license_templates import RESERVED, TEMPLATES
+from touchline.llm.license_scan import scan_licenses
+from touchline.llm.license_templates import RESERVED, TEMPLATES, read_templates
 
+SYSTEM_LICENSES = Path("/usr/share/common-licenses")
 MIT, GPL = "Released under the MIT License.", "This work is licensed under the GNU General Public License, version 3."
 
 
@@ -21,8 +24,9 @@ def scan(spark, files, **options):
     return sorted(scan_licenses(table, **options).collect())
 
 
+@cache
 def terms(text):
-    words = re.findall(r"[a-z]+|[0-9]+(?:\.[0-9]+)?", text.lower())
+    words = re.findall(r"[a-z]+|[0-9]+(?:\.[0-9]+)?", text.lower().replace(".0", ""))
     return Counter(words + [" ".join(pair) for pair in zip(words, words[1:])])
 
 
@@ -34,7 +38,6 @@ def unit_vector(text):
 
 
 def test_every_template_is_recognised_as_a_wrapped_comment(spark):
-    assert all(any(cue in text.lower() for cue in CUES) for _, text in TEMPLATES)
     comments = [textwrap.indent(textwrap.fill(text, 70), "# ") for _, text in TEMPLATES]
     notice = "# Copyright Some Body. All rights reserved."
     files = [("main.py", f"{notice}\n#\n{comment}\n\nimport this") for comment in comments]
@@ -42,7 +45,7 @@ def test_every_template_is_recognised_as_a_wrapped_comment(spark):
 
 
 def test_cosines_match_dense_arithmetic(spark):
-    texts = ["Our code is licensed under the Apache License, Version 2.0", "You need a driving license under the law"]
+    texts = ["Our code is licensed under the Apache License, Version 2.0", "You need a license to park at MIT"]
     templates = [(name, unit_vector(wording)) for name, wording in TEMPLATES]
     rows = scan(spark, [("a", text) for text in texts], min_cosine=0.0)
     for row, text in zip(rows, texts):
@@ -52,12 +55,42 @@ def test_cosines_match_dense_arithmetic(spark):
     assert rows[0].license == "Apache-2.0" and rows[0].cosine > 0.6 > rows[1].cosine
 
 
+@pytest.mark.skipif(not SYSTEM_LICENSES.is_dir(), reason="this system ships no licence texts")
+def test_real_licence_files_get_their_own_licence_or_none(spark):
+    texts = read_templates(str(SYSTEM_LICENSES))
+    files, names = [(f"{name}/LICENSE", text) for name, text in texts], [name for name, _ in texts]
+    expected = [{"BSD": "BSD-3-Clause", "Artistic": None}.get(name, re.sub(r"(-\d)$", r"\1.0", name)) for name in names]
+    assert [row.license for row in scan(spark, files)] == expected
+    untitled = [(path, text[200:]) for path, text in files]
+    by_whole_text = [(f"text-{chr(97 + number) * 9}", text) for number, (_, text) in enumerate(texts)]
+    assert [row.license for row in scan(spark, untitled, templates=by_whole_text)] == list(dict(by_whole_text))
+
+
+def test_a_statement_needs_the_name_and_version_of_its_licence_and_a_margin(spark):
+    statements = {
+        "Photos are licensed under CC BY-NC-SA 4.0.": "CC-BY-NC-SA-4.0",
+        "Photos are licensed under CC BY-NC-ND 4.0.": "CC-BY-NC-ND-4.0",
+        "This work is licensed under CC BY-NC-SA 2.5.": None,
+        "This work is licensed under the Imaginary Public License, version 2.0.": None,
+        "Licensed under the MIT License or licensed under the ISC License.": None,
+    }
+    assert [row.license for row in scan(spark, [("a.txt", text) for text in statements])] == list(statements.values())
+
+
+def test_a_template_of_the_callers_needs_no_cue(spark):
+    templates = [("Beerware", "If we meet some day, you can buy me a beer in return."), ("MIT", MIT)]
+    rows = scan(spark, [("a.c", "/* If we meet some day you can buy me a beer in return */")], templates=templates)
+    assert rows[0].license == "Beerware"
+
+
 def test_a_file_inherits_from_the_nearest_licence_file(spark, at_any_size):
     files = {
         ("app/LICENSE", MIT): ("MIT", "own", None),
         ("app/main.py", "print()"): ("MIT", "inherited", "app/LICENSE"),
         ("./app//a/b/deep.py", None): ("MIT", "inherited", "app/LICENSE"),
         ("app/a/own.py", f"{'filler text. ' * 5000}{GPL} More."): ("GPL-3.0", "own", None),
+        ("app/src/license_check.py", "pass"): ("MIT", "inherited", "app/LICENSE"),
+        ("app/src/other.py", "pass"): ("MIT", "inherited", "app/LICENSE"),
         ("app/lib/COPYING.txt", GPL): ("GPL-3.0", "own", None),
         ("app/lib/x/y.c", ""): ("GPL-3.0", "inherited", "app/lib/COPYING.txt"),
         ("app/odd/LICENSE.md", "Ask us first."): (None, "none", "app/odd/LICENSE.md"),

@@ -1,34 +1,52 @@
 """Recognising licences by TF-IDF cosine to templates, and inheriting them down directories. All in the JVM."""
 
+import re
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.text import literal
-from touchline.llm.license_templates import RESERVED, TEMPLATES
+from touchline.llm.license_templates import NAME_WORDS, RESERVED, TEMPLATES
 from touchline.operators.joins import lookup_join
 from touchline.runtime import carry_over, lookup_table, measure
 
-LICENSE_FILE_NAME = r"(?i)(^|/)(un)?(licen[cs]e|copying)([._-][^/]*)?$"
-# Every licence statement holds one of these, in lower case. None has a space, where a line might be broken.
+# Named for a licence, and with no extension, or one of a text format, a licence or a version.
+LICENSE_FILE_NAME = (
+    r"(?i)(^|/)(un)?(licen[cs]e|copying)([_-][^/.]*)?"
+    r"((\.[^/]*)?\.(txt|text|md|markdown|rst|adoc|lesser|lib|mit|bsd|apache2?|mpl|[al]?gpl(v?[23])?|[0-9]+))?$"
+)
+# Most licence statements hold one of these, in lower case. None has a space, where a line might be broken.
 CUES = ("licen", "reserved", "permission", "redistribut", "released", "commons")
+# A licence file's title lies within so many characters of its start.
+TITLE_CHARACTERS = 300
 
+_GRANT = r"\b(under|granted|permitted|reserved|released|spdx)\b"
 _PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*\n"
 _SENTENCE_BREAK = r"\n|(?<=[.!?])\s+(?=\p{L})"
 _WORD = r"\p{L}+|[0-9]+(?:\.[0-9]+)?"
 
 
 def scan_licenses(
-    files: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES, min_cosine: float = 0.6
+    files: DataFrame,
+    templates: Sequence[tuple[str, str]] = TEMPLATES,
+    min_cosine: float = 0.6,
+    min_margin: float = 0.005,
+    cues: Sequence[str] = CUES,
 ) -> DataFrame:
     """Give each row of `doc_id`, `path` and `text` its own licence, or that of the nearest licence file above it.
 
-    A header is any sentence or paragraph of the whole text that holds one of the CUES, and so is the whole text
-    of a licence file. Each distinct header becomes a sparse TF-IDF vector of words and word pairs, and matches
-    the (licence, wording) template of highest cosine, if that is at least `min_cosine`. Of a file's matches, the
-    one that shares most weight with its template counts, and a bare "all rights reserved" only as a last resort.
-    Ties go to the first licence by name. A file without a match inherits from the deepest directory at or above
+    A header is any sentence or paragraph of the whole text that holds one of the `cues`. A template without a cue
+    lends its longest word as one, and the cue "" makes every sentence a header. Each distinct header becomes a
+    sparse TF-IDF vector of words and word pairs. It matches the (licence, wording) template of highest cosine among
+    those whose name and version it has, if that is at least `min_cosine` and `min_margin` above any other licence's.
+    A tie therefore matches nothing. Of a file's matches, the one that shares most weight with its template counts,
+    and a bare "all rights reserved" only as a last resort.
+
+    Licences cite one another. So a licence file is judged by its whole text, failing that by its title, and only
+    then by sentences that grant something. A file without a match inherits from the deepest directory at or above
     it that has a licence file. If that licence is not recognised, the file's stays unknown too.
 
     Returns, for every input row, `doc_id`, `path`, `license`, `origin` ("own", "inherited" or "none"), `cosine`
@@ -39,13 +57,16 @@ def scan_licenses(
     path = F.col("path").cast("string")
     is_license_file = path.rlike(LICENSE_FILE_NAME).eqNullSafe(True)
     files = files.select("doc_id", path.alias("path"), is_license_file.alias("is_license_file"), text.alias("text"))
-    headers = F.when(_has_cue(F.col("text")), _headers(F.col("text"), F.col("is_license_file")))
+    wordings = [wording.lower() for _, wording in templates if not any(cue in wording.lower() for cue in cues)]
+    cues = sorted({*cues, *[max(re.findall(r"[^\W_]+", wording), key=len, default="") for wording in wordings]})
+    headers = _headers(F.col("text"), F.col("is_license_file"), cues)
     files = files.select("doc_id", "path", "is_license_file", headers.alias("headers"))
     files = carry_over(files.withColumns({"file": F.monotonically_increasing_id(), "directory": _directory("path")}))
 
-    found = files.select("file", F.explode("headers").alias("header")).withColumn("digest", F.unhex(F.md5("header")))
-    matches = lookup_table(_best_templates(found.select("digest", "header").distinct(), templates, min_cosine))
-    own = lookup_table(found.join(matches, "digest").groupBy("file").agg(F.min("match").alias("own")))
+    found = files.select("file", F.inline("headers")).withColumn("digest", F.unhex(F.md5("header")))
+    matches = _best_templates(found.select("digest", "header").distinct(), templates, min_cosine, min_margin)
+    rank = F.struct(F.col("license") == RESERVED, "standing", "weakness", "license", "cosine")
+    own = lookup_table(found.join(lookup_table(matches), "digest").groupBy("file").agg(F.min(rank).alias("own")))
     files = files.drop("headers").join(own, "file", "left")
 
     files = lookup_join(files, lookup_table(_nearest_license_files(files)), ["directory"])
@@ -61,26 +82,42 @@ def scan_licenses(
     )
 
 
-def _has_cue(text: Column) -> Column:
-    return F.greatest(*[text.contains(cue) for cue in CUES])
+def _headers(text: Column, is_license_file: Column, cues: Sequence[str]) -> Column:
+    """Each `header` of a text with its `standing`: 0 for a licence file's whole text, 1 for its title, and else 2."""
+
+    def has_cue(part: Column) -> Column:
+        return reduce(or_, [part.contains(cue) for cue in cues])
+
+    def header(part: Column, standing: Column) -> Column:
+        return F.struct(part.alias("header"), standing.alias("standing"))
+
+    def placed(part: Column) -> Column:
+        is_title = F.left(text, F.length(part) + TITLE_CHARACTERS).contains(part)
+        return header(part, F.when(~is_license_file, 2).when(is_title, 1).when(part.rlike(_GRANT), 2))
+
+    parts = F.filter(F.concat(F.split(text, _PARAGRAPH_BREAK), F.split(text, _SENTENCE_BREAK)), has_cue)
+    headers = F.array_append(F.transform(F.array_distinct(parts), placed), header(text, F.when(is_license_file, 0)))
+    return F.when(is_license_file | has_cue(text), F.filter(headers, lambda each: each["standing"].isNotNull()))
 
 
-def _headers(text: Column, is_license_file: Column) -> Column:
-    whole = F.when(is_license_file, F.array(text)).otherwise(F.array())
-    parts = F.concat(whole, F.split(text, _PARAGRAPH_BREAK), F.split(text, _SENTENCE_BREAK))
-    return F.array_distinct(F.filter(parts, _has_cue))
+def _words(text: Column | str) -> Column:
+    """Words and version numbers, in which 2.0 is 2."""
+    return F.regexp_extract_all(F.regexp_replace(text, r"(?<=[0-9])\.0(?![0-9])", ""), F.lit(_WORD), 0)
 
 
 def _term_frequencies(texts: DataFrame, key: Sequence[str], column: str) -> DataFrame:
     """The sublinear frequency `tf` of each word and each pair of neighbouring words."""
-    words = texts.select(*key, F.regexp_extract_all(column, F.lit(_WORD), 0).alias("words")).where("size(words) > 0")
+    words = texts.select(*key, _words(column).alias("words")).where("size(words) > 0")
     pairs = "zip_with(slice(words, 1, size(words) - 1), slice(words, 2, size(words)), (a, b) -> concat(a, ' ', b))"
     terms = words.selectExpr(*key, f"explode(concat(words, {pairs})) AS term")
     return terms.groupBy(*key, "term").agg((1 + F.log(F.count("*"))).alias("tf"))
 
 
 def _template_vectors(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> DataFrame:
-    """Each `term` of the templates, with its `idf` over the licences and its unit-length weight in each template."""
+    """Each `term` of the templates, with its `idf` over the licences and its unit-length weight in each template.
+
+    A term `is_mark` of a template if it names the licence or its version, and a template has so many `marks`.
+    """
     rows = ", ".join(f"({number}, {literal(name)}, {literal(text)})" for number, (name, text) in enumerate(templates))
     wordings = spark.sql(f"VALUES {rows} AS t(template, license, text)").withColumn("text", F.lower("text"))
     terms = _term_frequencies(wordings.coalesce(1), ["template", "license"], "text")
@@ -88,30 +125,41 @@ def _template_vectors(spark: SparkSession, templates: Sequence[tuple[str, str]])
     terms = terms.withColumn("idf", _idf(bearers, templates))
     length = F.sqrt(F.sum(F.expr("power(tf * idf, 2)")).over(Window.partitionBy("template")))
     terms = terms.withColumn("weight", F.col("tf") * F.col("idf") / length)
-    return terms.groupBy("term", "idf").agg(F.collect_list(F.struct("template", "license", "weight")).alias("postings"))
+    names = F.col("term").isin(*sorted(NAME_WORDS)) | F.array_contains(_words(F.lower("license")), F.col("term"))
+    terms = terms.withColumns({"is_mark": names, "marks": F.count_if(names).over(Window.partitionBy("template"))})
+    posting = F.struct("template", "license", "weight", "is_mark", "marks")
+    return terms.groupBy("term", "idf").agg(F.collect_list(posting).alias("postings"))
 
 
 def _idf(bearers: Column, templates: Sequence[tuple[str, str]]) -> Column:
     return 1 + F.log((1 + len({name for name, _ in templates})) / (1 + bearers))
 
 
-def _best_templates(headers: DataFrame, templates: Sequence[tuple[str, str]], min_cosine: float) -> DataFrame:
-    """For each header that has one, a `match` whose least value is the one that should count for a file."""
+def _best_templates(
+    headers: DataFrame, templates: Sequence[tuple[str, str]], min_cosine: float, min_margin: float
+) -> DataFrame:
+    """For each header that matches: the `license`, the `cosine`, and a `weakness` that falls with the shared weight."""
     index = lookup_table(_template_vectors(headers.sparkSession, templates))
     terms = _term_frequencies(headers.repartition("digest"), ["digest"], "header").join(index, "term", "left")
     terms = terms.withColumn("own_weight", F.col("tf") * F.coalesce("idf", _idf(F.lit(0), templates)))
 
     # A row without a template rides along with each term's postings, and sums to the header's squared length.
     postings = F.explode(F.array_append(F.coalesce("postings", F.array()), F.lit(None))).alias("posting")
-    products = terms.select("digest", "own_weight", postings).groupBy("digest", "posting.template", "posting.license")
-    products = products.agg(F.expr("sum(own_weight * coalesce(posting.weight, own_weight)) AS shared"))
-    length = F.sqrt(F.max(F.expr("IF(template IS NULL, shared, NULL)")).over(Window.partitionBy("digest")))
-    scored = products.withColumn("cosine", F.round(F.col("shared") / length, 9))
-    scored = scored.where(F.col("template").isNotNull() & (F.col("cosine") >= min_cosine))
-
-    rank = (F.col("license") == RESERVED).alias("last_resort"), F.round(-F.col("shared"), 9).alias("weakness")
-    nearest = F.struct(-F.col("cosine"), "license", "template")
-    return scored.groupBy("digest").agg(F.min_by(F.struct(*rank, "license", "cosine"), nearest).alias("match"))
+    products = terms.select("digest", "own_weight", postings).select("digest", "own_weight", "posting.*")
+    products = products.groupBy("digest", "template", "license", "marks").agg(
+        F.expr("sum(own_weight * coalesce(weight, own_weight)) AS shared"), F.count_if("is_mark").alias("marks_found")
+    )
+    header = Window.partitionBy("digest")
+    length = F.sqrt(F.max(F.expr("IF(template IS NULL, shared, NULL)")).over(header))
+    named = products.where("template IS NULL OR marks_found = marks")
+    scored = named.withColumn("cosine", F.round(F.col("shared") / length, 9)).where("template IS NOT NULL")
+
+    nearest = F.max(F.struct("cosine", F.round(-F.col("shared"), 9).alias("weakness"))).alias("nearest")
+    close = scored.where(F.col("cosine") >= min_cosine - min_margin).groupBy("digest", "license").agg(nearest)
+    best_first = header.orderBy(F.desc("nearest.cosine"), "license")
+    margin = F.col("nearest.cosine") - F.lead("nearest.cosine", default=-1.0).over(best_first)
+    is_clear = (F.row_number().over(best_first) == 1) & (margin >= min_margin) & (F.col("nearest.cosine") >= min_cosine)
+    return close.withColumn("is_clear", is_clear).where("is_clear").select("digest", "license", "nearest.*")
 
 
 def _directory(path: str) -> Column:

@@ -1,43 +1,75 @@
 """The wording by which common licences are recognised: their short statements, notices and operative terms."""
 
+from pathlib import Path
+
 RESERVED = "LicenseRef-All-Rights-Reserved"
 
+# Words by which a wording names its licence. A text that lacks one of a wording's own does not match it.
+NAME_WORDS = frozenset(
+    "mozilla eclipse boost general lesser library affero noncommercial sharealike noderivatives noderivs".split()
+)
+
+# The GNU licences' SPDX identifiers, titles, versions and dates, and the notice that they ask for.
+_GNU_LICENSES = {
+    "GPL-1.0": ("General Public", "1", "February 1989"),
+    "GPL-2.0": ("General Public", "2", "June 1991"),
+    "GPL-3.0": ("General Public", "3", "29 June 2007"),
+    "LGPL-2.0": ("Library General Public", "2", "June 1991"),
+    "LGPL-2.1": ("Lesser General Public", "2.1", "February 1999"),
+    "LGPL-3.0": ("Lesser General Public", "3", "29 June 2007"),
+    "AGPL-3.0": ("Affero General Public", "3", "19 November 2007"),
+    "GFDL-1.2": ("Free Documentation", "1.2", "November 2002"),
+    "GFDL-1.3": ("Free Documentation", "1.3", "3 November 2008"),
+}
+_GNU_NOTICE = (
+    "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} "
+    "License as published by the Free Software Foundation, either version {} of the License, or (at your option) "
+    "any later version."
+)
+
+# The Creative Commons conditions, short and in full, and what each version is called.
+_CC_CONDITIONS = {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+_CC_VERSIONS = {"3.0": ("Unported", "NoDerivs"), "4.0": ("International", "NoDerivatives")}
+
 # SPDX identifiers, and the names by which texts call these licences.
 _NAMES = {
     "MIT": ["the MIT License"],
     "ISC": ["the ISC License"],
+    "Zlib": ["the zlib License"],
+    "Apache-1.1": ["the Apache Software License, Version 1.1"],
     "Apache-2.0": ["the Apache License, Version 2.0", "the Apache 2.0 License"],
+    "Artistic-2.0": ["the Artistic License 2.0"],
     "BSD-2-Clause": ["the BSD 2-Clause License"],
     "BSD-3-Clause": ["the BSD 3-Clause License"],
+    "BSL-1.0": ["the Boost Software License, Version 1.0"],
+    "EPL-1.0": ["the Eclipse Public License v1.0"],
+    "EPL-2.0": ["the Eclipse Public License v2.0"],
+    "MPL-1.1": ["the Mozilla Public License, version 1.1"],
     "MPL-2.0": ["the Mozilla Public License, version 2.0"],
-    "GPL-2.0": ["the GNU General Public License, version 2", "the GNU GPL v2"],
-    "GPL-3.0": ["the GNU General Public License, version 3", "the GNU GPL v3"],
-    "LGPL-2.1": ["the GNU Lesser General Public License, version 2.1"],
-    "LGPL-3.0": ["the GNU Lesser General Public License, version 3"],
-    "AGPL-3.0": ["the GNU Affero General Public License, version 3"],
+    **{
+        spdx: [f"the GNU {title} License, version {version}", f"the GNU {spdx.split('-')[0]} v{version}"]
+        for spdx, (title, version, _) in _GNU_LICENSES.items()
+    },
     "CC0-1.0": ["CC0 1.0 Universal"],
-    "CC-BY-4.0": ["CC BY 4.0", "a Creative Commons Attribution 4.0 International License"],
-    "CC-BY-SA-4.0": ["CC BY-SA 4.0", "a Creative Commons Attribution-ShareAlike 4.0 International License"],
-    "CC-BY-NC-4.0": ["CC BY-NC 4.0", "a Creative Commons Attribution-NonCommercial 4.0 International License"],
-    "CC-BY-ND-4.0": ["CC BY-ND 4.0", "a Creative Commons Attribution-NoDerivatives 4.0 International License"],
+    **{
+        f"CC-{short}-{version}": [
+            f"CC {short} {version}",
+            f"a Creative Commons {full.replace('NoDerivatives', unchanged)} {version} {edition} License",
+        ]
+        for short, full in _CC_CONDITIONS.items()
+        for version, (edition, unchanged) in _CC_VERSIONS.items()
+    },
     "Unlicense": ["the Unlicense"],
 }
 _STATEMENTS = ("Licensed under {}.", "Released under {}.", "This work is licensed under {}.")
 
-# The notice that the GNU licences ask for, and each licence's title and version.
-_GNU_NOTICE = (
-    "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} Public "
-    "License as published by the Free Software Foundation, either version {} of the License, or (at your option) "
-    "any later version."
-)
-_GNU_LICENSES = {
-    "GPL-2.0": ("General", "2"),
-    "GPL-3.0": ("General", "3"),
-    "LGPL-2.1": ("Lesser General", "2.1"),
-    "LGPL-3.0": ("Lesser General", "3"),
-    "AGPL-3.0": ("Affero General", "3"),
-}
-
 # The operative terms or the standard header of the other licences.
 _BSD_TERMS = (
     "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
@@ -75,11 +107,43 @@ _TERMS = {
     RESERVED: "All rights reserved.",
 }
 
+# What follows the terms in the whole text of the short licences.
+_BSD_DISCLAIMER = (
+    'THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED '
+    "WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A "
+    "PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY "
+    "DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, "
+    "PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER "
+    "CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR "
+    "OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."
+)
+_CLOSINGS = {
+    "MIT": (
+        "The above copyright notice and this permission notice shall be included in all copies or substantial "
+        'portions of the Software. THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, '
+        "INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND "
+        "NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER "
+        "LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH "
+        "THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."
+    ),
+    "BSD-2-Clause": _BSD_DISCLAIMER,
+    "BSD-3-Clause": _BSD_DISCLAIMER,
+}
+
 TEMPLATES: tuple[tuple[str, str], ...] = (
     *[(spdx, form.format(name)) for spdx, names in _NAMES.items() for name in names for form in _STATEMENTS],
+    *[(spdx, name.split(" ", 1)[1]) for spdx, names in _NAMES.items() for name in names if "License" in name],
     *[(spdx, f"SPDX-License-Identifier: {spdx}") for spdx in _NAMES],
-    *[(spdx, _GNU_NOTICE.format(*edition)) for spdx, edition in _GNU_LICENSES.items()],
-    *[(spdx, "GNU {} Public License Version {}".format(*edition)) for spdx, edition in _GNU_LICENSES.items()],
-    ("Apache-2.0", "Apache License Version 2.0, January 2004"),
+    *[(spdx, _GNU_NOTICE.format(*edition)) for spdx, edition in _GNU_LICENSES.items() if "GPL" in spdx],
+    *[(spdx, "GNU {} License Version {}, {}".format(*edition)) for spdx, edition in _GNU_LICENSES.items()],
+    ("Apache-2.0", "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/"),
+    ("CC0-1.0", "CC0 1.0 Universal"),
     *_TERMS.items(),
+    *[(spdx, f"{_TERMS[spdx]} {closing}") for spdx, closing in _CLOSINGS.items()],
 )
+
+
+def read_templates(folder: str) -> list[tuple[str, str]]:
+    """Whole licence texts from a local folder in which each file is named for its licence, such as the SPDX list's."""
+    files = sorted(path for path in Path(folder).iterdir() if path.is_file() and not path.is_symlink())
+    return [(path.name.removesuffix(".txt"), path.read_text(encoding="utf-8")) for path in files]

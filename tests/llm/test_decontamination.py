@@ -1,5 +1,7 @@
 """The benchmark items and documents here are made up for the tests."""
 
+import re
+from collections import Counter
 from functools import cache
 from random import Random
 
@@ -10,15 +12,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.llm.corpus import ODD_TEXTS, documents, odd_documents, prose, reworded, sample_rows
-from touchline.llm.decontamination import (
-    SECTION_WORDS,
-    Criteria,
-    Index,
-    Items,
-    decontaminate,
-    find_contamination,
-    heaviest_common_subsequence,
-)
+from touchline.llm.decontamination import Index, decontaminate, find_contamination, heaviest_common_subsequence
 from touchline.llm.jobs import benchmark_contamination
 from touchline.llm.latent_space import CorpusTerms, Words, fit_latent_space, sample_passages
 
@@ -68,25 +62,44 @@ def test_the_sample_corpus_has_just_its_planted_items_found(spark, medium_dir):
     assert found == planted and any(planted.values())
 
 
-def test_retrieval_recalls_the_paraphrases_that_aligning_every_window_finds(spark):
+def exhaustive_leaks(texts, items):
+    """Every text and item of which some stretch of twice the item's length holds 55% of its weight, in order."""
+    texts, items = ([re.findall("[a-z]+", text.lower()) for text in some] for some in (texts, items))
+    passages = [set(text[start : start + 32]) for text in texts for start in range(0, len(text), 32)]
+    seen = Counter(word for passage in passages for word in passage)
+    for item_id, item in enumerate(items):
+        weights = np.array([1 + np.log((1 + len(passages)) / (1 + seen[word])) for word in item])
+        for doc_id, text in enumerate(texts):
+            if weights @ list(map(set(text).__contains__, item)) >= 0.55 * weights.sum():
+                stretches = np.lib.stride_tricks.sliding_window_view(text, min(2 * len(item), len(text)))
+                best = np.zeros((len(stretches), stretches.shape[1] + 1))
+                for word, weight in zip(item, weights):
+                    reached = np.maximum(best[:, 1:], best[:, :-1] + weight * (stretches == word))
+                    best[:, 1:] = np.maximum.accumulate(reached, axis=1)
+                if best.max() >= 0.55 * weights.sum():
+                    yield doc_id, item_id
+
+
+@pytest.mark.parametrize("index", [Index(), Index(item_passages=60, block_bytes=40_000)], ids=["whole", "sampled"])
+def test_retrieval_recalls_the_paraphrases_that_aligning_everything_finds(spark, index):
     random = Random(7)
     items = [prose(random, random.randint(12, 90)) for _ in range(300)]
     leaks = [reworded(random, item, random.choice([0, 0.2, 0.35])).upper().replace(" ", ", ") for item in items]
     texts = [f"{prose(random, random.randint(0, 99))} {leak} {prose(random, 50)}" for leak in leaks]
-    table = documents(spark, texts + [prose(random, 300) for _ in range(300)])
-    checked = find_contamination(table, benchmark(spark, items)).collect()
-    found = {row.doc_id: row.item_id for row in checked if row.contaminated}
-
-    block = pa.table({"item_id": range(300), "text": items, "answer": [""] * 300})
-    block, words = Items(block, CorpusTerms.of(table).idf, Criteria()), Words.of(pa.array(texts))
-    exhaustive = {
-        number
-        for number in range(300)
-        for start in range(0, words.counts[number], 16)
-        if block.align(words.hashes[words.span(number)], number, start, start + 32)
-    }
-    assert all(doc_id == item_id for doc_id, item_id in found.items())
-    assert len(exhaustive) > 270 and len(exhaustive & found.keys()) >= 0.98 * len(exhaustive)
+    texts += [prose(random, 300) for _ in range(300)]
+    checked = find_contamination(documents(spark, texts), benchmark(spark, items), index=index).collect()
+    found = {(row.doc_id, row.item_id) for row in checked if row.contaminated}
+    exhaustive = set(exhaustive_leaks(texts, items))
+    assert all(doc_id == item_id for doc_id, item_id in found)
+    assert len(exhaustive) > 250 and len(exhaustive & found) >= 0.98 * len(exhaustive)
+
+
+def test_short_items_are_listed_apart_and_equal_items_tie_to_the_lowest_id(spark):
+    texts = ["so: Four small words here!", "four small", "words here", "alpha beta gamma delta epsilon zeta"]
+    items = benchmark(spark, ["four small words here", "HERE", texts[3], texts[3].upper(), "here"])
+    rows = sorted(find_contamination(documents(spark, texts), items).collect())
+    expected = [(0, None, [0, 1, 4]), (0, None, []), (0, None, [1, 4]), (2, 2, [])]
+    assert [(row.n_items, row.item_id, row.short_items) for row in rows] == expected
 
 
 def test_an_answer_confirms_a_loose_rewording_but_shuffled_words_do_not(spark):
@@ -110,7 +123,8 @@ def test_a_very_long_item_is_found_whole_and_by_any_reworded_stretch(spark):
     texts = [" ".join(words), *stretches, " ".join(words[500:530]), *[prose(random, 300) for _ in range(40)]]
     rows = sorted(find_contamination(documents(spark, texts), benchmark(spark, texts[:1])).collect())
     assert [row.doc_id for row in rows if row.contaminated] == [0, 1, 2, 3, 4]
-    assert (rows[0].n_items, rows[0].overlap, rows[0].lcs_words) == (1, 1, SECTION_WORDS)
+    assert (rows[0].n_items, rows[0].overlap, rows[0].lcs_words) == (1, 1, 20_000)
+    assert [row.overlap for row in rows[1:4]] == pytest.approx([0.75 * 700 / 20_000] * 3, rel=0.4)
 
 
 def test_odd_rows_and_items(spark):

@@ -3,6 +3,8 @@
 import math
 from collections.abc import Iterator
 from functools import reduce
+from itertools import groupby
+from operator import itemgetter
 from typing import Any, NamedTuple
 
 import numpy as np
@@ -21,13 +23,15 @@ from touchline.llm.latent_space import (
     LatentSpace,
     Words,
     fit_latent_space,
+    sample_item_passages,
     sample_passages,
 )
+from touchline.llm.words import scramble
 from touchline.runtime import measure
 
 # Where an item has no answer of its own, this many closing words stand for it.
 CLOSING_WORDS = 4
-# Aligning costs the square of the length. So a longer item is aligned by sections, which overlap by half.
+# Aligning costs the square of the length. So an item is aligned by sections, whose shared weights add up.
 SECTION_WORDS = 512
 
 _STRIDE = PASSAGE_WORDS // 2
@@ -41,26 +45,32 @@ class Criteria(NamedTuple):
     """What makes a passage a candidate for an item, and what confirms it.
 
     A candidate has a latent cosine of `min_cosine` with a passage of the item, and reaches `min_reach` of that
-    passage's length along it, which one shared rare word does not. The `overlap` is the share of the item's IDF
+    passage's length along it, which one shared rare word does not. The `overlap` is the share of the whole item's IDF
     weight in its longest common subsequence with the surrounding text. A candidate is confirmed by `min_overlap`,
-    by `min_overlap_with_answer` if the answer is there too, or by `excerpt_words` consecutive words of the item.
+    by `min_overlap_with_answer` if the answer is there too, by an overlap that is worth `stretch_words` of the item's
+    words, or by `excerpt_words` consecutive ones. Items of under `min_item_words` words occur by chance.
     """
 
     min_cosine: float = 0.25
     min_reach: float = 0.3
     min_overlap: float = 0.55
     min_overlap_with_answer: float = 0.4
+    stretch_words: int = 256
     excerpt_words: int = 13
     min_item_words: int = 5
 
 
 class Index(NamedTuple):
-    """The size of the latent space, the bound on the corpus passages that fit it, and the items searched at once."""
+    """The size of the latent space, and the bounds on the corpus's and the items' passages that fit it.
+
+    `block_bytes` of items are searched in one scan, which changes no result.
+    """
 
     rank: int = 128
     corpus_terms: int = 4096
     sample_passages: int = 16_000
-    block_bytes: int = 1 << 20
+    item_passages: int = 4_000
+    block_bytes: int = 8 << 20
 
 
 def find_contamination(
@@ -72,16 +82,16 @@ def find_contamination(
 ) -> DataFrame:
     """Check every whole `text` against the benchmark's `item_id` and `text`, and its `answer` column if given.
 
-    Inverse frequencies come from all passages of the corpus, and the latent space from the items and a bounded
-    sample. Every window of 32 words, at a stride of 16, is then projected and compared with the items where its
+    Inverse frequencies come from all passages of the corpus, and the latent space from bounded samples of
+    both. Every window of 32 words, at a stride of 16, is then projected and compared with the items where its
     text lies, so no text is shuffled. A large benchmark is searched in blocks. Case and punctuation are ignored.
 
     Returns, for each distinct pair of id and text, `doc_id`, `contaminated`, `n_items` (how many it holds), and for
     the item of highest overlap, ties going to the lowest id: `item_id`, `overlap`, `lcs_words`, `run_words`,
-    `answer_found`, `cosine` and the word `position`. Null and empty texts are clean, and null ids stay. Items of
-    under `min_item_words` words identify nothing and are skipped, and repeated items count once. An item of over
-    SECTION_WORDS words is held if any section of it is, and the evidence is that of its best section. An empty
-    benchmark leaves all clean, an empty table gives no rows, and other columns are ignored.
+    `answer_found`, `cosine` and the word `position`. Items of under `min_item_words` words are matched exactly, and
+    their ids listed in `short_items`, without making a text contaminated. Null and empty texts are clean, null ids
+    stay, texts and items of any length are read whole, and repeated items count once. An empty benchmark leaves all
+    clean, an empty table gives no rows, and other columns are ignored.
     """
     return _check(documents, benchmark, answer, criteria, index).drop("digest")
 
@@ -107,39 +117,58 @@ def _check(
 
     answers = (text_or_empty(answer) if answer else F.lit("")).alias("answer")
     items = measure(benchmark.select(F.col("item_id").cast("long"), text_or_empty(), answers).distinct())
-    blocks = max(1, math.ceil(items.size / index.block_bytes))
-    found = []
+    sought = sample_item_passages(items.table, index.item_passages)
+    all_sought = CorpusTerms.of(items.table) if len(sought) == index.item_passages else None
+    space = fit_latent_space(sample, sought, terms, index.rank, index.corpus_terms, all_sought) if len(sought) else None
+    blocks, found = max(1, math.ceil(items.size / index.block_bytes)), []
     for block in range(blocks):
         some = items.table.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow()
         some = Items(some.sort_by([("item_id", "ascending"), ("text", "ascending")]), terms.idf, criteria)
-        space = fit_latent_space(sample, some.passages, terms, index.rank, index.corpus_terms) if some else None
         found.append(_search(texts, some, space))
 
     best = F.min_by("evidence", F.when(F.col("n_items") > 0, F.struct(-F.col("evidence.overlap"), "evidence.item_id")))
+    short = F.sort_array(F.flatten(F.collect_list("short_items"))).alias("short_items")
     per_block = reduce(DataFrame.unionByName, [part.distinct() for part in found])
-    merged = per_block.groupBy("doc_id", "digest").agg(F.sum("n_items").alias("n_items"), best.alias("evidence"))
-    return merged.selectExpr("doc_id", "digest", "n_items > 0 AS contaminated", "n_items", "evidence.*")
+    merged = per_block.groupBy("doc_id", "digest").agg(F.sum("n_items").alias("n_items"), best.alias("evidence"), short)
+    return merged.selectExpr("doc_id", "digest", "n_items > 0 AS contaminated", "n_items", "evidence.*", "short_items")
 
 
 def _search(texts: DataFrame, items: "Items", space: LatentSpace | None) -> DataFrame:
     """Each row's `doc_id` and `digest`, the `n_items` of one block that it holds, and the best one's `evidence`."""
     schema = T.StructType([texts.schema["doc_id"]]).add("digest", "binary").add("n_items", "long")
-    schema.add("evidence", T.StructType.fromDDL(_EVIDENCE))
+    schema.add("evidence", T.StructType.fromDDL(_EVIDENCE)).add("short_items", T.ArrayType(T.LongType()))
     arrow_schema = to_arrow_schema(schema)
 
     def search(batches: Batches) -> Batches:
         sought = space.project(items.passages) if items else None
         for batch in slices(batches):
-            n_items, best = np.zeros(len(batch), np.int64), [None] * len(batch)
-            for row, evidence in items.find(Words.of(batch["text"]), space, sought) if items else ():
+            words, n_items, best = Words.of(batch["text"]), np.zeros(len(batch), np.int64), [None] * len(batch)
+            for row, evidence in items.find(words, space, sought) if items else ():
                 n_items[row] += 1
                 if best[row] is None or evidence["overlap"] > best[row]["overlap"]:
                     best[row] = evidence
-            yield pa.record_batch([batch["doc_id"], batch["digest"], n_items, best], schema=arrow_schema)
+            columns = [batch["doc_id"], batch["digest"], n_items, best, items.short_ones(words)]
+            yield pa.record_batch(columns, schema=arrow_schema)
 
     return texts.mapInArrow(search, schema)
 
 
+class Alignment(NamedTuple):
+    """What one section of an item shares with one place of a text. `overlap` is a share of the whole item."""
+
+    overlap: float
+    lcs_words: int
+    run_words: int
+    answer_found: bool
+    cosine: float
+    position: int
+
+    def or_better(self, other: "Alignment") -> "Alignment":
+        """The place of higher overlap, with the longer run of the two."""
+        better = other if other.overlap > self.overlap else self
+        return better._replace(run_words=max(self.run_words, other.run_words))
+
+
 class Items:
     """One block of benchmark items, cut into passages of about equal length."""
 
@@ -157,27 +186,47 @@ class Items:
         )
         for passage, part in zip(self.passages, parts):
             passage[: len(part)] = part
+        self._passage_weights = idf[self.passages]
 
-        # Each passage is aligned within the section whose middle is nearest to its own.
-        lengths, step = counts[self._item_of], SECTION_WORDS // 2
-        middles = (ranges(0 * pieces, pieces) + 0.5) * lengths / pieces[self._item_of]
-        nearest = step * (np.rint(middles / step).astype(np.int64) - 1)
-        self._section_of = nearest.clip(0, np.maximum(lengths - SECTION_WORDS, 0))
+        middles = (ranges(0 * pieces, pieces) + 0.5) * counts[self._item_of] / pieces[self._item_of]
+        self._section_of = SECTION_WORDS * (middles // SECTION_WORDS).astype(np.int64)
+        self._short: dict[int, dict[int, list[int]]] = {}
+        for item in np.flatnonzero((pieces == 0) & (counts > 0)):
+            (key,) = _runs_of(self._words.hashes[self._words.span(item)], counts[item]).tolist()
+            self._short.setdefault(counts[item], {}).setdefault(key, []).append(self._ids[item])
 
     def __len__(self) -> int:
         return len(self.passages)
 
     def find(self, words: Words, space: LatentSpace, sought: np.ndarray) -> Iterator[tuple[int, dict[str, Any]]]:
-        """Each text and item that are confirmed, in that order, with the evidence at the best place."""
-        confirmed: dict[tuple[int, int], dict[str, Any]] = {}
-        for text, item, start, section, cosine in self._candidates(words, space, sought):
-            best = confirmed.get((text, item), {"overlap": -1})["overlap"]
-            if best == 1:
+        """Each text and item that are confirmed, in that order, with the evidence of its sections' best places."""
+        criteria = self._criteria
+        for (text, item), places in groupby(self._candidates(words, space, sought), itemgetter(0, 1)):
+            best: dict[int, Alignment] = {}
+            for *_, start, section, cosine in places:
+                if section not in best or best[section].overlap < 1:
+                    found = self._align(words.hashes[words.span(text)], item, start, section, cosine)
+                    if found:
+                        best[section] = best.get(section, found).or_better(found)
+            if not best:
                 continue
-            evidence = self.align(words.hashes[words.span(text)], item, start, start + PASSAGE_WORDS, section)
-            if evidence and evidence["overlap"] > best:
-                confirmed[text, item] = {**evidence, "cosine": cosine}
-        return ((text, evidence) for (text, _), evidence in confirmed.items())
+            overlaps, lengths, runs, answers, *_ = zip(*best.values())
+            whole = Alignment(round(sum(overlaps), 6), sum(lengths), max(runs), any(answers), *max(best.values())[4:])
+            needed = criteria.min_overlap_with_answer if whole.answer_found else criteria.min_overlap
+            is_reworded = whole.overlap >= min(needed, criteria.stretch_words / self._words.counts[item])
+            if is_reworded and whole.lcs_words >= criteria.min_item_words or whole.run_words >= criteria.excerpt_words:
+                yield text, {"item_id": self._ids[item], **whole._asdict()}
+
+    def short_ones(self, words: Words) -> list[list[int]]:
+        """For each text, the ids of the items that are too short to align and that it holds word for word."""
+        found, text_of = [[] for _ in words.counts], np.repeat(np.arange(len(words.counts)), words.counts)
+        for length, ids in self._short.items():
+            keys = _runs_of(words.hashes, length)
+            starts = np.flatnonzero(np.isin(keys, np.array(list(ids), np.uint64)))
+            starts = starts[text_of[starts] == text_of[starts + length - 1]]
+            for text, key in sorted(set(zip(text_of[starts].tolist(), keys[starts].tolist()))):
+                found[text] += ids[key]
+        return found
 
     def _candidates(
         self, words: Words, space: LatentSpace, sought: np.ndarray
@@ -185,7 +234,8 @@ class Items:
         """Text, item, first word, section and cosine of each window that lies near a passage of an item."""
         # A blank half-window after each text keeps windows from spanning two texts.
         halves_per_text = -(-words.counts // _STRIDE) + 1
-        halves = space.project(words.grid(_STRIDE, halves_per_text))
+        grid = words.grid(_STRIDE, halves_per_text)
+        halves = space.project(grid)
         text_at = np.repeat(np.arange(len(words.counts)), halves_per_text)
         word_at = (np.arange(len(halves)) - starts_of(halves_per_text)[text_at]) * _STRIDE
         sought_lengths = np.maximum(np.linalg.norm(sought, axis=1), 1e-6)
@@ -201,46 +251,43 @@ class Items:
             cosines = along[window, passage] / np.maximum(np.linalg.norm(windows[window], axis=1), 1e-6)
             window += first
             near = (cosines >= self._criteria.min_cosine) & (word_at[window] < words.counts[text_at[window]])
+            near[near] = self._share_enough(grid, window[near], passage[near])
             places = text_at[window], self._item_of[passage], word_at[window], self._section_of[passage]
             hits.extend(zip(*[column[near].tolist() for column in (*places, np.minimum(cosines, 1))]))
         for place, cosine in {hit[:-1]: hit[-1] for hit in sorted(hits)}.items():
             yield *place, round(cosine, 4)
 
-    def align(self, text: np.ndarray, item: int, start: int, stop: int, section: int = 0) -> dict[str, Any] | None:
-        """The evidence that `item` stands around words `start` to `stop` of a text, if it meets the criteria.
-
-        `section` is the word of the item at which the section to align begins.
-        """
-        criteria, span, part = self._criteria, self._words.span(item), slice(section, section + SECTION_WORDS)
-        wanted, weights = self._words.hashes[span][part], self._weights[span][part].astype(np.float64)
-        weights /= weights.sum()
-        first = max(0, start - len(wanted))
-        equal = wanted[:, None] == text[first : stop + len(wanted)]
-        present = equal.any(axis=1)
-        if weights @ present < criteria.min_overlap_with_answer and present.sum() < criteria.excerpt_words:
+    def _share_enough(self, halves: np.ndarray, windows: np.ndarray, passages: np.ndarray) -> np.ndarray:
+        """Whether each window has enough of its passage's words to be worth aligning. A chance neighbour has not."""
+        weights = self._passage_weights[passages]
+        held = (self.passages[passages, :, None] == np.hstack([halves[windows], halves[windows + 1]])[:, None]).any(2)
+        return (weights * held).sum(axis=1) >= self._criteria.min_overlap_with_answer / 2 * weights.sum(axis=1)
+
+    def _align(self, text: np.ndarray, item: int, start: int, section: int, cosine: float) -> Alignment | None:
+        """Align the section that begins at a word of `item` with the text around `start`. None if they share little."""
+        criteria, span = self._criteria, self._words.span(item)
+        weights = self._weights[span][section : section + SECTION_WORDS] / self._weights[span].sum(dtype=np.float64)
+        # An excerpt may cross the section's borders, so runs are sought a little beyond them.
+        lead, least = min(section, criteria.excerpt_words), criteria.min_overlap_with_answer * weights.sum()
+        wanted = self._words.hashes[span][section - lead : section + SECTION_WORDS + criteria.excerpt_words]
+        first = max(0, start - len(weights))
+        widened = wanted[:, None] == text[first : start + PASSAGE_WORDS + len(weights)]
+        equal, run_words = widened[lead : lead + len(weights)], _longest_run(widened)
+        if weights @ equal.any(axis=1) < least and run_words < criteria.excerpt_words:
             return None
 
         # A rewording may be longer than the item, but words scattered any wider are chance.
-        width = 2 * len(wanted)
+        width = 2 * len(weights)
         shared = np.convolve((weights[:, None] * equal).max(axis=0), np.ones(width))
         end = int(shared.argmax()) + 1
         overlap, lcs_words = heaviest_common_subsequence(equal[:, max(0, end - width) : end], weights)
-        run_words = _longest_run(equal)
+        if overlap < least and run_words < criteria.excerpt_words:
+            return None
 
         answer = self._answers.hashes[self._answers.span(item)]
         answer = answer if len(answer) else self._words.hashes[span][-CLOSING_WORDS:]
         answer_found = answer.tobytes() in text[first : first + end + len(answer) + PASSAGE_WORDS].tobytes()
-        needed = criteria.min_overlap_with_answer if answer_found else criteria.min_overlap
-        if (overlap < needed or lcs_words < criteria.min_item_words) and run_words < criteria.excerpt_words:
-            return None
-        return {
-            "item_id": self._ids[item],
-            "overlap": round(overlap, 6),
-            "lcs_words": lcs_words,
-            "run_words": run_words,
-            "answer_found": answer_found,
-            "position": start,
-        }
+        return Alignment(round(overlap, 12), lcs_words, run_words, answer_found, cosine, start)
 
 
 def heaviest_common_subsequence(equal: np.ndarray, weights: np.ndarray) -> tuple[float, int]:
@@ -269,3 +316,11 @@ def _longest_run(equal: np.ndarray) -> int:
     for row, column in np.argwhere(equal).tolist():
         runs[row, column] = runs.get((row - 1, column - 1), 0) + 1
     return max(runs.values(), default=0)
+
+
+def _runs_of(hashes: np.ndarray, length: int) -> np.ndarray:
+    """One hash for every run of `length` consecutive words."""
+    keys = np.zeros(max(len(hashes) - length + 1, 0), np.uint64)
+    for shift in range(length):
+        keys = scramble(keys + hashes[shift : shift + len(keys)])
+    return keys

@@ -25,6 +25,7 @@ _PASSAGES_PER_TASK = 4096
 # An axis that only about so many passages share is a repeated text rather than a language, and is hardly shrunk.
 _FEW_PASSAGES = 12
 _LOADING_ROWS = 512
+_RANDOM_ROWS = 8192
 # Scripts without spaces count each character as a word, and punctuation beyond ASCII separates words too.
 _WIDE_BREAKS = r"([\p{Han}\p{Hiragana}\p{Katakana}])|[^\x00-\x7F\pL\pN\pM]"
 
@@ -89,25 +90,41 @@ class CorpusTerms(NamedTuple):
 
 def sample_passages(texts: DataFrame, terms: CorpusTerms, size: int) -> DataFrame:
     """At most `size` distinct passages as rows of `slots`, from texts that are drawn by their hash."""
+    return materialize(_first_passages(texts.where(uniform("text") < 1.25 * size / max(terms.passages, 1)), size))
 
+
+def sample_item_passages(items: DataFrame, size: int) -> np.ndarray:
+    """At most `size` distinct passages of the items' texts, chosen by their hash, as a grid of slots."""
+    return _as_grid(_first_passages(items, size).toArrow()["slots"].to_pylist(), np.int32)
+
+
+def _first_passages(texts: DataFrame, size: int) -> DataFrame:
     def cut(batches: Batches) -> Batches:
         for batch in slices(batches):
             yield pa.record_batch({"slots": _as_rows(Words.of(batch["text"]).passages())})
 
-    drawn = texts.where(uniform("text") < 1.25 * size / max(terms.passages, 1)).select("text")
-    return materialize(drawn.mapInArrow(cut, "slots binary").distinct().orderBy(F.xxhash64("slots")).limit(size))
+    return texts.select("text").mapInArrow(cut, "slots binary").distinct().orderBy(F.xxhash64("slots")).limit(size)
 
 
 class LatentSpace:
-    """The `loadings` of some `slots`, which are IDF times the latent axes. The first slot is BLANK, and loads 0."""
+    """The `loadings` of some `slots`, which are IDF times the latent axes. The first slot is BLANK, and loads 0.
+
+    Each of the `unseen` slots gets one of some random directions of typical length, so that a sought passage which
+    was not in the fit keeps its rare words.
+    """
 
-    def __init__(self, slots: np.ndarray, loadings: np.ndarray):
-        self.slots, self.loadings = slots, loadings
+    def __init__(self, slots: np.ndarray, loadings: np.ndarray, unseen: np.ndarray):
+        random = np.random.default_rng(0).standard_normal((min(len(unseen), _RANDOM_ROWS), loadings.shape[1]))
+        typical = np.median(np.linalg.norm(loadings, axis=1)) / np.sqrt(loadings.shape[1])
+        self.slots, self.unseen = slots, unseen
+        self.loadings = np.vstack([loadings, typical * random], dtype=np.float32)
 
     @cached_property
     def row_of_slot(self) -> np.ndarray:
         """Every slot's row of the loadings. It is large, and so is built in the task that needs it."""
-        return _places(self.slots)
+        rows = _places(self.slots)
+        rows[self.unseen] = len(self.slots) + np.arange(len(self.unseen)) % _RANDOM_ROWS
+        return rows
 
     def project(self, grid: np.ndarray) -> np.ndarray:
         """The latent vector of each row of slots."""
@@ -120,7 +137,13 @@ class LatentSpace:
 
 
 def fit_latent_space(
-    sample: DataFrame, sought: np.ndarray, terms: CorpusTerms, rank: int, corpus_terms: int, seed: int = 0
+    sample: DataFrame,
+    sought: np.ndarray,
+    terms: CorpusTerms,
+    rank: int,
+    corpus_terms: int,
+    all_sought: CorpusTerms | None = None,
+    seed: int = 0,
 ) -> LatentSpace:
     """The leading `rank` right singular vectors of the TF-IDF matrix of `sample` and `sought` passages.
 
@@ -129,7 +152,8 @@ def fit_latent_space(
     stays distributed: each step sends out a basis of terms by rank, and sums the tasks' products of that size.
 
     The space is then shrunk along the axes on which the sample spreads most. Those are a language's function
-    words, which would otherwise put any two of its passages close together.
+    words, which would otherwise put any two of its passages close together. If the sought passages are only a
+    sample, `all_sought` gives the terms of them all.
     """
     common = np.argsort(-terms.frequencies, kind="stable")[:corpus_terms]
     slots = np.append(BLANK, np.setdiff1d(np.union1d(sought, common[terms.frequencies[common] > 0]), BLANK))
@@ -148,7 +172,8 @@ def fit_latent_space(
 
     spreads, axes = np.linalg.eigh(times_gram(leading, sought_weight=0) @ leading.T)
     scaled = leading.T @ (axes / np.sqrt(spreads + np.median(spreads).clip(_FEW_PASSAGES)))
-    return LatentSpace(slots, terms.idf[slots, None] * scaled)
+    unseen = np.setdiff1d(np.flatnonzero(all_sought.frequencies) if all_sought else slots, slots)
+    return LatentSpace(slots, terms.idf[slots, None] * scaled, unseen)
 
 
 def _times_gram(matrix: DataFrame, basis: np.ndarray, sought_weight: float) -> np.ndarray:

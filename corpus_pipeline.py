@@ -1,6 +1,7 @@
 """From raw documents to a training mix, in five stages that each work on all that the one before has kept.
 
-Every stage passes on the columns that it gets, extra ones included, and an empty table stays empty.
+Every stage reads whole texts, however long, and passes on the columns that it gets, extra ones included. An empty
+table stays empty. Only the second stage removes repeated rows. The others treat each like its original.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,30 +11,41 @@ from touchline.llm.jobs import read_table, starter_scanner, weighted_mix
 from touchline.llm.language_id import drop_rejected, fit_language_model
 from touchline.llm.near_duplicates import drop_near_duplicates
 from touchline.runtime import output_folder
+from touchline.sources.catalog import fingerprints
+from touchline.sources.stored import ParquetTable
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are far from every labelled language, and those without a text or a letter."""
+    """Drop the documents that are far from every labelled language, and those without a text or a letter.
+
+    A text that is equally near to two languages stays, and so does one whose own `lang` is null.
+    """
     return drop_rejected(docs, fit_language_model(docs))
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the lowest id of each group of near copies, and one row of a repeated id. Rows without an id stay."""
+    """Keep the lowest id of each group of near copies, and one row of a repeated id.
+
+    Texts that share exactly 0.8 of their five-word shingles are copies. Rows without an id or without words stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the folder's benchmark. Null and empty texts stay."""
+    """Drop the documents that hold any item of the folder's benchmark, whatever their id. Null and empty texts stay."""
     return decontaminate(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace the secrets in every text. All rows stay, and a null text stays null."""
+    """Replace the secrets in every text, even odds included. All rows stay, and a null text stays null."""
     return starter_scanner(docs).redact(docs, path="source")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat and sample documents to the sources' weights, numbering each `copy`. Texts without words go."""
+    """Repeat and sample documents to the sources' weights, numbering each `copy`, or `copy_` if that name is taken.
+
+    Texts without words go. Null is a source like any other, and rows that tie in the draw are taken together.
+    """
     return weighted_mix(docs).apply(docs)
 
 
@@ -47,10 +59,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written under its stage's name and read again."""
+    """Apply the stages to the folder's documents. Each result is stored under its stage's name and read again.
+
+    A rerun into the same `output_dir` skips the stages that have finished on the same input.
+    """
     folder = output_folder(spark, "corpus_pipeline", output_dir)
-    docs = read_table(spark, sf_dir, "documents")
+    inputs = {name: f"{sf_dir.rstrip('/')}/{name}.parquet" for name in ("documents", "benchmark")}
+    docs, label = read_table(spark, sf_dir, "documents"), str(fingerprints(spark, inputs))
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        table, label = ParquetTable(spark, folder, name), f"{label} > {name}"
+        if not table.exists() or table.current().label != label:
+            table.write(stage(spark, docs, sf_dir), label)
+        docs = table.read()
     return docs

@@ -3,10 +3,14 @@
 import re
 from random import Random
 
+import pytest
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from tests.llm.corpus import documents, odd_documents, prose, sample_rows
 from touchline.llm.jobs import read_table
 from touchline.llm.secret_scan import REDACTION
+from touchline.sources.stored import ParquetTable
 
 
 def run_on(spark, table, sample_dir, folder):
@@ -14,7 +18,7 @@ def run_on(spark, table, sample_dir, folder):
     table.write.parquet(f"{folder}/documents.parquet")
     read_table(spark, sample_dir, "benchmark").write.parquet(f"{folder}/benchmark.parquet")
     result = corpus_pipeline.run(spark, str(folder), f"{folder}/out")
-    stages = {name: spark.read.parquet(f"{folder}/out/{name}") for name, _ in corpus_pipeline.STAGES[:-1]}
+    stages = {name: ParquetTable(spark, f"{folder}/out", name).read() for name, _ in corpus_pipeline.STAGES[:-1]}
     assert all(stage.dtypes == table.dtypes for stage in stages.values())
     return {name: stage.collect() for name, stage in {**stages, "source_mix": result}.items()}
 
@@ -50,3 +54,15 @@ def test_odd_rows_pass_through_every_stage(spark, small_dir, tmp_path):
 
 def test_an_empty_table_stays_empty(spark, small_dir, tmp_path):
     assert not any(run_on(spark, documents(spark, []), small_dir, tmp_path).values())
+
+
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, small_dir, tmp_path, monkeypatch):
+    def stage(condition):
+        return lambda _, docs, __: docs.where(condition)
+
+    failing = stage(F.raise_error("stopped").isNull())
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", stage("doc_id < 5")), ("second", failing)])
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.run(spark, small_dir, str(tmp_path))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", failing), ("second", stage("doc_id > 1"))])
+    assert corpus_pipeline.run(spark, small_dir, str(tmp_path)).count() == 3

@@ -8,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import ODD_TEXTS, documents, odd_documents, plain_words, prose, reworded, sample_rows
+from touchline.llm import near_duplicates as grouping
 from touchline.llm.jobs import near_duplicates
 from touchline.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
 from touchline.llm.superminhash import hashed_shingle_sets, signatures
@@ -55,6 +56,7 @@ def test_early_stopping_changes_no_signature(slots):
     elements = np.random.default_rng(0).integers(0, 2**64, sizes.sum(), np.uint64)
     expected = [signature_without_early_stop(part, slots) for part in np.split(elements, np.cumsum(sizes)[:-1])]
     assert signatures(elements, sizes, slots).tolist() == expected
+    assert signatures(elements, sizes, slots, chunk=7).tolist() == expected
 
 
 def test_estimates_are_unbiased_and_vary_less_than_those_of_independent_hashes():
@@ -88,6 +90,20 @@ def test_crowded_buckets_chains_and_near_misses_lose_no_link(spark, configured):
         assert groups(spark, texts, Similarity(2, block_shingles=1500)) == all_pairs_groups(texts, 2)
 
 
+def test_texts_that_only_share_a_template_visit_nobody_while_copies_among_them_are_found(spark, monkeypatch):
+    random, visits, visit = Random(6), [], grouping._visit
+    template = prose(random, 90)
+    texts = [f"{template} {prose(random, 30)}" for _ in range(4000)]
+
+    def counted(stored, members, planned, similarity):
+        visits.append(planned.distinct().count())
+        return visit(stored, members, planned, similarity)
+
+    monkeypatch.setattr(grouping, "_visit", counted)
+    found = groups(spark, texts + [f"{text} again" for text in texts[:20]], Similarity(2))
+    assert [row[2] for row in found] == [*range(4000), *range(20)] and sum(visits) < 400
+
+
 def test_the_threshold_itself_links(spark):
     texts = ["a b c d e", "a b c d e f", "p q r s", "p q r s t", "SHORT", "short\n", "É", "é"]
     assert [row[2] for row in groups(spark, texts, Similarity(2))] == [0, 0, 2, 3, 4, 4, 6, 7]

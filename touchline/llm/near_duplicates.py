@@ -6,9 +6,12 @@ of thousands of near copies from turning into millions of pairs, though nothing
 1. Exact copies are reduced to one text.
 2. A text that shares a bucket joins the lowest id in any of its buckets. Such a family is cut into
    blocks of bounded size, and one task links all texts of a block. Most buckets are settled by that.
-3. Where a bucket still spans several blocks and groups, one text of each group visits a block of the
-   bucket's leading group. That joins the blocks of a large family at linear cost.
-4. Every text that is still outside its bucket's leading group visits the bucket's other blocks. After
+3. Where a bucket still spans several blocks and groups, its groups count their rarest shingles: those that
+   no other has. A text with too many to reach the threshold leaves the bucket, so pages that merely share a
+   template never travel. This is done before each of the next two steps.
+4. One text of each group visits a block of the bucket's leading group. That joins the blocks of a large
+   family at linear cost.
+5. Every text that is still outside its bucket's leading group visits the bucket's other blocks. After
    that, any two texts of a bucket are either connected or have been compared.
 """
 
@@ -24,8 +27,8 @@ from touchline.llm.batches import Batches, slices, starts_of, text_or_empty
 from touchline.llm.frames import match_rows, text_digest
 from touchline.llm.superminhash import band_keys, hashed_shingle_sets, shingle_set, signatures
 from touchline.llm.union_find import UnionFind, lowest_reachable
-from touchline.operators.joins import join_groups
-from touchline.runtime import carry_over, lookup_table, measure
+from touchline.operators.joins import join_groups, skewed_lookup
+from touchline.runtime import Measured, carry_over, lookup_table, measure
 
 # What a text weighs in a block beside its shingles, which bounds the number of tiny texts there.
 _TEXT_WEIGHT = 64
@@ -82,13 +85,19 @@ def _groups(documents: DataFrame, similarity: Similarity) -> DataFrame:
 
     texts = carry_over(_link_blocks(rows.join(_place(distinct, similarity), ["doc_id", "digest"]), similarity))
     members = texts.select("doc_id", "block", "weight", "buckets", "component_id")
+    contenders = members
     for plan_visits in (_bridging_visits, _remaining_visits):
-        cells = measure(_unsettled_cells(members))
+        hopeful = _contenders(texts, measure(_unsettled_members(contenders)), similarity)
+        if not hopeful.rows:
+            break
+        contenders = hopeful.table
+        cells = measure(_unsettled_cells(contenders))
         if not cells.rows:
             break
-        links = measure(_visit(texts, members, plan_visits(members, cells.table), similarity).distinct())
+        links = measure(_visit(texts, contenders, plan_visits(contenders, cells.table), similarity).distinct())
         if links.rows:
-            members = _follow(members, lookup_table(lowest_reachable(links)))
+            roots = lookup_table(lowest_reachable(links))
+            members, contenders = _follow(members, roots), _follow(contenders, roots)
 
     near = lookup_table(members.where("doc_id <> component_id").selectExpr("doc_id AS node", "component_id AS root"))
     everyone = signed.select("doc_id", "digest", "n_rows", "n_shingles", F.col("doc_id").alias("component_id"))
@@ -131,7 +140,7 @@ def _place(signed: DataFrame, similarity: Similarity) -> DataFrame:
 def _with_part(texts: DataFrame, group: str, similarity: Similarity) -> DataFrame:
     """Deal each group's texts to as many of `part` as their weight needs, and add that number of `parts`."""
     parts = texts.groupBy(group).agg(F.ceil(F.sum("weight") / similarity.block_shingles).alias("parts"))
-    return join_groups(texts, parts, [group]).withColumn("part", F.pmod(F.xxhash64(group, "doc_id"), "parts"))
+    return skewed_lookup(texts, parts, [group]).withColumn("part", F.pmod(F.xxhash64(group, "doc_id"), "parts"))
 
 
 def _link_blocks(placed: DataFrame, similarity: Similarity) -> DataFrame:
@@ -148,17 +157,56 @@ def _link_blocks(placed: DataFrame, similarity: Similarity) -> DataFrame:
     return placed.groupBy("block").applyInArrow(link, schema)
 
 
+def _unsettled_members(members: DataFrame) -> DataFrame:
+    """The members of `buckets` that span several blocks and groups, with just those."""
+    own = ["doc_id", "block", "weight", "component_id"]
+    entries = members.select(*own, F.explode("buckets").alias("bucket"))
+    spans = entries.groupBy("bucket").agg((_varies("block") & _varies("component_id")).alias("unsettled"))
+    unsettled = skewed_lookup(entries, spans.where("unsettled").select("bucket"), ["bucket"], "inner")
+    return unsettled.groupBy(*own).agg(F.collect_list("bucket").alias("buckets"))
+
+
+def _contenders(texts: DataFrame, involved: Measured, similarity: Similarity) -> Measured:
+    """The `involved` texts that share enough shingles with other groups to be linked to one.
+
+    The smaller text of a link shares more still: 2t / (1 + t) of its shingles at the threshold t. One that does
+    `is_anchor`, and every link has an anchor at one end. Texts that leave share nothing any more, so the count is
+    repeated while a quarter of them do.
+    """
+    if not involved.rows:
+        return involved
+
+    def hold(batches: Batches) -> Batches:
+        for batch in slices(batches):
+            shingles, sizes = hashed_shingle_sets(batch["text"], similarity.shingle_words)
+            held = pa.table({"shingle": shingles.view(np.int64), "holder": np.repeat(batch["component_id"], sizes)})
+            yield from held.group_by(held.column_names, use_threads=False).aggregate([]).to_batches()
+
+    own_texts = texts.select("doc_id", "text").join(involved.for_join().select("doc_id", "component_id"), "doc_id")
+    held = carry_over(own_texts.mapInArrow(hold, "shingle long, holder long").distinct())
+    private = held.groupBy("shingle").agg(F.min("holder").alias("holder"), F.count("*")).where("`count(1)` = 1")
+    tallies = held.select("holder", F.lit(1).alias("shared")).union(private.select("holder", F.lit(-1)))
+    shared = tallies.groupBy(F.col("holder").alias("component_id")).agg(F.sum("shared").alias("shared"))
+
+    share, threshold = F.col("shared") / (F.col("weight") - _TEXT_WEIGHT) + 1e-12, similarity.threshold
+    hopeful = skewed_lookup(involved.table, shared, ["component_id"]).where(share >= threshold)
+    marked = hopeful.withColumn("is_anchor", share >= 2 * threshold / (1 + threshold)).drop("shared")
+    left = measure(carry_over(marked))
+    return _contenders(texts, left, similarity) if left.rows <= 0.75 * involved.rows else left
+
+
 def _unsettled_cells(members: DataFrame) -> DataFrame:
     """Of buckets that span several blocks and groups: each block and group there, and the `leading` such cell."""
-    entries = members.select(F.explode("buckets").alias("bucket"), "block", "component_id", "doc_id")
+    entries = members.withColumn("bucket", F.explode("buckets"))
     # The envoy differs from bucket to bucket, so that one unlike text cannot keep two blocks apart.
     envoy = F.min_by("doc_id", F.xxhash64("bucket", "doc_id")).alias("envoy")
-    cells = entries.groupBy("bucket", "block", "component_id").agg(F.count("*").alias("texts"), envoy)
+    counts = F.max("is_anchor").alias("has_anchor"), F.count("*").alias("texts")
+    cells = entries.groupBy("bucket", "block", "component_id").agg(*counts, envoy)
     buckets = cells.groupBy("bucket").agg(
-        F.max(F.struct("texts", "component_id", "block", "envoy")).alias("leading"),
-        (_varies("block") & _varies("component_id")).alias("unsettled"),
+        F.max(F.struct("has_anchor", "texts", "component_id", "block", "envoy")).alias("leading"),
+        (_varies("block") & _varies("component_id") & F.max("has_anchor")).alias("unsettled"),
     )
-    return join_groups(cells, buckets.where("unsettled").drop("unsettled"), ["bucket"])
+    return skewed_lookup(cells, buckets.where("unsettled").drop("unsettled"), ["bucket"], "inner")
 
 
 def _varies(column: str) -> Column:
@@ -166,19 +214,20 @@ def _varies(column: str) -> Column:
 
 
 def _bridging_visits(_: DataFrame, cells: DataFrame) -> DataFrame:
-    apart = cells.where("component_id <> leading.component_id AND block <> leading.block")
+    apart = cells.where("has_anchor AND component_id <> leading.component_id AND block <> leading.block")
     return apart.selectExpr("envoy AS doc_id", "leading.block AS host")
 
 
 def _remaining_visits(members: DataFrame, cells: DataFrame) -> DataFrame:
     leaders = cells.selectExpr("bucket", "leading.component_id AS leader").distinct()
-    entries = members.select(F.explode("buckets").alias("bucket"), "block", "component_id", "doc_id")
-    outsiders = join_groups(entries, leaders, ["bucket"]).where("component_id <> leader")
-    hosts = cells.groupBy("bucket", F.col("block").alias("host"))
-    hosts = hosts.agg(F.expr("bool_or(component_id = leading.component_id) AS has_leader"))
-    # Outsiders of two blocks need to meet only once, but the leading group visits nobody.
-    visits = join_groups(outsiders, hosts, ["bucket"]).where("host < block OR host > block AND has_leader")
-    return visits.select("doc_id", "host")
+    entries = members.withColumn("bucket", F.explode("buckets")).drop("buckets")
+    outsiders = skewed_lookup(entries, leaders, ["bucket"], "inner").where("component_id <> leader")
+    has_leader = F.expr("bool_or(component_id = leading.component_id) AS has_leader")
+    hosts = cells.groupBy("bucket", F.col("block").alias("host")).agg(has_leader, F.max("has_anchor").alias("anchored"))
+    visits = join_groups(outsiders, lookup_table(hosts.where("anchored OR has_leader")), ["bucket"])
+    # Anchors of two blocks need to meet only once, but the leading group visits nobody.
+    is_due = "IF(is_anchor, has_leader OR anchored AND host < block, anchored)"
+    return visits.where(f"host <> block AND {is_due}").select("doc_id", "host")
 
 
 def _visit(texts: DataFrame, members: DataFrame, visits: DataFrame, similarity: Similarity) -> DataFrame:

@@ -39,14 +39,25 @@ def hashed_shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.nda
     return shingles[new], np.diff(np.searchsorted(new, starts), append=len(new))
 
 
-def signatures(elements: np.ndarray, sizes: np.ndarray, slots: int) -> np.ndarray:
+def signatures(elements: np.ndarray, sizes: np.ndarray, slots: int, chunk: int = 1 << 17) -> np.ndarray:
     """One row of `slots` values for each set. Two sets agree in a slot with the probability of their Jaccard index.
 
     Every element shuffles the slots in its own way, and offers the one at rank j the value j plus a random
     fraction. A slot keeps the least offer. An element that wins one slot is thus less likely to win another,
     which is why the estimate varies less than that of independent hashes. The Fisher-Yates shuffles advance one
     rank at a time, and a set stops once all its slots are taken, since later ranks can win nothing.
+
+    A shuffle takes a byte per slot, so the elements are signed in chunks, and a set keeps the least of its parts.
     """
+    least, ends = np.full((len(sizes), slots), _EMPTY), np.cumsum(sizes)
+    for start in range(0, len(elements), chunk):
+        inside = np.diff(ends.clip(start, start + chunk), prepend=start)
+        sets = np.flatnonzero(inside)
+        least[sets] = np.minimum(least[sets], _offers(elements[start : start + chunk], inside[sets], slots))
+    return least
+
+
+def _offers(elements: np.ndarray, sizes: np.ndarray, slots: int) -> np.ndarray:
     least = np.full(len(sizes) * slots, _EMPTY)
     sets = np.flatnonzero(sizes)
     set_at = np.repeat(sets * slots, sizes[sets])

@@ -1,7 +1,9 @@
-"""Every credential here is made up for the tests, at random, and opens nothing."""
+"""Every credential here is made up for the tests, and opens nothing."""
 
 import re
 import string
+import sysconfig
+from pathlib import Path
 from random import Random
 
 import numpy as np
@@ -81,6 +83,56 @@ def test_context_tells_secrets_from_their_look_alikes(spark, scanner):
     assert secrets_in(spark, scanner, texts + harmless) == dict(enumerate(secrets.values()))
 
 
+def test_lines_labelled_by_hand(spark, scanner):
+    secret = [
+        "mysql://root:Password123@db/x",
+        "password: hunter2secret",
+        "DB_PASSWORD=correcthorsebatterystaple",
+        'conn = connect(host="db", user="app", password="Tr0ub4dor&3")',
+        "spring.datasource.password=Wint3r!sC0ming",
+        "export PGPASSWORD=marmalade1987",
+        "redis://:fl4mingo77@cache:6379/0",
+        '{"username": "kim", "passwd": "Blueberry#42"}',
+        "smtp_pass = 'ilovemycat2019'",
+        "Server=sql1;User Id=sa;Pwd=Zx9!kLm2q;",
+        "  MYSQL_ROOT_PASSWORD: s3cr3tP4ss",
+        f"SECRET_KEY = '{drawn(MIXED, 50)}'",
+        f'curl -H "Authorization: Bearer {drawn(MIXED, 40, 1)}"',
+        f"stripe.api_key = 'sk_live_{drawn(MIXED, 24)}'",
+        f"client_secret: {drawn(HEX, 32)}",
+        f"//registry.example.com/:_authToken=npm_{drawn(MIXED, 36)}",
+    ]
+    harmless = [
+        "rows.sort(key=operator.itemgetter(1))",
+        "password = getpass.getpass()",
+        "login(user=user, password=password)",
+        "token = self.tokens[position]",
+        "Password: required",
+        "Forgot your password: contact the help desk",
+        "0x00f5: 0x00e4,  # LATIN SMALL LETTER",
+        "'el_gr': 'el_GR.ISO8859-15',",
+        'primary_key = "customer_number"',
+        "password_file=/etc/app/pass.txt",
+        "color: #ff8800; font-family: Helvetica",
+        "Content-Type: application/x-www-form-urlencoded",
+        "released on 2024-03-05T10:15:00Z, version=3.12.4rc1",
+        "class AbstractSingletonProxyFactoryBean2:",
+        "https://example.com/watch?v=dQx4w7WgXkQ&t=10",
+        "postgres://user:password@localhost/db",
+    ]
+    found = set(secrets_in(spark, scanner, secret + harmless))
+    right = found & set(range(len(secret)))
+    assert {0, 1, 2} <= right and len(right) >= 0.9 * len(secret) and len(right) >= 0.9 * len(found)
+
+
+def test_real_code_is_left_alone(spark, scanner):
+    library = Path(sysconfig.get_path("stdlib"))
+    files = [file for name in ("", "email", "encodings", "http", "urllib") for file in (library / name).glob("*.py")]
+    findings = scanner.scan(documents(spark, [file.read_text(encoding="utf-8") for file in files]))
+    candidates, flagged = findings.agg(F.count("*"), F.count_if("is_secret")).first()
+    assert candidates > 10_000 and flagged < candidates / 1000
+
+
 def test_the_sample_corpus_loses_its_tokens_and_nothing_else(spark, scanner, medium_dir):
     expected = [re.sub(r'(?i)(?<=token = ")[0-9a-f]{40}', REDACTION, row["text"]) for row in sample_rows(medium_dir)]
     redacted = sorted(scanner.redact(read_table(spark, medium_dir, "documents"), "source").collect())

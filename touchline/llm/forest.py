@@ -15,7 +15,8 @@ def train_forest(examples: DataFrame, trees: int, depth: int, seed: int) -> Rand
     """Fit a forest to rows of `features`, an array of doubles, and a boolean `label`."""
     label = F.col("label").cast("double").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": 2}})
     rows = examples.select(array_to_vector(F.col("features")).alias("features"), label)
-    return RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=seed, maxMemoryInMB=32).fit(rows)
+    forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=seed, maxMemoryInMB=32)
+    return forest.setFeatureSubsetStrategy("onethird").fit(rows)
 
 
 class Forest(NamedTuple):

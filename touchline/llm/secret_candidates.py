@@ -14,8 +14,10 @@ ISSUER_PREFIXES = (
     *("AKIA", "ASIA", "AIza", "ghp_", "gho_", "ghs_", "github_pat_", "glpat-"),
     *("xoxb-", "xoxp-", "sk_live_", "rk_live_", "sk-", "hf_", "npm_", "eyJ"),
 )
-# Words that announce a secret, words that announce a harmless identifier, and words that stand in for a secret.
-SECRET_WORDS = frozenset("password passwd pwd pass passphrase secret token key apikey bearer credential auth".split())
+# Words that announce a password, another secret or a harmless identifier, and words that stand in for a secret.
+PASSWORD_WORDS = frozenset("password passwd pwd pass passphrase".split())
+KEY_WORDS = frozenset("secret token key apikey bearer credential auth".split())
+SECRET_WORDS = PASSWORD_WORDS | KEY_WORDS
 IDENTIFIER_WORDS = frozenset("commit sha md checksum digest hash etag uuid id revision version public order".split())
 PLACEHOLDER_WORDS = frozenset("your here example sample dummy change changeme placeholder redacted insert test".split())
 # Parts of paths that hold examples, and of paths that hold live settings.
@@ -39,8 +41,16 @@ _CANDIDATE = re.compile(
     """,
     re.VERBOSE,
 )
-_NAME_PARTS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
-_REFERENCE = re.compile(r"\$\{?[A-Za-z_]+\}?|<.*>|\{.*\}|%\w+%|\[.*\]|[a-z_.]+[(\[].*")
+_NAME_PARTS = re.compile(r"[A-Z]+?(?=PASSWORD)|[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
+# What a value looks like when it is a reference, a name, a piece of code, a number, a path or a single word.
+_SHAPES = (
+    re.compile(r"\$\{?[A-Za-z_]+\}?|<.*>|\{.*\}|%\w+%|\[.*\]"),
+    re.compile(r"[A-Za-z]*+(?:[_.]++[A-Za-z]++[0-9]{0,3})++_*|[a-z]++(?:[A-Z][a-z]{2,}+)++"),
+    re.compile(r".*?(?:[()\[\]{}\\`]|%[sdr]).*"),
+    re.compile(r"[-+]?(?:0[xob][0-9A-Fa-f_]{1,16}|[0-9][0-9_.e+-]*)"),
+    re.compile(r"[./~].*"),
+    re.compile(r"[A-Za-z][a-z]*[.!?]?"),
+)
 
 
 class Candidate(NamedTuple):
@@ -88,7 +98,12 @@ class Features:
                 len(value),
                 *[kind == known for known in KINDS],
                 value.startswith(ISSUER_PREFIXES),
-                _REFERENCE.fullmatch(value) is not None,
+                *[shape.fullmatch(value) is not None for shape in _SHAPES],
+                value.lower().rstrip("s.") in SECRET_WORDS,
+                before.rstrip("\"' =:")[-2:].isupper(),
+                before.endswith("= "),
+                after.startswith(","),
+                len(PASSWORD_WORDS.intersection(earlier[-1:])),
                 *[classes.count(known) / size for known in "aA0."],
                 sum(first != second for first, second in pairwise(classes)) / size,
                 steps.count(0) / size,

@@ -3,12 +3,13 @@
 Every value is drawn at random when it is asked for, and opens nothing.
 """
 
+import re
 import string
 import uuid
 from collections.abc import Iterator, Sequence
 from random import Random
 
-from touchline.llm.secret_candidates import ISSUER_PREFIXES, PLACEHOLDER_WORDS, Candidate, find_candidates
+from touchline.llm.secret_candidates import ISSUER_PREFIXES, PLACEHOLDER_WORDS, SECRET_WORDS, Candidate, find_candidates
 
 _HEX = string.hexdigits[:16]
 _ALPHANUMERIC = string.ascii_letters + string.digits
@@ -16,11 +17,29 @@ _BASE32 = string.ascii_uppercase + "234567"
 _BASE64 = _ALPHANUMERIC + "+/"
 
 # Names under which secrets, identifiers and ordinary settings are written down, and the ways to write them.
-_PASSWORD_NAMES = "password passwd pwd db_pass passphrase adminPassword".split()
+_PASSWORD_NAMES = "password password db_password passwd pwd db_pass passphrase adminPassword".split()
 _KEY_NAMES = "token api_key apikey secret client_secret access_token secretKey auth credential".split()
 _IDENTIFIER_NAMES = "commit sha1 sha256 md5 checksum digest hash etag uuid request_id revision public_key".split()
 _SETTING_NAMES = "name title host user colour format mode path class note".split()
 _FORMS = ("{}={}", "{} = {}", "{}: {}", '{} = "{}"', "{}='{}'", '"{}": "{}"')
+# Words of which people make passwords, and words of which programmers make names.
+_FAVOURITES = (
+    "summer winter dragon monkey tiger coffee purple shadow master soccer flower cookie london welcome admin root "
+    "letmein love sunshine super secret password qwerty rocket pepper orange little green castle"
+).split()
+_CODE_WORDS = (
+    "self value name item index get set next parse read buffer size type node path file args config result default "
+    "stream encoding handler match sort string context options current error"
+).split()
+# Lines of code and data, in which {n} is a name, {w} a word, {x} a hexadecimal number and {d} a decimal one.
+_CODE_VALUES = (
+    *("{n}", "{n}", "{n}.{n}", "{n}.{n}.{n}", "{n}({n})", "{n}.{n}()", "{n}[{d}]", "{n}({n}", "{n})", "{n}.{n})"),
+    *("({n}", "[{n}]", "{n}+{d}", "{n}*{n}", "0x{x}", "0o{d}", "{d}.{d}", "-{d}e-{d}", "{{{n}}}", "%({n})s", "`{n}`"),
+)
+_TEXT_VALUES = (
+    *("{n}", "{n}.{n}", "{w}-{w}", "{w}-{d}", "{n}.{w}{d}-{d}", "/{w}/{n}/{w}", "./{w}.{w}", "{w}/{w}-{w}+{w}"),
+    *("{d}.{d}.{d}", "#{x}", "\\x{x}\\x{x}", "%s-%s.{w}", "--{w}-{w}", "^[{w}]+({n})$", "{w}@{w}.{w}", "{{{n}}}"),
+)
 _LIVE_PATHS = (".env", "config/settings.py", "deploy/production.yaml", "home/credentials")
 _EXAMPLE_PATHS = ("tests/fixtures/login.py", "docs/readme.md", "examples/client.js", "package.lock")
 _OTHER_PATHS = ("", "", "", "src/main.py", "forum/thread.html", "crawl")
@@ -28,10 +47,10 @@ _OTHER_PATHS = ("", "", "", "src/main.py", "forum/thread.html", "crawl")
 
 def labelled_example(random: Random, prose: Sequence[str]) -> Iterator[tuple[Candidate, str, bool]]:
     """The candidates of one made-up line amid words of `prose`, each with a path and whether it is a secret."""
-    is_secret = random.random() < 0.45
+    is_secret = random.random() < 0.35
     likelier = _LIVE_PATHS if is_secret else _EXAMPLE_PATHS
     path = random.choice(_OTHER_PATHS * 2 + _LIVE_PATHS + _EXAMPLE_PATHS + likelier)
-    snippet, value = _secret(random) if is_secret else _look_alike(random, prose)
+    snippet, value = _secret(random, prose) if is_secret else _look_alike(random, prose)
     lead = " ".join(random.choices(prose, k=random.randrange(4))) + " "
     noise = random.choice(["", "", "", "", ".", ",", random.choice("!#$%*") * random.randint(1, 3)])
     line = lead + snippet + noise + " " + " ".join(random.choices(prose, k=random.randrange(3)))
@@ -40,8 +59,8 @@ def labelled_example(random: Random, prose: Sequence[str]) -> Iterator[tuple[Can
         yield candidate, path, is_secret and candidate.start < start + len(value) and start < candidate.stop
 
 
-def _secret(random: Random) -> tuple[str, str]:
-    match random.choices(["issued", "key", "password", "bearer", "address", "block"], [5, 6, 5, 1, 1, 1])[0]:
+def _secret(random: Random, prose: Sequence[str]) -> tuple[str, str]:
+    match random.choices(["issued", "key", "password", "bearer", "address", "block"], [5, 6, 9, 1, 3, 1])[0]:
         case "issued":
             prefix = random.choice(ISSUER_PREFIXES + ISSUER_PREFIXES[:2] * 2)
             alphabet = random.choice([_BASE32, string.ascii_uppercase])
@@ -51,13 +70,13 @@ def _secret(random: Random) -> tuple[str, str]:
             value = _random_token(random)
             return _assign(random, _KEY_NAMES, value), value
         case "password":
-            value = _draw(random, random.choice([_HEX, _ALPHANUMERIC, _ALPHANUMERIC + "!#$%*+?@"]), 8, 24)
+            value = _password(random, prose)
             return _assign(random, _PASSWORD_NAMES, value), value
         case "bearer":
             value = _random_token(random)
             return f"{random.choice(['Authorization: Bearer', 'token', 'secret key'])} {value}", value
         case "address":
-            value = _draw(random, _ALPHANUMERIC, 8, 24)
+            value = _password(random, prose).replace("@", "!")
             return f"postgres://service:{value}@db.example.com/main", value
     body = "\n".join(_draw(random, _BASE64, 64) for _ in range(random.randint(1, 12)))
     value = "\n".join(["-----BEGIN PRIVATE KEY-----", body, "-----END PRIVATE KEY-----"])
@@ -66,16 +85,20 @@ def _secret(random: Random) -> tuple[str, str]:
 
 def _look_alike(random: Random, prose: Sequence[str]) -> tuple[str, str]:
     words = random.choices(prose, k=random.randint(1, 5))
-    match random.choices(["identifier", "stray", "placeholder", "address", "words", "number"], [4, 3, 4, 1, 5, 2])[0]:
+    kinds = {"identifier": 4, "stray": 4, "placeholder": 5, "address": 1, "words": 4, "code": 14, "number": 2}
+    match random.choices(list(kinds), list(kinds.values()))[0]:
+        case "code":
+            return _code(random)
         case "identifier":
             value = random.choice([_random_token(random), str(uuid.UUID(int=random.getrandbits(128)))])
             named = _assign(random, _IDENTIFIER_NAMES, value), f"{random.choice(_IDENTIFIER_NAMES)} {value}"
             return random.choice(named), value
         case "stray":
-            value = random.choice([_draw(random, _HEX, 16, 64), str(uuid.UUID(int=random.getrandbits(128)))])
-            return random.choice([value, _assign(random, _SETTING_NAMES, value)]), value
+            strays = _random_token(random), str(uuid.UUID(int=random.getrandbits(128))), _password(random, prose)
+            value = random.choice(strays)
+            return random.choice([value, _assign(random, _SETTING_NAMES + _CODE_WORDS, value)]), value
         case "placeholder":
-            value = _placeholder(random, words[0])
+            value = _placeholder(random, random.choice([words[0][:12], *_CODE_WORDS[:3], "password"]))
             return _assign(random, _KEY_NAMES + _PASSWORD_NAMES, value), value
         case "address":
             value = _placeholder(random, "password")
@@ -88,6 +111,41 @@ def _look_alike(random: Random, prose: Sequence[str]) -> tuple[str, str]:
     return random.choice([value, value, _assign(random, _SETTING_NAMES + ["order", "version"], value)]), value
 
 
+def _password(random: Random, prose: Sequence[str]) -> str:
+    """As a generator or a person would choose it."""
+    if random.random() < 0.4:
+        alphabets = [_HEX, _HEX, string.digits, _ALPHANUMERIC, _ALPHANUMERIC + "!#$%*+?@"]
+        return _draw(random, random.choice(alphabets), 8, 24)
+    words = [random.choice(random.choice([_FAVOURITES, prose]))[:9] for _ in range(8)]
+    if random.random() < 0.15:
+        return random.choice(["", "", "-"]).join(words)[: random.randint(18, 40)]
+    words = [random.choice([str, str.title])(word) for word in words[: random.randint(1, 3)]]
+    words.insert(random.choice([1, len(words)]), _draw(random, string.digits, 1, 4))
+    chosen = "".join(words).translate(str.maketrans(*random.choice([("", ""), ("", ""), ("aeio", "@310")])))
+    return chosen + random.choice(["", "", "", "123", *"!#$?"])
+
+
+def _code(random: Random) -> tuple[str, str]:
+    """An assignment as programs have them, often to a name such as `key` or `token`, or a long name by itself."""
+
+    def part(kind: re.Match) -> str:
+        words = random.choices(_CODE_WORDS + sorted(SECRET_WORDS), k=random.choice([1, 1, 2, 2, 3, 4]))
+        if kind[1] == "n":
+            snake, camel = "_".join(words) + random.choice([""] * 5 + ["2", "64"]), "".join(map(str.title, words))
+            return random.choice([snake, snake, f"_{snake}", snake.upper(), camel, camel[0].lower() + camel[1:]])
+        return {"w": words[0], "x": _draw(random, _HEX, 2, 8), "d": _draw(random, string.digits, 1, 4)}[kind[1]]
+
+    def filled(form: str) -> str:
+        return re.sub(r"\{([nwxd])\}", part, form).replace("{{", "{").replace("}}", "}")
+
+    name = random.choice([filled("{n}"), filled("{n}"), "key", "token", "password", filled("0x{x}")])
+    if random.random() < 0.3:
+        value = filled(random.choice(_TEXT_VALUES))
+        return random.choice(_FORMS[3:]).format(name, value), value
+    value = filled(random.choice(_CODE_VALUES))
+    return random.choice([*_FORMS[:3], "{}={},", "{} {}"]).format(name, value), value
+
+
 def _placeholder(random: Random, word: str) -> str:
     name = random.choice(_KEY_NAMES + _PASSWORD_NAMES)
     phrase = random.choice("_-").join([*random.sample(sorted(PLACEHOLDER_WORDS), random.randint(1, 2)), name])

@@ -1,6 +1,7 @@
 """Finding secrets in texts, with a random forest that removes the false positives of wide patterns."""
 
 from collections.abc import Iterator
+from itertools import islice
 from random import Random
 from typing import Any, NamedTuple
 
@@ -28,6 +29,7 @@ _JUDGED = T.StructType(
     [T.StructField("start", T.IntegerType()), T.StructField("stop", T.IntegerType()), *_LABELLED]
 ).add("probability", "double")
 _TRAINING_TASKS = 4
+_JUDGED_AT_ONCE = 4096
 _FILLER_WORDS = "the with from this that then about server request window before number".split()
 
 
@@ -37,7 +39,7 @@ def corpus_dictionary(documents: DataFrame, size: int = 50_000) -> list[str]:
     return sorted(common.where(F.col("unit").rlike(r"^\p{L}+$")).select("unit").toArrow()["unit"].to_pylist())
 
 
-def starter_findings(spark: SparkSession, dictionary: list[str], lines: int = 20_000, seed: int = 0) -> DataFrame:
+def starter_findings(spark: SparkSession, dictionary: list[str], lines: int = 30_000, seed: int = 0) -> DataFrame:
     """Labelled findings from made-up `lines`, set amid the dictionary's words. Add reviewed findings as they come."""
     prose, arrow_schema = dictionary + _FILLER_WORDS, to_arrow_schema(_LABELLED)
 
@@ -74,7 +76,10 @@ class SecretScanner(NamedTuple):
         return documents.select("doc_id", F.inline(self._findings(path)))
 
     def redact(self, documents: DataFrame, path: str | None = None) -> DataFrame:
-        """Every row, with each secret in `text` replaced. `n_chars`, if present, changes by as much as the text."""
+        """Every row, with each secret in `text` replaced. Other columns stay as they are.
+
+        Only `n_chars`, if present, changes by as much as the text.
+        """
         name = "secrets" + "_" * max(map(len, documents.columns))
         found = documents.withColumn(name, F.filter(self._findings(path), lambda finding: finding["is_secret"]))
         resumes = F.array_prepend(F.col(name)["stop"], 0)
@@ -93,22 +98,20 @@ class SecretScanner(NamedTuple):
         def judge_texts(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
             features = Features(self.dictionary)
             for texts, paths in batches:
-                findings = [()] * len(texts)
-                for row in pc.indices_nonzero(pc.match_substring_regex(texts, MAY_HOLD_CANDIDATE)).to_pylist():
-                    findings[row] = self._judge(texts[row].as_py(), paths[row].as_py(), features)
-                yield pa.array(findings, arrow_type)
+                yield pa.array(self._judge(texts, paths, features), arrow_type)
 
         return judge_texts(text_or_empty(), text_or_empty(path) if path else F.lit(""))
 
-    def _judge(self, text: str, path: str, features: Features) -> list[dict[str, Any]]:
-        candidates = list(find_candidates(text))
-        if not candidates:
-            return []
-        described = np.array([features(one.kind, one.value, one.before, one.after, path) for one in candidates])
-        return [
-            dict(candidate._asdict(), path=path, is_secret=probability >= self.threshold, probability=probability)
-            for candidate, probability in zip(candidates, self.forest.probabilities(described).tolist())
-        ]
+    def _judge(self, texts: pa.Array, paths: pa.Array, features: Features) -> list[list[dict[str, Any]]]:
+        rows = pc.indices_nonzero(pc.match_substring_regex(texts, MAY_HOLD_CANDIDATE)).to_pylist()
+        candidates = ((row, one, paths[row].as_py()) for row in rows for one in find_candidates(texts[row].as_py()))
+        findings = [[] for _ in range(len(texts))]
+        while some := list(islice(candidates, _JUDGED_AT_ONCE)):
+            described = np.array([features(one.kind, one.value, one.before, one.after, path) for _, one, path in some])
+            for (row, one, path), chance in zip(some, self.forest.probabilities(described).tolist()):
+                verdict = {"path": path, "is_secret": chance >= self.threshold, "probability": chance}
+                findings[row].append(one._asdict() | verdict)
+        return findings
 
 
 def describe_findings(findings: DataFrame, dictionary: list[str]) -> DataFrame:
@@ -125,7 +128,7 @@ def describe_findings(findings: DataFrame, dictionary: list[str]) -> DataFrame:
 
 
 def fit_scanner(
-    findings: DataFrame, dictionary: list[str], max_findings: int = 100_000, trees: int = 40, depth: int = 10
+    findings: DataFrame, dictionary: list[str], max_findings: int = 100_000, trees: int = 40, depth: int = 14
 ) -> SecretScanner:
     """Train a scanner on at most `max_findings` labelled findings, chosen by their hash.
 

@@ -15,13 +15,7 @@ from tests.tables import player, read_table, spell, valuation, write_sources
 from touchline.functions.similarity import name_score, ratio, weighted_ratio, weighted_score
 from touchline.operators.matching.agreement import Field, count_agreements
 from touchline.operators.matching.components import connected_components
-from touchline.operators.matching.resolution import (
-    cleaned_choices,
-    fuzzy_best_match,
-    resolve_names,
-    weighted_candidates,
-    weighted_matches,
-)
+from touchline.operators.matching.resolution import cleaned_choices, fuzzy_best_match, resolve_names, weighted_matches
 from touchline.operators.matching.segments import Gap, cuts
 from touchline.operators.matching.similar_names import (
     name_meetings,
@@ -29,7 +23,7 @@ from touchline.operators.matching.similar_names import (
     similar_name_candidates,
     similar_names,
 )
-from touchline.operators.matching.weighted_candidates import form_meetings
+from touchline.operators.matching.weighted_candidates import Sides, form_meetings, weighted_candidates
 from touchline.plans.linking.clubs import resolve_club_names
 from touchline.plans.linking.learned import learned_player_linkage
 from touchline.plans.linking.spellings import approx_player_name_match, player_name_clusters, player_name_match
@@ -116,7 +110,9 @@ def test_ten_times_the_clubs_give_at_most_twenty_times_the_idle_meetings(spark):
         rng = random.Random(count)
         clubs = {f"{invented_word(rng)} {rng.choice(['United', 'City', 'Athletic', 'Rovers'])}" for _ in range(count)}
         official = {f"{misspelt(rng, club, 1)}{rng.choice(['', ' Football 1900'])}" for club in sorted(clubs)}
-        met = form_meetings(*[name_frame(spark, side).drop("place") for side in (official, clubs)], 85)
+        choices = cleaned_choices(name_frame(spark, clubs), "name", "place", ())
+        sides = Sides.of(name_frame(spark, official).drop("place"), choices)
+        met = sides.named(form_meetings(sides, 85))
         matches = met.where("may_match").where(weighted_score("name", "choice", 85).isNotNull())
         return met.count() - matches.count()
 
@@ -146,7 +142,8 @@ def test_the_pairs_to_score_keep_in_proportion_to_names_and_matches(spark, count
     clubs = [f"{invented_word(rng)} {rng.choice(['United', 'City', 'Athletic', 'Rovers'])}" for _ in range(count)]
     official = name_frame(spark, [f"{misspelt(rng, club, 1)}{rng.choice(['', ' Football 1900'])}" for club in clubs])
     choices = cleaned_choices(name_frame(spark, clubs), "name", "place", ())
-    assert 0.9 * count < weighted_candidates(official, "name", choices, 85, best_only=True).count() < 5 * count
+    sides = Sides.of(official.drop("place"), choices)
+    assert 0.9 * count < weighted_candidates(sides, 85, best_only=True).count() < 5 * count
 
 
 @pytest.mark.parametrize("threshold", [85, 70.5])

@@ -9,52 +9,33 @@ from touchline.functions.similarity import weighted_score
 from touchline.functions.text import strip_terms
 from touchline.operators.columns import recode
 from touchline.operators.joins import lookup_join
-from touchline.operators.matching.weighted_candidates import close_candidates, sharing_a_word
-from touchline.operators.ranking import dedup_keep_first
-from touchline.operators.sets import distinct_values
-from touchline.runtime import Measured, measure
+from touchline.operators.matching.weighted_candidates import Sides, weighted_candidates
+from touchline.operators.ranking import top_rows
 
 
-def cleaned_choices(choices: DataFrame, name: str, order_by: str, terms: Sequence[str]) -> Measured:
-    """Each distinct cleaned name as `choice`, with the `first_seen` place and `spelling` of its first row.
+def cleaned_choices(choices: DataFrame, name: str, order_by: str, terms: Sequence[str]) -> DataFrame:
+    """Each distinct `spelling` with the place where it is `first_seen`, and cleaned as `choice`.
 
     The rows are reduced to their distinct spellings first, so the pattern runs once per spelling.
     """
     spellings = choices.groupBy(F.col(name).alias("spelling")).agg(F.min(order_by).alias("first_seen"))
-    cleaned = spellings.withColumn("choice", strip_terms("spelling", terms))
-    return measure(dedup_keep_first(cleaned, ["choice"], ["first_seen"]))
+    return spellings.withColumn("choice", strip_terms("spelling", terms))
 
 
-def weighted_candidates(
-    names: DataFrame, name: str, choices: Measured, threshold: float, best_only: bool = False
-) -> DataFrame:
-    """The distinct pairs of `name` and `choice` that must be scored to find all matches, or each name's best."""
-    distinct = distinct_values(names, [name])
-    close = close_candidates(distinct, choices.table.select("choice"), threshold)
-    by_word = sharing_a_word(distinct, choices.table, threshold, choices.rows, best_only)
-    return close.union(by_word).distinct().toDF(name, "choice")
-
-
-def weighted_matches(
-    names: DataFrame, name: str, choices: Measured, threshold: float, best_only: bool = False
-) -> DataFrame:
-    """Every distinct cleaned `name` and `choice` whose `weighted_score` is strictly above `threshold`.
-
-    With `best_only`, pairs that cannot be a name's best may be left out.
-    """
-    candidates = weighted_candidates(names, name, choices, threshold, best_only)
-    return candidates.withColumn("score", weighted_score(name, "choice", threshold)).where("score IS NOT NULL")
+def weighted_matches(names: DataFrame, name: str, choices: DataFrame, threshold: float) -> DataFrame:
+    """Every distinct cleaned `name` and `choice` whose `weighted_score` is strictly above `threshold`."""
+    return _scored(names.select(name), choices, threshold, False).select(F.col("name").alias(name), "choice", "score")
 
 
-def fuzzy_best_match(names: DataFrame, name: str, choices: Measured, threshold: float) -> DataFrame:
+def fuzzy_best_match(names: DataFrame, name: str, choices: DataFrame, threshold: float) -> DataFrame:
     """Each distinct name's best row of `cleaned_choices` above `threshold`. Ties go to the one seen first."""
-    matches = weighted_matches(names, name, choices, threshold, best_only=True).join(choices.for_join(), "choice")
-    best = dedup_keep_first(matches.withColumn("_worse", -F.col("score")), [name], ["_worse", "first_seen"])
-    return best.select(name, "choice", "spelling", "score")
+    matches = _scored(names.select(name), choices, threshold, True)
+    best = top_rows(matches, 1, "rank", ["name"], ["score", "first_seen"], descending=["score"])
+    return best.select(F.col("name").alias(name), "choice", "spelling", "score")
 
 
 def resolve_names(
-    df: DataFrame, name: str, choices: Measured, aliases: Mapping[str, str], terms: Sequence[str], threshold: float
+    df: DataFrame, name: str, choices: DataFrame, aliases: Mapping[str, str], terms: Sequence[str], threshold: float
 ) -> DataFrame:
     """Clean each name of `terms`, then resolve it by an alias, else by its best match, else to itself.
 
@@ -70,3 +51,8 @@ def resolve_names(
         .withColumns({"resolved_name": F.coalesce("_alias", "choice", "cleaned_name"), "method": F.expr(method)})
         .drop("_alias", "choice")
     )
+
+
+def _scored(names: DataFrame, choices: DataFrame, threshold: float, best_only: bool) -> DataFrame:
+    candidates = weighted_candidates(Sides.of(names, choices), threshold, best_only)
+    return candidates.withColumn("score", weighted_score("name", "choice", threshold)).where("score IS NOT NULL")

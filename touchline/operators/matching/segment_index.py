@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from touchline.operators.family import union_all
 from touchline.operators.joins import anti_join_keys
 from touchline.operators.matching.segments import Entries, Gap, Names, cuts, meetings
-from touchline.runtime import carry_over, measure, task_rows
+from touchline.runtime import Measured, carry_over, measure, task_rows
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -42,32 +42,35 @@ def segment_join(texts: DataFrame, mirrored: bool = False) -> DataFrame:
     true, a text meets only others as long. If both sides are the same texts, say `mirrored`, and a pair meets only
     one way round. It may meet several times. `may_match` is false where a sketch of the characters rules it out.
     """
-    seen = Observation()
-    lengths = [F.expr(f"collect_set(IF(is_right = {side}, length(text), NULL))") for side in ("false", "true")]
-    measured = measure(texts.observe(seen, F.array(*lengths).alias("lengths")))
-    capacity = task_rows(texts.sparkSession)
-    entries = _length_cells(measured.table, *seen.get["lengths"], mirrored)
+    (measured, lengths), capacity = measure_lengths(texts, "text"), task_rows(texts.sparkSession)
+    entries = _length_cells(measured.table, *lengths, mirrored)
     entries, copies = _bounded(entries, capacity) if measured.rows > capacity else (entries, 0)
 
     cores = texts.sparkSession.sparkContext.defaultParallelism
     estimate = TYPICAL_LENGTHS * measured.rows + copies
-    tasks = max(min(cores, math.ceil(10 * estimate / capacity)), estimate // 2_000_000, 1)
-    dealt = entries.withColumn("shape", F.xxhash64("left_length", "right_length", "drops", "gaps"))
-    dealt = dealt.repartition(tasks, "cell").sortWithinPartitions("shape", "cell")
-    is_square = F.lit(mirrored) & (F.col("left_length") == F.col("right_length"))
-    return dealt.withColumn("is_square", is_square).mapInArrow(_meet, MEETING_COLUMNS)
+    tasks = max(min(cores, math.ceil(2 * estimate / capacity)), estimate // 2_000_000, 1)
+    is_square = f"{mirrored} AND left_length = right_length AS is_square"
+    dealt = entries.selectExpr("*", "xxhash64(left_length, right_length, drops, gaps) AS shape", is_square)
+    return dealt.repartition(tasks, "cell").sortWithinPartitions("shape", "cell").mapInArrow(_meet, MEETING_COLUMNS)
+
+
+def measure_lengths(texts: DataFrame, column: str) -> tuple[Measured, list[list[int]]]:
+    """Measure a table with `is_right`, and note in the same pass which lengths a column has on either side."""
+    sides = ", ".join(f"collect_set(IF(is_right = {side}, length({column}), NULL))" for side in ("false", "true"))
+    seen = Observation()
+    return measure(texts.observe(seen, F.expr(f"array({sides}) AS lengths"))), seen.get["lengths"]
 
 
 def _length_cells(texts: DataFrame, left_lengths: list[int], right_lengths: list[int], mirrored: bool) -> DataFrame:
     """Each text once for every length of the other side that it can match, with the `gaps` of such a pair."""
     reach = "sequence(int(size * threshold / (200 - threshold)), int(ceil(size * (200 - threshold) / threshold)))"
-    is_right, other = F.col("is_right"), F.col("other")
+    on_left, on_right = (f"other IN ({', '.join(map(str, [0, *side]))})" for side in (left_lengths, right_lengths))
+    lengths = "IF(is_right, other, size) AS left_length", "IF(is_right, size, other) AS right_length"
     pairs = (
-        texts.withColumn("size", F.length("text"))
-        .withColumn("other", F.expr(f"explode(IF(same_length, array(size), {reach}))"))
-        .where(F.when(is_right, other.isin(left_lengths)).otherwise(other.isin(right_lengths)))
-        .selectExpr("*", "IF(is_right, other, size) AS left_length", "IF(is_right, size, other) AS right_length")
-        .withColumn("common", F.expr("int(threshold * (size + other) / 200) + 1"))
+        texts.selectExpr("*", "length(text) AS size")
+        .selectExpr("*", f"explode(IF(same_length, array(size), {reach})) AS other")
+        .where(f"IF(is_right, {on_left}, {on_right})")
+        .selectExpr("*", *lengths, "int(threshold * (size + other) / 200) + 1 AS common")
         .where("common <= least(size, other)" + (" AND right_length <= left_length" if mirrored else ""))
     )
     return pairs.selectExpr(

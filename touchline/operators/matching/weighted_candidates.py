@@ -8,9 +8,10 @@ word and unlike lengths, and `sharing_a_word` lists those pairs.
 
 from collections.abc import Collection, Iterator
 from itertools import combinations, islice
+from typing import NamedTuple
 
 import pandas as pd
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.similarity import (
@@ -22,8 +23,8 @@ from touchline.functions.similarity import (
     require_threshold,
 )
 from touchline.operators.matching.blocks import signature_join
-from touchline.operators.matching.segment_index import segment_join
-from touchline.runtime import measure
+from touchline.operators.matching.segment_index import measure_lengths, segment_join
+from touchline.runtime import Measured
 
 # A name of more words has too many sets of them, and meets every name that shares any one.
 MOST_WORDS = 8
@@ -34,35 +35,55 @@ FORM_COLUMNS = {"way": "string", "text": "string", "threshold": "double", "same_
 Form = tuple[str, str, float, bool]
 
 
-def close_candidates(names: DataFrame, choices: DataFrame, threshold: float) -> DataFrame:
-    """Each `name` and `choice`, of two one-column tables of distinct names, whose forms are close enough to pass."""
-    return form_meetings(names, choices, threshold).where("may_match").drop("may_match")
+class Sides(NamedTuple):
+    """The distinct names of both sides in one table, and the `lengths` that occur on the left and on the right.
 
+    Each `name` has an `id`. One that `is_right` also has the `first_seen` place and `spelling` of its first choice.
+    """
+
+    names: Measured
+    lengths: list[list[int]]
+
+    @classmethod
+    def of(cls, names: DataFrame, choices: DataFrame) -> "Sides":
+        """From a one-column table of names, and rows of `choice`, `first_seen` and `spelling`."""
+        left = names.toDF("name").selectExpr("name", "false AS is_right", "NULL AS first")
+        both = left.union(choices.selectExpr("choice", "true", "struct(first_seen, spelling)")).where("name <> ''")
+        distinct = both.groupBy("name", "is_right").agg(F.expr("min(first) AS first"))
+        numbered = distinct.selectExpr("name", "is_right", "monotonically_increasing_id() AS id", "first.*")
+        return cls(*measure_lengths(numbered, "name"))
+
+    def named(self, pairs: DataFrame) -> DataFrame:
+        """Pairs of `left_id` and `right_id` with their `name` and `choice`, and what is known of the choice."""
+        names = self.names.for_join()
+        left = names.selectExpr("id AS left_id", "name")
+        right = names.selectExpr("id AS right_id", "name AS choice", "first_seen", "spelling")
+        return pairs.join(left, "left_id").join(right, "right_id").drop("left_id", "right_id")
 
-def form_meetings(names: DataFrame, choices: DataFrame, threshold: float) -> DataFrame:
-    """Every meeting of a `name` and a `choice` in the index, and whether they `may_match`."""
-    require_threshold(threshold)
-    sides = names.toDF("name").withColumn("is_right", F.lit(False)).union(choices.select("*", F.lit(True)))
-    seen, numbered = Observation(), sides.where("name <> ''").withColumn("id", F.monotonically_increasing_id())
-    by_side = [F.expr(f"collect_set(IF(is_right = {side}, length(name), NULL))") for side in ("false", "true")]
-    sides = measure(numbered.observe(seen, F.array(*by_side).alias("lengths")))
-    lengths = seen.get["lengths"]
+
+def weighted_candidates(sides: Sides, threshold: float, best_only: bool = False) -> DataFrame:
+    """The distinct `named` pairs that must be scored to find all matches, or each name's best."""
+    close = form_meetings(sides, threshold).where("may_match").drop("may_match")
+    return sides.named(close.union(sharing_a_word(sides, threshold, best_only)).distinct())
+
+
+def form_meetings(sides: Sides, threshold: float) -> DataFrame:
+    """Every meeting of two names' forms in the segment index."""
+    threshold, lengths = require_threshold(threshold), sides.lengths
 
     def list_forms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = (
             (number, is_right, *form)
             for batch in batches
-            for name, is_right, number in batch.itertuples(index=False)
+            for name, is_right, number, *_ in batch.itertuples(index=False)
             for form in forms(name, is_right, lengths[not is_right], threshold)
         )
         while some := list(islice(rows, FORMS_AT_ONCE)):
             yield pd.DataFrame(some, columns=["id", "is_right", *FORM_COLUMNS])
 
     schema = ", ".join(["id long", "is_right boolean", *map(" ".join, FORM_COLUMNS.items())])
-    listed = sides.spread(TYPICAL_FORMS).mapInPandas(list_forms, schema)
-    met = segment_join(listed.withColumn("block", F.xxhash64("way", "threshold")).drop("way"))
-    left, right = (sides.for_join().selectExpr(f"id AS {side}_id", f"name AS {side}") for side in ("left", "right"))
-    return met.join(left, "left_id").join(right, "right_id").selectExpr("left AS name", "right AS choice", "may_match")
+    listed = sides.names.spread(TYPICAL_FORMS).mapInPandas(list_forms, schema)
+    return segment_join(listed.selectExpr("* EXCEPT (way)", "xxhash64(way, threshold) AS block"))
 
 
 def forms(name: str, is_right: bool, other_lengths: Collection[int], threshold: float) -> Iterator[Form]:
@@ -114,26 +135,23 @@ def _needed(threshold: float, weight: float) -> float:
     return threshold * 100 / weight - 1e-9
 
 
-def sharing_a_word(
-    names: DataFrame, choices: DataFrame, threshold: float, choice_count: int, first_only: bool
-) -> DataFrame:
-    """Each `name` and `choice` that pass because they share a word and are of unlike length.
+def sharing_a_word(sides: Sides, threshold: float, first_only: bool) -> DataFrame:
+    """Each `left_id` and `right_id` that pass because the names share a word and are of unlike length.
 
     Such pairs tie. So where only each name's best choice is wanted, a word offers just the choice of each
     length that is `first_seen`, and a name keeps the first of those.
     """
-    word = "explode(array_distinct(split({}, ' '))) AS signature"
-    seekers = names.toDF("name").selectExpr("name", word.format("name"))
-    offered = choices.selectExpr("choice", "first_seen", word.format("choice")).where("signature <> ''")
-    first = F.expr("min(struct(first_seen, choice)) AS first")
-    if first_only:
-        offered = offered.groupBy("signature", F.length("choice")).agg(first).select("signature", "first.*")
-    lengths = "length(name), length(choice)"
-    score = F.expr(f"{_part_weight(f'least({lengths})', f'greatest({lengths})')} * {WORD_WEIGHT} / 100")
-    pairs = signature_join(seekers, offered, "choice", choice_count).where(score > threshold)
+    words = sides.names.table.selectExpr("*", "explode(array_distinct(split(name, ' '))) AS signature")
+    seekers = words.where("NOT is_right").selectExpr("signature", "id AS left_id", "length(name) AS own")
+    offered = words.where("is_right").selectExpr("signature", "id AS right_id", "length(name) AS other", "first_seen")
+    first = F.expr("min_by(right_id, first_seen) AS right_id")
     if first_only:
-        return pairs.groupBy("name", score).agg(first).select("name", "first.choice")
-    return pairs.select("name", "choice")
+        offered = offered.groupBy("signature", "other").agg(first, F.expr("min(first_seen) AS first_seen"))
+    score = f"{_part_weight('least(own, other)', 'greatest(own, other)')} * {WORD_WEIGHT} / 100"
+    # A word offers one choice per length at most, or else one for each name.
+    crowd = len(sides.lengths[1]) if first_only else sides.names.rows
+    pairs = signature_join(seekers, offered, "right_id", crowd).where(f"{score} > {threshold}D")
+    return (pairs.groupBy("left_id", F.expr(score)).agg(first) if first_only else pairs).select("left_id", "right_id")
 
 
 def _part_weight(shorter: str, longer: str) -> str:

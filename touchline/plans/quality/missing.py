@@ -36,7 +36,9 @@ REPORT_HEADINGS = {
 }
 
 
-def null_profile(spark: SparkSession, source_dir: str, top_n: int = 10) -> DataFrame:
+def null_profile(
+    spark: SparkSession, source_dir: str, top_n: int = 10, crosswalk: DataFrame | None = None
+) -> DataFrame:
     """List the most incomplete columns of each cleaned statistics table and of the conformed valuations."""
     sources = Sources.at(spark, source_dir)
     tables = sources.statistics(full_width=True)
@@ -47,7 +49,8 @@ def null_profile(spark: SparkSession, source_dir: str, top_n: int = 10) -> DataF
         return materialize(missing_counts({CLEANED_PREFIX + name: df for name, df in cleaned.items()}))
 
     def profile_valuations() -> DataFrame:
-        return materialize(missing_counts({CONFORMED_TABLE: conformed_valuations(sources).drop("first_seen")}))
+        conformed = conformed_valuations(sources, crosswalk=crosswalk).drop("first_seen")
+        return materialize(missing_counts({CONFORMED_TABLE: conformed}))
 
     if all(name in sources for name in ("player_valuations", "clubs", "competitions", "player_possession")):
         counts = union_all(concurrently(spark, profile_statistics, profile_valuations))

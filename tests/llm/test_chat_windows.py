@@ -1,14 +1,18 @@
 """All conversations here are made up for the tests."""
 
+from hashlib import sha256
+from itertools import groupby
+from operator import itemgetter
 from random import Random
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tests.llm.corpus import prose, with_clashes
+from tests.llm.corpus import prose, sample_rows, with_clashes
+from touchline.llm.chat_digests import read_back
 from touchline.llm.chat_windows import Budget, ChatTemplate, format_chats
-from touchline.llm.jobs import PIECE_TOKENIZER
+from touchline.llm.jobs import PIECE_TOKENIZER, read_table
 from touchline.llm.vocabularies import TokenizerFile
 
 TEMPLATE = ChatTemplate()
@@ -107,3 +111,17 @@ def test_an_empty_table_and_an_impossible_history(spark):
     assert windows_of(spark, []) == []
     with pytest.raises(ValueError, match="history_turns"):
         windows_of(spark, [], budget=Budget(history_turns=-1))
+
+
+@pytest.mark.parametrize("segment_turns", [256, 3])
+def test_the_sample_conversations_read_back_to_their_digests(spark, small_dir, segment_turns):
+    expected, turns = [], sorted(sample_rows(small_dir, "conversations"), key=itemgetter("conv_id", "turn"))
+    for conv_id, own in groupby(turns, itemgetter("conv_id")):
+        said = [(turn["role"], turn["text"]) for turn in own]
+        whole = "".join(f"{role}\n{text}\n" for role, text in said)
+        answers = "".join(text for role, text in said if role == "assistant")
+        digests = [sha256(text.encode()).hexdigest() for text in (whole, answers)]
+        expected.append((conv_id, len(said), digests[0], len(answers), digests[1]))
+    table = read_table(spark, small_dir, "conversations")
+    windows = format_chats(table, PIECE_TOKENIZER, Budget(600), segment_turns=segment_turns)
+    assert sorted(row[:5] for row in read_back(windows).collect()) == expected

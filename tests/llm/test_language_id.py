@@ -1,4 +1,5 @@
 import zlib
+from collections import Counter
 from random import Random
 
 import numpy as np
@@ -6,7 +7,7 @@ import pytest
 
 from tests.llm.corpus import documents, odd_documents, prose, sample_rows
 from touchline.llm.jobs import document_languages
-from touchline.llm.language_id import Ngrams, drop_rejected, fit_language_model
+from touchline.llm.language_id import MAX_LANGUAGES, RARE_SHARE, Ngrams, drop_rejected, fit_language_model
 
 
 def predictions(table, model):
@@ -46,6 +47,40 @@ def test_a_language_of_two_scripts_gets_a_centroid_for_each_and_strangers_are_re
     assert stranger[0] in model.languages and stranger[2]
 
 
+def test_scores_equal_dense_tfidf_cosines(spark):
+    random, syllables = Random(5), {"aa": "ta ko mi", "bb": "el us ko"}
+    training = {language: [prose(random, 9, own) for _ in range(8)] for language, own in syllables.items()}
+    unseen = [prose(random, 6, own) for own in [*syllables.values(), "ta el xy"]]
+
+    def grams(text):
+        return Counter(f" {text} "[start : start + size] for size in (1, 2, 3) for start in range(len(text) + 3 - size))
+
+    def unit(vector):
+        return vector / np.linalg.norm(vector)
+
+    texts = sum(training.values(), [])
+    terms = sorted(set().union(*map(grams, texts + unseen)))
+    idf = 1 - np.log(np.mean([[term in grams(text) for term in terms] for text in texts], axis=0) + RARE_SHARE)
+
+    def dense(text):
+        counts = np.array([grams(text)[term] for term in terms])
+        return unit((counts > 0) * (1 + np.log(counts.clip(1))) * idf)
+
+    centroids = {language: unit(sum(map(dense, own))) for language, own in training.items()}
+    expected = [max((dense(text) @ centroid, language) for language, centroid in centroids.items()) for text in unseen]
+    model = fit_language_model(documents(spark, texts, lang=["aa"] * 8 + ["bb"] * 8), bits=20)
+    found = predictions(documents(spark, unseen), model)
+    assert [(pytest.approx(score, abs=1e-5), language) for language, score, _ in found] == expected
+
+
+def test_a_tie_goes_to_the_first_language_and_too_many_are_refused(spark):
+    table = documents(spark, ["same words"] * 2, lang=["b", "a"])
+    assert [language for language, *_ in predictions(table, fit_language_model(table))] == ["a", "a"]
+    labels = list(map(str, range(MAX_LANGUAGES + 1)))
+    with pytest.raises(ValueError, match="at most"):
+        fit_language_model(documents(spark, ["word"] * len(labels), lang=labels))
+
+
 def test_odd_rows(spark):
     table = odd_documents(spark)
     model = fit_language_model(table)

@@ -123,7 +123,7 @@ def format_chats(
                 window = _assemble(span, first_new, budget, template)
                 yield {"conv_id": conv_id, "is_shared": first_turn is not None, **window}
 
-    assemble = _over_rows(format_windows, schema)
+    assemble = over_rows(format_windows, schema)
     long = measure(turns.groupBy("conv_id").count().where(F.col("count") > segment_turns).drop("count"))
     whole = join_groups(turns, long.for_join(), ["conv_id"], "left_anti").selectExpr("*", "bigint(NULL) AS first_turn")
     whole = whole.repartition("conv_id").sortWithinPartitions("conv_id", *order)
@@ -151,7 +151,7 @@ def _dealt_by_window(turns: DataFrame, budget: Budget) -> DataFrame:
     role = F.when(F.col("role").isin(SYSTEM, ASSISTANT), F.col("role")).alias("role")
     counts = turns.select("conv_id", "position", role, "tokens").repartition("conv_id")
     schema = T.StructType([turns.schema["conv_id"], *T.StructType.fromDDL("first_turn long, positions array<long>")])
-    spans = counts.sortWithinPartitions("conv_id", "position").mapInArrow(_over_rows(choose, schema), schema)
+    spans = counts.sortWithinPartitions("conv_id", "position").mapInArrow(over_rows(choose, schema), schema)
     seats = carry_over(spans).select("conv_id", "first_turn", F.explode("positions").alias("position"))
     # Every window of a conversation asks for its system turn. As a struct, a null id is a key like any other.
     key = F.struct("conv_id", "position").alias("key")
@@ -159,7 +159,8 @@ def _dealt_by_window(turns: DataFrame, budget: Budget) -> DataFrame:
     return seated.repartition("conv_id", "first_turn").sortWithinPartitions("conv_id", "first_turn", "position")
 
 
-def _over_rows(step: Callable[[Rows], Rows], schema: T.StructType) -> Callable[[Batches], Batches]:
+def over_rows(step: Callable[[Rows], Rows], schema: T.StructType) -> Callable[[Batches], Batches]:
+    """A function for `mapInArrow` that streams a partition's rows through `step`."""
     arrow_schema = to_arrow_schema(schema)
 
     def run(batches: Batches) -> Batches:

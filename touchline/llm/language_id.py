@@ -112,6 +112,7 @@ def fit_language_model(
     Document frequencies and rejection thresholds come from all such rows, repeats included. The centroids come
     from spherical k-means on at most `sample_per_language` distinct texts of each language, chosen by their
     hash. Other columns are ignored, and a table without such rows gives a model that knows no language.
+    More than MAX_LANGUAGES languages are a ValueError, since the centroids travel to every task.
     """
     ngrams = Ngrams(bits)
     rows = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))

@@ -39,7 +39,8 @@ def score_documents(
     Returns, for every input row, `doc_id`, `held_out`, `n_tokens`, `n_known` (tokens seen in training),
     `train_tokens`, `base_score` (of an add-one word unigram model, for comparison), `score` and `perplexity`.
     Null text is empty, and so is just the end token. A row whose `held_out` is null trains. Repeated rows and
-    null ids count like any other, an empty table gives no rows, and other columns are ignored.
+    null ids count like any other, an empty table gives no rows, and other columns are ignored. A very long word is
+    scored whole, which takes some seconds per 100 kB in each pass.
     """
     held_out = F.lit(False) if held_out is None else held_out.eqNullSafe(True)
     words = carry_over(count_units(documents, split_words, ~held_out))

@@ -46,6 +46,12 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """The one folder that holds all intermediate results of this application. Remove it once that has ended."""
+    shared_folder(spark)
+    return spark.sparkContext.getCheckpointDir()
+
+
 def output_folder(spark: SparkSession, job: str, requested: str | None = None) -> str:
     """Where a job writes: the folder asked for, or else a new one inside the shared folder."""
     return requested or f"{shared_folder(spark).rstrip('/')}/{job}-{uuid.uuid4().hex[:12]}"
@@ -63,7 +69,7 @@ def carry_over(df: DataFrame) -> DataFrame:
     A checkpoint inherits its plan's size estimate. Joins multiply that in every iteration, until
     the arithmetic alone stalls the planner, whereas files have their true size.
     """
-    path = output_folder(df.sparkSession, "iteration")
+    path = f"{scratch_folder(df.sparkSession)}/table-{uuid.uuid4().hex[:12]}"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 

@@ -6,6 +6,9 @@ SPELL = ("player", "season", "squad", "comp")
 FIRST_SEASON = 2018
 COHORT_SIZE = 8000
 
+# The schema in which tables and views are published, unless a job is given another.
+SCHEMA = "football"
+
 # Slugs of the five major leagues in the market source, and their display names.
 MAJOR_LEAGUES = {
     "premier-league": "Premier League",

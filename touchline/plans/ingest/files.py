@@ -67,6 +67,11 @@ def read_players(spark: SparkSession, source_dir: str) -> DataFrame:
     return csv_scan(spark, source_dir, SCHEMAS["players"]).select(*PLAYER_COLUMNS)
 
 
+def number_players(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Read a players export with each record's `record_no`, in many tasks even if agents' names span lines."""
+    return csv_scan_numbered(spark, source_dir, columns_of("players", *PLAYER_COLUMNS), number="record_no")
+
+
 def infer_folder_types(spark: SparkSession, source_dir: str) -> DataFrame:
     """Work out the column types of every CSV table in a folder from its text alone."""
     paths = find_tables(spark, source_dir, suffix=".csv")

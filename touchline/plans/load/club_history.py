@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from touchline.operators.joins import lookup_join, semi_join_keys
+from touchline.operators.joins import KeySet, lookup_join
 from touchline.operators.ranking import dedup_keep_last
 from touchline.plans.market import dated
 from touchline.runtime import materialize, measure
@@ -34,8 +34,7 @@ class ClubHistory:
         if not self.table.exists():
             self.table.upsert(_with_spells(days.table))
             return
-        players = days.table.select("player_id").distinct().hint(days.join_strategy())
-        stored = materialize(self.table.read(lambda rows: semi_join_keys(rows, players, ["player_id"])))
+        stored = materialize(self.table.read(KeySet(days, ["player_id"]).keep))
         merged = dedup_keep_last(stored.drop("spell").unionByName(days.table), PLAYER_DAY, ["row_order"])
         changes = measure(_with_spells(merged).exceptAll(stored))
         if changes.rows:

@@ -1,13 +1,14 @@
 """Selecting the valued player-seasons whose statistics are most complete."""
 
 import logging
+import math
 from collections.abc import Callable, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from touchline.football import CLUB_ALIASES, COHORT_SIZE, PLAYER_SEASON
+from touchline.football import CLUB_ALIASES, COHORT_SIZE, PLAYER_SEASON, SPELL
 from touchline.functions.arithmetic import percent
 from touchline.functions.casts import season_label
 from touchline.operators.columns import drop_null_rows, unpivot_values
@@ -19,14 +20,15 @@ from touchline.plans.load.cleaning import CLEANED_PREFIX, DETAILS, REQUIRED, Cle
 from touchline.plans.load.valuations import conform, resolved_clubs, with_player_names
 from touchline.plans.market import named_players, valued_seasons
 from touchline.plans.mart.build import source_mart
-from touchline.runtime import Measured, concurrently, measure, output_folder
+from touchline.runtime import Measured, concurrently, for_each, measure, output_folder
 from touchline.sources.catalog import Sources
-from touchline.sources.stored import CsvTable, withdraw_others, write_tables
+from touchline.sources.stored import CsvTable, ParquetTable, withdraw_others, write_tables
 
 log = logging.getLogger(__name__)
 
 SELECTED_PREFIX = "selected_" + CLEANED_PREFIX
 SELECTED_VALUATIONS = "selected_valuations"
+VALUED_PREFIX = "valued_"
 
 
 def completeness_scores(cleaned_rows: DataFrame, valued: DataFrame) -> DataFrame:
@@ -76,8 +78,11 @@ class Cohort(NamedTuple):
     pairs: Measured
 
     @classmethod
-    def select(cls, sources: Sources, size: int = COHORT_SIZE) -> "Cohort":
-        """Clean and score the statistics, and pick the `size` most complete valued player-seasons."""
+    def select(cls, sources: Sources, size: int | Callable[[int], int] = COHORT_SIZE) -> "Cohort":
+        """Clean and score the statistics, and pick the `size` most complete valued player-seasons.
+
+        The size may be a function of the number of those that are eligible.
+        """
         statistics, cleaner, valued = concurrently(
             sources.spark,
             lambda: sources.statistics(full_width=True),
@@ -85,6 +90,7 @@ class Cohort(NamedTuple):
             lambda: valued_seasons(sources),
         )
         scores = measure(completeness_scores(cleaned_null_counts(statistics, cleaner), valued))
+        size = size(scores.rows) if callable(size) else size
         return cls(sources, statistics, cleaner, scores, measure(most_complete(scores.table, size)))
 
     def selected_statistics(self, then: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> Family:
@@ -160,6 +166,22 @@ def select_cohort(
     return cohort.pairs.table
 
 
+def cohort_by_share(spark: SparkSession, source_dir: str, share: float = 0.5) -> DataFrame:
+    """Rank the most complete `share` of the valued player-seasons, a cohort that grows with the sources."""
+    if not 0 <= share <= 1:
+        raise ValueError(f"The share must lie between 0 and 1, not {share}")
+    return Cohort.select(Sources.at(spark, source_dir), lambda eligible: math.ceil(share * eligible)).pairs.table
+
+
+def valued_statistics(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store every statistics table cut to the player-seasons that have a valuation. Returns the keys of all rows."""
+    sources, folder = Sources.at(spark, source_dir), output_folder(spark, "valued_statistics", output_dir)
+    cut = within(sources.statistics(full_width=True), KeySet(measure(valued_seasons(sources)), PLAYER_SEASON))
+    withdraw_others(spark, folder, VALUED_PREFIX, [VALUED_PREFIX + name for name in cut])
+    stored = for_each(spark, cut, lambda name: ParquetTable(spark, folder, VALUED_PREFIX + name).store(cut[name]))
+    return stack(stored, ["row_order", *SPELL]).drop("table_no")
+
+
 def strict_cohort(spark: SparkSession, source_dir: str, size: int = COHORT_SIZE) -> DataFrame:
     """Pick the most complete player-seasons among those that all statistics tables hold.
 

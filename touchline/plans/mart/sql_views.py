@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from touchline.football import COMPARISON_METRICS, ROLE_METRICS
+from touchline.football import COMPARISON_METRICS, ROLE_METRICS, SCHEMA
 from touchline.functions.text import literal, quoted
 from touchline.operators.family import Family, stack
 from touchline.plans.mart.build import MART_TABLE, source_mart
@@ -18,7 +18,6 @@ from touchline.sources.catalog import Sources
 from touchline.sources.named import NamedTable, define_view
 from touchline.sources.stored import ParquetTable, write_tables
 
-SCHEMA = "football"
 METRICS_TABLE, PAIRS_TABLE = "role_metrics", "age_pairs"
 VIEW_TABLES = (MART_TABLE, METRICS_TABLE, PAIRS_TABLE)
 

@@ -22,6 +22,7 @@ MISSING_TOKENS = (
 
 # With a Unicode non-character as its null marker, Spark tells a bare empty field from a quoted one.
 FIELD_OPTIONS = {"escape": '"', "nullValue": "\uffff"}
+FILE_OPTIONS = {**FIELD_OPTIONS, "header": "true", "multiLine": "true", "enforceSchema": "false", "mode": "FAILFAST"}
 
 
 def csv_sink(df: DataFrame, path: str) -> None:
@@ -59,7 +60,7 @@ def csv_reader(spark: SparkSession, multiline: bool = True) -> DataFrameReader:
 
     Allowing for quoted line breaks makes each file one task, which suits the many files that Spark writes.
     """
-    return spark.read.options(header=True, multiLine=multiline, enforceSchema=False, mode="FAILFAST", **FIELD_OPTIONS)
+    return spark.read.options(**FILE_OPTIONS).option("multiLine", multiline)
 
 
 def csv_text(spark: SparkSession, path: str, names: Sequence[str] | None = None) -> DataFrame:

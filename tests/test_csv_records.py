@@ -14,7 +14,7 @@ from tests.compare import assert_same_rows, final_plan, rows_of, stated_rows
 from tests.tables import read_table, write_sources
 from touchline.plans.load.warehouse import DamagedExport, load_damaged_exports
 from touchline.sources.csv_damage import screen_csv
-from touchline.sources.csv_files import MISSING_TOKENS, csv_scan_numbered, csv_text
+from touchline.sources.csv_files import MISSING_TOKENS, csv_scan, csv_scan_numbered, csv_text
 from touchline.sources.csv_records import csv_records
 from touchline.sources.schemas import SCHEMAS
 from touchline.sources.stored import CsvTable, ParquetTable
@@ -77,6 +77,11 @@ def test_files_with_breaks_are_still_held_to_their_header(spark, tmp_path, other
         csv_text(spark, str(tmp_path), TEXTS.names).collect()
 
 
+def test_a_filter_on_a_number_never_meets_the_header(spark, tmp_path):
+    (tmp_path / "t.csv").write_text('n,text\n1,"two\nlines"\n2,plain\n')
+    assert rows_of(csv_scan(spark, f"{tmp_path}/t.csv").where("n > 1")) == [(2, "plain")]
+
+
 def test_damage_is_padded_nulled_or_quarantined_with_its_place(spark, tmp_path):
     lines = ["n,text,x,k", '1,"a,\nb",1e3,7.0', "2,short", '3,"c,\nd",1,2,', "x,lost,1,2", ",lost,?,2,too,long"]
     lines += ["4,NA,N/A,", "5,12x,12d,1.5", f"6,,-Infinity,{2**31}"]

@@ -157,8 +157,9 @@ def _text_by_piece(spark: SparkSession, path: str, names: Sequence[str] | None =
         schema = T.StructType([T.StructField(name, T.StringType()) for name in names])
         text = csv_reader(spark, multiline=False).schema(schema).csv(path)
         return text.selectExpr("*", PIECE, "monotonically_increasing_id() AS _id")
-    records = data_records(spark, path, names).select(parse_fields(len(names)).alias("fields"), "_piece", "_id")
-    return records.select("fields.*", "_piece", "_id").toDF(*names, "_piece", "_id")
+    # Through a generator no later filter is pushed, where it would parse every record again, headers included.
+    fields = F.inline(F.array(parse_fields(len(names))))
+    return data_records(spark, path, names).select(fields, "_piece", "_id").toDF(*names, "_piece", "_id")
 
 
 def _text_schema(width: int) -> T.StructType:

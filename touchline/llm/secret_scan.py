@@ -52,7 +52,8 @@ def starter_findings(spark: SparkSession, dictionary: list[str], lines: int = 30
             ]
             yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
-    return spark.range(lines, numPartitions=_TRAINING_TASKS).mapInArrow(make_up, _LABELLED)
+    # Stored, because a task that made them up and described them too would leave a second Python worker behind.
+    return carry_over(spark.range(lines, numPartitions=_TRAINING_TASKS).mapInArrow(make_up, _LABELLED))
 
 
 class SecretScanner(NamedTuple):

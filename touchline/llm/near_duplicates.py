@@ -6,9 +6,9 @@ of thousands of near copies from turning into millions of pairs, though nothing
 1. Exact copies are reduced to one text.
 2. A text that shares a bucket joins the lowest id in any of its buckets. Such a family is cut into
    blocks of bounded size, and one task links all texts of a block. Most buckets are settled by that.
-3. Where a bucket still spans several blocks and groups, its groups count their rarest shingles: those that
-   no other has. A text with too many to reach the threshold leaves the bucket, so pages that merely share a
-   template never travel. This is done before each of the next two steps.
+3. If the buckets that still span several blocks and groups call for many visits, their groups first count
+   their rarest shingles: those that no other has. A text with too many to reach the threshold leaves, so
+   pages that merely share a template never travel. This is weighed before each of the next two steps.
 4. One text of each group visits a block of the bucket's leading group. That joins the blocks of a large
    family at linear cost.
 5. Every text that is still outside its bucket's leading group visits the bucket's other blocks. After
@@ -27,11 +27,14 @@ from touchline.llm.batches import Batches, slices, starts_of, text_or_empty
 from touchline.llm.frames import match_rows, text_digest
 from touchline.llm.superminhash import band_keys, hashed_shingle_sets, shingle_set, signatures
 from touchline.llm.union_find import UnionFind, lowest_reachable
+from touchline.llm.words import scramble
 from touchline.operators.joins import join_groups, skewed_lookup
 from touchline.runtime import Measured, carry_over, lookup_table, measure
 
 # What a text weighs in a block beside its shingles, which bounds the number of tiny texts there.
 _TEXT_WEIGHT = 64
+# Up to so many encounters per text, visiting costs less than counting shingles to avoid it.
+_AFFORDABLE_ENCOUNTERS = 8
 
 
 class Similarity(NamedTuple):
@@ -85,13 +88,12 @@ def _groups(documents: DataFrame, similarity: Similarity) -> DataFrame:
 
     texts = carry_over(_link_blocks(rows.join(_place(distinct, similarity), ["doc_id", "digest"]), similarity))
     members = texts.select("doc_id", "block", "weight", "buckets", "component_id")
-    contenders = members
+    contenders = members.withColumn("is_anchor", F.lit(True))
     for plan_visits in (_bridging_visits, _remaining_visits):
-        hopeful = _contenders(texts, measure(_unsettled_members(contenders)), similarity)
-        if not hopeful.rows:
-            break
-        contenders = hopeful.table
         cells = measure(_unsettled_cells(contenders))
+        if cells.rows and _encounters(cells.table) > _AFFORDABLE_ENCOUNTERS * contenders.count():
+            contenders = _contenders(texts, measure(_unsettled_members(contenders)), similarity).table
+            cells = measure(_unsettled_cells(contenders))
         if not cells.rows:
             break
         links = measure(_visit(texts, contenders, plan_visits(contenders, cells.table), similarity).distinct())
@@ -157,6 +159,13 @@ def _link_blocks(placed: DataFrame, similarity: Similarity) -> DataFrame:
     return placed.groupBy("block").applyInArrow(link, schema)
 
 
+def _encounters(cells: DataFrame) -> float:
+    """How often, over all buckets, a group would have to meet a block."""
+    blocks = cells.groupBy("bucket", "block").count()
+    buckets = blocks.groupBy("bucket").agg(F.expr("double(sum(count)) * (count(1) - 1) AS encounters"))
+    return buckets.agg(F.sum("encounters")).first()[0]
+
+
 def _unsettled_members(members: DataFrame) -> DataFrame:
     """The members of `buckets` that span several blocks and groups, with just those."""
     own = ["doc_id", "block", "weight", "component_id"]
@@ -179,8 +188,9 @@ def _contenders(texts: DataFrame, involved: Measured, similarity: Similarity) ->
     def hold(batches: Batches) -> Batches:
         for batch in slices(batches):
             shingles, sizes = hashed_shingle_sets(batch["text"], similarity.shingle_words)
-            held = pa.table({"shingle": shingles.view(np.int64), "holder": np.repeat(batch["component_id"], sizes)})
-            yield from held.group_by(held.column_names, use_threads=False).aggregate([]).to_batches()
+            holders = np.repeat(batch["component_id"].to_numpy(), sizes)
+            _, distinct = np.unique(shingles ^ scramble(holders.view(np.uint64)), return_index=True)
+            yield pa.record_batch({"shingle": shingles.view(np.int64)[distinct], "holder": holders[distinct]})
 
     own_texts = texts.select("doc_id", "text").join(involved.for_join().select("doc_id", "component_id"), "doc_id")
     held = carry_over(own_texts.mapInArrow(hold, "shingle long, holder long").distinct())

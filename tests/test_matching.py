@@ -23,7 +23,8 @@ from touchline.operators.matching.similar_names import (
     similar_name_candidates,
     similar_names,
 )
-from touchline.operators.matching.weighted_candidates import Sides, form_meetings, weighted_candidates
+from touchline.operators.matching.vocabulary import Vocabulary
+from touchline.operators.matching.weighted_candidates import Sides, form_meetings, name_forms, weighted_candidates
 from touchline.plans.linking.clubs import resolve_club_names
 from touchline.plans.linking.learned import learned_player_linkage
 from touchline.plans.linking.spellings import approx_player_name_match, player_name_clusters, player_name_match
@@ -190,6 +191,38 @@ def test_names_made_of_common_words_get_every_match_and_their_best(spark, thresh
     assert_same_rows(fuzzy_best_match(official, "name", choices, threshold).drop("spelling"), best.values())
 
 
+@pytest.mark.parametrize("most_bits", [64, 1 << 20])
+def test_a_vocabulary_denies_nothing_of_its_own_side_however_full_it_is(spark, most_bits):
+    rng = random.Random(3)
+    spellings = [[f"{invented_word(rng)} {invented_word(rng)}" for _ in range(200)] for _ in range(2)]
+    spellings[0] += ["z\x1fa\xa0 b", " 𝒜 \uffee é "]
+    left, right = (name_frame(spark, side) for side in spellings)
+    sides = Sides.of(left.drop("place"), cleaned_choices(right, "name", "place", ()))
+    for vocabulary, own, others in zip(Vocabulary.by_side(sides.names, most_bits), spellings, spellings[::-1]):
+        assert all(text in vocabulary for name in own for text in (name, " ".join(sorted(name.split())), *name.split()))
+        assert most_bits == 64 or sum(name in vocabulary for name in others) < 5
+
+
+def test_windows_and_words_that_the_other_side_lacks_are_not_indexed(spark):
+    rng = random.Random(5)
+    squads = sorted({f"{invented_word(rng)} {invented_word(rng)}"[: rng.randint(12, 17)] for _ in range(100)})
+    official = [f"{invented_word(rng)} {invented_word(rng)} {squad} {invented_word(rng)}" for squad in squads]
+    df, choices = name_frame(spark, official), cleaned_choices(name_frame(spark, squads), "name", "place", ())
+    # Each official name has about 300 windows and 32 sets of words.
+    assert name_forms(Sides.of(df.drop("place"), choices), 85).count() < 60 * len(official)
+    scored = [(a, b, float(brute_force.weighted_ratio(a, b))) for a, b in zip(official, squads)]
+    assert_same_rows(fuzzy_best_match(df, "name", choices, 85).drop("spelling"), scored)
+
+
+def test_a_name_that_equals_a_choice_is_not_sought_but_its_choice_stays_on_offer(spark):
+    choices = cleaned_choices(name_frame(spark, ["Westvale Town", "Westvale", "FC Westvale"]), "name", "place", ["FC"])
+    official = name_frame(spark, ["Westvale", "Westvales"]).drop("place")
+    candidates = weighted_candidates(Sides.of(official, choices), 85, best_only=True)
+    assert [row.choice for row in candidates.where("name = 'Westvale'").collect()] == ["Westvale"]
+    expected = [("Westvale", "Westvale", "Westvale", 100.0), ("Westvales", "Westvale", "Westvale", 1600 / 17)]
+    assert_same_rows(fuzzy_best_match(official, "name", choices, 85), expected)
+
+
 def test_only_five_aliases_apply_unless_the_load_is_given_others(spark, tmp_path):
     rows = {
         "players": [player(1, "Ana", "Lee")],

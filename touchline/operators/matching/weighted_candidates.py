@@ -2,11 +2,11 @@
 
 That score is the best of several plain comparisons, each of one form of the first name with one form of the second:
 the names as they are, their sorted words, their shared words first, or a window of the longer name. Every name lists
-the forms that it could be compared by, and the segment index joins those. One more way to pass needs only a shared
-word and unlike lengths, and `sharing_a_word` lists those pairs.
+the forms that the other side's `Vocabulary` does not rule out, and the segment index joins those. One more way to pass
+needs only a shared word and unlike lengths, and `sharing_a_word` lists those pairs.
 """
 
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Container, Iterator
 from itertools import combinations, islice
 from typing import NamedTuple
 
@@ -24,6 +24,7 @@ from touchline.functions.similarity import (
 )
 from touchline.operators.matching.blocks import signature_join
 from touchline.operators.matching.segment_index import measure_lengths, segment_join
+from touchline.operators.matching.vocabulary import Vocabulary
 from touchline.runtime import Measured
 
 # A name of more words has too many sets of them, and meets every name that shares any one.
@@ -39,6 +40,7 @@ class Sides(NamedTuple):
     """The distinct names of both sides in one table, and the `lengths` that occur on the left and on the right.
 
     Each `name` has an `id`. One that `is_right` also has the `first_seen` place and `spelling` of its first choice.
+    A name that both sides have stands once for each, and `is_twin`.
     """
 
     names: Measured
@@ -49,10 +51,20 @@ class Sides(NamedTuple):
         """From a one-column table of names, and rows of `choice`, `first_seen` and `spelling`."""
         left = names.toDF("name").selectExpr("name", "false AS is_right", "NULL AS first")
         both = left.union(choices.selectExpr("choice", "true", "struct(first_seen, spelling)")).where("name <> ''")
-        distinct = both.groupBy("name", "is_right").agg(F.expr("min(first) AS first"))
-        numbered = distinct.selectExpr("name", "is_right", "monotonically_increasing_id() AS id", "first.*")
+        sides = F.array_distinct(F.array(F.min("is_right"), F.max("is_right"))).alias("sides")
+        distinct = both.groupBy("name").agg(F.min("first").alias("first"), sides)
+        sided = distinct.selectExpr("*", "size(sides) = 2 AS is_twin", "explode(sides) AS is_right")
+        numbered = sided.selectExpr("name", "is_right", "monotonically_increasing_id() AS id", "is_twin", "first.*")
         return cls(*measure_lengths(numbered, "name"))
 
+    def twins(self) -> DataFrame:
+        """A `left_id` and `right_id` that pair each name of both sides with itself."""
+        return self.names.table.where("is_twin AND is_right").selectExpr("id AS left_id", "id AS right_id")
+
+    def without_twins(self) -> "Sides":
+        """All choices, and only those names that equal none of them."""
+        return self._replace(names=self.names._replace(table=self.names.table.where("is_right OR NOT is_twin")))
+
     def named(self, pairs: DataFrame) -> DataFrame:
         """Pairs of `left_id` and `right_id` with their `name` and `choice`, and what is known of the choice."""
         names = self.names.for_join()
@@ -62,53 +74,67 @@ class Sides(NamedTuple):
 
 
 def weighted_candidates(sides: Sides, threshold: float, best_only: bool = False) -> DataFrame:
-    """The distinct `named` pairs that must be scored to find all matches, or each name's best."""
-    close = form_meetings(sides, threshold).where("may_match").drop("may_match")
-    return sides.named(close.union(sharing_a_word(sides, threshold, best_only)).distinct())
+    """The distinct `named` pairs that must be scored to find all matches, or each name's best.
+
+    Only equal names score 100, so the best choice of a name that has a twin is known without a search.
+    """
+    sought = sides.without_twins() if best_only else sides
+    close = form_meetings(sought, threshold).where("may_match").drop("may_match")
+    found = close.union(sharing_a_word(sought, threshold, best_only))
+    return sides.named((found.union(sides.twins()) if best_only else found).distinct())
 
 
 def form_meetings(sides: Sides, threshold: float) -> DataFrame:
     """Every meeting of two names' forms in the segment index."""
-    threshold, lengths = require_threshold(threshold), sides.lengths
+    return segment_join(name_forms(sides, threshold))
+
+
+def name_forms(sides: Sides, threshold: float) -> DataFrame:
+    """The `forms` of all names, as `segment_join` takes them."""
+    threshold, lengths, vocabularies = require_threshold(threshold), sides.lengths, Vocabulary.by_side(sides.names)
 
     def list_forms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = (
             (number, is_right, *form)
             for batch in batches
             for name, is_right, number, *_ in batch.itertuples(index=False)
-            for form in forms(name, is_right, lengths[not is_right], threshold)
+            for form in forms(name, is_right, lengths[not is_right], vocabularies[not is_right], threshold)
         )
         while some := list(islice(rows, FORMS_AT_ONCE)):
             yield pd.DataFrame(some, columns=["id", "is_right", *FORM_COLUMNS])
 
     schema = ", ".join(["id long", "is_right boolean", *map(" ".join, FORM_COLUMNS.items())])
     listed = sides.names.spread(TYPICAL_FORMS).mapInPandas(list_forms, schema)
-    return segment_join(listed.selectExpr("* EXCEPT (way)", "xxhash64(way, threshold) AS block"))
+    return listed.selectExpr("* EXCEPT (way)", "xxhash64(way, threshold) AS block")
 
 
-def forms(name: str, is_right: bool, other_lengths: Collection[int], threshold: float) -> Iterator[Form]:
+def forms(
+    name: str, is_right: bool, other_lengths: Collection[int], theirs: Container[str], threshold: float
+) -> Iterator[Form]:
     """The forms of a name: each with the way in which it is compared, and the plain score that it must exceed.
 
-    A way that treats the two names differently is told apart by which side plays the first part.
+    A way that treats the two names differently is told apart by which side plays the first part. `theirs` holds
+    at least the other side's names, sorted names and words.
     """
     words = sorted(name.split())
     yield "whole", name, threshold, False
     if (needed := _needed(threshold, WORD_WEIGHT)) < 100:
         yield "sorted", " ".join(words), needed, False
-        yield from ((way, text, needed, False) for way, text in _by_words(sorted(set(words)), is_right))
+        yield from ((way, text, needed, False) for way, text in _by_words(sorted(set(words)), is_right, theirs))
 
     near = [length for length in other_lengths if LONGER * length <= len(name) <= FAR_LONGER * length]
     far = [length for length in other_lengths if FAR_LONGER * length < len(name)]
     for way, text, word_weight in (("plain", name, 100), ("sorted", " ".join(words), WORD_WEIGHT)):
         for weight, widths in ((PART_WEIGHT, near), (FAR_PART_WEIGHT, far)):
             if (needed := _needed(threshold, weight * word_weight / 100)) < 100:
-                yield from _by_parts(way, text, needed, widths, is_right)
+                yield from _by_parts(way, text, needed, widths, is_right, theirs)
 
 
-def _by_words(words: list[str], is_right: bool) -> Iterator[tuple[str, str]]:
+def _by_words(words: list[str], is_right: bool, theirs: Container[str]) -> Iterator[tuple[str, str]]:
     """For each set of words that a partner might share: those words alone, and followed by the others."""
-    for count in range(len(words) + 1 if len(words) <= MOST_WORDS else 2):
-        for shared in combinations(words, count):
+    on_offer = [word for word in words if word in theirs]
+    for count in range(len(on_offer) + 1 if len(words) <= MOST_WORDS else 2):
+        for shared in combinations(on_offer, count):
             core = " ".join(shared)
             led = " ".join([*shared, *(word for word in words if word not in shared)])
             if not shared or len(words) <= MOST_WORDS:
@@ -118,13 +144,17 @@ def _by_words(words: list[str], is_right: bool) -> Iterator[tuple[str, str]]:
                 yield f"{not is_right} core {core}", led if len(words) <= MOST_WORDS else core
 
 
-def _by_parts(way: str, text: str, needed: float, widths: Collection[int], is_right: bool) -> Iterator[Form]:
+def _by_parts(
+    way: str, text: str, needed: float, widths: Collection[int], is_right: bool, theirs: Container[str]
+) -> Iterator[Form]:
     """A text as the shorter name, and as the longer one its windows of these widths and its overhung ends."""
     yield f"{is_right} inside {way}", text, needed, True
     yield f"{is_right} at an end {way}", text, needed, False
     for width in widths:
+        may_differ = 100 * (width - 1) > needed * width
         for window in {text[start : start + width] for start in range(len(text) - width + 1)}:
-            yield f"{not is_right} inside {way}", window, needed, True
+            if may_differ or window in theirs:
+                yield f"{not is_right} inside {way}", window, needed, True
     for size in {size for width in widths for size in range(int(width * needed / (200 - needed)) + 1, width)}:
         for end in {text[:size], text[-size:]}:
             yield f"{not is_right} at an end {way}", end, needed, False

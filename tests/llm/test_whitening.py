@@ -8,7 +8,7 @@ import pytest
 from tests.llm.corpus import sample_rows, with_clashes
 from touchline.llm.eigenpairs import leading_eigenpairs
 from touchline.llm.jobs import whitened_embeddings
-from touchline.llm.whitening import whiten_embeddings, whitening_report
+from touchline.llm.whitening import distinct_vectors, whiten_embeddings, whitening_report
 
 SPECTRA = {
     "nearly flat": np.linspace(68, 58, 64),
@@ -77,6 +77,16 @@ def test_a_deviation_beyond_64_bits_is_null(spark):
     assert sorted((row.deviation, round(row.whitened, 9)) for row in rows) == [(None, -1), (None, 1)]
 
 
+def test_integer_vectors_are_told_apart_and_summed_beyond_the_digits_of_a_double(spark):
+    vectors = [[2**63 - 1, -(2**63), -1], [2**63 - 2, -(2**63), -1], [2**63 - 2, -(2**63), -1], [5]]
+    distinct = distinct_vectors(spark.createDataFrame([(vector,) for vector in vectors], "embedding array<long>"))
+    assert (distinct.n, distinct.exact_sums()) == (3, [2**64 + 2, -(2**64), -2])
+
+
+def test_a_zero_is_the_same_with_either_sign_or_as_padding(spark):
+    assert distinct_vectors(table(spark, [[1.0, 0.0], [1.0, -0.0], [1.0]])).n == 1
+
+
 def test_whitened_vectors_have_the_identity_as_covariance(spark):
     random = np.random.default_rng(3)
     vectors = 1e9 + random.standard_normal((300, 50)) @ random.standard_normal((50, 50))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from touchline.llm.batches import Batches, as_matrix
+from touchline.llm.batches import Batches, as_matrix, raw_bytes
 from touchline.llm.eigenpairs import leading_eigenpairs
 from touchline.llm.frames import is_usable
 from touchline.runtime import carry_over
@@ -62,10 +62,19 @@ def distinct_vectors(embeddings: DataFrame, vector: str = "embedding") -> "Vecto
     """Each usable vector of the column once, padded with zeros to the longest, written out for repeated passes."""
     usable = embeddings.select(F.col(vector).alias("vector")).where(is_usable("vector"))
     width = usable.agg(F.max(F.size("vector"))).first()[0] or 0
+    dtype = np.int64 if isinstance(usable.schema["vector"].dataType.elementType, T.IntegralType) else np.float64
+
+    @F.arrow_udf(T.BinaryType())
+    def pack(vectors: pa.Array) -> pa.Array:
+        # Adding zero turns -0.0 into 0.0, so that equal vectors have equal bytes.
+        entries = pa.py_buffer((as_matrix(vectors, width, dtype) + 0).tobytes())
+        offsets = pa.py_buffer(np.arange(len(vectors) + 1, dtype=np.int32) * (8 * width))
+        return pa.Array.from_buffers(pa.binary(), len(vectors), [None, offsets, entries])
+
     seen = Observation()
-    table = carry_over(usable.select(padded("vector", width).alias("vector")).distinct().observe(seen, F.count("*")))
+    table = carry_over(usable.select(pack("vector").alias("vector")).distinct().observe(seen, F.count("*")))
     (n,) = seen.get.values()
-    return VectorTable(table.coalesce(max(1, n * width // TASK_VALUES)), n, width)
+    return VectorTable(table.coalesce(max(1, n * width // TASK_VALUES)), n, width, dtype)
 
 
 def padded(vector: str, width: int) -> Column:
@@ -74,26 +83,40 @@ def padded(vector: str, width: int) -> Column:
 
 
 class VectorTable(NamedTuple):
-    """`n` rows of a `vector` of one `width`."""
+    """`n` rows of a `vector`, as the bytes of `width` numbers, which reach a task in one copy and not one by one."""
 
     table: DataFrame
     n: int
     width: int
+    dtype: type
 
-    def mean_of(self, summarize: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-        """One pass: add up what `summarize` gives for slices of the rows, flattened, and divide by `n`.
+    def sum_of(self, summarize: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+        """One pass: add up what `summarize` gives for slices of the rows, flattened.
 
         A task emits one sum, and the sums are added by slot in a shuffle, so only the total leaves the cluster.
         """
-        width, step = self.width, max(1, SLICE_VALUES // self.width)
+        width, dtype, step = self.width, self.dtype, max(1, SLICE_VALUES // self.width)
 
         def sum_task(batches: Batches) -> Batches:
             pieces = (batch["vector"].slice(start, step) for batch in batches for start in range(0, len(batch), step))
-            total = np.ravel(sum(summarize(as_matrix(piece, width)) for piece in pieces)).astype(float)
+            matrices = (raw_bytes(piece)[0].view(dtype).reshape(-1, width) for piece in pieces)
+            total = np.ravel(sum(map(summarize, matrices))).astype(float)
             yield pa.record_batch([np.arange(len(total)), total], names=["slot", "value"])
 
         sums = self.table.mapInArrow(sum_task, "slot long, value double").groupBy("slot").agg(F.sum("value"))
-        return sums.toArrow().sort_by("slot")[1].to_numpy() / self.n
+        return sums.toArrow().sort_by("slot")[1].to_numpy()
+
+    def mean_of(self, summarize: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+        """The `sum_of` the rows as doubles, divided by `n`."""
+        return self.sum_of(lambda rows: summarize(rows.astype(float, copy=False))) / self.n
+
+    def exact_sums(self) -> list[int]:
+        """Each dimension's sum of integer vectors. They are added byte by byte, so nothing rounds or overflows."""
+        if not self.width:
+            return []
+        lowest = -(1 << 63)
+        totals = self.sum_of(lambda rows: (rows ^ lowest).astype("<i8").view(np.uint8).sum(axis=0)).reshape(-1, 8)
+        return [self.n * lowest + sum(int(total) << 8 * place for place, total in enumerate(row)) for row in totals]
 
 
 def fit_whitening(vectors: VectorTable, components: int = 16, tolerance: float = 1e-13) -> Whitening:
@@ -173,9 +196,7 @@ def whitening_report(embeddings: DataFrame, components: int = 16, scale: int = 6
 
 def _deviation(vectors: VectorTable) -> Column:
     """The exact sum of (n * x - S)² for an integer `embedding` x."""
-    entries = vectors.table.select(F.posexplode("vector").alias("place", "entry"))
-    totals = entries.groupBy("place").agg(F.sum(F.col("entry").cast("decimal(28,0)"))).orderBy("place")
-    n, sums = vectors.n, [int(total) for _, total in totals.take(vectors.width)]
+    n, sums = vectors.n, vectors.exact_sums()
     quotients, remainders = (np.array([divmod(total, n)[part] for total in sums], np.int64) for part in (0, 1))
 
     def deviation(embeddings: pa.Array) -> pa.Array:

@@ -11,7 +11,7 @@ from touchline.functions.casts import parse_date_year
 from touchline.operators.joins import Dimension, enrich_dimensions, lookup_join
 from touchline.plans.linking.clubs import club_crosswalk, season_squads
 from touchline.plans.market import club_dimension, competition_dimension, league_valuations, player_dimension
-from touchline.runtime import Measured, concurrently, materialize, measure, output_folder
+from touchline.runtime import Measured, concurrently, measure, output_folder
 from touchline.sources.catalog import Sources
 from touchline.sources.stored import CsvTable, ParquetTable, StoredTable
 
@@ -110,14 +110,16 @@ def conform_valuations(
     """Store the named valuations, and those of the major leagues since 2018 with their resolved clubs."""
     sources, folder = Sources.at(spark, source_dir), output_folder(spark, "conform_valuations", output_dir)
 
-    def name_and_store() -> DataFrame:
-        named = materialize(with_player_names(sources["player_valuations"], sources))
+    # Naming the kept valuations again costs less than keeping a copy of all, and neither table waits for the other.
+    def name_and_store() -> None:
+        named = with_player_names(sources["player_valuations"], sources)
         CsvTable(spark, folder, NAMED_TABLE).write(named_valuations(named, sources))
-        return named
 
-    named, clubs = concurrently(spark, name_and_store, lambda: resolved_clubs(sources, aliases, crosswalk))
-    conformed = conform(named, sources, clubs, valued_squads(sources)).drop("first_seen")
-    return store_conformed(conformed, CsvTable(spark, folder, CONFORMED_TABLE))
+    def conform_and_store() -> DataFrame:
+        conformed = conformed_valuations(sources, aliases, crosswalk).drop("first_seen")
+        return store_conformed(conformed, CsvTable(spark, folder, CONFORMED_TABLE))
+
+    return concurrently(spark, conform_and_store, name_and_store)[0]
 
 
 def valuation_rejects(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -150,10 +150,10 @@ def typed_fields(schema: T.StructType, null_values: Sequence[str] = ()) -> list[
 def _text_by_piece(spark: SparkSession, path: str, names: Sequence[str] | None = None) -> DataFrame:
     """Every field as text, with the `_piece` of the file and an `_id` that counts the records within it.
 
-    One scan of the plain lines tells whether any of them ends inside quotes. If none does, Spark can split the files.
+    Every task scans its plain lines until one ends inside quotes. If none does, Spark can split the files.
     """
     names, line = names or csv_reader(spark).csv(path).columns, F.col("value")
-    if not spark.read.text(path).agg(F.max(line.contains('"') & line.rlike(ENDS_IN_QUOTES))).first()[0]:
+    if not spark.read.text(path).where(line.contains('"') & line.rlike(ENDS_IN_QUOTES)).limit(1).count():
         schema = T.StructType([T.StructField(name, T.StringType()) for name in names])
         text = csv_reader(spark, multiline=False).schema(schema).csv(path)
         return text.selectExpr("*", PIECE, "monotonically_increasing_id() AS _id")

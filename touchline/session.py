@@ -12,6 +12,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A load compiles the same few stages for eight tables, more than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Without its number in the class name, a stage that recurs at another place in a plan reuses its compiled code.
+    "spark.sql.codegen.useIdInClassName": "false",
     # Spark describes a plan to its listeners after every adaptive step, and the long form is slow to write out.
     "spark.sql.ui.explainMode": "simple",
     # No job adds classes to its session. An isolated session's tasks would ask over the network for every

@@ -51,23 +51,25 @@ class Whitening(NamedTuple):
         """A vector's whitened coordinates, or null unless it `is_usable`. It is cut or padded to the fitted length."""
 
         def whiten(vectors: pa.Array) -> pa.Array:
-            whitened = self.project(as_matrix(vectors, len(self.origin)))
-            offsets = np.arange(len(vectors) + 1, dtype=np.int32) * whitened.shape[1]
-            return pa.ListArray.from_arrays(offsets, whitened.ravel(), mask=vectors.is_null())
+            return _as_lists(self.project(as_matrix(vectors, len(self.origin))), vectors.is_null())
 
         return F.arrow_udf(whiten, T.ArrayType(T.DoubleType()))(F.when(is_usable(vector), F.col(vector)))
 
 
-def distinct_vectors(embeddings: DataFrame, vector: str = "embedding") -> "VectorTable":
-    """Each usable vector of the column once, padded with zeros to the longest, written out for repeated passes."""
+def distinct_vectors(embeddings: DataFrame, vector: str = "embedding", grid: "Grid | None" = None) -> "VectorTable":
+    """Each usable vector of the column once, padded with zeros to the longest, written out for repeated passes.
+
+    With a `grid`, the vectors are first moved onto it.
+    """
     usable = embeddings.select(F.col(vector).alias("vector")).where(is_usable("vector"))
     width = usable.agg(F.max(F.size("vector"))).first()[0] or 0
-    dtype = np.int64 if isinstance(usable.schema["vector"].dataType.elementType, T.IntegralType) else np.float64
+    dtype = np.int64 if grid or isinstance(usable.schema["vector"].dataType.elementType, T.IntegralType) else np.float64
 
     @F.arrow_udf(T.BinaryType())
     def pack(vectors: pa.Array) -> pa.Array:
+        matrix = grid.points(vectors, width) if grid else as_matrix(vectors, width, dtype)
         # Adding zero turns -0.0 into 0.0, so that equal vectors have equal bytes.
-        entries = pa.py_buffer((as_matrix(vectors, width, dtype) + 0).tobytes())
+        entries = pa.py_buffer((matrix + 0).tobytes())
         offsets = pa.py_buffer(np.arange(len(vectors) + 1, dtype=np.int32) * (8 * width))
         return pa.Array.from_buffers(pa.binary(), len(vectors), [None, offsets, entries])
 
@@ -77,9 +79,16 @@ def distinct_vectors(embeddings: DataFrame, vector: str = "embedding") -> "Vecto
     return VectorTable(table.coalesce(max(1, n * width // TASK_VALUES)), n, width, dtype)
 
 
-def padded(vector: str, width: int) -> Column:
-    """A vector with zeros added up to this length."""
-    return F.concat(vector, F.array_repeat(F.lit(0).cast("byte"), width - F.size(vector)))
+class Grid(NamedTuple):
+    """The integers floor(scale * entry) + offset. Entries beyond 62 bits lie on its edge."""
+
+    scale: int
+    offset: int
+
+    def points(self, vectors: pa.Array, width: int) -> np.ndarray:
+        """The vectors, padded with zeros to this width, as rows of grid points."""
+        edge = 2.0**62 / self.scale
+        return np.floor(np.clip(as_matrix(vectors, width), -edge, edge) * self.scale).astype(np.int64) + self.offset
 
 
 class VectorTable(NamedTuple):
@@ -172,17 +181,17 @@ def whitening_report(embeddings: DataFrame, components: int = 16, scale: int = 6
     `explained` and `identity_error` are those of `Whitening`. Rows are treated as in `whiten_embeddings`, except
     that unusable ones are dropped. Entries beyond the grid's 62 bits lie on its edge.
     """
-    usable = embeddings.select("vec_id", "embedding").where(is_usable())
-    width = usable.agg(F.max(F.size("embedding"))).first()[0] or 0
-    edge = F.lit(float(1 << 62))
+    grid = Grid(scale, offset)
+    vectors = distinct_vectors(embeddings, grid=grid)
+    fitted, sums = fit_whitening(vectors, components), vectors.exact_sums()
 
-    def on_grid(entry: Column) -> Column:
-        return F.floor(F.greatest(F.least(entry.cast("double") * scale, edge), -edge)) + offset
+    @F.arrow_udf("deviation long, coordinates array<double>")
+    def describe(embedding: pa.Array) -> pa.Array:
+        points = grid.points(embedding, len(sums))
+        facts = _deviations(points, fitted.n, sums), _as_lists(fitted.project(points))
+        return pa.StructArray.from_arrays(facts, ["deviation", "coordinates"])
 
-    rows = usable.select("vec_id", F.transform(padded("embedding", width), on_grid).alias("embedding"))
-    vectors = distinct_vectors(rows)
-    fitted = fit_whitening(vectors, components)
-    whitened = rows.select("vec_id", _deviation(vectors).alias("deviation"), fitted.whiten().alias("coordinates"))
+    whitened = embeddings.where(is_usable()).select("vec_id", describe("embedding").alias("own")).select("*", "own.*")
     return whitened.select("vec_id", "deviation", F.posexplode("coordinates").alias("place", "whitened")).select(
         "vec_id",
         (F.col("place") + 1).alias("component"),
@@ -194,14 +203,14 @@ def whitening_report(embeddings: DataFrame, components: int = 16, scale: int = 6
     )
 
 
-def _deviation(vectors: VectorTable) -> Column:
-    """The exact sum of (n * x - S)² for an integer `embedding` x."""
-    n, sums = vectors.n, vectors.exact_sums()
+def _deviations(points: np.ndarray, n: int, sums: list[int]) -> pa.Array:
+    """The exact sum of (n * x - S)² for every row x, or null if it does not fit 64 bits."""
     quotients, remainders = (np.array([divmod(total, n)[part] for total in sums], np.int64) for part in (0, 1))
+    steps = points - quotients
+    too_large = np.square(steps * float(n) - remainders).sum(axis=1) >= 2.0**63 * (1 - 1e-9)
+    return pa.array(np.square(steps * n - remainders).sum(axis=1), mask=too_large)
 
-    def deviation(embeddings: pa.Array) -> pa.Array:
-        steps = as_matrix(embeddings, len(sums), np.int64) - quotients
-        too_large = np.square(steps * float(n) - remainders).sum(axis=1) >= 2.0**63 * (1 - 1e-9)
-        return pa.array(np.square(steps * n - remainders).sum(axis=1), mask=too_large)
 
-    return F.arrow_udf(deviation, T.LongType())("embedding")
+def _as_lists(matrix: np.ndarray, is_null: pa.Array | None = None) -> pa.Array:
+    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
+    return pa.ListArray.from_arrays(offsets, matrix.ravel(), mask=is_null)

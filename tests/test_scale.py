@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import final_plan
 from touchline.functions.similarity import weighted_ratio
-from touchline.operators.bloom import BLOOM_BYTES
+from touchline.operators.bloom import BLOOM_BYTES, BloomFilter
 from touchline.operators.joins import KeySet, attach_entity_id, lookup_join, semi_join_keys, skewed_lookup
 from touchline.operators.matching.blocks import signature_join
 from touchline.operators.prefix_sums import with_ordinals
@@ -156,3 +156,30 @@ def test_a_cohort_of_millions_is_ranked_by_many_tasks(spark):
     right = F.count_if(F.expr("rank = null_score * 1000000 + id DIV 4 + 1"))
     assert cohort.agg(F.count("*"), right, F.max("rank")).first() == (1_500_000,) * 3
     assert "SinglePartition" not in final_plan(cohort) and largest_share(cohort) < 0.7
+
+
+def test_tables_cut_side_by_side_are_neither_shuffled_nor_sent_all_keys(hot, configured):
+    rows = hot.selectExpr("nullif(name, '22') AS name", "line")
+    keys = measure(rows.where("line % 5 > 0").select("name").distinct())
+    wanted = [line for line in range(ROWS) if (line % 5 or line % 3 == 0) and line != 22]
+    with configured({BROADCAST_BYTES: str(keys.size), "spark.sql.adaptive.enabled": "false"}):
+        tables = {str(side): rows.where(f"line % 2 = {side}") for side in range(2)}
+        for side, kept in KeySet(keys, ["name"], len(tables)).keep_each(tables).items():
+            assert sorted(row.line for row in kept.collect()) == [line for line in wanted if line % 2 == int(side)]
+            plan = kept._jdf.queryExecution().executedPlan()
+            assert 0 < output_rows(plan, "BroadcastExchange") < keys.rows / 50
+            assert "Exchange hashpartitioning" not in plan.toString()
+
+
+@pytest.mark.parametrize("size", [8, 4096])
+def test_tables_cut_side_by_side_are_exact_with_a_weak_filter_or_none(hot, as_if_large, configured, size):
+    keys = measure(hot.where("line % 5 > 0").select("name").distinct())
+    with configured({BLOOM_BYTES: str(size)}):
+        kept = KeySet(keys, ["name"], 2).keep_each({"only": hot})["only"]
+    assert sorted(row.line for row in kept.collect()) == [line for line in range(ROWS) if line % 5 or line % 3 == 0]
+
+
+def test_the_copies_of_a_bloom_filter_take_little_more_than_its_limit(hot, configured):
+    with configured({BLOOM_BYTES: "80000"}):
+        words = BloomFilter.of(hot.select("line"), ROWS, copies=8).words.collect()
+    assert 8 * sum(100 + 8 * len(row["_words"]) for row in words) < 100_000

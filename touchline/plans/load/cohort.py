@@ -176,7 +176,8 @@ def cohort_by_share(spark: SparkSession, source_dir: str, share: float = 0.5) ->
 def valued_statistics(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store every statistics table cut to the player-seasons that have a valuation. Returns the keys of all rows."""
     sources, folder = Sources.at(spark, source_dir), output_folder(spark, "valued_statistics", output_dir)
-    cut = within(sources.statistics(full_width=True), KeySet(measure(valued_seasons(sources)), PLAYER_SEASON))
+    tables = sources.statistics(full_width=True)
+    cut = KeySet(measure(valued_seasons(sources)), PLAYER_SEASON, readers=len(tables)).keep_each(tables)
     withdraw_others(spark, folder, VALUED_PREFIX, [VALUED_PREFIX + name for name in cut])
     stored = for_each(spark, cut, lambda name: ParquetTable(spark, folder, VALUED_PREFIX + name).store(cut[name]))
     return stack(stored, ["row_order", *SPELL]).drop("table_no")

@@ -369,3 +369,26 @@ def test_a_link_survives_any_number_of_namesakes_and_clubs_tell_lookalikes_apart
     }
     links = learned_player_linkage(spark, write_sources(tmp_path, rows, base=small_dir)).where(f"row_order >= {key}")
     assert [link.player_id for link in links.orderBy("row_order").collect()] == [*range(key, key + 6), None]
+
+
+@pytest.mark.parametrize("crowd", [0, 30])
+def test_only_the_bearers_of_crowded_blocks_are_tallied(spark, crowd):
+    rng, blocks = random.Random(9), [None, *"pqrs"]
+    seekers = [(number, rng.choice(blocks), rng.choice(["x", "y", "z", None])) for number in range(40)]
+    values = [None, [], ["x"], ["y"], ["z", "x"]]
+    bearers = [(number, block, rng.choice(values)) for number, block in enumerate(blocks * 4 + ["p"] * crowd)]
+    counted = count_agreements(
+        spark.createDataFrame(seekers, "seeker int, block string, sought string"),
+        spark.createDataFrame(bearers, "id long, block string, held array<string>"),
+        "block",
+        "id",
+        [],
+        [Field("level", 3, "sought", "transform(held, value -> struct(value AS value))", "1 + int(level.value = 'x')")],
+    )
+    ids = {}
+    for (seeker, block, one), (bearer, own_block, many) in product(seekers, bearers):
+        if block == own_block:
+            ids.setdefault((seeker, (one in many) * (1 + (one == "x")) if one and many else None), []).append(bearer)
+    expected = [(*key, len(found), found[0] if len(found) == 1 else None) for key, found in ids.items()]
+    assert_same_rows(counted.select("seeker", "level", "bearers", "id"), expected)
+    assert ("Generate" in final_plan(counted)) == bool(crowd)

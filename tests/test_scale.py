@@ -9,6 +9,7 @@ from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from tests.compare import final_plan
+from tests.tables import spell, valuation, write_sources
 from touchline.functions.similarity import weighted_ratio
 from touchline.operators.bloom import BLOOM_BYTES, BloomFilter
 from touchline.operators.joins import KeySet, attach_entity_id, lookup_join, semi_join_keys, skewed_lookup
@@ -17,8 +18,10 @@ from touchline.operators.prefix_sums import with_ordinals
 from touchline.operators.ranking import dedup_keep_first, lowest_rows, residual_extremes, top_complete_keys
 from touchline.operators.wide_merge import wide_outer_merge
 from touchline.plans.mart.build import source_mart
+from touchline.plans.mart.linked import build_linked_mart
 from touchline.runtime import BROADCAST_BYTES, TASK_ROWS, lookup_table, measure
 from touchline.sources.catalog import Sources
+from touchline.sources.schemas import STATISTICS_TABLES
 
 ROWS = 60_000
 
@@ -183,3 +186,15 @@ def test_the_copies_of_a_bloom_filter_take_little_more_than_its_limit(hot, confi
     with configured({BLOOM_BYTES: "80000"}):
         words = BloomFilter.of(hot.select("line"), ROWS, copies=8).words.collect()
     assert 8 * sum(100 + 8 * len(row["_words"]) for row in words) < 100_000
+
+
+def test_the_linked_mart_broadcasts_only_the_competitions(spark, tmp_path):
+    rows = {
+        "competitions": [{"competition_id": "T1", "name": "serie-a"}],
+        "player_valuations": [valuation(number, 7, "2020-05-01", 100 + number) for number in range(500)],
+        **dict.fromkeys(STATISTICS_TABLES, [spell(1, "Ana Lee", 2020)]),
+    }
+    links = spark.createDataFrame([(7, 2020, 1)], "player_id long, season int, row_order long")
+    mart = build_linked_mart(Sources.at(spark, write_sources(tmp_path, rows)), links)
+    assert final_plan(mart).count("BroadcastHashJoin") == 1
+    assert mart.select("player_id", "stats_row", "market_value_in_eur").collect() == [(7, 1, 100)]

@@ -230,6 +230,19 @@ def test_nearest_neighbours_are_exact_across_cells_with_a_third_of_the_rows_at_o
     assert_same_rows(found.select("name", "peer_rank", "peer.name", "distance"), expected)
 
 
+@pytest.mark.parametrize("cell_points", [400, 10_000])
+def test_nearest_neighbours_in_large_cells_are_exact_and_no_pair_is_shuffled(spark, cell_points):
+    points = np.random.default_rng(2).exponential(size=(1500, 4)).round(1)
+    rows = [(0, number, *point) for number, point in enumerate(points.tolist())]
+    df = spark.createDataFrame(rows, "g int, name int, w double, x double, y double, z double")
+    distances = np.linalg.norm(points[:, None] - points, axis=2) + np.diag(np.full(len(points), np.inf))
+    nearest = distances.round(6).argsort(kind="stable")[:, :3].tolist()
+    expected = [(n, rank, other) for n, others in enumerate(nearest) for rank, other in enumerate(others, 1)]
+    found = nearest_neighbours(df, "name", list("wxyz"), ["g"], 3, cell_points)
+    assert_same_rows(found.select("name", "peer_rank", "peer.name"), expected)
+    assert final_plan(found).count("Exchange") == 1, "only the rows, on their way to their cells"
+
+
 def test_values_that_crowd_one_bucket_are_cut_again(spark, as_if_large):
     values = (1000 + np.random.default_rng(1).random(60) ** 9).tolist()
     df = spark.createDataFrame([("g", n, value) for n, value in enumerate(values)], "g string, n int, v double")

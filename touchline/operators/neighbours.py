@@ -3,59 +3,44 @@
 from collections.abc import Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.operators.joins import join_groups
+from touchline.operators.point_tree import TIE, PointTree, places_in_runs
 from touchline.operators.ranking import top_rows
-from touchline.runtime import Measured, carry_over, materialize, measure
-
-# Distances that agree to so many decimals are tied.
-RANKED_DECIMALS = 6
-
-_SEEKERS_AT_ONCE = 256
+from touchline.runtime import Measured, carry_over, lookup_table, materialize, measure
 
 
 def nearest_neighbours(
-    df: DataFrame, name: str, dimensions: Sequence[str], by: Sequence[str], k: int, cell_points: int = 1024
+    df: DataFrame, name: str, dimensions: Sequence[str], by: Sequence[str], k: int, cell_points: int = 32_768
 ) -> DataFrame:
     """Give each row its `k` nearest others as the struct `peer`, with their Euclidean `distance` and `peer_rank`.
 
-    `name` is unique within a group and breaks ties, and the `dimensions` must be finite. Rows at the same point
-    search as one. Space is cut into cells of at most `cell_points` points. A point searches its own cell first,
-    and then only those whose bounding box lies within the distance found there.
+    `name` is unique within a group and breaks ties, and the `dimensions` must be finite. Space is cut into cells of
+    at most `cell_points` points. Each cell is sent those rows of other cells that may be peers of its own, and one
+    task then settles all its rows.
     """
-    rows = df.withColumn("_point", F.array(*[F.col(column) + 0.0 for column in dimensions])).drop(*dimensions)
-    peer = F.struct(name, *[column for column in rows.columns if column not in (*by, name, "_point")]).alias("peer")
-    # Of the rows at one point, only the first k + 1 names can be anyone's peer.
-    offered = top_rows(rows, k + 1, "_place", [*by, "_point"], [name])
-    offered = materialize(offered.select(*by, "_point", "_place", peer))
-    points = offered.where("_place = 1").select(*by, "_point")
-    points, levels = _cut_into_cells(points, by, len(dimensions), cell_points)
-
-    at_home = materialize(_search(points, points.withColumn("_radius", F.lit(float("inf"))), by, k + 1))
-    found = at_home
+    rows = materialize(df.withColumn("_point", F.array(*[F.col(each) + 0.0 for each in dimensions])).drop(*dimensions))
+    # Of the rows at one point, only the first k + 1 names can be anyone's peer. The hash spares comparing arrays.
+    hashed = rows.withColumn("_hash", F.xxhash64("_point"))
+    offered = materialize(top_rows(hashed, k + 1, "_place", ["_hash", *by, "_point"], [name]).drop("_hash"))
+    offered, levels = _cut_into_cells(offered, by, len(dimensions), cell_points)
+    members = offered
     if len(levels) > 1:
-        radius = F.expr(f"IF(count(1) > {k}, max(distance) + 1e-{RANKED_DECIMALS}, double('inf')) AS _radius")
-        visits = at_home.groupBy(*by, "_point", F.col("_cell").alias("_home")).agg(radius, F.lit("").alias("_cell"))
-        gap = "pow(greatest(_low[{0}] - _point[{0}], _point[{0}] - _high[{0}], 0), 2)"
-        gaps = [gap.format(place) for place in range(len(dimensions))]
-        for cells in levels[1:]:
-            boxes = cells.for_join().selectExpr(*by, "substr(_cell, 2) AS _cell", "_cell AS _child", "_low", "_high")
-            visits = join_groups(visits, boxes, [*by, "_cell"]).where(f"sqrt({' + '.join(gaps)}) <= _radius")
-            visits = visits.selectExpr(*by, "_point", "_home", "_radius", "_child AS _cell")
-        found = found.unionByName(_search(points, visits.where("_cell <> _home"), by, k + 1))
-
-    peers = join_groups(found, offered.selectExpr(*by, "_point AS _other", "peer"), [*by, "_other"])
-    peers = peers.select(*by, "_point", "peer", "distance", F.round("distance", RANKED_DECIMALS).alias("_rounded"))
-    peers = top_rows(peers, k + 1, "_place", [*by, "_point"], ["_rounded", "peer"])
-    in_order = F.expr("sort_array(collect_list(struct(_place, peer, distance))) AS _peers")
-    lists = peers.groupBy(*by, "_point").agg(in_order)
-    others = F.slice(F.filter("_peers", lambda other: other["peer"][name] != F.col(name)), 1, k)
-    ranked = join_groups(rows, lists, [*by, "_point"]).select("*", F.posexplode(others).alias("_place", "_other"))
-    shown = [column for column in rows.columns if column != "_point"]
-    return ranked.selectExpr(*shown, "_place + 1 AS peer_rank", "_other.peer", "_other.distance")
+        visits = _visits(offered, levels, by, len(dimensions), k + 1)
+        members = offered.unionByName(materialize(_guests(offered, visits, name, by, k + 1)))
+    found = _peers(members, name, by, k, 1)
+
+    # Any further rows at a point, however many, have the same peers as the last one that is offered.
+    full = measure(offered.where(F.col("_place") > k).select(*by, "_cell", "_point", F.col(name).alias("_last")))
+    if not full.rows:
+        return found
+    around = join_groups(members, full.for_join().select(*by, "_cell"), [*by, "_cell"], "left_semi")
+    shared = _peers(around, name, by, k, k + 1).select(*by, F.col(name).alias("_last"), "peer_rank", "peer", "distance")
+    further = join_groups(rows, full.for_join(), [*by, "_point"]).where(F.col(name) > F.col("_last"))
+    return found.union(join_groups(further, lookup_table(shared), [*by, "_last"]).select(*found.columns))
 
 
 def _cut_into_cells(points: DataFrame, by: Sequence[str], width: int, limit: int) -> tuple[DataFrame, list[Measured]]:
@@ -70,7 +55,7 @@ def _cut_into_cells(points: DataFrame, by: Sequence[str], width: int, limit: int
     points, levels = points.withColumn("_cell", F.lit("")), []
     while True:
         cells = points.groupBy(*by, "_cell").agg(
-            F.expr(f"count(1) > {limit} AS _crowded"),
+            F.expr(f"count_if(_place = 1) > {limit} AS _crowded"),
             F.expr(f"{each('min({})')} AS _low"),
             F.expr(f"{each('max({})')} AS _high"),
             F.expr(f"{each('IF(min({0}) < max({0}), stddev_pop({0}), -1)')} AS _spread"),
@@ -82,25 +67,72 @@ def _cut_into_cells(points: DataFrame, by: Sequence[str], width: int, limit: int
         # The highest value always goes to the last part, so a cell is cut even if its quartiles all equal that.
         part = "IF(_point[_axis] = _high[_axis], 3, size(filter(_quartiles[_axis], edge -> edge < _point[_axis])))"
         placed = join_groups(points, levels[-1].for_join(), [*by, "_cell"])
-        points = carry_over(placed.selectExpr(*by, "_point", f"string(IF(_crowded, {part}, 0)) || _cell AS _cell"))
-
+        cell = F.expr(f"string(IF(_crowded, {part}, 0)) || _cell")
+        points = carry_over(placed.withColumn("_cell", cell).select(*points.columns))
+
+
+def _visits(offered: DataFrame, levels: Sequence[Measured], by: Sequence[str], width: int, wanted: int) -> DataFrame:
+    """Each point with every other `_cell` whose box lies within the `_radius` of its `wanted` nearest at `_home`."""
+
+    def with_radius(cell: pa.Table) -> pa.Table:
+        points, radii = _coordinates(cell), np.full(len(cell), np.inf)
+        if len(cell) >= wanted:
+            *_, distances = PointTree(points, wanted).nearest(points)
+            radii = distances[wanted - 1 :: wanted] + TIE
+        return cell.append_column("_radius", pa.array(radii))
+
+    homes = offered.selectExpr(*by, "_cell AS _home", "_point")
+    visits = homes.groupBy(*by, "_home").applyInArrow(with_radius, homes.selectExpr("*", "0D AS _radius").schema)
+    visits = visits.withColumn("_cell", F.lit(""))
+    gap = "pow(greatest(_low[{0}] - _point[{0}], _point[{0}] - _high[{0}], 0), 2)"
+    gaps = [gap.format(place) for place in range(width)]
+    for cells in levels[1:]:
+        boxes = cells.for_join().selectExpr(*by, "substr(_cell, 2) AS _cell", "_cell AS _child", "_low", "_high")
+        visits = join_groups(visits, boxes, [*by, "_cell"]).where(f"sqrt({' + '.join(gaps)}) <= _radius")
+        visits = visits.selectExpr(*by, "_point", "_home", "_radius", "_child AS _cell")
+    return visits.where("_cell <> _home")
+
+
+def _guests(offered: DataFrame, visits: DataFrame, name: str, by: Sequence[str], wanted: int) -> DataFrame:
+    """The rows that visitors find within their radius, copied once to each of their home cells, with `_place` 0."""
+
+    def invite(residents: pa.Table, visitors: pa.Table) -> pa.Table:
+        if not len(visitors):
+            return residents.slice(0, 0)
+        residents = residents.sort_by(name)
+        tree = PointTree(_coordinates(residents), wanted)
+        who, others, _ = tree.nearest(_coordinates(visitors), visitors["_radius"].to_numpy())
+        invited = pa.table({"home": visitors["_home"].take(who), "row": others})
+        invited = invited.group_by(invited.column_names, use_threads=False).aggregate([])
+        copies = residents.take(invited["row"])
+        return copies.set_column(copies.column_names.index("_cell"), "_cell", invited["home"])
 
-def _search(points: DataFrame, seekers: DataFrame, by: Sequence[str], wanted: int) -> DataFrame:
-    """For each seeker and cell, the `wanted` nearest `_other` points within its radius, and all that tie with them."""
     cell = [*by, "_cell"]
-    seekers = seekers.select(*cell, "_point", "_radius").toDF(*cell, "_point", "_radius")
-
-    def compare(residents: pd.DataFrame, visitors: pd.DataFrame) -> pd.DataFrame:
-        there, parts = np.stack(residents["_point"]), []
-        for start in range(0, len(visitors), _SEEKERS_AT_ONCE):
-            some = visitors.iloc[start : start + _SEEKERS_AT_ONCE]
-            distances = np.sqrt(sum(np.subtract.outer(a, b) ** 2 for a, b in zip(np.stack(some["_point"]).T, there.T)))
-            last = min(wanted, len(there)) - 1
-            reach = np.partition(distances, last, axis=1)[:, last] + 10.0**-RANKED_DECIMALS
-            seeker, other = np.nonzero(distances <= np.minimum(reach, some["_radius"].to_numpy())[:, None])
-            found = {"_other": residents["_point"].to_numpy()[other], "distance": distances[seeker, other]}
-            parts.append(some.iloc[seeker].assign(**found))
-        return pd.concat(parts) if parts else pd.DataFrame()
-
-    schema = seekers.selectExpr("*", "_point AS _other", "_radius AS distance").schema
-    return points.groupBy(*cell).cogroup(seekers.groupBy(*cell)).applyInPandas(compare, schema)
+    guests = offered.groupBy(*cell).cogroup(visits.groupBy(*cell)).applyInArrow(invite, offered.schema)
+    return guests.withColumn("_place", F.lit(0))
+
+
+def _peers(members: DataFrame, name: str, by: Sequence[str], k: int, first_place: int) -> DataFrame:
+    """The `k` nearest others in its cell for each row whose `_place` is at least `first_place`."""
+    shown = [column for column in members.columns if column not in ("_point", "_place", "_cell")]
+    told = [name, *[column for column in shown if column not in (*by, name)]]
+    slots = [f"_peer_{number}" for number in range(len(told))]
+    theirs = [F.col(column).alias(slot) for column, slot in zip(told, slots)]
+    schema = members.select(*shown, *theirs, F.lit(0).alias("peer_rank"), F.lit(0.0).alias("distance")).schema
+
+    def rank(cell: pa.Table) -> pa.Table:
+        cell = cell.sort_by(name)
+        points, seekers = _coordinates(cell), np.flatnonzero(cell["_place"].to_numpy() >= first_place)
+        who, others, distances = PointTree(points, k + 1).nearest(points.take(seekers, axis=1))
+        apart = np.flatnonzero(seekers[who] != others)
+        kept = apart[places_in_runs(who[apart]) < k]
+        own, peers = cell.select(shown).take(seekers[who[kept]]), cell.select(told).take(others[kept])
+        ranks = places_in_runs(who[kept]).astype(np.int32) + 1
+        return pa.table([*own.columns, *peers.columns, ranks, distances[kept]], names=schema.names)
+
+    peer = F.struct(*[F.col(slot).alias(column) for column, slot in zip(told, slots)]).alias("peer")
+    return members.groupBy(*by, "_cell").applyInArrow(rank, schema).select(*shown, "peer_rank", peer, "distance")
+
+
+def _coordinates(rows: pa.Table) -> np.ndarray:
+    return rows["_point"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1).T.copy()

@@ -19,7 +19,8 @@ from touchline.operators.ranking import dedup_keep_first, lowest_rows, residual_
 from touchline.operators.wide_merge import wide_outer_merge
 from touchline.plans.mart.build import source_mart
 from touchline.plans.mart.linked import build_linked_mart
-from touchline.runtime import BROADCAST_BYTES, TASK_ROWS, lookup_table, measure
+from touchline.plans.quality.keys import duplicate_key_audit
+from touchline.runtime import BROADCAST_BYTES, TASK_ROWS, lookup_table, materialize, measure
 from touchline.sources.catalog import Sources
 from touchline.sources.schemas import STATISTICS_TABLES
 
@@ -198,3 +199,19 @@ def test_the_linked_mart_broadcasts_only_the_competitions(spark, tmp_path):
     mart = build_linked_mart(Sources.at(spark, write_sources(tmp_path, rows)), links)
     assert final_plan(mart).count("BroadcastHashJoin") == 1
     assert mart.select("player_id", "stats_row", "market_value_in_eur").collect() == [(7, 1, 100)]
+
+
+def test_the_key_audit_sizes_its_tasks_by_one_shuffle_of_all_tables(spark, tmp_path, monkeypatch):
+    rows = [spell(1, "Ana Lee", 2020), spell(2, "Ana Lee", 2020), spell(3, "Bo Ek", 2020, squad=None)]
+    differing = [*rows, spell(4, "Bo Ek", 2020, squad=None, age=1.0), spell(5, "Ana Lee", 2020, squad="Qx")]
+    folder = write_sources(tmp_path, {**dict.fromkeys(STATISTICS_TABLES, rows), "player_gca": differing})
+    plans = []
+
+    def noted(df):
+        plans.append(final_plan(df))
+        return materialize(df)
+
+    monkeypatch.setattr("touchline.plans.quality.keys.materialize", noted)
+    audit = {row.table_name: row[1:] for row in duplicate_key_audit(spark, folder).collect()}
+    assert audit == {**dict.fromkeys(STATISTICS_TABLES, (3, 2, 1, 0, 1, 2, 0)), "player_gca": (5, 3, 2, 1, 0, 2, 1)}
+    assert [plan.count("Exchange") for plan in plans] == [1]

@@ -12,7 +12,7 @@ from touchline.operators.family import stack
 from touchline.operators.joins import join_groups
 from touchline.operators.ranking import dedup_keep_first
 from touchline.plans.market import counting_valuations
-from touchline.runtime import for_each, materialize
+from touchline.runtime import materialize
 from touchline.sources.catalog import Sources
 
 SHARED_COLUMNS = ("nation", "country", "continent", "born", "age", "assists", "passes_attempted", "xg")
@@ -27,24 +27,22 @@ def duplicate_key_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     statistics = Sources.at(spark, source_dir).statistics(full_width=True)
     numbers = range(len(statistics))
 
-    def by_key(df: DataFrame) -> DataFrame:
-        rows = df.selectExpr(*SPELL, f"{_content_hash(df)} AS content")
-        return rows.groupBy(*SPELL).agg(F.expr("count(1) AS copies"), F.expr("min(content) < max(content) AS differ"))
-
     def tables_where(condition: str) -> Column:
-        return F.expr(f"bit_or(shiftleft(int({condition}), table_no))")
+        return F.expr(" + ".join(f"IF({condition.format(n=n)}, {1 << n}, 0)" for n in numbers))
 
     def per_table(total: str) -> Column:
         return F.expr(f"array({', '.join(f'coalesce(sum({total.format(n=n)}), 0)' for n in numbers)})")
 
+    # Tables that are grouped one by one get partitions sized one by one, and a task would read one of each.
+    copies, content = "count_if(table_no = {n})", "IF(table_no = {n}, content, NULL)"
     keys = materialize(
-        stack(for_each(spark, statistics, lambda name: by_key(statistics[name])), ["*"])
+        stack(statistics, lambda df: [*SPELL, f"{_content_hash(df)} AS content"])
         .groupBy(*SPELL)
         .agg(
-            per_table("IF(table_no = {n}, copies, 0)").alias("copies"),
-            tables_where("true").alias("held"),
-            tables_where("copies > 1").alias("repeated"),
-            tables_where("differ").alias("conflicting"),
+            F.array(*[F.expr(copies.format(n=n)) for n in numbers]).alias("copies"),
+            tables_where(f"{copies} > 0").alias("held"),
+            tables_where(f"{copies} > 1").alias("repeated"),
+            tables_where(f"min({content}) < max({content})").alias("conflicting"),
         )
     )
     key_totals = keys.agg(

@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 from tests.compare import assert_same_rows, final_plan, rows_of, stated_rows
 from tests.tables import read_table, write_sources
 from touchline.plans.load.warehouse import DamagedExport, load_damaged_exports
+from touchline.runtime import scratch_folder
 from touchline.sources.csv_damage import screen_csv
 from touchline.sources.csv_files import MISSING_TOKENS, csv_scan, csv_scan_numbered, csv_text
 from touchline.sources.csv_records import csv_records
@@ -131,3 +132,24 @@ def test_a_damaged_load_publishes_what_the_sound_records_would(spark, small_dir,
     stored = [ParquetTable(spark, damage, name) for name in ("quarantine", "nulled_cells")]
     *_, too_long, no_order, nulled = expected["player_valuations"]
     assert [table.read().count() for table in stored] == [too_long + no_order, nulled] and too_long and no_order
+
+
+def test_records_are_found_without_a_copy_of_the_lines_and_keep_their_pieces(spark, tmp_path, configured):
+    rng, scratch = random.Random(5), Path(scratch_folder(spark).removeprefix("file:"))
+    lines = [rng.randbytes(100).hex() for _ in range(2000)]
+    (tmp_path / "t.csv").write_text("\n".join(lines))
+    earlier = set(scratch.rglob("part-*"))
+    with configured({"spark.sql.files.maxPartitionBytes": "50000"}):
+        records = csv_records(spark, str(tmp_path))
+    assert_same_rows(records.select("line", "record"), list(enumerate(lines, 1)))
+    assert sum(file.stat().st_size for file in set(scratch.rglob("part-*")) - earlier) < 10_000
+
+
+def test_a_landed_export_leaves_no_second_copy_of_its_rows(spark, tmp_path):
+    (tmp_path / "clubs.csv").write_text("club_id,name\n1,Northbridge\n2x,Qx\n")
+    scratch = Path(scratch_folder(spark).removeprefix("file:"))
+    earlier = set(scratch.rglob("*.parquet"))
+    with pytest.raises(DamagedExport):
+        load_damaged_exports(spark, str(tmp_path), f"{tmp_path}/out", stop_on_damage=True)
+    assert_same_rows(ParquetTable(spark, f"{tmp_path}/out/landed", "clubs").read(), [(1, "Northbridge"), (None, "Qx")])
+    assert set(scratch.rglob("*.parquet")) == earlier

@@ -13,9 +13,9 @@ from pyspark.sql import types as T
 from tests.compare import assert_same_rows, final_plan, rows_of, stated_rows
 from tests.tables import read_table, write_sources
 from touchline.plans.load.warehouse import DamagedExport, load_damaged_exports
-from touchline.runtime import scratch_folder
+from touchline.runtime import scratch_folder, temporary_tables
 from touchline.sources.csv_damage import screen_csv
-from touchline.sources.csv_files import MISSING_TOKENS, csv_scan, csv_scan_numbered, csv_text
+from touchline.sources.csv_files import MISSING_TOKENS, csv_file_sink, csv_scan, csv_scan_numbered, csv_text, text_sink
 from touchline.sources.csv_records import csv_records
 from touchline.sources.schemas import SCHEMAS
 from touchline.sources.stored import CsvTable, ParquetTable
@@ -153,3 +153,24 @@ def test_a_landed_export_leaves_no_second_copy_of_its_rows(spark, tmp_path):
         load_damaged_exports(spark, str(tmp_path), f"{tmp_path}/out", stop_on_damage=True)
     assert_same_rows(ParquetTable(spark, f"{tmp_path}/out/landed", "clubs").read(), [(1, "Northbridge"), (None, "Qx")])
     assert set(scratch.rglob("*.parquet")) == earlier
+
+
+def test_one_file_is_sorted_by_many_tasks_and_numbered_without_a_lasting_copy(spark, tmp_path, configured, monkeypatch):
+    parts, scratch = [], Path(scratch_folder(spark).removeprefix("file:"))
+
+    def write_and_list(lines, path):
+        text_sink(lines, path)
+        parts.extend(Path(path).glob("part-*"))
+
+    monkeypatch.setattr("touchline.sources.csv_files.text_sink", write_and_list)
+    rows = spark.range(3000).selectExpr("xxhash64(id) AS place", "string(id) AS a", "sha2(string(id), 256) AS b")
+    expected = rows_of(rows.orderBy("place").drop("place"))
+    with configured({"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        csv_file_sink(rows, "place", str(tmp_path), "t.csv")
+    assert len(parts) > 1 and (tmp_path / "t.csv").read_text() == as_csv([TEXTS.names, *expected])
+
+    earlier = set(scratch.rglob("part-*"))
+    with temporary_tables(spark):
+        numbered = csv_scan_numbered(spark, f"{tmp_path}/t.csv", TEXTS)
+        assert_same_rows(numbered, [(n, *row) for n, row in enumerate(expected, 1)])
+    assert sum(file.stat().st_size for file in set(scratch.rglob("part-*")) - earlier) < 10_000

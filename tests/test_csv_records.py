@@ -174,3 +174,12 @@ def test_one_file_is_sorted_by_many_tasks_and_numbered_without_a_lasting_copy(sp
         numbered = csv_scan_numbered(spark, f"{tmp_path}/t.csv", TEXTS)
         assert_same_rows(numbered, [(n, *row) for n, row in enumerate(expected, 1)])
     assert sum(file.stat().st_size for file in set(scratch.rglob("part-*")) - earlier) < 10_000
+
+
+def test_a_screening_for_damage_alone_counts_sound_records_and_stores_none(spark, tmp_path):
+    (tmp_path / "t.csv").write_text("n,text\n1,a\n2x,b\n3,c,d\n4,NA\n")
+    columns = T.StructType().add("n", "long").add("text", "string")
+    screened = screen_csv(spark, f"{tmp_path}/t.csv", columns, only_damaged=True)
+    assert rows_of(screened.rows) == [(None, "b")] and list(screened.counts.values()) == [4, 3, 1, 0, 0, 1]
+    assert rows_of(screened.nulled_cells.drop("file")) == [(3, "n", "2x")]
+    assert rows_of(screened.quarantine.drop("file")) == [(4, "too_long", "3,c,d")]

@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tests.compare import assert_same_rows, final_plan, rows_of, stated_rows
-from tests.tables import read_table, write_sources
+from tests.tables import read_table, spell, write_sources
+from touchline.plans.load.cleaning import clean_stats
 from touchline.plans.load.warehouse import DamagedExport, load_damaged_exports
 from touchline.runtime import scratch_folder, temporary_tables
 from touchline.sources.csv_damage import screen_csv
 from touchline.sources.csv_files import MISSING_TOKENS, csv_file_sink, csv_scan, csv_scan_numbered, csv_text, text_sink
 from touchline.sources.csv_records import csv_records
-from touchline.sources.schemas import SCHEMAS
+from touchline.sources.schemas import SCHEMAS, STATISTICS_TABLES
 from touchline.sources.stored import CsvTable, ParquetTable
 
 TEXTS = T.StructType().add("a", "string").add("b", "string")
@@ -183,3 +184,13 @@ def test_a_screening_for_damage_alone_counts_sound_records_and_stores_none(spark
     assert rows_of(screened.rows) == [(None, "b")] and list(screened.counts.values()) == [4, 3, 1, 0, 0, 1]
     assert rows_of(screened.nulled_cells.drop("file")) == [(3, "n", "2x")]
     assert rows_of(screened.quarantine.drop("file")) == [(4, "too_long", "3,c,d")]
+
+
+def test_cleaned_tables_are_headed_full_width_csv_in_gzip_files(spark, tmp_path):
+    name, *others = STATISTICS_TABLES
+    source = write_sources(tmp_path / "in", {name: [spell(1, "Ana Lee", 2020, squad='two\n"lines"')]}, without=others)
+    assert rows_of(clean_stats(spark, source, str(tmp_path)).select("squad")) == [('two\n"lines"',)]
+    (file,) = tmp_path.glob(f"cleaned_{name}/*/*.csv.gz")
+    with gzip.open(file, "rt", newline="") as lines:
+        (record,) = csv.DictReader(lines)
+    assert list(record) == SCHEMAS[name].names and record["squad"] == 'two\n"lines"'

@@ -23,7 +23,7 @@ from touchline.operators.ranking import dedup_keep_first, dedup_keep_last
 from touchline.plans.market import named_players
 from touchline.runtime import Measured, concurrently, for_each, materialize, measure, output_folder
 from touchline.sources.catalog import Sources
-from touchline.sources.stored import CsvTable, StoredTable, withdraw_others
+from touchline.sources.stored import GzipCsvTable, StoredTable, withdraw_others
 
 log = logging.getLogger(__name__)
 
@@ -105,13 +105,13 @@ class Cleaner(NamedTuple):
 
 
 def clean_stats(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Clean every statistics table that is present and store it as CSV. Returns the keys and details of all."""
+    """Clean every statistics table that is present and store it as gzipped CSV. Returns all keys and details."""
     sources, folder = Sources.at(spark, source_dir), output_folder(spark, "clean_stats", output_dir)
     tables, cleaner = concurrently(spark, lambda: sources.statistics(full_width=True), lambda: Cleaner.learn(sources))
     withdraw_others(spark, folder, CLEANED_PREFIX, [CLEANED_PREFIX + name for name in tables])
 
     def store(name: str) -> DataFrame:
-        table = CsvTable(spark, folder, CLEANED_PREFIX + name)
+        table = GzipCsvTable(spark, folder, CLEANED_PREFIX + name)
         cleaner.write(tables[name], table)
         return table.read()
 

@@ -25,11 +25,12 @@ MISSING_TOKENS = (
 # With a Unicode non-character as its null marker, Spark tells a bare empty field from a quoted one.
 FIELD_OPTIONS = {"escape": '"', "nullValue": "\uffff"}
 FILE_OPTIONS = {**FIELD_OPTIONS, "header": "true", "multiLine": "true", "enforceSchema": "false", "mode": "FAILFAST"}
+FAST_GZIP = {"zlib.compress.level": "BEST_SPEED"}
 
 
 def csv_sink(df: DataFrame, path: str, compression: str | None = None) -> None:
     """Write a new folder of headed CSV files. Null is an empty field and empty text a quoted one."""
-    writer = df.write.options(ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    writer = df.write.options(**FAST_GZIP, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
     writer.csv(path, header=True, escape='"', compression=compression)
 
 

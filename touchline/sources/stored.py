@@ -126,6 +126,13 @@ class CsvTable(StoredTable):
         return csv_reader(self.spark).schema(version.schema).csv(version.path)
 
 
+class GzipCsvTable(CsvTable):
+    """A CSV table whose files are gzipped, for tables that grow with the sources."""
+
+    def _save(self, df: DataFrame, path: str) -> None:
+        csv_sink(df, path, "gzip")
+
+
 class TextTable(StoredTable):
     """A stored list: one text column, as sorted UTF-8 lines."""
 

@@ -215,3 +215,10 @@ def test_the_key_audit_sizes_its_tasks_by_one_shuffle_of_all_tables(spark, tmp_p
     audit = {row.table_name: row[1:] for row in duplicate_key_audit(spark, folder).collect()}
     assert audit == {**dict.fromkeys(STATISTICS_TABLES, (3, 2, 1, 0, 1, 2, 0)), "player_gca": (5, 3, 2, 1, 0, 2, 1)}
     assert [plan.count("Exchange") for plan in plans] == [1]
+
+
+def test_the_wide_merge_broadcasts_no_table_for_its_small_files(spark, tmp_path):
+    spark.range(1000).selectExpr("id AS k", "repeat('x', 1000) AS text").write.parquet(f"{tmp_path}/t")
+    tables = {name: spark.read.parquet(f"{tmp_path}/t").toDF("k", name) for name in "abc"}
+    merged, rows = wide_outer_merge(tables, ["k"])
+    assert "Broadcast" not in final_plan(merged) and merged.count() == rows == 1000

@@ -34,7 +34,8 @@ def wide_outer_merge(tables: Family, keys: Sequence[str]) -> tuple[DataFrame, in
 
     A chain of full outer joins would shuffle the growing result once per table. Here the distinct
     keys come first and each table is left-joined to them, so each is shuffled once and the wide rows
-    never are. A key whose combinations exceed one task is cut into slices.
+    never are. A key whose combinations exceed one task is cut into slices. No table is broadcast,
+    however small its compressed files make it look.
     """
     tables = separate_columns(tables, keys)
     numbers = range(len(tables))
@@ -51,7 +52,7 @@ def wide_outer_merge(tables: Family, keys: Sequence[str]) -> tuple[DataFrame, in
         return _merge_in_slices(spine, tables, keys, limit), rows
     merged = spine.select(*keys)
     for table in tables.values():
-        merged = join_groups(merged, table, keys, "left")
+        merged = join_groups(merged, table.hint("merge"), keys, "left")
     return merged, rows or 0
 
 

@@ -392,3 +392,17 @@ def test_only_the_bearers_of_crowded_blocks_are_tallied(spark, crowd):
     expected = [(*key, len(found), found[0] if len(found) == 1 else None) for key, found in ids.items()]
     assert_same_rows(counted.select("seeker", "level", "bearers", "id"), expected)
     assert ("Generate" in final_plan(counted)) == bool(crowd)
+
+
+def test_few_names_against_a_crowd_copy_no_crowd_and_pass_on_only_matches(spark, configured, monkeypatch):
+    rng = random.Random(10)
+    crowd = sorted({"".join(rng.choices("aeé", k=rng.randint(11, 13))) for _ in range(1500)})
+    few, stored = crowd[::50], []
+    monkeypatch.setattr("touchline.operators.matching.segment_index.carry_over", lambda df: stored.append(df) or df)
+    with configured({TASK_ROWS: "100"}):
+        names = numbered_names(name_frame(spark, few), name_frame(spark, crowd), "name")
+        met = name_meetings(names, "name", 85).where("may_match").collect()
+    text = {row["_id"]: row.name for row in names.table.collect()}
+    expected = {pair for pair in product(few, crowd) if ratio(*pair) > 85}
+    assert {(text[row.left_id], text[row.right_id]) for row in met} == expected and len(expected) > len(few)
+    assert not stored

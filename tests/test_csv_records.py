@@ -18,6 +18,7 @@ from touchline.runtime import scratch_folder, temporary_tables
 from touchline.sources.csv_damage import screen_csv
 from touchline.sources.csv_files import MISSING_TOKENS, csv_file_sink, csv_scan, csv_scan_numbered, csv_text, text_sink
 from touchline.sources.csv_records import csv_records
+from touchline.sources.csv_types import distinct_fields, infer_column_types
 from touchline.sources.schemas import SCHEMAS, STATISTICS_TABLES
 from touchline.sources.stored import CsvTable, ParquetTable
 
@@ -194,3 +195,11 @@ def test_cleaned_tables_are_headed_full_width_csv_in_gzip_files(spark, tmp_path)
     with gzip.open(file, "rt", newline="") as lines:
         (record,) = csv.DictReader(lines)
     assert list(record) == SCHEMAS[name].names and record["squad"] == 'two\n"lines"'
+
+
+def test_equal_fields_are_judged_once_and_a_single_odd_one_still_decides(spark):
+    columns = "IF(id = 77, '1995d', '1995') AS born", "IF(id % 4 = 0, 'NA', string(nullif(id % 4, 1))) AS `a.b`"
+    text = spark.range(0, 1000, 1, 1).selectExpr(*columns)
+    assert distinct_fields(text).count() == 6
+    types = infer_column_types({"t": text}, MISSING_TOKENS).drop("table_name")
+    assert_same_rows(types, [("born", 1, 1000, "text"), ("a.b", 2, 500, "integer")])

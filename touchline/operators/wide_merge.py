@@ -12,7 +12,7 @@ from touchline.operators.columns import drop_overlapping_columns, rename_columns
 from touchline.operators.family import Family, stack
 from touchline.operators.joins import join_groups
 from touchline.operators.prefix_sums import with_prefix_sums
-from touchline.runtime import materialize, measure, task_rows
+from touchline.runtime import discarding_shuffles, materialize, measure, task_rows
 
 
 def separate_columns(tables: Family, keys: Sequence[str]) -> Family:
@@ -41,12 +41,13 @@ def wide_outer_merge(tables: Family, keys: Sequence[str]) -> tuple[DataFrame, in
     numbers = range(len(tables))
     all_keys = stack(tables, keys)
     limit = task_rows(all_keys.sparkSession)
-    spine = materialize(
-        all_keys.groupBy(*keys)
-        .agg(*[F.expr(f"count_if(table_no = {n}) AS _rows_{n}") for n in numbers])
-        .withColumns({"_rows": F.expr(_combinations(numbers)), "_each": F.array([f"_rows_{n}" for n in numbers])})
-        .select(*keys, "_rows", F.expr(f"IF(_rows > {limit}, _each, NULL) AS _each"))
-    )
+    with discarding_shuffles(all_keys.sparkSession):
+        spine = materialize(
+            all_keys.groupBy(*keys)
+            .agg(*[F.expr(f"count_if(table_no = {n}) AS _rows_{n}") for n in numbers])
+            .withColumns({"_rows": F.expr(_combinations(numbers)), "_each": F.array([f"_rows_{n}" for n in numbers])})
+            .select(*keys, "_rows", F.expr(f"IF(_rows > {limit}, _each, NULL) AS _each"))
+        )
     rows, most = spine.agg(F.sum("_rows"), F.max("_rows")).first()
     if (most or 0) > limit:
         return _merge_in_slices(spine, tables, keys, limit), rows

@@ -12,9 +12,11 @@ from tests.compare import final_plan
 from tests.tables import spell, valuation, write_sources
 from touchline.functions.similarity import weighted_ratio
 from touchline.operators.bloom import BLOOM_BYTES, BloomFilter
+from touchline.operators.family import stack, union_distinct_lookup
 from touchline.operators.joins import KeySet, attach_entity_id, lookup_join, semi_join_keys, skewed_lookup
 from touchline.operators.matching.blocks import signature_join
 from touchline.operators.prefix_sums import with_ordinals
+from touchline.operators.profiling import key_null_score
 from touchline.operators.ranking import dedup_keep_first, lowest_rows, residual_extremes, top_complete_keys
 from touchline.operators.wide_merge import wide_outer_merge
 from touchline.plans.mart.build import source_mart
@@ -222,3 +224,13 @@ def test_the_wide_merge_broadcasts_no_table_for_its_small_files(spark, tmp_path)
     tables = {name: spark.read.parquet(f"{tmp_path}/t").toDF("k", name) for name in "abc"}
     merged, rows = wide_outer_merge(tables, ["k"])
     assert "Broadcast" not in final_plan(merged) and merged.count() == rows == 1000
+
+
+def test_stacked_tables_meet_before_they_are_grouped_and_a_hot_name_is_still_split(hot, configured):
+    tables = {"one": hot, "other": hot}
+    lookup = union_distinct_lookup(tables, ["name"], "line").select("name", "table_count", "first_seen.*")
+    scores = key_null_score(stack(tables, ["name", "line % 2 AS null_count"]), ["name"])
+    with configured({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k"}):
+        for grouped, row in ((lookup, ("hot", 2, 0, 0)), (scores, ("hot", ROWS // 3, 1, 2 * ROWS // 3, 2))):
+            assert "skewed" in final_plan(grouped).rpartition("HashAggregate")[2]
+            assert row in grouped.collect()

@@ -6,14 +6,14 @@ from pathlib import Path
 import pytest
 
 from tests.compare import assert_same_rows, stated_rows
-from tests.tables import write_sources
+from tests.tables import player, spell, valuation, write_sources
 from touchline.operators.changes import row_changes
 from touchline.plans.load import stages, valuations
 from touchline.plans.load.releases import compare_releases
 from touchline.plans.load.review import club_review_republish
 from touchline.plans.load.stages import Warehouse
 from touchline.sources.catalog import Sources
-from touchline.sources.stored import CsvTable, ParquetTable
+from touchline.sources.stored import CsvTable, DenseParquetTable, ParquetTable
 
 
 def rebuilt(warehouse):
@@ -53,6 +53,30 @@ def test_a_review_is_kept_and_redoes_only_the_valuations(spark, awkward_dir, tmp
     assert_same_rows(conformed, stated_rows(awkward_dir, "conform_valuations"))
 
 
+@pytest.fixture(scope="module")
+def transfers(spark, tmp_path_factory):
+    """A finished load of two players who change squads. Cleaning drops the row that lists Ana's first squad."""
+    rows = {
+        "players": [player(1, "Ana", "Lee"), player(2, "Bo", "Ek")],
+        "clubs": [{"club_id": 7, "name": "Westvale"}],
+        "competitions": [{"competition_id": "T1", "name": "serie-a"}],
+        "player_valuations": [valuation(1, 1, "2020-05-01", 10, 7), valuation(2, 2, "2020-05-01", 20, 7)],
+        "player_defense": [spell(8, "Ana Lee", 2020, squad="Zed", born=None), spell(9, "Bo Ek", 2020, squad=None)],
+        "player_gca": [spell(1, "Ana Lee", 2020, squad="Alp"), spell(2, "Bo Ek", 2020, squad="Westvale")],
+    }
+    folder = tmp_path_factory.mktemp("transfers")
+    sources = Sources.at(spark, write_sources(folder / "raw", rows))
+    warehouse = Warehouse(sources, str(folder / "out"), kind=DenseParquetTable)
+    return warehouse, warehouse.run()["selected_valuations"]
+
+
+def test_squads_are_put_in_order_only_for_the_cohort_and_stages_are_stored_densely(transfers):
+    warehouse, published = transfers
+    assert_same_rows(published.select("player", "club_in_season"), [("Ana Lee", "Zed"), ("Bo Ek", "Westvale")])
+    assert "first_seen" not in warehouse.conform().columns
+    assert {file.suffixes[-2] for file in Path(warehouse.folder).glob("prepared/*/*/part-*")} == {".zstd"}
+
+
 def test_a_stage_needs_those_before_it(spark, small_dir, tmp_path):
     with pytest.raises(FileNotFoundError, match="club_matches holds no finished table"):
         Warehouse(Sources.at(spark, small_dir), str(tmp_path)).conform()

@@ -14,7 +14,7 @@ from touchline.operators.sets import BOTH, compare_keysets, value_differences
 from touchline.plans.load.cleaning import CLEANED_PREFIX
 from touchline.plans.load.cohort import SELECTED_VALUATIONS
 from touchline.plans.load.publishing import PUBLISHED_STATISTICS, SELECTED_PLAYERS, stored_tables
-from touchline.plans.load.valuations import CONFORMED_TABLE
+from touchline.plans.load.valuations import CONFORMED_TABLE, STAGE_COLUMNS
 from touchline.plans.load.warehouse import NEEDED_COLUMNS
 from touchline.plans.market import league_valuations, with_player
 from touchline.plans.quality.missing import write_missing_report
@@ -60,7 +60,7 @@ def audit_warehouse(spark: SparkSession, source_dir: str, output_dir: str, size:
 
 
 def _as_the_load_reads(table: StoredTable) -> DataFrame:
-    rows = table.read().drop("first_seen")
+    rows = table.read().drop("first_seen", *(STAGE_COLUMNS if table.name == CONFORMED_TABLE else ()))
     texts = T.StructType([field for field in rows.schema if isinstance(field.dataType, T.StringType)])
     return rows.withColumns(dict(zip(texts.names, map(F.expr, typed_fields(texts, MISSING_TOKENS)))))
 

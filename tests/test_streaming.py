@@ -8,12 +8,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.compare import assert_same_rows, stated_frame
-from tests.tables import read_table, write_sources
+from tests.tables import player, read_table, spell, valuation, write_sources
 from touchline.runtime import BROADCAST_BYTES, measure
 from touchline.sources.catalog import Sources
 from touchline.sources.schemas import SCHEMAS, STATISTICS_TABLES
 from touchline.sources.stored import KeyedTable, ParquetTable
-from touchline.streaming import statistics, valuations
+from touchline.streaming import packs, statistics, valuations
 from touchline.streaming.feeds import STATE_SETTINGS, Output, read_feed
 from touchline.streaming.hot_keys import SpreadFeed
 
@@ -134,6 +134,36 @@ def test_two_feeds_meet_whichever_comes_first(feeds):
     assert_same_rows(feeds.run(start, STANDARD, VALUATIONS), matches[shown])
 
 
+def test_the_state_of_linking_is_written_in_packs_and_no_match_is_lost(spark, tmp_path):
+    values = [None if line % 7 == 0 else 2**60 + line for line in range(3000)]
+    rows = {
+        "players": [player(who, "Ana", f"Lee{who}") for who in range(50)],
+        STANDARD: [spell(who, f"Ana Lee{who}", 2020) for who in range(50)],
+        VALUATIONS: [valuation(line, line % 50, "2020-03-01", value) for line, value in enumerate(values)],
+    }
+    feeds, jobs = Feeds(spark, write_sources(tmp_path / "raw", rows), tmp_path), []
+
+    def start(*streams):
+        jobs.append(statistics.start_linking(*streams, feeds.sources, feeds.output))
+        return jobs[-1]
+
+    result = feeds.run(start, STANDARD, VALUATIONS).select("stats_row", "valuation_row", EUROS)
+    assert_same_rows(result, [(line % 50, line, value) for line, value in enumerate(values)])
+    states = [state for job in jobs for batch in job.queries[0].recentProgress for state in batch.stateOperators]
+    assert 0 < sum(state.numRowsUpdated for state in states if state.operatorName == "symmetricHashJoin") <= 150
+
+
+@pytest.mark.parametrize("buckets", [0, 3])
+def test_a_join_in_packs_equals_a_plain_one_with_hot_null_and_colliding_keys(spark, configured, monkeypatch, buckets):
+    key = "CASE id % 5 WHEN 0 THEN NULL WHEN 1 THEN string(id % 40) ELSE 'hot' END AS k"
+    left = spark.range(60).selectExpr(key, "id % 2 AS year", "id DIV 20 AS a")
+    right = spark.range(2000).selectExpr(key, "id % 3 AS year", "id AS b")
+    monkeypatch.setattr(packs, "HELD_BYTES", 20_000)
+    with configured({"spark.sql.execution.arrow.maxRecordsPerBatch": "100"}):
+        joined = packs.packed_join(left, right, ["k", "year"], "year", buckets, 2)
+        assert_same_rows(joined, left.join(right, ["k", "year"]))
+
+
 def test_a_feed_on_which_nothing_has_arrived_gives_an_empty_table(spark, tmp_path):
     (tmp_path / "feed").mkdir()
     feed, output = read_feed(spark, VALUATIONS, str(tmp_path / "feed")), Output(str(tmp_path / "output"))

@@ -15,11 +15,13 @@ from touchline.runtime import Measured, materialize
 
 # With several salts per task, the luck of the hash evens out.
 SALTS_PER_TASK = 4
+# Traffic that has been counted already says in this column how many lines each row stands for.
+LINES = "_lines"
 
 
 def hot_keys(traffic: DataFrame, keys: Sequence[str], tasks: int) -> DataFrame:
     """The keys that deserve several `_salts`. There are fewer than SALTS_PER_TASK times `tasks` of them."""
-    counts = traffic.groupBy(*keys).count()
+    counts = traffic.groupBy(*keys).agg((F.sum(LINES) if LINES in traffic.columns else F.count("*")).alias("count"))
     salts = F.ceil(SALTS_PER_TASK * tasks * F.col("count") / counts.agg(F.sum("count")).scalar())
     return counts.select(*keys, salts.cast("int").alias("_salts")).where("_salts > 1")
 
@@ -38,7 +40,7 @@ def with_every_salt(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> Dat
 
 
 class SpreadFeed(NamedTuple):
-    """A stream of `lines`, past `traffic` with the same columns, and the number of `tasks` in a shuffle."""
+    """A stream of `lines`, past `traffic` with the same keys, and the number of `tasks` in a shuffle."""
 
     lines: DataFrame
     traffic: DataFrame

@@ -10,10 +10,12 @@ from touchline.functions.text import text_array
 from touchline.operators.family import Family, stack
 from touchline.plans.load.cleaning import fill_details, player_profiles
 from touchline.plans.market import dated
+from touchline.runtime import carry_over
 from touchline.sources.catalog import Sources
 from touchline.sources.stored import ParquetTable
 from touchline.streaming.feeds import FeedJob, Output
-from touchline.streaming.hot_keys import SpreadFeed, hot_keys, with_every_salt, with_one_salt
+from touchline.streaming.hot_keys import LINES, SpreadFeed, hot_keys, with_every_salt, with_one_salt
+from touchline.streaming.packs import bucket_count, packed_join
 from touchline.streaming.valuations import distinct_lines, with_names
 
 NEVER_MISSING = ("row_order", *PLAYER_SEASON)
@@ -63,21 +65,23 @@ def start_imputing(feed: DataFrame, players: DataFrame, output: Output) -> FeedJ
 def start_linking(statistics: DataFrame, valuations: DataFrame, sources: Sources, output: Output) -> FeedJob:
     """Match statistics rows and valuations by player name and year, whichever side arrives first.
 
-    The names that are hot among the valuations of `sources` are split over tasks, in all seasons. The state
-    depends on them, so they are stored before the first start, and a restart keeps them.
+    The names that are hot among the valuations of `sources` are split over tasks, in all seasons, and the number of
+    those valuations sizes the join's buckets. The state depends on both, so they are stored before the first start,
+    and a restart keeps them.
     """
-    lines = SpreadFeed(valuations, sources["player_valuations"], output.tasks(sources.spark))
-    line = ["row_order", "player_id", "season", "day", "market_value_in_eur"]
-    lines = lines.transform(lambda rows: dated(rows).select(*line))
-    named = with_names(lines._replace(lines=distinct_lines(lines.lines)), sources, "inner")
-    hot_names = ParquetTable(sources.spark, output.folder, "hot_names")
-    if not hot_names.exists():
-        hot_names.write(hot_keys(named.traffic, ["player"], named.tasks))
-    hot = F.broadcast(hot_names.read())
+    past, hot_names = sources["player_valuations"], ParquetTable(sources.spark, output.folder, "hot_names")
+    first_start = not hot_names.exists()
+    by_id = dated(past).groupBy("player_id").agg(F.count("*").alias(LINES))
+    lines = distinct_lines(dated(valuations).select("row_order", "player_id", "season", "day", "market_value_in_eur"))
+    spread = SpreadFeed(lines, carry_over(by_id) if first_start else by_id, output.tasks(sources.spark))
+    named = with_names(spread, sources, "inner")
+    if first_start:
+        hot_names.write(hot_keys(named.traffic, ["player"], named.tasks), label=str(bucket_count(past.count())))
+    hot, buckets = F.broadcast(hot_names.read()), int(hot_names.current().label or 0)
 
     valued = with_one_salt(named.lines, hot, ["player"]).withColumnRenamed("row_order", "valuation_row")
     played = with_every_salt(statistics.selectExpr("row_order AS stats_row", *PLAYER_SEASON, "squad"), hot, ["player"])
-    matches = played.join(valued, [*PLAYER_SEASON, "_salt"]).selectExpr(
+    matches = packed_join(played, valued, [*PLAYER_SEASON, "_salt"], "season", buckets, named.tasks).selectExpr(
         "stats_row", "valuation_row", *PLAYER_SEASON, "squad", "day AS valuation_date", "market_value_in_eur"
     )
     return output.append(matches, "linked_valuations")

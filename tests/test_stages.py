@@ -77,6 +77,16 @@ def test_squads_are_put_in_order_only_for_the_cohort_and_stages_are_stored_dense
     assert {file.suffixes[-2] for file in Path(warehouse.folder).glob("prepared/*/*/part-*")} == {".zstd"}
 
 
+def test_a_review_renames_the_stored_valuations_without_seeking_players_or_squads(spark, transfers, monkeypatch):
+    warehouse, _ = transfers
+    for step in ("valued_squads", "with_player_names"):
+        monkeypatch.delattr(valuations, step)
+    for correction, name in (("'Eastvale'", "Eastvale"), ("NULL", "Westvale")):
+        warehouse.review(spark.sql(f"SELECT 7 AS club_id, {correction} AS name"))
+        expected = [(1, name, "Zed"), (1, name, "Alp"), (2, name, name), (2, name, "Westvale")]
+        assert_same_rows(warehouse.conform().select("row_order", "club_name", "club_in_year"), expected)
+
+
 def test_a_stage_needs_those_before_it(spark, small_dir, tmp_path):
     with pytest.raises(FileNotFoundError, match="club_matches holds no finished table"):
         Warehouse(Sources.at(spark, small_dir), str(tmp_path)).conform()

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.football import COHORT_SIZE, PLAYER_SEASON
+from touchline.operators.columns import rename_columns
 from touchline.operators.joins import KeySet, lookup_join
 from touchline.operators.ranking import dedup_keep_first
 from touchline.plans.linking.clubs import match_evidence
 from touchline.plans.load.cohort import SELECTED_VALUATIONS
+from touchline.plans.load.publishing import CONFORMED_NAMES
 from touchline.plans.load.stages import Warehouse
-from touchline.plans.market import counting_valuations
 from touchline.runtime import measure, output_folder
 from touchline.sources.catalog import Sources
 
@@ -41,7 +42,8 @@ def club_review_republish(
 
     key = list(PLAYER_SEASON)
     previous = measure(before.selectExpr(*key, "club_name AS previous_club_name"))
-    valuations = counting_valuations(sources).selectExpr(*key, "row_order", "current_club_id AS club_id")
+    conformed = rename_columns(warehouse.conform(), CONFORMED_NAMES)
+    valuations = conformed.selectExpr(*key, "row_order", "current_club_id AS club_id")
     chosen = dedup_keep_first(KeySet(previous, key).keep(valuations), key, ["row_order"])
     marks = lookup_join(chosen, crosswalk.select("club_id", "reviewed"), ["club_id"]).fillna({"reviewed": False})
     compared = after.join(previous.for_join(), key).join(marks, key)

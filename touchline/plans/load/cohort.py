@@ -20,7 +20,7 @@ from touchline.plans.load.cleaning import CLEANED_PREFIX, DETAILS, REQUIRED, Cle
 from touchline.plans.load.valuations import conform, resolved_clubs, with_player_names
 from touchline.plans.market import named_players, valued_seasons
 from touchline.plans.mart.build import source_mart
-from touchline.runtime import Measured, concurrently, for_each, measure, output_folder
+from touchline.runtime import Measured, concurrently, for_each, materialize, measure, output_folder
 from touchline.sources.catalog import Sources
 from touchline.sources.stored import CsvTable, ParquetTable, withdraw_others, write_tables
 
@@ -131,7 +131,8 @@ class Cohort(NamedTuple):
         # A row that cleaning drops may still name the first squad. So a table keeps its first row of either
         # kind, which leaves the window at most two rows per table.
         usable = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in REQUIRED))
-        filled = self.cleaner.fill(rows).withColumn("_usable", usable)
+        # Filling may read its rows twice, which must not mean cutting the whole tables twice.
+        filled = self.cleaner.fill(materialize(rows)).withColumn("_usable", usable)
         firsts = dedup_keep_first(filled, [*PLAYER_SEASON, "table_no", "_usable"], ["row_order"])
         earliest = F.expr("min(struct(struct(table_no, row_order) AS first_seen, squad))")
         firsts = firsts.withColumn("first_squad", earliest.over(Window.partitionBy(*PLAYER_SEASON)))

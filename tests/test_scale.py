@@ -9,7 +9,7 @@ from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from tests.compare import final_plan
-from tests.tables import spell, valuation, write_sources
+from tests.tables import player, spell, valuation, write_sources
 from touchline.functions.similarity import weighted_ratio
 from touchline.operators.bloom import BLOOM_BYTES, BloomFilter
 from touchline.operators.family import stack, union_distinct_lookup
@@ -19,6 +19,7 @@ from touchline.operators.prefix_sums import with_ordinals
 from touchline.operators.profiling import key_null_score
 from touchline.operators.ranking import dedup_keep_first, lowest_rows, residual_extremes, top_complete_keys
 from touchline.operators.wide_merge import wide_outer_merge
+from touchline.plans.load.valuations import conformed_valuations
 from touchline.plans.mart.build import source_mart
 from touchline.plans.mart.linked import build_linked_mart
 from touchline.plans.quality.keys import duplicate_key_audit
@@ -234,3 +235,14 @@ def test_stacked_tables_meet_before_they_are_grouped_and_a_hot_name_is_still_spl
         for grouped, row in ((lookup, ("hot", 2, 0, 0)), (scores, ("hot", ROWS // 3, 1, 2 * ROWS // 3, 2))):
             assert "skewed" in final_plan(grouped).rpartition("HashAggregate")[2]
             assert row in grouped.collect()
+
+
+def test_valuations_of_other_leagues_are_dropped_before_players_are_joined(spark, tmp_path, configured):
+    lines = [valuation(line, 1, "2020-01-01", 5, competition="T2" if line else "T1") for line in range(100)]
+    leagues = [{"competition_id": "T1", "name": "serie-a"}, {"competition_id": "T2", "name": "serie-b"}]
+    rows = {"players": [player(1, "Ana", "Lee")], "competitions": leagues, "player_valuations": lines}
+    crosswalk = spark.sql("SELECT 7L AS club_id, 'Westvale' AS resolved_name")
+    with configured({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
+        conformed = conformed_valuations(Sources.at(spark, write_sources(tmp_path, rows)), crosswalk=crosswalk)
+        assert [(row.row_order, row.player_name) for row in conformed.collect()] == [(0, "Ana Lee")]
+    assert output_rows(conformed._jdf.queryExecution().executedPlan(), "SortMergeJoin") < 10

@@ -70,16 +70,18 @@ def valued_squads(sources: Sources) -> DataFrame:
 
 
 def conform(
-    named: DataFrame, sources: Sources, clubs: Measured, squads: DataFrame, more: Sequence[str] = ("first_seen",)
+    valuations: DataFrame, sources: Sources, clubs: Measured, squads: DataFrame, more: Sequence[str] = ("first_seen",)
 ) -> DataFrame:
-    """Keep the major leagues' rows of `with_player_names` since 2018, and add the club of their year.
+    """Keep the major leagues' valuations since 2018, name their players, and add the club of their year.
 
     `clubs` is from `resolved_clubs` and `squads` from `season_squads`. A transfer gives one row per
     squad, which `first_seen` orders; without a squad, the valuation's own club stands in.
     `more` names the working columns to keep.
     """
-    kept = lookup_join(league_valuations(named, sources["competitions"]), clubs.for_join(), ["current_club_id"])
-    return lookup_join(kept, squads, PLAYER_SEASON).selectExpr(*CONFORMED_COLUMNS, *more)
+    named = with_player_names(league_valuations(valuations, sources["competitions"]), sources)
+    # The clubs' names come last, so that the shuffles by player carry only their ids.
+    placed = lookup_join(named, squads, PLAYER_SEASON)
+    return lookup_join(placed, clubs.for_join(), ["current_club_id"]).selectExpr(*CONFORMED_COLUMNS, *more)
 
 
 def conformed_valuations(
@@ -89,8 +91,8 @@ def conformed_valuations(
     more: Sequence[str] = ("first_seen",),
 ) -> DataFrame:
     """All valuations of the sources, conformed."""
-    named = with_player_names(sources["player_valuations"], sources)
-    return conform(named, sources, resolved_clubs(sources, aliases, crosswalk), valued_squads(sources), more)
+    clubs = resolved_clubs(sources, aliases, crosswalk)
+    return conform(sources["player_valuations"], sources, clubs, valued_squads(sources), more)
 
 
 def with_club_names(conformed: DataFrame, sources: Sources, crosswalk: DataFrame) -> DataFrame:

@@ -16,7 +16,15 @@ from touchline.plans.load.cleaning import clean_stats
 from touchline.plans.load.warehouse import DamagedExport, load_damaged_exports
 from touchline.runtime import scratch_folder, temporary_tables
 from touchline.sources.csv_damage import screen_csv
-from touchline.sources.csv_files import MISSING_TOKENS, csv_file_sink, csv_scan, csv_scan_numbered, csv_text, text_sink
+from touchline.sources.csv_files import (
+    MISSING_TOKENS,
+    csv_file_sink,
+    csv_scan,
+    csv_scan_columns,
+    csv_scan_numbered,
+    csv_text,
+    text_sink,
+)
 from touchline.sources.csv_records import csv_records
 from touchline.sources.csv_types import distinct_fields, infer_column_types
 from touchline.sources.schemas import SCHEMAS, STATISTICS_TABLES
@@ -80,6 +88,45 @@ def test_files_with_breaks_are_still_held_to_their_header(spark, tmp_path, other
         csv_text(spark, str(tmp_path), TEXTS.names).collect()
 
 
+def is_streamed(scan):
+    options = scan._jdf.queryExecution().sparkPlan().collectLeaves().head().relation().options()
+    return options.contains("multiLine") and options.apply("multiLine") == "true"
+
+
+def test_a_compressed_file_is_parsed_as_one_stream(spark, tmp_path):
+    records = [record for record in awkward_records(5, 3000) if not set("\r\n") & set("".join(record))]
+    text = as_csv([TEXTS.names, *records]) + '"",\n,last'
+    (tmp_path / "t.csv.gz").write_bytes(gzip.compress(text.encode("utf-8-sig")))
+    table = csv_text(spark, str(tmp_path))
+    assert rows_of(table) == [*records, ("", None), (None, "last")] and is_streamed(table)
+
+
+@pytest.mark.parametrize("first, streamed", [('"w"', True), ('""', False), ('"w"""', False)])
+def test_a_stream_never_skips_a_field_with_doubled_quotes(spark, tmp_path, first, streamed):
+    (tmp_path / "t.csv.gz").write_bytes(gzip.compress(f'a,b\n{first},1\nx,2\n"y,z","3,4"\n'.encode()))
+    table = csv_scan_columns(spark, str(tmp_path), TEXTS)
+    assert is_streamed(table) == streamed
+    for scan in (table, csv_text(spark, str(tmp_path))):
+        assert rows_of(scan.select("b")) == [("1",), ("2",), ("3,4",)] and scan.count() == 3
+
+
+@pytest.mark.parametrize("odd", ["x,y\r\n", "x,y\r", " \t\n", '"x" "y,z\n', "5'11\",y\n", '"two\r\nlines",y\n'])
+def test_irregular_lines_read_the_same_compressed_or_not(spark, tmp_path, odd):
+    text = f'a,b\n1,2\n{odd}3,"4"\n'.encode()
+    (tmp_path / "t.csv").write_bytes(text)
+    (tmp_path / "t.csv.gz").write_bytes(gzip.compress(text))
+    plain, packed = (csv_scan_columns(spark, f"{tmp_path}/{name}", TEXTS[1:]) for name in ("t.csv", "t.csv.gz"))
+    assert rows_of(packed) == rows_of(plain) and packed.count() == (3 if odd.strip() else 2)
+
+
+@pytest.mark.parametrize("other, error", [(b"b,a\n1,2\n", "header does not conform"), (b"a,b\n1,2,3\n", "MALFORMED")])
+def test_streamed_files_are_still_held_to_their_header(spark, tmp_path, other, error):
+    (tmp_path / "a.csv.gz").write_bytes(gzip.compress(b"a,b\n1,2\n"))
+    (tmp_path / "b.csv.gz").write_bytes(gzip.compress(other))
+    with pytest.raises(Exception, match=error):
+        csv_text(spark, str(tmp_path), TEXTS.names).collect()
+
+
 def test_a_filter_on_a_number_never_meets_the_header(spark, tmp_path):
     (tmp_path / "t.csv").write_text('n,text\n1,"two\nlines"\n2,plain\n')
     assert rows_of(csv_scan(spark, f"{tmp_path}/t.csv").where("n > 1")) == [(2, "plain")]

@@ -7,13 +7,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, rows_of, stated_rows
-from tests.tables import arrow_table, read_table, spell, valuation, write_sources
+from tests.tables import arrow_table, player, read_table, spell, valuation, write_sources
 from touchline.cli import jobs, main
-from touchline.plans.load import stages, warehouse
-from touchline.plans.load.cleaning import clean_stats
+from touchline.plans.load import cleaning, stages, warehouse
+from touchline.plans.load.cleaning import Cleaner, clean_stats
 from touchline.plans.load.club_history import ClubHistory
 from touchline.plans.load.deliveries import merge_deliveries, merge_delivery
 from touchline.plans.load.export import published_csv_export
@@ -95,6 +96,34 @@ def test_cleaning_skips_an_absent_table_and_keeps_every_column(spark, irregular_
     assert f"dropped {len(raw) - stored.count()} of {len(raw)} rows" in reports.text
 
 
+@pytest.mark.parametrize(
+    "gaps, report",
+    [
+        ([], "0 nation, 0 country, 0 continent, 0 born, 0 age; dropped 1 of 21 rows"),
+        (
+            [{"age": None}, {"born": None, "age": None}, {"country": None, "continent": None}, {"nation": None}],
+            "1 nation, 1 country, 1 continent, 1 born, 2 age; dropped 1 of 25 rows",
+        ),
+        (
+            [{"player": "Bo Ek", "born": None, "continent": None}, {"born": "unknown", "age": None}],
+            "0 nation, 0 country, 1 continent, 0 born, 0 age; dropped 3 of 23 rows",
+        ),
+    ],
+)
+def test_cleaning_a_large_table_observes_only_its_incomplete_rows_and_reports_on_all(
+    spark, tmp_path, monkeypatch, as_if_large, reports, gaps, report
+):
+    rows = [spell(line, "Ana Lee", 2020, **more) for line, more in enumerate([*[{}] * 20, {"born": "unknown"}, *gaps])]
+    players = [player(1, "Ana", "Lee", country_of_birth="Aldoria", date_of_birth="1996-02-03")]
+    sources = Sources.at(spark, write_sources(tmp_path / "raw", {"player_gca": rows, "players": players}))
+    cleaner, table, seen = Cleaner.learn(sources), ParquetTable(spark, str(tmp_path), "cleaned"), Observation()
+    monkeypatch.setattr(cleaning, "Observation", lambda: seen)
+    cleaner.write(sources["player_gca"], table)
+    assert_same_rows(table.read(), cleaner.clean(sources["player_gca"]))
+    assert f"cleaned: filled {report}" in reports.text
+    assert seen.get["rows_in"] == len(gaps)
+
+
 def test_published_tables_lead_with_the_id_and_publishing_again_changes_nothing(spark, irregular_dir, published_dir):
     before = stored_lines(spark, published_dir)
     assert len(before) == 9 and len(before["selected_valuations"][1]) == SIZE

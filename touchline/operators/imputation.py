@@ -43,9 +43,13 @@ def impute_from_learned_map(df: DataFrame, mapping: Measured, key: str, target:
 
 
 def fill_incomplete_rows(
-    df: DataFrame, targets: Sequence[str], lookups: Sequence[Measured], fill: Callable[[DataFrame], DataFrame]
+    df: DataFrame,
+    targets: Sequence[str],
+    lookups: Sequence[Measured],
+    fill: Callable[[DataFrame], DataFrame],
+    convert: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
-    """Apply `fill`, which fills `targets` from `lookups` and changes nothing else.
+    """Apply `fill`, which fills `targets` from `lookups` and does to a complete row just what `convert` does.
 
     Few rows miss anything. So where a lookup is too large to broadcast, only those are shuffled,
     and the others pass by on a second scan.
@@ -53,7 +57,7 @@ def fill_incomplete_rows(
     if all(lookup.fits_broadcast() for lookup in lookups):
         return fill(df)
     wanting = df.where(" OR ".join(f"{present_sql(df.schema[target])} IS NULL" for target in targets))
-    return fill(wanting).unionByName(drop_null_rows(df, targets))
+    return fill(wanting).unionByName(convert(drop_null_rows(df, targets)))
 
 
 def last_wins_map(df: DataFrame, key: str, value: str, order_by: Sequence[str]) -> DataFrame:

@@ -95,13 +95,22 @@ class Cleaner(NamedTuple):
         return drop_null_rows(self.fill(rows), REQUIRED)
 
     def write(self, rows: DataFrame, table: StoredTable, label: str = "") -> None:
-        """Write `rows` cleaned, and report from the same pass what was filled and dropped."""
+        """Write `rows` cleaned, and report what was filled and dropped.
+
+        Observing a row costs about as much as writing it, so the complete rows of a large table go unobserved.
+        """
         seen = Observation()
-        filled = self.fill(mark_missing(rows, DETAILS)).observe(seen, *fill_audit(DETAILS, REQUIRED))
-        table.write(drop_null_rows(filled, REQUIRED).drop("was_missing"), label)
-        audit = seen.get
-        fills = ", ".join(f"{audit['cells'][name].filled} {name}" for name in DETAILS)
-        log.info("%s: filled %s; dropped %d of %d rows", table.name, fills, audit["rows_dropped"], audit["rows_in"])
+
+        def fill(wanting: DataFrame) -> DataFrame:
+            filled = self.fill(mark_missing(wanting, DETAILS))
+            return filled.observe(seen, *fill_audit(DETAILS, REQUIRED)).drop("was_missing")
+
+        lookups = [self.profiles, self.continents]
+        filled = fill_incomplete_rows(rows, DETAILS, lookups, fill, lambda complete: coerce_numeric(complete, ["born"]))
+        written = table.write(drop_null_rows(filled, REQUIRED), label).rows
+        cells, read = seen.get["cells"], rows.count()
+        fills = ", ".join(f"{cells[name].filled} {name}" for name in DETAILS)
+        log.info("%s: filled %s; dropped %d of %d rows", table.name, fills, read - written, read)
 
 
 def clean_stats(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:

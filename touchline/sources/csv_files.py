@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from touchline.functions.text import literal, quoted
 from touchline.runtime import carry_over, lookup_table
-from touchline.sources.csv_records import ENDS_IN_QUOTES, FILE_NAME, PIECE, csv_records
+from touchline.sources.csv_records import ENDS_IN_QUOTES, FILE_NAME, PIECE, QUOTED_TEXT, csv_records
 from touchline.sources.csv_types import infer_schema
 from touchline.sources.folders import Folder
 
@@ -26,6 +26,10 @@ MISSING_TOKENS = (
 FIELD_OPTIONS = {"escape": '"', "nullValue": "\uffff"}
 FILE_OPTIONS = {**FIELD_OPTIONS, "header": "true", "multiLine": "true", "enforceSchema": "false", "mode": "FAILFAST"}
 FAST_GZIP = {"zlib.compress.level": "BEST_SPEED"}
+UNSPLITTABLE = (".gz", ".snappy", ".lz4", ".deflate")
+STRICT_FIELD = rf'(?:{QUOTED_TEXT}"|[^",]*+)'
+# In a column that it skips, the parser can miss the end of a field after two quotes and run on into the next line.
+SKIPPABLE_FIELD = r'(?:"[^"]++"|[^",]*+)'
 
 
 def csv_sink(df: DataFrame, path: str, compression: str | None = None) -> None:
@@ -114,7 +118,7 @@ def csv_scan_columns(
     spark: SparkSession, path: str, columns: T.StructType, null_values: Sequence[str] = MISSING_TOKENS
 ) -> DataFrame:
     """Read only some columns, found by their header names wherever they stand."""
-    return csv_text(spark, path).selectExpr(*typed_fields(columns, null_values))
+    return _text_by_piece(spark, path, pruned=True).selectExpr(*typed_fields(columns, null_values))
 
 
 def csv_scan_numbered(
@@ -152,20 +156,45 @@ def typed_fields(schema: T.StructType, null_values: Sequence[str] = ()) -> list[
     return fields
 
 
-def _text_by_piece(spark: SparkSession, path: str, names: Sequence[str] | None = None) -> DataFrame:
+def _text_by_piece(
+    spark: SparkSession, path: str, names: Sequence[str] | None = None, pruned: bool = False
+) -> DataFrame:
     """Every field as text, with the `_piece` of the file and an `_id` that counts the records within it.
 
     Every task scans its plain lines until one ends inside quotes. If none does, Spark can split the files.
+    `pruned` says that the columns which go unused must be skipped.
     """
-    names, line = names or csv_reader(spark).csv(path).columns, F.col("value")
-    if not spark.read.text(path).where(line.contains('"') & line.rlike(ENDS_IN_QUOTES)).limit(1).count():
-        schema = T.StructType([T.StructField(name, T.StringType()) for name in names])
-        text = csv_reader(spark, multiline=False).schema(schema).csv(path)
+    names = names or csv_reader(spark).csv(path).columns
+    if reader := _stream_reader(spark, path, pruned) or _line_reader(spark, path):
+        text = reader.schema(T.StructType([T.StructField(name, T.StringType()) for name in names])).csv(path)
         return text.selectExpr("*", PIECE, "monotonically_increasing_id() AS _id")
     # Through a generator no later filter is pushed, where it would parse every record again, headers included.
     fields = F.inline(F.array(parse_fields(len(names))))
     return data_records(spark, path, names).select(fields, "_piece", "_id").toDF(*names, "_piece", "_id")
 
 
+def _stream_reader(spark: SparkSession, path: str, pruned: bool) -> DataFrameReader | None:
+    """A reader that parses each file in one go, if none can be split anyway and its lines would give the same records.
+
+    Starting the parser anew for every line can cost more than the line's fields do.
+    """
+    lines, line = spark.read.text(path, lineSep="\n"), F.col("value")
+    if not all(file.endswith(UNSPLITTABLE) for file in lines.inputFiles()):
+        return None
+    blank = (line < "!") & line.rlike(r"\A[\x00-\x20]*\z")
+    field = SKIPPABLE_FIELD if pruned else STRICT_FIELD
+    misquoted = line.contains('"') & ~line.rlike(rf"\A(?:{field},)*+{field}\z")
+    if lines.where(blank | line.contains("\r") | misquoted).limit(1).count():
+        return None
+    return csv_reader(spark).options(lineSep="\n", columnPruning=pruned)
+
+
+def _line_reader(spark: SparkSession, path: str) -> DataFrameReader | None:
+    """A reader that takes every line as a record, unless one ends inside quotes."""
+    line = F.col("value")
+    broken = spark.read.text(path).where(line.contains('"') & line.rlike(ENDS_IN_QUOTES))
+    return None if broken.limit(1).count() else csv_reader(spark, multiline=False)
+
+
 def _text_schema(width: int) -> T.StructType:
     return T.StructType([T.StructField(f"_c{place}", T.StringType()) for place in range(width)])
